@@ -1,0 +1 @@
+"""The audit trail of runs, files and table loads, and the reports that watch over it."""

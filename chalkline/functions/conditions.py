@@ -1,0 +1,29 @@
+"""Predicates over several columns."""
+
+import operator
+from collections.abc import Iterable
+from functools import reduce
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def all_of(conditions: Iterable[Column]) -> Column:
+    """The conjunction of the conditions; true if there are none."""
+    return reduce(operator.and_, conditions, F.lit(True))
+
+
+def any_of(conditions: Iterable[Column]) -> Column:
+    """The disjunction of the conditions; false if there are none."""
+    return reduce(operator.or_, conditions, F.lit(False))
+
+
+def known(*columns: str) -> Column:
+    """Holds where none of the columns is null."""
+    return all_of(F.isnotnull(column) for column in columns)
+
+
+def first_match(cases: Iterable[tuple[Column, object]]) -> Column:
+    """The value of the first ``(condition, value)`` pair whose condition holds, else null."""
+    (condition, value), *others = cases
+    return reduce(lambda chain, case: chain.when(*case), others, F.when(condition, value))

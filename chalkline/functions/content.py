@@ -1,0 +1,39 @@
+"""Telling text from binary file content, and decoding it."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# Content is binary if its first bytes hold a NUL or too many control bytes that text does not use.
+SNIFFED_BYTES = 4096
+MAX_CONTROL_PERCENT = 30
+TEXT_CONTROL_BYTES = (7, 8, 9, 10, 12, 13, 27)
+
+# Windows-1252 differs from Latin-1 only in this range, where it leaves five bytes undefined.
+_WINDOWS_CHARACTERS = {chr(byte): bytes([byte]).decode("cp1252", "ignore") for byte in range(0x80, 0xA0)}
+
+
+def _one_of(codes: list[int]) -> str:
+    return "[" + "".join(f"\\x{code:02x}" for code in codes) + "]"
+
+
+def is_binary(content: Column) -> Column:
+    """Whether the bytes look like anything but text. Empty content is text."""
+    head = F.decode(F.substring(content, 1, SNIFFED_BYTES), "ISO-8859-1")
+    controls = _one_of([byte for byte in range(32) if byte not in TEXT_CONTROL_BYTES])
+    return head.contains("\x00") | (
+        F.regexp_count(head, F.lit(controls)) * 100 > F.length(head) * MAX_CONTROL_PERCENT
+    )
+
+
+def utf8_text(content: Column) -> Column:
+    """The bytes as UTF-8 text; null if they are not valid UTF-8."""
+    return F.try_validate_utf8(content.cast("string"))
+
+
+def decoded_text(content: Column) -> Column:
+    """The bytes as text, in the first encoding that fits of UTF-8, Windows-1252 and Latin-1."""
+    latin = F.decode(content, "ISO-8859-1")
+    defined = {source: target for source, target in _WINDOWS_CHARACTERS.items() if target}
+    undefined = _one_of([ord(source) for source in _WINDOWS_CHARACTERS if source not in defined])
+    windows = F.when(~latin.rlike(undefined), F.translate(latin, "".join(defined), "".join(defined.values())))
+    return F.coalesce(utf8_text(content), windows, latin)

@@ -1,0 +1,62 @@
+"""Row keys and row hashes for change detection."""
+
+from collections.abc import Iterable, Sequence
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StructField, StructType
+
+from chalkline.functions.text import quoted
+
+# The text format of fingerprints: what joins key values, what joins content values, what stands for null.
+KEY_SEPARATOR = "|"
+CONTENT_SEPARATOR = "§"
+NULL_TEXT = "<NULL>"
+
+
+def _joined(columns: Sequence[str], separator: str) -> Column:
+    values = F.array(*(F.col(quoted(column)).cast("string") for column in columns))
+    return F.array_join(values, separator, NULL_TEXT)
+
+
+def key_text(columns: Sequence[str]) -> Column:
+    """A key as one readable string, such as ``2024|<NULL>|7``."""
+    return _joined(columns, KEY_SEPARATOR)
+
+
+def content_md5(columns: Sequence[str]) -> Column:
+    """The MD5 of the values as text, which other systems can reproduce.
+
+    Nothing is escaped, so values that hold the separator can collide. Comparisons inside Spark use
+    ``row_digest``.
+    """
+    return F.md5(_joined(columns, CONTENT_SEPARATOR))
+
+
+def row_digest(fields: Iterable[StructField]) -> Column:
+    """A 64-bit hash of typed values, so that a wide row crosses a shuffle as eight bytes.
+
+    Digests are only compared between rows that share a key. Each such comparison errs with a chance
+    of 2**-64, however many other rows the table has.
+    """
+    terms = ", ".join(_hash_terms(quoted(field.name), field.dataType) for field in fields)
+    return F.expr(f"xxhash64({terms})")
+
+
+def _hash_terms(value: str, data_type: DataType, depth: int = 0) -> str:
+    """Arguments for ``xxhash64``, which alone would skip nulls, flatten lists and refuse maps."""
+    item = f"item_{depth}"
+    if isinstance(data_type, StructType):
+        content = ", ".join(
+            _hash_terms(f"{value}.{quoted(field.name)}", field.dataType, depth) for field in data_type
+        )
+    elif isinstance(data_type, ArrayType):
+        element = _hash_terms(item, data_type.elementType, depth + 1)
+        content = f"size({value}), transform({value}, {item} -> xxhash64({element}))"
+    elif isinstance(data_type, MapType):
+        entry = _hash_terms(f"{item}.value", data_type.valueType, depth + 1)
+        entries = f"transform(map_entries({value}), {item} -> xxhash64({item}.key, {entry}))"
+        content = f"size({value}), sort_array({entries})"
+    else:
+        content = value
+    return f"isnull({value}), {content}"

@@ -1,0 +1,38 @@
+"""Sums and shares whose results do not depend on the order in which rows are added."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def or_zero(value: Column | str) -> Column:
+    """The value, with null read as 0."""
+    return F.coalesce(value, F.lit(0))
+
+
+def total(value: Column | str) -> Column:
+    """Aggregate: the sum, which is 0 rather than null when there is nothing to add."""
+    return or_zero(F.sum(value))
+
+
+def share(hit: Column, among: Column | None = None) -> Column:
+    """Aggregate: the fraction of the rows ``among`` (default: all) that are a ``hit``; null without any."""
+    among = F.lit(True) if among is None else among
+    return F.try_divide(F.count_if(among & hit), F.count_if(among))
+
+
+def is_finite(column: str) -> Column:
+    """Holds for a number that is not null, NaN or infinite."""
+    return (F.col(column) > float("-inf")) & (F.col(column) < float("inf"))
+
+
+def two_place_total(column: str) -> Column:
+    """Aggregate: the exact sum of figures that have two decimal places, null as 0.
+
+    The figures are added as whole hundredths, so equal totals compare equal and rankings are stable.
+    """
+    return total(F.rint(F.col(column) * 100).try_cast("bigint")) / 100
+
+
+def two_place_mean(two_place_sum: Column, count: Column) -> Column:
+    """A ``two_place_total`` divided by a count, rounded half away from zero to two places."""
+    return F.round(two_place_sum.cast("decimal(18,2)") / count, 2).cast("double")

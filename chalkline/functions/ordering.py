@@ -1,0 +1,36 @@
+"""Sort orders written as column names, with a leading ``-`` for descending. Nulls always sort last."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+Order = Sequence[str]
+
+
+def sort_columns(order: Order) -> list[Column]:
+    """The order as arguments for ``orderBy``."""
+    return [F.desc_nulls_last(term[1:]) if term.startswith("-") else F.asc_nulls_last(term) for term in order]
+
+
+def sort_key(order: Order) -> Column:
+    """A struct that is smaller for rows that come earlier. Descending columns must be numeric."""
+    parts = []
+    for term in order:
+        value = F.col(term.removeprefix("-"))
+        parts += [value.isNull(), -value if term.startswith("-") else value]
+    return F.struct(*(part.alias(f"part_{index}") for index, part in enumerate(parts)))
+
+
+def first_by(order: Order, *columns: str) -> Column:
+    """Aggregate: a struct of ``columns`` from the group's first row."""
+    return F.min_by(F.struct(*columns), sort_key(order))
+
+
+def list_by(order: Order, item: Column | str) -> Column:
+    """Aggregate: the group's items in order, nulls included.
+
+    The list is held in one row, so this is for groups that a ranking or the calendar keeps small.
+    """
+    item = F.col(item) if isinstance(item, str) else item
+    return F.sort_array(F.collect_list(F.struct(sort_key(order), item.alias("item"))))["item"]

@@ -1,0 +1,28 @@
+"""Strict conversion of text to typed values."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# How a value of each type must be written, narrowest type first. A plain cast is more forgiving:
+# it reads "2024" as a date and "13:00" as a time on the day the job runs.
+TEXT_FORMATS = {
+    "int": r"[+-]?\d+",
+    "bigint": r"[+-]?\d+",
+    "double": r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?",
+    "boolean": r"(?i:true|false)",
+    "date": r"\d{4}-\d\d-\d\d",
+    "timestamp_ntz": r"\d{4}-\d\d-\d\d([T ]\d\d:\d\d(:\d\d(\.\d+)?)?)?",
+}
+
+
+def matches_whole(text: Column, pattern: str) -> Column:
+    """Holds where all of the text matches the pattern, with no trailing line break."""
+    return text.rlike(rf"\A(?:{pattern})\z")
+
+
+def parsed(text: Column, data_type: str) -> Column:
+    """The text as a value of ``data_type``; null if it is not one."""
+    value = text.try_cast(data_type)
+    if data_type not in TEXT_FORMATS:
+        return value
+    return F.when(matches_whole(text, TEXT_FORMATS[data_type]), value)

@@ -1,0 +1,26 @@
+"""Blanking out keys, tokens and passwords in free text."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+PLACEHOLDER = "<REDACTED>"
+
+# The two shapes of a secret, with the secret itself as group 2: the rest of a line after
+# `name =`, and the double-quoted value after `name:`.
+ASSIGNED_SECRET = r"^(.*?(?:api[_-]?key|secret|token|password|pwd)\s*=\s*)(.+)$"
+QUOTED_SECRET = r'((?:api[_-]?key|secret|token|password)"?\s*:\s*")([^"]+)"'
+
+# Ignore case, anchor at every line, end lines only at LF, and take white space from Unicode.
+_FLAGS = "(?imdU)"
+
+
+def without_assigned_secrets(text: Column) -> Column:
+    """Redact ``password = ...`` lines. Text with no ``=`` cannot match and skips the pattern."""
+    cleaned = F.regexp_replace(text, _FLAGS + ASSIGNED_SECRET, f"$1{PLACEHOLDER}")
+    return F.when(text.contains("="), cleaned).otherwise(text)
+
+
+def without_quoted_secrets(text: Column) -> Column:
+    """Redact ``"password": "..."`` values. Text with no quote cannot match and skips the pattern."""
+    cleaned = F.regexp_replace(text, _FLAGS + QUOTED_SECRET, f'$1{PLACEHOLDER}"')
+    return F.when(text.contains('"') & text.contains(":"), cleaned).otherwise(text)

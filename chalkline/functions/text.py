@@ -1,0 +1,46 @@
+"""Emptiness, trimming and literal search on text columns."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# Every white space character of Unicode; the last one is the ideographic space.
+WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
+
+
+def quoted(name: str) -> str:
+    """A column name made safe for Spark, which would read a dot in it as a field access."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def text_or_empty(column: str) -> Column:
+    """The value as text, with null written as the empty string."""
+    return F.coalesce(F.col(column).cast("string"), F.lit(""))
+
+
+def trimmed(text: Column) -> Column:
+    """Text without its outer white space. Spark's ``trim`` would leave tabs and line breaks."""
+    return F.btrim(text, F.lit(WHITE_SPACE))
+
+
+def non_empty(column: str) -> Column:
+    """Holds for text that is neither null nor the empty string."""
+    return F.col(column) != ""
+
+
+def non_blank(column: str) -> Column:
+    """Holds for a value that is neither null nor only white space."""
+    return trimmed(F.col(column).cast("string")) != ""
+
+
+def equals_any_case(column: str, value: str) -> Column:
+    """Holds where the column is ``value`` in upper, lower or mixed case."""
+    return F.upper(column) == value.upper()
+
+
+def mentions(text: Column, search: str | None) -> Column:
+    """Holds where ``text`` contains the trimmed search, in any case and without wildcards.
+
+    A missing or blank search matches everything.
+    """
+    term = (search or "").strip().lower()
+    return F.lower(text).contains(term) if term else F.lit(True)

@@ -1,0 +1,33 @@
+"""Arithmetic on zone-less UTC timestamps that ignores the session's time zone."""
+
+from datetime import UTC, datetime
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+EPOCH = datetime(1970, 1, 1)
+
+
+def utc_now() -> datetime:
+    """The current UTC time without a zone, as the tables store it."""
+    return datetime.now(UTC).replace(tzinfo=None)
+
+
+def moment(value: datetime) -> Column:
+    """A ``timestamp_ntz`` literal. ``lit`` would read the value in the machine's own zone."""
+    return F.lit(value.isoformat()).cast("timestamp_ntz")
+
+
+def seconds_between(start: Column, end: Column) -> Column:
+    """Whole seconds from ``start`` to ``end``, truncated towards zero."""
+    return (end - start).cast("bigint")
+
+
+def milliseconds_between(start: Column, end: Column) -> Column:
+    """Whole milliseconds from ``start`` to ``end``, truncated towards zero."""
+    return ((end - start).cast("decimal(24,6)") * 1000).cast("bigint")
+
+
+def cut_to_seconds(time: Column) -> Column:
+    """The timestamp without its fraction of a second."""
+    return time - F.make_dt_interval(secs=F.extract(F.lit("SECOND"), time) % 1)

@@ -1,0 +1 @@
+"""Questions about games: results, search, the calendar, box scores and weather."""

@@ -1,0 +1,53 @@
+"""The best player lines of each game."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from chalkline.functions.text import non_empty
+from chalkline.games.results import one_row_per_game
+from chalkline.operators.joins import lookup
+from chalkline.operators.ranking import top_per_group
+from chalkline.players.metrics import METRICS, YARDAGES
+from chalkline.sources.conform import provides
+from chalkline.teams.names import with_team_name
+
+_TEAM_WEEK = ["season", "week", "team_code"]
+LINE_COLUMNS = ("player_id", "player_name", "team_code", "position", *METRICS)
+
+
+def box_scores(games: DataFrame, player_weeks: DataFrame, limit: int | None = 24) -> DataFrame:
+    """Each game's best lines by fantasy points (else passing yards, else name), with their ``rank``.
+
+    Weekly statistics name no game, so a line belongs to every game that its team has in that week.
+    Only a team's best lines of a week can be among the best of a game, so the rest are dropped before
+    the join. A code with many games in one week thus costs ``limit`` rows per game, not all its lines.
+    """
+    merit = next((name for name in ("fantasy_points_ppr", "passing_yards") if provides(player_weeks, name)), None)
+    order = [f"-{merit or 'player_name'}", "player_name", "player_id", "team_code", "position", *YARDAGES]
+    lines = player_weeks.dropna(subset=_TEAM_WEEK).select("season", "week", *LINE_COLUMNS)
+    contenders = top_per_group(lines, _TEAM_WEEK, order, limit).drop("rank")
+
+    fixtures = one_row_per_game(
+        games.select("game_id", "season", "week", "home_team", "away_team", "home_score", "away_score")
+    )
+    sides = fixtures.withColumn("team_code", F.explode(F.array_distinct(F.array("home_team", "away_team"))))
+    best = top_per_group(lookup(sides, contenders, _TEAM_WEEK, "inner"), ["game_id"], order, limit)
+    return best.select("game_id", "home_team", "away_team", "rank", *LINE_COLUMNS)
+
+
+def spotlights(box_scores: DataFrame, teams: DataFrame, limit: int | None = 12) -> DataFrame:
+    """The first lines of each ``side`` of a box score, ranked anew. A side without lines has no rows."""
+    sides = F.inline(
+        F.array(
+            *(F.struct(F.lit(side).alias("side"), F.col(f"{side}_team").alias("code")) for side in ("away", "home"))
+        )
+    )
+    lines = (
+        box_scores.withColumnRenamed("rank", "box_rank")
+        .select("*", sides)
+        .where(non_empty("team_code") & (F.col("code") == F.col("team_code")))
+    )
+    best = with_team_name(top_per_group(lines, ["game_id", "side"], ["box_rank"], limit), teams)
+    return best.select(
+        "game_id", "side", "rank", "team_code", "team_name", "player_id", "player_name", "fantasy_points_ppr"
+    )

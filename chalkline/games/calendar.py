@@ -1,0 +1,60 @@
+"""The season calendar: how many games fall in each week and season."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from chalkline.functions.conditions import known
+from chalkline.functions.text import non_empty
+from chalkline.sources.conform import provides
+from chalkline.sources.datasets import Datasets
+
+UNKNOWN_SEASON_TYPE = "UNK"
+
+
+def scheduled_weeks(games: DataFrame) -> DataFrame:
+    """The number of scheduled ``games`` per season, season type and week."""
+    return games.groupBy("season", "season_type", "week").agg(F.count("*").alias("games"))
+
+
+def played_weeks(plays: DataFrame) -> DataFrame:
+    """Like ``scheduled_weeks`` without types, from the game ids in plays, or their rows if they have no id."""
+    games = F.count_distinct("game_id") if provides(plays, "game_id") else F.count("*")
+    no_type = F.lit(None).cast("string").alias("season_type")
+    return plays.groupBy("season", no_type, "week").agg(games.alias("games"))
+
+
+def week_overview(data: Datasets) -> DataFrame:
+    """Games per week from the schedule or, if that has no seasons and weeks, from the plays."""
+    if provides(data.games, "season", "week"):
+        return scheduled_weeks(data.games)
+    return played_weeks(data.plays.where(F.lit(provides(data.plays, "season", "week"))))
+
+
+def season_summaries(weeks: DataFrame) -> DataFrame:
+    """A week overview rolled up to seasons: games, weeks, season types and weeks per type."""
+    named_type = F.when(non_empty("season_type"), F.col("season_type"))
+    by_type = (
+        weeks.where(known("season"))
+        .groupBy("season", F.coalesce(named_type, F.lit(UNKNOWN_SEASON_TYPE)).alias("season_type"))
+        .agg(F.sum("games").alias("games"), F.count("*").alias("weeks"), F.min(named_type).alias("named_type"))
+    )
+    return by_type.groupBy("season").agg(
+        F.sum("games").alias("games"),
+        F.sum("weeks").alias("weeks"),
+        F.sort_array(F.collect_list("named_type")).alias("season_types"),
+        F.sort_array(F.collect_list(F.struct("season_type", "weeks"))).alias("weeks_by_type"),
+    )
+
+
+def week_summaries(games: DataFrame) -> DataFrame:
+    """The number of ``games`` and of distinct ``teams`` in each week of each season."""
+    sides = F.posexplode(F.array("home_team", "away_team")).alias("side", "team_code")
+    return (
+        games.where(known("season", "week"))
+        .select("season", "week", sides)
+        .groupBy("season", "week")
+        .agg(
+            F.count_if(F.col("side") == 0).alias("games"),
+            F.count_distinct(F.when(non_empty("team_code"), F.col("team_code"))).alias("teams"),
+        )
+    )

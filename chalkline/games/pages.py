@@ -1,0 +1,43 @@
+"""Game pages, for all games in one job."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from chalkline.functions.numbers import or_zero
+from chalkline.games.box_scores import box_scores, spotlights
+from chalkline.games.results import game_results, known_games, one_row_per_game
+from chalkline.operators.joins import lookup
+from chalkline.operators.nesting import nested, with_parts
+from chalkline.plays.efficiency import team_epa
+from chalkline.plays.sequence import opening_plays
+from chalkline.sources.datasets import GAMES, Datasets
+
+
+def game_pages(data: Datasets, game_id: str | None = None) -> DataFrame:
+    """One row for every game, or for ``game_id`` alone.
+
+    A page has the columns of ``game_results``, the number of ``plays``, each side's expected points
+    added, and the lists ``opening_plays``, ``box_score`` and ``spotlight``. Spark does not compute the
+    parts that a reader leaves unselected.
+    """
+    chosen = F.lit(True) if game_id is None else F.col("game_id") == game_id
+    schedule, plays = known_games(data).where(chosen), data.plays.where(chosen)
+    games = one_row_per_game(schedule.select(*GAMES.field_names))
+    box = box_scores(schedule, data.player_weeks)
+    pages = with_parts(
+        game_results(games, data.teams),
+        "game_id",
+        _epa_by_side(games, plays),
+        nested(opening_plays(plays), "game_id", ["rank"], "opening_plays"),
+        nested(box.drop("home_team", "away_team"), "game_id", ["rank"], "box_score"),
+        nested(spotlights(box, data.teams), "game_id", ["side", "rank"], "spotlight"),
+    )
+    return pages.withColumn("plays", or_zero("plays"))
+
+
+def _epa_by_side(games: DataFrame, plays: DataFrame) -> DataFrame:
+    def epa(side: str) -> Column:
+        return F.max(F.when(F.col("team_code") == F.col(f"{side}_team"), F.col("total_epa"))).alias(f"{side}_epa")
+
+    sided = lookup(team_epa(plays), games.select("game_id", "home_team", "away_team"), ["game_id"], "inner")
+    return sided.groupBy("game_id").agg(F.sum("plays").alias("plays"), epa("home"), epa("away"))

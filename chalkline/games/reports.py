@@ -1,0 +1,92 @@
+"""Game reports over a folder of Parquet tables."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from chalkline.games import calendar, results, weather
+from chalkline.games.box_scores import LINE_COLUMNS, box_scores, spotlights
+from chalkline.games.pages import game_pages
+from chalkline.games.results import GameSearch
+from chalkline.landing.zones import LandingArchive
+from chalkline.operators.joins import labelled
+from chalkline.sources.datasets import Datasets
+
+SAVED_SEARCHES = (
+    GameSearch(season=2024, season_type="reg"),
+    GameSearch(team="guest", text=" PARK "),
+    GameSearch(week=1, text="1_g"),
+)
+
+
+def game_results(spark: SparkSession, folder: str) -> DataFrame:
+    """Every game with team names, matchup, score text, winner and margin."""
+    data = Datasets.in_folder(spark, folder)
+    return results.game_results(data.games, data.teams)
+
+
+def game_search(spark: SparkSession, folder: str, searches: Sequence[GameSearch] = SAVED_SEARCHES) -> DataFrame:
+    """The newest games that each of several searches finds, under its ``search_no``."""
+    data = Datasets.in_folder(spark, folder)
+    shown = ["rank", "game_id", "season", "week", "home_team", "away_team", F.col("venue").alias("stadium")]
+    found = [results.search_games(data.games, data.teams, search).select(*shown) for search in searches]
+    return labelled("search_no", dict(enumerate(found, start=1)))
+
+
+def games_from_plays(spark: SparkSession, folder: str) -> DataFrame:
+    """The list of games rebuilt from play-by-play, for when no schedule has been loaded."""
+    data = Datasets.in_folder(spark, folder)
+    return results.game_results(results.games_from_plays(data.plays), data.teams).select(
+        "game_id", "season", "week", "home_team", "away_team", "home_team_name", "away_team_name", "matchup"
+    )
+
+
+def season_week_overview(spark: SparkSession, folder: str) -> DataFrame:
+    """Games per season, type and week on either ``basis``: the schedule, and its fallback, the plays."""
+    data = Datasets.in_folder(spark, folder)
+    return labelled("basis", {"games": calendar.scheduled_weeks(data.games), "plays": calendar.played_weeks(data.plays)})
+
+
+def season_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Each season's games, weeks, season types and weeks per type."""
+    return calendar.season_summaries(calendar.week_overview(Datasets.in_folder(spark, folder)))
+
+
+def week_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Each week's number of games and of teams that play in it."""
+    return calendar.week_summaries(results.known_games(Datasets.in_folder(spark, folder)))
+
+
+def game_box_score(spark: SparkSession, folder: str) -> DataFrame:
+    """The 24 best player lines of every game."""
+    data = Datasets.in_folder(spark, folder)
+    lines = box_scores(data.games, data.player_weeks).select("game_id", "rank", *LINE_COLUMNS)
+    return lines.withColumnRenamed("team_code", "recent_team")
+
+
+def game_spotlight(spark: SparkSession, folder: str) -> DataFrame:
+    """Up to twelve players per side out of each game's 24 best lines."""
+    data = Datasets.in_folder(spark, folder)
+    return spotlights(box_scores(data.games, data.player_weeks), data.teams)
+
+
+def kickoff_weather(spark: SparkSession, folder: str) -> DataFrame:
+    """Every game with the station weather around its kickoff, from the landed weather files."""
+    landing = LandingArchive.in_folder(spark, folder).unpack("weather")
+    return weather.kickoff_weather(Datasets.in_folder(spark, folder).games, weather.read_weather(spark, landing.root))
+
+
+def game_detail(spark: SparkSession, folder: str, game_id: str | None = None) -> DataFrame:
+    """The headlines of every game's page: margin, expected points, opening plays and best players."""
+    return game_pages(Datasets.in_folder(spark, folder), game_id).select(
+        "game_id",
+        "home_team",
+        "away_team",
+        "margin",
+        "plays",
+        "home_epa",
+        "away_epa",
+        F.col("opening_plays.play_id").alias("first_play_ids"),
+        F.col("box_score.player_id").alias("top_player_ids"),
+    )

@@ -1,0 +1,118 @@
+"""Game results, and finding games."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from chalkline.functions.conditions import all_of
+from chalkline.functions.text import equals_any_case, mentions, text_or_empty, trimmed
+from chalkline.operators.ranking import first_per_group, top
+from chalkline.sources.conform import provides
+from chalkline.sources.datasets import GAMES, Datasets
+from chalkline.teams.names import with_team_name
+
+NEWEST_FIRST = ("-season", "-week", "game_id", "home_team", "away_team")
+
+
+def winner_team() -> Column:
+    """The code with the higher score; null on a tie or without both scores."""
+    return _of_winner(text_or_empty("home_team"), text_or_empty("away_team"))
+
+
+def margin() -> Column:
+    """The distance between the scores; null without both."""
+    return F.abs(F.col("home_score") - F.col("away_score"))
+
+
+def game_results(games: DataFrame, teams: DataFrame) -> DataFrame:
+    """Every game with both team names, ``matchup``, ``score_display``, its winner and its margin."""
+    named = games.select(*GAMES.field_names).withColumns(
+        {"home_code": text_or_empty("home_team"), "away_code": text_or_empty("away_team")}
+    )
+    named = with_team_name(named, teams, "home_code", "home_team_name")
+    named = with_team_name(named, teams, "away_code", "away_team_name")
+    scores = F.concat_ws(" - ", text_or_empty("away_score"), text_or_empty("home_score"))
+    winner_name = _of_winner(F.col("home_team_name"), F.col("away_team_name"))
+    return named.select(
+        *GAMES.field_names,
+        "home_team_name",
+        "away_team_name",
+        trimmed(F.concat_ws(" @ ", "away_code", "home_code")).alias("matchup"),
+        F.when(has_score(), F.trim(scores)).otherwise("").alias("score_display"),
+        winner_team().alias("winner_team"),
+        F.when(winner_team() != "", winner_name).alias("winner_team_name"),
+        margin().alias("margin"),
+    )
+
+
+def has_score() -> Column:
+    """Holds for games with a score on at least one side."""
+    return F.isnotnull("home_score") | F.isnotnull("away_score")
+
+
+def final_games(games: DataFrame) -> DataFrame:
+    """The rows of finished games that have both scores."""
+    return games.where(equals_any_case("status", "final")).dropna(subset=["home_score", "away_score"])
+
+
+def one_row_per_game(games: DataFrame) -> DataFrame:
+    """Each game id's newest row, for schedules in which ids repeat."""
+    order = ("-season", "-week", "home_team", "away_team", "home_score", "away_score")
+    tie_breakers = ("season_type", "status", "gameday", "kickoff", "venue")
+    return first_per_group(games, ["game_id"], [*order, *(name for name in tie_breakers if name in games.columns)])
+
+
+def games_from_plays(plays: DataFrame) -> DataFrame:
+    """A schedule rebuilt from play-by-play: ids, seasons, weeks and teams, with every other field absent."""
+    rebuilt = plays.groupBy("game_id", "season", "week").agg(
+        F.min("home_team").alias("home_team"), F.min("away_team").alias("away_team")
+    )
+    return GAMES.conform(rebuilt if provides(plays, "home_team", "away_team") else rebuilt.drop("home_team", "away_team"))
+
+
+def known_games(data: Datasets) -> DataFrame:
+    """The schedule or, if none is loaded, what the plays tell of it."""
+    if data.stored(GAMES) is None and provides(data.plays, "game_id", "season", "week"):
+        return games_from_plays(data.plays)
+    return data.games
+
+
+@dataclass(frozen=True)
+class GameSearch:
+    """What to look for. Every filter is optional, and one on an absent column is ignored.
+
+    ``team`` may be on either side. ``text`` is sought literally, in any case, in the id, season, week,
+    team codes and names, venue and status.
+    """
+
+    season: int | None = None
+    week: int | None = None
+    season_type: str | None = None
+    team: str | None = None
+    text: str | None = None
+    limit: int | None = 200
+
+
+def search_games(games: DataFrame, teams: DataFrame, search: GameSearch) -> DataFrame:
+    """The ``game_results`` that match, newest first, with their ``rank``."""
+    filters = []
+    if search.season is not None and provides(games, "season"):
+        filters.append(F.col("season") == search.season)
+    if search.week is not None and provides(games, "week"):
+        filters.append(F.col("week") == search.week)
+    if search.season_type and provides(games, "season_type"):
+        filters.append(equals_any_case("season_type", search.season_type))
+    if search.team and provides(games, "home_team", "away_team"):
+        filters.append((F.col("home_team") == search.team.upper()) | (F.col("away_team") == search.team.upper()))
+
+    searched = "game_id season week home_team away_team home_team_name away_team_name venue status".split()
+    found = game_results(games.where(all_of(filters)), teams).where(
+        mentions(F.concat_ws(" ", *map(text_or_empty, searched)), search.text)
+    )
+    return top(found, (*NEWEST_FIRST, "venue", "home_score", "away_score"), search.limit)
+
+
+def _of_winner(home: Column, away: Column) -> Column:
+    home_score, away_score = F.col("home_score"), F.col("away_score")
+    return F.when(home_score > away_score, home).when(away_score > home_score, away)

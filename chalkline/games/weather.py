@@ -1,0 +1,75 @@
+"""Station weather in the hours around each kickoff."""
+
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from chalkline.functions.conditions import known
+from chalkline.functions.numbers import or_zero
+from chalkline.functions.parsing import matches_whole
+from chalkline.functions.times import EPOCH, moment, seconds_between
+from chalkline.operators.joins import lookup
+from chalkline.sources.csv_files import read_csv
+
+WEATHER_FILES = "weather/*.csv"
+READING_TYPES = {
+    "station_id": "string",
+    "stadium_id": "string",
+    "observed_at": "timestamp_ntz",
+    "temp_c": "double",
+    "wind_kmh": "int",
+}
+
+
+def read_weather(spark: SparkSession, landing_root: str) -> DataFrame:
+    """The distinct well-formed readings in a landing folder."""
+    readings = read_csv(spark, landing_root, WEATHER_FILES, READING_TYPES)
+    return readings.where(F.size("checks_failed") == 0).select(*READING_TYPES).distinct()
+
+
+def kickoff_time() -> Column:
+    """The game day at the kickoff's clock time; null unless that is a valid ``HH:MM``."""
+    clock = F.col("kickoff").cast("string")
+    time = F.concat(F.col("gameday").cast("string"), F.lit(" "), clock).try_cast("timestamp_ntz")
+    return F.when(matches_whole(clock, r"([01]\d|2[0-3]):[0-5]\d"), time)
+
+
+def kickoff_weather(
+    games: DataFrame,
+    readings: DataFrame,
+    before: timedelta = timedelta(hours=1),
+    after: timedelta = timedelta(hours=3),
+) -> DataFrame:
+    """Each game's number of readings, the temperature nearest to kickoff, and the cold and wind extremes.
+
+    A game's readings are those at its stadium from ``before`` its kickoff until ``after`` it. Time is
+    cut into slots as long as that span, which makes the range join an equi-join on stadium and slot:
+    a kickoff meets the readings of two slots, never its stadium's whole history.
+    """
+    slot_seconds = max(1, int((before + after).total_seconds()))
+
+    def slot(time: Column) -> Column:
+        return F.floor(seconds_between(moment(EPOCH), time) / slot_seconds)
+
+    kickoff, observed = F.col("kickoff_utc"), F.col("observed_at")
+    start, end = kickoff - F.lit(before), kickoff + F.lit(after)
+    occasion = ["stadium_id", "kickoff_utc"]
+    kickoffs = games.select("game_id", "stadium_id", kickoff_time().alias("kickoff_utc"))
+    slots = kickoffs.select(*occasion).dropna().distinct().withColumn("slot", F.explode(F.sequence(slot(start), slot(end))))
+    nearest = F.min(F.when(known("temp_c"), F.struct(F.abs(observed - kickoff), observed, "temp_c")))
+    weather = (
+        readings.withColumn("slot", slot(observed))
+        .join(slots, ["stadium_id", "slot"])
+        .where(observed.between(start, end))
+        .groupBy(*occasion)
+        .agg(
+            F.count("*").alias("readings"),
+            nearest["temp_c"].alias("kickoff_temp_c"),
+            F.min("temp_c").alias("min_temp_c"),
+            F.max("wind_kmh").alias("max_wind_kmh"),
+        )
+    )
+    return lookup(kickoffs, weather, occasion).select(
+        "game_id", "kickoff_utc", or_zero("readings").alias("readings"), "kickoff_temp_c", "min_temp_c", "max_wind_kmh"
+    )

@@ -1,0 +1 @@
+"""Jobs over the landing zone: manifests, usage, a content index and redaction."""

@@ -1,0 +1 @@
+"""Fitted models: team ratings, the pass-or-run call and fantasy projections."""

@@ -1,0 +1,38 @@
+"""Joins that stay balanced when one key holds a large share of the rows."""
+
+from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from chalkline.functions.conditions import all_of
+from chalkline.functions.text import quoted
+
+
+def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join ``rows``, in which a key may be hot, to a ``table`` that has few rows per key.
+
+    Lookup tables grow with the data, so none is broadcast by decree. Spark broadcasts one that it
+    finds small enough; otherwise it shuffles both sides and splits the hot partitions of ``rows``.
+    It can only split a join whose sides both come straight from a shuffle, which is not so for a
+    table that was just grouped by the join key. Rebalancing the table gives it that shuffle.
+    """
+    return rows.join(table.hint("rebalance"), list(keys), how)
+
+
+def null_safe_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Like ``lookup``, but a null in a key equals another null."""
+    aliases = {key: f"_key_{index}" for index, key in enumerate(keys)}
+    same_key = all_of(F.equal_null(quoted(key), alias) for key, alias in aliases.items())
+    return rows.join(table.withColumnsRenamed(aliases).hint("rebalance"), same_key, how).drop(*aliases.values())
+
+
+def stacked(parts: Iterable[DataFrame]) -> DataFrame:
+    """All rows of all parts. Columns are matched by name, and one that a part lacks is null there."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
+
+
+def labelled(column: str, parts: Mapping[int | str, DataFrame]) -> DataFrame:
+    """The parts ``stacked``, each with its label in a new first column."""
+    return stacked(part.select(F.lit(label).alias(column), "*") for label, part in parts.items())

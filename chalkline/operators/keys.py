@@ -1,0 +1,46 @@
+"""Finding and resolving repeated keys. In a key, null equals null."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from chalkline.functions.hashing import row_digest
+from chalkline.functions.text import quoted
+
+DIGEST = "_digest"
+
+
+def duplicate_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys that occur more than once, each with its number of ``copies``."""
+    return rows.groupBy(*keys).agg(F.count("*").alias("copies")).where(F.col("copies") > 1)
+
+
+def digested(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Narrow ``rows`` to ``columns`` and a digest that stands for the whole row."""
+    return rows.select(*map(quoted, columns), row_digest(rows.schema).alias(DIGEST))
+
+
+def agreed_rows(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row for each key whose ``digested`` rows are all identical. Other keys are dropped."""
+    values = [column for column in versions.columns if column not in (*keys, DIGEST)]
+    return (
+        versions.groupBy(*keys)
+        .agg(
+            (F.min(DIGEST) == F.max(DIGEST)).alias("_agreed"),
+            *(F.first(quoted(column)).alias(column) for column in values),
+        )
+        .where("_agreed")
+        .drop("_agreed")
+    )
+
+
+def disputed_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys shared by rows that differ."""
+    return (
+        digested(rows, keys)
+        .groupBy(*keys)
+        .agg((F.min(DIGEST) != F.max(DIGEST)).alias("_disputed"))
+        .where("_disputed")
+        .select(*keys)
+    )

@@ -1,0 +1,116 @@
+"""Solving many sparse linear systems at once by preconditioned conjugate gradients.
+
+A system that is measured to be small is solved inside a task with NumPy. All larger ones are solved
+together by Spark, with one join and one aggregation per iteration, so no size is too large.
+"""
+
+import sys
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from chalkline.functions.numbers import or_zero
+from chalkline.operators.joins import lookup, stacked
+from chalkline.scratch import materialize, written
+
+TASK_ENTRIES_SETTING = "spark.chalkline.taskSolverEntries"
+DEFAULT_TASK_ENTRIES = 500_000
+MAX_ITERATIONS = 10_000
+UNKNOWN = ["system", "unknown"]
+
+# The in-task solver travels with the job, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def solve(equations: DataFrame, entries: DataFrame, tolerance: float) -> DataFrame:
+    """Solve symmetric, positive definite systems until no equation is off by more than ``tolerance``.
+
+    ``equations`` has one row per ``system`` and ``unknown``, with the matrix's ``diagonal`` and the
+    right-hand side ``target``. ``entries`` has the rest of the matrix as ``system, unknown, other,
+    weight``. Both are read several times. The result is ``system, unknown, solution``.
+    """
+    limit = int(entries.sparkSession.conf.get(TASK_ENTRIES_SETTING, str(DEFAULT_TASK_ENTRIES)))
+    equations = equations.select(*UNKNOWN, F.col("diagonal").cast("double"), F.col("target").cast("double"))
+    entries = entries.select(*UNKNOWN, "other", F.col("weight").cast("double"))
+    sizes = stacked([equations.select("system"), entries.select("system")]).groupBy("system").count()
+    large = sizes.where(F.col("count") > limit).select("system")
+    if large.isEmpty():
+        return _solve_in_tasks(equations, entries, tolerance)
+
+    large = materialize(large)
+    return stacked(
+        solver(equations.join(large, "system", how), entries.join(large, "system", how), tolerance)
+        for solver, how in ((_solve_in_tasks, "left_anti"), (_solve_across_tasks, "left_semi"))
+    )
+
+
+def _solve_in_tasks(equations: DataFrame, entries: DataFrame, tolerance: float) -> DataFrame:
+    def solve_system(rows: pd.DataFrame) -> pd.DataFrame:
+        own, others = rows[rows["weight"].isna()], rows[rows["weight"].notna()]
+        place = pd.Index(own["unknown"])
+        solution = _conjugate_gradients(
+            own["diagonal"].to_numpy(),
+            (place.get_indexer(others["unknown"]), place.get_indexer(others["other"]), others["weight"].to_numpy()),
+            own["target"].to_numpy(),
+            tolerance,
+        )
+        return own[UNKNOWN].assign(solution=solution)
+
+    schema = equations.select(*UNKNOWN, F.col("target").alias("solution")).schema
+    whole = stacked([equations.withColumn("other", F.col("unknown")), entries])
+    return whole.groupBy("system").applyInPandas(solve_system, schema)
+
+
+def _conjugate_gradients(
+    diagonal: np.ndarray, entries: tuple[np.ndarray, ...], target: np.ndarray, tolerance: float
+) -> np.ndarray:
+    rows, columns, weights = entries
+    solution, residual = np.zeros_like(target), target
+    direction = residual / diagonal
+    energy = residual @ direction
+    for _ in range(MAX_ITERATIONS):
+        if np.abs(residual).max() <= tolerance:
+            return solution
+        product = diagonal * direction + np.bincount(rows, weights * direction[columns], len(target))
+        step = energy / (direction @ product)
+        solution, residual = solution + step * direction, residual - step * product
+        energy, last_energy = residual @ (residual / diagonal), energy
+        direction = residual / diagonal + energy / last_energy * direction
+    raise ArithmeticError(f"no solution within {MAX_ITERATIONS} iterations")
+
+
+def _solve_across_tasks(equations: DataFrame, entries: DataFrame, tolerance: float) -> DataFrame:
+    """The same iteration on DataFrames, with all systems as the blocks of one matrix."""
+    diagonal, solution, residual, direction, product = map(
+        F.col, ("diagonal", "solution", "residual", "direction", "product")
+    )
+    entries = written(entries)
+    state = equations.select(
+        *UNKNOWN,
+        diagonal,
+        F.lit(0.0).alias("solution"),
+        F.col("target").alias("residual"),
+        F.lit(0.0).alias("direction"),
+    )
+    last_energy = float("inf")
+    for _ in range(MAX_ITERATIONS):
+        error, energy = state.agg(F.max(F.abs(residual)), F.sum(residual * residual / diagonal)).first()
+        if error <= tolerance:
+            return state.select(*UNKNOWN, "solution")
+        state = state.withColumn("direction", residual / diagonal + energy / last_energy * direction)
+        directions = state.select("system", F.col("unknown").alias("other"), "direction")
+        pulls = (
+            entries.join(directions, ["system", "other"])
+            .groupBy(*UNKNOWN)
+            .agg(F.sum(F.col("weight") * direction).alias("product"))
+        )
+        state = written(
+            state.join(pulls, UNKNOWN, "left").withColumn("product", diagonal * direction + or_zero(product))
+        )
+        step = energy / state.agg(F.sum(direction * product)).first()[0]
+        moved = {"solution": solution + step * direction, "residual": residual - step * product}
+        state, last_energy = state.withColumns(moved).drop("product"), energy
+    raise ArithmeticError(f"no solution within {MAX_ITERATIONS} iterations")

@@ -1,0 +1,25 @@
+"""Folding short child tables into list columns of their parent."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
+
+from chalkline.functions.ordering import Order, list_by
+
+
+def nested(rows: DataFrame, key: str, order: Order, name: str) -> DataFrame:
+    """One row per key, with the other columns of its rows as the ordered list of structs ``name``."""
+    item = F.struct(*(column for column in rows.columns if column != key))
+    return rows.groupBy(key).agg(list_by(order, item).alias(name))
+
+
+def with_parts(entities: DataFrame, key: str, *parts: DataFrame) -> DataFrame:
+    """Add the columns of ``parts`` to ``entities``. An entity that a part lacks gets empty lists.
+
+    Every input has at most one row per key, so no key is hot, and parts that were grouped by the key
+    are joined without another shuffle.
+    """
+    for part in parts:
+        entities = entities.join(part, key, "left")
+    lists = [field.name for part in parts for field in part.schema if isinstance(field.dataType, ArrayType)]
+    return entities.withColumns({name: F.coalesce(name, F.array()) for name in lists})

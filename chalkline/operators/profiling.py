@@ -1,0 +1,32 @@
+"""Column profiles for a data catalog."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from chalkline.functions.text import quoted
+
+# 2**14 registers give a standard error of 0.8% and take at most 16 kB per column and group.
+SKETCH_BITS = 14
+
+
+def column_profile(rows: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """Per group and column: exact ``row_count`` and ``null_count``, and a ``distinct_estimate``.
+
+    All columns are profiled in one scan, and only fixed-size HyperLogLog sketches are shuffled.
+    """
+
+    def profile(name: str) -> Column:
+        value = F.col(quoted(name))
+        # Hashing first lets the sketch take any type, and the empty string, which it would skip.
+        sketch = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), SKETCH_BITS)
+        return F.struct(
+            F.lit(name).alias("column_name"),
+            F.count("*").alias("row_count"),
+            F.count_if(value.isNull()).alias("null_count"),
+            F.hll_sketch_estimate(sketch).alias("distinct_estimate"),
+        )
+
+    profiles = rows.groupBy(*by).agg(F.array(*map(profile, columns)).alias("profiles"))
+    return profiles.select(*by, F.inline("profiles"))

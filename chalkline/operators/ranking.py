@@ -1,0 +1,39 @@
+"""The first rows of a table, or of each of its groups."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from chalkline.functions.ordering import Order, sort_columns
+from chalkline.operators.ordered import OrderedGroups
+
+# Up to this many rows per group, Spark applies a rank limit in every task before the shuffle.
+MAP_SIDE_LIMIT = 1000
+
+
+def top_per_group(rows: DataFrame, keys: Sequence[str], order: Order, limit: int | None) -> DataFrame:
+    """Each group's first ``limit`` rows (all of them for ``None``), with their ``rank`` from 1.
+
+    A hot group is harmless: each task sends on only its own best rows of it.
+    """
+    if limit is None or limit > MAP_SIDE_LIMIT:
+        ranked = OrderedGroups.of(rows, keys, order).number(rows, "rank")
+    else:
+        group = Window.partitionBy(*keys).orderBy(*sort_columns(order))
+        ranked = rows.withColumn("rank", F.row_number().over(group))
+    return ranked if limit is None else ranked.where(F.col("rank") <= limit)
+
+
+def first_per_group(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
+    """Each group's first row."""
+    return top_per_group(rows, keys, order, 1).drop("rank")
+
+
+def top(rows: DataFrame, order: Order, limit: int | None) -> DataFrame:
+    """The table's first ``limit`` rows (all of them for ``None``) in order, with their ``rank`` from 1."""
+    if limit is None:
+        return top_per_group(rows, [], order, None).orderBy("rank")
+    # Every task keeps a heap of its best rows, and the window only sees the final few.
+    best = rows.orderBy(*sort_columns(order)).limit(limit)
+    return best.withColumn("rank", F.row_number().over(Window.orderBy(*sort_columns(order))))

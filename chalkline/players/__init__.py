@@ -1,0 +1 @@
+"""Questions about players: careers, listings, profiles, identities and player pages."""

@@ -1,0 +1,116 @@
+"""Weekly statistics rolled up per player: the latest row, careers, seasons and teams."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from chalkline.functions.conditions import first_match, known
+from chalkline.functions.numbers import two_place_mean
+from chalkline.functions.ordering import first_by
+from chalkline.operators.ordered import OrderedGroups
+from chalkline.operators.ranking import first_per_group
+from chalkline.players.metrics import METRIC_LABELS, METRICS, metric_totals, one_row_per_metric
+from chalkline.sources.conform import provides
+from chalkline.teams.names import with_team_name
+
+LATEST_FIRST = ("-season", "-week", "team_code", "player_name", "position")
+
+# The metrics that matter most at each position, in order. The others follow in the default order.
+POSITION_FOCUS = {
+    "QB": ("passing_yards", "fantasy_points_ppr", "rushing_yards"),
+    "RB": ("rushing_yards", "receiving_yards", "fantasy_points_ppr"),
+    "WR": ("receiving_yards", "fantasy_points_ppr", "rushing_yards"),
+    "TE": ("receiving_yards", "fantasy_points_ppr"),
+    "K": ("fantasy_points_ppr",),
+}
+
+
+def latest_rows(player_weeks: DataFrame) -> DataFrame:
+    """Each player's name, team and position as of their latest week."""
+    return first_per_group(player_weeks.where(known("player_id")), ["player_id"], LATEST_FIRST).select(
+        "player_id",
+        "player_name",
+        "team_code",
+        "position",
+        F.col("season").alias("latest_season"),
+        F.col("week").alias("latest_week"),
+    )
+
+
+def careers(player_weeks: DataFrame) -> DataFrame:
+    """Each player's latest team and position, span of seasons and career totals, in one aggregation.
+
+    Rows without an id are totalled as one player, who has no latest row.
+    """
+    latest = first_by(LATEST_FIRST, "player_name", "team_code", "position", "season", "week")
+    totals = player_weeks.groupBy("player_id").agg(
+        F.when(known("player_id"), latest).alias("latest"),
+        F.min("player_name").alias("any_name"),
+        F.size(F.collect_set("season")).cast("bigint").alias("seasons_visible"),
+        F.min("season").alias("first_season"),
+        F.count("*").alias("weekly_rows"),
+        *metric_totals(player_weeks, "_total"),
+    )
+    return totals.select(
+        "player_id",
+        F.coalesce("latest.player_name", "any_name").alias("player_name"),
+        "latest.team_code",
+        "latest.position",
+        "seasons_visible",
+        "first_season",
+        F.col("latest.season").alias("latest_season"),
+        F.col("latest.week").alias("latest_week"),
+        "weekly_rows",
+        *(f"{metric}_total" for metric in METRICS),
+        two_place_mean(F.col("fantasy_points_ppr_total"), F.col("weekly_rows")).alias("fantasy_points_ppr_avg"),
+    )
+
+
+def season_totals(player_weeks: DataFrame) -> DataFrame:
+    """Each player's ``games`` and metric sums per season, over all teams and season types."""
+    return (
+        player_weeks.where(known("player_id"))
+        .groupBy("player_id", "season")
+        .agg(F.count("*").alias("games"), *metric_totals(player_weeks))
+    )
+
+
+def ranked_totals(player_weeks: DataFrame) -> DataFrame:
+    """Each player's career totals as ``label`` and ``value``, ranked for their latest position."""
+    available = [metric for metric in METRICS if provides(player_weeks, metric)]
+
+    def order(focus: tuple[str, ...]) -> list[str]:
+        return [metric for metric in dict.fromkeys(focus + METRICS) if metric in available]
+
+    totals = (
+        player_weeks.where(known("player_id"))
+        .groupBy("player_id")
+        .agg(F.upper(first_by(LATEST_FIRST, "position")["position"]).alias("position"), *metric_totals(player_weeks))
+    )
+    focused = first_match((F.col("position") == name, F.lit(order(focus))) for name, focus in POSITION_FOCUS.items())
+    metrics = F.coalesce(focused, F.lit(available)).cast("array<string>")
+    return one_row_per_metric(totals).select(
+        "player_id",
+        first_match((F.col("metric") == metric, label) for metric, label in METRIC_LABELS.items()).alias("label"),
+        F.array_position(metrics, F.col("metric")).cast("int").alias("rank"),
+        "value",
+    )
+
+
+def team_history(player_weeks: DataFrame, teams: DataFrame) -> DataFrame:
+    """The teams each player has played for, ranked from the most recent. Stints with one team merge."""
+    rows = player_weeks.where(known("player_id"))
+    stints = rows.groupBy("player_id", "team_code").agg(
+        F.min("season").alias("first_season"), F.max("season").alias("last_season"), F.count("*").alias("weekly_rows")
+    )
+    ranked = OrderedGroups.of(rows, ["player_id"], ["-last_season", "team_code"]).number(stints, "rank")
+    return with_team_name(ranked, teams).select(
+        "player_id", "team_code", "team_name", "first_season", "last_season", "weekly_rows", "rank"
+    )
+
+
+def weekly_log(player_weeks: DataFrame) -> DataFrame:
+    """Each player's whole weekly history, numbered by ``seq`` from the newest."""
+    shown = ["season", "week", "team_code", "position", *METRICS]
+    rows = player_weeks.where(known("player_id")).select("player_id", *shown)
+    history = OrderedGroups.of(rows, ["player_id"], ["-season", "-week", *shown[2:]])
+    return history.number(rows, "seq", "bigint").select("player_id", "seq", *shown)

@@ -1,0 +1,43 @@
+"""Weekly statistics split into one typed table per category, with a uniform view over them."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from chalkline.functions.conditions import any_of
+from chalkline.operators.joins import stacked
+from chalkline.sources.warehouse import Warehouse
+
+COMMON_COLUMNS = ("season", "season_type", "week", "player_id", "recent_team", "opponent_team", "position")
+CATEGORY_FIELDS = {
+    "passing": ("attempts", "completions", "passing_yards", "passing_tds", "interceptions", "sacks"),
+    "rushing": ("carries", "rushing_yards", "rushing_tds"),
+    "receiving": ("targets", "receptions", "receiving_yards", "receiving_tds"),
+    "kicking": ("fg_made", "fg_att", "pat_made", "pat_att"),
+}
+
+
+def category_table(category: str) -> str:
+    """The name of the table that holds a category."""
+    return f"core.player_week_{category}"
+
+
+def publish_categories(warehouse: Warehouse, player_stats: DataFrame) -> None:
+    """Store each category's fields for the rows in which any of them is neither null nor 0.
+
+    Each write reads only its own columns and needs no shuffle.
+    """
+    for category, fields in CATEGORY_FIELDS.items():
+        active = player_stats.where(any_of(F.col(field) != 0 for field in fields))
+        warehouse.replace(category_table(category), active.select(*COMMON_COLUMNS, *fields))
+
+
+def all_categories(warehouse: Warehouse) -> DataFrame:
+    """The stored categories as one table, with ``stat_category`` and its fields as ``stats_json``."""
+    return stacked(
+        warehouse.table(category_table(category)).select(
+            *COMMON_COLUMNS,
+            F.lit(category).alias("stat_category"),
+            F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}).alias("stats_json"),
+        )
+        for category, fields in CATEGORY_FIELDS.items()
+    )

@@ -1,0 +1,53 @@
+"""Recognising one person behind several player ids."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from chalkline.functions.numbers import or_zero
+from chalkline.functions.text import non_empty
+from chalkline.operators.components import connected_components
+from chalkline.operators.joins import lookup
+from chalkline.sources.warehouse import Warehouse
+
+IDENTITY_TABLE = "core.player_identity"
+EXTERNAL_ID_TABLE = "core.entity_external_id"
+EXTERNAL_ID = ["source", "external_id"]
+
+
+def external_ids(players: DataFrame) -> DataFrame:
+    """``player_id, source, external_id`` for every usable entry of the players' ``external_ids``."""
+    entries = players.select("player_id", F.inline("external_ids"))
+    return entries.where(non_empty("source") & non_empty("external_id"))
+
+
+def resolve_identities(players: DataFrame) -> DataFrame:
+    """Each ``player_id`` with its person's ``entity_id`` and that person's number of ``player_ids``.
+
+    Ids belong to one person if they share an external id, directly or through other ids. The person is
+    known by the smallest of them. Every holder of an external id is linked to its first holder only, so
+    an id that thousands of records share gives thousands of links, not millions.
+    """
+    held = external_ids(players)
+    links = lookup(held, _first_holders(held).toDF(*EXTERNAL_ID, "first_holder"), EXTERNAL_ID, "inner")
+    merged = connected_components(links.select("player_id", "first_holder")).toDF("player_id", "entity_id")
+    merged_counts = merged.groupBy("entity_id").agg(F.count("*").alias("merged_ids"))
+    identities = (
+        players.select("player_id")
+        .distinct()
+        .join(merged, "player_id", "left")
+        .withColumn("entity_id", F.coalesce("entity_id", "player_id"))
+    )
+    return lookup(identities, merged_counts, ["entity_id"]).select(
+        "player_id", "entity_id", (or_zero("merged_ids") + 1).alias("player_ids")
+    )
+
+
+def publish_identities(warehouse: Warehouse, players: DataFrame) -> None:
+    """Store the identities, and the map from each external id to its one person."""
+    warehouse.replace(IDENTITY_TABLE, resolve_identities(players))
+    owners = _first_holders(external_ids(players)).join(warehouse.table(IDENTITY_TABLE), "player_id")
+    warehouse.replace(EXTERNAL_ID_TABLE, owners.select(*EXTERNAL_ID, "entity_id"))
+
+
+def _first_holders(held: DataFrame) -> DataFrame:
+    return held.groupBy(*EXTERNAL_ID).agg(F.min("player_id").alias("player_id"))

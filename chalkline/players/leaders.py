@@ -1,0 +1,31 @@
+"""The best players of each team and of each season."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from chalkline.functions.conditions import known
+from chalkline.functions.text import equals_any_case, non_empty
+from chalkline.operators.ranking import top_per_group
+from chalkline.players.metrics import metric_totals, one_row_per_metric
+
+
+def team_leaders(player_weeks: DataFrame, limit: int | None = 5) -> DataFrame:
+    """Each team's all-time leaders in every metric. A renamed player competes under each name."""
+    totals = (
+        player_weeks.where(non_empty("team_code"))
+        .groupBy("team_code", "player_id", "player_name")
+        .agg(*metric_totals(player_weeks))
+    )
+    best = top_per_group(one_row_per_metric(totals), ["team_code", "metric"], ["-value", "player_name", "player_id"], limit)
+    return best.select("team_code", "metric", "rank", "player_id", "player_name", "value")
+
+
+def season_leaders(player_weeks: DataFrame, season_type: str = "REG", limit: int | None = 10) -> DataFrame:
+    """Each season's leaders in every metric, over the games of one season type."""
+    totals = (
+        player_weeks.where(known("player_id", "season") & equals_any_case("season_type", season_type))
+        .groupBy("season", "player_id")
+        .agg(F.min("player_name").alias("player_name"), F.count("*").alias("games"), *metric_totals(player_weeks))
+    )
+    best = top_per_group(one_row_per_metric(totals), ["season", "metric"], ["-value", "player_id"], limit)
+    return best.select("season", "metric", "rank", "player_id", "player_name", "games", "value")

@@ -1,0 +1,102 @@
+"""Finding players and ordering them."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from chalkline.functions.conditions import all_of, any_of
+from chalkline.functions.text import equals_any_case, mentions
+from chalkline.operators.ranking import top, top_per_group
+from chalkline.players.careers import careers
+from chalkline.players.metrics import METRICS, YARDAGES
+from chalkline.sources.conform import provides
+from chalkline.sources.datasets import Datasets
+
+# The columns by which each order sorts, descending, before it falls back to name and id.
+SORT_ORDERS = {
+    "player_name": (),
+    "latest": ("latest_season", "latest_week"),
+    **{metric: (f"{metric}_total",) for metric in METRICS},
+}
+_BY_NAME = ("player_name", "player_id")
+
+
+@dataclass(frozen=True)
+class PlayerSearch:
+    """What to look for. Every filter is optional, and one on an absent column is ignored.
+
+    ``text`` is sought literally, in any case, in the id, the name and the team code. ``sort`` is one of
+    ``SORT_ORDERS``; anything else sorts by name.
+    """
+
+    team: str | None = None
+    position: str | None = None
+    season: int | None = None
+    text: str | None = None
+    sort: str = "player_name"
+    limit: int | None = 200
+
+
+def list_players(data: Datasets, search: PlayerSearch) -> DataFrame:
+    """``search_players`` or, without weekly statistics that identify players, ``search_rosters``."""
+    if provides(data.player_weeks, "player_id", "player_name"):
+        return search_players(data.player_weeks, search)
+    return search_rosters(data.rosters, search)
+
+
+def search_players(player_weeks: DataFrame, search: PlayerSearch) -> DataFrame:
+    """The ranked ``careers`` of the players found. Totals cover only the weeks that match."""
+    weeks = _matching(player_weeks, search)
+    if search.season is not None and provides(weeks, "season"):
+        weeks = weeks.where(F.col("season") == search.season)
+    order = [f"-{column}" for column in SORT_ORDERS.get(search.sort, ())]
+    return top(careers(weeks), [*order, *_BY_NAME], search.limit)
+
+
+def search_rosters(rosters: DataFrame, search: PlayerSearch) -> DataFrame:
+    """Roster rows in the columns of ``search_players``, by name. ``season`` and ``sort`` do not apply."""
+    found = _matching(rosters, search).where(F.lit(provides(rosters, "player_id", "player_name")))
+    return top(careers_from_rosters(found), [*_BY_NAME, "team_code", "position"], search.limit)
+
+
+def careers_from_rosters(rosters: DataFrame) -> DataFrame:
+    """Each roster row as the career of a player of whom no week is known."""
+    nothing, zero = F.lit(None), F.lit(0).cast("bigint")
+    return rosters.select(
+        "player_id",
+        "player_name",
+        "team_code",
+        "position",
+        zero.alias("seasons_visible"),
+        *(nothing.cast("int").alias(name) for name in ("first_season", "latest_season", "latest_week")),
+        zero.alias("weekly_rows"),
+        *(nothing.cast("bigint").alias(f"{metric}_total") for metric in YARDAGES),
+        *(nothing.cast("double").alias(f"fantasy_points_ppr_{name}") for name in ("total", "avg")),
+    )
+
+
+def leaderboards(careers: DataFrame, orders: Sequence[str] = tuple(SORT_ORDERS), limit: int | None = 200) -> DataFrame:
+    """The first players in each of several orders, from a single pass over the careers."""
+
+    def entry(order: str) -> Column:
+        first, second, *_ = (*map(F.col, SORT_ORDERS.get(order, ())), F.lit(None), F.lit(None))
+        return F.struct(
+            F.lit(order).alias("sort_key"), first.cast("double").alias("first"), second.cast("double").alias("second")
+        )
+
+    shown = ["player_id", "player_name", "latest_season", "latest_week"]
+    entries = careers.select(*shown, F.inline(F.array(*map(entry, orders))))
+    best = top_per_group(entries, ["sort_key"], ["-first", "-second", *_BY_NAME], limit)
+    return best.select("sort_key", "rank", *shown, F.when(F.col("sort_key").isin(*METRICS), F.col("first")).alias("value"))
+
+
+def _matching(rows: DataFrame, search: PlayerSearch) -> DataFrame:
+    searched = ("player_id", "player_name", "team_code")
+    filters = [any_of(mentions(F.col(column).cast("string"), search.text) for column in searched)]
+    if search.team and provides(rows, "team_code"):
+        filters.append(F.col("team_code") == search.team.upper())
+    if search.position and provides(rows, "position"):
+        filters.append(equals_any_case("position", search.position))
+    return rows.where(all_of(filters))

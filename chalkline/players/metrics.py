@@ -1,0 +1,29 @@
+"""The four measures by which players are totalled and ranked."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from chalkline.functions.numbers import total, two_place_total
+from chalkline.sources.conform import provides
+
+# The metric columns with their display labels, in the default order.
+METRIC_LABELS = {
+    "passing_yards": "Passing Yards",
+    "rushing_yards": "Rushing Yards",
+    "receiving_yards": "Receiving Yards",
+    "fantasy_points_ppr": "Fantasy PPR",
+}
+METRICS = tuple(METRIC_LABELS)
+YARDAGES = METRICS[:3]
+
+
+def metric_totals(player_weeks: DataFrame, suffix: str = "") -> list[Column]:
+    """Aggregates: each metric's sum with null as 0, or null if the table has no such column."""
+    sums = {metric: total(metric) if metric in YARDAGES else two_place_total(metric) for metric in METRICS}
+    return [F.when(F.lit(provides(player_weeks, metric)), sums[metric]).alias(metric + suffix) for metric in METRICS]
+
+
+def one_row_per_metric(totals: DataFrame) -> DataFrame:
+    """``metric_totals`` as ``metric`` and ``value`` rows. Metrics that the table lacks are left out."""
+    others = [column for column in totals.columns if column not in METRICS]
+    return totals.unpivot(others, list(METRICS), "metric", "value").where(F.isnotnull("value"))

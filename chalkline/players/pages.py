@@ -1,0 +1,49 @@
+"""Player pages, for all players in one job."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from chalkline.operators.nesting import nested, with_parts
+from chalkline.operators.ranking import first_per_group
+from chalkline.players import careers
+from chalkline.players.listings import careers_from_rosters
+from chalkline.players.profiles import profile_sources, with_profile
+from chalkline.sources.conform import provides
+from chalkline.sources.datasets import Datasets
+
+
+class PlayerPages:
+    """The pages of all players, or of ``player_id`` alone. An unknown player has no page.
+
+    Players are those of the weekly statistics or, if none are loaded, those of the rosters.
+    """
+
+    def __init__(self, data: Datasets, player_id: str | None = None):
+        self._data = data
+        self._chosen = F.isnotnull("player_id") if player_id is None else F.col("player_id") == player_id
+        self._weeks = data.player_weeks.where(self._chosen)
+
+    def pages(self) -> DataFrame:
+        """One row per player: the career, ``profile``, ``teams``, ``seasons`` and ranked ``totals``.
+
+        Spark does not compute the lists that a reader leaves unselected.
+        """
+        data, weeks = self._data, self._weeks
+        sources = [source.where(self._chosen) for source in profile_sources(data)]
+        return with_parts(
+            with_profile(self._players(), sources),
+            "player_id",
+            nested(careers.team_history(weeks, data.teams), "player_id", ["rank"], "teams"),
+            nested(careers.season_totals(weeks), "player_id", ["-season"], "seasons"),
+            nested(careers.ranked_totals(weeks), "player_id", ["rank"], "totals"),
+        )
+
+    def weekly_log(self) -> DataFrame:
+        """The pages' weekly lines. A player may have any number of them, so they are rows, not a list."""
+        return careers.weekly_log(self._weeks)
+
+    def _players(self) -> DataFrame:
+        if provides(self._weeks, "player_id", "player_name"):
+            return careers.careers(self._weeks)
+        listed = self._data.rosters.where(self._chosen)
+        return careers_from_rosters(first_per_group(listed, ["player_id"], careers.LATEST_FIRST))

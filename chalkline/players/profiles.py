@@ -1,0 +1,52 @@
+"""Player profiles, pieced together from whichever table knows each fact."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from chalkline.functions.text import non_blank
+from chalkline.operators.nesting import with_parts
+from chalkline.operators.ranking import first_per_group
+from chalkline.sources.datasets import PLAYER_WEEKS, PLAYERS, PROFILE_FIELDS, ROSTERS, Datasets
+
+PROFILE_COLUMNS = [field.name for field in PROFILE_FIELDS]
+
+
+def profile_sources(data: Datasets) -> list[DataFrame]:
+    """The stored tables that may describe a player, most trusted first."""
+    tables = map(data.stored, (PLAYERS, ROSTERS, PLAYER_WEEKS))
+    return [table for table in tables if table is not None and "player_id" in table.columns]
+
+
+def with_profile(players: DataFrame, sources: Sequence[DataFrame]) -> DataFrame:
+    """Add the struct ``profile``, with every field as text, to a table of one row per ``player_id``.
+
+    Each source offers its latest row of the player. A field takes the first value that is not blank,
+    source by source and within a source alias by alias. That is why sources come as they are stored:
+    conforming them would keep only the first alias.
+    """
+    offers, candidates = [], {name: [] for name in PROFILE_COLUMNS}
+    for index, source in enumerate(sources):
+        columns = {field.name: field.columns_in(source.columns) for field in PROFILE_FIELDS}
+        offered = [column for aliases in columns.values() for column in aliases]
+        if not offered:
+            continue
+        recency = [f"-{column}" for column in ("season", "week") if column in source.columns]
+        latest = first_per_group(source, ["player_id"], recency + offered)
+        offers.append(latest.select("player_id", F.struct(*offered).alias(f"source_{index}")))
+        for name, aliases in columns.items():
+            candidates[name] += [f"source_{index}.{alias}" for alias in aliases]
+
+    nothing = F.lit(None).cast("string")
+    values = [
+        F.coalesce(*(F.when(non_blank(column), F.col(column).cast("string")) for column in columns), nothing).alias(name)
+        for name, columns in candidates.items()
+    ]
+    return with_parts(players, "player_id", *offers).select(*players.columns, F.struct(*values).alias("profile"))
+
+
+def profile_facts(players: DataFrame, sources: Sequence[DataFrame]) -> DataFrame:
+    """The profiles as ``player_id, field, value`` rows, without the fields that no source knows."""
+    profiles = with_profile(players, sources).select("player_id", "profile.*")
+    return profiles.unpivot("player_id", PROFILE_COLUMNS, "field", "value").where(F.isnotnull("value"))

@@ -1,0 +1,119 @@
+"""Player reports over a folder of Parquet tables."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from chalkline.operators.joins import labelled
+from chalkline.players import careers, categories, identities, leaders, listings, profiles
+from chalkline.players.listings import PlayerSearch
+from chalkline.players.pages import PlayerPages
+from chalkline.sources.datasets import PLAYER_WEEKS, Datasets
+from chalkline.sources.tables import read_table
+from chalkline.sources.warehouse import Warehouse
+
+SAVED_SEARCHES = (
+    PlayerSearch(team="guest", position="qb"),
+    PlayerSearch(season=2024, text=" VAR "),
+    PlayerSearch(text="É"),
+)
+SAVED_ROSTER_SEARCHES = (PlayerSearch(), PlayerSearch(team="guest", position="wr", text=" AR "))
+
+
+def player_latest(spark: SparkSession, folder: str) -> DataFrame:
+    """Every player's latest weekly row."""
+    return careers.latest_rows(Datasets.in_folder(spark, folder).player_weeks)
+
+
+def player_careers(spark: SparkSession, folder: str) -> DataFrame:
+    """Every player's latest team and position, span of seasons and career totals."""
+    return careers.careers(Datasets.in_folder(spark, folder).player_weeks)
+
+
+def player_seasons(spark: SparkSession, folder: str) -> DataFrame:
+    """Every player's games, yards and fantasy points per season."""
+    return careers.season_totals(Datasets.in_folder(spark, folder).player_weeks)
+
+
+def player_stat_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Each player's four career totals in the order that matters for their position."""
+    return careers.ranked_totals(Datasets.in_folder(spark, folder).player_weeks)
+
+
+def player_team_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The teams each player has played for, with first and last season."""
+    data = Datasets.in_folder(spark, folder)
+    return careers.team_history(data.player_weeks, data.teams)
+
+
+def player_weekly_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Every player's whole weekly history, newest first."""
+    log = careers.weekly_log(Datasets.in_folder(spark, folder).player_weeks)
+    return log.withColumnRenamed("team_code", "recent_team")
+
+
+def player_search(spark: SparkSession, folder: str, searches: Sequence[PlayerSearch] = SAVED_SEARCHES) -> DataFrame:
+    """The players that each of several searches finds, with totals over the matching weeks only."""
+    shown = ["weekly_rows", "passing_yards_total", "fantasy_points_ppr_total"]
+    return _listings(Datasets.in_folder(spark, folder), searches, shown)
+
+
+def roster_players(
+    spark: SparkSession, folder: str, searches: Sequence[PlayerSearch] = SAVED_ROSTER_SEARCHES
+) -> DataFrame:
+    """What player searches find in the rosters while no weekly statistics have been loaded."""
+    shown = ["position", "seasons_visible", "weekly_rows", "latest_season", "fantasy_points_ppr_total"]
+    return _listings(Datasets.in_folder(spark, folder).without(PLAYER_WEEKS), searches, shown)
+
+
+def player_leaderboard(spark: SparkSession, folder: str, limit: int = 200) -> DataFrame:
+    """The first players in each of the six orders of the player explorer."""
+    return listings.leaderboards(player_careers(spark, folder), limit=limit)
+
+
+def season_leaders(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best passers, rushers, receivers and fantasy scorers of each regular season."""
+    return leaders.season_leaders(Datasets.in_folder(spark, folder).player_weeks)
+
+
+def player_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """The known facts about each player who has weekly statistics."""
+    data = Datasets.in_folder(spark, folder)
+    players = data.player_weeks.select("player_id").dropna().distinct()
+    return profiles.profile_facts(players, profiles.profile_sources(data))
+
+
+def player_identities(spark: SparkSession, folder: str) -> DataFrame:
+    """The person behind each player id, read back after publishing the identity tables."""
+    warehouse = Warehouse.scratch(spark)
+    identities.publish_identities(warehouse, Datasets.in_folder(spark, folder).players)
+    return warehouse.table(identities.IDENTITY_TABLE)
+
+
+def player_category_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """The uniform view over the passing, rushing, receiving and kicking tables, after publishing them."""
+    warehouse = Warehouse.scratch(spark)
+    categories.publish_categories(warehouse, read_table(spark, folder, "player_stats"))
+    return categories.all_categories(warehouse)
+
+
+def player_detail(spark: SparkSession, folder: str, player_id: str | None = None) -> DataFrame:
+    """The headlines of every player's page: latest team, birth date, team history and season yardage."""
+    pages = PlayerPages(Datasets.in_folder(spark, folder), player_id).pages()
+    return pages.select(
+        "player_id",
+        "player_name",
+        "team_code",
+        "position",
+        "weekly_rows",
+        F.col("profile.birth_date").try_cast("date").alias("birth_date"),
+        F.array_compact("teams.team_code").alias("team_history"),
+        F.transform("seasons", lambda season: season.dropFields("fantasy_points_ppr")).alias("seasons"),
+    )
+
+
+def _listings(data: Datasets, searches: Sequence[PlayerSearch], shown: Sequence[str]) -> DataFrame:
+    columns = ["rank", "player_id", "player_name", "team_code", *shown]
+    found = [listings.list_players(data, search).select(*columns) for search in searches]
+    return labelled("search_no", dict(enumerate(found, start=1)))

@@ -1,0 +1 @@
+"""What play-by-play tells: scoring, drives, lead changes, expected points and win probability."""

@@ -1,0 +1,52 @@
+"""Drives derived from plays."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from chalkline.functions.conditions import first_match, known
+from chalkline.functions.numbers import total
+from chalkline.plays.sequence import settled_plays
+
+
+def drive_result() -> Column:
+    """How a drive ended, if this play was its last snap."""
+    endings = [
+        (F.col("safety") == 1, "SAFETY"),
+        (F.col("interception") == 1, "INT"),
+        (F.col("fumble_lost") == 1, "FUMBLE"),
+        (F.col("touchdown") == 1, "TD"),
+        (F.col("field_goal_result") == "made", "FG"),
+        (F.col("play_type") == "field_goal", "MISSED_FG"),
+        (F.col("play_type") == "punt", "PUNT"),
+        ((F.col("down") == 4) & (F.col("first_down") == 0), "DOWNS"),
+        (F.col("qtr") == 2, "END_HALF"),
+        (F.col("qtr") >= 4, "END_GAME"),
+    ]
+    return first_match(endings).otherwise("UNKNOWN")
+
+
+def drive_summaries(plays: DataFrame) -> DataFrame:
+    """Each drive's start, end, length, time of possession and result, from its plays that have a down."""
+    situation = ("qtr", "yardline_100", "game_seconds_remaining")
+    snaps = settled_plays(
+        plays.withColumn("result", drive_result()), "drive", "down", "posteam", "yards_gained", "result", *situation
+    ).where(known("drive", "down"))
+    drives = snaps.groupBy("game_id", "drive").agg(
+        F.min_by(F.struct("posteam", *situation), "play_id").alias("first"),
+        F.max_by(F.struct("result", *situation), "play_id").alias("last"),
+        F.count("*").alias("plays"),
+        total("yards_gained").alias("yards_gained"),
+    )
+    return drives.select(
+        "game_id",
+        "drive",
+        "first.posteam",
+        F.col("first.qtr").alias("start_qtr"),
+        F.col("first.yardline_100").alias("start_yards_to_goal"),
+        F.col("last.qtr").alias("end_qtr"),
+        F.col("last.yardline_100").alias("end_yards_to_goal"),
+        "plays",
+        "yards_gained",
+        (F.col("first.game_seconds_remaining") - F.col("last.game_seconds_remaining")).alias("time_of_possession_sec"),
+        "last.result",
+    )

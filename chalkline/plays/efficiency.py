@@ -1,0 +1,97 @@
+"""How well teams and players moved the ball, measured in yards and expected points added (EPA)."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from chalkline.functions.conditions import known
+from chalkline.functions.numbers import is_finite, share, total
+from chalkline.functions.text import non_empty
+from chalkline.plays.sequence import settled_plays
+
+SCRIMMAGE_PLAYS = ("pass", "run")
+RED_ZONE_YARDS = 20
+ROLE_COLUMNS = {"pass": "passer_player_id", "rush": "rusher_player_id", "receive": "receiver_player_id"}
+
+
+def team_epa(plays: DataFrame) -> DataFrame:
+    """Plays and EPA per game and team in possession, to three places. A null EPA counts as 0 in the mean."""
+    return plays.groupBy("game_id", F.col("posteam").alias("team_code")).agg(
+        F.count("*").alias("plays"),
+        F.round(total("epa") / F.count("*"), 3).alias("avg_epa"),
+        F.round(total("epa"), 3).alias("total_epa"),
+    )
+
+
+def epa_percentiles(plays: DataFrame, accuracy: int = 1000) -> DataFrame:
+    """The 10th, 50th and 90th percentile of EPA for each team's passes and runs.
+
+    They come from mergeable sketches and are off by at most ``1 / accuracy`` of the ranks.
+    """
+    usable = F.col("play_type").isin(*SCRIMMAGE_PLAYS) & non_empty("posteam") & is_finite("epa")
+    percents = (10, 50, 90)
+    spread = F.percentile_approx("epa", [percent / 100 for percent in percents], accuracy)
+    return (
+        plays.where(usable)
+        .groupBy(F.col("posteam").alias("team_code"), "play_type")
+        .agg(F.count("*").alias("plays"), *(spread[index].alias(f"p{percent}") for index, percent in enumerate(percents)))
+    )
+
+
+def team_offense(plays: DataFrame) -> DataFrame:
+    """Each team's passes and runs per game, and per season in rows without a ``game_id``.
+
+    Plays are summed per drive first. That turns the distinct count of red-zone drives into a sum and
+    leaves the roll-up to games and seasons only a few rows per game.
+    """
+    counted = F.col("play_type").isin(*SCRIMMAGE_PLAYS) & known("season", "down") & non_empty("posteam")
+    third_down = F.col("down") == 3
+    flags = {
+        "rated": known("epa"),
+        "successes": F.col("epa") > 0,
+        "turnovers": (F.col("interception") == 1) | (F.col("fumble_lost") == 1),
+        "sacks": F.col("sack") == 1,
+        "third_downs": third_down,
+        "conversions": third_down & (F.col("first_down") == 1),
+        "red_zone_plays": known("drive") & (F.col("yardline_100") <= RED_ZONE_YARDS),
+    }
+    flagged = plays.withColumns({"team_code": F.when(counted, F.col("posteam")), **flags})
+    drives = (
+        settled_plays(flagged, "team_code", "season", "drive", "yards_gained", *flags)
+        .where(known("team_code"))
+        .groupBy("team_code", "season", "game_id", "drive")
+        .agg(
+            F.count("*").alias("plays"),
+            total("yards_gained").alias("yards"),
+            *(F.count_if(flag).alias(flag) for flag in flags),
+        )
+    )
+    season, game = ["team_code", "season"], ["team_code", "season", "game_id"]
+    return drives.groupingSets([game, season], *game).agg(
+        F.sum("plays").alias("plays"),
+        F.sum("yards").alias("yards"),
+        F.try_divide(F.sum("successes"), F.sum("rated")).alias("success_rate"),
+        F.sum("turnovers").alias("turnovers"),
+        F.sum("sacks").alias("sacks"),
+        F.try_divide(F.sum("conversions"), F.sum("third_downs")).alias("third_down_rate"),
+        F.count_if(F.col("red_zone_plays") > 0).alias("red_zone_drives"),
+    )
+
+
+def player_contributions(plays: DataFrame) -> DataFrame:
+    """EPA and win probability added per game and player. Passer, rusher and receiver each get full credit."""
+
+    def credit(role: str) -> Column:
+        return F.struct(F.lit(role).alias("role"), F.col(ROLE_COLUMNS[role]).alias("player_id"))
+
+    credits = (
+        settled_plays(plays, "epa", "wpa", *ROLE_COLUMNS.values())
+        .select("game_id", "epa", "wpa", F.inline(F.array(*map(credit, ROLE_COLUMNS))))
+        .where(known("player_id"))
+    )
+    return credits.groupBy("game_id", "player_id").agg(
+        F.count("*").alias("credits"),
+        *(total(F.when(F.col("role") == role, F.col("epa"))).alias(f"epa_{role}") for role in ROLE_COLUMNS),
+        total("epa").alias("epa_total"),
+        total("wpa").alias("wpa_total"),
+        share(F.col("epa") > 0, among=known("epa")).alias("success_rate"),
+    )

@@ -1,0 +1,82 @@
+"""How a game went: rises of the scoreboard, lead changes and win probability."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from chalkline.functions.conditions import known
+from chalkline.functions.numbers import or_zero
+from chalkline.operators.ordered import OrderedGroups, earlier_count, previous
+from chalkline.plays.sequence import PLAY_KEY, game_timelines, settled_plays
+
+
+def scoreboard_changes(plays: DataFrame) -> DataFrame:
+    """One row for each rise of a side's total. This needs no scoring flags, so it can check them.
+
+    A fall gives no row, but the next play is measured from the lower total.
+    """
+
+    def rise(side: str) -> Column:
+        points = F.col(f"{side}_score") - or_zero(f"{side}_before")
+        return F.struct(F.lit(side).alias("side"), points.alias("points"))
+
+    timelines = game_timelines(plays)
+    boards = timelines.scan(
+        _scoreboards(plays, timelines),
+        home_before=previous(F.col("home_score")),
+        away_before=previous(F.col("away_score")),
+    )
+    rises = boards.select(
+        *PLAY_KEY,
+        F.inline(F.array(rise("away"), rise("home"))),
+        F.col("home_score").alias("score_home_after"),
+        F.col("away_score").alias("score_away_after"),
+    ).where(F.col("points") > 0)
+    numbered = timelines.then_by("side").number(rises, "scoring_seq")
+    return numbered.select("game_id", "scoring_seq", *rises.columns[1:])
+
+
+def lead_changes(plays: DataFrame) -> DataFrame:
+    """The plays on which the lead passed to the other side.
+
+    A game's first lead is no change, and neither is taking the lead again after a level score.
+    """
+    timelines = game_timelines(plays)
+    home, away = F.col("home_score"), F.col("away_score")
+    led = _scoreboards(plays, timelines).where(home != away).withColumn("leader", F.when(home > away, "home").otherwise("away"))
+    new_leads = timelines.scan(led, last_leader=previous(F.col("leader"))).where(~F.equal_null("leader", "last_leader"))
+    numbered = timelines.scan(new_leads, change_no=earlier_count(), previous_lead_play_id=previous(F.col("play_id")))
+    return numbered.where(F.col("change_no") > 0).select(
+        "game_id",
+        F.col("change_no").cast("int"),
+        "play_id",
+        "leader",
+        "home_score",
+        "away_score",
+        "previous_lead_play_id",
+    )
+
+
+def win_probability_curve(plays: DataFrame) -> DataFrame:
+    """The home side's chance to win before each play, its ``swing`` since the last, and the biggest swing."""
+    timelines = game_timelines(plays)
+    at_home, away = F.col("posteam") == F.col("home_team"), F.col("posteam") == F.col("away_team")
+    wp = F.when(F.col("wp").between(0, 1), F.col("wp"))
+    viewed = plays.withColumn("home_wp", F.when(at_home, wp).when(away, 1 - wp))
+    points = settled_plays(viewed, "qtr", "game_seconds_remaining", "home_wp", timelines=timelines)
+    swings = timelines.scan(points.where(known("home_wp")), before=previous(F.col("home_wp"))).withColumn(
+        "swing", F.col("home_wp") - F.col("before")
+    )
+    biggest = F.min(F.when(known("swing"), F.struct(-F.abs("swing"), "play_id")))
+    return timelines.overall(swings, biggest=biggest).select(
+        *points.columns, "swing", F.equal_null("play_id", "biggest.play_id").alias("is_biggest_swing")
+    )
+
+
+def _scoreboards(plays: DataFrame, timelines: OrderedGroups) -> DataFrame:
+    """The totals after each play that has both. Of several versions, each side's highest counts."""
+    totals = plays.select(*PLAY_KEY, "total_home_score", "total_away_score")
+    return (
+        timelines.gather(totals.where(known("total_home_score", "total_away_score")))
+        .groupBy(*PLAY_KEY)
+        .agg(F.max("total_home_score").alias("home_score"), F.max("total_away_score").alias("away_score"))
+    )

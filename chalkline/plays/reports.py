@@ -1,0 +1,89 @@
+"""Play-by-play reports over a folder of Parquet tables."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from chalkline.operators.profiling import column_profile
+from chalkline.plays import drives, efficiency, game_flow, scoring, sequence
+from chalkline.sources.datasets import Datasets
+from chalkline.sources.tables import read_table
+from chalkline.teams.names import with_team_name
+
+PROFILED_COLUMNS = (
+    "game_id",
+    "posteam",
+    "play_type",
+    "play_desc",
+    "passer_player_id",
+    "rusher_player_id",
+    "receiver_player_id",
+    "time_of_day",
+)
+
+
+def scoring_events(spark: SparkSession, folder: str) -> DataFrame:
+    """The scoring timeline of all games: who scored, how and when."""
+    return scoring.scoring_events(Datasets.in_folder(spark, folder).plays)
+
+
+def scoring_sequence(spark: SparkSession, folder: str) -> DataFrame:
+    """Each game's compact scoring summary, with touchdowns and their conversions merged."""
+    data = Datasets.in_folder(spark, folder)
+    return scoring.scoring_sequence(data.plays, data.teams)
+
+
+def scoreboard_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Scoring as the scoreboard tells it, without trusting the scoring flags."""
+    return game_flow.scoreboard_changes(Datasets.in_folder(spark, folder).plays)
+
+
+def lead_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every play on which the lead passed from one side to the other."""
+    return game_flow.lead_changes(Datasets.in_folder(spark, folder).plays)
+
+
+def win_probability_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """Each game's win probability from the home side's view, with its biggest swing marked."""
+    return game_flow.win_probability_curve(Datasets.in_folder(spark, folder).plays)
+
+
+def drive_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Every drive's start, end, length, time of possession and result."""
+    return drives.drive_summaries(Datasets.in_folder(spark, folder).plays)
+
+
+def play_preview(spark: SparkSession, folder: str) -> DataFrame:
+    """The first 25 plays of every game."""
+    return sequence.opening_plays(Datasets.in_folder(spark, folder).plays)
+
+
+def game_team_epa(spark: SparkSession, folder: str) -> DataFrame:
+    """Plays and expected points added for each game and team in possession."""
+    data = Datasets.in_folder(spark, folder)
+    named = with_team_name(efficiency.team_epa(data.plays), data.teams)
+    return named.select("game_id", "team_code", "team_name", "plays", "avg_epa", "total_epa")
+
+
+def team_game_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Each team's offensive statistics per game and per season."""
+    return efficiency.team_offense(Datasets.in_folder(spark, folder).plays)
+
+
+def player_game_advanced(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected points and win probability attributed to passers, rushers and receivers, per game."""
+    return efficiency.player_contributions(Datasets.in_folder(spark, folder).plays)
+
+
+def epa_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    """The estimated spread of expected points added for every team's passes and runs."""
+    return efficiency.epa_percentiles(Datasets.in_folder(spark, folder).plays)
+
+
+def plays_per_season(spark: SparkSession, folder: str) -> DataFrame:
+    """The number of stored play rows in each season."""
+    return Datasets.in_folder(spark, folder).plays.groupBy("season").agg(F.count("*").alias("plays"))
+
+
+def play_column_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Nulls and approximate numbers of distinct values in the main play columns, per season."""
+    return column_profile(read_table(spark, folder, "pbp"), PROFILED_COLUMNS, by=["season"])

@@ -1,0 +1,116 @@
+"""The scoring timeline: who scored, how and when, according to each play's flags."""
+
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from chalkline.functions.conditions import any_of, first_match
+from chalkline.operators.ordered import earlier_sum, previous
+from chalkline.plays.sequence import game_timelines, settled_plays
+from chalkline.sources.conform import provides
+from chalkline.teams.names import with_team_name
+
+
+class ScoringRule(NamedTuple):
+    """A play scores if ``column`` is exactly ``value``. The first non-null of ``scorers`` gets the points."""
+
+    column: str
+    value: int | str
+    scoring_type: str
+    points: int
+    scorers: tuple[str, ...]
+
+    def matches(self) -> Column:
+        return F.col(self.column) == self.value
+
+
+# The ways to score, by priority: a play that is flagged as several counts as the first.
+SCORING_RULES = (
+    ScoringRule("safety", 1, "SAFETY", 2, ("defteam",)),
+    ScoringRule("touchdown", 1, "TD", 6, ("td_team", "posteam")),
+    ScoringRule("field_goal_result", "made", "FG", 3, ("posteam",)),
+    ScoringRule("extra_point_result", "good", "XP", 1, ("posteam",)),
+    ScoringRule("two_point_conv_result", "success", "2P", 2, ("posteam",)),
+)
+SCORING_INPUTS = tuple(dict.fromkeys(name for rule in SCORING_RULES for name in (rule.column, *rule.scorers)))
+CONVERSIONS = ("XP", "2P")
+EVENT_KEY = ("game_id", "play_id", "scoring_type")
+
+# The scoreboard is taken from the first of these pairs of which both columns exist.
+_SCOREBOARDS = (("total_home_score", "total_away_score"), ("home_score", "away_score"))
+
+
+def is_scoring_play() -> Column:
+    """Holds for plays that match a rule. As plain comparisons, it is pushed down to the scan."""
+    return any_of(rule.matches() for rule in SCORING_RULES)
+
+
+def with_scoring(plays: DataFrame) -> DataFrame:
+    """Add ``scoring_team``, ``scoring_type`` and ``points``, all null for a play that does not score."""
+    return plays.withColumns(
+        {
+            "scoring_team": first_match((rule.matches(), F.coalesce(*rule.scorers)) for rule in SCORING_RULES),
+            "scoring_type": first_match((rule.matches(), rule.scoring_type) for rule in SCORING_RULES),
+            "points": first_match((rule.matches(), rule.points) for rule in SCORING_RULES),
+        }
+    )
+
+
+def scoring_events(plays: DataFrame) -> DataFrame:
+    """One row per scoring play, with its situation and the scoreboard after it. Also works on a stream."""
+    pairs = (map(F.col, pair) for pair in _SCOREBOARDS if provides(plays, *pair))
+    home_score, away_score = next(pairs, [F.lit(None).cast("int")] * 2)
+    return with_scoring(plays.where(is_scoring_play())).select(
+        "season",
+        "season_type",
+        "week",
+        "game_id",
+        "play_id",
+        "qtr",
+        "game_seconds_remaining",
+        "quarter_seconds_remaining",
+        "posteam",
+        "defteam",
+        F.col("description").alias("play_desc"),
+        home_score.alias("home_score"),
+        away_score.alias("away_score"),
+        "scoring_team",
+        "scoring_type",
+        "points",
+    )
+
+
+def scoring_sequence(plays: DataFrame, teams: DataFrame) -> DataFrame:
+    """Each game's scores in order, with running team totals and conversions merged into their touchdowns."""
+    timelines = game_timelines(plays)
+    events = with_scoring(settled_plays(plays, *SCORING_INPUTS, timelines=timelines).where(is_scoring_play()))
+    event = F.struct("play_id", "scoring_team", "scoring_type")
+    converts = (
+        F.col("scoring_type").isin(*CONVERSIONS)
+        & (F.col("before.scoring_type") == "TD")
+        & (F.col("before.scoring_team") == F.col("scoring_team"))
+    )
+    scores = (
+        timelines.scan(events.drop(*SCORING_INPUTS), before=previous(event))
+        .groupBy("game_id", F.when(converts, F.col("before")).otherwise(event).alias("score"))
+        .agg(
+            F.max(F.when(converts, F.col("scoring_type"))).alias("conversion"),
+            F.sum("points").cast("int").alias("points"),
+        )
+        .select("game_id", "score.*", "conversion", "points")
+    )
+    totalled = timelines.split_by("scoring_team").scan(
+        timelines.number(scores, "seq"), earlier_points=earlier_sum(F.col("points"))
+    )
+    return with_team_name(totalled, teams, "scoring_team").select(
+        "game_id",
+        "seq",
+        "play_id",
+        "scoring_team",
+        "team_name",
+        "scoring_type",
+        "conversion",
+        "points",
+        (F.col("earlier_points") + F.col("points")).alias("team_total"),
+    )

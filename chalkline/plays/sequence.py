@@ -1,0 +1,32 @@
+"""Plays as a clean, ordered sequence within each game."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from chalkline.operators.keys import agreed_rows, digested
+from chalkline.operators.ordered import OrderedGroups
+from chalkline.operators.ranking import top_per_group
+
+PLAY_KEY = ("game_id", "play_id")
+
+
+def game_timelines(plays: DataFrame) -> OrderedGroups:
+    """The plays of each game in the order in which they ran."""
+    return OrderedGroups.of(plays, ["game_id"], ["play_id"])
+
+
+def settled_plays(plays: DataFrame, *columns: str, timelines: OrderedGroups | None = None) -> DataFrame:
+    """The key and ``columns`` of every play about which the feed agrees with itself.
+
+    A play that was sent twice counts once; one that was sent in differing versions is dropped. Pass the
+    ``timelines`` that will be scanned next to do both in one shuffle.
+    """
+    versions = digested(plays, list(dict.fromkeys(PLAY_KEY + columns)))
+    return agreed_rows(timelines.gather(versions) if timelines else versions, PLAY_KEY)
+
+
+def opening_plays(plays: DataFrame, limit: int | None = 25) -> DataFrame:
+    """The first rows of each game, markers and repeats included, with their ``rank``."""
+    shown = ["play_id", "qtr", "posteam", "down", "ydstogo", "yardline_100", "play_desc", "epa"]
+    rows = plays.withColumn("play_desc", F.col("description")).select("game_id", *shown)
+    return top_per_group(rows, ["game_id"], shown, limit).select("game_id", "rank", *shown)

@@ -1,0 +1 @@
+"""Data quality: load gates, checklists, reconciliation between sources and the quarantine."""

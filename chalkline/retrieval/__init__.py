@@ -1,0 +1 @@
+"""Text documents about games and player seasons, and search over them."""

@@ -1,0 +1,68 @@
+"""Presenting a stored table in a logical schema, whatever its columns are called."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from chalkline.functions.text import quoted
+
+_ABSENT = "chalkline.absent"
+
+
+@dataclass(frozen=True)
+class Field:
+    """A logical column. ``aliases`` are its stored names, best first; by default only its own."""
+
+    name: str
+    data_type: str = "string"
+    aliases: tuple[str, ...] = ()
+    required: bool = False
+
+    def columns_in(self, columns: Sequence[str]) -> list[str]:
+        """Those of the stored columns that can serve this field, best first."""
+        stored = {column.lower(): column for column in columns}
+        return [stored[alias] for alias in self.aliases or (self.name,) if alias in stored]
+
+    def absent(self) -> Column:
+        """The typed null that stands in when no stored column serves the field."""
+        return F.lit(None).cast(self.data_type).alias(self.name, metadata={_ABSENT: True})
+
+
+@dataclass(frozen=True)
+class Dataset:
+    """A logical table. ``tables`` are the warehouse tables that may hold it, best first."""
+
+    name: str
+    label: str
+    tables: tuple[str, ...]
+    fields: tuple[Field, ...]
+
+    @property
+    def field_names(self) -> list[str]:
+        return [field.name for field in self.fields]
+
+    def resolve(self, columns: Sequence[str]) -> dict[str, str | None]:
+        """For each field, the stored column that serves it, if any."""
+        return {field.name: next(iter(field.columns_in(columns)), None) for field in self.fields}
+
+    def conform(self, stored: DataFrame) -> DataFrame:
+        """The logical fields, followed by the stored columns that serve none. Values are unchanged.
+
+        A field takes the first alias that exists, even where its values are null. Use ``provides``
+        to tell a column that is absent from one that is only null.
+        """
+        resolved = self.resolve(stored.columns)
+        fields = [
+            F.col(quoted(resolved[field.name])).alias(field.name) if resolved[field.name] else field.absent()
+            for field in self.fields
+        ]
+        others = [name for name in stored.columns if name not in resolved.values() and name.lower() not in resolved]
+        return stored.select(*fields, *map(quoted, others))
+
+
+def provides(rows: DataFrame, *fields: str) -> bool:
+    """Whether stored columns stand behind all these fields of a conformed DataFrame."""
+    stored = {field.name for field in rows.schema if not field.metadata.get(_ABSENT)}
+    return stored.issuperset(fields)

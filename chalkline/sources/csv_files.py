@@ -1,0 +1,82 @@
+"""Reading landed CSV files into typed records, with the bad ones marked rather than lost."""
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from chalkline.functions.parsing import TEXT_FORMATS, parsed
+from chalkline.functions.text import quoted
+from chalkline.sources.files import path_below, read_matching
+from chalkline.sources.tables import records
+
+# RFC 4180 with a header. A file whose header differs from the others is an error, not misread.
+CSV_OPTIONS = {
+    "header": "true",
+    "multiLine": "true",
+    "escape": '"',
+    "enforceSchema": "false",
+    "columnPruning": "false",
+    "columnNameOfCorruptRecord": "_misshapen",
+}
+
+
+def read_csv(
+    spark: SparkSession, root: str, pattern: str, types: Mapping[str, str], separator: str = ","
+) -> DataFrame:
+    """Every record of the files that match ``pattern`` below ``root``.
+
+    The columns are ``local_path``, those of the header, and then ``checks_failed`` and ``record``.
+    ``checks_failed`` is empty for a good record; otherwise it holds ``field_count``, or
+    ``type:<column>`` for each value that does not fit its type, and ``record`` keeps the text.
+
+    A column that ``types`` does not name gets the narrowest type that fits all its values, at the
+    price of one more pass. An empty field is null. Without any file there are no rows, and the
+    columns are those of ``types``.
+    """
+    texts = _read_texts(spark, root, pattern, separator)
+    if texts is None:
+        schema = ", ".join(f"{quoted(name)} string" for name in ["local_path", "_misshapen", *types])
+        texts = records(spark, [], schema)
+    header = texts.columns[2:]
+    types = {**_inferred_types(texts, [name for name in header if name not in types]), **types}
+
+    fields = {name: F.col(quoted(name)) for name in header}
+    values = {name: parsed(text, types[name]) for name, text in fields.items()}
+    misfits = [F.when(fields[name].isNotNull() & values[name].isNull(), f"type:{name}") for name in header]
+    checks = F.when(F.isnotnull("_misshapen"), F.array(F.lit("field_count"))).otherwise(
+        F.array_compact(F.array(*misfits))
+    )
+    record = F.coalesce("_misshapen", F.to_csv(F.struct(*fields.values()), {"escape": '"', "sep": separator}))
+    return texts.withColumn("checks_failed", checks).select(
+        "local_path",
+        *(value.alias(name) for name, value in values.items()),
+        "checks_failed",
+        F.when(F.size("checks_failed") > 0, record).alias("record"),
+    )
+
+
+def _read_texts(spark: SparkSession, root: str, pattern: str, separator: str) -> DataFrame | None:
+    """The records with every field as text; ``_misshapen`` holds those with a wrong field count."""
+    reader = spark.read.format("csv").options(sep=separator, **CSV_OPTIONS)
+    sample = read_matching(reader, root, pattern)
+    if sample is None or not sample.columns:
+        return None
+    header = [quoted(name) for name in sample.columns]
+    schema = ", ".join(f"{name} string" for name in [*header, "_misshapen"])
+    texts = read_matching(reader.schema(schema), root, pattern)
+    return texts.select(path_below(root).alias("local_path"), "_misshapen", *header)
+
+
+def _inferred_types(texts: DataFrame, columns: Sequence[str]) -> dict[str, str]:
+    if not columns:
+        return {}
+    choices = []
+    for name in columns:
+        text = F.col(quoted(name))
+        fitting = [
+            F.when(F.bool_and(F.when(text.isNotNull(), parsed(text, data_type).isNotNull())), data_type)
+            for data_type in TEXT_FORMATS
+        ]
+        choices.append(F.coalesce(*fitting, F.lit("string")))
+    return dict(zip(columns, texts.where(F.isnull("_misshapen")).agg(*choices).first(), strict=True))

@@ -1,0 +1,170 @@
+"""Listing, hashing and writing files from tasks.
+
+Spark's own file source hides empty files and names that start with ``.`` or ``_``, and holds a file
+in one row, which limits it to 2 GB. An audit must see every file, so these functions use Arrow's
+file systems (POSIX, HDFS, S3, GCS, Azure) inside tasks and stream the bytes.
+
+A location is a URI, or a POSIX path that every executor mounts. It is not percent-encoded.
+"""
+
+import hashlib
+import os
+import posixpath
+import re
+import sys
+from collections.abc import Iterator
+from datetime import UTC
+from urllib.parse import quote
+from uuid import uuid4
+
+import pyarrow as pa
+from pyarrow import fs
+from pyspark import cloudpickle
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
+
+from chalkline.operators.joins import stacked
+from chalkline.scratch import materialize
+
+_URI = re.compile(r"(?P<scheme>[A-Za-z][A-Za-z0-9+.-]+):(?P<authority>//[^/]*)?(?P<path>.*)", re.DOTALL)
+_BLOCK_BYTES = 8 << 20
+_BATCH_BYTES = 32 << 20
+
+# The task functions travel with the job, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def qualified(location: str | os.PathLike) -> str:
+    """The location as a URI that Spark and Arrow resolve alike, whatever the default file system."""
+    location = os.fspath(location)
+    uri = _URI.fullmatch(location)
+    if uri is None:
+        return f"file:{os.path.abspath(location)}"
+    return f"{uri['scheme']}:{uri['authority'] or ''}{posixpath.normpath(uri['path'] or '/').rstrip('/')}"
+
+
+def file_system(location: str) -> tuple[fs.FileSystem, str]:
+    """The Arrow file system of a location, and the location's path within it."""
+    uri = _URI.fullmatch(qualified(location))
+    if uri["scheme"] == "file":
+        return fs.LocalFileSystem(), uri["path"]
+    scheme = "s3" if uri["scheme"] == "s3a" else uri["scheme"]
+    return fs.FileSystem.from_uri(f"{scheme}:{uri['authority'] or '//'}{quote(uri['path'])}")
+
+
+def read_matching(reader: DataFrameReader, root: str, pattern: str) -> DataFrame | None:
+    """Load what a glob pattern matches below ``root``; ``None`` if it matches nothing."""
+    literal_root = re.sub(r"([\\*?\[\]{}])", r"\\\1", qualified(root))
+    try:
+        return reader.load(f"{literal_root}/{pattern}".rstrip("/"))
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return None
+
+
+def path_below(root: str) -> Column:
+    """For rows of a Spark file source: the path of the row's file relative to ``root``."""
+    uri = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    path = F.regexp_replace(uri, r"^[^/]*:(//[^/]*)?", "")
+    return F.substr(path, F.lit(len(_URI.fullmatch(qualified(root))["path"]) + 2))
+
+
+def list_files(spark: SparkSession, root: str) -> DataFrame:
+    """Every file below ``root``, at any depth: ``local_path, size_bytes, modified_at``.
+
+    The tree is walked one level at a time, with the folders of a level spread over the cluster.
+    """
+    root = qualified(root)
+
+    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, base = file_system(root)
+        for batch in batches:
+            for folder in batch["local_path"].to_pylist():
+                entries = files.get_file_info(fs.FileSelector(_joined(base, folder)))
+                yield pa.record_batch(
+                    {
+                        "local_path": pa.array([posixpath.join(folder, e.base_name) for e in entries], pa.string()),
+                        "size_bytes": pa.array([e.size for e in entries], pa.int64()),
+                        "modified_at": pa.array([e.mtime for e in entries], pa.timestamp("us")),
+                        "is_folder": pa.array([e.type == fs.FileType.Directory for e in entries], pa.bool_()),
+                    }
+                )
+
+    schema = "local_path string, size_bytes bigint, modified_at timestamp_ntz, is_folder boolean"
+    folders, pending, levels = spark.range(1, numPartitions=1).select(F.lit("").alias("local_path")), 1, []
+    while pending:
+        tasks = min(pending, spark.sparkContext.defaultParallelism)
+        levels.append(materialize(folders.repartition(tasks, "local_path").mapInArrow(list_folders, schema)))
+        folders = levels[-1].where("is_folder").select("local_path")
+        pending = folders.count()
+    return stacked(levels).where(~F.col("is_folder") & F.isnotnull("size_bytes")).drop("is_folder")
+
+
+def hash_files(listing: DataFrame, root: str, keep_bytes: int = 0) -> DataFrame:
+    """Add the ``sha256`` of each listed file, and its first ``keep_bytes`` bytes as ``content``."""
+    root = qualified(root)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, base = file_system(root)
+        step = max(1, _BATCH_BYTES // max(1, keep_bytes))
+        for batch in batches:
+            for start in range(0, batch.num_rows, step):
+                part = batch.slice(start, step)
+                paths = [_joined(base, path) for path in part["local_path"].to_pylist()]
+                checksums, heads = zip(*(_hash_file(files, path, keep_bytes) for path in paths), strict=True)
+                part = part.append_column("sha256", pa.array(checksums, pa.string()))
+                yield part.append_column("content", pa.array(heads, pa.binary()))
+
+    added = {"sha256": F.lit(None).cast("string"), "content": F.lit(None).cast("binary")}
+    return listing.mapInArrow(read, listing.withColumns(added).schema)
+
+
+def write_files(contents: DataFrame, root: str) -> None:
+    """Write each row's ``content`` to its ``local_path`` below ``root``.
+
+    A file is written beside the folder and moved in when whole, so a lost or repeated task never
+    leaves half a file. On POSIX file systems it gets the row's ``modified_at``.
+    """
+    root = qualified(root)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, base = file_system(root)
+        for batch in batches:
+            for row in batch.to_pylist():
+                _write_file(files, base, row)
+            yield batch.select(["local_path"])
+
+    files, base = file_system(root)
+    files.create_dir(base)
+    files.create_dir(f"{base}.partial")
+    rows = contents.select("local_path", "content", "modified_at")
+    rows.mapInArrow(write, "local_path string").write.format("noop").mode("overwrite").save()
+
+
+def _joined(base: str, relative: str) -> str:
+    return f"{base}/{relative}" if relative else base
+
+
+def _hash_file(files: fs.FileSystem, path: str, keep_bytes: int) -> tuple[str, bytes]:
+    checksum, head = hashlib.sha256(), b""
+    with files.open_input_file(path) as stream:
+        block_bytes = min(_BLOCK_BYTES, stream.size())
+        while block := stream.read(block_bytes):
+            checksum.update(block)
+            head += block[: keep_bytes - len(head)]
+    return checksum.hexdigest(), head
+
+
+def _write_file(files: fs.FileSystem, base: str, row: dict) -> None:
+    if {"", ".", ".."} & set(row["local_path"].split("/")):
+        raise ValueError(f"not a plain path below the landing folder: {row['local_path']!r}")
+    partial, target = f"{base}.partial/{uuid4().hex}", f"{base}/{row['local_path']}"
+    with files.open_output_stream(partial) as stream:
+        stream.write(row["content"])
+    if isinstance(files, fs.LocalFileSystem):
+        seconds = row["modified_at"].replace(tzinfo=UTC).timestamp()
+        os.utime(partial, (seconds, seconds))
+    files.create_dir(posixpath.dirname(target))
+    files.move(partial, target)

@@ -1,0 +1,39 @@
+"""Reading landed JSON, keeping the text of whatever cannot be parsed."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from chalkline.functions.text import non_blank
+from chalkline.sources.files import path_below, read_matching
+from chalkline.sources.tables import records
+
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def read_json_documents(spark: SparkSession, root: str, folder: str, schema: str) -> DataFrame:
+    """One row per ``.json`` file at any depth below ``root/folder``: ``local_path, text, parsed``.
+
+    ``parsed`` is a struct of ``schema``. It is null if the text is not a JSON object; in a valid
+    object, a value of the wrong type only makes its own field null.
+    """
+    reader = spark.read.format("text").options(wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.json")
+    return _parse(spark, read_matching(reader, root, folder), root, schema)
+
+
+def read_json_lines(spark: SparkSession, root: str, pattern: str, schema: str) -> DataFrame:
+    """Like ``read_json_documents``, with one row per non-blank line of the files that match."""
+    return _parse(spark, read_matching(spark.read.format("text"), root, pattern), root, schema).where(
+        non_blank("text")
+    )
+
+
+def _parse(spark: SparkSession, files: DataFrame | None, root: str, schema: str) -> DataFrame:
+    if files is None:
+        texts = records(spark, [], "local_path string, text string")
+    else:
+        texts = files.select(path_below(root).alias("local_path"), F.col("value").alias("text"))
+    # Spark's parser stops after the first value. Inside brackets it has to read to the end, so
+    # trailing rubbish, such as a second line glued to the first, is noticed too.
+    is_one_value = F.json_array_length(F.concat(F.lit("["), "text", F.lit(",0]"))) == 2
+    is_object = is_one_value & F.col("text").rlike(r"\A\s*\{")
+    return texts.withColumn("parsed", F.when(is_object, F.from_json("text", schema, _STRICT)))

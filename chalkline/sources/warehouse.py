@@ -1,0 +1,184 @@
+"""The warehouse: Parquet tables in the schemas ``stg``, ``core`` and ``audit`` of Spark's catalog."""
+
+import json
+import re
+from typing import Self
+from uuid import uuid4
+
+from pyarrow import fs
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from chalkline.functions.text import quoted
+from chalkline.scratch import new_folder
+from chalkline.sources.files import file_system, qualified
+
+SCHEMAS = ("audit", "stg", "core")
+_TABLE_NAME = re.compile(rf"({'|'.join(SCHEMAS)})\.([a-z0-9][a-z0-9_]*)")
+
+
+class ColumnTypeChanged(ValueError):
+    """A delivery has a column of another type than the stored table."""
+
+
+class Warehouse:
+    """Tables named like ``core.game``, stored in the folders ``<root>/core/game``.
+
+    ``prefix`` goes before the schema names in the catalog, so that several warehouses can share one
+    session or metastore. Plain Parquet tables have no transactions: a table takes one writer at a
+    time, and every write here is safe to repeat after a failure.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, prefix: str = ""):
+        self.spark = spark
+        self.root = qualified(root)
+        self.prefix = prefix
+        for schema in SCHEMAS:
+            location = _sql_text(f"{self.root}/{schema}")
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(prefix + schema)} LOCATION {location}")
+
+    @classmethod
+    def scratch(cls, spark: SparkSession) -> Self:
+        """A new, empty warehouse in the cluster's shared working folder."""
+        return cls(spark, new_folder(spark, "warehouse"), f"scratch_{uuid4().hex[:12]}_")
+
+    def identifier(self, name: str) -> str:
+        """The table's name in Spark SQL."""
+        schema, table = _split(name)
+        return f"{quoted(self.prefix + schema)}.{quoted(table)}"
+
+    def location(self, name: str) -> str:
+        """The folder in which the warehouse writes the table."""
+        return "/".join([self.root, *_split(name)])
+
+    def exists(self, name: str) -> bool:
+        return self.spark.catalog.tableExists(self.identifier(name))
+
+    def table(self, name: str) -> DataFrame:
+        return self.spark.table(self.identifier(name))
+
+    def get(self, name: str) -> DataFrame | None:
+        """The table, or ``None`` if there is none."""
+        return self.table(name) if self.exists(name) else None
+
+    def names(self) -> list[str]:
+        """All tables and views, sorted."""
+        return sorted(
+            f"{schema}.{row.tableName}"
+            for schema in SCHEMAS
+            for row in self.spark.sql(f"SHOW TABLES IN {quoted(self.prefix + schema)}").collect()
+            if not row.isTemporary
+        )
+
+    def attach(self, name: str, path: str) -> None:
+        """Register Parquet files as a table where they lie, without copying them."""
+        identifier = self.identifier(name)
+        self.spark.catalog.createTable(identifier, qualified(path), "parquet", mergeSchema="true")
+        if self._partition_columns(name):
+            self.spark.catalog.recoverPartitions(identifier)
+
+    def rediscover(self) -> None:
+        """Attach the table folders that the catalog does not know, as in a new session without a metastore."""
+        files, base = file_system(self.root)
+        for schema in SCHEMAS:
+            for entry in files.get_file_info(fs.FileSelector(f"{base}/{schema}", allow_not_found=True)):
+                name = f"{schema}.{entry.base_name}"
+                if not _TABLE_NAME.fullmatch(name) or self.exists(name):
+                    continue
+                try:
+                    self.attach(name, self.location(name))
+                except AnalysisException as error:
+                    # A partitioned table without rows has no files. Its next write creates it anew.
+                    if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                        raise
+
+    def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
+        """Create the table, or replace its rows and columns."""
+        writer = rows.write.format("parquet").mode("overwrite")
+        writer = writer.options(path=self.location(name), partitionOverwriteMode="static")
+        (writer.partitionBy(partition_by) if partition_by else writer).saveAsTable(self.identifier(name))
+
+    def append(self, name: str, rows: DataFrame) -> None:
+        """Add rows, creating the table if need be."""
+        if self.exists(name):
+            self._aligned(name, rows).write.insertInto(self.identifier(name))
+            self._refresh(name)
+        else:
+            writer = rows.write.format("parquet").mode("append").option("path", self.location(name))
+            writer.saveAsTable(self.identifier(name))
+
+    def overwrite_partitions(self, name: str, rows: DataFrame, column: str) -> None:
+        """Replace the partitions that ``rows`` have values for, and touch no other file.
+
+        New files are swapped in only once all are written, so ``rows`` may be read from the table.
+        """
+        identifier = self.identifier(name)
+        self._create_partitioned(name, rows, column)
+        self.spark.sql(f"ALTER TABLE {identifier} SET SERDEPROPERTIES ('partitionOverwriteMode' = 'dynamic')")
+        self._aligned(name, rows).write.insertInto(identifier, overwrite=True)
+        self._refresh(name)
+
+    def overwrite_partition(self, name: str, rows: DataFrame, column: str, value: int | str) -> None:
+        """Make ``rows`` the whole content of one partition. With no rows, this clears it."""
+        rows = rows.withColumn(column, F.lit(value)) if column not in rows.columns else rows
+        self._create_partitioned(name, rows, column)
+        view = f"incoming_{uuid4().hex}"
+        self._aligned(name, rows).drop(column).createTempView(view)
+        partition = f"{quoted(column)} = {_sql_text(value) if isinstance(value, str) else int(value)}"
+        try:
+            self.spark.sql(f"INSERT OVERWRITE {self.identifier(name)} PARTITION ({partition}) TABLE {view}")
+        finally:
+            self.spark.catalog.dropTempView(view)
+
+    def check_types(self, name: str, rows: DataFrame) -> None:
+        """Raise ``ColumnTypeChanged`` unless the rows can be stored beside those of the table."""
+        if not self.exists(name):
+            return
+        stored = {column.lower(): data_type for column, data_type in self.table(name).dtypes}
+        for column, data_type in rows.dtypes:
+            if stored.get(column.lower(), data_type) != data_type:
+                raise ColumnTypeChanged(f"{name}.{column} is {stored[column.lower()]}, not {data_type}")
+
+    def _create_partitioned(self, name: str, rows: DataFrame, column: str) -> None:
+        identifier = self.identifier(name)
+        if not self.exists(name):
+            self.spark.sql(
+                f"CREATE TABLE {identifier} ({_column_definitions(rows)}) USING parquet "
+                f"PARTITIONED BY ({quoted(column)}) LOCATION {_sql_text(self.location(name))}"
+            )
+            self.spark.catalog.recoverPartitions(identifier)
+        elif self._partition_columns(name) != [column]:
+            raise ValueError(f"{name} is not partitioned by {column}, so none of it can be replaced alone")
+
+    def _partition_columns(self, name: str) -> list[str]:
+        description = self.spark.sql(f"DESCRIBE EXTENDED {self.identifier(name)} AS JSON").first()[0]
+        return json.loads(description).get("partition_columns", [])
+
+    def _aligned(self, name: str, rows: DataFrame) -> DataFrame:
+        """The rows in the table's column order. The table gains new columns; missing ones are null."""
+        self.check_types(name, rows)
+        new = rows.drop(*self.table(name).columns)
+        if new.columns:
+            self.spark.sql(f"ALTER TABLE {self.identifier(name)} ADD COLUMNS ({_column_definitions(new)})")
+        rows.sparkSession.catalog.refreshTable(self.identifier(name))
+        return rows.to(self.table(name).schema)
+
+    def _refresh(self, name: str) -> None:
+        """A streaming job writes through a session of its own, whose changes this one must be told of."""
+        self.spark.catalog.refreshTable(self.identifier(name))
+
+
+def _split(name: str) -> tuple[str, str]:
+    parts = _TABLE_NAME.fullmatch(name)
+    if parts is None:
+        raise ValueError(f"{name!r} is not of the form <schema>.<table> with a schema among {SCHEMAS}")
+    return parts[1], parts[2]
+
+
+def _column_definitions(rows: DataFrame) -> str:
+    return rows.schema.toNullable().toDDL()
+
+
+def _sql_text(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -1,0 +1,25 @@
+"""Plain-SQL statements of what the reports return.
+
+Most packages keep an ``sql`` folder with one DuckDB query per report. The queries are written for
+clarity, not speed, and share no code with the Spark jobs, so the tests use them as a second opinion.
+They expect the input tables as views under their own names.
+"""
+
+import re
+from importlib.resources import files
+
+_USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
+
+
+def load_sql(path: str) -> str:
+    """The query ``<package>/<name>``, such as ``teams/team_totals``, ready to run.
+
+    A line ``-- uses: teams/team_names`` makes another query available as a table of that name.
+    """
+    package, name = path.split("/")
+    text = (files(f"chalkline.{package}") / "sql" / f"{name}.sql").read_text(encoding="utf-8")
+    used = [used_path.strip() for line in _USES.findall(text) for used_path in line.split(",")]
+    if not used:
+        return text
+    tables = ",\n".join(f"{used_path.split('/')[1]} AS (\n{load_sql(used_path)})" for used_path in used)
+    return f"WITH {tables}\nSELECT * FROM (\n{text})\n"

@@ -1,0 +1 @@
+"""Questions about teams: names, records, leaders, rosters and team pages."""

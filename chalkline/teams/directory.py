@@ -1,0 +1,61 @@
+"""Which teams there are, and how much is known about each."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from chalkline.functions.conditions import known
+from chalkline.functions.numbers import total
+from chalkline.functions.text import mentions, non_blank, non_empty
+from chalkline.operators.joins import stacked
+from chalkline.sources.conform import provides
+
+
+def team_members(rosters: DataFrame, player_weeks: DataFrame) -> DataFrame:
+    """The rows that say who plays for whom: rosters, or weekly statistics if rosters name no team."""
+    usable = provides(rosters, "team_code", "player_id") and not rosters.where(non_empty("team_code")).isEmpty()
+    return rosters if usable else player_weeks
+
+
+def team_universe(teams: DataFrame, games: DataFrame, members: DataFrame) -> DataFrame:
+    """``team_code`` and ``team_name`` of every team that is listed, has a game or has a member."""
+    mentioned = stacked(
+        [_listed(teams), _appearances(games).select("team_code"), _memberships(members).select("team_code")]
+    )
+    return mentioned.groupBy("team_code").agg(_name())
+
+
+def team_directory(teams: DataFrame, games: DataFrame, members: DataFrame) -> DataFrame:
+    """The ``team_universe`` with each team's numbers of games, distinct weeks and distinct players."""
+    weeks = _appearances(games).groupBy("team_code", "season", "week").agg(F.count("*").alias("games"))
+    return (
+        stacked([_listed(teams), weeks, _memberships(members).distinct()])
+        .groupBy("team_code")
+        .agg(
+            _name(),
+            total("games").alias("games_visible"),
+            F.count_if(known("season", "week")).alias("weeks_visible"),
+            F.count("player_id").alias("players_visible"),
+        )
+    )
+
+
+def matches_search(search: str | None) -> Column:
+    """Holds for the teams whose code and name contain the search."""
+    return mentions(F.concat_ws(" ", "team_code", "team_name"), search)
+
+
+def _listed(teams: DataFrame) -> DataFrame:
+    return teams.where(non_empty("team_code")).select("team_code", "team_name")
+
+
+def _appearances(games: DataFrame) -> DataFrame:
+    sides = F.explode(F.array("home_team", "away_team")).alias("team_code")
+    return games.select(sides, "season", "week").where(non_blank("team_code"))
+
+
+def _memberships(members: DataFrame) -> DataFrame:
+    return members.where(non_empty("team_code")).select("team_code", "player_id")
+
+
+def _name() -> Column:
+    return F.coalesce(F.min("team_name"), "team_code").alias("team_name")

@@ -1,0 +1,22 @@
+"""Turning team codes into names."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from chalkline.functions.text import non_empty
+from chalkline.operators.joins import lookup
+
+
+def team_names(teams: DataFrame) -> DataFrame:
+    """One ``team_name`` per listed ``team_code``: the smallest of a renamed team, the code of a nameless one."""
+    return (
+        teams.where(non_empty("team_code"))
+        .groupBy("team_code")
+        .agg(F.coalesce(F.min("team_name"), "team_code").alias("team_name"))
+    )
+
+
+def with_team_name(rows: DataFrame, teams: DataFrame, code: str = "team_code", name: str = "team_name") -> DataFrame:
+    """Add the column ``name`` for the codes in ``code``. An unlisted code names itself."""
+    names = team_names(teams).toDF(code, name)
+    return lookup(rows, names, [code]).select(*rows.columns, F.coalesce(name, code).alias(name))

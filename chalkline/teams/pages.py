@@ -1,0 +1,54 @@
+"""Team pages, for all teams in one job."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from chalkline.functions.conditions import any_of
+from chalkline.operators.nesting import nested, with_parts
+from chalkline.players.leaders import team_leaders
+from chalkline.sources.datasets import Datasets
+from chalkline.teams import records
+from chalkline.teams.directory import team_members, team_universe
+from chalkline.teams.rosters import position_counts, roster_preview
+
+
+class TeamPages:
+    """The pages of all teams, or of the one whose code is ``team`` upper-cased.
+
+    ``members`` says who plays for whom and defaults to ``team_members``. An unknown team has no page.
+    """
+
+    def __init__(self, data: Datasets, team: str | None = None, members: DataFrame | None = None):
+        self._data = data
+        self._team = team
+        self._members = team_members(data.rosters, data.player_weeks) if members is None else members
+
+    def pages(self) -> DataFrame:
+        """One row per team: name, ``totals``, ``seasons``, ``recent_games``, ``roster``, ``positions``, ``leaders``.
+
+        Spark does not compute the parts that a reader leaves unselected.
+        """
+        data, only = self._data, self._only
+        games = only(data.games, "home_team", "away_team")
+        teams = only(team_universe(data.teams, games, self._members))
+        totals = records.all_time_totals(teams, games, only(data.team_weeks))
+        roster = roster_preview(only(data.rosters))
+        return with_parts(
+            teams,
+            "team_code",
+            totals.select("team_code", F.struct(*totals.columns[1:]).alias("totals")),
+            nested(records.season_records(games), "team_code", ["-season"], "seasons"),
+            nested(records.recent_games(games), "team_code", ["rank"], "recent_games"),
+            nested(roster, "team_code", ["rank"], "roster"),
+            nested(position_counts(roster), "team_code", ["position"], "positions"),
+            nested(team_leaders(only(data.player_weeks)), "team_code", ["metric", "rank"], "leaders"),
+        )
+
+    def weekly_log(self) -> DataFrame:
+        """The pages' weekly points. A team may have any number of them, so they are rows, not a list."""
+        return records.weekly_log(self._only(self._data.team_weeks))
+
+    def _only(self, rows: DataFrame, *columns: str) -> DataFrame:
+        if self._team is None:
+            return rows
+        return rows.where(any_of(F.col(column) == self._team.upper() for column in columns or ["team_code"]))

@@ -1,0 +1,115 @@
+"""Games from each team's point of view: season records, all-time totals, recent games, weekly points."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from chalkline.functions.numbers import or_zero, total
+from chalkline.functions.text import non_blank, non_empty
+from chalkline.games.results import NEWEST_FIRST, margin, winner_team
+from chalkline.operators.ordered import OrderedGroups
+from chalkline.operators.ranking import top_per_group
+from chalkline.sources.conform import provides
+
+RECORD_COLUMNS = ("games", "wins", "losses", "points_for", "points_against")
+
+
+def team_games(games: DataFrame) -> DataFrame:
+    """Each game once per team in it, with ``team_code, won, lost, points_for, points_against``.
+
+    A team listed against itself has one row, with the home side's points, both won and lost.
+    """
+    at_home, away = F.col("team_code") == F.col("home_team"), F.col("team_code") == F.col("away_team")
+    home_score, away_score = F.col("home_score"), F.col("away_score")
+    opponent = F.when(~F.equal_null("home_team", "away_team"), F.col("away_team"))
+    return (
+        games.withColumn("team_code", F.explode(F.array("home_team", opponent)))
+        .where(non_blank("team_code"))
+        .withColumns(
+            {
+                "won": (at_home & (home_score > away_score)) | (away & (away_score > home_score)),
+                "lost": (at_home & (home_score < away_score)) | (away & (away_score < home_score)),
+                "points_for": F.when(at_home, home_score).otherwise(away_score),
+                "points_against": F.when(at_home, away_score).otherwise(home_score),
+            }
+        )
+    )
+
+
+def season_records(games: DataFrame) -> DataFrame:
+    """Each team's games, wins, losses and points per season.
+
+    Ties and unplayed games count only as games. A schedule without scores gives null measures.
+    """
+    has_scores = F.lit(provides(games, "home_score", "away_score"))
+    return (
+        team_games(games)
+        .groupBy("team_code", "season")
+        .agg(
+            F.count("*").alias("games"),
+            F.when(has_scores, F.count_if("won")).alias("wins"),
+            F.when(has_scores, F.count_if("lost")).alias("losses"),
+            F.when(has_scores, F.sum("points_for")).alias("points_for"),
+            F.when(has_scores, F.sum("points_against")).alias("points_against"),
+        )
+    )
+
+
+def all_time_totals(team_codes: DataFrame, games: DataFrame, team_weeks: DataFrame) -> DataFrame:
+    """Seasons, weeks, points, wins and losses of each of ``team_codes``.
+
+    Wins and losses come from the schedule. If there is a team-week feed, it alone counts seasons and
+    weeks, and its points are preferred wherever it has any.
+    """
+    calendar = [F.count_distinct("season").alias("seasons"), F.count_distinct("season", "week").alias("weeks")]
+    has_feed = provides(team_weeks, "team_code", "season", "week", "points_for", "points_against")
+    scheduled = (
+        team_games(games)
+        .groupBy("team_code")
+        .agg(
+            F.count_if("won").alias("wins_total"),
+            F.count_if("lost").alias("losses_total"),
+            total("points_for").alias("points_for"),
+            total("points_against").alias("points_against"),
+            *([] if has_feed else calendar),
+        )
+    )
+    totals = team_codes.select("team_code").join(scheduled, "team_code", "left")
+    if has_feed:
+        fed = team_weeks.groupBy("team_code").agg(
+            F.count_distinct("season").alias("seasons"),
+            F.count("*").alias("weeks"),
+            F.sum("points_for").alias("fed_for"),
+            F.sum("points_against").alias("fed_against"),
+        )
+        totals = totals.join(fed, "team_code", "left").withColumns(
+            {
+                "points_for": F.coalesce("fed_for", "points_for"),
+                "points_against": F.coalesce("fed_against", "points_against"),
+            }
+        )
+    return totals.select(
+        "team_code",
+        or_zero("seasons").alias("seasons_visible"),
+        or_zero("weeks").alias("weeks_visible"),
+        F.col("points_for").alias("points_for_total"),
+        F.col("points_against").alias("points_against_total"),
+        "wins_total",
+        "losses_total",
+    )
+
+
+def recent_games(games: DataFrame, limit: int | None = 12) -> DataFrame:
+    """Each team's latest games, played or not, with winner and margin."""
+    shown = ["game_id", "season", "week", "home_team", "away_team", "home_score", "away_score"]
+    latest = top_per_group(
+        team_games(games).select("team_code", *shown), ["team_code"], (*NEWEST_FIRST, "home_score", "away_score"), limit
+    )
+    return latest.select("team_code", "rank", *shown, winner_team().alias("winner_team"), margin().alias("margin"))
+
+
+def weekly_log(team_weeks: DataFrame) -> DataFrame:
+    """Each team's whole history of weekly points, numbered by ``seq`` from the newest."""
+    shown = ["season", "week", "points_for", "points_against"]
+    rows = team_weeks.where(non_empty("team_code")).select("team_code", *shown)
+    history = OrderedGroups.of(rows, ["team_code"], ["-season", "-week", "points_for", "points_against"])
+    return history.number(rows, "seq", "bigint").select("team_code", "seq", *shown)

@@ -1,0 +1,96 @@
+"""Team reports over a folder of Parquet tables."""
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from chalkline.functions.numbers import or_zero
+from chalkline.players import leaders
+from chalkline.sources.datasets import Datasets
+from chalkline.teams import directory, names, records, rosters
+from chalkline.teams.pages import TeamPages
+
+
+def team_names(spark: SparkSession, folder: str) -> DataFrame:
+    """The one name under which each listed team code is shown."""
+    return names.team_names(Datasets.in_folder(spark, folder).teams)
+
+
+def team_universe(spark: SparkSession, folder: str) -> DataFrame:
+    """Every team that any dataset knows, with its name."""
+    data = Datasets.in_folder(spark, folder)
+    return directory.team_universe(data.teams, data.games, directory.team_members(data.rosters, data.player_weeks))
+
+
+def team_directory(spark: SparkSession, folder: str, search: str = "ER") -> DataFrame:
+    """Every team with its numbers of games, weeks and players, and whether it matches ``search``."""
+    data = Datasets.in_folder(spark, folder)
+    members = directory.team_members(data.rosters, data.player_weeks)
+    listing = directory.team_directory(data.teams, data.games, members)
+    return listing.withColumn("is_match", directory.matches_search(search))
+
+
+def team_season_record(spark: SparkSession, folder: str) -> DataFrame:
+    """Every team's games, wins, losses and points in every season."""
+    data = Datasets.in_folder(spark, folder)
+    named = names.with_team_name(records.season_records(data.games), data.teams)
+    return named.select("team_code", "season", "team_name", *records.RECORD_COLUMNS)
+
+
+def team_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Every team's all-time totals, preferring the team-week feed to the schedule."""
+    data = Datasets.in_folder(spark, folder)
+    teams = directory.team_universe(data.teams, data.games, data.rosters)
+    return records.all_time_totals(teams, data.games, data.team_weeks)
+
+
+def team_leaders(spark: SparkSession, folder: str) -> DataFrame:
+    """Each team's five all-time leaders in passing, rushing, receiving and fantasy points."""
+    return leaders.team_leaders(Datasets.in_folder(spark, folder).player_weeks)
+
+
+def team_recent_games(spark: SparkSession, folder: str) -> DataFrame:
+    """Each team's twelve latest games with their winners."""
+    return records.recent_games(Datasets.in_folder(spark, folder).games)
+
+
+def team_weekly_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Every team's whole history of weekly points, newest first."""
+    return records.weekly_log(Datasets.in_folder(spark, folder).team_weeks)
+
+
+def roster_preview(spark: SparkSession, folder: str) -> DataFrame:
+    """Each team's first thirty roster rows by name."""
+    return rosters.roster_preview(Datasets.in_folder(spark, folder).rosters)
+
+
+def roster_position_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """How the rows of each team's roster preview divide among positions."""
+    return rosters.position_counts(roster_preview(spark, folder))
+
+
+def roster_periods(spark: SparkSession, folder: str) -> DataFrame:
+    """Every player's periods with one team and status, each with its first and last week."""
+    return rosters.membership_periods(Datasets.in_folder(spark, folder).rosters)
+
+
+def team_detail(spark: SparkSession, folder: str, team: str | None = None) -> DataFrame:
+    """The headlines of every team's page: record, recent games, roster and yardage leaders."""
+
+    def all_seasons(measure: str) -> Column:
+        zero = F.lit(0).cast("bigint")
+        return F.aggregate(f"seasons.{measure}", zero, lambda sum_, value: sum_ + or_zero(value)).alias(measure)
+
+    def leader_ids(kind: str) -> Column:
+        best = F.filter("leaders", lambda leader: leader["metric"] == f"{kind}_yards")
+        return best["player_id"].alias(f"{kind}_leaders")
+
+    data = Datasets.in_folder(spark, folder)
+    pages = TeamPages(data, team, members=data.rosters).pages()
+    return pages.select(
+        "team_code",
+        "team_name",
+        *map(all_seasons, ["games", "wins", "losses"]),
+        F.col("recent_games.game_id").alias("recent_game_ids"),
+        F.col("roster.player_id").alias("roster_ids"),
+        *map(leader_ids, ["passing", "rushing", "receiving"]),
+    )

@@ -1,0 +1,56 @@
+"""Rosters: each team's preview, and each player's membership periods."""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from chalkline.functions.conditions import known
+from chalkline.functions.text import non_empty
+from chalkline.operators.ranking import first_per_group, top_per_group
+from chalkline.sources.conform import provides
+
+NO_POSITION = "n/a"
+
+
+def roster_preview(rosters: DataFrame, limit: int | None = 30) -> DataFrame:
+    """Each team's first roster rows by name, over all weeks. Without a name column the id is the name."""
+    name = "player_name" if provides(rosters, "player_name") else "player_id"
+    rows = rosters.where(non_empty("team_code")).select(
+        "team_code", "player_id", F.col(name).alias("player_name"), "position"
+    )
+    preview = top_per_group(rows, ["team_code"], ["player_name", "player_id", "position"], limit)
+    return preview.select("team_code", "rank", "player_id", "player_name", "position")
+
+
+def position_counts(preview: DataFrame) -> DataFrame:
+    """The number of rows per team and position in a ``roster_preview``."""
+    position = F.when(non_empty("position"), F.col("position")).otherwise(NO_POSITION)
+    return preview.groupBy("team_code", position.alias("position")).agg(F.count("*").alias("players"))
+
+
+def membership_periods(rosters: DataFrame) -> DataFrame:
+    """Weekly listings merged into periods in which a player's season, team and status stay the same.
+
+    Weeks without a listing do not end a period. Listings are first cut to one per player and week,
+    so the windows never see more rows of a player than the calendar has weeks.
+    """
+    listed = rosters.where(known("player_id", "season", "week") & non_empty("team_code"))
+    listings = first_per_group(
+        listed.select("player_id", "season", "week", F.col("team_code").alias("team"), "status"),
+        ["player_id", "season", "week"],
+        ["team", "status"],
+    )
+    career = Window.partitionBy("player_id").orderBy("season", "week")
+    state = F.struct("season", "team", "status")
+    return (
+        listings.withColumns(
+            {"opens": ~state.eqNullSafe(F.lag(state).over(career)), "is_last": F.lead("week").over(career).isNull()}
+        )
+        .withColumn("period_no", F.count_if("opens").over(career).cast("int"))
+        .groupBy("player_id", "period_no", "season", "team", "status")
+        .agg(
+            F.min("week").alias("valid_from_week"),
+            F.max("week").alias("valid_to_week"),
+            F.count("*").alias("weeks_listed"),
+            F.bool_or("is_last").alias("is_current"),
+        )
+    )
