@@ -1 +1 @@
-"""Column expressions. All of them are built from Spark's own functions and run in the JVM."""
+"""Column expressions that several jobs share."""

@@ -1 +1 @@
-"""DataFrame operators that know nothing about football and work on any table."""
+"""Table operations that know nothing about football: change detection, publishing and ordered scans."""

@@ -1,132 +1,218 @@
-"""Keyed change detection between a stored table and a new delivery.
+"""Change detection between the stored version of a table and a new delivery.
 
-A row is *inserted* if its key is only in the delivery and *deleted* if its key is only in the stored
-table. Every pair of a stored and a delivered row that share a key and differ is *updated*. Null
-equals only null, in keys too, and a column that one side lacks is null there.
-
-Rows are compared by digest and identical rows are counted before any shuffle, so neither the width
-of the table nor a heavily repeated row adds to what is moved.
+A row is *inserted* if its key is not stored, *deleted* if its key is not delivered, and a stored and
+a delivered row are an *update* if they share a key and differ. Keys may be null or repeated: null
+equals only null, and with repeated keys every differing pair is an update. A column that one side
+lacks is null there.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chalkline.functions.hashing import content_md5, key_text, row_digest
-from chalkline.functions.numbers import total
-from chalkline.functions.text import quoted
-from chalkline.operators.joins import null_safe_lookup, stacked
-from chalkline.operators.keys import DIGEST
-from chalkline.scratch import materialize
+from chalkline.functions.expressions import NULL_TEXT, row_digest
+from chalkline.scratch import ensure_checkpoint_dir
+
+PLAY_KEY = ["game_id", "play_id"]
+PLAYER_WEEK_KEY = ["season", "season_type", "week", "player_id"]
+
+# The columns that make up a play's content in its published fingerprint.
+FINGERPRINT_COLUMNS = (
+    "season",
+    "season_type",
+    "week",
+    "posteam",
+    "defteam",
+    "qtr",
+    "down",
+    "ydstogo",
+    "yardline_100",
+    "play_type",
+    "play_desc",
+    "yards_gained",
+    "touchdown",
+    "total_home_score",
+    "total_away_score",
+)
+
+
+def _keyed_versions(
+    incoming: DataFrame, existing: DataFrame | None, keys: Sequence[str], compared: Sequence[str] | None
+) -> DataFrame:
+    """The rows of both sides with ``_is_incoming``, ``_key`` and the ``_digest`` of their content.
 
-_COPIES_PER_BLOCK = 10_000
+    The key is a struct because structs compare field by field with null equal to null.
+    """
+    if not keys or (compared is not None and not compared):
+        raise ValueError("change detection needs at least one key column and one compared column")
 
+    rows = incoming.withColumn("_is_incoming", F.lit(True))
+    if existing is None:
+        return rows.withColumns({"_key": F.struct(*keys), "_digest": F.lit(0)})
 
-def fingerprints(rows: DataFrame, keys: Sequence[str], compared: Sequence[str]) -> DataFrame:
-    """A text ``row_key`` and an MD5 ``row_hash`` for every row, for comparing outside Spark."""
-    _require_columns(keys, compared)
-    return rows.select(key_text(keys).alias("row_key"), content_md5(compared).alias("row_hash"))
+    # A column that is text on only one side is compared as text; a union would try to parse it.
+    text_columns = [{name for name, kind in side.dtypes if kind == "string"} for side in (incoming, existing)]
+    retyped = (text_columns[0] ^ text_columns[1]) & set(incoming.columns) & set(existing.columns)
+    as_text = {name: F.col(f"`{name}`").cast("string") for name in retyped}
+    stored = existing.withColumns({**as_text, "_is_incoming": F.lit(False)})
+    rows = rows.withColumns(as_text).unionByName(stored, allowMissingColumns=True)
+    compared = compared or [name for name in rows.columns if name != "_is_incoming"]
+    return rows.withColumns({"_key": F.struct(*keys), "_digest": row_digest(rows, compared)})
 
 
-def change_counts(
-    existing: DataFrame | None,
+def count_changes(
     incoming: DataFrame,
+    existing: DataFrame | None,
     keys: Sequence[str],
     compared: Sequence[str] | None = None,
 ) -> DataFrame:
     """One row: ``incoming_rows, existing_rows, inserted, updated, deleted, duplicate_keys``.
 
-    ``existing`` is ``None`` on a first load, and ``compared`` defaults to every column. Updated pairs
-    are never formed: they are all pairs of a key less the identical ones. ``duplicate_keys`` counts
-    the keys that the delivery repeats, which saves a load a second pass.
+    ``existing`` is ``None`` on a first load. ``compared`` defaults to all columns. ``duplicate_keys``
+    counts the keys that occur more than once in ``incoming``, which saves a load a pass of its own.
+
+    There is no join and no pair is ever formed: the differing pairs of a key are all its pairs minus
+    those within each version, and both numbers follow from counts.
     """
-    stored, delivered = F.col("_stored"), F.col("_delivered")
-    by_key = (
-        _versions(existing, incoming, keys, compared)
-        .groupBy(*keys)
-        .agg(
-            F.sum(stored).alias("_stored"),
-            F.sum(delivered).alias("_delivered"),
-            F.sum(stored.cast("decimal(18,0)") * delivered).alias("_identical_pairs"),
-        )
-    )
-    return by_key.agg(
-        total(delivered).alias("incoming_rows"),
-        total(stored).alias("existing_rows"),
-        total(F.when(stored == 0, delivered)).alias("inserted"),
-        total(stored.cast("decimal(18,0)") * delivered - F.col("_identical_pairs")).cast("bigint").alias("updated"),
-        total(F.when(delivered == 0, stored)).alias("deleted"),
-        F.count_if(delivered > 1).alias("duplicate_keys"),
+    new, old = F.col("new"), F.col("old")
+    per_key = (
+        _keyed_versions(incoming, existing, keys, compared)
+        .groupBy("_key", "_digest")
+        .agg(F.count_if("_is_incoming").alias("new"), F.count_if(~F.col("_is_incoming")).alias("old"))
+        .groupBy("_key")
+        .agg(F.sum(new).alias("new"), F.sum(old).alias("old"), F.sum(new * old).alias("equal_pairs"))
     )
+    return per_key.agg(
+        F.sum(new).alias("incoming_rows"),
+        F.sum(old).alias("existing_rows"),
+        F.sum(F.when(old == 0, new)).alias("inserted"),
+        F.sum(new * old - F.col("equal_pairs")).alias("updated"),
+        F.sum(F.when(new == 0, old)).alias("deleted"),
+        F.count_if(new > 1).alias("duplicate_keys"),
+    ).fillna(0)
 
 
-def inserted_rows(existing: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The whole delivered rows whose key is not stored."""
-    return null_safe_lookup(incoming, existing.select(*keys).distinct(), keys, "left_anti")
-
-
-def deleted_rows(existing: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The whole stored rows whose key is not delivered."""
-    return inserted_rows(incoming, existing, keys)
-
-
-def changed_rows(
-    existing: DataFrame,
+def list_changes(
     incoming: DataFrame,
+    existing: DataFrame | None,
     keys: Sequence[str],
     shown: Sequence[str],
     compared: Sequence[str] | None = None,
 ) -> DataFrame:
-    """One row per change: ``change``, the key, and the ``shown`` columns as structs ``old`` and ``new``."""
-    versions = materialize(_versions(existing, incoming, keys, compared, shown))
+    """One row per change: ``change``, the key columns, and ``shown`` in the structs ``old`` and ``new``."""
+    ensure_checkpoint_dir(incoming.sparkSession)
+    rows = _keyed_versions(incoming, existing, keys, compared).select(
+        "_key", "_digest", "_is_incoming", F.struct(*shown).alias("shown")
+    )
 
-    def side(copies: str, name: str) -> DataFrame:
-        return versions.where(F.col(copies) > 0).select(
-            *keys, copies, F.col(DIGEST).alias(f"_{name}_digest"), F.struct(*map(quoted, shown)).alias(name)
-        )
+    # Most of a reload is unchanged. Keys and digests alone find the rest, and only that goes on.
+    change = (
+        F.when(F.bool_and("_is_incoming"), "inserted")
+        .when(~F.bool_or("_is_incoming"), "deleted")
+        .when(F.min("_digest") != F.max("_digest"), "updated")
+    )
+    touched_keys = rows.groupBy("_key").agg(change.alias("change")).where(F.col("change").isNotNull())
+    # Spark splits a hot join key only if both sides come straight from a shuffle, hence the rebalance.
+    touched = rows.join(touched_keys.hint("rebalance"), "_key").checkpoint()
 
-    old, new = side("_stored", "old"), side("_delivered", "new")
-    # Two one-sided joins rather than a full outer one, whose hot keys Spark could not split.
-    delivered = null_safe_lookup(new, old, keys).where(~F.equal_null("_old_digest", "_new_digest"))
-    withdrawn = deleted_rows(old, new, keys)
-    change = F.when(F.isnull("old"), "inserted").when(F.isnull("new"), "deleted").otherwise("updated")
-    copies = F.coalesce("_stored", F.lit(1)) * F.coalesce("_delivered", F.lit(1))
-    changes = stacked([delivered, withdrawn]).select(change.alias("change"), *keys, "old", "new", copies.alias("_copies"))
-    return _repeated(changes, "_copies")
+    old = touched.where(~F.col("_is_incoming")).select(
+        "change", "_key", F.col("_digest").alias("old_digest"), F.col("shown").alias("old")
+    )
+    new = touched.where(F.col("_is_incoming")).select(
+        "change", "_key", F.col("_digest").alias("new_digest"), F.col("shown").alias("new")
+    )
+    # Stored rows meet the delivered *versions* of their key first, so copies that did not change are
+    # never paired with each other and neither join is larger than its result.
+    new_versions = new.where(F.col("change") == "updated").select("_key", "new_digest").distinct()
+    updated = (
+        old.join(new_versions, "_key")
+        .where(F.col("old_digest") != F.col("new_digest"))
+        .join(new.drop("change"), ["_key", "new_digest"])
+    )
+    return (
+        updated.unionByName(new.where(F.col("change") == "inserted"), allowMissingColumns=True)
+        .unionByName(old.where(F.col("change") == "deleted"), allowMissingColumns=True)
+        .select("change", "_key.*", "old", "new")
+    )
 
 
-def _require_columns(keys: Sequence[str], compared: Sequence[str] | None) -> None:
-    if not keys:
-        raise ValueError("change detection needs at least one key column")
-    if compared is not None and not compared:
-        raise ValueError("change detection needs at least one column to compare")
+def change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the later delivery of weekly player statistics changes, as a reload and as a first load."""
+    existing = spark.read.parquet(f"{data_dir}/player_stats.parquet")
+    incoming = spark.read.parquet(f"{data_dir}/player_stats_reload.parquet")
 
+    reload = count_changes(incoming, existing, PLAYER_WEEK_KEY)
+    first_load = count_changes(incoming, None, PLAYER_WEEK_KEY)
+    return (
+        reload.select(F.lit("reload").alias("scenario"), "*")
+        .unionByName(first_load.select(F.lit("first_load").alias("scenario"), "*"))
+        .drop("duplicate_keys")
+    )
 
-def _versions(
-    existing: DataFrame | None,
-    incoming: DataFrame,
-    keys: Sequence[str],
-    compared: Sequence[str] | None,
-    shown: Sequence[str] = (),
-) -> DataFrame:
-    """Each distinct content of each key, with how often it is ``_stored`` and ``_delivered``."""
-    _require_columns(keys, compared)
-    both = incoming.withColumn("_is_stored", F.lit(False))
-    if existing is None:
-        compared = keys  # With nothing to differ from, only the key columns need to be read.
-    else:
-        both = stacked([both, existing.withColumn("_is_stored", F.lit(True))])
-    names = compared or [name for name in both.columns if name != "_is_stored"]
-    digest = row_digest(both.schema[name] for name in names)
-    return both.groupBy(*keys, digest.alias(DIGEST), *map(quoted, shown)).agg(
-        F.count_if("_is_stored").alias("_stored"), F.count_if(~F.col("_is_stored")).alias("_delivered")
+
+def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The plays that the later delivery inserted, updated or deleted in the seasons that it covers."""
+    stored = spark.read.parquet(f"{data_dir}/pbp.parquet")
+    incoming = spark.read.parquet(f"{data_dir}/pbp_reload.parquet").where(F.col("season").isNotNull())
+
+    # A delivery covers a few seasons. As literals they let the scan skip the rest of the history.
+    seasons = [row.season for row in incoming.select("season").distinct().collect()]
+    existing = stored.where(F.col("season").isin(seasons))
+    return list_changes(incoming, existing, PLAY_KEY, shown=["play_desc", "epa"]).select(
+        "change",
+        *PLAY_KEY,
+        F.col("old.play_desc").alias("old_desc"),
+        F.col("new.play_desc").alias("new_desc"),
+        F.col("old.epa").alias("old_epa"),
+        F.col("new.epa").alias("new_epa"),
+    )
+
+
+def inserted_player_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole rows of the later delivery of weekly statistics whose key the first one did not have."""
+    existing = spark.read.parquet(f"{data_dir}/player_stats.parquet")
+    incoming = spark.read.parquet(f"{data_dir}/player_stats_reload.parquet")
+
+    known = existing.select(*PLAYER_WEEK_KEY).distinct().hint("rebalance")
+    return incoming.join(known, [incoming[key].eqNullSafe(known[key]) for key in PLAYER_WEEK_KEY], "left_anti")
+
+
+def deleted_player_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole rows of the first delivery of weekly statistics whose key the later one withdrew."""
+    existing = spark.read.parquet(f"{data_dir}/player_stats.parquet")
+    incoming = spark.read.parquet(f"{data_dir}/player_stats_reload.parquet")
+
+    kept = incoming.select(*PLAYER_WEEK_KEY).distinct().hint("rebalance")
+    return existing.join(kept, [existing[key].eqNullSafe(kept[key]) for key in PLAYER_WEEK_KEY], "left_anti")
+
+
+def updated_player_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The corrections in the later delivery of weekly statistics, each with the columns it changed."""
+    existing = spark.read.parquet(f"{data_dir}/player_stats.parquet")
+    incoming = spark.read.parquet(f"{data_dir}/player_stats_reload.parquet")
+
+    figures = [name for name in dict.fromkeys(incoming.columns + existing.columns) if name not in PLAYER_WEEK_KEY]
+    changed = [F.when(~F.col("old")[name].eqNullSafe(F.col("new")[name]), name) for name in figures]
+    return (
+        list_changes(incoming, existing, PLAYER_WEEK_KEY, shown=figures)
+        .where(F.col("change") == "updated")
+        .select(*PLAYER_WEEK_KEY, F.array_compact(F.array(*changed)).alias("changed_columns"))
     )
 
 
-def _repeated(rows: DataFrame, copies: str) -> DataFrame:
-    """Each row as often as ``copies`` says. Many copies are written block by block in separate tasks."""
-    starts = F.sequence(F.lit(1).cast("bigint"), copies, F.lit(_COPIES_PER_BLOCK))
-    blocks = rows.withColumn("_start", F.explode(starts)).hint("rebalance")
-    block = F.sequence("_start", F.least(F.col("_start") + (_COPIES_PER_BLOCK - 1), copies))
-    return blocks.withColumn("_copy", F.explode(block)).drop(copies, "_start", "_copy")
+def row_fingerprint(
+    spark: SparkSession, data_dir: str, hashed: Sequence[str] = FINGERPRINT_COLUMNS
+) -> DataFrame:
+    """A text key and an MD5 of the content for every play, in a format that any SQL engine can repeat.
+
+    It is for comparing plays with a copy in another system. Values are not escaped, so a separator
+    inside a text can make two rows look alike; ``count_changes`` has no such weakness.
+    """
+    plays = spark.read.parquet(f"{data_dir}/pbp.parquet")
+
+    text = {name: F.coalesce(F.col(name).cast("string"), F.lit(NULL_TEXT)) for name in [*PLAY_KEY, *hashed]}
+    return plays.select(
+        F.concat_ws("|", *(text[name] for name in PLAY_KEY)).alias("row_key"),
+        F.md5(F.concat_ws("§", *(text[name] for name in hashed))).alias("row_hash"),
+    )

@@ -1,146 +1,104 @@
 """Previous values, running totals and row numbers within groups of any size.
 
 A window function sends a whole group to one task. That is the cheapest plan while groups are small
-and a bottleneck once one of them is not, so ``OrderedGroups.of`` first measures the largest group.
-If it is hot, rows are range-partitioned into even slices, each slice is scanned on its own, and
-what the earlier slices of a group add up to is carried into the later ones. Both ways give the
-same result.
+and a bottleneck once one of them is not. Jobs therefore measure their groups with ``has_hot_group``
+and pass the answer to ``with_preceding``, which gives the same result either way.
 """
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
-from typing import Self
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chalkline.functions.numbers import or_zero, total
-from chalkline.functions.ordering import Order, sort_columns
-from chalkline.operators.joins import null_safe_lookup
-from chalkline.scratch import materialize
+from chalkline.scratch import ensure_checkpoint_dir
 
 HOT_GROUP_SETTING = "spark.chalkline.hotGroupRows"
-DEFAULT_HOT_GROUP_ROWS = 100_000
-
-
-@dataclass(frozen=True)
-class Fold:
-    """A summary of the rows that come before each row in its group."""
-
-    value: Column
-    aggregate: Callable[[Column], Column]
-    merge: Callable[[Column, Column], Column]
-
-
-def previous(value: Column) -> Fold:
-    """The latest non-null value among the earlier rows."""
-    return Fold(value, lambda values: F.last(values, True), lambda earlier, later: F.coalesce(later, earlier))
-
-
-def earlier_sum(value: Column) -> Fold:
-    """The sum over the earlier rows; 0 for the first."""
-    return Fold(value, total, lambda earlier, later: or_zero(earlier) + or_zero(later))
-
-
-def earlier_count(condition: Column | None = None) -> Fold:
-    """How many earlier rows there are, or how many of them meet the condition."""
-    return earlier_sum(F.lit(1) if condition is None else condition.cast("int"))
-
-
-def earlier_min(value: Column) -> Fold:
-    """The smallest value among the earlier rows."""
-    return Fold(value, F.min, F.least)
-
-
-def earlier_max(value: Column) -> Fold:
-    """The largest value among the earlier rows."""
-    return Fold(value, F.max, F.greatest)
-
-
-@dataclass(frozen=True)
-class OrderedGroups:
-    """Rows grouped by ``keys`` and sorted by ``order``; ``hot`` if a group is too large for one task."""
-
-    keys: tuple[str, ...]
-    order: tuple[str, ...]
-    hot: bool
-
-    @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Order) -> Self:
-        """Measure the groups of ``rows`` with one pre-aggregated pass over the key columns.
-
-        The answer also holds for anything filtered or aggregated from ``rows``, so measure the
-        stored table rather than an expensive result derived from it.
-        """
-        limit = int(rows.sparkSession.conf.get(HOT_GROUP_SETTING, str(DEFAULT_HOT_GROUP_ROWS)))
-        too_large = rows.groupBy(*keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > limit)
-        return cls(tuple(keys), tuple(order), hot=not too_large.isEmpty())
-
-    def split_by(self, *keys: str) -> Self:
-        """The same order within finer groups."""
-        return replace(self, keys=self.keys + keys)
-
-    def then_by(self, *order: str) -> Self:
-        """The same groups, with ties broken by further columns."""
-        return replace(self, order=self.order + order)
-
-    def gather(self, rows: DataFrame) -> DataFrame:
-        """Bring each group together early, so that an aggregation and the scans after it share a shuffle."""
-        return rows if self.hot else rows.repartition(*self.keys)
-
-    def scan(self, rows: DataFrame, **folds: Fold) -> DataFrame:
-        """Add one column per fold, named after its keyword."""
-        if self.hot:
-            return self._scan_in_slices(rows, folds)
-        earlier = _earlier_rows(Window.partitionBy(*self.keys).orderBy(*sort_columns(self.order)))
-        return rows.withColumns({name: fold.aggregate(fold.value).over(earlier) for name, fold in folds.items()})
-
-    def number(self, rows: DataFrame, name: str, data_type: str = "int") -> DataFrame:
-        """Number each group's rows from 1."""
-        counted = self.scan(rows, **{name: earlier_count()})
-        return counted.withColumn(name, (F.col(name) + 1).cast(data_type))
-
-    def overall(self, rows: DataFrame, **aggregates: Column) -> DataFrame:
-        """Add aggregates of each whole group to all of its rows."""
-        if self.hot:
-            summary = rows.groupBy(*self.keys).agg(*(value.alias(name) for name, value in aggregates.items()))
-            return null_safe_lookup(rows, summary, self.keys)
-        group = Window.partitionBy(*self.keys)
-        return rows.withColumns({name: value.over(group) for name, value in aggregates.items()})
-
-    def _scan_in_slices(self, rows: DataFrame, folds: dict[str, Fold]) -> DataFrame:
-        slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        # The row id lets a slice boundary fall between identical rows. Ids and slice numbers are
-        # both written down before they are used, so a task that is run again sees the same ones.
-        order = (*self.order, "_row")
-        sliced = (
-            materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
-            .repartitionByRange(slices, *sort_columns(self.keys + order))
-            .withColumn("_piece", F.struct(F.spark_partition_id().alias("_slice"), *self.keys))
-        )
-        piece = Window.partitionBy("_piece").orderBy(*sort_columns(order))
-        within = {name: fold.aggregate(fold.value).over(_earlier_rows(piece)) for name, fold in folds.items()}
-        scanned = materialize(sliced.withColumns({**within, "_is_last": F.lead("_row").over(piece).isNull()}))
-
-        pieces = Window.partitionBy(*self.keys).orderBy("_piece._slice")
-        carries = [
-            fold.aggregate(fold.merge(F.col(name), fold.value)).over(_earlier_rows(pieces)).alias(name)
-            for name, fold in folds.items()
-        ]
-        # A slice boundary cuts at most one group, so there are fewer carries than slices.
-        carried = (
-            scanned.where("_is_last")
-            .select("_piece", F.row_number().over(pieces).alias("_place"), *carries)
-            .where(F.col("_place") > 1)
-            .select("_piece", F.struct(*folds).alias("_carry"))
+DEFAULT_HOT_GROUP_ROWS = 20_000
+
+
+def has_hot_group(rows: DataFrame, *keys: str) -> bool:
+    """Whether any group is too large to leave to one task; one pre-aggregated pass over the keys.
+
+    The answer also holds for anything filtered or aggregated from ``rows``, so measure the stored
+    table rather than an expensive result derived from it.
+    """
+    limit = int(rows.sparkSession.conf.get(HOT_GROUP_SETTING, str(DEFAULT_HOT_GROUP_ROWS)))
+    return not rows.groupBy(*keys).count().where(F.col("count") > limit).isEmpty()
+
+
+def with_preceding(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str | Column],
+    *,
+    split: bool,
+    last: Mapping[str, Column] | None = None,
+    total: Mapping[str, Column] | None = None,
+    minimum: Mapping[str, Column] | None = None,
+) -> DataFrame:
+    """Add summaries of the rows that come before each row of a group, the row itself excluded.
+
+    ``last``, ``total`` and ``minimum`` map the name of a new column to the value it summarizes: the
+    latest non-null one, the sum (0 for a group's first row) or the smallest.
+
+    With ``split``, no task sees a whole group. The rows are cut into even, sorted slices, each slice
+    is scanned on its own, and what a group's earlier slices add up to is carried into its later ones.
+    """
+    # Each kind of summary: its columns, its aggregate, and how an earlier and a later result combine.
+    kinds = [
+        (last, lambda value: F.last(value, ignorenulls=True), lambda before, now: F.coalesce(now, before)),
+        (total, F.sum, lambda before, now: F.coalesce(before + now, before, now)),
+        (minimum, F.min, F.least),
+    ]
+    summaries = [
+        (name, value, aggregate, combine)
+        for columns, aggregate, combine in kinds
+        for name, value in (columns or {}).items()
+    ]
+
+    if split:
+        scanned = _scan_in_slices(rows, keys, order, summaries)
+    else:
+        earlier = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+        scanned = rows.withColumns(
+            {name: aggregate(value).over(earlier) for name, value, aggregate, _ in summaries}
         )
-        merged = {name: fold.merge(F.col("_carry")[name], F.col(name)) for name, fold in folds.items()}
-        return (
-            scanned.join(F.broadcast(carried), "_piece", "left")
-            .withColumns(merged)
-            .drop("_row", "_piece", "_is_last", "_carry")
-        )
-
-
-def _earlier_rows(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, -1)
+    return scanned.withColumns({name: F.coalesce(name, F.lit(0)) for name in total}) if total else scanned
+
+
+def _scan_in_slices(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], summaries: Sequence[tuple]
+) -> DataFrame:
+    ensure_checkpoint_dir(rows.sparkSession)
+    slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    # A piece is one group's part of one slice. Sorting by the partition a row came from as well lets
+    # a cut fall between identical rows, and unlike a random salt it is the same when a task is retried.
+    pieces = (
+        rows.withColumn("_origin", F.spark_partition_id())
+        .repartitionByRange(slices, *keys, *order, "_origin")
+        .withColumn("_piece", F.struct(F.spark_partition_id().alias("_slice"), *keys))
+    )
+    in_piece = Window.partitionBy("_piece").orderBy(*order)
+    earlier_rows = in_piece.rowsBetween(Window.unboundedPreceding, -1)
+    within = {name: aggregate(value).over(earlier_rows) for name, value, aggregate, _ in summaries}
+    # The cuts come from a sample, so they are written down before the slices are used a second time.
+    scanned = pieces.withColumns({**within, "_is_last": F.lead("_origin").over(in_piece).isNull()}).checkpoint()
+
+    in_group = Window.partitionBy(*keys).orderBy("_piece._slice")
+    earlier_pieces = in_group.rowsBetween(Window.unboundedPreceding, -1)
+    carry = [
+        aggregate(combine(F.col(name), value)).over(earlier_pieces).alias(name)
+        for name, value, aggregate, combine in summaries
+    ]
+    carries = (
+        scanned.where(F.col("_is_last"))
+        .select("_piece", F.row_number().over(in_group).alias("_place"), F.struct(*carry).alias("_carry"))
+        .where(F.col("_place") > 1)
+    )
+    # A cut divides at most one group, so there are fewer carries than slices.
+    return (
+        scanned.join(F.broadcast(carries), "_piece", "left")
+        .withColumns({name: combine(F.col("_carry")[name], F.col(name)) for name, _, _, combine in summaries})
+        .drop("_origin", "_piece", "_is_last", "_place", "_carry")
+    )

@@ -1 +1 @@
-"""Load plans: the jobs that take a delivery through staging and gates into the core tables."""
+"""Load plans: the jobs that write the warehouse, with their gates, quarantines and audit trail."""

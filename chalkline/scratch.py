@@ -1,45 +1,26 @@
 """Working space that every executor can reach and that outlives any one of them."""
 
-import re
 import tempfile
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make ``DataFrame.checkpoint`` usable and return this application's folder for it.
 
-def shared_folder(spark: SparkSession) -> str:
-    """The URI of this application's folder below ``spark.checkpoint.dir``.
-
-    Only a single-machine session may leave the setting out; it then gets a temporary folder.
+    The folder lies below ``spark.checkpoint.dir``. Only a session on a single machine may leave that
+    setting out, and it then gets a temporary folder.
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
-        folder = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not folder and not re.fullmatch(r"local(\[.*\])?", context.master):
-            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="chalkline-"))
+        shared = spark.conf.get("spark.checkpoint.dir", None)
+        if not shared and not context.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="chalkline-"))
     return context.getCheckpointDir()
 
 
-def new_folder(spark: SparkSession, purpose: str) -> str:
-    """The URI of a shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid4().hex}"
-
-
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder and cut their lineage."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
-
-
-def written(rows: DataFrame) -> DataFrame:
-    """Like ``materialize``, but as a Parquet table, for loops and for readers of only a few columns.
-
-    A checkpoint inherits the size estimate of its plan, which repeated joins inflate without bound.
-    A written table is measured afresh.
-    """
-    folder = new_folder(rows.sparkSession, "step")
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """The path of a shared folder that nothing has used yet."""
+    return f"{ensure_checkpoint_dir(spark)}/{purpose}-{uuid4().hex}"

@@ -1 +1 @@
-"""Where data comes from and goes to: landed files, logical datasets and the warehouse."""
+"""Where data comes from: the landing zone and the tables of the warehouse."""

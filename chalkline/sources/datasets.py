@@ -1,74 +1,64 @@
-"""The logical datasets, and where to find them.
+"""Logical datasets, and how to find them in a warehouse.
 
-Feeds rename their tables and columns over the years. The definitions below list every name that is
-understood, so that the rest of the library can use just one.
+A warehouse is a folder on any file system that Spark can read. The table ``core.game`` is the Parquet
+folder ``<warehouse>/core/game``; the schemas are ``stg`` (as delivered), ``core`` (checked and
+published) and ``audit``. Feeds rename their tables and columns over the years, so reports are written
+against the logical fields declared here, and ``conform`` maps whatever is stored onto them.
 """
 
-from collections.abc import Callable
-from functools import cache
-from typing import Self
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from chalkline.sources.conform import Dataset, Field
-from chalkline.sources.files import read_matching
-from chalkline.sources.warehouse import Warehouse
+SCHEMAS = ("audit", "stg", "core")
 
-_GAME_ID = Field("game_id", required=True)
-_PLAYER_ID = Field("player_id", required=True)
-_PLAYER_NAMES = ("player_name", "full_name", "display_name", "name")
-_SEASON_NAMES = ("season_year", "season")
-_SEASON_TYPE = Field("season_type", aliases=("season_type", "game_type"))
-_RECORDED_AT = Field("started_at", "timestamp_ntz", ("started_at", "captured_at", "created_at", "updated_at"))
 
+@dataclass(frozen=True)
+class Field:
+    """A logical column. ``aliases`` are its stored names, best first; by default only its own."""
+
+    name: str
+    data_type: str
+    aliases: tuple[str, ...] = ()
+    required: bool = False
+
+    def candidates(self, columns: Sequence[str]) -> list[str]:
+        """Those of the stored ``columns`` that can serve this field, best first."""
+        return [alias for alias in self.aliases or (self.name,) if alias in columns]
+
+
+@dataclass(frozen=True)
+class Dataset:
+    """A logical table. ``tables`` are the warehouse tables that may hold it, best first."""
+
+    name: str
+    label: str
+    tables: tuple[str, ...]
+    fields: tuple[Field, ...]
 
-def _optional(data_type: str, names: str) -> list[Field]:
-    return [Field(name, data_type) for name in names.split()]
 
+_PLAYER_NAMES = ("player_name", "full_name", "display_name", "name")
+_AUDIT_TIMES = ("started_at", "captured_at", "created_at", "updated_at")
 
 GAMES = Dataset(
     "games",
     "Games",
     ("core.game", "core.games"),
     (
-        _GAME_ID,
-        Field("season", "int", _SEASON_NAMES, required=True),
-        _SEASON_TYPE,
+        Field("game_id", "string", required=True),
+        Field("season", "int", ("season_year", "season"), required=True),
+        Field("season_type", "string", ("season_type", "game_type")),
         Field("week", "int", required=True),
-        Field("home_team", aliases=("home_team", "home_team_abbr"), required=True),
-        Field("away_team", aliases=("away_team", "away_team_abbr"), required=True),
+        Field("home_team", "string", ("home_team", "home_team_abbr"), required=True),
+        Field("away_team", "string", ("away_team", "away_team_abbr"), required=True),
         Field("home_score", "int"),
         Field("away_score", "int"),
-        Field("status", aliases=("status", "game_status")),
+        Field("status", "string", ("status", "game_status")),
         Field("gameday", "date", ("gameday", "game_date", "event_date")),
-        Field("kickoff", aliases=("kickoff", "kickoff_time", "kickoff_utc", "gametime", "start_time")),
-        Field("venue", aliases=("stadium", "venue", "stadium_name", "location")),
-    ),
-)
-
-PLAYS = Dataset(
-    "pbp",
-    "Play-by-play",
-    ("core.pbp", "core.play_by_play"),
-    (
-        _GAME_ID,
-        Field("play_id", "bigint", ("play_id", "play_index")),
-        Field("season", "int", _SEASON_NAMES, required=True),
-        _SEASON_TYPE,
-        Field("week", "int", required=True),
-        Field("home_team", aliases=("home_team", "home_team_abbr")),
-        Field("away_team", aliases=("away_team", "away_team_abbr")),
-        Field("posteam", aliases=("posteam", "offense_team")),
-        Field("qtr", "int", ("qtr", "quarter")),
-        Field("description", aliases=("desc", "play_description", "play_desc", "description"), required=True),
-        *_optional("int", "drive down ydstogo yardline_100 game_seconds_remaining quarter_seconds_remaining"),
-        *_optional("int", "shotgun complete_pass interception fumble_lost sack first_down touchdown safety"),
-        *_optional("int", "yards_gained total_home_score total_away_score"),
-        *_optional("string", "defteam td_team play_type"),
-        *_optional("string", "field_goal_result extra_point_result two_point_conv_result"),
-        *_optional("string", "passer_player_id rusher_player_id receiver_player_id kicker_player_id"),
-        *_optional("double", "epa wp wpa"),
-        Field("time_of_day", "timestamp_ntz"),
+        Field("kickoff", "string", ("kickoff", "kickoff_time", "kickoff_utc", "gametime", "start_time")),
+        Field("venue", "string", ("stadium", "venue", "stadium_name", "location")),
     ),
 )
 
@@ -77,22 +67,21 @@ TEAMS = Dataset(
     "Teams",
     ("core.team", "core.teams", "core.team_season"),
     (
-        Field("team_code", aliases=("team_abbr", "team", "team_code", "abbr"), required=True),
-        Field("team_name", aliases=("team_name", "name", "team_full_name"), required=True),
-        Field("season", "int"),
-        Field("conference", aliases=("conference", "conf")),
-        Field("division"),
+        Field("team_code", "string", ("team_abbr", "team", "team_code", "abbr"), required=True),
+        Field("team_name", "string", ("team_name", "name", "team_full_name"), required=True),
+        Field("conference", "string", ("conference", "conf")),
+        Field("division", "string"),
     ),
 )
 
 PROFILE_FIELDS = (
     Field("birth_date", "date", ("birth_date", "dob")),
-    Field("college", aliases=("college_name", "college")),
-    Field("status", aliases=("status", "injury_status", "game_status")),
+    Field("college", "string", ("college_name", "college")),
+    Field("status", "string", ("status", "injury_status", "game_status")),
     Field("height", "int", ("height", "height_inches", "height_cm")),
     Field("weight", "int", ("weight", "weight_lb", "weight_kg")),
     Field("rookie_year", "int", ("rookie_year", "entry_year")),
-    Field("draft_team", aliases=("draft_team", "draft_team_abbr", "draft_club")),
+    Field("draft_team", "string", ("draft_team", "draft_team_abbr", "draft_club")),
     Field("draft_round", "int"),
     Field("draft_pick", "int", ("draft_pick", "draft_number", "draft_overall")),
 )
@@ -101,7 +90,11 @@ PLAYERS = Dataset(
     "players",
     "Players",
     ("core.players", "core.player"),
-    (_PLAYER_ID, Field("player_name", aliases=_PLAYER_NAMES, required=True), *PROFILE_FIELDS),
+    (
+        Field("player_id", "string", required=True),
+        Field("player_name", "string", _PLAYER_NAMES, required=True),
+        *PROFILE_FIELDS,
+    ),
 )
 
 PLAYER_WEEKS = Dataset(
@@ -109,14 +102,15 @@ PLAYER_WEEKS = Dataset(
     "Player week stats",
     ("core.player_week_stats",),
     (
-        _PLAYER_ID,
-        Field("player_name", aliases=_PLAYER_NAMES, required=True),
-        Field("team_code", aliases=("recent_team", "team", "team_abbr", "team_code"), required=True),
-        Field("position"),
+        Field("player_id", "string", required=True),
+        Field("player_name", "string", _PLAYER_NAMES, required=True),
+        Field("team_code", "string", ("recent_team", "team", "team_abbr", "team_code"), required=True),
+        Field("position", "string"),
         Field("season", "int", required=True),
-        _SEASON_TYPE,
         Field("week", "int", required=True),
-        *_optional("int", "passing_yards rushing_yards receiving_yards attempts carries targets"),
+        Field("passing_yards", "int"),
+        Field("rushing_yards", "int"),
+        Field("receiving_yards", "int"),
         Field("fantasy_points_ppr", "double"),
     ),
 )
@@ -126,7 +120,7 @@ TEAM_WEEKS = Dataset(
     "Team week stats",
     ("core.team_week_stats",),
     (
-        Field("team_code", aliases=("team", "team_abbr", "team_code"), required=True),
+        Field("team_code", "string", ("team", "team_abbr", "team_code"), required=True),
         Field("season", "int", required=True),
         Field("week", "int", required=True),
         Field("points_for", "int"),
@@ -139,14 +133,34 @@ ROSTERS = Dataset(
     "Rosters",
     ("core.rosters", "core.rosters_weekly", "core.roster"),
     (
-        _PLAYER_ID,
-        Field("player_name", aliases=_PLAYER_NAMES),
-        Field("team_code", aliases=("team", "recent_team", "team_abbr", "team_code"), required=True),
-        Field("position"),
+        Field("player_id", "string", required=True),
+        Field("player_name", "string", _PLAYER_NAMES),
+        Field("team_code", "string", ("team", "recent_team", "team_abbr", "team_code"), required=True),
+        Field("position", "string"),
         Field("jersey_number", "int", ("jersey_number", "jersey_no")),
-        Field("season", "int"),
-        Field("week", "int"),
-        Field("status"),
+    ),
+)
+
+PLAYS = Dataset(
+    "pbp",
+    "Play-by-play",
+    ("core.pbp", "core.play_by_play"),
+    (
+        Field("game_id", "string", required=True),
+        Field("season", "int", ("season_year", "season"), required=True),
+        Field("week", "int", required=True),
+        Field("play_id", "bigint", ("play_id", "play_index")),
+        Field("quarter", "int", ("qtr", "quarter")),
+        Field("posteam", "string", ("posteam", "offense_team")),
+        Field("down", "int"),
+        Field("ydstogo", "int"),
+        Field("yardline_100", "int"),
+        Field(
+            "description", "string", ("desc", "play_description", "play_desc", "description"), required=True
+        ),
+        Field("epa", "double"),
+        Field("home_team", "string", ("home_team", "home_team_abbr")),
+        Field("away_team", "string", ("away_team", "away_team_abbr")),
     ),
 )
 
@@ -155,15 +169,19 @@ RUNS = Dataset(
     "Runs",
     ("audit.ingest_run",),
     (
-        Field("run_id"),
-        _RECORDED_AT,
-        *_optional("string", "component source outcome"),
-        Field("ended_at", "timestamp_ntz"),
+        Field("run_id", "string"),
+        Field("started_at", "timestamp_ntz", _AUDIT_TIMES),
+        Field("component", "string"),
+        Field("source", "string"),
+        Field("outcome", "string"),
         Field("duration_ms", "bigint", ("duration_ms", "duration_millis")),
-        Field("counts_json", aliases=("counts_json", "counts")),
+        Field("counts_json", "string", ("counts_json", "counts")),
+        Field("error_class", "string"),
+        Field("error_message", "string", ("error_message", "error")),
+        Field("ended_at", "timestamp_ntz"),
+        Field("params_json", "string"),
         Field("retry_count", "int"),
-        Field("error_class"),
-        Field("error_message", aliases=("error_message", "error")),
+        Field("error_code", "string"),
     ),
 )
 
@@ -172,65 +190,76 @@ TABLE_STATS = Dataset(
     "Table statistics",
     ("audit.ingest_table_stat",),
     (
-        Field("stat_id", aliases=("stat_id", "id")),
-        _RECORDED_AT,
-        *_optional("string", "run_id component source table_fqn table_schema table_name note"),
+        Field("stat_id", "string", ("stat_id", "id")),
+        Field("run_id", "string"),
+        Field("captured_at", "timestamp_ntz", _AUDIT_TIMES),
+        Field("component", "string"),
+        Field("source", "string"),
+        Field("table_schema", "string"),
+        Field("table_name", "string"),
+        Field("table_fqn", "string"),
         Field("row_count", "bigint", ("row_count", "rows")),
-        *_optional("bigint", "previous_row_count delta_row_count"),
+        Field("previous_row_count", "bigint"),
+        Field("delta_row_count", "bigint"),
+        Field("note", "string"),
     ),
 )
 
-FOOTBALL_DATASETS = (GAMES, PLAYS, TEAMS, PLAYERS, PLAYER_WEEKS, TEAM_WEEKS, ROSTERS)
-
-
-def _conformed(dataset: Dataset) -> property:
-    return property(lambda self: self.conformed(dataset), doc=f"{dataset.label}, in the logical schema.")
-
-
-class Datasets:
-    """The logical datasets of one warehouse or folder. One that has no table has no rows."""
-
-    games = _conformed(GAMES)
-    plays = _conformed(PLAYS)
-    teams = _conformed(TEAMS)
-    players = _conformed(PLAYERS)
-    player_weeks = _conformed(PLAYER_WEEKS)
-    team_weeks = _conformed(TEAM_WEEKS)
-    rosters = _conformed(ROSTERS)
-    runs = _conformed(RUNS)
-    table_stats = _conformed(TABLE_STATS)
-
-    def __init__(self, spark: SparkSession, find: Callable[[Dataset], DataFrame | None]):
-        self.spark = spark
-        self.stored = cache(find)
-        self.conformed = cache(self._conform)
-
-    @classmethod
-    def in_warehouse(cls, warehouse: Warehouse) -> Self:
-        """Each dataset is the first of its candidate tables that exists."""
-
-        def find(dataset: Dataset) -> DataFrame | None:
-            name = table_of(warehouse, dataset)
-            return warehouse.table(name) if name else None
-
-        return cls(warehouse.spark, find)
-
-    @classmethod
-    def in_folder(cls, spark: SparkSession, folder: str) -> Self:
-        """Each dataset is the folder's Parquet table of the same name, such as ``games.parquet``."""
-        return cls(
-            spark, lambda dataset: read_matching(spark.read.format("parquet"), folder, f"{dataset.name}.parquet")
-        )
-
-    def without(self, hidden: Dataset) -> Self:
-        """The same datasets as they would be if one of them had not been loaded."""
-        return type(self)(self.spark, lambda dataset: None if dataset == hidden else self.stored(dataset))
-
-    def _conform(self, dataset: Dataset) -> DataFrame:
-        stored = self.stored(dataset)
-        return dataset.conform(self.spark.range(0).limit(0).drop("id") if stored is None else stored)
-
-
-def table_of(warehouse: Warehouse, dataset: Dataset) -> str | None:
-    """The name of the warehouse table that holds the dataset, if any."""
-    return next(filter(warehouse.exists, dataset.tables), None)
+CORE_DATASETS = (GAMES, TEAMS, PLAYERS, PLAYER_WEEKS, TEAM_WEEKS, ROSTERS, PLAYS)
+
+
+def conform(stored: DataFrame, dataset: Dataset) -> DataFrame:
+    """The dataset's logical fields, followed by the stored columns that serve none of them.
+
+    A field takes the first of its aliases that exists as a column, even where the values are null.
+    Without any it is a typed null, which ``has_fields`` can tell from a column that is merely empty.
+    """
+    columns = stored.columns
+    fields, taken = [], set()
+    for field in dataset.fields:
+        candidates = field.candidates(columns)
+        taken.update([field.name, *candidates[:1]])
+        if not candidates:
+            fields.append(F.lit(None).cast(field.data_type).alias(field.name, metadata={"absent": True}))
+        elif candidates[0] == field.name:
+            fields.append(field.name)
+        else:
+            fields.append(F.col(candidates[0]).alias(field.name))
+    return stored.select(*fields, *(f"`{name}`" for name in columns if name.lower() not in taken))
+
+
+def has_fields(conformed: DataFrame, *names: str) -> bool:
+    """Whether a stored column stands behind each of these logical fields."""
+    return {field.name for field in conformed.schema if not field.metadata.get("absent")}.issuperset(names)
+
+
+def find_dataset(spark: SparkSession, warehouse: str, dataset: Dataset) -> DataFrame:
+    """The first of the dataset's tables that the warehouse has, with the columns it is stored with.
+
+    A missing dataset is normal, as several come from optional feeds. It has no rows and no columns,
+    so it conforms to an empty table in which every field is absent.
+    """
+    for table in dataset.tables:
+        path = f"{warehouse}/{table.replace('.', '/')}"
+        if table_exists(spark, path):
+            return spark.read.option("mergeSchema", True).parquet(path)
+    return spark.range(0).drop("id")
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether anything has been committed at ``path``. What a failed write leaves behind is hidden."""
+    return bool(visible_entries(spark, path, at_most=1))
+
+
+def visible_entries(spark: SparkSession, folder: str, at_most: int | None = None) -> list[str]:
+    """The names in a folder that Spark's readers do not hide; none if there is no such folder."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    file_system = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not file_system.exists(location):
+        return []
+    names, entries = [], file_system.listStatusIterator(location)
+    while len(names) != at_most and entries.hasNext():
+        name = entries.next().getPath().getName()
+        if not name.startswith(("_", ".")):
+            names.append(name)
+    return sorted(names)

@@ -1 +1 @@
-"""Structured Streaming jobs that keep stored tables current as files arrive."""
+"""Structured Streaming jobs that keep warehouse tables current as files arrive."""
