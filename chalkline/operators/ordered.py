@@ -72,20 +72,24 @@ def _scan_in_slices(
     ensure_checkpoint_dir(rows.sparkSession)
     slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-    # A piece is one group's part of one slice. Sorting by the partition a row came from as well lets
-    # a cut fall between identical rows, and unlike a random salt it is the same when a task is retried.
-    pieces = (
+    # Sorting by the partition that a row came from lets a cut fall between identical rows, and unlike a
+    # random salt it is the same when a task is retried. The second repartition moves no row to another
+    # slice; it only shows the window that each slice is already together.
+    sliced = (
         rows.withColumn("_origin", F.spark_partition_id())
         .repartitionByRange(slices, *keys, *order, "_origin")
-        .withColumn("_piece", F.struct(F.spark_partition_id().alias("_slice"), *keys))
+        .withColumn("_slice", F.spark_partition_id())
+        .repartitionById(slices, "_slice")
     )
-    in_piece = Window.partitionBy("_piece").orderBy(*order)
-    earlier_rows = in_piece.rowsBetween(Window.unboundedPreceding, -1)
+    in_slice = Window.partitionBy("_slice", *keys).orderBy(*order)
+    earlier_rows = in_slice.rowsBetween(Window.unboundedPreceding, -1)
     within = {name: aggregate(value).over(earlier_rows) for name, value, aggregate, _ in summaries}
-    # The cuts come from a sample, so they are written down before the slices are used a second time.
-    scanned = pieces.withColumns({**within, "_is_last": F.lead("_origin").over(in_piece).isNull()}).checkpoint()
+    # The cuts come from a sample, so the slices are written down before they are used a second time.
+    scanned = sliced.withColumns({**within, "_is_last": F.lead("_origin").over(in_slice).isNull()}).checkpoint()
 
-    in_group = Window.partitionBy(*keys).orderBy("_piece._slice")
+    # A piece is one group's part of one slice. Its last row sums it up for the pieces that follow.
+    piece = F.struct("_slice", *keys)
+    in_group = Window.partitionBy(*keys).orderBy("_slice")
     earlier_pieces = in_group.rowsBetween(Window.unboundedPreceding, -1)
     carry = [
         aggregate(combine(F.col(name), value)).over(earlier_pieces).alias(name)
@@ -93,12 +97,13 @@ def _scan_in_slices(
     ]
     carries = (
         scanned.where(F.col("_is_last"))
-        .select("_piece", F.row_number().over(in_group).alias("_place"), F.struct(*carry).alias("_carry"))
+        .select(piece.alias("_piece"), F.struct(*carry).alias("_carry"), F.row_number().over(in_group).alias("_place"))
         .where(F.col("_place") > 1)
     )
     # A cut divides at most one group, so there are fewer carries than slices.
     return (
-        scanned.join(F.broadcast(carries), "_piece", "left")
+        scanned.withColumn("_piece", piece)
+        .join(F.broadcast(carries), "_piece", "left")
         .withColumns({name: combine(F.col("_carry")[name], F.col(name)) for name, _, _, combine in summaries})
-        .drop("_origin", "_piece", "_is_last", "_place", "_carry")
+        .drop("_origin", "_slice", "_piece", "_is_last", "_place", "_carry")
     )

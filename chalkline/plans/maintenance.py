@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 from chalkline.functions.expressions import METRICS, row_digest
 from chalkline.operators.changes import PLAYER_WEEK_KEY
 from chalkline.operators.publishing import replace_seasons, upsert
+from chalkline.plans.audit import current_runs
 from chalkline.plans.ingest import FIRST_SEASON
 from chalkline.reports.players import totals_by_season
 from chalkline.scratch import ensure_checkpoint_dir, scratch_folder
-from chalkline.sources.datasets import PLAYER_WEEKS, conform, table_exists
+from chalkline.sources.datasets import CORE_DATASETS, PLAYER_WEEKS, TABLE_STATS, conform, find_dataset, table_exists
 
 # The figures of each kind of play, in the order in which the uniform view lists them.
 STAT_CATEGORIES = {
@@ -196,3 +197,22 @@ def player_category_stats(spark: SparkSession, data_dir: str, warehouse: str | N
         stored = spark.read.schema(rows.schema).parquet(table)
         views.append(stored.select(*context, F.lit(category).alias("stat_category"), as_json.alias("stats_json")))
     return reduce(DataFrame.unionByName, views)
+
+
+def export_tables(spark: SparkSession, warehouse: str, data_dir: str, season_min: int | None = None) -> list[str]:
+    """Copy the warehouse's datasets into a new folder of tables for the reports; return their names.
+
+    Parquet tables give a reader no snapshot, so a long analysis should not run on files that the next
+    load may replace. ``season_min`` leaves the earlier seasons behind.
+    """
+    tables = {dataset.name: find_dataset(spark, warehouse, dataset) for dataset in (*CORE_DATASETS, TABLE_STATS)}
+    tables["ingest_runs"] = current_runs(spark, warehouse)
+
+    exported = []
+    for name, rows in tables.items():
+        if season_min is not None and "season" in rows.columns:
+            rows = rows.where(F.col("season") >= season_min)
+        if rows.columns:
+            rows.write.parquet(f"{data_dir}/{name}.parquet")
+            exported.append(name)
+    return exported

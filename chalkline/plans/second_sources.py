@@ -187,6 +187,7 @@ def player_identities(spark: SparkSession, data_dir: str, warehouse: str | None
         .distinct()
         .join(_connected_components(links).toDF("player_id", "component"), "player_id", "left")
         .withColumn("component", F.coalesce("component", "player_id"))
+        .checkpoint()
     )
     persons = grouped.groupBy("component").agg(F.min("player_id").alias("entity_id"), F.count("*").alias("player_ids"))
     identities = grouped.join(persons.hint("rebalance"), "component").select("player_id", "entity_id", "player_ids")

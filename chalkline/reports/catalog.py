@@ -47,7 +47,7 @@ PROFILED_PLAY_COLUMNS = (
 )
 
 
-def table_names(spark: SparkSession, warehouse: str) -> list[str]:
+def list_tables(spark: SparkSession, warehouse: str) -> list[str]:
     """The full names of all tables in the warehouse, such as ``core.game``."""
     return [
         f"{schema}.{name}"
@@ -103,7 +103,7 @@ def measure_tables(spark: SparkSession, tables: Mapping[str, DataFrame | None])
 
 def table_inventory(spark: SparkSession, warehouse: str) -> DataFrame:
     """One row per column of every table, with the table's size. An unreadable table has a single row."""
-    tables = measure_tables(spark, open_tables(spark, warehouse, table_names(spark, warehouse)))
+    tables = measure_tables(spark, open_tables(spark, warehouse, list_tables(spark, warehouse)))
     return tables.select("*", F.posexplode_outer("columns").alias("place", "column")).select(
         "table_schema",
         "table_name",
@@ -123,7 +123,7 @@ def schema_diagnostics(spark: SparkSession, warehouse: str) -> DataFrame:
     This is the place to look when a report is unexpectedly empty or null. ``is_missing`` marks a required
     field that an existing table has no column for; a dataset without a table has a null ``resolved_fqn``.
     """
-    stored = table_names(spark, warehouse)
+    stored = list_tables(spark, warehouse)
     resolved = {dataset: next((name for name in dataset.tables if name in stored), None) for dataset in CORE_DATASETS}
     tables = open_tables(spark, warehouse, filter(None, resolved.values()))
 
@@ -160,7 +160,7 @@ def dataset_coverage(spark: SparkSession, warehouse: str) -> DataFrame:
     An empty table counts as present. Plays are audited season by season, so their ``audited_rows`` are
     those of the season that was loaded last.
     """
-    stored = table_names(spark, warehouse)
+    stored = list_tables(spark, warehouse)
     resolved = [
         (dataset.label, next((name for name in dataset.tables if name in stored), None))
         for dataset in EXPECTED_DATASETS

@@ -1,8 +1,9 @@
-"""The pages of the platform: dashboard, team, player and game pages, and the three explorers.
+"""The pages over a warehouse: dashboard, operations, seasons, teams, players, games and the explorers.
 
 A page is a dictionary of lazy DataFrames, one per section, so a long section such as a weekly log is
-never gathered into a single row. The team, player and game pages cover every entity at once unless they
-are given one. The ``_detail`` jobs fold the short sections of those pages into one row per entity.
+never gathered into a single row. Pages work with whichever tables the warehouse has. The team, player
+and game pages cover every entity at once unless they are given one, and the ``_detail`` jobs fold their
+short sections into one row per entity for a folder of tables.
 """
 
 from functools import reduce
@@ -24,7 +25,11 @@ from chalkline.reports.games import (
     latest_games_by_team,
     newest_games_first,
     one_row_per_game,
+    rebuild_schedule,
+    search_games,
     spotlight_by_side,
+    summarize_seasons,
+    summarize_weeks,
     with_outcome,
 )
 from chalkline.reports.players import (
@@ -41,6 +46,7 @@ from chalkline.reports.teams import (
     count_positions,
     first_roster_rows,
     known_teams,
+    matches_team_search,
     names_by_code,
     rank_team_leaders,
     record_by_season,
@@ -50,6 +56,7 @@ from chalkline.scratch import ensure_checkpoint_dir
 from chalkline.sources.datasets import (
     GAMES,
     PLAYER_WEEKS,
+    PLAYERS,
     PLAYS,
     ROSTERS,
     TABLE_STATS,
@@ -58,6 +65,7 @@ from chalkline.sources.datasets import (
     conform,
     find_dataset,
     has_fields,
+    table_exists,
 )
 
 
@@ -67,24 +75,38 @@ def _in_rank_order(value: str, condition: Column | None = None) -> Column:
     return F.sort_array(F.collect_list(entry if condition is None else F.when(condition, entry)))[value]
 
 
-# Dashboard
+def _schedule(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The warehouse's conformed games, rebuilt from its plays if no schedule has been loaded."""
+    stored = find_dataset(spark, warehouse, GAMES)
+    if stored.columns:
+        return conform(stored, GAMES)
+    return rebuild_schedule(conform(find_dataset(spark, warehouse, PLAYS), PLAYS))
+
+
+def _games_per_week(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The season overview, newest season first. Without a schedule that has weeks, the plays give it."""
+    games = conform(find_dataset(spark, warehouse, GAMES), GAMES)
+    if has_fields(games, "season", "week"):
+        overview = count_scheduled_games(games)
+    else:
+        overview = count_played_games(conform(find_dataset(spark, warehouse, PLAYS), PLAYS))
+    return overview.orderBy(F.desc("season"), F.asc_nulls_last("season_type"), F.asc_nulls_last("week"))
+
+
+# Dashboard, operations and calendar
 
 
 def dashboard_page(spark: SparkSession, warehouse: str) -> dict[str, DataFrame]:
     """The front page of a warehouse, whichever tables it has. Its ``summary`` is a single row.
 
     The latest success is sought among the ten newest runs only: if none of those succeeded, that is what
-    the page should show. Without a usable schedule, the season overview is made from the plays.
+    the page should show.
     """
-    names = catalog.table_names(spark, warehouse)
+    names = catalog.list_tables(spark, warehouse)
     tables = catalog.measure_tables(spark, catalog.open_tables(spark, warehouse, names)).drop("columns")
     runs = operations.newest_runs(current_runs(spark, warehouse), limit=10)
     freshness = operations.latest_statistics(conform(find_dataset(spark, warehouse, TABLE_STATS), TABLE_STATS))
-    games = conform(find_dataset(spark, warehouse, GAMES), GAMES)
-    if has_fields(games, "season", "week"):
-        seasons = count_scheduled_games(games)
-    else:
-        seasons = count_played_games(conform(find_dataset(spark, warehouse, PLAYS), PLAYS))
+    seasons = _games_per_week(spark, warehouse)
 
     expected = catalog.EXPECTED_DATASETS
     missing = [dataset.label for dataset in expected if not set(dataset.tables) & set(names)]
@@ -110,28 +132,69 @@ def dashboard_page(spark: SparkSession, warehouse: str) -> dict[str, DataFrame]:
         "summary": summary,
         "tables": tables.orderBy("fqn"),
         "runs": runs,
-        "seasons": seasons.orderBy(F.desc("season"), F.asc_nulls_last("season_type"), F.asc_nulls_last("week")),
+        "seasons": seasons,
         "freshness": freshness.orderBy("fqn"),
     }
 
 
+def operations_page(spark: SparkSession, warehouse: str, limit: int = 25) -> dict[str, DataFrame]:
+    """For whoever runs the loads: the newest runs with their lineage, coverage, freshness and warnings."""
+    runs = current_runs(spark, warehouse)
+    table_stats = conform(find_dataset(spark, warehouse, TABLE_STATS), TABLE_STATS)
+    if table_exists(spark, f"{warehouse}/audit/ingest_source_file"):
+        source_files = spark.read.parquet(f"{warehouse}/audit/ingest_source_file")
+    else:
+        schema = "run_id string, dataset string, local_path string, size_bytes bigint, sha256 string"
+        source_files = spark.createDataFrame([], schema)
+
+    newest = operations.newest_runs(runs, limit)
+    diagnostics = catalog.schema_diagnostics(spark, warehouse)
+    return {
+        "runs": newest,
+        "lineage": operations.trace_runs(newest, source_files, table_stats).orderBy(F.desc("started_at")),
+        "coverage": catalog.dataset_coverage(spark, warehouse),
+        "freshness": operations.latest_statistics(table_stats).orderBy("fqn"),
+        "warnings": operations.find_shrinking_loads(table_stats, runs).orderBy(F.desc("captured_at")),
+        "fields": diagnostics.orderBy("dataset", "field"),
+        "datasets": diagnostics.agg(
+            F.count_distinct("dataset").alias("datasets"),
+            F.count_distinct("resolved_fqn").alias("resolved"),
+            F.count_distinct(F.when(F.col("is_missing"), F.col("dataset"))).alias("with_missing_fields"),
+        ),
+    }
+
+
+def season_page(spark: SparkSession, warehouse: str, season: int | None = None) -> dict[str, DataFrame]:
+    """The ``summary`` and the ``weeks`` of one season, or of all."""
+    weeks = _games_per_week(spark, warehouse)
+    if season is not None:
+        weeks = weeks.where(F.col("season") == season)
+    return {"summary": summarize_seasons(weeks).orderBy(F.desc("season")), "weeks": weeks}
+
+
+def week_page(spark: SparkSession, warehouse: str, season: int, week: int) -> dict[str, DataFrame]:
+    """The ``summary`` and all the ``games`` of one week."""
+    teams = conform(find_dataset(spark, warehouse, TEAMS), TEAMS)
+    games = search_games(_schedule(spark, warehouse), teams, season=season, week=week, limit=None)
+    return {"summary": summarize_weeks(games), "games": games}
+
+
 # Team, player and game pages
 
 
-def team_page(
+def team_sections(
     teams: DataFrame,
     games: DataFrame,
     rosters: DataFrame,
     player_weeks: DataFrame,
     team_weeks: DataFrame,
+    members: DataFrame,
     team: str | None = None,
-    members: DataFrame | None = None,
 ) -> dict[str, DataFrame]:
     """The sections of every team's page, or of ``team``'s in any case. An unknown team gives no rows.
 
-    ``members`` are the rows that say who plays where; by default they are chosen by ``team_members``.
+    ``members`` are the rows that say who plays where.
     """
-    members = team_members(rosters, player_weeks) if members is None else members
     known = known_teams(teams, games, members)
     roster = first_roster_rows(rosters)
     weekly_log = team_weeks.select("team_code", "season", "week", "points_for", "points_against")
@@ -160,6 +223,17 @@ def team_page(
     return {name: rows.orderBy("team_code", *reading_order.get(name, [])) for name, rows in sections.items()}
 
 
+def team_page(spark: SparkSession, warehouse: str, team: str | None = None) -> dict[str, DataFrame]:
+    """Directory entry, totals, season records, recent games, weekly log, roster and leaders of a team."""
+    teams = conform(find_dataset(spark, warehouse, TEAMS), TEAMS)
+    rosters = conform(find_dataset(spark, warehouse, ROSTERS), ROSTERS)
+    player_weeks = conform(find_dataset(spark, warehouse, PLAYER_WEEKS), PLAYER_WEEKS)
+    team_weeks = conform(find_dataset(spark, warehouse, TEAM_WEEKS), TEAM_WEEKS)
+
+    members = team_members(rosters, player_weeks)
+    return team_sections(teams, _schedule(spark, warehouse), rosters, player_weeks, team_weeks, members, team)
+
+
 def team_detail(spark: SparkSession, data_dir: str, team: str | None = None) -> DataFrame:
     """One row per team page: name, all-time record, recent games, roster preview and yardage leaders."""
     teams = conform(spark.read.parquet(f"{data_dir}/teams.parquet"), TEAMS)
@@ -167,7 +241,7 @@ def team_detail(spark: SparkSession, data_dir: str, team: str | None = None) ->
     rosters = conform(spark.read.parquet(f"{data_dir}/rosters.parquet"), ROSTERS)
     player_weeks = conform(spark.read.parquet(f"{data_dir}/player_stats.parquet"), PLAYER_WEEKS)
     team_weeks = conform(spark.read.parquet(f"{data_dir}/team_week_stats.parquet"), TEAM_WEEKS)
-    page = team_page(teams, games, rosters, player_weeks, team_weeks, team, members=rosters)
+    page = team_sections(teams, games, rosters, player_weeks, team_weeks, members=rosters, team=team)
 
     counts = ["games", "wins", "losses"]
     record = page["seasons"].groupBy("team_code").agg(*(F.sum(name).alias(name) for name in counts))
@@ -189,7 +263,7 @@ def team_detail(spark: SparkSession, data_dir: str, team: str | None = None) ->
     )
 
 
-def player_page(
+def player_sections(
     player_weeks: DataFrame, players: DataFrame, rosters: DataFrame, teams: DataFrame, player_id: str | None = None
 ) -> dict[str, DataFrame]:
     """The sections of the page of every player with weekly statistics, or of one of them.
@@ -212,13 +286,22 @@ def player_page(
     }
 
 
+def player_page(spark: SparkSession, warehouse: str, player_id: str | None = None) -> dict[str, DataFrame]:
+    """Career, profile, totals, teams, seasons and weekly log of a player."""
+    player_weeks = conform(find_dataset(spark, warehouse, PLAYER_WEEKS), PLAYER_WEEKS)
+    players = find_dataset(spark, warehouse, PLAYERS)
+    rosters = conform(find_dataset(spark, warehouse, ROSTERS), ROSTERS)
+    teams = conform(find_dataset(spark, warehouse, TEAMS), TEAMS)
+    return player_sections(player_weeks, players, rosters, teams, player_id)
+
+
 def player_detail(spark: SparkSession, data_dir: str, player_id: str | None = None) -> DataFrame:
     """One row per player page: latest team, birth date, the teams played for and the season totals."""
     player_weeks = conform(spark.read.parquet(f"{data_dir}/player_stats.parquet"), PLAYER_WEEKS)
     players = spark.read.parquet(f"{data_dir}/players.parquet")
     rosters = conform(spark.read.parquet(f"{data_dir}/rosters.parquet"), ROSTERS)
     teams = conform(spark.read.parquet(f"{data_dir}/teams.parquet"), TEAMS)
-    page = player_page(player_weeks, players, rosters, teams, player_id)
+    page = player_sections(player_weeks, players, rosters, teams, player_id)
 
     born = (
         page["profile"]
@@ -244,7 +327,7 @@ def player_detail(spark: SparkSession, data_dir: str, player_id: str | None = No
     )
 
 
-def game_page(
+def game_sections(
     games: DataFrame, plays: DataFrame, player_weeks: DataFrame, teams: DataFrame, game_id: str | None = None
 ) -> dict[str, DataFrame]:
     """The sections of every game's page, or of one game's. Plays are shown even for an unscheduled game."""
@@ -261,13 +344,21 @@ def game_page(
     }
 
 
+def game_page(spark: SparkSession, warehouse: str, game_id: str | None = None) -> dict[str, DataFrame]:
+    """Result, opening plays, expected points per side, box score and spotlight of a game."""
+    plays = conform(find_dataset(spark, warehouse, PLAYS), PLAYS)
+    player_weeks = conform(find_dataset(spark, warehouse, PLAYER_WEEKS), PLAYER_WEEKS)
+    teams = conform(find_dataset(spark, warehouse, TEAMS), TEAMS)
+    return game_sections(_schedule(spark, warehouse), plays, player_weeks, teams, game_id)
+
+
 def game_detail(spark: SparkSession, data_dir: str, game_id: str | None = None) -> DataFrame:
     """One row per game page: margin, plays, each side's expected points, opening plays and best players."""
     games = conform(spark.read.parquet(f"{data_dir}/games.parquet"), GAMES)
     plays = conform(spark.read.parquet(f"{data_dir}/pbp.parquet"), PLAYS)
     player_weeks = conform(spark.read.parquet(f"{data_dir}/player_stats.parquet"), PLAYER_WEEKS)
     teams = conform(spark.read.parquet(f"{data_dir}/teams.parquet"), TEAMS)
-    page = game_page(games, plays, player_weeks, teams, game_id)
+    page = game_sections(games, plays, player_weeks, teams, game_id)
 
     epa_of_sides = [
         F.max(F.when(F.col("team_code") == F.col(f"{side}_team"), F.col("total_epa"))).alias(f"{side}_epa")
@@ -336,29 +427,20 @@ def explorer_summaries(spark: SparkSession, data_dir: str, limit: int = 200) ->
     return reduce(DataFrame.unionByName, [summarize_listing(name, rows) for name, rows in listings.items()])
 
 
-def list_facets(games: DataFrame, teams: DataFrame, members: DataFrame, player_weeks: DataFrame) -> DataFrame:
-    """``explorer, facet, value, rank, label``: what each filter offers, whatever is currently selected.
+def _offered(explorer: str, rows: DataFrame, **facets: str) -> DataFrame:
+    """``explorer, facet, value`` rows for the columns of ``rows`` that each keyword names as a facet."""
+    as_text = [F.col(column).cast("string").alias(facet) for facet, column in facets.items()]
+    labelled = rows.select(F.lit(explorer).alias("explorer"), *as_text)
+    return labelled.unpivot("explorer", list(facets), "facet", "value")
 
-    Seasons run from the newest, weeks from the first, and the rest alphabetically.
-    """
 
-    def offered(explorer: str, rows: DataFrame, facets: dict[str, str]) -> DataFrame:
-        # Distinct combinations are few, so they are found before the columns are turned into rows.
-        combinations = rows.select(*facets.values()).distinct()
-        as_text = [F.col(column).cast("string").alias(facet) for facet, column in facets.items()]
-        return combinations.select(F.lit(explorer).alias("explorer"), *as_text).unpivot(
-            "explorer", list(facets), "facet", "value"
-        )
+def rank_facets(offered: DataFrame, teams: DataFrame) -> DataFrame:
+    """The distinct values of each facet with their ``rank`` and ``label``, which for a team is its name.
 
-    ensure_checkpoint_dir(games.sparkSession)
-    values = (
-        offered("games", games, {"season": "season", "week": "week", "season_type": "season_type"})
-        .unionByName(offered("games", known_teams(teams, games, members), {"team": "team_code"}))
-        .unionByName(offered("players", player_weeks, {"season": "season", "position": "position", "team": "team_code"}))
-        .where(F.col("value").isNotNull())
-        .distinct()
-        .checkpoint()
-    )
+    Seasons run from the newest, weeks from the first, and the rest alphabetically.
+    """
+    ensure_checkpoint_dir(offered.sparkSession)
+    values = offered.where(F.col("value").isNotNull()).distinct().checkpoint()
 
     facet, number = F.col("facet"), F.col("value").try_cast("bigint")
     in_time = F.when(facet == "season", -number).when(facet == "week", number)
@@ -386,4 +468,72 @@ def filter_facets(spark: SparkSession, data_dir: str) -> DataFrame:
     teams = conform(spark.read.parquet(f"{data_dir}/teams.parquet"), TEAMS)
     rosters = conform(spark.read.parquet(f"{data_dir}/rosters.parquet"), ROSTERS)
     player_weeks = conform(spark.read.parquet(f"{data_dir}/player_stats.parquet"), PLAYER_WEEKS)
-    return list_facets(games, teams, rosters, player_weeks)
+
+    offered = (
+        _offered("games", games, season="season", week="week", season_type="season_type")
+        .unionByName(_offered("games", known_teams(teams, games, rosters), team="team_code"))
+        .unionByName(_offered("players", player_weeks, season="season", position="position", team="team_code"))
+    )
+    return rank_facets(offered, teams)
+
+
+def game_explorer(
+    spark: SparkSession,
+    warehouse: str,
+    season: int | None = None,
+    week: int | None = None,
+    season_type: str | None = None,
+    team: str | None = None,
+    text: str | None = None,
+    limit: int | None = 200,
+) -> dict[str, DataFrame]:
+    """The games that pass the filters, their summary, and what each filter offers regardless of the others."""
+    games = _schedule(spark, warehouse)
+    teams = conform(find_dataset(spark, warehouse, TEAMS), TEAMS)
+    rosters = conform(find_dataset(spark, warehouse, ROSTERS), ROSTERS)
+    player_weeks = conform(find_dataset(spark, warehouse, PLAYER_WEEKS), PLAYER_WEEKS)
+
+    listing = search_games(
+        games, teams, season=season, week=week, season_type=season_type, team=team, text=text, limit=limit
+    )
+    offered = _offered("games", games, season="season", week="week", season_type="season_type").unionByName(
+        _offered("games", known_teams(teams, games, team_members(rosters, player_weeks)), team="team_code")
+    )
+    return {"summary": summarize_listing("games", listing), "games": listing, "filters": rank_facets(offered, teams)}
+
+
+def team_explorer(spark: SparkSession, warehouse: str, text: str = "") -> dict[str, DataFrame]:
+    """The directory entries whose code or name contains ``text``, and their summary."""
+    teams = conform(find_dataset(spark, warehouse, TEAMS), TEAMS)
+    rosters = conform(find_dataset(spark, warehouse, ROSTERS), ROSTERS)
+    player_weeks = conform(find_dataset(spark, warehouse, PLAYER_WEEKS), PLAYER_WEEKS)
+
+    directory = build_directory(teams, _schedule(spark, warehouse), team_members(rosters, player_weeks))
+    listing = directory.where(matches_team_search(text))
+    return {"summary": summarize_listing("teams", listing), "teams": listing.orderBy("team_code")}
+
+
+def player_explorer(
+    spark: SparkSession,
+    warehouse: str,
+    team: str | None = None,
+    position: str | None = None,
+    season: int | None = None,
+    text: str | None = None,
+    sort: str = "player_name",
+    limit: int | None = 200,
+) -> dict[str, DataFrame]:
+    """The players who pass the filters, their summary, and what each filter offers regardless of the others."""
+    player_weeks = conform(find_dataset(spark, warehouse, PLAYER_WEEKS), PLAYER_WEEKS)
+    rosters = conform(find_dataset(spark, warehouse, ROSTERS), ROSTERS)
+    teams = conform(find_dataset(spark, warehouse, TEAMS), TEAMS)
+
+    listing = search_players(
+        player_weeks, rosters, team=team, position=position, season=season, text=text, sort=sort, limit=limit
+    )
+    offered = _offered("players", player_weeks, season="season", position="position", team="team_code")
+    return {
+        "summary": summarize_listing("players", listing),
+        "players": listing,
+        "filters": rank_facets(offered, teams),
+    }

@@ -1,0 +1,42 @@
+"""Every job that has a statement in plain SQL beside it returns what that statement does."""
+
+from pathlib import Path
+
+import pytest
+
+import chalkline
+from chalkline.__main__ import JOB_MODULES
+from tests.tables import MEDIUM_SAMPLE, assert_matches_sql, write_messy_tables, write_tables
+
+STATEMENTS = {path.stem: path for path in sorted(Path(chalkline.__file__).parent.glob("*/sql/*.sql"))}
+JOBS = {
+    name: job
+    for module in JOB_MODULES
+    for name, job in vars(module).items()
+    if name in STATEMENTS and getattr(job, "__module__", None) == module.__name__
+}
+SPLITTING_JOBS = (
+    "drive_summary filter_facets game_documents lead_changes player_game_advanced player_stat_crosscheck"
+    " player_team_history player_weekly_log quality_check_report run_recovery_times score_reconciliation"
+    " scoreboard_changes scoring_sequence team_game_stats team_weekly_log win_probability_curve"
+).split()
+
+
+@pytest.fixture(scope="module")
+def folders(tmp_path_factory):
+    return {
+        "sample": MEDIUM_SAMPLE,
+        "messy": write_messy_tables(tmp_path_factory.mktemp("messy"), seed=1),
+        "empty": write_tables(tmp_path_factory.mktemp("empty")),
+    }
+
+
+@pytest.mark.parametrize("tables", ["sample", "messy", "empty"])
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_job_matches_its_sql(spark, folders, name, tables):
+    assert_matches_sql(JOBS[name](spark, folders[tables]), STATEMENTS[name].read_text("utf-8"), folders[tables])
+
+
+@pytest.mark.parametrize("name", SPLITTING_JOBS)
+def test_splitting_hot_groups_changes_no_result(spark, folders, every_group_is_hot, name):
+    assert_matches_sql(JOBS[name](spark, folders["messy"]), STATEMENTS[name].read_text("utf-8"), folders["messy"])
