@@ -54,6 +54,12 @@ def scoring_columns(play_columns: Sequence[str]) -> dict[str, Column]:
     return {"scoring_team": scoring_team, "scoring_type": scoring_type, "points": points}
 
 
+def is_day_in_season() -> Column:
+    """Whether a game's ``gameday`` lies between August of its ``season`` and the February after it."""
+    month = (F.year("gameday") - F.col("season").cast("bigint")) * 12 + F.month("gameday")
+    return month.between(8, 14)
+
+
 def metric_totals(player_weeks: DataFrame, suffix: str = "") -> list[Column]:
     """Aggregates that sum each of ``METRICS``, named after it plus ``suffix``.
 

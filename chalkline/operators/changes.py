@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chalkline.functions.expressions import NULL_TEXT, row_digest
-from chalkline.scratch import ensure_checkpoint_dir
+from chalkline.scratch import scratch_folder
 
 PLAY_KEY = ["game_id", "play_id"]
 PLAYER_WEEK_KEY = ["season", "season_type", "week", "player_id"]
@@ -101,7 +101,7 @@ def list_changes(
     compared: Sequence[str] | None = None,
 ) -> DataFrame:
     """One row per change: ``change``, the key columns, and ``shown`` in the structs ``old`` and ``new``."""
-    ensure_checkpoint_dir(incoming.sparkSession)
+    spark = incoming.sparkSession
     rows = _keyed_versions(incoming, existing, keys, compared).select(
         "_key", "_digest", "_is_incoming", F.struct(*shown).alias("shown")
     )
@@ -113,8 +113,10 @@ def list_changes(
         .when(F.min("_digest") != F.max("_digest"), "updated")
     )
     touched_keys = rows.groupBy("_key").agg(change.alias("change")).where(F.col("change").isNotNull())
-    # Spark splits a hot join key only if both sides come straight from a shuffle, hence the rebalance.
-    touched = rows.join(touched_keys.hint("rebalance"), "_key").checkpoint()
+    # Written out, their size is known, and while they are few Spark joins them without shuffling the rows.
+    folder = scratch_folder(spark, "touched-keys")
+    touched_keys.write.parquet(folder)
+    touched = rows.join(spark.read.schema(touched_keys.schema).parquet(folder), "_key").checkpoint()
 
     old = touched.where(~F.col("_is_incoming")).select(
         "change", "_key", F.col("_digest").alias("old_digest"), F.col("shown").alias("old")
@@ -188,16 +190,26 @@ def deleted_player_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def updated_player_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The corrections in the later delivery of weekly statistics, each with the columns it changed."""
+    """The keys that the later delivery of weekly statistics corrected, and the columns that changed.
+
+    A repeated key gives one row, with its number of rows on either side. Some stored and some delivered
+    row of it differ in a column exactly if that column is not the same in all of them, so an aggregation
+    finds the changes and no rows are paired.
+    """
     existing = spark.read.parquet(f"{data_dir}/player_stats.parquet")
     incoming = spark.read.parquet(f"{data_dir}/player_stats_reload.parquet")
 
-    figures = [name for name in dict.fromkeys(incoming.columns + existing.columns) if name not in PLAYER_WEEK_KEY]
-    changed = [F.when(~F.col("old")[name].eqNullSafe(F.col("new")[name]), name) for name in figures]
+    rows = _keyed_versions(incoming, existing, PLAYER_WEEK_KEY, None)
+    figures = [name for name in rows.columns if name not in PLAYER_WEEK_KEY and not name.startswith("_")]
+    changed = [F.when(F.min(F.xxhash64(name)) != F.max(F.xxhash64(name)), name) for name in figures]
     return (
-        list_changes(incoming, existing, PLAYER_WEEK_KEY, shown=figures)
-        .where(F.col("change") == "updated")
-        .select(*PLAYER_WEEK_KEY, F.array_compact(F.array(*changed)).alias("changed_columns"))
+        rows.groupBy(*PLAYER_WEEK_KEY)
+        .agg(
+            F.count_if(~F.col("_is_incoming")).alias("existing_rows"),
+            F.count_if("_is_incoming").alias("incoming_rows"),
+            F.array_compact(F.array(*changed)).alias("changed_columns"),
+        )
+        .where((F.col("existing_rows") > 0) & (F.col("incoming_rows") > 0) & (F.size("changed_columns") > 0))
     )
 
 

@@ -31,10 +31,14 @@ def check_column_types(rows: DataFrame, stored: DataFrame, partition_column: str
             raise ColumnTypeChanged(f"{name} is stored as {stored_type}, but was delivered as {data_type}")
 
 
-def replace_seasons(rows: DataFrame, table: str, seasons: Sequence[int]) -> None:
+def replace_seasons(
+    rows: DataFrame, table: str, seasons: Sequence[int], sort_by: Sequence[str] = (), rebalance: bool = False
+) -> None:
     """Make the rows of ``seasons`` the whole content of those seasons, creating the table if need be.
 
-    A season for which there are no rows is cleared.
+    A season for which there are no rows is cleared. Files are sorted by ``sort_by``, which lets lookups
+    skip most row groups. ``rebalance`` spends a shuffle on files of an even size; without it, every task
+    writes a file for each season that it has rows of.
     """
     spark = rows.sparkSession
     if table_exists(spark, table):
@@ -43,8 +47,9 @@ def replace_seasons(rows: DataFrame, table: str, seasons: Sequence[int]) -> None
     delivered = {row.season for row in rows.select("season").distinct().collect()}
 
     if delivered:
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy("season").parquet(table)
+        spread = rows.hint("rebalance", "season") if rebalance else rows
+        writer = spread.sortWithinPartitions("season", *sort_by).write.partitionBy("season")
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(table)
     # A dynamic overwrite never touches a partition that gets no rows, so those are emptied by name.
     for season in set(seasons) - delivered:
         rows.drop("season").where(F.lit(False)).write.mode("overwrite").parquet(f"{table}/season={season:d}")

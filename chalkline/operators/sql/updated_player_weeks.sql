@@ -1,12 +1,19 @@
--- The corrected weekly rows and the columns that changed.
+-- The corrected keys and the columns in which some stored and some delivered row of theirs differ.
 WITH o AS (
-    SELECT *, struct_pack(season, season_type, week, player_id) AS row_key FROM player_stats
+    SELECT struct_pack(season, season_type, week, player_id) AS row_key, to_json(s) AS content,
+           count(*) OVER (PARTITION BY season, season_type, week, player_id) AS existing_rows
+    FROM player_stats s
 ), n AS (
-    SELECT *, struct_pack(season, season_type, week, player_id) AS row_key FROM player_stats_reload
+    SELECT struct_pack(season, season_type, week, player_id) AS row_key, to_json(s) AS content,
+           count(*) OVER (PARTITION BY season, season_type, week, player_id) AS incoming_rows
+    FROM player_stats_reload s
 ), pairs AS (
-    SELECT n.season, n.season_type, n.week, n.player_id, to_json(o) AS before, to_json(n) AS after
-    FROM n JOIN o ON n.row_key = o.row_key WHERE n IS DISTINCT FROM o
+    SELECT row_key, existing_rows, incoming_rows, json_keys(n.content) AS names,
+           [name FOR name IN names IF (o.content ->> name) IS DISTINCT FROM (n.content ->> name)] AS differing
+    FROM n JOIN o USING (row_key) WHERE o.content <> n.content
+), corrected AS (
+    SELECT row_key, existing_rows, incoming_rows, names, flatten(list(differing)) AS differing FROM pairs GROUP BY ALL
 )
-SELECT season, season_type, week, player_id,
-       [name FOR name IN json_keys(after) IF (before ->> name) IS DISTINCT FROM (after ->> name)] AS changed_columns
-FROM pairs
+SELECT row_key.*, existing_rows, incoming_rows,
+       [name FOR name IN names IF list_contains(differing, name)] AS changed_columns
+FROM corrected

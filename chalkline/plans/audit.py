@@ -14,7 +14,7 @@ from datetime import UTC, datetime
 from uuid import uuid4
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chalkline.functions.expressions import NOT_BLANK
@@ -164,37 +164,35 @@ def log_source_files(
 
     # Spark's own listing names the files that its readers will see, and packs them into tasks by size.
     listing = spark.read.format("binaryFile").load(path, pathGlobFilter=pattern)
-    base = arrow_location(spark, path)[1]
+    base = arrow_location(path, spark)[1]
     files = listing.select(
         F.col("path").alias("url"),
         F.substr("path", F.instr("path", base) + len(base) + 1).alias("local_path"),
         _in_utc(F.col("modificationTime")).alias("retrieved_at"),
         F.col("length").alias("size_bytes"),
     )
-    ensure_checkpoint_dir(spark)
-    logged = (
-        hash_files(files, path)
-        .select(
-            F.sha2(F.concat_ws(" ", F.lit(run.run_id), "url"), 256).alias("file_id"),
-            F.lit(run.run_id).alias("run_id"),
-            F.lit(run.source).cast("string").alias("source"),
-            F.lit(dataset).alias("dataset"),
-            "url",
-            F.concat_ws("/", F.lit(base), F.nullif("local_path", F.lit(""))).alias("local_path"),
-            "retrieved_at",
-            "sha256",
-            "size_bytes",
-        )
-        .checkpoint()
+    logged = hash_files(files, path).select(
+        F.sha2(F.concat_ws(" ", F.lit(run.run_id), "url"), 256).alias("file_id"),
+        F.lit(run.run_id).alias("run_id"),
+        F.lit(run.source).cast("string").alias("source"),
+        F.lit(dataset).alias("dataset"),
+        "url",
+        F.concat_ws("/", F.lit(base), F.nullif("local_path", F.lit(""))).alias("local_path"),
+        "retrieved_at",
+        "sha256",
+        "size_bytes",
     )
-    logged.coalesce(1).write.mode("append").parquet(f"{warehouse}/audit/ingest_source_file")
 
-    summary = logged.agg(
+    # The summary is taken while the log is written, so that no file is hashed twice.
+    summary = Observation()
+    observed = logged.hint("rebalance").observe(
+        summary,
         F.count("*").alias("files"),
         F.coalesce(F.sum("size_bytes"), F.lit(0)).alias("bytes"),
         F.when(F.count("*") == 1, F.min("sha256")).alias("sha256"),
     )
-    return summary.first().asDict()
+    observed.write.mode("append").parquet(f"{warehouse}/audit/ingest_source_file")
+    return summary.get
 
 
 # The run registry

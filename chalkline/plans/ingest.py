@@ -152,9 +152,7 @@ def ingest_plays(
         if "season" not in staged.columns:
             staged = staged.withColumn("season", F.lit(season))
         plays = staged.where(F.col("season") == season)
-        # Few plays score, so the events are gathered into files of a sensible size.
-        events = derive_scoring_events(plays).hint("rebalance")
-        targets = [("pbp", plays, key), ("scoring_event", events, [*key, "scoring_type"])]
+        targets = [("pbp", plays, key), ("scoring_event", derive_scoring_events(plays), [*key, "scoring_type"])]
 
         admitted = []
         for table, incoming, table_key in targets:
@@ -170,9 +168,8 @@ def ingest_plays(
             admitted.append((table, incoming, changes, None if existing is None else changes.existing_rows))
 
         for table, incoming, changes, previous_rows in admitted:
-            # Sorted files let the lookup of one game skip most row groups.
-            in_order = incoming.sortWithinPartitions("season", *key)
-            replace_seasons(in_order, f"{warehouse}/core/{table}", [season])
+            # The plays are written without a shuffle. Few of them score, so the events are worth gathering.
+            replace_seasons(incoming, f"{warehouse}/core/{table}", [season], key, rebalance=table == "scoring_event")
             note = _change_note(f"season={season}", changes)
             run.wrote(f"core.{table}", changes.incoming_rows, previous_rows, note)
             if on_published:
@@ -309,8 +306,7 @@ def _load_seasons(delivered: DataFrame, warehouse: str, runs: Mapping[int, Run])
             clean.append(counts.season)
 
     for table, rows in [("pbp", delivered), ("scoring_event", derive_scoring_events(delivered))]:
-        in_order = rows.hint("rebalance", "season").sortWithinPartitions("season", *PLAY_KEY)
-        replace_seasons(in_order, f"{warehouse}/core/{table}", clean)
+        replace_seasons(rows, f"{warehouse}/core/{table}", clean, PLAY_KEY, rebalance=True)
         for season in clean:
             runs[season].wrote(f"core.{table}", runs[season].counts[f"{table}_rows"], note=f"season={season}")
     for season in clean:

@@ -90,27 +90,30 @@ def merge_player_weeks(delivery: DataFrame, warehouse: str, snapshot_id: int) ->
     change nothing and go to ``audit.quarantine_player_week_merge``. That table has a folder for each
     ``snapshot_id``, so a repeated merge quarantines nothing twice.
     """
-    ensure_checkpoint_dir(delivery.sparkSession)
-    columns = delivery.columns
+    spark = delivery.sparkSession
+    # As a struct the key compares null with null.
     keyed = delivery.withColumn("key", F.struct(*PLAYER_WEEK_KEY))
-    digest = row_digest(delivery, columns)
-    contested = keyed.groupBy("key").agg((F.min(digest) != F.max(digest)).alias("is_contested"))
 
-    reason = F.when(F.col("player_id").isNull() | F.col("season").isNull(), "missing_key").when(
-        F.col("is_contested"), "conflicting_rows"
-    )
-    checked = (
-        keyed.distinct()
-        .join(contested.where(F.col("is_contested")).hint("rebalance"), "key", "left")
-        .select(*columns, reason.alias("reason_code"))
-        .checkpoint()
+    # Most keys are complete and occur once. Keys and digests alone find the others.
+    lacks_key = F.col("key.player_id").isNull() | F.col("key.season").isNull()
+    reason = F.when(lacks_key, "missing_key").when(F.min("digest") != F.max("digest"), "conflicting_rows")
+    doubtful = (
+        keyed.withColumn("digest", row_digest(delivery, delivery.columns))
+        .groupBy("key")
+        .agg(F.count("*").alias("copies"), reason.alias("reason_code"))
+        .where(lacks_key | (F.col("copies") > 1))
     )
+    folder = scratch_folder(spark, "doubtful-keys")
+    doubtful.write.parquet(folder)
+    doubtful = spark.read.schema(doubtful.schema).parquet(folder)
+    examined = keyed.join(doubtful, "key").select(*delivery.columns, "reason_code").distinct().checkpoint()
 
-    rejected = checked.where(F.col("reason_code").isNotNull()).withColumn("discovered_at", F.current_timestamp())
+    rejected = examined.where(F.col("reason_code").isNotNull()).withColumn("discovered_at", F.current_timestamp())
     quarantine = f"{warehouse}/audit/quarantine_player_week_merge/source_snapshot_id={snapshot_id:d}"
-    rejected.hint("rebalance").write.mode("overwrite").parquet(quarantine)
+    rejected.write.mode("overwrite").parquet(quarantine)
 
-    accepted = checked.where(F.col("reason_code").isNull()).drop("reason_code")
+    cleared = examined.where(F.col("reason_code").isNull()).drop("reason_code")
+    accepted = keyed.join(doubtful, "key", "left_anti").drop("key").unionByName(cleared)
     upsert(accepted, f"{warehouse}/core/player_week_stats", PLAYER_WEEK_KEY, "season")
 
 

@@ -13,7 +13,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chalkline.functions.expressions import NULL_TEXT, YARD_METRICS, scoring_columns
+from chalkline.functions.expressions import NOT_BLANK, NULL_TEXT, YARD_METRICS, is_day_in_season, scoring_columns
 from chalkline.operators.changes import PLAYER_WEEK_KEY
 from chalkline.operators.ordered import has_hot_group, with_preceding
 from chalkline.reports.plays import settle_plays
@@ -135,10 +135,13 @@ def quarantine_player_weeks(spark: SparkSession, data_dir: str, warehouse: str |
     snapshot = f"{data_dir}/player_stats.parquet"
     player_weeks = spark.read.parquet(snapshot)
 
-    # As a struct the key compares null with null. Counting before the join, rather than over a window,
-    # keeps the copies of one key from being gathered in one task.
+    # As a struct the key compares null with null. Counting before a join, rather than over a window, keeps
+    # the copies of one key from being gathered in one task.
     keyed = player_weeks.withColumn("key", F.struct(*PLAYER_WEEK_KEY))
     repeated = keyed.groupBy("key").agg(F.count("*").alias("copies")).where(F.col("copies") > 1)
+    repeated.write.mode("overwrite").parquet(f"{warehouse}/stg/player_stats_repeated_key")
+    repeated = spark.read.schema(repeated.schema).parquet(f"{warehouse}/stg/player_stats_repeated_key")
+
     checks = {
         "missing_key": F.col("player_id").isNull() | F.col("season").isNull(),
         "duplicate_key": F.col("copies").isNotNull(),
@@ -148,24 +151,16 @@ def quarantine_player_weeks(spark: SparkSession, data_dir: str, warehouse: str |
         "negative_yards": (F.col("passing_yards") < 0) | (F.col("receiving_yards") < 0),
     }
     failed = F.array_compact(F.array(*(F.when(fails, name) for name, fails in checks.items())))
-    checked = (
-        keyed.join(repeated.hint("rebalance"), "key", "left")
-        .select(*player_weeks.columns, failed.alias("checks_failed"))
-        .persist()
+    checked = keyed.join(repeated, "key", "left").select(*player_weeks.columns, failed.alias("checks_failed"))
+
+    accepted = checked.where(F.size("checks_failed") == 0).drop("checks_failed")
+    accepted.write.mode("overwrite").parquet(f"{warehouse}/stg/player_stats_accepted")
+    quarantined = (
+        checked.where(F.size("checks_failed") > 0)
+        .withColumn("reason_code", F.col("checks_failed")[0])
+        .withColumns({"source_snapshot": F.lit(snapshot), "discovered_at": F.current_timestamp()})
     )
-    try:
-        accepted = checked.where(F.size("checks_failed") == 0).drop("checks_failed")
-        accepted.write.mode("overwrite").parquet(f"{warehouse}/stg/player_stats_accepted")
-        quarantined = checked.where(F.size("checks_failed") > 0).withColumns(
-            {
-                "reason_code": F.col("checks_failed")[0],
-                "source_snapshot": F.lit(snapshot),
-                "discovered_at": F.current_timestamp(),
-            }
-        )
-        quarantined.hint("rebalance").write.mode("overwrite").parquet(f"{warehouse}/audit/quarantine_player_week")
-    finally:
-        checked.unpersist()
+    quarantined.hint("rebalance").write.mode("overwrite").parquet(f"{warehouse}/audit/quarantine_player_week")
 
     quarantine = spark.read.parquet(f"{warehouse}/audit/quarantine_player_week")
     return quarantine.select(*PLAYER_WEEK_KEY, "reason_code", "checks_failed")
@@ -191,12 +186,11 @@ def quality_check_report(
 
     # The rebalance lets Spark split the joins below should one game id hold a large share of the rows.
     game_ids = games.groupBy("game_id").agg(F.count("*").alias("game_rows")).hint("rebalance")
-    month = F.year("gameday") * 12 + F.month("gameday") - F.col("season").cast("bigint") * 12
-    same_teams = F.col("home_team") == F.col("away_team")
+    same_teams, in_season = F.col("home_team") == F.col("away_team"), is_day_in_season()
     game_checks = F.array(
         tally("game_unique", F.lit(True), F.col("game_rows") > 1),
         tally("teams_differ", same_teams.isNotNull(), same_teams),
-        tally("gameday_plausible", month.isNotNull(), ~month.between(8, 14)),
+        tally("gameday_plausible", in_season.isNotNull(), ~in_season),
     )
     game_tallies = (
         games.join(game_ids, "game_id").withColumn("copies", F.lit(1)).select("season", F.inline(game_checks))
@@ -355,3 +349,46 @@ def player_stat_crosscheck(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(~F.col("play_yards").eqNullSafe(F.col("reported_yards")))
         .withColumn("verdict", F.when(F.col("reported_yards").isNull(), "missing").otherwise("differs"))
     )
+
+
+def team_week_crosscheck(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The team weeks in which the outside team-week feed and the schedule's final scores disagree.
+
+    Team totals prefer that feed to the schedule, so this shows how far they can be trusted. A code can
+    have several games in a week, so each side is compared by its number of games and its point sums. The
+    verdict is ``not_in_feed``, ``not_in_schedule`` or ``differs``.
+    """
+    games = spark.read.parquet(f"{data_dir}/games.parquet")
+    team_weeks = spark.read.parquet(f"{data_dir}/team_week_stats.parquet")
+
+    team_week = ["team", "season", "week"]
+    both_views = [
+        F.struct(
+            F.col(f"{own}_team").alias("team"),
+            F.col(f"{own}_score").alias("points_for"),
+            F.col(f"{other}_score").alias("points_against"),
+        )
+        for own, other in [("home", "away"), ("away", "home")]
+    ]
+    results = (
+        games.where(F.lower("status") == "final")
+        .dropna(subset=["home_score", "away_score"])
+        .select("game_id", "season", "week", F.inline(F.array(*both_views)))
+        .distinct()
+    )
+
+    figures = F.struct(
+        F.count("*").alias("games"),
+        F.sum("points_for").alias("points_for"),
+        F.sum("points_against").alias("points_against"),
+    )
+    scheduled = results.dropna(subset=team_week).groupBy(*team_week).agg(figures.alias("schedule"))
+    reported = team_weeks.dropna(subset=team_week).groupBy(*team_week).agg(figures.alias("feed"))
+
+    verdict = F.when(F.col("feed").isNull(), "not_in_feed").when(F.col("schedule").isNull(), "not_in_schedule")
+    return (
+        scheduled.join(reported, team_week, "full")
+        .where(F.col("team").rlike(NOT_BLANK) & ~F.col("schedule").eqNullSafe(F.col("feed")))
+        .withColumn("verdict", verdict.otherwise("differs"))
+        .withColumnRenamed("team", "team_code")
+    )

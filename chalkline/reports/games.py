@@ -1,4 +1,4 @@
-"""Game reports: results, search, the season calendar, play previews and box scores.
+"""Game reports: results, search, the season calendar, venues, play previews and box scores.
 
 Each report covers all games in one pass. Functions that take ``(spark, data_dir)`` are the jobs and
 read the Parquet tables of that folder. Those that take DataFrames expect them conformed (see
@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chalkline.functions.expressions import METRICS, NOT_BLANK, OUTER_WHITE_SPACE
+from chalkline.functions.expressions import METRICS, NOT_BLANK, OUTER_WHITE_SPACE, is_day_in_season
 from chalkline.reports.teams import names_by_code
 from chalkline.sources.datasets import GAMES, PLAYER_WEEKS, PLAYS, TEAMS, conform, has_fields
 
@@ -202,7 +202,7 @@ def team_recent_games(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# Calendar
+# Calendar and venues
 
 
 def count_scheduled_games(games: DataFrame) -> DataFrame:
@@ -270,6 +270,56 @@ def week_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return summarize_weeks(games)
 
 
+def season_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first and last day of every week of every season, for turning dates into weeks and back.
+
+    A day outside August to February of its season is a typing error, and would stretch a week over a
+    year. Such games are counted as ``undated`` instead, like those without any day.
+    """
+    games = conform(spark.read.parquet(f"{data_dir}/games.parquet"), GAMES)
+
+    day = F.when(is_day_in_season(), F.col("gameday"))
+    weeks = (
+        games.dropna(subset=["season", "week"])
+        .groupBy("season", F.upper("season_type").alias("season_type"), "week")
+        .agg(
+            F.min(day).alias("week_start"),
+            F.max(day).alias("week_end"),
+            F.count("*").alias("games"),
+            F.count_if(day.isNull()).alias("undated"),
+        )
+    )
+    season = Window.partitionBy("season")
+    return weeks.withColumns(
+        {"season_start": F.min("week_start").over(season), "season_end": F.max("week_end").over(season)}
+    )
+
+
+def venue_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per stadium in the schedule: its latest known name, roof and surface, and its home advantage.
+
+    ``home_win_rate`` is taken over the decided games in which the home side really was at home.
+    """
+    games = spark.read.parquet(f"{data_dir}/games.parquet")
+
+    latest_known = [
+        F.max(F.when(F.col(name).rlike(NOT_BLANK), F.struct("season", "week", name)))[name].alias(name)
+        for name in ("stadium", "roof", "surface")
+    ]
+    lead = F.when(F.lower("location") == "home", F.col("home_score") - F.col("away_score"))
+    return (
+        games.where(F.col("stadium_id").rlike(NOT_BLANK))
+        .groupBy("stadium_id")
+        .agg(
+            *latest_known,
+            F.min("season").alias("first_season"),
+            F.max("season").alias("last_season"),
+            F.count("*").alias("games"),
+            F.try_divide(F.count_if(lead > 0), F.count_if(lead != 0)).alias("home_win_rate"),
+        )
+    )
+
+
 # Inside a game
 
 
@@ -335,10 +385,12 @@ def best_lines(games: DataFrame, player_weeks: DataFrame, limit: int = 24) -> Da
 
     # A code with many games in a week also has many rows in it, and joining them would pair every such
     # game with every such row. Only a team's best rows can be among a game's best, so the rest go first.
+    # The hash changes no group. It gives the join a shuffle of its own, in which Spark can split a hot key.
     team_week = ["season", "week", "team_code"]
+    in_team_week = Window.partitionBy(F.xxhash64(*team_week), *team_week).orderBy(*best_first)
     candidates = (
         player_weeks.select("season", "week", *line)
-        .withColumn("place", F.row_number().over(Window.partitionBy(*team_week).orderBy(*best_first)))
+        .withColumn("place", F.row_number().over(in_team_week))
         .where(F.col("place") <= limit)
     )
     sides = one_row_per_game(games).select(
@@ -350,7 +402,7 @@ def best_lines(games: DataFrame, player_weeks: DataFrame, limit: int = 24) -> Da
         F.explode(F.array_distinct(F.array("home_team", "away_team"))).alias("team_code"),
     )
     return (
-        sides.join(candidates.hint("rebalance"), team_week)
+        sides.join(candidates, team_week)
         .withColumn("rank", F.row_number().over(Window.partitionBy("game_id").orderBy(*best_first)))
         .where(F.col("rank") <= limit)
         .select("game_id", "rank", "home_team", "away_team", *line)

@@ -29,7 +29,7 @@ FANTASY_POSITIONS = ("QB", "RB", "FB", "WR", "TE", "K", "P", "LB")
 
 
 def team_ratings(
-    spark: SparkSession, data_dir: str, tolerance: float = 1e-5, max_teams_in_task: int = 500
+    spark: SparkSession, data_dir: str, tolerance: float = 1e-5, max_teams_in_task: int = 1000
 ) -> DataFrame:
     """Rate every team in every season by its scoring margins, adjusted for whom it played.
 
@@ -176,13 +176,16 @@ def play_call_model(spark: SparkSession, data_dir: str, season: int = 2024) -> D
         )
         .checkpoint()
     )
-    snaps = VectorAssembler(inputCols=list(features), outputCol="features").transform(snaps)
+    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
     history = snaps.where(F.col("season") < season).withColumn("label", F.col("is_pass").cast("double"))
     current = snaps.where(F.col("season") == season)
 
     probability = F.lit(0.5)
     if not history.isEmpty():
-        current = LogisticRegression(regParam=1e-3, maxIter=30, tol=1e-4).fit(history).transform(current)
+        # The same situations keep recurring, so the optimizer iterates over their counts, not over all snaps.
+        situations = history.groupBy("label", *features).agg(F.count("*").alias("snaps")).checkpoint()
+        regression = LogisticRegression(weightCol="snaps", regParam=1e-3, maxIter=30, tol=1e-4)
+        current = regression.fit(assembler.transform(situations)).transform(assembler.transform(current))
         # No call is ever certain, however one-sided the history.
         probability = F.least(F.greatest(vector_to_array("probability")[1], F.lit(0.001)), F.lit(0.999))
     return current.select("game_id", "play_id", "is_pass", probability.alias("pass_probability"))
@@ -226,7 +229,7 @@ def fantasy_projection(spark: SparkSession, data_dir: str, season: int = 2024) -
 
     ensure_checkpoint_dir(spark)
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    weeks = assembler.transform(weeks.checkpoint().withColumns(features))
+    weeks = weeks.checkpoint().withColumns(features)
     history, current = weeks.where(F.col("season") < season), weeks.where(F.col("season") == season)
 
     if history.isEmpty():
@@ -236,5 +239,5 @@ def fantasy_projection(spark: SparkSession, data_dir: str, season: int = 2024) -
         regression = LinearRegression(
             labelCol="actual_points", predictionCol="projected_points", solver="normal", regParam=0.01
         )
-        projected = regression.fit(history).transform(current)
+        projected = regression.fit(assembler.transform(history)).transform(assembler.transform(current))
     return projected.select("player_id", "week", "actual_points", "projected_points")

@@ -209,18 +209,9 @@ def team_sections(
         "positions": count_positions(roster),
         "leaders": rank_team_leaders(player_weeks).join(known.select("team_code"), "team_code"),
     }
-    if team is not None:
-        sections = {name: rows.where(F.col("team_code") == team.upper()) for name, rows in sections.items()}
-
-    reading_order = {
-        "seasons": [F.desc("season")],
-        "recent_games": ["rank"],
-        "weekly_log": [F.desc("season"), F.desc("week")],
-        "roster": ["rank"],
-        "positions": ["position"],
-        "leaders": ["metric", "rank"],
-    }
-    return {name: rows.orderBy("team_code", *reading_order.get(name, [])) for name, rows in sections.items()}
+    if team is None:
+        return sections
+    return {name: rows.where(F.col("team_code") == team.upper()) for name, rows in sections.items()}
 
 
 def team_page(spark: SparkSession, warehouse: str, team: str | None = None) -> dict[str, DataFrame]:
@@ -231,7 +222,16 @@ def team_page(spark: SparkSession, warehouse: str, team: str | None = None) -> d
     team_weeks = conform(find_dataset(spark, warehouse, TEAM_WEEKS), TEAM_WEEKS)
 
     members = team_members(rosters, player_weeks)
-    return team_sections(teams, _schedule(spark, warehouse), rosters, player_weeks, team_weeks, members, team)
+    sections = team_sections(teams, _schedule(spark, warehouse), rosters, player_weeks, team_weeks, members, team)
+    order = {
+        "seasons": [F.desc("season")],
+        "recent_games": ["rank"],
+        "weekly_log": [F.desc("season"), F.desc("week")],
+        "roster": ["rank"],
+        "positions": ["position"],
+        "leaders": ["metric", "rank"],
+    }
+    return {name: rows.orderBy("team_code", *order.get(name, [])) for name, rows in sections.items()}
 
 
 def team_detail(spark: SparkSession, data_dir: str, team: str | None = None) -> DataFrame:
@@ -274,15 +274,13 @@ def player_sections(
     if player_id is not None:
         weeks = weeks.where(F.col("player_id") == player_id)
     careers = summarize_careers(weeks)
-    weekly_log = weeks.select("player_id", "season", "week", "team_code", "position", *METRICS)
-    latest_team_first = [F.desc("last_season"), F.asc_nulls_last("team_code")]
     return {
-        "career": careers.orderBy("player_id"),
-        "profile": assemble_profiles(weeks, players, rosters).orderBy("player_id", "field"),
-        "totals": label_totals(careers).orderBy("player_id", "rank"),
-        "teams": teams_played_for(weeks, teams).orderBy("player_id", *latest_team_first),
-        "seasons": totals_by_season(weeks).orderBy("player_id", F.desc("season")),
-        "weekly_log": weekly_log.orderBy("player_id", F.desc("season"), F.desc("week")),
+        "career": careers,
+        "profile": assemble_profiles(weeks, players, rosters),
+        "totals": label_totals(careers),
+        "teams": teams_played_for(weeks, teams),
+        "seasons": totals_by_season(weeks),
+        "weekly_log": weeks.select("player_id", "season", "week", "team_code", "position", *METRICS),
     }
 
 
@@ -292,7 +290,16 @@ def player_page(spark: SparkSession, warehouse: str, player_id: str | None = Non
     players = find_dataset(spark, warehouse, PLAYERS)
     rosters = conform(find_dataset(spark, warehouse, ROSTERS), ROSTERS)
     teams = conform(find_dataset(spark, warehouse, TEAMS), TEAMS)
-    return player_sections(player_weeks, players, rosters, teams, player_id)
+
+    sections = player_sections(player_weeks, players, rosters, teams, player_id)
+    order = {
+        "profile": ["field"],
+        "totals": ["rank"],
+        "teams": [F.desc("last_season"), F.asc_nulls_last("team_code")],
+        "seasons": [F.desc("season")],
+        "weekly_log": [F.desc("season"), F.desc("week")],
+    }
+    return {name: rows.orderBy("player_id", *order.get(name, [])) for name, rows in sections.items()}
 
 
 def player_detail(spark: SparkSession, data_dir: str, player_id: str | None = None) -> DataFrame:
@@ -334,13 +341,12 @@ def game_sections(
     if game_id is not None:
         games, plays = games.where(F.col("game_id") == game_id), plays.where(F.col("game_id") == game_id)
     box_scores = best_lines(games, player_weeks)
-    busiest_first = [F.desc("plays"), F.asc_nulls_last("team_code")]
     return {
-        "game": describe_games(one_row_per_game(games), teams).orderBy("game_id"),
-        "first_plays": first_plays(plays).orderBy("game_id", "rank"),
-        "possession": epa_by_possession(plays, teams).orderBy("game_id", *busiest_first),
-        "box_score": box_scores.orderBy("game_id", "rank"),
-        "spotlight": spotlight_by_side(box_scores, teams).orderBy("game_id", "side", "rank"),
+        "game": describe_games(one_row_per_game(games), teams),
+        "first_plays": first_plays(plays),
+        "possession": epa_by_possession(plays, teams),
+        "box_score": box_scores,
+        "spotlight": spotlight_by_side(box_scores, teams),
     }
 
 
@@ -349,7 +355,15 @@ def game_page(spark: SparkSession, warehouse: str, game_id: str | None = None) -
     plays = conform(find_dataset(spark, warehouse, PLAYS), PLAYS)
     player_weeks = conform(find_dataset(spark, warehouse, PLAYER_WEEKS), PLAYER_WEEKS)
     teams = conform(find_dataset(spark, warehouse, TEAMS), TEAMS)
-    return game_sections(_schedule(spark, warehouse), plays, player_weeks, teams, game_id)
+
+    sections = game_sections(_schedule(spark, warehouse), plays, player_weeks, teams, game_id)
+    order = {
+        "first_plays": ["rank"],
+        "possession": [F.desc("plays"), F.asc_nulls_last("team_code")],
+        "box_score": ["rank"],
+        "spotlight": ["side", "rank"],
+    }
+    return {name: rows.orderBy("game_id", *order.get(name, [])) for name, rows in sections.items()}
 
 
 def game_detail(spark: SparkSession, data_dir: str, game_id: str | None = None) -> DataFrame:

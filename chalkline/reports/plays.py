@@ -8,7 +8,7 @@ if it finds such a game, aggregates before the shuffle and scans the game in sli
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chalkline.functions.expressions import row_digest, scoring_columns
@@ -42,14 +42,22 @@ def settle_plays(plays: DataFrame, columns: Sequence[str], split: bool) -> DataF
     the game id; without it the result is partitioned by game.
     """
     versions = plays.select("game_id", "play_id", *columns, row_digest(plays, plays.columns).alias("digest"))
-    if not split:
-        versions = versions.repartition("game_id")
+    if split:
+        return (
+            versions.groupBy("game_id", "play_id")
+            .agg((F.min("digest") == F.max("digest")).alias("keep"), *(F.first(name).alias(name) for name in columns))
+            .where(F.col("keep"))
+            .drop("keep")
+        )
+
+    # With no hot game a single sort does it: a play's lowest digest is kept if it is also its highest.
+    copies = Window.partitionBy("game_id", "play_id").orderBy("digest")
+    highest = F.max("digest").over(copies.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     return (
-        versions.groupBy("game_id", "play_id")
-        .agg((F.min("digest") == F.max("digest")).alias("agreed"), *(F.first(name) for name in columns))
-        .where(F.col("agreed"))
-        .drop("agreed")
-        .toDF("game_id", "play_id", *columns)
+        versions.repartition("game_id")
+        .withColumn("keep", (F.row_number().over(copies) == 1) & (F.col("digest") == highest))
+        .where(F.col("keep"))
+        .drop("keep", "digest")
     )
 
 
@@ -365,6 +373,36 @@ def player_game_advanced(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def passer_game_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each passer's line in each game as the plays tell it, with expected points added per dropback.
+
+    A sack is a dropback but no attempt. Yards and touchdowns count on completed passes only, and a
+    touchdown not at all if the other team scored it.
+    """
+    plays = spark.read.parquet(f"{data_dir}/pbp.parquet")
+
+    context = ["season", "week", "posteam", "passer_player_id"]
+    outcome = ["complete_pass", "sack", "interception", "touchdown", "td_team", "yards_gained", "epa"]
+    completed, sacked = F.col("complete_pass") == 1, F.col("sack").eqNullSafe(1)
+    own_touchdown = (F.col("touchdown") == 1) & F.coalesce(F.col("td_team") == F.col("posteam"), F.lit(True))
+    return (
+        settle_plays(plays, context + outcome, split=has_hot_group(plays, "game_id"))
+        .where(F.col("passer_player_id").isNotNull())
+        .groupBy(F.col("passer_player_id").alias("player_id"), "game_id")
+        .agg(
+            F.min("season").alias("season"),
+            F.min("week").alias("week"),
+            F.count_if(~sacked).alias("attempts"),
+            F.count_if(completed).alias("completions"),
+            F.coalesce(F.sum(F.when(completed, F.col("yards_gained"))), F.lit(0)).alias("passing_yards"),
+            F.count_if(completed & own_touchdown).alias("passing_tds"),
+            F.count_if(F.col("interception") == 1).alias("interceptions"),
+            F.count_if(sacked).alias("sacks"),
+            F.avg("epa").alias("epa_per_dropback"),
+        )
+    )
+
+
 def epa_percentiles(spark: SparkSession, data_dir: str, accuracy: int = 1000) -> DataFrame:
     """The 10th, 50th and 90th percentile of expected points added by every team's passes and runs.
 

@@ -52,7 +52,7 @@ TEXT_FORMATS = {
 # Listing and hashing
 
 
-def arrow_location(spark: SparkSession, path: str) -> tuple[fs.FileSystem, str]:
+def arrow_location(path: str, spark: SparkSession) -> tuple[fs.FileSystem, str]:
     """The Arrow file system on which Spark would look for ``path``, and the path within it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     uri = location.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(location).toUri()
@@ -68,7 +68,7 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
     dataset that holds most of the files does not end up in one task.
     """
     ensure_checkpoint_dir(spark)
-    file_system, base = arrow_location(spark, root)
+    file_system, base = arrow_location(root, spark)
 
     def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -99,7 +99,7 @@ def hash_files(listing: DataFrame, root: str, keep_bytes: int = 0) -> DataFrame:
 
     Files are read in blocks, so their size does not matter. They are read by the tasks of ``listing``.
     """
-    file_system, base = arrow_location(listing.sparkSession, root)
+    file_system, base = arrow_location(root, listing.sparkSession)
     files_per_batch = max(1, (32 << 20) // max(1, keep_bytes))
 
     def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

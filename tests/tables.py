@@ -95,6 +95,7 @@ def write_messy_tables(folder, seed):
         "season_type": ["REG", "REG", "reg", "POST", "UNK", "", None],
         "week": [1, 1, 2, 10, None],
         "status": ["final", "final", "Final", "scheduled", " ", None],
+        "location": ["Home", "home", "Neutral", None],
         "stadium": ["Oak Park", "Dome", "", None],
         "position": ["QB", "qb", "RB", "WR", "TE", "K", "n/a", "", None],
         "play_type": ["pass", "pass", "run", "punt", "field_goal", "PASS", None],

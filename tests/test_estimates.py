@@ -20,7 +20,7 @@ def tables(request, tmp_path_factory):
     return MEDIUM_SAMPLE if request.param == "sample" else write_messy_tables(tmp_path_factory.mktemp("messy"), seed=2)
 
 
-@pytest.mark.parametrize("max_teams_in_task", [500, 0], ids=["in tasks", "across tasks"])
+@pytest.mark.parametrize("max_teams_in_task", [1000, 0], ids=["in tasks", "across tasks"])
 def test_ratings_solve_their_equations(spark, tables, max_teams_in_task):
     games = pd.read_parquet(f"{tables}/games.parquet")
     games = games[games.status.str.lower() == "final"]

@@ -16,7 +16,7 @@ JOBS = {
     if name in STATEMENTS and getattr(job, "__module__", None) == module.__name__
 }
 SPLITTING_JOBS = (
-    "drive_summary filter_facets game_documents lead_changes player_game_advanced player_stat_crosscheck"
+    "drive_summary filter_facets game_documents lead_changes passer_game_log player_game_advanced player_stat_crosscheck"
     " player_team_history player_weekly_log quality_check_report run_recovery_times score_reconciliation"
     " scoreboard_changes scoring_sequence team_game_stats team_weekly_log win_probability_curve"
 ).split()
