@@ -10,25 +10,39 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from chalkline.sources.datasets import table_exists
+from chalkline.sources.datasets import table_exists, visible_entries
 
 
 class ColumnTypeChanged(ValueError):
     """A delivery has a column of another type than the stored table."""
 
 
-def check_column_types(rows: DataFrame, stored: DataFrame, partition_column: str = "season") -> None:
-    """Raise ``ColumnTypeChanged`` unless ``rows`` can be kept in one table with the ``stored`` ones.
+def check_compatible(rows: DataFrame, table: str, partition_column: str = "season") -> StructType:
+    """Raise unless ``rows`` can be stored beside those in ``table``, and return the table's schema.
 
-    Columns are matched by name. New and missing ones are fine, as readers merge the schemas of the
-    files. The partition column lives in folder names, which have no type.
+    Columns are matched by name. New and missing ones are fine, as readers merge the schemas of the files,
+    but a changed type raises ``ColumnTypeChanged``. A partition is always written in one go, so one file
+    of each tells the table's columns, however large it is.
     """
-    stored_types = {name.lower(): data_type for name, data_type in stored.dtypes if name != partition_column}
+    spark = rows.sparkSession
+    partitions = visible_entries(spark, table)
+    if not all(name.startswith(f"{partition_column}=") for name in partitions):
+        raise ValueError(f"{table} is not partitioned by {partition_column}, so no part of it can be replaced")
+    samples = [
+        f"{table}/{partition}/{name}"
+        for partition in partitions
+        for name in visible_entries(spark, f"{table}/{partition}", at_most=1)
+    ]
+    stored = spark.read.option("mergeSchema", True).parquet(*samples) if samples else rows.drop(partition_column)
+
+    stored_types = {name.lower(): data_type for name, data_type in stored.dtypes}
     for name, data_type in rows.dtypes:
         stored_type = stored_types.get(name.lower(), data_type)
         if stored_type != data_type:
             raise ColumnTypeChanged(f"{name} is stored as {stored_type}, but was delivered as {data_type}")
+    return StructType([*stored.schema, rows.schema[partition_column]])
 
 
 def replace_seasons(
@@ -40,9 +54,7 @@ def replace_seasons(
     skip most row groups. ``rebalance`` spends a shuffle on files of an even size; without it, every task
     writes a file for each season that it has rows of.
     """
-    spark = rows.sparkSession
-    if table_exists(spark, table):
-        check_column_types(rows, spark.read.option("mergeSchema", True).parquet(table))
+    check_compatible(rows, table)
     rows = rows.where(F.col("season").isin(list(seasons))).withColumn("season", F.col("season").cast("int"))
     delivered = {row.season for row in rows.select("season").distinct().collect()}
 
@@ -64,16 +76,14 @@ def upsert(rows: DataFrame, table: str, keys: Sequence[str], partition_column: s
     spark = rows.sparkSession
     merged = rows
     if table_exists(spark, table):
-        stored = spark.read.option("mergeSchema", True).parquet(table)
-        check_column_types(rows, stored, partition_column)
+        schema = check_compatible(rows, table, partition_column)
 
         # There are few partitions, and naming them keeps the scan away from all the others.
         touched = [row[0] for row in rows.select(partition_column).distinct().collect()]
         is_touched = F.col(partition_column).isin([value for value in touched if value is not None])
         if None in touched:
             is_touched |= F.col(partition_column).isNull()
-        partition = F.col(partition_column).cast(rows.schema[partition_column].dataType)
-        stored = stored.withColumn(partition_column, partition).where(is_touched)
+        stored = spark.read.schema(schema.toNullable()).parquet(table).where(is_touched)
 
         same_key = [F.col(f"stored.{key}").eqNullSafe(F.col(f"incoming.{key}")) for key in keys]
         untouched = stored.alias("stored").join(rows.select(*keys).alias("incoming"), same_key, "left_anti")

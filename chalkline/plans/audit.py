@@ -14,7 +14,7 @@ from datetime import UTC, datetime
 from uuid import uuid4
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chalkline.functions.expressions import NOT_BLANK
@@ -183,16 +183,17 @@ def log_source_files(
         "size_bytes",
     )
 
-    # The summary is taken while the log is written, so that no file is hashed twice.
-    summary = Observation()
-    observed = logged.hint("rebalance").observe(
-        summary,
+    # The checkpoint hashes each file once, in parallel, for both the log and the summary.
+    ensure_checkpoint_dir(spark)
+    logged = logged.checkpoint()
+    logged.coalesce(1).write.mode("append").parquet(f"{warehouse}/audit/ingest_source_file")
+
+    summary = logged.agg(
         F.count("*").alias("files"),
         F.coalesce(F.sum("size_bytes"), F.lit(0)).alias("bytes"),
         F.when(F.count("*") == 1, F.min("sha256")).alias("sha256"),
     )
-    observed.write.mode("append").parquet(f"{warehouse}/audit/ingest_source_file")
-    return summary.get
+    return summary.first().asDict()
 
 
 # The run registry

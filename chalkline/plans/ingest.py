@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from chalkline.functions.expressions import scoring_columns
 from chalkline.operators.changes import PLAY_KEY, count_changes
-from chalkline.operators.publishing import check_column_types, replace_seasons
+from chalkline.operators.publishing import check_compatible, replace_seasons
 from chalkline.plans.audit import Run, current_runs, log_finish, log_source_files, log_start
 from chalkline.plans.quality import GAMES_GATE, PLAYER_WEEKS_GATE, PLAYS_GATE, TEAMS_GATE, LoadRejected
 from chalkline.reports.plays import derive_scoring_events
@@ -156,16 +156,16 @@ def ingest_plays(
 
         admitted = []
         for table, incoming, table_key in targets:
+            path = f"{warehouse}/core/{table}"
+            check_compatible(incoming, path)
             existing = None
-            if table_exists(spark, f"{warehouse}/core/{table}"):
-                stored = spark.read.option("mergeSchema", True).parquet(f"{warehouse}/core/{table}")
-                check_column_types(incoming, stored)
-                existing = stored.where(F.col("season") == season)
+            if table_exists(spark, f"{path}/season={season}"):
+                existing = spark.read.option("basePath", path).parquet(f"{path}/season={season}")
             changes = count_changes(incoming, existing, table_key).first()
             run.counts |= {f"{table}_{name}": value for name, value in changes.asDict().items()}
             if changes.duplicate_keys:
                 raise LoadRejected("DUPLICATE_KEYS", f"{changes.duplicate_keys} play keys repeat in {season}")
-            admitted.append((table, incoming, changes, None if existing is None else changes.existing_rows))
+            admitted.append((table, incoming, changes, changes.existing_rows if table_exists(spark, path) else None))
 
         for table, incoming, changes, previous_rows in admitted:
             # The plays are written without a shuffle. Few of them score, so the events are worth gathering.

@@ -4,8 +4,6 @@ The primary feeds always have the last word. A second source confirms or enriche
 contradicts them or cannot be matched goes to a quarantine with its reason.
 """
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -266,31 +264,28 @@ def ingest_injuries(spark: SparkSession, warehouse: str, landing_dir: str, sourc
         for dataset, schema in [("preseason", PRESEASON_EVENT_SCHEMA), ("injuries", INJURY_REPORT_SCHEMA)]:
             log_source_files(spark, warehouse, run, dataset, f"{landing_dir}/{dataset}", "*.{json,jsonl}")
             lines = spark.read.text(f"{landing_dir}/{dataset}", pathGlobFilter="*.{json,jsonl}").toDF("record")
-            records = lines.select("record", F.from_json("record", schema).alias("fields")).select("record", "fields.*")
+            records = lines.withColumn("fields", F.from_json("record", schema)).select("record", "fields.*")
             records.write.mode("overwrite").parquet(f"{warehouse}/stg/{dataset}")
-            staged[dataset] = spark.read.schema(records.schema).parquet(f"{warehouse}/stg/{dataset}")
+            staged[dataset] = spark.read.parquet(f"{warehouse}/stg/{dataset}")
+            run.wrote(f"stg.{dataset}", staged[dataset].count())
 
         added_games, bad_events = _new_preseason_games(staged["preseason"], games)
         added_games.write.mode("overwrite").parquet(f"{warehouse}/core/preseason_game")
-        added_games = spark.read.schema(added_games.schema).parquet(f"{warehouse}/core/preseason_game")
+        added_games = spark.read.parquet(f"{warehouse}/core/preseason_game")
+        run.wrote("core.preseason_game", added_games.count())
 
         all_games = games.select(*added_games.columns).unionByName(added_games)
         injuries, bad_reports = _map_injury_reports(staged["injuries"], players, all_games)
         injuries.write.mode("overwrite").parquet(f"{warehouse}/core/injury")
-        quarantined = bad_events.unionByName(bad_reports).withColumns(
+        run.wrote("core.injury", spark.read.parquet(f"{warehouse}/core/injury").count())
+
+        quarantine = f"{warehouse}/audit/quarantine_injury_feed"
+        rejected = bad_events.unionByName(bad_reports).withColumns(
             {"run_id": F.lit(run.run_id), "discovered_at": F.current_timestamp()}
         )
-        quarantined.hint("rebalance").write.mode("overwrite").parquet(f"{warehouse}/audit/quarantine_injury_feed")
-
-        written = ["stg.preseason", "stg.injuries", "core.preseason_game", "core.injury", "audit.quarantine_injury_feed"]
-        names = [
-            spark.read.parquet(f"{warehouse}/{table.replace('.', '/')}").select(F.lit(table).alias("table"))
-            for table in written
-        ]
-        run.counts = dict.fromkeys(written, 0) | dict(reduce(DataFrame.union, names).groupBy("table").count().collect())
-        for table in written[:-1]:
-            run.wrote(table, run.counts[table])
-        run.outcome = "partial" if run.counts["audit.quarantine_injury_feed"] else "ok"
+        rejected.hint("rebalance").write.mode("overwrite").parquet(quarantine)
+        run.counts["quarantined"] = spark.read.parquet(quarantine).count()
+        run.outcome = "partial" if run.counts["quarantined"] else "ok"
     except Exception as error:
         run.error = error
         raise
@@ -346,8 +341,8 @@ def _map_injury_reports(reports: DataFrame, players: DataFrame, games: DataFrame
         F.struct(F.col("away_team").alias("team"), F.col("home_team").alias("opponent")),
     )
     fixtures = (
-        games.select("game_id", "season", "season_type", "week", F.col("gameday").alias("game_date"), F.inline(pairings))
-        .groupBy("game_date", "team", "opponent")
+        games.select("game_id", "season", "season_type", "week", "gameday", F.inline(pairings))
+        .groupBy(F.col("gameday").alias("game_date"), "team", "opponent")
         .agg(
             F.min(F.struct("game_id", "season", "season_type", "week")).alias("game"),
             (F.min("game_id") != F.max("game_id")).alias("is_ambiguous"),

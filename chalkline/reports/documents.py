@@ -112,7 +112,8 @@ def player_season_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
     team_name = F.coalesce("team_name", "team_code").alias("name")
-    stint = F.when(F.col("team_code") != "", F.struct(F.col("first_week").isNull(), "first_week", "team_code", team_name))
+    earliest_first = [F.col("first_week").isNull(), "first_week", "team_code"]
+    stint = F.when(F.col("team_code") != "", F.struct(*earliest_first, team_name))
     seasons = stints.groupBy("player_id", "season").agg(
         F.coalesce(F.min("player_name"), "player_id").alias("player_name"),
         F.sort_array(F.collect_list(stint))["name"].alias("team_names"),

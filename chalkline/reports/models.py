@@ -1,14 +1,14 @@
 """Fitted figures: team ratings, the chance of a pass, and weekly fantasy projections.
 
 The two predictive models learn from the seasons before the one they are asked about, and see only what
-was known before the snap or the week in question.
+was known before the snap or the week in question. Both are linear, so MLlib fits them and their weights
+are then applied as a plain column expression, which needs no vectors and stays in generated code.
 """
 
 import numpy as np
 import pandas as pd
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -176,18 +176,20 @@ def play_call_model(spark: SparkSession, data_dir: str, season: int = 2024) -> D
         )
         .checkpoint()
     )
-    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
     history = snaps.where(F.col("season") < season).withColumn("label", F.col("is_pass").cast("double"))
-    current = snaps.where(F.col("season") == season)
 
-    probability = F.lit(0.5)
+    log_odds = F.lit(0.0)
     if not history.isEmpty():
         # The same situations keep recurring, so the optimizer iterates over their counts, not over all snaps.
         situations = history.groupBy("label", *features).agg(F.count("*").alias("snaps")).checkpoint()
         regression = LogisticRegression(weightCol="snaps", regParam=1e-3, maxIter=30, tol=1e-4)
-        current = regression.fit(assembler.transform(situations)).transform(assembler.transform(current))
-        # No call is ever certain, however one-sided the history.
-        probability = F.least(F.greatest(vector_to_array("probability")[1], F.lit(0.001)), F.lit(0.999))
+        model = regression.fit(VectorAssembler(inputCols=list(features), outputCol="features").transform(situations))
+        weights = zip(features, model.coefficients.toArray().tolist(), strict=True)
+        log_odds = model.intercept + sum(F.col(name) * weight for name, weight in weights)
+
+    # No call is ever certain, however one-sided the history.
+    probability = F.least(F.greatest(1 / (1 + F.exp(-log_odds)), F.lit(0.001)), F.lit(0.999))
+    current = snaps.where(F.col("season") == season)
     return current.select("game_id", "play_id", "is_pass", probability.alias("pass_probability"))
 
 
@@ -228,16 +230,16 @@ def fantasy_projection(spark: SparkSession, data_dir: str, season: int = 2024) -
         features |= {f"is_{position}": plays_there, f"new_{position}": plays_there * (1 - trust)}
 
     ensure_checkpoint_dir(spark)
-    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
     weeks = weeks.checkpoint().withColumns(features)
-    history, current = weeks.where(F.col("season") < season), weeks.where(F.col("season") == season)
+    history = weeks.where(F.col("season") < season)
 
-    if history.isEmpty():
-        projected = current.withColumn("projected_points", F.lit(0.0))
-    else:
+    projection = F.lit(0.0)
+    if not history.isEmpty():
         # The normal equations are summed in a single pass over the history.
-        regression = LinearRegression(
-            labelCol="actual_points", predictionCol="projected_points", solver="normal", regParam=0.01
-        )
-        projected = regression.fit(assembler.transform(history)).transform(assembler.transform(current))
-    return projected.select("player_id", "week", "actual_points", "projected_points")
+        regression = LinearRegression(labelCol="actual_points", solver="normal", regParam=0.01)
+        model = regression.fit(VectorAssembler(inputCols=list(features), outputCol="features").transform(history))
+        weights = zip(features, model.coefficients.toArray().tolist(), strict=True)
+        projection = model.intercept + sum(F.col(name) * weight for name, weight in weights)
+
+    current = weeks.where(F.col("season") == season)
+    return current.select("player_id", "week", "actual_points", projection.alias("projected_points"))

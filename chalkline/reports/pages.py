@@ -369,7 +369,8 @@ def game_page(spark: SparkSession, warehouse: str, game_id: str | None = None) -
 def game_detail(spark: SparkSession, data_dir: str, game_id: str | None = None) -> DataFrame:
     """One row per game page: margin, plays, each side's expected points, opening plays and best players."""
     games = conform(spark.read.parquet(f"{data_dir}/games.parquet"), GAMES)
-    plays = conform(spark.read.parquet(f"{data_dir}/pbp.parquet"), PLAYS)
+    # Only the ids of plays are reported, so their descriptions need not be read just to break ties.
+    plays = conform(spark.read.parquet(f"{data_dir}/pbp.parquet").drop("play_desc"), PLAYS)
     player_weeks = conform(spark.read.parquet(f"{data_dir}/player_stats.parquet"), PLAYER_WEEKS)
     teams = conform(spark.read.parquet(f"{data_dir}/teams.parquet"), TEAMS)
     page = game_sections(games, plays, player_weeks, teams, game_id)

@@ -22,7 +22,8 @@ WITH sides AS (
 SELECT 'games' AS explorer, 'rows' AS measure, count(*) AS value FROM game_listing
 UNION ALL SELECT 'games', 'seasons', count(DISTINCT season) FROM game_listing
 UNION ALL SELECT 'games', 'teams', count(DISTINCT code)
-          FROM (SELECT unnest([home_team, away_team]) AS code FROM game_listing) WHERE regexp_matches(code, '[^\s\p{Z}]')
+          FROM (SELECT unnest([home_team, away_team]) AS code FROM game_listing)
+          WHERE regexp_matches(code, '[^\s\p{Z}]')
 UNION ALL SELECT 'games', 'scored', count(coalesce(home_score, away_score)) FROM game_listing
 UNION ALL SELECT 'teams', 'rows', count(*) FROM codes
 UNION ALL SELECT 'teams', 'games', count(*) FROM sides

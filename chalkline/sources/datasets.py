@@ -209,23 +209,24 @@ CORE_DATASETS = (GAMES, TEAMS, PLAYERS, PLAYER_WEEKS, TEAM_WEEKS, ROSTERS, PLAYS
 
 
 def conform(stored: DataFrame, dataset: Dataset) -> DataFrame:
-    """The dataset's logical fields, followed by the stored columns that serve none of them.
+    """The stored table with all of the dataset's logical fields. Other columns and all values are kept.
 
     A field takes the first of its aliases that exists as a column, even where the values are null.
     Without any it is a typed null, which ``has_fields`` can tell from a column that is merely empty.
     """
     columns = stored.columns
-    fields, taken = [], set()
+    renamed, absent = {}, []
     for field in dataset.fields:
         candidates = field.candidates(columns)
-        taken.update([field.name, *candidates[:1]])
         if not candidates:
-            fields.append(F.lit(None).cast(field.data_type).alias(field.name, metadata={"absent": True}))
-        elif candidates[0] == field.name:
-            fields.append(field.name)
-        else:
-            fields.append(F.col(candidates[0]).alias(field.name))
-    return stored.select(*fields, *(f"`{name}`" for name in columns if name.lower() not in taken))
+            absent.append(field)
+        elif candidates[0] != field.name:
+            renamed[candidates[0]] = field.name
+
+    # A column that bears a field's name without serving it has to make way.
+    conformed = stored.drop(*renamed.values(), *(field.name for field in absent)).withColumnsRenamed(renamed)
+    nulls = [F.lit(None).cast(field.data_type).alias(field.name, metadata={"absent": True}) for field in absent]
+    return conformed.select("*", *nulls)
 
 
 def has_fields(conformed: DataFrame, *names: str) -> bool:

@@ -23,12 +23,44 @@ from chalkline.sources.datasets import table_exists
 # What the content index leaves out: tool and build folders, and files that are code, archives, media or
 # tables. A folder with a slash matches paths that have all of its parts.
 EXCLUDED_FOLDERS = (
-    ".git .venv __pycache__ data docs/_snapshot node_modules .pytest_cache .mypy_cache .ruff_cache dist build"
-).split()
+    ".git",
+    ".venv",
+    "__pycache__",
+    "data",
+    "docs/_snapshot",
+    "node_modules",
+    ".pytest_cache",
+    ".mypy_cache",
+    ".ruff_cache",
+    "dist",
+    "build",
+)
 EXCLUDED_SUFFIXES = (
-    ".pyc .pyo .pyd .dll .exe .so .dylib .zip .7z .rar .tar .gz .png .jpg .jpeg .webp .mp4 .mov .avi"
-    " .db .sqlite .sqlite3 .parquet .csv"
-).split()
+    ".pyc",
+    ".pyo",
+    ".pyd",
+    ".dll",
+    ".exe",
+    ".so",
+    ".dylib",
+    ".zip",
+    ".7z",
+    ".rar",
+    ".tar",
+    ".gz",
+    ".png",
+    ".jpg",
+    ".jpeg",
+    ".webp",
+    ".mp4",
+    ".mov",
+    ".avi",
+    ".db",
+    ".sqlite",
+    ".sqlite3",
+    ".parquet",
+    ".csv",
+)
 
 # Files that are indexed without their text, because they exist to hold credentials.
 SENSITIVE_NAMES = (".env", ".env.local", ".env.prod", ".env.production")
@@ -278,6 +310,13 @@ def parse_text(text: Column, data_type: str) -> Column:
     return F.when(text.rlike(rf"\A *{TEXT_FORMATS[data_type]} *\z"), text.try_cast(data_type))
 
 
+def _narrowest_type(text: Column) -> Column:
+    """An aggregate that names the first type in which every value can be read; text if there are none."""
+    filled = F.nullif(F.count(text), F.lit(0))
+    fitting = [F.when(F.count(parse_text(text, data_type)) == filled, data_type) for data_type in TEXT_FORMATS]
+    return F.coalesce(*fitting, F.lit("string"))
+
+
 def read_csv_records(
     spark: SparkSession, landing_dir: str, dataset: str, types: Mapping[str, str], separator: str = ","
 ) -> DataFrame:
@@ -319,13 +358,8 @@ def read_csv_records(
         texts = spark.createDataFrame([], schema).withColumn("local_path", F.lit(dataset))
     fields = {name: F.col(f"`{name}`") for name in header or types}
 
-    if untyped := [name for name in fields if name not in types]:
-        narrowest = []
-        for name in untyped:
-            parsed = {data_type: F.count(parse_text(fields[name], data_type)) for data_type in TEXT_FORMATS}
-            filled = F.nullif(F.count(fields[name]), F.lit(0))
-            fitting = [F.when(count == filled, data_type) for data_type, count in parsed.items()]
-            narrowest.append(F.coalesce(*fitting, F.lit("string")).alias(name))
+    if untyped := {name: text for name, text in fields.items() if name not in types}:
+        narrowest = [_narrowest_type(text).alias(name) for name, text in untyped.items()]
         types = {**types, **texts.where(F.col("_misshapen").isNull()).agg(*narrowest).first().asDict()}
 
     values = {name: parse_text(text, types[name]) for name, text in fields.items()}

@@ -71,7 +71,7 @@ def assert_matches_sql(result, sql, folder):
     relation = connection.sql(sql)
     assert result.columns == list(relation.columns)
     expected, actual = Counter(map(_comparable, relation.fetchall())), Counter(map(_comparable, result.collect()))
-    assert (list(actual - expected)[:5], list(expected - actual)[:5]) == ([], [])
+    assert (list(actual - expected)[:5], list(expected - actual)[:5]) == ([], []), f"(surplus, missing) in {folder}"
 
 
 def write_messy_tables(folder, seed):

@@ -24,7 +24,8 @@ def tables(request, tmp_path_factory):
 def test_ratings_solve_their_equations(spark, tables, max_teams_in_task):
     games = pd.read_parquet(f"{tables}/games.parquet")
     games = games[games.status.str.lower() == "final"]
-    games = games[["game_id", "season", "home_team", "away_team", "home_score", "away_score"]].dropna().drop_duplicates()
+    result = ["game_id", "season", "home_team", "away_team", "home_score", "away_score"]
+    games = games[result].dropna().drop_duplicates()
     played = {}
     for _, season, home, away, home_score, away_score in games.itertuples(index=False):
         if home != away and home.strip() and away.strip():
@@ -96,7 +97,7 @@ def test_the_predicted_season_s_calls_and_outcomes_do_not_leak(spark, tmp_path):
 
 @pytest.mark.parametrize("seasons, expected", [([2024], 0.5), ([2023, 2024], 0.999)], ids=["no history", "all passes"])
 def test_play_calls_with_null_inputs_and_little_history(spark, tmp_path, seasons, expected):
-    plays = [{"game_id": "g", "play_id": season, "season": season, "play_type": "pass", "down": 1} for season in seasons]
+    plays = [{"game_id": "g", "play_id": year, "season": year, "play_type": "pass", "down": 1} for year in seasons]
     assert listed(models.play_call_model(spark, write_tables(tmp_path, pbp=plays))) == [("g", 2024, True, expected)]
 
 
@@ -127,7 +128,8 @@ def test_a_projection_does_not_see_its_own_week_or_later_ones(spark, tmp_path):
 @pytest.mark.parametrize("seasons, expected", [([2024], 0.0), ([2023, 2024], 7.5)], ids=["no history", "one week"])
 def test_fantasy_projection_with_little_history(spark, tmp_path, seasons, expected):
     line = {"player_id": "a", "season_type": "REG", "week": 1}
-    weeks = [line | {"season": season, "fantasy_points_ppr": points} for season in seasons for points in (7.5, 1, math.nan)]
+    lines = [line | {"fantasy_points_ppr": points} for points in (7.5, 1, math.nan)]
+    weeks = [line | {"season": season} for season in seasons for line in lines]
     projected = models.fantasy_projection(spark, write_tables(tmp_path, player_stats=weeks))
     assert listed(projected) == [("a", 1, 7.5, expected)]
 
@@ -143,7 +145,8 @@ def test_search_ranks_like_bm25_computed_document_by_document(spark, index_dir):
     def terms(text):
         return re.findall(r"[^\W_]+", text.lower())
 
-    corpus = {row.doc_id: Counter(terms(row.document)) for row in spark.read.parquet(f"{index_dir}/documents").collect()}
+    indexed = spark.read.parquet(f"{index_dir}/documents").collect()
+    corpus = {row.doc_id: Counter(terms(row.document)) for row in indexed}
     holders = Counter(term for counts in corpus.values() for term in counts)
     mean_length = sum(counts.total() for counts in corpus.values()) / len(corpus)
 

@@ -240,4 +240,5 @@ def test_logged_events_update_the_registry_once_and_bad_lines_are_reported(spark
             ("redone", "load", "{}", "ok", 7_200_001, 0, None),
         ]
         errors = ordered(spark.read.parquet(f"{warehouse}/audit/quarantine_run_event"), "reason_code")
-        assert errors == [("invalid_json",), ("invalid_json",), ("missing_field",), ("unknown_event",), ("unknown_run",)]
+        reasons = ["invalid_json", "invalid_json", "missing_field", "unknown_event", "unknown_run"]
+        assert [reason for (reason,) in errors] == reasons

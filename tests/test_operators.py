@@ -22,10 +22,11 @@ SNAPSHOTS = st.lists(st.tuples(st.sampled_from([1, 2, 3, None]), TEXTS, TEXTS),
 @hypothesis_settings(max_examples=12, deadline=None, database=None, derandomize=True)
 @given(existing=SNAPSHOTS, incoming=SNAPSHOTS)
 def test_changes_equal_those_found_pair_by_pair(spark, existing, incoming):
+    pairs = [(old, new) for old in existing for new in incoming if old[0] == new[0]]
     expected = Counter(
         [("inserted", new[0], None, new[1:]) for new in incoming if new[0] not in {old[0] for old in existing}]
         + [("deleted", old[0], old[1:], None) for old in existing if old[0] not in {new[0] for new in incoming}]
-        + [("updated", new[0], old[1:], new[1:]) for old in existing for new in incoming if old[0] == new[0] and old != new]
+        + [("updated", new[0], old[1:], new[1:]) for old, new in pairs if old != new]
     )
     sides = [spark.createDataFrame(rows, "id int, a string, b string") for rows in (incoming, existing)]
 
@@ -125,6 +126,13 @@ def test_replacing_seasons_adds_columns_clears_and_spares_the_rest(spark, wareho
         replace_seasons(delivery.withColumn("name", F.lit(5)), warehouse, [2024])
 
 
+def test_an_unpartitioned_table_is_not_written_into(spark, warehouse):
+    rows = spark.range(3).withColumn("season", F.lit(2024))
+    rows.write.parquet(warehouse)
+    with pytest.raises(ValueError, match="not partitioned"):
+        replace_seasons(rows, warehouse, [2024])
+
+
 def test_a_write_that_fails_leaves_the_season_as_it_was(spark, warehouse):
     rows = spark.range(10).withColumn("season", F.lit(2024))
     replace_seasons(rows, warehouse, [2024])

@@ -35,7 +35,8 @@ def test_accepted_and_quarantined_weeks_are_exactly_the_input(spark, warehouse):
     quarantined = spark.read.parquet(f"{warehouse}/audit/quarantine_player_week")
 
     assert ordered(accepted.unionByName(quarantined.select(*delivered.columns))) == ordered(delivered)
-    assert quarantined.dropna(subset=["reason_code", "source_snapshot", "discovered_at"]).count() == quarantined.count() > 0
+    explained = quarantined.dropna(subset=["reason_code", "source_snapshot", "discovered_at"])
+    assert explained.count() == quarantined.count() > 0
 
 
 def test_the_check_history_keeps_every_run(spark, tmp_path, warehouse):
@@ -83,14 +84,16 @@ def test_a_refresh_rewrites_only_the_seasons_that_changed(spark, tmp_path, wareh
     files = set(Path(warehouse).rglob("*.parquet"))
 
     again = maintenance.refresh_season_totals(spark.read.parquet(f"{tables}/player_stats_reload.parquet"), warehouse, 3)
-    assert ordered(again, "player_id", "season", "source_snapshot_id") == [("a", 2023, 1), ("a", 2024, 1), ("b", 2024, 2)]
+    origins = ordered(again, "player_id", "season", "source_snapshot_id")
+    assert origins == [("a", 2023, 1), ("a", 2024, 1), ("b", 2024, 2)]
     assert set(Path(warehouse).rglob("*.parquet")) == files
 
 
 def test_category_tables_are_typed_and_narrow(spark, tmp_path, warehouse):
     tables = write_tables(tmp_path, player_stats=[week("a", carries=3, rushing_tds=0, attempts=0)])
     view = maintenance.player_category_stats(spark, tables, warehouse)
-    assert listed(view, "stat_category", "stats_json") == [("rushing", '{"carries":3,"rushing_yards":null,"rushing_tds":0}')]
+    figures = '{"carries":3,"rushing_yards":null,"rushing_tds":0}'
+    assert listed(view, "stat_category", "stats_json") == [("rushing", figures)]
     rushing = dict(spark.read.parquet(f"{warehouse}/core/player_week_rushing").dtypes)
     assert rushing["carries"] == "int" and "attempts" not in rushing
 

@@ -62,7 +62,13 @@ def test_joins_are_on_keys_and_force_no_broadcast(spark, capsys, job):
 
 @pytest.mark.parametrize(
     "job",
-    [games.play_preview, games.team_recent_games, teams.roster_preview, players.season_leaders, operations.table_freshness],
+    [
+        games.play_preview,
+        games.team_recent_games,
+        teams.roster_preview,
+        players.season_leaders,
+        operations.table_freshness,
+    ],
 )
 def test_rank_limits_apply_before_the_shuffle(spark, capsys, job):
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan_of(job(spark, SMALL_SAMPLE), capsys))
@@ -71,10 +77,12 @@ def test_rank_limits_apply_before_the_shuffle(spark, capsys, job):
 def test_filters_and_column_lists_reach_the_scan(spark, capsys):
     assert "GreaterThanOrEqual(season,2011)" in plan_of(maintenance.season_slice(spark, SMALL_SAMPLE), capsys)
     assert "EqualTo(recent_team,GUEST)" in plan_of(players.player_search(spark, SMALL_SAMPLE), capsys)
-    assert "struct<game_id:string,posteam:string,epa:double>" in plan_of(games.game_team_epa(spark, SMALL_SAMPLE), capsys)
+    three_columns = "struct<game_id:string,posteam:string,epa:double>"
+    assert three_columns in plan_of(games.game_team_epa(spark, SMALL_SAMPLE), capsys)
 
     page = plan_of(pages.player_detail(spark, SMALL_SAMPLE, "P1"), capsys)
-    assert all("EqualTo(player_id,P1)" in scan for scan in re.findall("FileScan.*", page) if "teams.parquet" not in scan)
+    player_scans = [scan for scan in re.findall("FileScan.*", page) if "teams.parquet" not in scan]
+    assert player_scans and all("EqualTo(player_id,P1)" in scan for scan in player_scans)
 
 
 @pytest.mark.parametrize("job", [games.game_results, games.game_box_score])
