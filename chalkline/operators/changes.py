@@ -76,18 +76,20 @@ def count_changes(
     those within each version, and both numbers follow from counts.
     """
     new, old = F.col("new"), F.col("old")
+    # Billions of unchanged copies have more pairs than a bigint holds, though none of them differ.
+    pairs = new.cast("decimal(18,0)") * old.cast("decimal(18,0)")
     per_key = (
         _keyed_versions(incoming, existing, keys, compared)
         .groupBy("_key", "_digest")
         .agg(F.count_if("_is_incoming").alias("new"), F.count_if(~F.col("_is_incoming")).alias("old"))
         .groupBy("_key")
-        .agg(F.sum(new).alias("new"), F.sum(old).alias("old"), F.sum(new * old).alias("equal_pairs"))
+        .agg(F.sum(new).alias("new"), F.sum(old).alias("old"), F.sum(pairs).alias("equal_pairs"))
     )
     return per_key.agg(
         F.sum(new).alias("incoming_rows"),
         F.sum(old).alias("existing_rows"),
         F.sum(F.when(old == 0, new)).alias("inserted"),
-        F.sum(new * old - F.col("equal_pairs")).alias("updated"),
+        F.sum(pairs - F.col("equal_pairs")).cast("bigint").alias("updated"),
         F.sum(F.when(new == 0, old)).alias("deleted"),
         F.count_if(new > 1).alias("duplicate_keys"),
     ).fillna(0)
@@ -176,6 +178,7 @@ def inserted_player_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
     existing = spark.read.parquet(f"{data_dir}/player_stats.parquet")
     incoming = spark.read.parquet(f"{data_dir}/player_stats_reload.parquet")
 
+    # Spark splits a hot join key only if both sides come straight from a shuffle, hence the rebalance.
     known = existing.select(*PLAYER_WEEK_KEY).distinct().hint("rebalance")
     return incoming.join(known, [incoming[key].eqNullSafe(known[key]) for key in PLAYER_WEEK_KEY], "left_anti")
 

@@ -7,23 +7,36 @@ and pass the answer to ``with_preceding``, which gives the same result either wa
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chalkline.scratch import ensure_checkpoint_dir
 
 HOT_GROUP_SETTING = "spark.chalkline.hotGroupRows"
-DEFAULT_HOT_GROUP_ROWS = 20_000
+MIN_HOT_GROUP_ROWS = 20_000
+
+
+def _shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle starts with, before adaptive execution merges small ones."""
+    configured = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(configured or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def has_hot_group(rows: DataFrame, *keys: str) -> bool:
     """Whether any group is too large to leave to one task; one pre-aggregated pass over the keys.
 
+    A group is hot if it has more rows than a task's fair share of them all, and more than
+    ``MIN_HOT_GROUP_ROWS``. The session setting ``HOT_GROUP_SETTING`` names a fixed limit instead.
+
     The answer also holds for anything filtered or aggregated from ``rows``, so measure the stored
     table rather than an expensive result derived from it.
     """
-    limit = int(rows.sparkSession.conf.get(HOT_GROUP_SETTING, str(DEFAULT_HOT_GROUP_ROWS)))
-    return not rows.groupBy(*keys).count().where(F.col("count") > limit).isEmpty()
+    spark = rows.sparkSession
+    largest, total = rows.groupBy(*keys).count().agg(F.max("count"), F.sum("count")).first()
+    if not total:
+        return False
+    fair_share = max(MIN_HOT_GROUP_ROWS, total // _shuffle_partitions(spark))
+    return largest > int(spark.conf.get(HOT_GROUP_SETTING, str(fair_share)))
 
 
 def with_preceding(
@@ -70,7 +83,7 @@ def _scan_in_slices(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], summaries: Sequence[tuple]
 ) -> DataFrame:
     ensure_checkpoint_dir(rows.sparkSession)
-    slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slices = _shuffle_partitions(rows.sparkSession)
 
     # Sorting by the partition that a row came from lets a cut fall between identical rows, and unlike a
     # random salt it is the same when a task is retried. The second repartition moves no row to another

@@ -3,7 +3,8 @@
 Both operations use dynamic partition overwrite. Spark writes the new files beside the table and swaps
 them in only when every task has succeeded, so lost executors and failed jobs leave the stored rows as
 they were, and partitions that are not concerned are never rewritten. Plain Parquet has no
-transactions: a table takes one writer at a time.
+transactions, though: the swap itself is a delete and a rename per partition, and a table takes one
+writer at a time.
 """
 
 from collections.abc import Sequence

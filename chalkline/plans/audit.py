@@ -164,10 +164,10 @@ def log_source_files(
 
     # Spark's own listing names the files that its readers will see, and packs them into tasks by size.
     listing = spark.read.format("binaryFile").load(path, pathGlobFilter=pattern)
-    base = arrow_location(path, spark)[1]
+    _, base, url = arrow_location(path, spark)
     files = listing.select(
         F.col("path").alias("url"),
-        F.substr("path", F.instr("path", base) + len(base) + 1).alias("local_path"),
+        F.substr("path", F.lit(len(url) + 2)).alias("local_path"),
         _in_utc(F.col("modificationTime")).alias("retrieved_at"),
         F.col("length").alias("size_bytes"),
     )

@@ -20,6 +20,9 @@ from chalkline.reports.players import totals_by_season
 from chalkline.scratch import ensure_checkpoint_dir, scratch_folder
 from chalkline.sources.datasets import CORE_DATASETS, PLAYER_WEEKS, TABLE_STATS, conform, find_dataset, table_exists
 
+# The current season twice, which must equal once, and then one that a later delivery no longer has.
+DRY_RUN_SEASONS = (2024, 2024, 2010)
+
 # The figures of each kind of play, in the order in which the uniform view lists them.
 STAT_CATEGORIES = {
     "passing": ("attempts", "completions", "passing_yards", "passing_tds", "interceptions", "sacks"),
@@ -62,21 +65,23 @@ def publish_snapshot(spark: SparkSession, data_dir: str, warehouse: str | None =
 
 
 def publish_season(
-    spark: SparkSession, data_dir: str, warehouse: str | None = None, seasons: Sequence[int] = (2024, 2024, 2010)
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, seasons: Sequence[int] | None = None
 ) -> DataFrame:
     """Replace ``seasons`` of ``core.pbp``, one after the other, from the later delivery of plays.
 
     If there is no table yet, the first delivery creates it. Other seasons are not rewritten, and read a
-    newly delivered column as null. By default the current season is published twice, which equals once,
-    and then one that the delivery lacks, which clears it.
+    newly delivered column as null. A season that the delivery lacks is cleared, so only a dry run may
+    leave ``seasons`` to default to ``DRY_RUN_SEASONS``.
     """
+    if warehouse and not seasons:
+        raise ValueError("name the seasons to replace in this warehouse")
     table = f"{warehouse or scratch_folder(spark, 'warehouse')}/core/pbp"
     if not table_exists(spark, table):
         history = spark.read.parquet(f"{data_dir}/pbp.parquet")
         history.hint("rebalance", "season").write.partitionBy("season").mode("append").parquet(table)
 
     delivery = spark.read.parquet(f"{data_dir}/pbp_reload.parquet")
-    for season in seasons:
+    for season in seasons or DRY_RUN_SEASONS:
         replace_seasons(delivery, table, [season])
 
     stored = spark.read.option("mergeSchema", True).parquet(table)

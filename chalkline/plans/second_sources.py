@@ -2,6 +2,9 @@
 
 The primary feeds always have the last word. A second source confirms or enriches them, and whatever
 contradicts them or cannot be matched goes to a quarantine with its reason.
+
+Lookup tables grow with the data, so none is broadcast by decree. Those that were just grouped by their
+join key get a rebalance hint, because Spark only splits a hot key if both sides come from a shuffle.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window

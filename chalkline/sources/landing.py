@@ -84,13 +84,16 @@ TEXT_FORMATS = {
 # Listing and hashing
 
 
-def arrow_location(path: str, spark: SparkSession) -> tuple[fs.FileSystem, str]:
-    """The Arrow file system on which Spark would look for ``path``, and the path within it."""
+def arrow_location(path: str, spark: SparkSession) -> tuple[fs.FileSystem, str, str]:
+    """Where Spark would look for ``path``: the Arrow file system, the path within it, and Spark's full name."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    uri = location.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(location).toUri()
+    qualified = location.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(location)
+    uri = qualified.toUri()
     if uri.getScheme() == "file":
-        return fs.LocalFileSystem(), uri.getPath()
-    return fs.FileSystem.from_uri(re.sub(r"^s3a:", "s3:", uri.toASCIIString()))
+        file_system, base = fs.LocalFileSystem(), uri.getPath()
+    else:
+        file_system, base = fs.FileSystem.from_uri(re.sub(r"^s3a:", "s3:", uri.toASCIIString()))
+    return file_system, base, qualified.toString()
 
 
 def list_files(spark: SparkSession, root: str) -> DataFrame:
@@ -100,7 +103,7 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
     dataset that holds most of the files does not end up in one task.
     """
     ensure_checkpoint_dir(spark)
-    file_system, base = arrow_location(root, spark)
+    file_system, base, _ = arrow_location(root, spark)
 
     def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -131,7 +134,7 @@ def hash_files(listing: DataFrame, root: str, keep_bytes: int = 0) -> DataFrame:
 
     Files are read in blocks, so their size does not matter. They are read by the tasks of ``listing``.
     """
-    file_system, base = arrow_location(root, listing.sparkSession)
+    file_system, base, _ = arrow_location(root, listing.sparkSession)
     files_per_batch = max(1, (32 << 20) // max(1, keep_bytes))
 
     def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -104,11 +104,15 @@ def test_identical_rows_are_numbered_across_tasks(spark):
     assert numbered.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] <= 20_000
 
 
-def test_hot_groups_are_measured_against_the_setting(spark, settings):
-    rows = spark.createDataFrame([(None,), (None,), ("a",)], "key string")
-    assert not has_hot_group(rows, "key")
+def test_a_group_is_hot_above_a_fair_share_or_above_the_setting(spark, settings):
+    rows = spark.range(400_000)
+    assert not has_hot_group(rows.withColumn("key", F.col("id") % 10), "key")
+    assert has_hot_group(rows.withColumn("key", F.when(F.col("id") % 3 > 0, F.col("id"))), "key")
+
+    few = spark.createDataFrame([(None,), (None,), ("a",)], "key string")
+    assert not has_hot_group(few, "key")
     settings({HOT_GROUP_SETTING: "1"})
-    assert has_hot_group(rows, "key")
+    assert has_hot_group(few, "key")
 
 
 def test_replacing_seasons_adds_columns_clears_and_spares_the_rest(spark, warehouse):

@@ -4,6 +4,8 @@ import json
 from datetime import date, datetime
 from pathlib import Path
 
+import pytest
+
 from chalkline.plans import maintenance, quality, second_sources
 from chalkline.plans.audit import current_runs
 from chalkline.reports.plays import plays_per_season
@@ -100,7 +102,10 @@ def test_category_tables_are_typed_and_narrow(spark, tmp_path, warehouse):
 
 def test_reports_run_on_an_export_of_the_warehouse(spark, tmp_path, warehouse):
     plays = [{"game_id": "g", "play_id": 1, "season": season} for season in (2015, 2023)]
-    maintenance.publish_season(spark, write_tables(tmp_path / "delivered", pbp=plays), warehouse)
+    delivered = write_tables(tmp_path / "delivered", pbp=plays)
+    with pytest.raises(ValueError, match="name the seasons"):
+        maintenance.publish_season(spark, delivered, warehouse)
+    maintenance.publish_season(spark, delivered, warehouse, seasons=[2024])
     assert maintenance.export_tables(spark, warehouse, f"{tmp_path}/export", season_min=2020) == ["pbp", "ingest_runs"]
     assert listed(plays_per_season(spark, f"{tmp_path}/export")) == [(2023, 1)]
 
