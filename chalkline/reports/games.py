@@ -52,10 +52,13 @@ def with_outcome(games: DataFrame) -> DataFrame:
     )
 
 
-def describe_games(games: DataFrame, teams: DataFrame) -> DataFrame:
-    """The games with their outcome and the names of both sides. An unlisted code names itself."""
+def describe_games(games: DataFrame, teams: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The games with their outcome and the names of both sides, after any further columns to ``keep``.
+
+    An unlisted code names itself.
+    """
     names = names_by_code(teams)
-    named = with_outcome(games.select(*GAME_COLUMNS))
+    named = with_outcome(games.select(*keep, *GAME_COLUMNS))
     for side in ("home_team", "away_team"):
         named = named.join(names.toDF(side, f"{side}_name"), side, "left")
         named = named.withColumn(f"{side}_name", F.coalesce(f"{side}_name", side, F.lit("")))
@@ -65,6 +68,7 @@ def describe_games(games: DataFrame, teams: DataFrame) -> DataFrame:
         winner == F.col("away_team"), F.col("away_team_name")
     )
     return named.select(
+        *keep,
         *GAME_COLUMNS,
         "home_team_name",
         "away_team_name",

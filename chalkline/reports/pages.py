@@ -30,7 +30,6 @@ from chalkline.reports.games import (
     spotlight_by_side,
     summarize_seasons,
     summarize_weeks,
-    with_outcome,
 )
 from chalkline.reports.players import (
     assemble_profiles,
@@ -111,6 +110,7 @@ def dashboard_page(spark: SparkSession, warehouse: str) -> dict[str, DataFrame]:
     expected = catalog.EXPECTED_DATASETS
     missing = [dataset.label for dataset in expected if not set(dataset.tables) & set(names)]
     latest_success = F.min(F.when(F.col("outcome") == "ok", F.struct("rank", "run_id", "started_at")))
+    # The sections are stacked, each in columns of its own, so that one aggregation sums them all up.
     summary = (
         tables.select(F.col("fqn").alias("table"), "row_count")
         .unionByName(runs, allowMissingColumns=True)
@@ -203,7 +203,7 @@ def team_sections(
         "directory": build_directory(teams, games, members),
         "totals": all_time_totals(known, games, team_weeks),
         "seasons": record_by_season(games),
-        "recent_games": with_outcome(latest_games_by_team(games)),
+        "recent_games": describe_games(latest_games_by_team(games), teams, keep=["team_code", "rank"]),
         "weekly_log": weekly_log.join(known.hint("rebalance"), "team_code", "left_semi"),
         "roster": roster,
         "positions": count_positions(roster),
@@ -340,6 +340,9 @@ def game_sections(
     """The sections of every game's page, or of one game's. Plays are shown even for an unscheduled game."""
     if game_id is not None:
         games, plays = games.where(F.col("game_id") == game_id), plays.where(F.col("game_id") == game_id)
+        # Knowing the one game's week lets the scan skip the weekly rows of all others.
+        season, week = one_row_per_game(games).select("season", "week").first() or (None, None)
+        player_weeks = player_weeks.where((F.col("season") == season) & (F.col("week") == week))
     box_scores = best_lines(games, player_weeks)
     return {
         "game": describe_games(one_row_per_game(games), teams),

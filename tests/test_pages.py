@@ -74,6 +74,7 @@ def test_team_page_without_rosters_or_team_weeks(spark, league):
     assert listed(page["seasons"]) == [("OAK", 2024, 2, 1, 0, 30, 3), ("OAK", 2023, 1, 0, 0, 13, 13)]
     recent = listed(page["recent_games"], "matchup", "score_display", "winner_team")
     assert recent == [("ASH @ OAK", "", None), ("OAK @ ELM", "30 - 3", "OAK"), ("ELM @ OAK", "13 - 13", None)]
+    assert listed(page["recent_games"], "away_team_name") == [("ASH",), ("Northern Oaks",), ("River Elms",)]
     assert listed(page["leaders"], "metric", "value") == [("fantasy_points_ppr", 18.2), ("rushing_yards", 120.0)]
     assert all(section.isEmpty() for section in pages.team_page(spark, league, "nobody").values())
 
