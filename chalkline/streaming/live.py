@@ -37,19 +37,26 @@ def stream_scoring_events(
     """Append each scoring event to ``core.live_scoring_event`` once, however often its play is sent."""
     plays = spark.readStream.schema(PLAY_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(arrivals_dir)
 
+    # Unlike dropDuplicates, an aggregation merges the copies of a play before the shuffle. In a stream the
+    # current time is that of the batch, so an event is new if it has only ever been seen at one time.
     events = (
-        plays.withColumns(scoring_columns(plays.columns))
+        plays.withColumns({**scoring_columns(plays.columns), "seen_at": F.current_timestamp()})
         .where(F.col("scoring_type").isNotNull())
-        .select("game_id", "play_id", "scoring_type", "scoring_team", "points")
-        .dropDuplicates()
+        .groupBy("game_id", "play_id", "scoring_type", "scoring_team", "points")
+        .agg((F.min("seen_at") == F.max("seen_at")).alias("is_new"))
     )
 
-    # The file sink logs the files of each batch, so readers never see those of a batch that failed.
+    # Each batch adds a folder of its own, so one that is replayed after a crash only replaces itself.
+    def append(seen_events: DataFrame, batch_id: int) -> None:
+        new_events = seen_events.where(F.col("is_new")).drop("is_new")
+        new_events.write.mode("overwrite").parquet(f"{warehouse}/core/live_scoring_event/batch_id={batch_id}")
+
     return (
-        events.writeStream.format("parquet")
+        events.writeStream.outputMode("update")
+        .foreachBatch(append)
         .option("checkpointLocation", f"{warehouse}/_checkpoints/live_scoring_event")
-        .trigger(**{"processingTime": interval} if interval else {"availableNow": True})
-        .start(f"{warehouse}/core/live_scoring_event")
+        .trigger(processingTime=interval, availableNow=None if interval else True)
+        .start()
     )
 
 
@@ -96,7 +103,7 @@ def stream_scoreboard(
         scoreboard.writeStream.outputMode("update")
         .foreachBatch(store)
         .option("checkpointLocation", f"{warehouse}/_checkpoints/live_scoreboard")
-        .trigger(**{"processingTime": interval} if interval else {"availableNow": True})
+        .trigger(processingTime=interval, availableNow=None if interval else True)
         .start()
     )
 
@@ -131,7 +138,7 @@ def stream_run_health(
         health.writeStream.outputMode("update")
         .foreachBatch(store)
         .option("checkpointLocation", f"{warehouse}/_checkpoints/run_health")
-        .trigger(**{"processingTime": interval} if interval else {"availableNow": True})
+        .trigger(processingTime=interval, availableNow=None if interval else True)
         .start()
     )
 
@@ -150,9 +157,10 @@ def stream_source_file_log(
     fetched = landed.dropna(subset=["run_id", "source", "dataset", "url"])
     entries = describe_landed_files(fetched).dropDuplicates(["local_path"])
 
+    # The file sink logs the files of each batch, so readers never see those of a batch that failed.
     return (
         entries.writeStream.format("parquet")
         .option("checkpointLocation", f"{warehouse}/_checkpoints/live_source_file")
-        .trigger(**{"processingTime": interval} if interval else {"availableNow": True})
+        .trigger(processingTime=interval, availableNow=None if interval else True)
         .start(f"{warehouse}/audit/live_source_file")
     )

@@ -39,7 +39,7 @@ def test_scoring_events_are_stored_once(spark, tmp_path):
     deliveries.append([nameless, touchdown | {"td_team": "ELM"}, play(1, field_goal_result="made", posteam="ELM")])
     warehouse = run_with_a_crash(spark, tmp_path, live.stream_scoring_events, "pbp", deliveries)
 
-    assert ordered(spark.read.parquet(f"{warehouse}/core/live_scoring_event")) == [
+    assert ordered(spark.read.parquet(f"{warehouse}/core/live_scoring_event").drop("batch_id")) == [
         ("g", 1, "FG", "ELM", 3),
         ("g", 5, "TD", "ELM", 6),
         ("g", 5, "TD", "OAK", 6),
@@ -86,3 +86,14 @@ def test_each_fetched_file_is_logged_once(spark, tmp_path):
     same, empty = hashlib.sha256(b"same").hexdigest(), hashlib.sha256(b"").hexdigest()
     assert ordered(log, "local_path", "size_bytes", "sha256") == [("a", 4, same), ("b", 4, same), ("c", 0, empty)]
     assert log.select("file_id").dropna().distinct().count() == 3
+
+
+def test_with_an_interval_a_stream_keeps_running(spark, tmp_path, warehouse):
+    write_table(f"{tmp_path}/arrivals/0.parquet", "pbp", [play(1, touchdown=1)])
+    query = live.stream_scoring_events(spark, f"{tmp_path}/arrivals", warehouse, interval="1 second")
+    try:
+        query.processAllAvailable()
+        assert query.isActive
+    finally:
+        query.stop()
+    assert spark.read.parquet(f"{warehouse}/core/live_scoring_event").count() == 1
