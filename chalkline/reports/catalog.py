@@ -75,6 +75,11 @@ def open_tables(spark: SparkSession, warehouse: str, names: Iterable[str]) -> di
 def measure_tables(spark: SparkSession, tables: Mapping[str, DataFrame | None]) -> DataFrame:
     """One row per table of ``open_tables``: its names, ``row_count`` (null if unreadable) and ``columns``."""
     column_list = "array<struct<column_name: string, data_type: string, is_nullable: boolean>>"
+    if not tables:
+        names = "fqn string, table_schema string, table_name string"
+        sizes = "row_count bigint, column_count int, schema_tables int"
+        return spark.createDataFrame([], f"{names}, {sizes}, columns {column_list}")
+
     measured = []
     for fqn, table in tables.items():
         fields = [] if table is None else table.schema.fields
@@ -96,8 +101,6 @@ def measure_tables(spark: SparkSession, tables: Mapping[str, DataFrame | None])
                 columns.cast(column_list).alias("columns"),
             )
         )
-    if not measured:
-        return measure_tables(spark, {".": None}).limit(0)
     return reduce(DataFrame.unionByName, measured)
 
 

@@ -2,6 +2,7 @@
 
 from collections import Counter
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from hypothesis import given
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from chalkline.operators.changes import count_changes, list_changes
 from chalkline.operators.ordered import HOT_GROUP_SETTING, has_hot_group, with_preceding
 from chalkline.operators.publishing import ColumnTypeChanged, replace_seasons, upsert
+from chalkline.scratch import scratch_folder
 from tests.tables import ordered
 
 TEXTS = st.sampled_from(["x", "", "<NULL>", None])
@@ -153,3 +155,12 @@ def test_upsert_matches_null_keys_and_can_be_repeated(spark, warehouse):
     for _ in range(2):
         upsert(spark.createDataFrame([("a", 7, 2024), (None, 8, None)], schema), warehouse, ["season", "id"], "season")
         assert ordered(spark.read.parquet(warehouse), "value") == [(3,), (5,), (6,), (7,), (8,)]
+
+
+def test_working_space_lies_in_the_shared_folder_and_is_never_local_on_a_cluster(spark):
+    assert scratch_folder(spark, "step").startswith(f"file:{spark.conf.get('spark.checkpoint.dir')}/")
+
+    on_cluster = Mock(**{"conf.get.return_value": None})
+    on_cluster.sparkContext = Mock(master="yarn", **{"getCheckpointDir.return_value": None})
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_folder(on_cluster, "step")
