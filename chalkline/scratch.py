@@ -1,10 +1,14 @@
 """Working space that every executor can reach and that outlives any one of them."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Make ``DataFrame.checkpoint`` usable and return this application's folder for it.
@@ -15,7 +19,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         shared = spark.conf.get("spark.checkpoint.dir", None)
-        if not shared and not context.master.startswith("local"):
+        if not shared and context.master.split("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="chalkline-"))
     return context.getCheckpointDir()
@@ -24,3 +28,25 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """The path of a shared folder that nothing has used yet."""
     return f"{ensure_checkpoint_dir(spark)}/{purpose}-{uuid4().hex}"
+
+
+@contextmanager
+def working_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new shared folder for the intermediate tables of one job, removed when the block ends.
+
+    A step that has written its table never needs its shuffle files again, so within the block Spark
+    frees them at once rather than at some later garbage collection. The job's disk use is then that of
+    its largest step, not the sum of all. Whatever is to outlive the block must be checkpointed or
+    written elsewhere.
+    """
+    folder = scratch_folder(spark, purpose)
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    store = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    store.mkdirs(path)
+    cleanup_before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield folder
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, cleanup_before)
+        store.delete(path, True)
