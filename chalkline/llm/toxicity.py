@@ -24,12 +24,16 @@ SENTENCE = re.compile(r"[^\s.!?][^.!?\n]*[.!?]*")
 WORD = re.compile(r"\w+")
 
 # A word's cues are its beginnings of these lengths and the whole of it, so inflected forms share evidence.
-STEM_LENGTHS = range(3, 8)
+STEM_LENGTHS = range(3, 10)
 WORD_END = "$"
 
 # The log-odds from which a sentence starts. The cues must add about as much to make it an even bet.
 SENTENCE_BIAS = -5.0
 
+# The values that training chooses among. Alone, these weights give a sentence a score of 0 to 0.95.
+WEIGHT_LEVELS = (0.0, 3.0, 4.0, 4.5, 4.9, 5.5, 6.5, 8.0)
+LEAK_LEVELS = np.geomspace(1e-4, 0.3, 20)
+
 
 class ToxicityModel(NamedTuple):
     weights: dict[str, float]
@@ -37,10 +41,10 @@ class ToxicityModel(NamedTuple):
 
 
 def word_cues(word: str) -> set[str]:
-    return {word[:length] for length in STEM_LENGTHS if length <= len(word)} | {word + WORD_END}
+    return {word[:length] for length in STEM_LENGTHS if length < len(word)} | {word + WORD_END}
 
 
-def _sentence_reader(known: Collection[str]) -> Callable[[str | None], list[tuple[int, int, set[str]]]]:
+def _sentence_reader(known: Collection[str]) -> Callable[[str | None], list[tuple[int, int, list[str]]]]:
     """A function that gives the start, end and cues of each sentence of a text that has a ``known`` cue."""
     beginnings = {cue.removesuffix(WORD_END)[: STEM_LENGTHS[0]] for cue in known}
     # Few words begin like a cue, and the pattern passes over the others much faster than Python would.
@@ -51,10 +55,10 @@ def _sentence_reader(known: Collection[str]) -> Callable[[str | None], list[tupl
     def known_cues(word: str) -> list[str]:
         return [cue for cue in word_cues(word) if cue in known]
 
-    def cues_in(text: str) -> set[str]:
-        return {cue for word in suspect.findall(text.casefold()) for cue in known_cues(word)}
+    def cues_in(text: str) -> list[str]:
+        return [cue for word in set(suspect.findall(text.casefold())) for cue in known_cues(word)]
 
-    def read(text: str | None) -> list[tuple[int, int, set[str]]]:
+    def read(text: str | None) -> list[tuple[int, int, list[str]]]:
         if not text or not cues_in(text):
             return []
         return [(*sentence.span(), cues) for sentence in SENTENCE.finditer(text) if (cues := cues_in(sentence[0]))]
@@ -67,44 +71,64 @@ def _hazard(evidence: np.ndarray) -> np.ndarray:
     return np.logaddexp(0, SENTENCE_BIAS + evidence) - np.logaddexp(0, SENTENCE_BIAS)
 
 
-def _fit_noisy_or(bags: pa.Table, start: np.ndarray, penalty: float, steps: int = 300) -> tuple[np.ndarray, float]:
-    """The cue weights and the leak that make the labels of ``bags`` likeliest, by projected Adam steps.
+def _fit_noisy_or(bags: pa.Table, cues: int, penalty: float) -> tuple[np.ndarray, float]:
+    """The cue weights and the leak that make the labels of ``bags`` likeliest, by greedy coordinate descent.
 
-    A toxic document needs only one sentence to explain it, so the gradient flows to the sentences that look
-    worst already, and the cues of its harmless sentences fade. The penalty is concave: it prefers one
-    strong cue to many weak ones that happen to occur in the same documents.
+    Each step tries every one of ``WEIGHT_LEVELS`` for every cue and makes the one best change. A cue must gain
+    ``penalty`` in log-likelihood to be taken up, which keeps out those that fall in toxic documents by chance.
     """
     sentences = pc.list_flatten(bags["sentences"])
     bag_of_sentence = pc.list_parent_indices(bags["sentences"]).to_numpy()
-    sentence_of_entry = pc.list_parent_indices(sentences).to_numpy()
-    cue_of_entry = pc.list_flatten(sentences).to_numpy()
     is_toxic, stands_for = bags["toxic"].to_numpy(), bags["stands_for"].to_numpy()
     stands_for = stands_for / stands_for.mean()
 
-    # The last parameter is the logarithm of the leak's hazard.
-    parameters = np.append(start, -4.0)
-    momentum, spread = np.zeros_like(parameters), np.zeros_like(parameters)
-    for step in range(1, steps + 1):
-        weights, leak = parameters[:-1], np.exp(parameters[-1])
-        evidence = np.bincount(sentence_of_entry, weights[cue_of_entry], len(sentences))
-        hazard = leak + np.bincount(bag_of_sentence, _hazard(evidence), len(bags))
-
-        # The loss is the hazard of a clean document, and -log(1 - exp(-hazard)) of a toxic one.
-        by_bag = stands_for * np.where(is_toxic, np.exp(-hazard) / np.expm1(-hazard), 1.0)
-        by_sentence = by_bag[bag_of_sentence] / (1 + np.exp(-SENTENCE_BIAS - evidence))
-        by_cue = np.bincount(cue_of_entry, by_sentence[sentence_of_entry], len(weights))
-        gradient = np.append(by_cue + penalty / (1 + weights), by_bag.sum() * leak)
-
-        momentum += 0.2 * (gradient - momentum)
-        spread += 0.05 * (gradient**2 - spread)
-        direction = momentum / (1 - 0.8**step) / (np.sqrt(spread / (1 - 0.95**step)) + 1e-9)
-        parameters -= 0.25 * (1 - step / (steps + 1)) * direction
-        parameters = np.append(parameters[:-1].clip(0), parameters[-1].clip(-12, -1))
-    return parameters[:-1], float(-np.expm1(-np.exp(parameters[-1])))
+    # An entry is a cue in a sentence, so many times. A pair is a cue in a document.
+    occurrences = pc.list_flatten(sentences).to_numpy() * len(sentences) + pc.list_parent_indices(sentences).to_numpy()
+    entries, times = np.unique(occurrences, return_counts=True)
+    entry_cue, entry_sentence = np.divmod(entries, len(sentences))
+    pairs, entry_pair = np.unique(entry_cue * len(bags) + bag_of_sentence[entry_sentence], return_inverse=True)
+    pair_cue, pair_bag = np.divmod(pairs, len(bags))
+
+    def loss(hazard: np.ndarray, bag: np.ndarray | slice = slice(None)) -> np.ndarray:
+        return stands_for[bag] * np.where(is_toxic[bag], -np.log(-np.expm1(-hazard)), hazard)
+
+    def best_change(weights: np.ndarray, times: np.ndarray) -> tuple[int | None, float, float]:
+        """The cue to change, if any gains by it, with its new weight; and the likeliest leak before that."""
+        evidence = np.bincount(entry_sentence, weights[entry_cue] * times, len(sentences))
+        hazard = np.bincount(bag_of_sentence, _hazard(evidence), len(bags))
+        leak = min(LEAK_LEVELS, key=lambda level: loss(hazard - np.log1p(-level)).sum())
+        pair_hazard = hazard[pair_bag] - np.log1p(-leak)
+        entry_hazard, pair_loss = _hazard(evidence)[entry_sentence], loss(pair_hazard, pair_bag)
+
+        gains = np.zeros((len(WEIGHT_LEVELS), cues))
+        for at, level in enumerate(WEIGHT_LEVELS):
+            added = _hazard(evidence[entry_sentence] + (level - weights[entry_cue]) * times) - entry_hazard
+            saved = pair_loss - loss(pair_hazard + np.bincount(entry_pair, added), pair_bag)
+            gains[at] = np.bincount(pair_cue, saved, cues) - penalty * (weights == 0)
+        if gains.max(initial=0) < 0.1:
+            return None, 0.0, leak
+        at, cue = np.unravel_index(gains.argmax(), gains.shape)
+        return cue, WEIGHT_LEVELS[at], leak
+
+    # Insults come in company, so a few of them explain nearly all toxic documents, and the others would never
+    # be learned. At first each cue is therefore fitted alone, on the sentences that no better cue has claimed.
+    weights, is_claimed = np.zeros(cues), np.zeros(len(sentences), bool)
+    while True:
+        cue, weight, _ = best_change(np.zeros(cues), times * ~is_claimed[entry_sentence])
+        if cue is None:
+            break
+        weights[cue], is_claimed[entry_sentence[entry_cue == cue]] = weight, True
+
+    # Then they are fitted together, which also brings out rare cues in the documents that remain unexplained.
+    while True:
+        cue, weight, leak = best_change(weights, times)
+        if cue is None:
+            return weights, float(leak)
+        weights[cue] = weight
 
 
 def train_toxicity_model(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 10_000, max_cues: int = 2000, penalty: float = 2.0
+    docs: DataFrame, labels: DataFrame, max_examples: int = 10_000, max_cues: int = 2000, penalty: float = 8.0
 ) -> ToxicityModel:
     """Learn from at most ``max_examples`` documents that ``labels`` (``doc_id``, ``toxic`` 0 or 1) covers.
 
@@ -141,11 +165,12 @@ def train_toxicity_model(
             return pa.array(words, pa.list_(pa.string()))
 
         def cues_of(word: Column) -> Column:
-            stems = [F.when(F.length(word) >= length, F.left(word, F.lit(length))) for length in STEM_LENGTHS]
+            stems = [F.when(F.length(word) > length, F.left(word, F.lit(length))) for length in STEM_LENGTHS]
             return F.array(*stems, F.concat(word, F.lit(WORD_END)))
 
         # A cue's merit is how much likelier the labels of its documents are under their own share of toxic
         # ones than under the sample's. Toxic documents must also have it at least three times as often.
+        # Of cues that the sample cannot tell apart the longest comes first, as it claims the least.
         hits, misses, base = F.col("hits"), F.col("misses"), toxic_examples / examples
         share = (hits + base) / (hits + misses + 1)
         merit = hits * F.log(share / base) + misses * F.log((1 - share) / (1 - base))
@@ -156,8 +181,8 @@ def train_toxicity_model(
             .groupBy("cue")
             .agg(F.count_if(toxic).alias("hits"), F.count_if(~toxic).alias("misses"))
             .where((hits >= 2) & (hits * (1 - base) >= 3 * misses * base))
-            .select("cue", merit.alias("merit"), share.alias("share"))
-            .orderBy(F.desc("merit"), "cue")
+            .select("cue", merit.alias("merit"))
+            .orderBy(F.desc("merit"), F.length("cue").desc(), "cue")
             .take(max_cues)
         )
         number_of = {row.cue: number for number, row in enumerate(candidates)}
@@ -170,9 +195,8 @@ def train_toxicity_model(
 
         bags = sample.select("doc_id", toxic, "stands_for", numbered_sentences("text").alias("sentences")).toArrow()
 
-    start = np.array([row.share * row.merit / (row.merit + 10) for row in candidates], float)
-    weights, leak = _fit_noisy_or(bags.sort_by("doc_id").combine_chunks(), start, penalty)
-    return ToxicityModel({cue: float(weight) for cue, weight in zip(number_of, weights) if weight > 0.05}, leak)
+    weights, leak = _fit_noisy_or(bags.sort_by("doc_id").combine_chunks(), len(number_of), penalty)
+    return ToxicityModel({cue: float(weight) for cue, weight in zip(number_of, weights) if weight}, leak)
 
 
 def toxicity_verdict(text: Column, model: ToxicityModel) -> Column:
@@ -186,7 +210,7 @@ def toxicity_verdict(text: Column, model: ToxicityModel) -> Column:
     span_type = pa.struct([("start", pa.int32()), ("end", pa.int32()), ("score", pa.float64())])
     verdict_type = pa.struct([("score", pa.float64()), ("offending", pa.list_(span_type))])
 
-    def judge(sentences: list[tuple[int, int, set[str]]]) -> tuple[float, list[tuple]]:
+    def judge(sentences: list[tuple[int, int, list[str]]]) -> tuple[float, list[tuple]]:
         if not sentences:
             return leak, []
         hazards = _hazard(np.array([math.fsum(map(weights.get, cues)) for _, _, cues in sentences]))
