@@ -60,6 +60,11 @@ def is_day_in_season() -> Column:
     return month.between(8, 14)
 
 
+def weeks_back() -> Column:
+    """A value that rises from the newest ``season`` and ``week`` to the oldest, and is highest for nulls."""
+    return F.struct(F.isnull("season"), -F.col("season"), F.isnull("week"), -F.col("week"))
+
+
 def metric_totals(player_weeks: DataFrame, suffix: str = "") -> list[Column]:
     """Aggregates that sum each of ``METRICS``, named after it plus ``suffix``.
 

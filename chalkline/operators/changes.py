@@ -6,9 +6,10 @@ equals only null, and with repeated keys every differing pair is an update. A co
 lacks is null there.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from chalkline.functions.expressions import NULL_TEXT, row_digest
@@ -17,6 +18,8 @@ from chalkline.scratch import scratch_folder
 PLAY_KEY = ["game_id", "play_id"]
 PLAYER_WEEK_KEY = ["season", "season_type", "week", "player_id"]
 
+CHANGE_COUNTS = ("incoming_rows", "existing_rows", "inserted", "updated", "deleted", "duplicate_keys")
+
 # The columns that make up a play's content in its published fingerprint.
 FINGERPRINT_COLUMNS = (
     "season",
@@ -61,6 +64,32 @@ def _keyed_versions(
     return rows.withColumns({"_key": F.struct(*keys), "_digest": row_digest(rows, compared)})
 
 
+def _changes_per_key(versions: DataFrame, *key: str) -> DataFrame:
+    """What each key of ``_keyed_versions`` adds to each of the ``CHANGE_COUNTS``.
+
+    There is no join and no pair is ever formed: the differing pairs of a key are all its pairs minus
+    those within each version, and both numbers follow from counts.
+    """
+    new, old = F.col("incoming_rows"), F.col("existing_rows")
+    # Billions of unchanged copies have more pairs than a bigint holds, though none of them differ.
+    pairs = new.cast("decimal(18,0)") * old.cast("decimal(18,0)")
+    is_incoming = F.col("_is_incoming")
+    return (
+        versions.groupBy(*key, "_digest")
+        .agg(F.count_if(is_incoming).alias("incoming_rows"), F.count_if(~is_incoming).alias("existing_rows"))
+        .groupBy(*key)
+        .agg(F.sum(new).alias("incoming_rows"), F.sum(old).alias("existing_rows"), F.sum(pairs).alias("equal_pairs"))
+        .withColumns(
+            {
+                "inserted": F.when(old == 0, new),
+                "updated": (pairs - F.col("equal_pairs")).cast("bigint"),
+                "deleted": F.when(new == 0, old),
+                "duplicate_keys": (new > 1).cast("int"),
+            }
+        )
+    )
+
+
 def count_changes(
     incoming: DataFrame,
     existing: DataFrame | None,
@@ -71,28 +100,30 @@ def count_changes(
 
     ``existing`` is ``None`` on a first load. ``compared`` defaults to all columns. ``duplicate_keys``
     counts the keys that occur more than once in ``incoming``, which saves a load a pass of its own.
-
-    There is no join and no pair is ever formed: the differing pairs of a key are all its pairs minus
-    those within each version, and both numbers follow from counts.
     """
-    new, old = F.col("new"), F.col("old")
-    # Billions of unchanged copies have more pairs than a bigint holds, though none of them differ.
-    pairs = new.cast("decimal(18,0)") * old.cast("decimal(18,0)")
-    per_key = (
-        _keyed_versions(incoming, existing, keys, compared)
-        .groupBy("_key", "_digest")
-        .agg(F.count_if("_is_incoming").alias("new"), F.count_if(~F.col("_is_incoming")).alias("old"))
-        .groupBy("_key")
-        .agg(F.sum(new).alias("new"), F.sum(old).alias("old"), F.sum(pairs).alias("equal_pairs"))
-    )
-    return per_key.agg(
-        F.sum(new).alias("incoming_rows"),
-        F.sum(old).alias("existing_rows"),
-        F.sum(F.when(old == 0, new)).alias("inserted"),
-        F.sum(pairs - F.col("equal_pairs")).cast("bigint").alias("updated"),
-        F.sum(F.when(new == 0, old)).alias("deleted"),
-        F.count_if(new > 1).alias("duplicate_keys"),
-    ).fillna(0)
+    per_key = _changes_per_key(_keyed_versions(incoming, existing, keys, compared), "_key")
+    return per_key.agg(*(F.sum(name).alias(name) for name in CHANGE_COUNTS)).fillna(0)
+
+
+def count_changes_together(tables: Mapping[str, tuple[DataFrame, DataFrame | None, Sequence[str]]]) -> dict[str, Row]:
+    """``count_changes`` of each named ``incoming, existing, keys``, all sharing one set of shuffles."""
+    versions = [
+        _keyed_versions(*sides, None).select(
+            F.lit(name).alias("_table"), F.col("_key").alias(name), "_digest", "_is_incoming"
+        )
+        for name, sides in tables.items()
+    ]
+    stacked = reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), versions)
+    counts = [
+        F.struct(
+            *(
+                F.coalesce(F.sum(F.when(F.col("_table") == table, F.col(name))), F.lit(0)).alias(name)
+                for name in CHANGE_COUNTS
+            )
+        ).alias(table)
+        for table in tables
+    ]
+    return _changes_per_key(stacked, "_table", *tables).agg(*counts).first().asDict()
 
 
 def list_changes(
@@ -195,24 +226,35 @@ def deleted_player_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
 def updated_player_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys that the later delivery of weekly statistics corrected, and the columns that changed.
 
-    A repeated key gives one row, with its number of rows on either side. Some stored and some delivered
-    row of it differ in a column exactly if that column is not the same in all of them, so an aggregation
-    finds the changes and no rows are paired.
+    A key is corrected if both deliveries have it, but not with the same set of distinct rows. So a repeated
+    key that is delivered as it was is no correction. It gives one row, with its number of rows on either side
+    and the columns in which the distinct rows of the two sides have different values.
     """
     existing = spark.read.parquet(f"{data_dir}/player_stats.parquet")
     incoming = spark.read.parquet(f"{data_dir}/player_stats_reload.parquet")
 
     rows = _keyed_versions(incoming, existing, PLAYER_WEEK_KEY, None)
     figures = [name for name in rows.columns if name not in PLAYER_WEEK_KEY and not name.startswith("_")]
-    changed = [F.when(F.min(F.xxhash64(name)) != F.max(F.xxhash64(name)), name) for name in figures]
+    stored, delivered = F.col("existing_rows"), F.col("incoming_rows")
+    # 1 for a version that came, -1 for one that went. The hashes of values that came as they went cancel out.
+    direction = (delivered > 0).cast("int") - (stored > 0).cast("int")
+    changed = [
+        F.when((F.min(value) != F.max(value)) & (F.sum(value.cast("decimal(20,0)") * direction) != 0), name)
+        for name, value in zip(figures, map(F.xxhash64, figures), strict=True)
+    ]
+    is_incoming = F.col("_is_incoming")
     return (
-        rows.groupBy(*PLAYER_WEEK_KEY)
+        rows.groupBy(*PLAYER_WEEK_KEY, *figures)
+        .agg(F.count_if(~is_incoming).alias("existing_rows"), F.count_if(is_incoming).alias("incoming_rows"))
+        .groupBy(*PLAYER_WEEK_KEY)
         .agg(
-            F.count_if(~F.col("_is_incoming")).alias("existing_rows"),
-            F.count_if("_is_incoming").alias("incoming_rows"),
+            F.bool_or(direction != 0).alias("differs"),
             F.array_compact(F.array(*changed)).alias("changed_columns"),
+            F.sum(stored).alias("existing_rows"),
+            F.sum(delivered).alias("incoming_rows"),
         )
-        .where((F.col("existing_rows") > 0) & (F.col("incoming_rows") > 0) & (F.size("changed_columns") > 0))
+        .where((stored > 0) & (delivered > 0) & F.col("differs"))
+        .select(*PLAYER_WEEK_KEY, stored, delivered, "changed_columns")
     )
 
 

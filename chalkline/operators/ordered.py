@@ -1,42 +1,17 @@
 """Previous values, running totals and row numbers within groups of any size.
 
-A window function sends a whole group to one task. That is the cheapest plan while groups are small
-and a bottleneck once one of them is not. Jobs therefore measure their groups with ``has_hot_group``
-and pass the answer to ``with_preceding``, which gives the same result either way.
+A window function sends a whole group to one task, and a broken feed can file a large share of all rows under
+one game or team. Here every group is cut into stretches of its order, such as ranges of play ids. Each stretch
+is scanned on its own, and what a group's earlier stretches add up to is carried into its later ones.
 """
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chalkline.scratch import ensure_checkpoint_dir
-
-HOT_GROUP_SETTING = "spark.chalkline.hotGroupRows"
-MIN_HOT_GROUP_ROWS = 20_000
-
-
-def _shuffle_partitions(spark: SparkSession) -> int:
-    """The number of partitions that a shuffle starts with, before adaptive execution merges small ones."""
-    configured = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return int(configured or spark.conf.get("spark.sql.shuffle.partitions"))
-
-
-def has_hot_group(rows: DataFrame, *keys: str) -> bool:
-    """Whether any group is too large to leave to one task; one pre-aggregated pass over the keys.
-
-    A group is hot if it has more rows than a task's fair share of them all, and more than
-    ``MIN_HOT_GROUP_ROWS``. The session setting ``HOT_GROUP_SETTING`` names a fixed limit instead.
-
-    The answer also holds for anything filtered or aggregated from ``rows``, so measure the stored
-    table rather than an expensive result derived from it.
-    """
-    spark = rows.sparkSession
-    largest, total = rows.groupBy(*keys).count().agg(F.max("count"), F.sum("count")).first()
-    if not total:
-        return False
-    fair_share = max(MIN_HOT_GROUP_ROWS, total // _shuffle_partitions(spark))
-    return largest > int(spark.conf.get(HOT_GROUP_SETTING, str(fair_share)))
+# A normal game's play ids stay below this, so it is a single stretch and needs no carry.
+PLAY_IDS_PER_STRETCH = 10_000
 
 
 def with_preceding(
@@ -44,7 +19,7 @@ def with_preceding(
     keys: Sequence[str],
     order: Sequence[str | Column],
     *,
-    split: bool,
+    stretch: Column | None = None,
     last: Mapping[str, Column] | None = None,
     total: Mapping[str, Column] | None = None,
     minimum: Mapping[str, Column] | None = None,
@@ -52,71 +27,59 @@ def with_preceding(
     """Add summaries of the rows that come before each row of a group, the row itself excluded.
 
     ``last``, ``total`` and ``minimum`` map the name of a new column to the value it summarizes: the
-    latest non-null one, the sum (0 for a group's first row) or the smallest.
+    latest non-null one, the sum (0 for a group's first row) or the smallest. With ``last``, the ``order``
+    must be plain ascending columns.
 
-    With ``split``, no task sees a whole group. The rows are cut into even, sorted slices, each slice
-    is scanned on its own, and what a group's earlier slices add up to is carried into its later ones.
+    ``stretch`` is a coarse value that never falls along the order; by default a range of ``play_id``. The
+    rows are used twice, so they should come from a table or straight from a shuffle, which Spark reuses.
     """
-    # Each kind of summary: its columns, its aggregate, and how an earlier and a later result combine.
-    kinds = [
-        (last, lambda value: F.last(value, ignorenulls=True), lambda before, now: F.coalesce(now, before)),
-        (total, F.sum, lambda before, now: F.coalesce(before + now, before, now)),
-        (minimum, F.min, F.least),
-    ]
-    summaries = [
-        (name, value, aggregate, combine)
-        for columns, aggregate, combine in kinds
-        for name, value in (columns or {}).items()
-    ]
+    last, total, minimum = last or {}, total or {}, minimum or {}
+    if stretch is None:
+        stretch = F.floor(F.col("play_id") / PLAY_IDS_PER_STRETCH)
+
+    def summaries(values: Mapping[str, Column], earlier: Window) -> dict[str, Column]:
+        earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
+        return {
+            **{name: F.last(values[name], ignorenulls=True).over(earlier) for name in last},
+            **{name: F.sum(values[name]).over(earlier) for name in total},
+            **{name: F.min(values[name]).over(earlier) for name in minimum},
+        }
+
+    # A piece is one stretch of one group. As a struct it compares null with null.
+    rows = rows.withColumn("_piece", F.struct(F.struct(*keys).alias("group"), stretch.alias("stretch")))
+    pieces = rows.groupBy("_piece").agg(
+        *(F.max_by(value, F.when(value.isNotNull(), F.struct(*order))).alias(name) for name, value in last.items()),
+        *(F.sum(value).alias(name) for name, value in total.items()),
+        *(F.min(value).alias(name) for name, value in minimum.items()),
+    )
+    carried = summaries(pieces, Window.partitionBy("_piece.group").orderBy("_piece.stretch"))
+    carries = pieces.select("_piece", *(value.alias(f"_{name}") for name, value in carried.items())).dropna(
+        how="all", subset=[f"_{name}" for name in carried]
+    )
 
-    if split:
-        scanned = _scan_in_slices(rows, keys, order, summaries)
-    else:
-        earlier = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-        scanned = rows.withColumns(
-            {name: aggregate(value).over(earlier) for name, value, aggregate, _ in summaries}
+    within = summaries({**last, **total, **minimum}, Window.partitionBy("_piece").orderBy(*order))
+    return (
+        rows.withColumns(within)
+        .join(carries, "_piece", "left")
+        .withColumns(
+            {
+                **{name: F.coalesce(name, f"_{name}") for name in last},
+                **{name: F.coalesce(name, F.lit(0)) + F.coalesce(f"_{name}", F.lit(0)) for name in total},
+                **{name: F.least(name, f"_{name}") for name in minimum},
+            }
         )
-    return scanned.withColumns({name: F.coalesce(name, F.lit(0)) for name in total}) if total else scanned
+        .drop(*carries.columns)
+    )
 
 
-def _scan_in_slices(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], summaries: Sequence[tuple]
-) -> DataFrame:
-    ensure_checkpoint_dir(rows.sparkSession)
-    slices = _shuffle_partitions(rows.sparkSession)
-
-    # Sorting by the partition that a row came from lets a cut fall between identical rows, and unlike a
-    # random salt it is the same when a task is retried. The second repartition moves no row to another
-    # slice; it only shows the window that each slice is already together.
-    sliced = (
-        rows.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(slices, *keys, *order, "_origin")
-        .withColumn("_slice", F.spark_partition_id())
-        .repartitionById(slices, "_slice")
-    )
-    in_slice = Window.partitionBy("_slice", *keys).orderBy(*order)
-    earlier_rows = in_slice.rowsBetween(Window.unboundedPreceding, -1)
-    within = {name: aggregate(value).over(earlier_rows) for name, value, aggregate, _ in summaries}
-    # The cuts come from a sample, so the slices are written down before they are used a second time.
-    scanned = sliced.withColumns({**within, "_is_last": F.lead("_origin").over(in_slice).isNull()}).checkpoint()
+def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], stretch: Column) -> DataFrame:
+    """Add ``seq``, each row's place in its group from 1, for rows of which very many may be identical.
 
-    # A piece is one group's part of one slice. Its last row sums it up for the pieces that follow.
-    piece = F.struct("_slice", *keys)
-    in_group = Window.partitionBy(*keys).orderBy("_slice")
-    earlier_pieces = in_group.rowsBetween(Window.unboundedPreceding, -1)
-    carry = [
-        aggregate(combine(F.col(name), value)).over(earlier_pieces).alias(name)
-        for name, value, aggregate, combine in summaries
-    ]
-    carries = (
-        scanned.where(F.col("_is_last"))
-        .select(piece.alias("_piece"), F.struct(*carry).alias("_carry"), F.row_number().over(in_group).alias("_place"))
-        .where(F.col("_place") > 1)
-    )
-    # A cut divides at most one group, so there are fewer carries than slices.
-    return (
-        scanned.withColumn("_piece", piece)
-        .join(F.broadcast(carries), "_piece", "left")
-        .withColumns({name: combine(F.col("_carry")[name], F.col(name)) for name, _, _, combine in summaries})
-        .drop("_origin", "_slice", "_piece", "_is_last", "_place", "_carry")
-    )
+    No stretch can divide identical rows. Each task therefore counts its own copies, the counts are given
+    their ranges of numbers, and the copies are made again across tasks.
+    """
+    counted = rows.withColumn("_origin", F.spark_partition_id()).groupBy(*rows.columns, "_origin").count()
+    ranged = with_preceding(counted, keys, order, stretch=stretch, total={"earlier": F.col("count")})
+    numbers = F.sequence(F.col("earlier") + 1, F.col("earlier") + F.col("count"))
+    tasks = rows.sparkSession.sparkContext.defaultParallelism
+    return ranged.repartition(tasks).select(*rows.columns, F.explode(numbers).alias("seq"))

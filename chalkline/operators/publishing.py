@@ -1,15 +1,17 @@
-"""Changing part of a partitioned Parquet table, so that doing it twice equals doing it once.
+"""Changing a Parquet table or part of it, so that doing it twice equals doing it once.
 
-Both operations use dynamic partition overwrite. Spark writes the new files beside the table and swaps
-them in only when every task has succeeded, so lost executors and failed jobs leave the stored rows as
-they were, and partitions that are not concerned are never rewritten. Plain Parquet has no
-transactions, though: the swap itself is a delete and a rename per partition, and a table takes one
-writer at a time.
+New files are written beside the table and swapped in only when every task has succeeded, so lost
+executors and failed jobs leave the stored rows as they were. For partitions Spark does that itself, by
+dynamic partition overwrite, and never rewrites those that are not concerned. Plain Parquet has no
+transactions, though: the swap is two steps per table or partition, and a table takes one writer at a time.
 """
 
-from collections.abc import Sequence
+import posixpath
+from collections.abc import Collection, Sequence
+from datetime import UTC, datetime
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,21 +22,50 @@ class ColumnTypeChanged(ValueError):
     """A delivery has a column of another type than the stored table."""
 
 
-def check_compatible(rows: DataFrame, table: str, partition_column: str = "season") -> StructType:
+def replace_table(rows: DataFrame, table: str, by_season: bool = False) -> int:
+    """Make ``rows`` the whole content of ``table``, and return their number.
+
+    Spark's own overwrite deletes a table before it writes the new one. Here the old version stays in place
+    until the new one is complete, and is then moved to ``_versions`` beside it. Nothing is deleted, so a bad
+    delivery can be rolled back; give that folder an expiry rule.
+    """
+    spark = rows.sparkSession
+    parent, name = posixpath.split(table)
+    version = f"{parent}/_versions/{name}/{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
+
+    written = Observation()
+    partitioning = ["season"] if by_season else []
+    counted = rows.hint("rebalance", *partitioning).observe(written, F.count("*").alias("rows"))
+    counted.write.partitionBy(*partitioning).parquet(f"{version}-incoming")
+    if by_season and not written.get["rows"]:
+        # Without a file, a table that is empty could not be told from one that was never loaded.
+        rows.drop("season").limit(0).write.parquet(f"{version}-incoming/season=0")
+
+    live, incoming, retired = map(spark._jvm.org.apache.hadoop.fs.Path, [table, f"{version}-incoming", version])
+    file_system = live.getFileSystem(spark._jsc.hadoopConfiguration())
+    if (file_system.exists(live) and not file_system.rename(live, retired)) or not file_system.rename(incoming, live):
+        raise OSError(f"could not swap {version}-incoming in for {table}")
+    return written.get["rows"]
+
+
+def check_compatible(
+    rows: DataFrame, table: str, partition_column: str = "season", touched: Collection = ()
+) -> StructType:
     """Raise unless ``rows`` can be stored beside those in ``table``, and return the table's schema.
 
     Columns are matched by name. New and missing ones are fine, as readers merge the schemas of the files,
-    but a changed type raises ``ColumnTypeChanged``. A partition is always written in one go, so one file
-    of each tells the table's columns, however large it is.
+    but a changed type raises ``ColumnTypeChanged``. The schema covers every file of the partitions whose
+    values are ``touched``, as those are about to be read, and one file of each other partition.
     """
     spark = rows.sparkSession
     partitions = visible_entries(spark, table)
     if not all(name.startswith(f"{partition_column}=") for name in partitions):
         raise ValueError(f"{table} is not partitioned by {partition_column}, so no part of it can be replaced")
+    whole = {f"{partition_column}={'__HIVE_DEFAULT_PARTITION__' if value is None else value}" for value in touched}
     samples = [
         f"{table}/{partition}/{name}"
         for partition in partitions
-        for name in visible_entries(spark, f"{table}/{partition}", at_most=1)
+        for name in visible_entries(spark, f"{table}/{partition}", None if unquote(partition) in whole else 1)
     ]
     stored = spark.read.option("mergeSchema", True).parquet(*samples) if samples else rows.drop(partition_column)
 
@@ -47,24 +78,31 @@ def check_compatible(rows: DataFrame, table: str, partition_column: str = "seaso
 
 
 def replace_seasons(
-    rows: DataFrame, table: str, seasons: Sequence[int], sort_by: Sequence[str] = (), rebalance: bool = False
+    rows: DataFrame,
+    table: str,
+    seasons: Sequence[int],
+    sort_by: Sequence[str] = (),
+    rebalance: bool = False,
+    admitted: Collection[int] | None = None,
 ) -> None:
     """Make the rows of ``seasons`` the whole content of those seasons, creating the table if need be.
 
     A season for which there are no rows is cleared. Files are sorted by ``sort_by``, which lets lookups
     skip most row groups. ``rebalance`` spends a shuffle on files of an even size; without it, every task
-    writes a file for each season that it has rows of.
+    writes a file for each season that it has rows of. A load that has run ``check_compatible`` and counted
+    the rows already names the seasons that have any as ``admitted``, which saves doing both again.
     """
-    check_compatible(rows, table)
     rows = rows.where(F.col("season").isin(list(seasons))).withColumn("season", F.col("season").cast("int"))
-    delivered = {row.season for row in rows.select("season").distinct().collect()}
+    if admitted is None:
+        check_compatible(rows, table)
+        admitted = [row.season for row in rows.select("season").distinct().collect()]
 
-    if delivered:
+    if admitted:
         spread = rows.hint("rebalance", "season") if rebalance else rows
         writer = spread.sortWithinPartitions("season", *sort_by).write.partitionBy("season")
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(table)
     # A dynamic overwrite never touches a partition that gets no rows, so those are emptied by name.
-    for season in set(seasons) - delivered:
+    for season in set(seasons) - set(admitted):
         rows.drop("season").where(F.lit(False)).write.mode("overwrite").parquet(f"{table}/season={season:d}")
 
 
@@ -77,10 +115,9 @@ def upsert(rows: DataFrame, table: str, keys: Sequence[str], partition_column: s
     spark = rows.sparkSession
     merged = rows
     if table_exists(spark, table):
-        schema = check_compatible(rows, table, partition_column)
-
         # There are few partitions, and naming them keeps the scan away from all the others.
         touched = [row[0] for row in rows.select(partition_column).distinct().collect()]
+        schema = check_compatible(rows, table, partition_column, touched)
         is_touched = F.col(partition_column).isin([value for value in touched if value is not None])
         if None in touched:
             is_touched |= F.col(partition_column).isNull()

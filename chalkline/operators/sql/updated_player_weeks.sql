@@ -1,19 +1,18 @@
--- The corrected keys and the columns in which some stored and some delivered row of theirs differ.
+-- The keys whose distinct rows differ between the deliveries, and the columns whose values do.
 WITH o AS (
-    SELECT struct_pack(season, season_type, week, player_id) AS row_key, to_json(s) AS content,
-           count(*) OVER (PARTITION BY season, season_type, week, player_id) AS existing_rows
-    FROM player_stats s
+    SELECT struct_pack(season, season_type, week, player_id) AS row_key, count(*) AS existing_rows,
+           list_sort(list(DISTINCT to_json(s)::VARCHAR)) AS stored
+    FROM player_stats s GROUP BY ALL
 ), n AS (
-    SELECT struct_pack(season, season_type, week, player_id) AS row_key, to_json(s) AS content,
-           count(*) OVER (PARTITION BY season, season_type, week, player_id) AS incoming_rows
-    FROM player_stats_reload s
-), pairs AS (
-    SELECT row_key, existing_rows, incoming_rows, json_keys(n.content) AS names,
-           [name FOR name IN names IF (o.content ->> name) IS DISTINCT FROM (n.content ->> name)] AS differing
-    FROM n JOIN o USING (row_key) WHERE o.content <> n.content
-), corrected AS (
-    SELECT row_key, existing_rows, incoming_rows, names, flatten(list(differing)) AS differing FROM pairs GROUP BY ALL
+    SELECT struct_pack(season, season_type, week, player_id) AS row_key, count(*) AS incoming_rows,
+           list_sort(list(DISTINCT to_json(s)::VARCHAR)) AS delivered
+    FROM player_stats_reload s GROUP BY ALL
 )
 SELECT row_key.*, existing_rows, incoming_rows,
-       [name FOR name IN names IF list_contains(differing, name)] AS changed_columns
-FROM corrected
+       [name FOR name IN json_keys(delivered[1])
+        IF list_sort([json_extract_string(content, name) FOR content IN stored])
+           IS DISTINCT FROM list_sort([json_extract_string(content, name) FOR content IN delivered])
+           AND list_unique([json_extract(content, name)::VARCHAR FOR content IN stored || delivered]) > 1
+       ] AS changed_columns
+FROM n JOIN o USING (row_key)
+WHERE stored <> delivered

@@ -14,14 +14,14 @@ from datetime import UTC, datetime
 from uuid import uuid4
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chalkline.functions.expressions import NOT_BLANK
 from chalkline.operators.publishing import upsert
 from chalkline.scratch import ensure_checkpoint_dir
 from chalkline.sources.datasets import RUNS, conform, find_dataset, table_exists
-from chalkline.sources.landing import arrow_location, hash_files, parse_text
+from chalkline.sources.landing import arrow_location, hash_files, list_files, parse_text, read_records
 
 OUTCOMES = ("ok", "partial", "fail")
 
@@ -74,6 +74,7 @@ class Run:
     retry_count: int = 0
     counts: dict = field(default_factory=dict)
     table_stats: list[dict] = field(default_factory=list)
+    is_started: bool = False
 
     def wrote(self, table_fqn: str, rows: int, previous_rows: int | None = None, note: str | None = None) -> None:
         """Note a table that the run has written. Staging tables and first loads have no previous count."""
@@ -106,6 +107,8 @@ def log_start(spark: SparkSession, warehouse: str, *runs: Run) -> None:
     ]
     events = spark.createDataFrame(pa.Table.from_pylist(starts, RUN_EVENT_SCHEMA))
     events.coalesce(1).write.mode("append").parquet(f"{warehouse}/audit/run_event")
+    for run in runs:
+        run.is_started = True
 
 
 def log_finish(spark: SparkSession, warehouse: str, *runs: Run) -> None:
@@ -116,8 +119,9 @@ def log_finish(spark: SparkSession, warehouse: str, *runs: Run) -> None:
     """
     if invalid := {run.outcome for run in runs} - set(OUTCOMES):
         raise ValueError(f"an outcome must be one of {OUTCOMES}, not {invalid.pop()!r}")
-    unknown = {run.run_id for run in runs}
-    if table_exists(spark, f"{warehouse}/audit/run_event"):
+    # Only a run that another process started has to be looked up.
+    unknown = {run.run_id for run in runs if not run.is_started}
+    if unknown and table_exists(spark, f"{warehouse}/audit/run_event"):
         logged = spark.read.schema("run_id string").parquet(f"{warehouse}/audit/run_event")
         unknown -= {row.run_id for row in logged.where(F.col("run_id").isin(unknown)).collect()}
     if unknown:
@@ -145,55 +149,57 @@ def log_finish(spark: SparkSession, warehouse: str, *runs: Run) -> None:
     events.coalesce(1).write.mode("append").parquet(f"{warehouse}/audit/run_event")
 
 
-def _in_utc(instant: Column) -> Column:
-    """An instant as UTC wall-clock time, whatever the session's time zone."""
-    since_epoch = F.make_dt_interval(secs=F.unix_micros(instant).cast("decimal(18,0)") / 1_000_000)
-    return F.lit("1970-01-01").cast("timestamp_ntz") + since_epoch
-
-
 def log_source_files(
-    spark: SparkSession, warehouse: str, run: Run, dataset: str, path: str, pattern: str = "*"
+    spark: SparkSession,
+    warehouse: str,
+    run: Run,
+    dataset: str,
+    path: str,
+    suffix: str | None = None,
+    origin_url: str | None = None,
 ) -> dict:
-    """Append the size and SHA-256 of a delivery's files to ``audit.ingest_source_file``.
+    """Append the origin, size and SHA-256 of a delivery's files to ``audit.ingest_source_file``.
 
-    ``path`` is one file, or a folder in which the files that match ``pattern`` count. Returns the number
-    of ``files``, their ``bytes``, and the ``sha256`` if the delivery is a single file.
+    With a ``suffix``, ``path`` is a folder and all its files of that ending count, empty and hidden ones
+    too. Without, it is a Parquet file or table, whose markers and checksum files are left out. Returns the
+    number of ``files``, their ``bytes``, the ``sha256`` if there is just one, and how many are
+    ``hidden_files`` that Spark's own readers would pass over.
     """
-    if not table_exists(spark, path):
-        return {"files": 0, "bytes": 0, "sha256": None}
-
-    # Spark's own listing names the files that its readers will see, and packs them into tasks by size.
-    listing = spark.read.format("binaryFile").load(path, pathGlobFilter=pattern)
-    _, base, url = arrow_location(path, spark)
-    files = listing.select(
-        F.col("path").alias("url"),
-        F.substr("path", F.lit(len(url) + 2)).alias("local_path"),
-        _in_utc(F.col("modificationTime")).alias("retrieved_at"),
-        F.col("length").alias("size_bytes"),
-    )
-    logged = hash_files(files, path).select(
-        F.sha2(F.concat_ws(" ", F.lit(run.run_id), "url"), 256).alias("file_id"),
-        F.lit(run.run_id).alias("run_id"),
-        F.lit(run.source).cast("string").alias("source"),
-        F.lit(dataset).alias("dataset"),
-        "url",
-        F.concat_ws("/", F.lit(base), F.nullif("local_path", F.lit(""))).alias("local_path"),
-        "retrieved_at",
-        "sha256",
-        "size_bytes",
-    )
-
-    # The checkpoint hashes each file once, in parallel, for both the log and the summary.
-    ensure_checkpoint_dir(spark)
-    logged = logged.checkpoint()
-    logged.coalesce(1).write.mode("append").parquet(f"{warehouse}/audit/ingest_source_file")
+    is_hidden = F.col("local_path").rlike("(^|/)[_.]")
+    if suffix:
+        files = list_files(spark, path, recursive=False, missing_ok=True).where(F.col("local_path").endswith(suffix))
+    else:
+        is_data = F.col("local_path").endswith(".parquet") & ~F.col("local_path").contains("_temporary/")
+        files = list_files(spark, path).where(~is_hidden | is_data)
 
-    summary = logged.agg(
-        F.count("*").alias("files"),
-        F.coalesce(F.sum("size_bytes"), F.lit(0)).alias("bytes"),
-        F.when(F.count("*") == 1, F.min("sha256")).alias("sha256"),
+    _, base, _ = arrow_location(path, spark)
+    local_path = F.concat_ws("/", F.lit(base), F.nullif("local_path", F.lit("")))
+    summary = Observation()
+    (
+        hash_files(files.repartition(spark.sparkContext.defaultParallelism, "local_path"), path)
+        .hint("rebalance")
+        .observe(
+            summary,
+            F.count("*").alias("files"),
+            F.coalesce(F.sum("size_bytes"), F.lit(0)).alias("bytes"),
+            F.when(F.count("*") == 1, F.min("sha256")).alias("sha256"),
+            F.count_if(is_hidden).alias("hidden_files"),
+        )
+        .select(
+            F.sha2(F.concat_ws(" ", F.lit(run.run_id), local_path), 256).alias("file_id"),
+            F.lit(run.run_id).alias("run_id"),
+            F.lit(run.source).cast("string").alias("source"),
+            F.lit(dataset).alias("dataset"),
+            F.lit(origin_url).cast("string").alias("url"),
+            local_path.alias("local_path"),
+            F.col("modified_at").alias("retrieved_at"),
+            "sha256",
+            "size_bytes",
+        )
+        .write.mode("append")
+        .parquet(f"{warehouse}/audit/ingest_source_file")
     )
-    return summary.first().asDict()
+    return summary.get
 
 
 # The run registry
@@ -267,11 +273,9 @@ def update_run_registry(spark: SparkSession, warehouse: str, landing_dir: str) -
     reported in ``audit.quarantine_run_event``.
     """
     ensure_checkpoint_dir(spark)
-    if table_exists(spark, f"{landing_dir}/runlog"):
-        lines = spark.read.option("pathGlobFilter", "*.jsonl").text(f"{landing_dir}/runlog")
-        lines = lines.select(F.col("_metadata.file_path").alias("source_file"), F.col("value").alias("line"))
-    else:
-        lines = spark.createDataFrame([], "source_file string, line string")
+    lines = read_records(
+        spark, f"{landing_dir}/runlog", ".jsonl", lambda file: ((line.rstrip("\r\n"), None) for line in file)
+    ).select(F.concat(F.lit("runlog/"), "local_path").alias("source_file"), F.col("record").alias("line"))
 
     # Spark's parser stops after the first value. Inside brackets it has to read on to the end, so a
     # line with anything glued to it is noticed too.

@@ -11,22 +11,19 @@ load at a time per warehouse.
 """
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
-from contextlib import suppress
+from collections.abc import Callable, Mapping
 from functools import partial
-from itertools import product
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from chalkline.functions.expressions import scoring_columns
-from chalkline.operators.changes import PLAY_KEY, count_changes
-from chalkline.operators.publishing import check_compatible, replace_seasons
+from chalkline.operators.changes import PLAY_KEY, count_changes, count_changes_together
+from chalkline.operators.publishing import check_compatible, replace_seasons, replace_table
 from chalkline.plans.audit import Run, current_runs, log_finish, log_source_files, log_start
-from chalkline.plans.quality import GAMES_GATE, PLAYER_WEEKS_GATE, PLAYS_GATE, TEAMS_GATE, LoadRejected
+from chalkline.plans.quality import GAMES_GATE, PLAYER_WEEKS_GATE, PLAYS_GATE, TEAMS_GATE, LoadRejected, sort_out_rows
 from chalkline.reports.plays import derive_scoring_events
-from chalkline.scratch import scratch_folder
-from chalkline.sources.datasets import GAMES, PLAYER_WEEKS, PLAYS, conform, find_dataset, table_exists
+from chalkline.sources.datasets import GAMES, PLAYER_WEEKS, PLAYS, conform, find_dataset, table_exists, visible_entries
 from chalkline.sources.landing import stage_csv
 
 logger = logging.getLogger(__name__)
@@ -61,12 +58,48 @@ TEAM_TYPES = {
     "division": "string",
 }
 
+# The feeds that describe the league, each with its core table and its key.
+LEAGUE_FEEDS = {
+    "players": ("players", ["player_id"]),
+    "rosters": ("rosters_weekly", ["season", "week", "team", "player_id"]),
+    "team_week_stats": ("team_week_stats", ["season", "week", "team"]),
+}
+
+STAGING_NOTE = "loaded from raw snapshot"
+
 
 def _change_note(scope: str, changes: Row) -> str:
     """The note on a core table's statistic: what was loaded, and its ``count_changes``."""
     return f"{scope}; ins={changes.inserted} upd={changes.updated} del={changes.deleted}"
 
 
+def stage_delivery(
+    spark: SparkSession,
+    warehouse: str,
+    run: Run,
+    dataset: str,
+    delivery: str,
+    origin_url: str | None = None,
+    season: int | None = None,
+) -> tuple[DataFrame, int]:
+    """Log a Parquet delivery's files for ``run`` and replace ``stg.<dataset>`` with all its rows and columns.
+
+    Returns the staging table and its number of rows. A data file that Spark would pass over because of
+    its name rejects the delivery, as its rows would otherwise look withdrawn.
+    """
+    logged_as = dataset if season is None else f"{dataset}_{season}"
+    raw = log_source_files(spark, warehouse, run, logged_as, delivery, origin_url=origin_url)
+    run.counts |= {f"raw_{name}": value for name, value in raw.items()}
+    if raw["hidden_files"]:
+        raise LoadRejected("HIDDEN_FILES", f"{raw['hidden_files']} files in {delivery} have a name with . or _ first")
+
+    delivered, written = spark.read.option("mergeSchema", True).parquet(delivery), Observation()
+    delivered.observe(written, F.count("*").alias("rows")).write.mode("overwrite").parquet(f"{warehouse}/stg/{dataset}")
+    rows = run.counts["stg_rows"] = written.get["rows"]
+    run.wrote(f"stg.{dataset}", rows, note=STAGING_NOTE if season is None else f"{STAGING_NOTE} (season={season})")
+    return spark.read.schema(delivered.schema).parquet(f"{warehouse}/stg/{dataset}"), rows
+
+
 def ingest_schedule(
     spark: SparkSession,
     warehouse: str,
@@ -75,27 +108,30 @@ def ingest_schedule(
     min_games: int | None = None,
     min_teams: int | None = None,
     source: str = "schedule_feed",
+    games_url: str | None = None,
+    teams_url: str | None = None,
 ) -> str:
     """Replace ``core.game`` and ``core.team_season`` from ``games/*.csv`` and ``teams/*.csv``.
 
     The gates ask for 1,000 games and 100 team rows unless told otherwise, and for unique game ids; team
-    rows may repeat. Seasons before ``season_min`` are staged but not published. Returns the run id.
+    rows may repeat. Seasons before ``season_min`` are staged but not published. The URLs say where the
+    files were fetched from, and are logged with them. Returns the run id.
     """
     feeds = [
-        ("games", GAME_TYPES, GAMES_GATE, min_games, "game"),
-        ("teams", TEAM_TYPES, TEAMS_GATE, min_teams, "team_season"),
+        ("games", GAME_TYPES, GAMES_GATE, min_games, "game", games_url),
+        ("teams", TEAM_TYPES, TEAMS_GATE, min_teams, "team_season", teams_url),
     ]
     run = Run("ingest_schedule", source, {"landing_dir": landing_dir, "season_min": season_min})
     log_start(spark, warehouse, run)
     try:
         admitted = []
-        for dataset, types, gate, min_rows, table in feeds:
-            raw = log_source_files(spark, warehouse, run, dataset, f"{landing_dir}/{dataset}", "*.csv")
+        for dataset, types, gate, min_rows, table, origin_url in feeds:
+            raw = log_source_files(spark, warehouse, run, dataset, f"{landing_dir}/{dataset}", ".csv", origin_url)
             run.counts |= {f"raw_{dataset}_{name}": value for name, value in raw.items()}
 
             staged = stage_csv(spark, warehouse, landing_dir, dataset, types, run.run_id)
             staged_rows = run.counts[f"stg_{dataset}_rows"] = staged.count()
-            run.wrote(f"stg.{dataset}", staged_rows)
+            run.wrote(f"stg.{dataset}", staged_rows, note=STAGING_NOTE)
             key = gate.admit(f"stg.{dataset}", staged.columns, staged_rows, min_rows)
 
             path = f"{warehouse}/core/{table}"
@@ -108,7 +144,7 @@ def ingest_schedule(
             raise LoadRejected("DUPLICATE_KEYS", f"{repeats} game ids repeat")
 
         for table, incoming, changes, previous_rows in admitted:
-            incoming.hint("rebalance").write.mode("overwrite").parquet(f"{warehouse}/core/{table}")
+            replace_table(incoming, f"{warehouse}/core/{table}")
             note = _change_note(f"season >= {season_min}", changes)
             run.wrote(f"core.{table}", changes.incoming_rows, previous_rows, note)
         run.outcome = "ok"
@@ -127,6 +163,7 @@ def ingest_plays(
     season: int,
     min_rows: int | None = None,
     source: str = "plays_feed",
+    origin_url: str | None = None,
     on_published: Callable[[str], None] | None = None,
 ) -> str:
     """Replace one season of ``core.pbp`` and ``core.scoring_event`` from the Parquet at ``delivery``.
@@ -139,14 +176,7 @@ def ingest_plays(
     run = Run("ingest_plays", source, {"delivery": delivery, "season": season}, counts={"season": season})
     log_start(spark, warehouse, run)
     try:
-        raw = log_source_files(spark, warehouse, run, f"pbp_{season}", delivery)
-        run.counts |= {f"raw_{name}": value for name, value in raw.items()}
-
-        delivered = spark.read.option("mergeSchema", True).parquet(delivery)
-        delivered.write.mode("overwrite").parquet(f"{warehouse}/stg/pbp")
-        staged = spark.read.schema(delivered.schema).parquet(f"{warehouse}/stg/pbp")
-        staged_rows = run.counts["stg_rows"] = staged.count()
-        run.wrote("stg.pbp", staged_rows)
+        staged, staged_rows = stage_delivery(spark, warehouse, run, "pbp", delivery, origin_url, season)
         key = PLAYS_GATE.admit("stg.pbp", staged.columns, staged_rows, min_rows)
 
         if "season" not in staged.columns:
@@ -154,24 +184,27 @@ def ingest_plays(
         plays = staged.where(F.col("season") == season)
         targets = [("pbp", plays, key), ("scoring_event", derive_scoring_events(plays), [*key, "scoring_type"])]
 
-        admitted = []
+        versions = {}
         for table, incoming, table_key in targets:
             path = f"{warehouse}/core/{table}"
-            check_compatible(incoming, path)
+            schema = check_compatible(incoming, path, touched=[season])
             existing = None
             if table_exists(spark, f"{path}/season={season}"):
-                existing = spark.read.option("basePath", path).parquet(f"{path}/season={season}")
-            changes = count_changes(incoming, existing, table_key).first()
+                existing = spark.read.schema(schema).option("basePath", path).parquet(f"{path}/season={season}")
+            versions[table] = (incoming, existing, table_key)
+        counted = count_changes_together(versions)
+        for table, changes in counted.items():
             run.counts |= {f"{table}_{name}": value for name, value in changes.asDict().items()}
-            if changes.duplicate_keys:
-                raise LoadRejected("DUPLICATE_KEYS", f"{changes.duplicate_keys} play keys repeat in {season}")
-            admitted.append((table, incoming, changes, changes.existing_rows if table_exists(spark, path) else None))
+        if repeats := counted["pbp"].duplicate_keys:
+            raise LoadRejected("DUPLICATE_KEYS", f"{repeats} play keys repeat in {season}")
 
-        for table, incoming, changes, previous_rows in admitted:
+        for table, incoming, _ in targets:
+            path, changes = f"{warehouse}/core/{table}", counted[table]
+            previous_rows = changes.existing_rows if table_exists(spark, path) else None
             # The plays are written without a shuffle. Few of them score, so the events are worth gathering.
-            replace_seasons(incoming, f"{warehouse}/core/{table}", [season], key, rebalance=table == "scoring_event")
-            note = _change_note(f"season={season}", changes)
-            run.wrote(f"core.{table}", changes.incoming_rows, previous_rows, note)
+            admitted = [season] if changes.incoming_rows else []
+            replace_seasons(incoming, path, [season], key, rebalance=table == "scoring_event", admitted=admitted)
+            run.wrote(f"core.{table}", changes.incoming_rows, previous_rows, _change_note(f"season={season}", changes))
             if on_published:
                 on_published(f"core.{table}")
         run.outcome = "ok"
@@ -190,6 +223,7 @@ def ingest_player_weeks(
     season_min: int = FIRST_SEASON,
     min_rows: int | None = None,
     source: str = "player_stats_feed",
+    origin_url: str | None = None,
 ) -> str:
     """Replace ``core.player_week_stats`` from the Parquet snapshot at ``delivery``.
 
@@ -200,14 +234,7 @@ def ingest_player_weeks(
     run = Run("ingest_player_weeks", source, {"delivery": delivery, "season_min": season_min})
     log_start(spark, warehouse, run)
     try:
-        raw = log_source_files(spark, warehouse, run, "player_stats", delivery)
-        run.counts |= {f"raw_{name}": value for name, value in raw.items()}
-
-        delivered = spark.read.option("mergeSchema", True).parquet(delivery)
-        delivered.write.mode("overwrite").parquet(f"{warehouse}/stg/player_stats")
-        staged = spark.read.schema(delivered.schema).parquet(f"{warehouse}/stg/player_stats")
-        staged_rows = run.counts["stg_rows"] = staged.count()
-        run.wrote("stg.player_stats", staged_rows)
+        staged, staged_rows = stage_delivery(spark, warehouse, run, "player_stats", delivery, origin_url)
         key = PLAYER_WEEKS_GATE.admit("stg.player_stats", staged.columns, staged_rows, min_rows)
 
         path = f"{warehouse}/core/player_week_stats"
@@ -219,9 +246,7 @@ def ingest_player_weeks(
         if changes.duplicate_keys:
             raise LoadRejected("DUPLICATE_KEYS", f"{changes.duplicate_keys} keys ({', '.join(key)}) repeat")
 
-        # A static overwrite also removes the seasons that the snapshot no longer has.
-        writer = incoming.hint("rebalance", "season").write.partitionBy("season")
-        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
+        replace_table(incoming, path, by_season=True)
         previous_rows = None if existing is None else changes.existing_rows
         note = _change_note(f"season >= {season_min}; keys={','.join(key)}", changes)
         run.wrote("core.player_week_stats", changes.incoming_rows, previous_rows, note)
@@ -234,6 +259,64 @@ def ingest_player_weeks(
     return run.run_id
 
 
+def ingest_league_feeds(
+    spark: SparkSession,
+    warehouse: str,
+    deliveries: Mapping[str, str],
+    origin_urls: Mapping[str, str] | None = None,
+    source: str = "league_feed",
+) -> dict[str, str]:
+    """Replace the core table of each of the ``LEAGUE_FEEDS`` that ``deliveries`` has a Parquet path for.
+
+    These feeds only add detail to the reports, so a few bad rows do not hold up the rest. Rows with a null
+    or empty key part, and all rows of a key that contradict each other, are appended to
+    ``audit.quarantine_<feed>`` and make the run ``partial``. Of identical rows one is stored. A feed with
+    nothing to store fails and leaves its table alone, without stopping the others. Returns each outcome.
+    """
+    outcomes = {}
+    for feed, delivery in deliveries.items():
+        table, key = LEAGUE_FEEDS[feed]
+        run = Run(f"ingest_{feed}", source, {"delivery": delivery, "table_fqn": f"core.{table}"})
+        log_start(spark, warehouse, run)
+        try:
+            staged, staged_rows = stage_delivery(spark, warehouse, run, feed, delivery, (origin_urls or {}).get(feed))
+            if not set(key) <= set(staged.columns):
+                raise LoadRejected("MISSING_KEY_COLUMN", f"stg.{feed} needs the columns {', '.join(key)}")
+            key_texts = F.array(*(F.coalesce(F.col(name).cast("string"), F.lit("")) for name in key))
+            accepted, rejected = sort_out_rows(staged, key, lacks_key=F.array_contains(key_texts, ""))
+
+            quarantined = Observation()
+            lacks_key = F.col("reason_code") == "missing_key"
+            tallies = [F.count_if(lacks_key).alias("missing_key_rows"), F.count_if(~lacks_key).alias("conflict_rows")]
+            (
+                rejected.withColumns({"run_id": F.lit(run.run_id), "source_snapshot": F.lit(delivery)})
+                .withColumn("discovered_at", F.current_timestamp())
+                .hint("rebalance")
+                .observe(quarantined, *tallies)
+                .write.mode("append")
+                .parquet(f"{warehouse}/audit/quarantine_{feed}")
+            )
+            run.counts |= quarantined.get
+            sound_rows = staged_rows - sum(quarantined.get.values())
+            if not sound_rows:
+                raise LoadRejected("TOO_FEW_ROWS", f"stg.{feed} has no row that can be stored")
+
+            path = f"{warehouse}/core/{table}"
+            previous_rows = spark.read.parquet(path).count() if table_exists(spark, path) else None
+            stored_rows = replace_table(accepted, path)
+            run.counts |= {"stored_rows": stored_rows, "repeated_rows": sound_rows - stored_rows}
+            note = f"keys={','.join(key)}; quarantined={staged_rows - sound_rows} repeated={sound_rows - stored_rows}"
+            run.wrote(f"core.{table}", stored_rows, previous_rows, note)
+            run.outcome = "ok" if sound_rows == staged_rows else "partial"
+        except Exception as error:
+            logger.error("%s failed: %s", run.component, error)
+            run.error = error
+        finally:
+            log_finish(spark, warehouse, run)
+        outcomes[feed] = run.outcome
+    return outcomes
+
+
 def backfill_plays(
     spark: SparkSession,
     warehouse: str,
@@ -245,14 +328,18 @@ def backfill_plays(
 ) -> dict[int, str]:
     """Load a range of seasons into ``core.pbp`` and ``core.scoring_event``; return each attempt's outcome.
 
-    Every season is a run of its own, and one with repeated keys fails without holding up the others.
-    Seasons that the registry shows as loaded from this delivery are skipped, so after a stop the same
-    call carries on. The seasons of a batch share their scans and writes.
+    Every season is a run of its own, and one with repeated keys or a damaged file fails without holding up
+    the others. Seasons that the registry shows as loaded from this delivery are skipped, so after a stop the
+    same call carries on. The seasons of a batch share their scans and writes; if those fail, each season is
+    tried again by itself.
     """
-    delivered = spark.read.option("mergeSchema", True).parquet(delivery)
-    in_range = delivered.where(F.col("season") >= first_season)
-    if last_season is not None:
-        in_range = in_range.where(F.col("season") <= last_season)
+    # Damaged files are passed over while looking for columns and seasons, but never while loading.
+    lenient = spark.read.options(mergeSchema=True, ignoreCorruptFiles=True).parquet(delivery)
+    delivered = spark.read.schema(lenient.schema).parquet(delivery)
+    found = {row.season for row in lenient.select(F.col("season").cast("int")).dropna().distinct().collect()}
+    folders = [name.removeprefix("season=") for name in visible_entries(spark, delivery) if name.startswith("season=")]
+    found |= {int(season) for season in folders if season.isdigit()}
+    in_range = {season for season in found if first_season <= season <= (last_season or season)}
 
     loaded = (
         current_runs(spark, warehouse)
@@ -261,8 +348,7 @@ def backfill_plays(
         .where(F.col("params.delivery") == delivery)
         .select("params.season")
     )
-    pending = in_range.select(F.col("season").cast("int")).distinct().exceptAll(loaded)
-    seasons = sorted(row.season for row in pending.collect())
+    seasons = sorted(in_range - {row.season for row in loaded.distinct().collect()})
 
     outcomes = {}
     for offset in range(0, len(seasons), seasons_per_batch):
@@ -274,9 +360,14 @@ def backfill_plays(
         try:
             _load_seasons(delivered, warehouse, runs)
         except Exception as error:
-            for run in runs.values():
-                run.error = run.error or error
-            raise
+            logger.warning("Seasons %s failed together and are tried one by one: %s", list(runs), error)
+            for season, run in runs.items():
+                run.table_stats.clear()
+                run.retry_count += 1
+                try:
+                    _load_seasons(delivered, warehouse, {season: run})
+                except Exception as own_error:
+                    run.error = own_error
         finally:
             log_finish(spark, warehouse, *runs.values())
         outcomes |= {season: run.outcome for season, run in runs.items()}
@@ -375,161 +466,3 @@ def season_team_figures(spark: SparkSession, warehouse: str, season: int) -> Dat
         )
         .where(F.col("games") > 0)
     )
-
-
-# Rehearsals: the loads run on a folder of deliveries, into a scratch warehouse and with the size gates
-# lowered to one row, to see what they would do before they are let loose on the real one.
-
-
-def with_load_results(loads: DataFrame, warehouse: str) -> DataFrame:
-    """Add to each ``source, table_fqn`` what the audit trail says of that source's run and that core table.
-
-    The columns are ``outcome, staged_rows, duplicate_keys, inserted, updated, deleted, note``. The last
-    four are null unless the run succeeded.
-    """
-    spark = loads.sparkSession
-    runs = current_runs(spark, warehouse).withColumn("counts", F.from_json("counts_json", "map<string, string>"))
-    stats = spark.read.parquet(f"{warehouse}/audit/ingest_table_stat").select("run_id", "table_fqn", "note")
-
-    table = F.substring_index("table_fqn", ".", -1)
-    counts = {
-        name: F.col("counts")[F.concat(table, F.lit(f"_{name}"))].cast("bigint")
-        for name in ("duplicate_keys", "inserted", "updated", "deleted")
-    }
-    return (
-        loads.join(runs, "source")
-        .join(stats, ["run_id", "table_fqn"], "left")
-        .select(
-            *loads.columns,
-            "outcome",
-            F.col("counts.stg_rows").cast("bigint").alias("staged_rows"),
-            F.coalesce(counts.pop("duplicate_keys"), F.lit(0)).alias("duplicate_keys"),
-            *(F.when(F.col("outcome") == "ok", count).alias(name) for name, count in counts.items()),
-            "note",
-        )
-    )
-
-
-def rehearse_play_loads(spark: SparkSession, data_dir: str, seasons: Sequence[int] = (2023, 2024)) -> DataFrame:
-    """Load ``seasons`` from the first delivery of plays and then from the later one; one row per run.
-
-    Outcomes and change counts come from the audit trail, and the ``stored_`` columns from reading the
-    season back after the run.
-    """
-    warehouse = scratch_folder(spark, "warehouse")
-    read_backs = []
-    for run_no, (delivery, season) in enumerate(product(["pbp", "pbp_reload"], seasons), start=1):
-        source = f"rehearsal_{run_no}"
-        with suppress(LoadRejected):
-            ingest_plays(spark, warehouse, f"{data_dir}/{delivery}.parquet", season, min_rows=1, source=source)
-
-        stored = (0, 0, 0)
-        if table_exists(spark, f"{warehouse}/core/scoring_event"):
-            plays = spark.read.parquet(f"{warehouse}/core/pbp").where(F.col("season") == season)
-            events = spark.read.parquet(f"{warehouse}/core/scoring_event").where(F.col("season") == season)
-            stored = (plays.count(), *events.agg(F.count("*"), F.coalesce(F.sum("points"), F.lit(0))).first())
-        read_backs.append((source, "core.pbp", run_no, season, *stored))
-
-    schema = (
-        "source string, table_fqn string, run_no int, season int, stored_plays bigint, stored_events bigint,"
-        " stored_points bigint"
-    )
-    return with_load_results(spark.createDataFrame(read_backs, schema), warehouse).select(
-        "run_no",
-        "season",
-        "outcome",
-        "staged_rows",
-        "stored_plays",
-        "stored_events",
-        "stored_points",
-        "inserted",
-        "updated",
-        "deleted",
-        "note",
-    )
-
-
-def rehearse_player_week_loads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Four loads of weekly player statistics, reported as by ``rehearse_play_loads``.
-
-    They are the first delivery, the later one, the later one again, which must change nothing, and the
-    later one with the seasons since 2009, which shows whether those are clean enough to take on.
-    """
-    warehouse = scratch_folder(spark, "warehouse")
-    loads = [
-        ("player_stats", FIRST_SEASON),
-        ("player_stats_reload", FIRST_SEASON),
-        ("player_stats_reload", FIRST_SEASON),
-        ("player_stats_reload", 2009),
-    ]
-    read_backs = []
-    for run_no, (delivery, season_min) in enumerate(loads, start=1):
-        source, path = f"rehearsal_{run_no}", f"{data_dir}/{delivery}.parquet"
-        with suppress(LoadRejected):
-            ingest_player_weeks(spark, warehouse, path, season_min, min_rows=1, source=source)
-
-        stored = (0, 0)
-        if table_exists(spark, f"{warehouse}/core/player_week_stats"):
-            weeks = spark.read.parquet(f"{warehouse}/core/player_week_stats")
-            stored = weeks.agg(F.count("*"), F.coalesce(F.sum("rushing_yards"), F.lit(0))).first()
-        read_backs.append((source, "core.player_week_stats", run_no, *stored))
-
-    schema = "source string, table_fqn string, run_no int, stored_rows bigint, stored_rushing_yards bigint"
-    return with_load_results(spark.createDataFrame(read_backs, schema), warehouse).select(
-        "run_no",
-        "outcome",
-        "staged_rows",
-        "duplicate_keys",
-        "stored_rows",
-        "stored_rushing_yards",
-        "inserted",
-        "updated",
-        "deleted",
-        "note",
-    )
-
-
-def rehearse_backfill(spark: SparkSession, data_dir: str, stop_after: int = 2017) -> DataFrame:
-    """Backfill the plays up to ``stop_after``, start again for all of them, and report on each season."""
-    warehouse = scratch_folder(spark, "warehouse")
-    backfill_plays(spark, warehouse, f"{data_dir}/pbp.parquet", last_season=stop_after)
-    backfill_plays(spark, warehouse, f"{data_dir}/pbp.parquet")
-
-    report = (
-        current_runs(spark, warehouse)
-        .withColumn("counts", F.from_json("counts_json", "season int, duplicate_keys bigint"))
-        .groupBy(F.col("counts.season").alias("season"))
-        .agg(
-            F.max_by("outcome", "started_at").alias("outcome"),
-            F.count("*").alias("attempts"),
-            F.max_by("counts.duplicate_keys", "started_at").alias("duplicate_keys"),
-        )
-    )
-    stored_columns = ["stored_plays", "stored_games", "stored_events", "stored_points"]
-    if not table_exists(spark, f"{warehouse}/core/scoring_event"):
-        return report.withColumns(dict.fromkeys(stored_columns, F.lit(0).cast("bigint")))
-
-    plays = (
-        spark.read.parquet(f"{warehouse}/core/pbp")
-        .groupBy("season")
-        .agg(F.count("*").alias("stored_plays"), F.count_distinct("game_id").alias("stored_games"))
-    )
-    events = (
-        spark.read.parquet(f"{warehouse}/core/scoring_event")
-        .groupBy("season")
-        .agg(F.count("*").alias("stored_events"), F.sum("points").alias("stored_points"))
-    )
-    return report.join(plays, "season", "left").join(events, "season", "left").fillna(0, stored_columns)
-
-
-def rehearse_table_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The statistics that loading the first and then the later delivery of player weeks leaves behind."""
-    warehouse = scratch_folder(spark, "warehouse")
-    for delivery in ("player_stats", "player_stats_reload"):
-        with suppress(LoadRejected):
-            ingest_player_weeks(spark, warehouse, f"{data_dir}/{delivery}.parquet", min_rows=1, source=delivery)
-
-    stats = spark.read.parquet(f"{warehouse}/audit/ingest_table_stat")
-    return stats.join(current_runs(spark, warehouse), "run_id").select(
-        "source", "table_fqn", "row_count", "previous_row_count", "delta_row_count", "note"
-    )

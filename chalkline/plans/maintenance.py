@@ -1,27 +1,28 @@
-"""Keeping stored tables current as later deliveries arrive: staging, replacing, merging and refreshing.
+"""Keeping stored tables current as later deliveries arrive: staging, replacing, merging and versioning.
 
-These are the write patterns without the gates and the audit trail of ``chalkline.plans.ingest``. Each
-can be repeated without changing the result. Jobs take a ``warehouse``; without one they write to a new
-scratch folder, which makes them a dry run. They return the table as it reads back.
+These are the write patterns without the gates of ``chalkline.plans.ingest``. Each can be repeated without
+changing the result, and returns the table as it reads back. A job whose ``warehouse`` is optional writes to
+a new scratch folder without one, which makes it a dry run.
 """
 
-from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chalkline.functions.expressions import METRICS, row_digest
 from chalkline.operators.changes import PLAYER_WEEK_KEY
-from chalkline.operators.publishing import replace_seasons, upsert
-from chalkline.plans.audit import current_runs
-from chalkline.plans.ingest import FIRST_SEASON
+from chalkline.operators.publishing import replace_seasons, replace_table, upsert
+from chalkline.plans.audit import Run, current_runs, log_finish, log_start
+from chalkline.plans.ingest import FIRST_SEASON, stage_delivery
+from chalkline.plans.quality import sort_out_rows
+from chalkline.reports.games import stored_schedule
 from chalkline.reports.players import totals_by_season
 from chalkline.scratch import ensure_checkpoint_dir, scratch_folder
 from chalkline.sources.datasets import CORE_DATASETS, PLAYER_WEEKS, TABLE_STATS, conform, find_dataset, table_exists
 
-# The current season twice, which must equal once, and then one that a later delivery no longer has.
-DRY_RUN_SEASONS = (2024, 2024, 2010)
+# What the history of player weeks records about a version, besides the delivered columns.
+VERSION_COLUMNS = ["valid_from", "source", "retrieved_at"]
 
 # The figures of each kind of play, in the order in which the uniform view lists them.
 STAT_CATEGORIES = {
@@ -35,9 +36,17 @@ STAT_CATEGORIES = {
 def stage_parquet(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Replace ``stg.pbp`` with the later delivery of plays, with every column that it came with."""
     warehouse = warehouse or scratch_folder(spark, "warehouse")
-    delivered = spark.read.option("mergeSchema", True).parquet(f"{data_dir}/pbp_reload.parquet")
-    delivered.write.mode("overwrite").parquet(f"{warehouse}/stg/pbp")
-    return spark.read.parquet(f"{warehouse}/stg/pbp")
+    run = Run("stage_parquet", "plays_feed", {"data_dir": data_dir})
+    log_start(spark, warehouse, run)
+    try:
+        staged, _ = stage_delivery(spark, warehouse, run, "pbp", f"{data_dir}/pbp_reload.parquet")
+        run.outcome = "ok"
+    except Exception as error:
+        run.error = error
+        raise
+    finally:
+        log_finish(spark, warehouse, run)
+    return staged
 
 
 def season_slice(
@@ -51,106 +60,109 @@ def season_slice(
     return plays if season_max is None else plays.where(F.col("season") <= season_max)
 
 
-def publish_snapshot(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Publish each delivery of weekly statistics in turn as the whole of ``core.player_week_stats``.
-
-    Rows and seasons that the later snapshot no longer has disappear.
-    """
-    table = f"{warehouse or scratch_folder(spark, 'warehouse')}/core/player_week_stats"
-    for delivery in ("player_stats", "player_stats_reload"):
-        snapshot = spark.read.parquet(f"{data_dir}/{delivery}.parquet")
-        writer = snapshot.hint("rebalance", "season").write.partitionBy("season")
-        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(table)
+def publish_snapshot(spark: SparkSession, warehouse: str, delivery: str) -> DataFrame:
+    """Make a delivery the whole of ``core.player_week_stats``. Rows and seasons that it lacks disappear."""
+    snapshot, table = spark.read.parquet(delivery), f"{warehouse}/core/player_week_stats"
+    replace_table(snapshot, table, by_season=True)
     return spark.read.schema(snapshot.schema).parquet(table).select(*snapshot.columns)
 
 
-def publish_season(
-    spark: SparkSession, data_dir: str, warehouse: str | None = None, seasons: Sequence[int] | None = None
-) -> DataFrame:
-    """Replace ``seasons`` of ``core.pbp``, one after the other, from the later delivery of plays.
+def publish_season(spark: SparkSession, warehouse: str, delivery: str, season: int) -> DataFrame:
+    """Replace one season of ``core.pbp`` from a delivery of plays, creating the table if need be.
 
-    If there is no table yet, the first delivery creates it. Other seasons are not rewritten, and read a
-    newly delivered column as null. A season that the delivery lacks is cleared, so only a dry run may
-    leave ``seasons`` to default to ``DRY_RUN_SEASONS``.
+    Other seasons are not rewritten, and read a newly delivered column as null. If the delivery has no
+    rows of the season, it is cleared.
     """
-    if warehouse and not seasons:
-        raise ValueError("name the seasons to replace in this warehouse")
-    table = f"{warehouse or scratch_folder(spark, 'warehouse')}/core/pbp"
-    if not table_exists(spark, table):
-        history = spark.read.parquet(f"{data_dir}/pbp.parquet")
-        history.hint("rebalance", "season").write.partitionBy("season").mode("append").parquet(table)
-
-    delivery = spark.read.parquet(f"{data_dir}/pbp_reload.parquet")
-    for season in seasons or DRY_RUN_SEASONS:
-        replace_seasons(delivery, table, [season])
-
-    stored = spark.read.option("mergeSchema", True).parquet(table)
-    return stored.select("season", "game_id", "play_id", "play_desc", "shotgun", "no_huddle", "complete_pass", "epa")
+    replace_seasons(spark.read.parquet(delivery), f"{warehouse}/core/pbp", [season])
+    return spark.read.option("mergeSchema", True).parquet(f"{warehouse}/core/pbp")
 
 
-def merge_player_weeks(delivery: DataFrame, warehouse: str, snapshot_id: int) -> None:
+def upsert_player_weeks(spark: SparkSession, warehouse: str, delivery: str, snapshot_id: int) -> DataFrame:
     """Merge a delivery into ``core.player_week_stats`` by key. Stored keys that it lacks stay.
 
     Identical rows count once. Rows without a player or season, and rows that share a key but differ,
     change nothing and go to ``audit.quarantine_player_week_merge``. That table has a folder for each
     ``snapshot_id``, so a repeated merge quarantines nothing twice.
     """
-    spark = delivery.sparkSession
-    # As a struct the key compares null with null.
-    keyed = delivery.withColumn("key", F.struct(*PLAYER_WEEK_KEY))
-
-    # Most keys are complete and occur once. Keys and digests alone find the others.
-    lacks_key = F.col("key.player_id").isNull() | F.col("key.season").isNull()
-    reason = F.when(lacks_key, "missing_key").when(F.min("digest") != F.max("digest"), "conflicting_rows")
-    doubtful = (
-        keyed.withColumn("digest", row_digest(delivery, delivery.columns))
-        .groupBy("key")
-        .agg(F.count("*").alias("copies"), reason.alias("reason_code"))
-        .where(lacks_key | (F.col("copies") > 1))
-    )
-    folder = scratch_folder(spark, "doubtful-keys")
-    doubtful.write.parquet(folder)
-    doubtful = spark.read.schema(doubtful.schema).parquet(folder)
-    examined = keyed.join(doubtful, "key").select(*delivery.columns, "reason_code").distinct().checkpoint()
+    rows, table = spark.read.parquet(delivery), f"{warehouse}/core/player_week_stats"
+    accepted, rejected = sort_out_rows(rows, PLAYER_WEEK_KEY, lacks_key=F.isnull("player_id") | F.isnull("season"))
 
-    rejected = examined.where(F.col("reason_code").isNotNull()).withColumn("discovered_at", F.current_timestamp())
     quarantine = f"{warehouse}/audit/quarantine_player_week_merge/source_snapshot_id={snapshot_id:d}"
-    rejected.write.mode("overwrite").parquet(quarantine)
-
-    cleared = examined.where(F.col("reason_code").isNull()).drop("reason_code")
-    accepted = keyed.join(doubtful, "key", "left_anti").drop("key").unionByName(cleared)
-    upsert(accepted, f"{warehouse}/core/player_week_stats", PLAYER_WEEK_KEY, "season")
+    rejected.distinct().withColumn("discovered_at", F.current_timestamp()).write.mode("overwrite").parquet(quarantine)
+    upsert(accepted, table, PLAYER_WEEK_KEY, "season")
+    return spark.read.schema(rows.schema).parquet(table)
 
 
-def upsert_player_weeks(
-    spark: SparkSession, data_dir: str, warehouse: str | None = None, merges: int = 2
+def version_player_weeks(
+    spark: SparkSession, warehouse: str, delivery: str, snapshot_id: int, source: str = "player_stats_feed"
 ) -> DataFrame:
-    """Merge the later delivery of weekly statistics into the stored ones, without deleting history.
+    """Apply a whole snapshot of weekly statistics to their history, and return ``player_week_history``.
+
+    A delivered row opens a version and closes its key's open one, unless the two are equal. A key that the
+    snapshot lacks is closed. Rows without a player or season, and rows that share a key but differ, go to
+    ``audit.quarantine_player_week_version`` and leave their key as it is. Snapshot ids must not fall.
 
-    If there is no table yet, the first delivery creates it. By default the merge runs twice, as it would
-    after a retry, which gives the same table as once.
+    Open versions are in ``core.player_week_open``. Closed ones move to ``core.player_week_closed`` and are
+    never rewritten. They are written first, so a job that stops halfway loses nothing and can be run again.
     """
-    warehouse = warehouse or scratch_folder(spark, "warehouse")
-    table = f"{warehouse}/core/player_week_stats"
-    if not table_exists(spark, table):
-        history = spark.read.parquet(f"{data_dir}/player_stats.parquet")
-        history.hint("rebalance", "season").write.partitionBy("season").mode("append").parquet(table)
+    rows = spark.read.parquet(delivery)
+    open_table, closed_table = f"{warehouse}/core/player_week_open", f"{warehouse}/core/player_week_closed"
+    if table_exists(spark, open_table):
+        latest = player_week_history(spark, warehouse).agg(F.max(F.greatest("valid_from", "valid_to"))).first()[0]
+        if latest is not None and snapshot_id < latest:
+            raise ValueError(f"snapshot {snapshot_id} is older than snapshot {latest}, which is already applied")
+
+    accepted, rejected = sort_out_rows(rows, PLAYER_WEEK_KEY, lacks_key=F.isnull("player_id") | F.isnull("season"))
+    quarantine = f"{warehouse}/audit/quarantine_player_week_version/source_snapshot_id={snapshot_id:d}"
+    rejected.withColumn("discovered_at", F.current_timestamp()).write.mode("overwrite").parquet(quarantine)
+
+    version = dict(zip(VERSION_COLUMNS, [F.lit(snapshot_id), F.lit(source), F.current_timestamp()], strict=True))
+    both = accepted.withColumns({**version, "is_stored": F.lit(False)})
+    if table_exists(spark, open_table):
+        stored = spark.read.parquet(open_table).withColumn("is_stored", F.lit(True))
+        both = both.unionByName(stored, allowMissingColumns=True)
+
+    # A key has at most two rows here, one of each side, so no window is larger than that.
+    key = F.struct(*PLAYER_WEEK_KEY)
+    content = both.drop(*VERSION_COLUMNS, "is_stored").columns
+    held = rejected.select(key.alias("key"), F.lit(True).alias("is_held")).distinct()
+    compared = (
+        both.withColumns({"key": key, "digest": row_digest(both, content)})
+        .join(held, "key", "left")
+        .withColumn("sides", F.count("*").over(Window.partitionBy("key", "digest")))
+        .select(*both.columns, (F.col("is_held").isNotNull() | (F.col("sides") == 2)).alias("is_unchanged"))
+        .checkpoint()
+    )
+
+    is_stored, is_unchanged = F.col("is_stored"), F.col("is_unchanged")
+    closed = compared.where(is_stored & ~is_unchanged).select(*content, *VERSION_COLUMNS)
+    writer = closed.withColumn("valid_to", F.lit(snapshot_id)).hint("rebalance").write.partitionBy("valid_to")
+    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(closed_table)
+    replace_table(compared.where(is_stored == is_unchanged).select(*content, *VERSION_COLUMNS), open_table)
+    return player_week_history(spark, warehouse)
 
-    delivery = spark.read.parquet(f"{data_dir}/player_stats_reload.parquet")
-    for _ in range(merges):
-        merge_player_weeks(delivery, warehouse, snapshot_id=2)
 
-    stored = spark.read.schema(delivery.schema).parquet(table)
-    return stored.select(*PLAYER_WEEK_KEY, "player_name", "recent_team", *METRICS)
+def player_week_history(spark: SparkSession, warehouse: str, as_of: int | None = None) -> DataFrame:
+    """Every version of the weekly statistics, or just those that held after the snapshot ``as_of``.
+
+    ``valid_from`` and ``valid_to`` are the snapshots that opened and closed a version; null while it is open.
+    """
+    history = spark.read.parquet(f"{warehouse}/core/player_week_open").withColumn("valid_to", F.lit(None).cast("int"))
+    if table_exists(spark, f"{warehouse}/core/player_week_closed"):
+        closed = spark.read.option("mergeSchema", True).parquet(f"{warehouse}/core/player_week_closed")
+        history = history.unionByName(closed, allowMissingColumns=True)
+    if as_of is None:
+        return history
+    return history.where((F.col("valid_from") <= as_of) & (F.col("valid_to").isNull() | (F.col("valid_to") > as_of)))
 
 
-def refresh_season_totals(snapshot: DataFrame, warehouse: str, snapshot_id: int) -> DataFrame:
+def refresh_player_seasons(spark: SparkSession, warehouse: str, delivery: str, snapshot_id: int) -> DataFrame:
     """Make ``core.player_season`` equal the totals of a whole snapshot of weekly rows, and return it.
 
     A row keeps its ``source_snapshot_id`` for as long as its figures stay the same, so the id tells which
     delivery last changed it. Only seasons with a change are rewritten.
     """
-    spark, table = snapshot.sparkSession, f"{warehouse}/core/player_season"
+    snapshot, table = conform(spark.read.parquet(delivery), PLAYER_WEEKS), f"{warehouse}/core/player_season"
     figures = ["games", *METRICS]
     fresh = totals_by_season(snapshot.where(F.col("season").isNotNull()))
     fresh = fresh.withColumn("source_snapshot_id", F.lit(snapshot_id))
@@ -174,16 +186,6 @@ def refresh_season_totals(snapshot: DataFrame, warehouse: str, snapshot_id: int)
     return spark.read.schema(fresh.schema).parquet(table).select(*fresh.columns)
 
 
-def refresh_player_seasons(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Build the stored season totals from the first delivery, then refresh them from the later one."""
-    warehouse = warehouse or scratch_folder(spark, "warehouse")
-    first = conform(spark.read.parquet(f"{data_dir}/player_stats.parquet"), PLAYER_WEEKS)
-    later = conform(spark.read.parquet(f"{data_dir}/player_stats_reload.parquet"), PLAYER_WEEKS)
-
-    refresh_season_totals(first, warehouse, snapshot_id=1)
-    return refresh_season_totals(later, warehouse, snapshot_id=2)
-
-
 def player_category_stats(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Write a narrow, typed table ``core.player_week_<category>`` per category; return one view over all.
 
@@ -215,6 +217,7 @@ def export_tables(spark: SparkSession, warehouse: str, data_dir: str, season_min
     """
     tables = {dataset.name: find_dataset(spark, warehouse, dataset) for dataset in (*CORE_DATASETS, TABLE_STATS)}
     tables["ingest_runs"] = current_runs(spark, warehouse)
+    tables["games"] = stored_schedule(spark, warehouse)
 
     exported = []
     for name, rows in tables.items():

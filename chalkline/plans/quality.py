@@ -13,11 +13,19 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chalkline.functions.expressions import NOT_BLANK, NULL_TEXT, YARD_METRICS, is_day_in_season, scoring_columns
+from chalkline.functions.expressions import (
+    NOT_BLANK,
+    NULL_TEXT,
+    YARD_METRICS,
+    is_day_in_season,
+    row_digest,
+    scoring_columns,
+)
 from chalkline.operators.changes import PLAYER_WEEK_KEY
-from chalkline.operators.ordered import has_hot_group, with_preceding
+from chalkline.operators.ordered import with_preceding
 from chalkline.reports.plays import settle_plays
 from chalkline.scratch import scratch_folder
+from chalkline.sources.datasets import GAMES, PLAYER_WEEKS, PLAYS, TEAM_WEEKS, conform, locate
 
 # Gates
 
@@ -98,9 +106,9 @@ def load_gates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The repeated keys that would fail a load of games, plays, scoring events or player weeks."""
-    games = spark.read.parquet(f"{data_dir}/games.parquet")
-    plays = spark.read.parquet(f"{data_dir}/pbp.parquet")
-    player_weeks = spark.read.parquet(f"{data_dir}/player_stats.parquet")
+    games = conform(spark.read.parquet(locate(spark, data_dir, GAMES)), GAMES)
+    plays = conform(spark.read.parquet(locate(spark, data_dir, PLAYS), mergeSchema=True), PLAYS)
+    player_weeks = conform(spark.read.parquet(locate(spark, data_dir, PLAYER_WEEKS), mergeSchema=True), PLAYER_WEEKS)
 
     events = plays.withColumns(scoring_columns(plays.columns)).where(F.col("scoring_type").isNotNull())
     keyed = {
@@ -125,6 +133,36 @@ def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 # Row checks
 
 
+def sort_out_rows(rows: DataFrame, keys: Sequence[str], lacks_key: Column) -> tuple[DataFrame, DataFrame]:
+    """Divide a delivery into one row for each sound key, and the rejected rows with their ``reason_code``.
+
+    That is ``missing_key`` where ``lacks_key``, a test of the key columns, holds, and ``conflicting_rows``
+    for all rows of a key of which any two differ. Null equals only null. Rejected rows keep their repeats.
+    """
+    spark = rows.sparkSession
+
+    # Most keys are complete and occur once. Keys and digests alone find the others. Written out, their size
+    # is known, and while they are few Spark joins them without shuffling the delivery.
+    reason = F.when(lacks_key, "missing_key").when(F.col("lowest") != F.col("highest"), "conflicting_rows")
+    doubtful = (
+        rows.select(*keys, row_digest(rows, rows.columns).alias("digest"))
+        .groupBy(*keys)
+        .agg(F.count("*").alias("copies"), F.min("digest").alias("lowest"), F.max("digest").alias("highest"))
+        .where(lacks_key | (F.col("copies") > 1))
+        .select(F.struct(*keys).alias("_key"), reason.alias("reason_code"))
+    )
+    folder = scratch_folder(spark, "doubtful-keys")
+    doubtful.write.parquet(folder)
+    doubtful = spark.read.schema(doubtful.schema).parquet(folder)
+
+    # As a struct the key compares null with null.
+    keyed = rows.withColumn("_key", F.struct(*keys))
+    examined = keyed.join(doubtful, "_key").drop("_key")
+    repeated = examined.where(F.col("reason_code").isNull()).drop("reason_code").distinct()
+    accepted = keyed.join(doubtful, "_key", "left_anti").drop("_key").unionByName(repeated)
+    return accepted, examined.where(F.col("reason_code").isNotNull())
+
+
 def quarantine_player_weeks(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Split weekly player statistics into accepted rows and a quarantine, and return the quarantine.
 
@@ -176,8 +214,8 @@ def quality_check_report(
     shows more than it did on an earlier play.
     """
     warehouse, run_id = warehouse or scratch_folder(spark, "warehouse"), run_id or str(uuid4())
-    games = spark.read.parquet(f"{data_dir}/games.parquet")
-    plays = spark.read.parquet(f"{data_dir}/pbp.parquet")
+    games = conform(spark.read.parquet(locate(spark, data_dir, GAMES)), GAMES)
+    plays = conform(spark.read.parquet(locate(spark, data_dir, PLAYS), mergeSchema=True), PLAYS)
 
     def tally(name: str, applies: Column, fails: Column) -> Column:
         checked = F.when(applies, F.col("copies")).otherwise(0)
@@ -197,16 +235,14 @@ def quality_check_report(
     )
 
     # Copies of a row are counted first, so what is left of a key is its few different clock readings.
-    split = has_hot_group(plays, "game_id")
     readings = (
-        (plays if split else plays.repartition("game_id"))
-        .groupBy("game_id", "play_id", "season", "qtr", F.col("game_seconds_remaining").alias("clock"))
+        plays.groupBy("game_id", "play_id", "season", "quarter", F.col("game_seconds_remaining").alias("clock"))
         .agg(F.count("*").alias("copies"))
         .withColumn("is_repeated", F.sum("copies").over(Window.partitionBy("game_id", "play_id")) > 1)
     )
     # Within one play the highest clock comes first, so a play is never held against itself.
     readings = with_preceding(
-        readings, ["game_id", "qtr"], ["play_id", F.desc("clock")], split=split, minimum={"lowest": F.col("clock")}
+        readings, ["game_id", "quarter"], ["play_id", F.desc("clock")], minimum={"lowest": F.col("clock")}
     )
     play_checks = F.array(
         tally("play_unique", F.lit(True), F.col("is_repeated")),
@@ -218,7 +254,7 @@ def quality_check_report(
             "game_id",
             "season",
             "is_repeated",
-            (F.col("qtr").isNotNull() & F.col("clock").isNotNull()).alias("has_clock"),
+            (F.col("quarter").isNotNull() & F.col("clock").isNotNull()).alias("has_clock"),
             (F.col("clock") > F.col("lowest")).alias("clock_rose"),
         )
         .agg(F.sum("copies").alias("copies"))
@@ -251,15 +287,14 @@ def score_reconciliation(spark: SparkSession, data_dir: str, warehouse: str | No
     All verdicts replace ``audit.score_check``, and the conflicts ``audit.quarantine_game_score``.
     """
     warehouse = warehouse or scratch_folder(spark, "warehouse")
-    plays = spark.read.parquet(f"{data_dir}/pbp.parquet")
-    games = spark.read.parquet(f"{data_dir}/games.parquet")
-    split = has_hot_group(plays, "game_id")
+    plays = conform(spark.read.parquet(locate(spark, data_dir, PLAYS), mergeSchema=True), PLAYS)
+    games = conform(spark.read.parquet(locate(spark, data_dir, GAMES)), GAMES)
 
     home, away = F.col("total_home_score"), F.col("total_away_score")
     on_board = home.cast("bigint") + away
     plays = plays.withColumns(scoring_columns(plays.columns))
-    scored = settle_plays(plays, ["scoring_team", "points", "total_home_score", "total_away_score"], split)
-    scored = with_preceding(scored, ["game_id"], ["play_id"], split=split, last={"on_board_before": on_board})
+    scored = settle_plays(plays, ["scoring_team", "points", "total_home_score", "total_away_score"])
+    scored = with_preceding(scored, ["game_id"], ["play_id"], last={"on_board_before": on_board})
     by_scorer = scored.groupBy("game_id", "scoring_team").agg(
         F.sum("points").alias("points"),
         F.max(F.when(on_board.isNotNull(), F.struct("play_id", home, away))).alias("last_board"),
@@ -319,8 +354,8 @@ def player_stat_crosscheck(spark: SparkSession, data_dir: str) -> DataFrame:
     A completed pass counts for its passer and its receiver, a run for its rusher. Only players who are
     credited with a play are checked, as many games have statistics but no play-by-play.
     """
-    plays = spark.read.parquet(f"{data_dir}/pbp.parquet")
-    player_weeks = spark.read.parquet(f"{data_dir}/player_stats.parquet")
+    plays = conform(spark.read.parquet(locate(spark, data_dir, PLAYS), mergeSchema=True), PLAYS)
+    player_weeks = conform(spark.read.parquet(locate(spark, data_dir, PLAYER_WEEKS), mergeSchema=True), PLAYER_WEEKS)
 
     completed = F.col("complete_pass") == 1
     credited = {
@@ -334,7 +369,7 @@ def player_stat_crosscheck(spark: SparkSession, data_dir: str) -> DataFrame:
     needed = ["season", "season_type", "week", "yards_gained", "complete_pass"]
     needed += ["passer_player_id", "receiver_player_id", "rusher_player_id"]
     from_plays = (
-        settle_plays(plays, needed, split=has_hot_group(plays, "game_id"))
+        settle_plays(plays, needed)
         .select("season", "season_type", "week", "yards_gained", F.inline(F.array(*credits)))
         .dropna(subset=PLAYER_WEEK_KEY)
         .groupBy(*PLAYER_WEEK_KEY, "metric")
@@ -355,16 +390,17 @@ def team_week_crosscheck(spark: SparkSession, data_dir: str) -> DataFrame:
     """The team weeks in which the outside team-week feed and the schedule's final scores disagree.
 
     Team totals prefer that feed to the schedule, so this shows how far they can be trusted. A code can
-    have several games in a week, so each side is compared by its number of games and its point sums. The
-    verdict is ``not_in_feed``, ``not_in_schedule`` or ``differs``.
+    have several games in a week, so games and feed rows are matched score by score. The verdict is the first
+    that applies of ``differs`` (a game lacks its row and a row has a score of no game), ``not_in_feed``,
+    ``not_in_schedule`` and ``repeated`` (all scores agree, but the feed has one too often).
     """
-    games = spark.read.parquet(f"{data_dir}/games.parquet")
-    team_weeks = spark.read.parquet(f"{data_dir}/team_week_stats.parquet")
+    games = conform(spark.read.parquet(locate(spark, data_dir, GAMES)), GAMES)
+    team_weeks = conform(spark.read.parquet(locate(spark, data_dir, TEAM_WEEKS)), TEAM_WEEKS)
 
-    team_week = ["team", "season", "week"]
+    team_week, score = ["team_code", "season", "week"], ["points_for", "points_against"]
     both_views = [
         F.struct(
-            F.col(f"{own}_team").alias("team"),
+            F.col(f"{own}_team").alias("team_code"),
             F.col(f"{own}_score").alias("points_for"),
             F.col(f"{other}_score").alias("points_against"),
         )
@@ -375,20 +411,31 @@ def team_week_crosscheck(spark: SparkSession, data_dir: str) -> DataFrame:
         .dropna(subset=["home_score", "away_score"])
         .select("game_id", "season", "week", F.inline(F.array(*both_views)))
         .distinct()
+        .select(*team_week, *score, F.lit(True).alias("is_game"))
     )
 
-    figures = F.struct(
-        F.count("*").alias("games"),
-        F.sum("points_for").alias("points_for"),
-        F.sum("points_against").alias("points_against"),
+    played, reported = F.col("games"), F.col("feed_rows")
+    lacks_rows, lacks_games = F.col("unmatched_games") > 0, F.col("unmatched_rows") > 0
+    verdict = (
+        F.when(lacks_rows & lacks_games, "differs")
+        .when(lacks_rows, "not_in_feed")
+        .when(lacks_games, "not_in_schedule")
+        .when(F.col("repeated_rows") > 0, "repeated")
     )
-    scheduled = results.dropna(subset=team_week).groupBy(*team_week).agg(figures.alias("schedule"))
-    reported = team_weeks.dropna(subset=team_week).groupBy(*team_week).agg(figures.alias("feed"))
-
-    verdict = F.when(F.col("feed").isNull(), "not_in_feed").when(F.col("schedule").isNull(), "not_in_schedule")
     return (
-        scheduled.join(reported, team_week, "full")
-        .where(F.col("team").rlike(NOT_BLANK) & ~F.col("schedule").eqNullSafe(F.col("feed")))
-        .withColumn("verdict", verdict.otherwise("differs"))
-        .withColumnRenamed("team", "team_code")
+        results.unionByName(team_weeks.select(*team_week, *score, F.lit(False).alias("is_game")))
+        .dropna(subset=team_week)
+        .where(F.col("team_code").rlike(NOT_BLANK))
+        .groupBy(*team_week, *score)
+        .agg(F.count_if("is_game").alias("games"), F.count_if(~F.col("is_game")).alias("feed_rows"))
+        .groupBy(*team_week)
+        .agg(
+            F.sum(played).alias("games"),
+            F.sum(reported).alias("feed_rows"),
+            F.sum(F.greatest(played - reported, F.lit(0))).alias("unmatched_games"),
+            F.sum(F.when(played == 0, reported).otherwise(0)).alias("unmatched_rows"),
+            F.sum(F.when(played.between(1, reported), reported - played).otherwise(0)).alias("repeated_rows"),
+        )
+        .withColumn("verdict", verdict)
+        .where(F.col("verdict").isNotNull())
     )

@@ -7,24 +7,23 @@ Lookup tables grow with the data, so none is broadcast by decree. Those that wer
 join key get a rebalance hint, because Spark only splits a hot key if both sides come from a shuffle.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chalkline.plans.audit import Run, log_finish, log_source_files, log_start
+from chalkline.operators.components import connected_components
+from chalkline.operators.publishing import replace_table
+from chalkline.plans.audit import Run, log_finish, log_start
+from chalkline.plans.ingest import stage_delivery
 from chalkline.plans.quality import LoadRejected
-from chalkline.scratch import ensure_checkpoint_dir, scratch_folder
-from chalkline.sources.datasets import GAMES, PLAYERS, conform, find_dataset, table_exists
-from chalkline.sources.landing import parse_text, read_csv_records
+from chalkline.scratch import scratch_folder
+from chalkline.sources.datasets import GAMES, PLAYERS, PLAYER_WEEKS, ROSTERS, conform, find_dataset, locate
+from chalkline.sources.landing import parse_text, read_csv_records, read_records
 
 SCOREBOARD_EVENT_SCHEMA = (
     "id string, date string, status string,"
     " home struct<team: string, score: int>, away struct<team: string, score: int>"
 )
-PRESEASON_EVENT_SCHEMA = f"season int, week int, {SCOREBOARD_EVENT_SCHEMA}"
-INJURY_REPORT_SCHEMA = (
-    "athlete struct<source: string, external_id: string>, team string, opponent string, game_date date,"
-    " reported_at timestamp_ntz, status string, body_part string"
-)
+INJURY_STATUSES = ("out", "doubtful", "questionable", "active")
 WEATHER_TYPES = {
     "station_id": "string",
     "stadium_id": "string",
@@ -44,13 +43,10 @@ def result_reconciliation(spark: SparkSession, data_dir: str, landing_dir: str,
     none, and else a ``conflict``. All verdicts replace ``audit.result_check``, the conflicts
     ``audit.quarantine_game_result``, and unreadable files ``audit.quarantine_scoreboard_file``.
     """
-    games = spark.read.parquet(f"{data_dir}/games.parquet")
-    if table_exists(spark, f"{landing_dir}/scoreboard"):
-        files = spark.read.text(
-            f"{landing_dir}/scoreboard", wholetext=True, pathGlobFilter="*.json", recursiveFileLookup=True
-        ).select(F.col("_metadata.file_path").alias("source_file"), F.col("value").alias("text"))
-    else:
-        files = spark.createDataFrame([], "source_file string, text string")
+    games = conform(spark.read.parquet(locate(spark, data_dir, GAMES)), GAMES)
+    files = read_records(
+        spark, f"{landing_dir}/scoreboard", ".json", lambda file: [(file.read(), None)], recursive=True
+    ).select(F.concat(F.lit("scoreboard/"), "local_path").alias("source_file"), F.col("record").alias("text"))
 
     # Spark's parser stops after the first value. Inside brackets it has to read on to the end of the file.
     is_json = F.json_array_length(F.concat(F.lit("["), "text", F.lit(",0]"))).eqNullSafe(2)
@@ -114,11 +110,11 @@ def kickoff_weather(spark: SparkSession, data_dir: str, landing_dir: str) -> Dat
     The readings are the good records of ``<landing_dir>/weather/*.csv``. ``kickoff_temp_c`` is the one
     nearest to kickoff; a tie goes to the earlier reading, then to the lower value.
     """
-    games = spark.read.parquet(f"{data_dir}/games.parquet")
+    games = conform(spark.read.parquet(locate(spark, data_dir, GAMES)), GAMES)
     records = read_csv_records(spark, landing_dir, "weather", WEATHER_TYPES)
 
-    is_clock_time = F.col("gametime").rlike(r"\A([01]\d|2[0-3]):[0-5]\d\z")
-    kickoff = F.concat(F.col("gameday").cast("string"), F.lit(" "), "gametime").try_cast("timestamp_ntz")
+    is_clock_time = F.col("kickoff").rlike(r"\A([01]\d|2[0-3]):[0-5]\d\z")
+    kickoff = F.concat(F.col("gameday").cast("string"), F.lit(" "), "kickoff").try_cast("timestamp_ntz")
     games = games.select("game_id", "stadium_id", F.when(is_clock_time, kickoff).alias("kickoff_utc"))
 
     # The range join is an equi-join on stadium and hour. Kickoffs are distinct and on whole minutes, so a
@@ -159,12 +155,6 @@ def kickoff_weather(spark: SparkSession, data_dir: str, landing_dir: str) -> Dat
     )
 
 
-def _external_ids(players: DataFrame) -> DataFrame:
-    """``player_id, source, external_id`` for every entry of a player record that names both."""
-    entries = players.select("player_id", F.inline("external_ids"))
-    return entries.where((F.col("source") != "") & (F.col("external_id") != ""))
-
-
 def player_identities(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Map player ids that share an external id, directly or through others, to one person.
 
@@ -173,11 +163,12 @@ def player_identities(spark: SparkSession, data_dir: str, warehouse: str | None
     id to its person.
     """
     warehouse = warehouse or scratch_folder(spark, "warehouse")
-    players = spark.read.parquet(f"{data_dir}/players.parquet")
+    players = spark.read.parquet(locate(spark, data_dir, PLAYERS))
 
     # The holders of an external id are linked to one of their number, never to each other, so an id that
     # very many records share adds one link per record.
-    held = _external_ids(players)
+    held = players.select("player_id", F.inline("external_ids"))
+    held = held.where((F.col("source") != "") & (F.col("external_id") != ""))
     anchors = held.groupBy("source", "external_id").agg(F.min("player_id").alias("anchor"))
     links = held.join(anchors.hint("rebalance"), ["source", "external_id"]).select(
         F.col("player_id").alias("a"), F.col("anchor").alias("b")
@@ -186,7 +177,7 @@ def player_identities(spark: SparkSession, data_dir: str, warehouse: str | None
     grouped = (
         players.select("player_id")
         .distinct()
-        .join(_connected_components(links).toDF("player_id", "component"), "player_id", "left")
+        .join(connected_components(links).toDF("player_id", "component"), "player_id", "left")
         .withColumn("component", F.coalesce("component", "player_id"))
         .checkpoint()
     )
@@ -200,94 +191,117 @@ def player_identities(spark: SparkSession, data_dir: str, warehouse: str | None
     return stored
 
 
-def _connected_components(links: DataFrame) -> DataFrame:
-    """``node, component`` for every node of the undirected ``links`` ``a, b`` that is linked to another.
+def player_game_facts(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, source: str = "player_stats_feed"
+) -> DataFrame:
+    """Tie each distinct weekly statistics row to its game, its person and the position listed at that time.
 
-    This is randomised contraction (Bögeholz, Brand and Todor, "In-database connected component
-    analysis"). In each round every node merges into the one with the lowest hash among itself and its
-    neighbours. The graph shrinks by a constant share per round whatever its shape, so even a long chain
-    takes a logarithmic number of rounds, and all rounds together cost a few passes over the links.
+    A row names no game, so it takes the only one of its week between its two teams. Its verdict is the first
+    that applies of ``unknown_player``, ``unknown_game``, ``conflict`` (another row has the same person in that
+    game and team) and ``mapped``. Mapped rows replace ``core.player_game``, with all their statistics and where
+    they came from; the others replace ``audit.quarantine_player_game``. Returns the verdicts.
     """
-    spark = links.sparkSession
-    folder = scratch_folder(spark, "components")
-
-    # Each round is written out, which cuts the lineage and lets Spark size the next joins afresh.
-    merges = []
-    while True:
-        round_no = len(merges)
-        remaining = links.where(F.col("a") != F.col("b"))
-        remaining = remaining.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        remaining.write.parquet(f"{folder}/links_{round_no}")
-        links = spark.read.schema(remaining.schema).parquet(f"{folder}/links_{round_no}")
-        if merges and links.isEmpty():
-            break
-
-        ranked = [F.struct(F.xxhash64(F.lit(round_no), end).alias("rank"), F.col(end).alias("id")) for end in "ab"]
-        merge = (
-            links.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ranked).alias("lowest"))
-            .groupBy("node")
-            .agg(F.min("lowest")["id"].alias("component"))
-        )
-        merge.write.parquet(f"{folder}/merge_{round_no}")
-        merge = spark.read.schema(merge.schema).parquet(f"{folder}/merge_{round_no}")
-        merges.append(merge)
-        links = (
-            links.join(merge.toDF("a", "merged_a"), "a")
-            .join(merge.toDF("b", "merged_b"), "b")
-            .select(F.col("merged_a").alias("a"), F.col("merged_b").alias("b"))
-        )
-
-    # Follow the merges back from the last and smallest. A component that is whole drops out of the later
-    # rounds and keeps the name that it had by then.
-    components = merges.pop()
-    for merge in reversed(merges):
-        components = merge.join(components.toDF("component", "final"), "component", "left").select(
-            "node", F.coalesce("final", "component").alias("component")
-        )
-    return components
+    warehouse = warehouse or scratch_folder(spark, "warehouse")
+    snapshot = locate(spark, data_dir, PLAYER_WEEKS)
+    player_weeks = conform(spark.read.parquet(snapshot, mergeSchema=True), PLAYER_WEEKS)
+    games = conform(spark.read.parquet(locate(spark, data_dir, GAMES)), GAMES)
+    rosters = conform(spark.read.parquet(locate(spark, data_dir, ROSTERS)), ROSTERS)
+    persons = player_identities(spark, data_dir, warehouse).select("player_id", "entity_id")
 
+    def fixture(*sides: str) -> Column:
+        return F.struct("season", "week", F.upper("season_type"), F.sort_array(F.array(*sides))).alias("fixture")
 
-def ingest_injuries(spark: SparkSession, warehouse: str, landing_dir: str, source: str = "injury_feed") -> str:
-    """Load the JSON lines in ``preseason/`` and ``injuries/``, mapped to the warehouse's games and players.
+    fixtures = (
+        games.dropna(subset=["season", "week", "season_type", "home_team", "away_team"])
+        .groupBy(fixture("home_team", "away_team"))
+        .agg(F.when(F.min("game_id") == F.max("game_id"), F.min("game_id")).alias("game_id"))
+    )
+    # One listing per week, so the calendar bounds a stint's list. The lookup in it spares a range join.
+    stint = ["player_id", "season", "team_code"]
+    stints = (
+        rosters.where((F.col("position") != "") & F.col("week").isNotNull())
+        .groupBy(*stint, "week")
+        .agg(F.min("position").alias("position"))
+        .groupBy(*stint)
+        .agg(F.collect_list(F.struct("week", "position")).alias("listings"))
+    )
+    listed_then = F.array_max(F.filter("listings", lambda listing: listing["week"] <= F.col("week")))
+    tied = (
+        player_weeks.distinct()
+        .withColumnRenamed("game_id", "reported_game_id")
+        .withColumn("fixture", fixture("team_code", "opponent_team"))
+        .join(fixtures.hint("rebalance"), "fixture", "left")
+        .join(persons, "player_id", "left")
+        .join(stints.hint("rebalance"), stint, "left")
+        .withColumn("roster_position", listed_then["position"])
+        .drop("fixture", "listings")
+        .checkpoint()
+    )
 
-    ``core.preseason_game`` gets the preseason games that the schedule lacks. ``core.injury`` gets the
-    latest report for each player and game. A report finds its player by an external id, and its game by
-    day, team and opponent among the scheduled and the added games. Records that are broken or match
-    nothing replace ``audit.quarantine_injury_feed``, and make the run ``partial``. Returns the run id.
+    appearance = ["season", "game_id", "team_code", "entity_id"]
+    conflicts = tied.dropna(subset=appearance).groupBy(*appearance).count().where(F.col("count") > 1)
+    verdict = (
+        F.when(F.col("entity_id").isNull(), "unknown_player")
+        .when(F.col("game_id").isNull(), "unknown_game")
+        .when(F.col("count").isNotNull(), "conflict")
+        .otherwise("mapped")
+    )
+    judged = (
+        tied.join(conflicts.hint("rebalance"), appearance, "left")
+        .withColumns({"verdict": verdict, "source": F.lit(source), "source_snapshot": F.lit(snapshot)})
+        .withColumn("retrieved_at", F.current_timestamp())
+        .withColumnRenamed("team_code", "recent_team")
+        .drop("count")
+        .checkpoint()
+    )
+    is_mapped = F.col("verdict") == "mapped"
+    replace_table(judged.where(is_mapped).drop("verdict"), f"{warehouse}/core/player_game", by_season=True)
+    rejected = judged.where(~is_mapped).withColumnRenamed("verdict", "reason_code")
+    rejected.hint("rebalance").write.mode("overwrite").parquet(f"{warehouse}/audit/quarantine_player_game")
+
+    weekly_row = ["season", "season_type", "week", "player_id", "recent_team", "fantasy_points_ppr"]
+    return judged.select(*weekly_row, "entity_id", "game_id", "roster_position", "verdict")
+
+
+def ingest_injuries(
+    spark: SparkSession,
+    warehouse: str,
+    reports_delivery: str,
+    events_delivery: str,
+    source: str = "injury_feed",
+    origin_url: str | None = None,
+) -> str:
+    """Load a second source's injury reports and preseason games, mapped to the warehouse's persons and games.
+
+    ``core.preseason_game`` gets the preseason games that the schedule lacks, which the pages then show among
+    the others. ``core.injury`` gets the last report before each game for each person. A report finds its
+    person by any of their external ids (see ``player_identities``), and its game by the two teams and the day,
+    give or take one. Rows that are incomplete or match nothing replace ``audit.quarantine_injury_feed`` and
+    make the run ``partial``. Returns the run id.
     """
-    run = Run("ingest_injuries", source, {"landing_dir": landing_dir})
+    run = Run("ingest_injuries", source, {"reports": reports_delivery, "events": events_delivery})
     log_start(spark, warehouse, run)
     try:
-        players = find_dataset(spark, warehouse, PLAYERS)
         games = conform(find_dataset(spark, warehouse, GAMES), GAMES)
-        if "external_ids" not in players.columns:
+        if "external_ids" not in find_dataset(spark, warehouse, PLAYERS).columns:
             raise LoadRejected("MISSING_KEY_COLUMN", "reports cannot be mapped without the players' external ids")
+        events, _ = stage_delivery(spark, warehouse, run, "preseason_events", events_delivery, origin_url)
+        reports, _ = stage_delivery(spark, warehouse, run, "injury_reports", reports_delivery, origin_url)
 
-        staged = {}
-        for dataset, schema in [("preseason", PRESEASON_EVENT_SCHEMA), ("injuries", INJURY_REPORT_SCHEMA)]:
-            log_source_files(spark, warehouse, run, dataset, f"{landing_dir}/{dataset}", "*.{json,jsonl}")
-            lines = spark.read.text(f"{landing_dir}/{dataset}", pathGlobFilter="*.{json,jsonl}").toDF("record")
-            records = lines.withColumn("fields", F.from_json("record", schema)).select("record", "fields.*")
-            records.write.mode("overwrite").parquet(f"{warehouse}/stg/{dataset}")
-            staged[dataset] = spark.read.parquet(f"{warehouse}/stg/{dataset}")
-            run.wrote(f"stg.{dataset}", staged[dataset].count())
-
-        added_games, bad_events = _new_preseason_games(staged["preseason"], games)
-        added_games.write.mode("overwrite").parquet(f"{warehouse}/core/preseason_game")
+        added_games, bad_events = _new_preseason_games(events, games)
+        run.wrote("core.preseason_game", replace_table(added_games, f"{warehouse}/core/preseason_game"))
         added_games = spark.read.parquet(f"{warehouse}/core/preseason_game")
-        run.wrote("core.preseason_game", added_games.count())
 
+        player_identities(spark, warehouse, warehouse)
+        id_map = spark.read.parquet(f"{warehouse}/core/entity_external_id")
         all_games = games.select(*added_games.columns).unionByName(added_games)
-        injuries, bad_reports = _map_injury_reports(staged["injuries"], players, all_games)
-        injuries.write.mode("overwrite").parquet(f"{warehouse}/core/injury")
-        run.wrote("core.injury", spark.read.parquet(f"{warehouse}/core/injury").count())
+        injuries, bad_reports = _map_injury_reports(reports, id_map, all_games)
+        run.wrote("core.injury", replace_table(injuries, f"{warehouse}/core/injury"))
 
-        quarantine = f"{warehouse}/audit/quarantine_injury_feed"
         rejected = bad_events.unionByName(bad_reports).withColumns(
             {"run_id": F.lit(run.run_id), "discovered_at": F.current_timestamp()}
         )
-        rejected.hint("rebalance").write.mode("overwrite").parquet(quarantine)
-        run.counts["quarantined"] = spark.read.parquet(quarantine).count()
+        run.counts["quarantined"] = replace_table(rejected, f"{warehouse}/audit/quarantine_injury_feed")
         run.outcome = "partial" if run.counts["quarantined"] else "ok"
     except Exception as error:
         run.error = error
@@ -297,82 +311,99 @@ def ingest_injuries(spark: SparkSession, warehouse: str, landing_dir: str, sourc
     return run.run_id
 
 
+def _pairing(*sides: str) -> Column:
+    """The two teams of a game, whichever is at home and however a code is padded or cased; null if one is blank."""
+    codes = F.array(*(F.upper(F.trim(F.coalesce(side, F.lit("")))) for side in sides))
+    return F.when(~F.array_contains(codes, ""), F.sort_array(codes))
+
+
 def _new_preseason_games(events: DataFrame, games: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The events that are not in the schedule, as games, and the records that do not describe a game."""
-    described = events.select(
-        "record",
-        F.format_string("%d_PRE%d_%s_%s", "season", "week", "away.team", "home.team").alias("game_id"),
+    """The listed games that are not in the schedule, and the listings that cannot be used as they are.
+
+    A game may be listed twice, even with its sides swapped. Its first listing with a day and both scores
+    stands for it. If the listings contradict each other, the game is added without a score.
+    """
+    meeting = ["season", "week", "pairing"]
+    home, away = F.upper(F.trim("home_team")), F.upper(F.trim("away_team"))
+    score = F.when(
+        F.col("home_score").isNotNull() & F.col("away_score").isNotNull(),
+        F.when(home < away, F.array("home_score", "away_score")).otherwise(F.array("away_score", "home_score")),
+    )
+    listings = events.withColumns({"record": F.to_json(F.struct("*")), "pairing": _pairing("home_team", "away_team")})
+    scheduled = games.where(F.upper("season_type") == "PRE").withColumn("pairing", _pairing("home_team", "away_team"))
+
+    game = F.struct(home.alias("home_team"), away.alias("away_team"), "home_score", "away_score", "game_date", "status")
+    added = (
+        listings.dropna(subset=meeting)
+        .groupBy(*meeting)
+        .agg(
+            F.min_by(game, F.struct(F.isnull("game_date"), score.isNull(), "event_id")).alias("game"),
+            F.min(score).eqNullSafe(F.max(score)).alias("agrees"),
+        )
+        .join(scheduled, meeting, "left_anti")
+    )
+    new_games = added.select(
+        F.format_string("%d_PRE%d_%s_%s", "season", "week", "game.away_team", "game.home_team").alias("game_id"),
         "season",
         F.lit("PRE").alias("season_type"),
         "week",
-        parse_text(F.col("date"), "date").alias("gameday"),
-        F.col("home.team").alias("home_team"),
-        F.col("away.team").alias("away_team"),
-        F.col("home.score").alias("home_score"),
-        F.col("away.score").alias("away_score"),
-        "status",
-    )
-    is_incomplete = F.greatest(*(F.col(name).isNull() for name in ["season", "week", *FIXTURE]))
-    rejected = described.where(is_incomplete).select(
-        F.lit("preseason").alias("dataset"), "record", F.lit("incomplete").alias("reason_code")
+        F.col("game.game_date").alias("gameday"),
+        "game.home_team",
+        "game.away_team",
+        *(F.when(F.col("agrees"), F.col("game")[name]).alias(name) for name in ("home_score", "away_score")),
+        F.lower("game.status").alias("status"),
     )
 
-    # A game is sent again as it progresses; its final or else its furthest state counts.
-    furthest_first = Window.partitionBy(*FIXTURE).orderBy(
-        (F.col("status") == "final").desc(), (F.col("home_score") + F.col("away_score")).desc(), "record"
+    is_incomplete = F.greatest(*(F.isnull(name) for name in meeting))
+    reason = F.when(is_incomplete, "incomplete").when(~F.col("agrees"), "contradictory_score")
+    rejected = (
+        listings.join(added.select(*meeting, "agrees").hint("rebalance"), meeting, "left")
+        .select(F.lit("preseason_events").alias("dataset"), "record", reason.alias("reason_code"))
+        .where(F.col("reason_code").isNotNull())
     )
-    added = (
-        described.where(~is_incomplete)
-        .withColumn("place", F.row_number().over(furthest_first))
-        .where(F.col("place") == 1)
-        .join(games.select(*FIXTURE).distinct(), FIXTURE, "left_anti")
-        .select(*described.drop("record").columns)
-    )
-    return added, rejected
+    return new_games, rejected
 
 
-def _map_injury_reports(reports: DataFrame, players: DataFrame, games: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The latest report per player and game, and the records that cannot be mapped to one of each."""
-    # Records that share an external id are one person, whom the smallest of their ids stands for.
-    athletes = (
-        _external_ids(players)
-        .groupBy(F.struct("source", "external_id").alias("athlete"))
-        .agg(F.min("player_id").alias("player_id"))
-    )
-    pairings = F.array(
-        F.struct(F.col("home_team").alias("team"), F.col("away_team").alias("opponent")),
-        F.struct(F.col("away_team").alias("team"), F.col("home_team").alias("opponent")),
-    )
+def _map_injury_reports(reports: DataFrame, id_map: DataFrame, games: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The last report per person and game, and the reports that cannot be mapped to one of each.
+
+    Of reports with the same time, the one that arrived last counts.
+    """
+    # A day finds the game of that day, or else one a day off. Two games that are equally near make it ambiguous.
+    game = F.struct("game_id", "season", "season_type", "week", "gameday").alias("game")
+    nearest, last_nearest = F.min(F.struct(F.abs("slip"), game)), F.max(F.struct(-F.abs("slip"), "game_id"))
     fixtures = (
-        games.select("game_id", "season", "season_type", "week", "gameday", F.inline(pairings))
-        .groupBy(F.col("gameday").alias("game_date"), "team", "opponent")
-        .agg(
-            F.min(F.struct("game_id", "season", "season_type", "week")).alias("game"),
-            (F.min("game_id") != F.max("game_id")).alias("is_ambiguous"),
-        )
+        games.withColumn("slip", F.explode(F.lit([-1, 0, 1])))
+        .groupBy(_pairing("home_team", "away_team").alias("pairing"), F.date_add("gameday", "slip").alias("game_date"))
+        .agg(nearest["game"].alias("game"), last_nearest["game_id"].alias("rival_id"))
     )
     reason = (
-        F.when(F.col("athlete").isNull() | F.col("reported_at").isNull() | F.col("status").isNull(), "incomplete")
-        .when(F.col("player_id").isNull(), "unknown_player")
+        F.when(F.col("pairing").isNull() | F.col("game_date").isNull() | F.col("reported_at").isNull(), "incomplete")
+        .when(F.col("status").isNull() | ~F.col("status").isin(*INJURY_STATUSES), "unknown_status")
+        .when(F.col("entity_id").isNull(), "unknown_player")
         .when(F.col("game").isNull(), "unknown_game")
-        .when(F.col("is_ambiguous"), "ambiguous_game")
+        .when(F.col("game.game_id") != F.col("rival_id"), "ambiguous_game")
+        .when(F.to_date("reported_at") > F.col("game.gameday"), "after_game")
     )
-    ensure_checkpoint_dir(reports.sparkSession)
     mapped = (
-        reports.join(athletes.hint("rebalance"), "athlete", "left")
-        .join(fixtures.hint("rebalance"), ["game_date", "team", "opponent"], "left")
+        reports.withColumns({"record": F.to_json(F.struct("*")), "pairing": _pairing("team", "opponent")})
+        .withColumns({name: F.lower(F.trim(name)) for name in ("source", "status", "body_part")})
+        .join(id_map, ["source", "external_id"], "left")
+        .join(fixtures.hint("rebalance"), ["pairing", "game_date"], "left")
         .withColumn("reason_code", reason)
         .checkpoint()
     )
     rejected = mapped.where(F.col("reason_code").isNotNull()).select(
-        F.lit("injuries").alias("dataset"), "record", "reason_code"
+        F.lit("injury_reports").alias("dataset"), "record", "reason_code"
     )
 
-    latest_first = Window.partitionBy("player_id", "game.game_id").orderBy(F.desc("reported_at"), "record")
+    team, body_part = F.upper(F.trim("team")).alias("team"), F.nullif("body_part", F.lit("")).alias("body_part")
+    when = ["game.season", "game.season_type", "game.week"]
+    report = F.struct("reported_at", "report_id", *when, team, "status", body_part)
     injuries = (
         mapped.where(F.col("reason_code").isNull())
-        .withColumn("place", F.row_number().over(latest_first))
-        .where(F.col("place") == 1)
-        .select("player_id", "game.*", "team", F.lower("status").alias("status"), "body_part", "reported_at")
+        .groupBy("entity_id", F.col("game.game_id").alias("game_id"))
+        .agg(F.max(report).alias("last"), F.count("*").alias("reports"))
+        .select(F.col("entity_id").alias("player_id"), "game_id", "last.*", "reports")
     )
     return injuries, rejected

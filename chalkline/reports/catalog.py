@@ -13,6 +13,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chalkline.plans.audit import current_runs
 from chalkline.reports.operations import latest_statistics
 from chalkline.sources.datasets import (
     CORE_DATASETS,
@@ -22,10 +23,11 @@ from chalkline.sources.datasets import (
     ROSTERS,
     SCHEMAS,
     TABLE_STATS,
-    TEAM_WEEKS,
     TEAMS,
+    TEAM_WEEKS,
     conform,
     find_dataset,
+    locate,
     table_exists,
     visible_entries,
 )
@@ -35,6 +37,16 @@ logger = logging.getLogger(__name__)
 # The datasets that a complete warehouse has. The player list only adds detail to profiles.
 EXPECTED_DATASETS = (GAMES, PLAYS, TEAMS, PLAYER_WEEKS, TEAM_WEEKS, ROSTERS)
 
+# The loads that fill each of them.
+LOADS = {
+    "games": ("ingest_schedule",),
+    "teams": ("ingest_schedule",),
+    "pbp": ("ingest_plays", "backfill_plays"),
+    "player_stats": ("ingest_player_weeks",),
+    "team_week_stats": ("ingest_team_week_stats",),
+    "rosters": ("ingest_rosters",),
+}
+
 PROFILED_PLAY_COLUMNS = (
     "game_id",
     "posteam",
@@ -187,13 +199,53 @@ def dataset_coverage(spark: SparkSession, warehouse: str) -> DataFrame:
     )
 
 
+def dataset_provenance(spark: SparkSession, warehouse: str) -> DataFrame:
+    """``dataset_coverage`` with where each dataset came from and how its latest load went.
+
+    ``origin_url`` is that of the latest load that succeeded, so it describes the stored rows. ``last_outcome``
+    is that of the latest load of all, and ``staged_rows`` and ``staging_note`` are those of the latest delivery
+    that had any rows, so they describe a rejected delivery too.
+    """
+    loads = [(dataset.label, dataset.name, load) for dataset in EXPECTED_DATASETS for load in LOADS[dataset.name]]
+    datasets = spark.createDataFrame(loads, "label string, dataset string, component string")
+    runs = current_runs(spark, warehouse).join(F.broadcast(datasets), "component")
+
+    staging = (
+        conform(find_dataset(spark, warehouse, TABLE_STATS), TABLE_STATS)
+        .where(F.col("table_fqn").startswith("stg.") & (F.col("row_count") > 0))
+        .select("run_id", F.substring_index("table_fqn", ".", -1).alias("dataset"), "row_count", "note")
+    )
+    runs = runs.join(staging, ["run_id", "dataset"], "left")
+    if table_exists(spark, f"{warehouse}/audit/ingest_source_file"):
+        # The files of plays are logged under their season.
+        origins = (
+            spark.read.parquet(f"{warehouse}/audit/ingest_source_file")
+            .groupBy("run_id", F.regexp_replace("dataset", r"_\d+$", "").alias("dataset"))
+            .agg(F.min("url").alias("url"))
+        )
+        runs = runs.join(origins, ["run_id", "dataset"], "left")
+    else:
+        runs = runs.withColumn("url", F.lit(None).cast("string"))
+
+    recency = F.struct("started_at", "run_id")
+    staged_recency = F.when(F.col("row_count").isNotNull(), recency)
+    latest = runs.groupBy("label").agg(
+        F.max_by("url", F.when(F.col("outcome").isin("ok", "partial"), recency)).alias("origin_url"),
+        F.max_by("outcome", recency).alias("last_outcome"),
+        F.max_by("row_count", staged_recency).alias("staged_rows"),
+        F.max_by("note", staged_recency).alias("staging_note"),
+    )
+    return dataset_coverage(spark, warehouse).join(latest, "label", "left")
+
+
 def play_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact null counts and approximate distinct counts of the main play columns, per season.
 
     One pass builds a HyperLogLog sketch for each column and season, with a standard error below 1%, so
     only sketches are shuffled. Values are hashed first, as the sketch would skip empty text.
     """
-    plays = spark.read.parquet(f"{data_dir}/pbp.parquet")
+    plays = conform(spark.read.parquet(locate(spark, data_dir, PLAYS), mergeSchema=True), PLAYS)
+    plays = plays.withColumnRenamed("description", "play_desc")
 
     profiles = []
     for name in PROFILED_PLAY_COLUMNS:

@@ -10,11 +10,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chalkline.functions.expressions import YARD_METRICS, scoring_columns
-from chalkline.operators.ordered import has_hot_group, with_preceding
 from chalkline.reports.plays import settle_plays
 from chalkline.reports.teams import names_by_code
 from chalkline.scratch import scratch_folder
-from chalkline.sources.datasets import TEAMS, conform
+from chalkline.sources.datasets import PLAYER_WEEKS, PLAYS, TEAMS, conform, locate
 
 KEY_PLAYS = 3
 
@@ -38,9 +37,8 @@ def game_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The key plays are those that moved the win probability furthest, in either direction.
     """
-    plays = spark.read.parquet(f"{data_dir}/pbp.parquet")
-    teams = conform(spark.read.parquet(f"{data_dir}/teams.parquet"), TEAMS)
-    split = has_hot_group(plays, "game_id")
+    plays = conform(spark.read.parquet(locate(spark, data_dir, PLAYS), mergeSchema=True), PLAYS)
+    teams = conform(spark.read.parquet(locate(spark, data_dir, TEAMS)), TEAMS)
 
     marked = plays.withColumns(
         {
@@ -49,18 +47,27 @@ def game_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         }
     )
     heading = ["season", "week", "home_team", "away_team"]
-    settled = settle_plays(marked, [*heading, "play_desc", "scoring_type", "impact"], split)
-    ranked = with_preceding(settled, ["game_id"], [F.desc("impact"), "play_id"], split=split, total={"place": F.lit(1)})
-
-    # Only the plays that a document quotes are collected.
-    scoring_line = F.concat("scoring_type", F.lit(": "), "play_desc").alias("line")
+    settled = settle_plays(marked, [*heading, "description", "scoring_type", "impact"])
+
+    # Only the plays that a document quotes are collected. Every task sends on just its own key plays.
+    biggest_first = Window.partitionBy("game_id").orderBy(F.desc("impact"), "play_id")
+    key_play = F.struct("place", "play_id", F.col("description").alias("line"))
+    key_plays = (
+        settled.dropna(subset=["impact"])
+        .withColumn("place", F.row_number().over(biggest_first))
+        .where(F.col("place") <= KEY_PLAYS)
+        .select("game_id", key_play.alias("key_play"))
+    )
+    scoring_line = F.concat("scoring_type", F.lit(": "), "description").alias("line")
     scoring_play = F.when(F.col("scoring_type").isNotNull(), F.struct("play_id", scoring_line))
-    is_key_play = F.col("impact").isNotNull() & (F.col("place") < KEY_PLAYS)
-    key_play = F.when(is_key_play, F.struct("place", "play_id", F.col("play_desc").alias("line")))
-    games = ranked.groupBy("game_id").agg(
-        *(F.min(name).alias(name) for name in heading),
-        F.sort_array(F.collect_list(scoring_play)).alias("scoring_plays"),
-        F.sort_array(F.collect_list(key_play)).alias("key_plays"),
+    games = (
+        settled.unionByName(key_plays, allowMissingColumns=True)
+        .groupBy("game_id")
+        .agg(
+            *(F.min(name).alias(name) for name in heading),
+            F.sort_array(F.collect_list(scoring_play)).alias("scoring_plays"),
+            F.sort_array(F.collect_list("key_play")).alias("key_plays"),
+        )
     )
 
     names = names_by_code(teams)
@@ -92,14 +99,14 @@ def game_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def player_season_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """One document per player and season: their teams in order, yardage totals and best fantasy week."""
-    player_weeks = spark.read.parquet(f"{data_dir}/player_stats.parquet")
-    teams = conform(spark.read.parquet(f"{data_dir}/teams.parquet"), TEAMS)
+    player_weeks = conform(spark.read.parquet(locate(spark, data_dir, PLAYER_WEEKS), mergeSchema=True), PLAYER_WEEKS)
+    teams = conform(spark.read.parquet(locate(spark, data_dir, TEAMS)), TEAMS)
 
     is_scored = F.col("fantasy_points_ppr").isNotNull() & F.col("week").isNotNull()
     scored_week = F.when(is_scored, F.struct("fantasy_points_ppr", (-F.col("week")).alias("earliness"), "week"))
     stints = (
         player_weeks.dropna(subset=["player_id", "season"])
-        .groupBy("player_id", "season", F.col("recent_team").alias("team_code"))
+        .groupBy("player_id", "season", "team_code")
         .agg(
             F.min("player_name").alias("player_name"),
             F.max(F.upper("position")).alias("position"),

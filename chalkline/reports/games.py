@@ -14,7 +14,17 @@ from pyspark.sql import functions as F
 
 from chalkline.functions.expressions import METRICS, NOT_BLANK, OUTER_WHITE_SPACE, is_day_in_season
 from chalkline.reports.teams import names_by_code
-from chalkline.sources.datasets import GAMES, PLAYER_WEEKS, PLAYS, TEAMS, conform, has_fields
+from chalkline.sources.datasets import (
+    GAMES,
+    PLAYER_WEEKS,
+    PLAYS,
+    TEAMS,
+    conform,
+    find_dataset,
+    has_fields,
+    locate,
+    table_exists,
+)
 
 logger = logging.getLogger(__name__)
 
@@ -82,8 +92,8 @@ def describe_games(games: DataFrame, teams: DataFrame, keep: Sequence[str] = ())
 
 def game_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every scheduled game with team names, matchup, score text, winner and margin."""
-    games = conform(spark.read.parquet(f"{data_dir}/games.parquet"), GAMES)
-    teams = conform(spark.read.parquet(f"{data_dir}/teams.parquet"), TEAMS)
+    games = conform(spark.read.parquet(locate(spark, data_dir, GAMES)), GAMES)
+    teams = conform(spark.read.parquet(locate(spark, data_dir, TEAMS)), TEAMS)
     return describe_games(games, teams)
 
 
@@ -133,8 +143,8 @@ def game_search(
     spark: SparkSession, data_dir: str, searches: Sequence[Mapping] = SAVED_GAME_SEARCHES
 ) -> DataFrame:
     """The ranked hits of several searches, each given as the keyword arguments of ``search_games``."""
-    games = conform(spark.read.parquet(f"{data_dir}/games.parquet"), GAMES)
-    teams = conform(spark.read.parquet(f"{data_dir}/teams.parquet"), TEAMS)
+    games = conform(spark.read.parquet(locate(spark, data_dir, GAMES)), GAMES)
+    teams = conform(spark.read.parquet(locate(spark, data_dir, TEAMS)), TEAMS)
 
     listings = [
         search_games(games, teams, **filters).withColumn("search_no", F.lit(search_no))
@@ -153,6 +163,16 @@ def game_search(
     )
 
 
+def stored_schedule(spark: SparkSession, warehouse: str) -> DataFrame:
+    """A warehouse's games with their columns as stored, and the preseason games that a second source added."""
+    games = find_dataset(spark, warehouse, GAMES)
+    if not table_exists(spark, f"{warehouse}/core/preseason_game"):
+        return games
+    stored_names = {field.name: name for field in GAMES.fields for name in field.candidates(games.columns)[:1]}
+    added = spark.read.parquet(f"{warehouse}/core/preseason_game").withColumnsRenamed(stored_names)
+    return games.unionByName(added, allowMissingColumns=True)
+
+
 def rebuild_schedule(plays: DataFrame) -> DataFrame:
     """Conformed games from plays alone, for a warehouse into which no schedule has been loaded.
 
@@ -166,8 +186,8 @@ def rebuild_schedule(plays: DataFrame) -> DataFrame:
 
 def games_from_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """The list of games as it can be told from play-by-play."""
-    plays = conform(spark.read.parquet(f"{data_dir}/pbp.parquet"), PLAYS)
-    teams = conform(spark.read.parquet(f"{data_dir}/teams.parquet"), TEAMS)
+    plays = conform(spark.read.parquet(locate(spark, data_dir, PLAYS), mergeSchema=True), PLAYS)
+    teams = conform(spark.read.parquet(locate(spark, data_dir, TEAMS)), TEAMS)
     return describe_games(rebuild_schedule(plays), teams).select(
         "game_id", "season", "week", "home_team", "away_team", "home_team_name", "away_team_name", "matchup"
     )
@@ -190,7 +210,7 @@ def latest_games_by_team(games: DataFrame, limit: int = 12) -> DataFrame:
 
 def team_recent_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's twelve latest games with their winners."""
-    games = conform(spark.read.parquet(f"{data_dir}/games.parquet"), GAMES)
+    games = conform(spark.read.parquet(locate(spark, data_dir, GAMES)), GAMES)
     return with_outcome(latest_games_by_team(games)).select(
         "team_code",
         "rank",
@@ -226,8 +246,8 @@ def count_played_games(plays: DataFrame) -> DataFrame:
 
 def season_week_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Games per season, type and week on either ``basis``: the schedule, or its fallback, the plays."""
-    games = conform(spark.read.parquet(f"{data_dir}/games.parquet"), GAMES)
-    plays = conform(spark.read.parquet(f"{data_dir}/pbp.parquet"), PLAYS)
+    games = conform(spark.read.parquet(locate(spark, data_dir, GAMES)), GAMES)
+    plays = conform(spark.read.parquet(locate(spark, data_dir, PLAYS), mergeSchema=True), PLAYS)
 
     scheduled = count_scheduled_games(games).select(F.lit("games").alias("basis"), "*")
     played = count_played_games(plays).select(F.lit("plays").alias("basis"), "*")
@@ -253,7 +273,7 @@ def summarize_seasons(week_counts: DataFrame) -> DataFrame:
 
 def season_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each season's games, weeks, season types and weeks per type."""
-    games = conform(spark.read.parquet(f"{data_dir}/games.parquet"), GAMES)
+    games = conform(spark.read.parquet(locate(spark, data_dir, GAMES)), GAMES)
     return summarize_seasons(count_scheduled_games(games))
 
 
@@ -270,7 +290,7 @@ def summarize_weeks(games: DataFrame) -> DataFrame:
 
 def week_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each week's games and the teams that play in it."""
-    games = conform(spark.read.parquet(f"{data_dir}/games.parquet"), GAMES)
+    games = conform(spark.read.parquet(locate(spark, data_dir, GAMES)), GAMES)
     return summarize_weeks(games)
 
 
@@ -280,7 +300,7 @@ def season_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     A day outside August to February of its season is a typing error, and would stretch a week over a
     year. Such games are counted as ``undated`` instead, like those without any day.
     """
-    games = conform(spark.read.parquet(f"{data_dir}/games.parquet"), GAMES)
+    games = conform(spark.read.parquet(locate(spark, data_dir, GAMES)), GAMES)
 
     day = F.when(is_day_in_season(), F.col("gameday"))
     weeks = (
@@ -304,8 +324,16 @@ def venue_directory(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``home_win_rate`` is taken over the decided games in which the home side really was at home.
     """
-    games = spark.read.parquet(f"{data_dir}/games.parquet")
+    stored = spark.read.parquet(locate(spark, data_dir, GAMES))
 
+    # The logical venue falls back on whatever names a place. Here name and location must stay apart.
+    place = [
+        (F.col(name) if name in stored.columns else F.lit(None).cast("string")).alias(name)
+        for name in ("stadium_id", "roof", "surface", "location")
+    ]
+    games = conform(stored.withColumn("place", F.struct(*place)).drop("location"), GAMES).select(
+        "season", "week", "home_score", "away_score", F.col("venue").alias("stadium"), "place.*"
+    )
     latest_known = [
         F.max(F.when(F.col(name).rlike(NOT_BLANK), F.struct("season", "week", name)))[name].alias(name)
         for name in ("stadium", "roof", "surface")
@@ -337,7 +365,7 @@ def first_plays(plays: DataFrame, limit: int = 25) -> DataFrame:
 
 def play_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first 25 plays of every game."""
-    plays = conform(spark.read.parquet(f"{data_dir}/pbp.parquet"), PLAYS)
+    plays = conform(spark.read.parquet(locate(spark, data_dir, PLAYS), mergeSchema=True), PLAYS)
     return first_plays(plays).withColumnsRenamed({"quarter": "qtr", "description": "play_desc"})
 
 
@@ -365,8 +393,8 @@ def epa_by_possession(plays: DataFrame, teams: DataFrame) -> DataFrame:
 
 def game_team_epa(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many plays each side of each game ran, and the expected points they added."""
-    plays = conform(spark.read.parquet(f"{data_dir}/pbp.parquet"), PLAYS)
-    teams = conform(spark.read.parquet(f"{data_dir}/teams.parquet"), TEAMS)
+    plays = conform(spark.read.parquet(locate(spark, data_dir, PLAYS), mergeSchema=True), PLAYS)
+    teams = conform(spark.read.parquet(locate(spark, data_dir, TEAMS)), TEAMS)
     return epa_by_possession(plays, teams)
 
 
@@ -415,8 +443,8 @@ def best_lines(games: DataFrame, player_weeks: DataFrame, limit: int = 24) -> Da
 
 def game_box_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 24 best player lines of every game."""
-    games = conform(spark.read.parquet(f"{data_dir}/games.parquet"), GAMES)
-    player_weeks = conform(spark.read.parquet(f"{data_dir}/player_stats.parquet"), PLAYER_WEEKS)
+    games = conform(spark.read.parquet(locate(spark, data_dir, GAMES)), GAMES)
+    player_weeks = conform(spark.read.parquet(locate(spark, data_dir, PLAYER_WEEKS), mergeSchema=True), PLAYER_WEEKS)
     return best_lines(games, player_weeks).select(
         "game_id",
         "rank",
@@ -453,9 +481,9 @@ def spotlight_by_side(box_scores: DataFrame, teams: DataFrame, limit: int = 12)
 
 def game_spotlight(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to twelve players per side out of each game's 24 best player lines."""
-    games = conform(spark.read.parquet(f"{data_dir}/games.parquet"), GAMES)
-    player_weeks = conform(spark.read.parquet(f"{data_dir}/player_stats.parquet"), PLAYER_WEEKS)
-    teams = conform(spark.read.parquet(f"{data_dir}/teams.parquet"), TEAMS)
+    games = conform(spark.read.parquet(locate(spark, data_dir, GAMES)), GAMES)
+    player_weeks = conform(spark.read.parquet(locate(spark, data_dir, PLAYER_WEEKS), mergeSchema=True), PLAYER_WEEKS)
+    teams = conform(spark.read.parquet(locate(spark, data_dir, TEAMS)), TEAMS)
 
     spotlight = spotlight_by_side(best_lines(games, player_weeks), teams)
     return spotlight.drop("position", "passing_yards", "rushing_yards", "receiving_yards")

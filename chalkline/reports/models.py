@@ -5,18 +5,19 @@ was known before the snap or the week in question. Both are linear, so MLlib fit
 are then applied as a plain column expression, which needs no vectors and stays in generated code.
 """
 
-import numpy as np
-import pandas as pd
+from itertools import count
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chalkline.functions.expressions import NOT_BLANK
-from chalkline.operators.ordered import has_hot_group, with_preceding
+from chalkline.operators.ordered import with_preceding
 from chalkline.reports.plays import settle_plays
-from chalkline.scratch import ensure_checkpoint_dir, scratch_folder
+from chalkline.scratch import ensure_checkpoint_dir, working_folder
+from chalkline.sources.datasets import GAMES, PLAYS, conform, locate
 
 AVERAGE_RATING = 100
 # Every team is treated as if it had also drawn this many games against an average opponent.
@@ -28,20 +29,20 @@ FANTASY_POSITIONS = ("QB", "RB", "FB", "WR", "TE", "K", "P", "LB")
 # Team ratings
 
 
-def team_ratings(
-    spark: SparkSession, data_dir: str, tolerance: float = 1e-5, max_teams_in_task: int = 1000
-) -> DataFrame:
+def team_ratings(spark: SparkSession, data_dir: str, tolerance: float = 1e-5) -> DataFrame:
     """Rate every team in every season by its scoring margins, adjusted for whom it played.
 
     A team's strength is its rating minus the average, and solves
 
         strength * (games + NOTIONAL_GAMES) = margin_total + the sum of its opponents' strengths.
 
-    That is one sparse linear system per season. While no season has more than ``max_teams_in_task``
-    teams, each is solved exactly within a task. Beyond that the whole cluster iterates on all of them,
-    until every rating is within ``tolerance``.
+    That is one sparse linear system per season. All are solved at once by conjugate gradients, preconditioned
+    with the matrix's diagonal; plain repeated averaging would crawl wherever a team has very many games. In
+    the form of Chronopoulos and Gear an iteration is one join, one aggregation and one write, which also
+    takes its sums. Each row of the matrix exceeds its off-diagonal entries by ``NOTIONAL_GAMES``, so every
+    rating is within ``tolerance`` once the largest residual divided by that number is.
     """
-    games = spark.read.parquet(f"{data_dir}/games.parquet")
+    games = conform(spark.read.parquet(locate(spark, data_dir, GAMES)), GAMES)
 
     home, away, lead = F.col("home_team"), F.col("away_team"), F.col("home_score") - F.col("away_score")
     both_views = F.array(
@@ -60,76 +61,59 @@ def team_ratings(
         .checkpoint()
     )
 
-    def solve_season(season: pd.DataFrame) -> pd.DataFrame:
-        teams = season.groupby(["season", "team_code"], as_index=False)[["games", "margin_total"]].sum()
-        place = pd.Index(teams["team_code"])
-        matrix = np.diag(teams["games"].to_numpy(float) + NOTIONAL_GAMES)
-        matrix[place.get_indexer(season["team_code"]), place.get_indexer(season["opponent"])] = -season["games"]
-        return teams.assign(strength=np.linalg.solve(matrix, teams["margin_total"].to_numpy(float)))
-
-    sizes = meetings.groupBy("season").agg(F.count_distinct("team_code").alias("teams"))
-    if sizes.where(F.col("teams") > max_teams_in_task).isEmpty():
-        schema = "season int, team_code string, games bigint, margin_total bigint, strength double"
-        solved = meetings.groupBy("season").applyInPandas(solve_season, schema)
-    else:
-        solved = _solve_across_tasks(meetings, tolerance)
-    rating = AVERAGE_RATING + F.col("strength")
-    return solved.select("season", "team_code", "games", "margin_total", rating.alias("rating"))
-
-
-def _solve_across_tasks(meetings: DataFrame, tolerance: float) -> DataFrame:
-    """The strengths of all seasons by conjugate gradients, preconditioned with the matrix's diagonal.
-
-    In the form of Chronopoulos and Gear, an iteration is one join and aggregation for the matrix product
-    and one pass for all its sums. Plain repeated averaging would crawl wherever a team has very many
-    games. Each row of the matrix exceeds its off-diagonal entries by ``NOTIONAL_GAMES``, so no strength
-    is further from the solution than the largest residual divided by that number.
-    """
-    spark = meetings.sparkSession
-    folder = scratch_folder(spark, "ratings")
     team = ["season", "team_code"]
     residual = F.col("residual")
     correction = residual / (F.col("games") + NOTIONAL_GAMES)
-
     state = (
         meetings.groupBy(*team)
         .agg(F.sum("games").alias("games"), F.sum("margin_total").alias("margin_total"))
         .withColumn("residual", F.col("margin_total").cast("double"))
         .withColumns(dict.fromkeys(["strength", "direction", "direction_effect"], F.lit(0.0)))
     )
-    iteration, last_energy, step = 0, float("inf"), 1.0
-    while True:
-        # The effect of a change in strengths is the matrix times that change.
-        corrections = state.select("season", F.col("team_code").alias("opponent"), correction.alias("correction"))
-        pulls = (
-            meetings.join(corrections, ["season", "opponent"])
-            .groupBy(*team)
-            .agg(F.sum(F.col("games") * F.col("correction")).alias("pull"))
-        )
-        state = state.join(pulls, team).withColumn("correction_effect", residual - F.col("pull")).drop("pull")
-        # A written table cuts the lineage and, unlike a checkpoint, also Spark's ever growing size estimate.
-        state.write.parquet(f"{folder}/{iteration}")
-        state = spark.read.schema(state.schema).parquet(f"{folder}/{iteration}")
-
-        largest, energy, curvature = state.agg(
-            F.max(F.abs(residual)), F.sum(correction * residual), F.sum(correction * F.col("correction_effect"))
-        ).first()
-        if largest / NOTIONAL_GAMES <= tolerance:
-            return state
-        momentum = energy / last_energy
-        step = energy / (curvature - momentum * energy / step)
-        state = state.withColumns(
-            {
-                "direction": correction + momentum * F.col("direction"),
-                "direction_effect": F.col("correction_effect") + momentum * F.col("direction_effect"),
-            }
-        ).withColumns(
-            {
-                "strength": F.col("strength") + step * F.col("direction"),
-                "residual": residual - step * F.col("direction_effect"),
-            }
-        )
-        iteration, last_energy = iteration + 1, energy
+    carried = [F.max(name).alias(name) for name in state.columns if name not in team]
+    last_energy, step = float("inf"), 1.0
+
+    with working_folder(spark, "ratings") as folder:
+        for iteration in count():
+            # The effect of a change in strengths is the matrix times that change.
+            corrections = state.select("season", F.col("team_code").alias("opponent"), correction.alias("correction"))
+            pulls = meetings.join(corrections, ["season", "opponent"]).select(
+                *team, (F.col("games") * F.col("correction")).alias("pull")
+            )
+            state = (
+                state.unionByName(pulls, allowMissingColumns=True)
+                .groupBy(*team)
+                .agg(*carried, (F.max(residual) - F.sum("pull")).alias("correction_effect"))
+            )
+
+            # A written table cuts the lineage and, unlike a checkpoint, also Spark's ever growing size estimate.
+            # An iteration reads only the one before it, so two tables take turns.
+            sums = Observation()
+            state.observe(
+                sums,
+                F.max(F.abs(residual)).alias("largest"),
+                F.sum(correction * residual).alias("energy"),
+                F.sum(correction * F.col("correction_effect")).alias("curvature"),
+            ).write.mode("overwrite").parquet(f"{folder}/{iteration % 2}")
+            state = spark.read.schema(state.schema).parquet(f"{folder}/{iteration % 2}")
+            largest, energy, curvature = map(sums.get.get, ["largest", "energy", "curvature"])
+            if (largest or 0) / NOTIONAL_GAMES <= tolerance:
+                rating = AVERAGE_RATING + F.col("strength")
+                return state.select(*team, "games", "margin_total", rating.alias("rating")).checkpoint()
+
+            momentum = energy / last_energy
+            last_energy, step = energy, energy / (curvature - momentum * energy / step)
+            state = state.withColumns(
+                {
+                    "direction": correction + momentum * F.col("direction"),
+                    "direction_effect": F.col("correction_effect") + momentum * F.col("direction_effect"),
+                }
+            ).withColumns(
+                {
+                    "strength": F.col("strength") + step * F.col("direction"),
+                    "residual": residual - step * F.col("direction_effect"),
+                }
+            )
 
 
 # Pass or run
@@ -141,15 +125,14 @@ def play_call_model(spark: SparkSession, data_dir: str, season: int = 2024) -> D
     The model knows down, distance, field position, formation, the clock and the score before the snap.
     A missing input is replaced by a typical value. Without any history the probability is one half.
     """
-    plays = spark.read.parquet(f"{data_dir}/pbp.parquet")
-    split = has_hot_group(plays, "game_id")
+    plays = conform(spark.read.parquet(locate(spark, data_dir, PLAYS), mergeSchema=True), PLAYS)
 
     situation = ["season", "play_type", "down", "ydstogo", "yardline_100", "shotgun", "game_seconds_remaining"]
     side = F.when(F.col("posteam") == F.col("home_team"), 1).when(F.col("posteam") == F.col("away_team"), -1)
     plays = plays.withColumns({"side": side, "home_lead": F.col("total_home_score") - F.col("total_away_score")})
-    settled = settle_plays(plays, [*situation, "side", "home_lead"], split)
+    settled = settle_plays(plays, [*situation, "side", "home_lead"])
     # A play's own scoreboard already shows its outcome, so the lead is taken from the play before.
-    settled = with_preceding(settled, ["game_id"], ["play_id"], split=split, last={"lead_before": F.col("home_lead")})
+    settled = with_preceding(settled, ["game_id"], ["play_id"], last={"lead_before": F.col("home_lead")})
 
     distance = F.least(F.greatest(F.coalesce("ydstogo", F.lit(10)), F.lit(1)), F.lit(30))
     lead = F.coalesce(F.col("lead_before") * F.col("side"), F.lit(0))

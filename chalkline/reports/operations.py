@@ -7,8 +7,8 @@ folder. Those that take DataFrames also serve the pages of a live warehouse.
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chalkline.operators.ordered import has_hot_group, with_preceding
-from chalkline.sources.datasets import RUNS, TABLE_STATS, conform, has_fields, table_exists
+from chalkline.operators.ordered import with_preceding
+from chalkline.sources.datasets import RUNS, TABLE_STATS, conform, has_fields, locate, table_exists
 
 # Runs
 
@@ -126,7 +126,7 @@ def run_recovery_times(spark: SparkSession, data_dir: str) -> DataFrame:
         decided,
         job,
         ["started_at", "run_id"],
-        split=has_hot_group(decided, *job),
+        stretch=F.to_date("started_at"),
         total={"earlier_successes": (~failed).cast("int")},
     )
     outages = (
@@ -189,7 +189,7 @@ def latest_statistics(table_stats: DataFrame) -> DataFrame:
 
 def table_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each table was last loaded, with how many rows, and what that load changed."""
-    table_stats = conform(spark.read.parquet(f"{data_dir}/ingest_table_stats.parquet"), TABLE_STATS)
+    table_stats = conform(spark.read.parquet(locate(spark, data_dir, TABLE_STATS)), TABLE_STATS)
     return latest_statistics(table_stats).drop("component", "source")
 
 

@@ -11,8 +11,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chalkline.functions.expressions import METRICS, NOT_BLANK, YARD_METRICS
-from chalkline.operators.ordered import has_hot_group, with_preceding
+from chalkline.functions.expressions import METRICS, NOT_BLANK, YARD_METRICS, metric_totals
+from chalkline.operators.ordered import with_preceding
 from chalkline.plans.audit import current_runs
 from chalkline.reports import catalog, operations
 from chalkline.reports.games import (
@@ -28,16 +28,19 @@ from chalkline.reports.games import (
     rebuild_schedule,
     search_games,
     spotlight_by_side,
+    stored_schedule,
     summarize_seasons,
     summarize_weeks,
 )
 from chalkline.reports.players import (
     assemble_profiles,
     label_totals,
+    latest_row,
     search_players,
     summarize_careers,
     teams_played_for,
     totals_by_season,
+    with_profile,
 )
 from chalkline.reports.teams import (
     all_time_totals,
@@ -54,16 +57,18 @@ from chalkline.reports.teams import (
 from chalkline.scratch import ensure_checkpoint_dir
 from chalkline.sources.datasets import (
     GAMES,
-    PLAYER_WEEKS,
     PLAYERS,
+    PLAYER_WEEKS,
     PLAYS,
+    PROFILE_FIELDS,
     ROSTERS,
     TABLE_STATS,
-    TEAM_WEEKS,
     TEAMS,
+    TEAM_WEEKS,
     conform,
     find_dataset,
     has_fields,
+    locate,
     table_exists,
 )
 
@@ -76,7 +81,7 @@ def _in_rank_order(value: str, condition: Column | None = None) -> Column:
 
 def _schedule(spark: SparkSession, warehouse: str) -> DataFrame:
     """The warehouse's conformed games, rebuilt from its plays if no schedule has been loaded."""
-    stored = find_dataset(spark, warehouse, GAMES)
+    stored = stored_schedule(spark, warehouse)
     if stored.columns:
         return conform(stored, GAMES)
     return rebuild_schedule(conform(find_dataset(spark, warehouse, PLAYS), PLAYS))
@@ -84,7 +89,7 @@ def _schedule(spark: SparkSession, warehouse: str) -> DataFrame:
 
 def _games_per_week(spark: SparkSession, warehouse: str) -> DataFrame:
     """The season overview, newest season first. Without a schedule that has weeks, the plays give it."""
-    games = conform(find_dataset(spark, warehouse, GAMES), GAMES)
+    games = conform(stored_schedule(spark, warehouse), GAMES)
     if has_fields(games, "season", "week"):
         overview = count_scheduled_games(games)
     else:
@@ -131,6 +136,7 @@ def dashboard_page(spark: SparkSession, warehouse: str) -> dict[str, DataFrame]:
     return {
         "summary": summary,
         "tables": tables.orderBy("fqn"),
+        "coverage": catalog.dataset_provenance(spark, warehouse).orderBy("label"),
         "runs": runs,
         "seasons": seasons,
         "freshness": freshness.orderBy("fqn"),
@@ -195,6 +201,9 @@ def team_sections(
 
     ``members`` are the rows that say who plays where.
     """
+    if team is not None:
+        # A filter on the sides that are made of a game could not reach the scan.
+        games = games.where((F.col("home_team") == team.upper()) | (F.col("away_team") == team.upper()))
     known = known_teams(teams, games, members)
     roster = first_roster_rows(rosters)
     weekly_log = team_weeks.select("team_code", "season", "week", "points_for", "points_against")
@@ -236,30 +245,45 @@ def team_page(spark: SparkSession, warehouse: str, team: str | None = None) -> d
 
 def team_detail(spark: SparkSession, data_dir: str, team: str | None = None) -> DataFrame:
     """One row per team page: name, all-time record, recent games, roster preview and yardage leaders."""
-    teams = conform(spark.read.parquet(f"{data_dir}/teams.parquet"), TEAMS)
-    games = conform(spark.read.parquet(f"{data_dir}/games.parquet"), GAMES)
-    rosters = conform(spark.read.parquet(f"{data_dir}/rosters.parquet"), ROSTERS)
-    player_weeks = conform(spark.read.parquet(f"{data_dir}/player_stats.parquet"), PLAYER_WEEKS)
-    team_weeks = conform(spark.read.parquet(f"{data_dir}/team_week_stats.parquet"), TEAM_WEEKS)
-    page = team_sections(teams, games, rosters, player_weeks, team_weeks, members=rosters, team=team)
-
+    teams = conform(spark.read.parquet(locate(spark, data_dir, TEAMS)), TEAMS)
+    games = conform(spark.read.parquet(locate(spark, data_dir, GAMES)), GAMES)
+    rosters = conform(spark.read.parquet(locate(spark, data_dir, ROSTERS)), ROSTERS)
+    player_weeks = conform(spark.read.parquet(locate(spark, data_dir, PLAYER_WEEKS), mergeSchema=True), PLAYER_WEEKS)
+    if team is not None:
+        games = games.where((F.col("home_team") == team.upper()) | (F.col("away_team") == team.upper()))
+
+    # The sections are stacked, each in columns of its own, so that one aggregation folds them all. Weekly
+    # statistics make a team known only where the rosters name none.
+    known, known_by_statistics = F.lit(True), F.lit(team_members(rosters, player_weeks) is player_weeks)
     counts = ["games", "wins", "losses"]
-    record = page["seasons"].groupBy("team_code").agg(*(F.sum(name).alias(name) for name in counts))
-    recent = page["recent_games"].groupBy("team_code").agg(_in_rank_order("game_id").alias("recent_game_ids"))
-    roster = page["roster"].groupBy("team_code").agg(_in_rank_order("player_id").alias("roster_ids"))
-    leader_lists = {
-        metric.replace("_yards", "_leaders"): _in_rank_order("player_id", F.col("metric") == metric)
-        for metric in YARD_METRICS
+    lists = {
+        "recent_game_ids": "recent",
+        "roster_ids": "roster",
+        **{metric.replace("_yards", "_leaders"): metric for metric in YARD_METRICS},
     }
-    leaders = page["leaders"].groupBy("team_code").agg(*(ids.alias(name) for name, ids in leader_lists.items()))
+    entry = ["team_code", "is_known", "list", "rank", "id"]
+    sections = [
+        teams.select("team_code", known.alias("is_known"), "team_name"),
+        record_by_season(games).select("team_code", known.alias("is_known"), *counts),
+        latest_games_by_team(games).select("team_code", known, F.lit("recent"), "rank", "game_id").toDF(*entry),
+        first_roster_rows(rosters).select("team_code", known, F.lit("roster"), "rank", "player_id").toDF(*entry),
+        rank_team_leaders(player_weeks, metrics=YARD_METRICS)
+        .select("team_code", known_by_statistics, "metric", "rank", "player_id")
+        .toDF(*entry),
+    ]
     return (
-        page["team"]
-        .join(record, "team_code", "left")
-        .join(recent, "team_code", "left")
-        .join(roster, "team_code", "left")
-        .join(leaders, "team_code", "left")
-        .fillna(0, counts)
-        .withColumns({name: F.coalesce(name, F.array()) for name in ["recent_game_ids", "roster_ids", *leader_lists]})
+        reduce(lambda stacked, section: stacked.unionByName(section, allowMissingColumns=True), sections)
+        .where(F.col("team_code") != "")
+        .where(F.lit(True) if team is None else F.col("team_code") == team.upper())
+        .groupBy("team_code")
+        .agg(
+            F.bool_or("is_known").alias("is_known"),
+            F.coalesce(F.min("team_name"), "team_code").alias("team_name"),
+            *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts),
+            *(_in_rank_order("id", F.col("list") == kind).alias(name) for name, kind in lists.items()),
+        )
+        .where(F.col("is_known"))
+        .drop("is_known")
     )
 
 
@@ -304,33 +328,39 @@ def player_page(spark: SparkSession, warehouse: str, player_id: str | None = Non
 
 def player_detail(spark: SparkSession, data_dir: str, player_id: str | None = None) -> DataFrame:
     """One row per player page: latest team, birth date, the teams played for and the season totals."""
-    player_weeks = conform(spark.read.parquet(f"{data_dir}/player_stats.parquet"), PLAYER_WEEKS)
-    players = spark.read.parquet(f"{data_dir}/players.parquet")
-    rosters = conform(spark.read.parquet(f"{data_dir}/rosters.parquet"), ROSTERS)
-    teams = conform(spark.read.parquet(f"{data_dir}/teams.parquet"), TEAMS)
-    page = player_sections(player_weeks, players, rosters, teams, player_id)
-
-    born = (
-        page["profile"]
-        .where(F.col("field") == "birth_date")
-        .select("player_id", F.col("value").try_cast("date").alias("birth_date"))
+    player_weeks = conform(spark.read.parquet(locate(spark, data_dir, PLAYER_WEEKS), mergeSchema=True), PLAYER_WEEKS)
+    players = spark.read.parquet(locate(spark, data_dir, PLAYERS))
+    rosters = conform(spark.read.parquet(locate(spark, data_dir, ROSTERS)), ROSTERS)
+
+    # One pass totals the seasons. With those in order, newest first, all the rest can be read off the list.
+    seasons = (
+        player_weeks.where(F.col("player_id").isNotNull() if player_id is None else F.col("player_id") == player_id)
+        .groupBy("player_id", "season")
+        .agg(
+            latest_row().alias("latest"),
+            F.min("player_name").alias("any_name"),
+            F.sort_array(F.collect_set("team_code")).alias("teams"),
+            F.count("*").alias("games"),
+            *metric_totals(player_weeks),
+        )
     )
-    stint = F.struct(F.col("last_season").isNull(), -F.col("last_season"), "team_code")
-    history = (
-        page["teams"]
-        .where(F.col("team_code").isNotNull())
-        .groupBy("player_id")
-        .agg(F.sort_array(F.collect_list(stint))["team_code"].alias("team_history"))
+    season = F.struct(F.struct("season", "games", *YARD_METRICS).alias("totals"), "latest", "teams")
+    latest = F.col("history")[0]["latest"]
+    careers = seasons.groupBy("player_id").agg(
+        F.sort_array(F.collect_list(season), asc=False).alias("history"),
+        F.min("any_name").alias("any_name"),
+        F.sum("games").alias("weekly_rows"),
     )
-    season = F.struct("season", "games", *YARD_METRICS)
-    seasons = page["seasons"].groupBy("player_id").agg(F.sort_array(F.collect_list(season), asc=False).alias("seasons"))
-    return (
-        page["career"]
-        .select("player_id", "player_name", "team_code", "position", "weekly_rows")
-        .join(born, "player_id", "left")
-        .join(history, "player_id", "left")
-        .join(seasons, "player_id")
-        .withColumn("team_history", F.coalesce("team_history", F.array()))
+    birth_date = [field for field in PROFILE_FIELDS if field.name == "birth_date"]
+    return with_profile(careers, player_weeks, players, rosters, birth_date).select(
+        "player_id",
+        F.coalesce(latest["player_name"], "any_name").alias("player_name"),
+        latest["team_code"].alias("team_code"),
+        latest["position"].alias("position"),
+        "weekly_rows",
+        F.col("birth_date").try_cast("date").alias("birth_date"),
+        F.array_distinct(F.flatten("history.teams")).alias("team_history"),
+        F.col("history.totals").alias("seasons"),
     )
 
 
@@ -371,11 +401,12 @@ def game_page(spark: SparkSession, warehouse: str, game_id: str | None = None) -
 
 def game_detail(spark: SparkSession, data_dir: str, game_id: str | None = None) -> DataFrame:
     """One row per game page: margin, plays, each side's expected points, opening plays and best players."""
-    games = conform(spark.read.parquet(f"{data_dir}/games.parquet"), GAMES)
-    # Only the ids of plays are reported, so their descriptions need not be read just to break ties.
-    plays = conform(spark.read.parquet(f"{data_dir}/pbp.parquet").drop("play_desc"), PLAYS)
-    player_weeks = conform(spark.read.parquet(f"{data_dir}/player_stats.parquet"), PLAYER_WEEKS)
-    teams = conform(spark.read.parquet(f"{data_dir}/teams.parquet"), TEAMS)
+    games = conform(spark.read.parquet(locate(spark, data_dir, GAMES)), GAMES)
+    plays = conform(spark.read.parquet(locate(spark, data_dir, PLAYS), mergeSchema=True), PLAYS)
+    player_weeks = conform(spark.read.parquet(locate(spark, data_dir, PLAYER_WEEKS), mergeSchema=True), PLAYER_WEEKS)
+    teams = conform(spark.read.parquet(locate(spark, data_dir, TEAMS)), TEAMS)
+    # Only the ids of plays are reported, so their other columns need not be read just to break ties.
+    plays = plays.withColumns(dict.fromkeys(["quarter", "down", "ydstogo", "yardline_100", "description"], F.lit(0)))
     page = game_sections(games, plays, player_weeks, teams, game_id)
 
     epa_of_sides = [
@@ -432,10 +463,10 @@ def explorer_summaries(spark: SparkSession, data_dir: str, limit: int = 200) ->
 
     They describe what is on the screen: all teams, but only the first ``limit`` games and players.
     """
-    games = conform(spark.read.parquet(f"{data_dir}/games.parquet"), GAMES)
-    teams = conform(spark.read.parquet(f"{data_dir}/teams.parquet"), TEAMS)
-    rosters = conform(spark.read.parquet(f"{data_dir}/rosters.parquet"), ROSTERS)
-    player_weeks = conform(spark.read.parquet(f"{data_dir}/player_stats.parquet"), PLAYER_WEEKS)
+    games = conform(spark.read.parquet(locate(spark, data_dir, GAMES)), GAMES)
+    teams = conform(spark.read.parquet(locate(spark, data_dir, TEAMS)), TEAMS)
+    rosters = conform(spark.read.parquet(locate(spark, data_dir, ROSTERS)), ROSTERS)
+    player_weeks = conform(spark.read.parquet(locate(spark, data_dir, PLAYER_WEEKS), mergeSchema=True), PLAYER_WEEKS)
 
     listings = {
         "games": games.orderBy(*newest_games_first("home_score", "away_score")).limit(limit),
@@ -467,7 +498,7 @@ def rank_facets(offered: DataFrame, teams: DataFrame) -> DataFrame:
         values,
         ["explorer", "facet"],
         [in_time, "value"],
-        split=has_hot_group(values, "explorer", "facet"),
+        stretch=F.struct(in_time, F.substring("value", 1, 2)),
         total={"earlier": F.lit(1)},
     )
     names = names_by_code(teams)
@@ -482,10 +513,10 @@ def rank_facets(offered: DataFrame, teams: DataFrame) -> DataFrame:
 
 def filter_facets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values offered by the filters of the game and player explorers."""
-    games = conform(spark.read.parquet(f"{data_dir}/games.parquet"), GAMES)
-    teams = conform(spark.read.parquet(f"{data_dir}/teams.parquet"), TEAMS)
-    rosters = conform(spark.read.parquet(f"{data_dir}/rosters.parquet"), ROSTERS)
-    player_weeks = conform(spark.read.parquet(f"{data_dir}/player_stats.parquet"), PLAYER_WEEKS)
+    games = conform(spark.read.parquet(locate(spark, data_dir, GAMES)), GAMES)
+    teams = conform(spark.read.parquet(locate(spark, data_dir, TEAMS)), TEAMS)
+    rosters = conform(spark.read.parquet(locate(spark, data_dir, ROSTERS)), ROSTERS)
+    player_weeks = conform(spark.read.parquet(locate(spark, data_dir, PLAYER_WEEKS), mergeSchema=True), PLAYER_WEEKS)
 
     offered = (
         _offered("games", games, season="season", week="week", season_type="season_type")

@@ -12,11 +12,21 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chalkline.functions.expressions import METRICS, NOT_BLANK, YARD_METRICS, metric_totals
-from chalkline.operators.ordered import has_hot_group, with_preceding
+from chalkline.functions.expressions import METRICS, NOT_BLANK, YARD_METRICS, metric_totals, weeks_back
+from chalkline.operators.ordered import number_rows, with_preceding
 from chalkline.reports.teams import names_by_code
 from chalkline.scratch import ensure_checkpoint_dir
-from chalkline.sources.datasets import PLAYER_WEEKS, PROFILE_FIELDS, ROSTERS, TEAMS, conform, has_fields
+from chalkline.sources.datasets import (
+    PLAYERS,
+    PLAYER_WEEKS,
+    PROFILE_FIELDS,
+    ROSTERS,
+    TEAMS,
+    Field,
+    conform,
+    has_fields,
+    locate,
+)
 
 logger = logging.getLogger(__name__)
 
@@ -62,7 +72,7 @@ def latest_row() -> Column:
 
 def player_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every player's name, team and position as of the latest week in which they appear."""
-    player_weeks = conform(spark.read.parquet(f"{data_dir}/player_stats.parquet"), PLAYER_WEEKS)
+    player_weeks = conform(spark.read.parquet(locate(spark, data_dir, PLAYER_WEEKS), mergeSchema=True), PLAYER_WEEKS)
     return (
         player_weeks.where(F.col("player_id").isNotNull())
         .groupBy("player_id")
@@ -105,7 +115,7 @@ def summarize_careers(player_weeks: DataFrame) -> DataFrame:
 
 def player_careers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every player's latest team and position, span of seasons and career totals."""
-    player_weeks = conform(spark.read.parquet(f"{data_dir}/player_stats.parquet"), PLAYER_WEEKS)
+    player_weeks = conform(spark.read.parquet(locate(spark, data_dir, PLAYER_WEEKS), mergeSchema=True), PLAYER_WEEKS)
     return summarize_careers(player_weeks)
 
 
@@ -130,7 +140,7 @@ def label_totals(careers: DataFrame) -> DataFrame:
 
 def player_stat_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's four career totals, in the order that matters for their position."""
-    player_weeks = conform(spark.read.parquet(f"{data_dir}/player_stats.parquet"), PLAYER_WEEKS)
+    player_weeks = conform(spark.read.parquet(locate(spark, data_dir, PLAYER_WEEKS), mergeSchema=True), PLAYER_WEEKS)
     return label_totals(summarize_careers(player_weeks.where(F.col("player_id").isNotNull())))
 
 
@@ -217,7 +227,7 @@ def player_search(
     spark: SparkSession, data_dir: str, searches: Sequence[Mapping] = SAVED_PLAYER_SEARCHES
 ) -> DataFrame:
     """The hits of several searches by name, each given as the filters and limit of ``search_players``."""
-    player_weeks = conform(spark.read.parquet(f"{data_dir}/player_stats.parquet"), PLAYER_WEEKS)
+    player_weeks = conform(spark.read.parquet(locate(spark, data_dir, PLAYER_WEEKS), mergeSchema=True), PLAYER_WEEKS)
 
     listings = [
         search_players(player_weeks, **filters).withColumn("search_no", F.lit(search_no))
@@ -240,7 +250,7 @@ def roster_players(
     spark: SparkSession, data_dir: str, searches: Sequence[Mapping] = SAVED_ROSTER_SEARCHES
 ) -> DataFrame:
     """The hits of several player searches as rosters answer them before any statistics are loaded."""
-    rosters = conform(spark.read.parquet(f"{data_dir}/rosters.parquet"), ROSTERS)
+    rosters = conform(spark.read.parquet(locate(spark, data_dir, ROSTERS)), ROSTERS)
 
     listings = [
         search_players(None, rosters, **filters).withColumn("search_no", F.lit(search_no))
@@ -267,7 +277,7 @@ def player_leaderboard(
     spark: SparkSession, data_dir: str, sort_keys: Sequence[str] = SORT_KEYS, limit: int = 200
 ) -> DataFrame:
     """The first players in each order of the player explorer. ``value`` is the total that is ranked."""
-    player_weeks = conform(spark.read.parquet(f"{data_dir}/player_stats.parquet"), PLAYER_WEEKS)
+    player_weeks = conform(spark.read.parquet(locate(spark, data_dir, PLAYER_WEEKS), mergeSchema=True), PLAYER_WEEKS)
 
     # The careers are added up once; each board is then a top-k pass over them.
     ensure_checkpoint_dir(spark)
@@ -296,12 +306,16 @@ def player_leaderboard(
 
 
 def season_leaders(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
-    """The best passers, rushers, receivers and fantasy scorers of each regular season, over all teams."""
-    player_weeks = conform(spark.read.parquet(f"{data_dir}/player_stats.parquet"), PLAYER_WEEKS)
+    """The best passers, rushers, receivers and fantasy scorers of each regular season, over all teams.
+
+    In a feed without season types every week counts as regular.
+    """
+    player_weeks = conform(spark.read.parquet(locate(spark, data_dir, PLAYER_WEEKS), mergeSchema=True), PLAYER_WEEKS)
 
+    if has_fields(player_weeks, "season_type"):
+        player_weeks = player_weeks.where(F.upper("season_type") == "REG")
     totals = (
         player_weeks.dropna(subset=["player_id", "season"])
-        .where(F.upper("season_type") == "REG")
         .groupBy("season", "player_id")
         .agg(F.min("player_name").alias("player_name"), F.count("*").alias("games"), *metric_totals(player_weeks))
         .unpivot(["season", "player_id", "player_name", "games"], list(METRICS), "metric", "value")
@@ -329,7 +343,7 @@ def totals_by_season(player_weeks: DataFrame) -> DataFrame:
 
 def player_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every player's games, yards and fantasy points per season."""
-    player_weeks = conform(spark.read.parquet(f"{data_dir}/player_stats.parquet"), PLAYER_WEEKS)
+    player_weeks = conform(spark.read.parquet(locate(spark, data_dir, PLAYER_WEEKS), mergeSchema=True), PLAYER_WEEKS)
     return totals_by_season(player_weeks)
 
 
@@ -351,15 +365,14 @@ def teams_played_for(player_weeks: DataFrame, teams: DataFrame) -> DataFrame:
 
 def player_team_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The teams each player has played for, ranked from the most recent."""
-    player_weeks = conform(spark.read.parquet(f"{data_dir}/player_stats.parquet"), PLAYER_WEEKS)
-    teams = conform(spark.read.parquet(f"{data_dir}/teams.parquet"), TEAMS)
+    player_weeks = conform(spark.read.parquet(locate(spark, data_dir, PLAYER_WEEKS), mergeSchema=True), PLAYER_WEEKS)
+    teams = conform(spark.read.parquet(locate(spark, data_dir, TEAMS)), TEAMS)
 
-    identified = player_weeks.where(F.col("player_id").isNotNull())
     history = with_preceding(
-        teams_played_for(identified, teams),
+        teams_played_for(player_weeks, teams),
         ["player_id"],
         [F.desc("last_season"), F.asc_nulls_last("team_code")],
-        split=has_hot_group(identified, "player_id"),
+        stretch=F.struct(F.isnull("last_season"), -F.col("last_season")),
         total={"later_teams": F.lit(1)},
     )
     return history.withColumn("rank", (F.col("later_teams") + 1).cast("int")).drop("later_teams")
@@ -367,7 +380,7 @@ def player_team_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def player_weekly_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every player's whole weekly history, numbered by ``seq`` from the newest week."""
-    player_weeks = conform(spark.read.parquet(f"{data_dir}/player_stats.parquet"), PLAYER_WEEKS)
+    player_weeks = conform(spark.read.parquet(locate(spark, data_dir, PLAYER_WEEKS), mergeSchema=True), PLAYER_WEEKS)
 
     figures = ["season", "week", "recent_team", "position", *METRICS]
     weeks = (
@@ -376,25 +389,27 @@ def player_weekly_log(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("player_id", *figures)
     )
     newest_first = [F.desc("season"), F.desc("week"), *map(F.asc_nulls_last, figures[2:])]
-    numbered = with_preceding(
-        weeks, ["player_id"], newest_first, split=has_hot_group(weeks, "player_id"), total={"newer": F.lit(1)}
-    )
-    return numbered.select("player_id", (F.col("newer") + 1).alias("seq"), *figures)
+    numbered = number_rows(weeks, ["player_id"], newest_first, stretch=weeks_back())
+    return numbered.select("player_id", "seq", *figures)
 
 
-def assemble_profiles(player_weeks: DataFrame, players: DataFrame, rosters: DataFrame) -> DataFrame:
-    """``player_id, field, value`` for every profile field of which some source knows a player's value.
+def with_profile(
+    profiled: DataFrame,
+    player_weeks: DataFrame,
+    players: DataFrame,
+    rosters: DataFrame,
+    fields: Sequence[Field] = PROFILE_FIELDS,
+) -> DataFrame:
+    """Add each of the profile ``fields``, as text, to the rows of ``profiled``, which has one per ``player_id``.
 
     The sources are, best first, the player list, the newest roster row and the newest weekly row. Unlike
     ``conform``, this falls through by value: a blank ``college_name`` gives way to ``college``, and then
     to the next source. ``players`` must therefore come with its columns as stored.
     """
-    profiles = player_weeks.select("player_id").where(F.col("player_id").isNotNull()).distinct()
-    values = {field.name: [] for field in PROFILE_FIELDS}
-
+    profiles, values = profiled, {field.name: [] for field in fields}
     for name, source in {"listed": players, "rostered": rosters, "played": player_weeks}.items():
-        stored = source.columns
-        columns = [column for field in PROFILE_FIELDS for column in field.candidates(stored)]
+        stored = [column for column in source.columns if has_fields(source, column)]
+        columns = [column for field in fields for column in field.candidates(stored)]
         if "player_id" not in stored or not columns:
             continue
         newest_first = [F.desc(column) for column in ("season", "week") if column in stored]
@@ -405,21 +420,28 @@ def assemble_profiles(player_weeks: DataFrame, players: DataFrame, rosters: Data
             .select("player_id", F.struct(*columns).alias(name))
         )
         profiles = profiles.join(best_row, "player_id", "left")
-        for field in PROFILE_FIELDS:
+        for field in fields:
             texts = [F.col(name)[column].cast("string") for column in field.candidates(stored)]
             values[field.name] += [F.when(text.rlike(NOT_BLANK), text) for text in texts]
 
     unknown = F.lit(None).cast("string")
+    found = [F.coalesce(*candidates, unknown).alias(name) for name, candidates in values.items()]
+    return profiles.select(*profiled.columns, *found)
+
+
+def assemble_profiles(player_weeks: DataFrame, players: DataFrame, rosters: DataFrame) -> DataFrame:
+    """``player_id, field, value`` for every field of ``with_profile`` that is known of a player with weekly rows."""
+    player_ids = player_weeks.select("player_id").where(F.col("player_id").isNotNull()).distinct()
     return (
-        profiles.select("player_id", *(F.coalesce(*found, unknown).alias(name) for name, found in values.items()))
-        .unpivot("player_id", list(values), "field", "value")
+        with_profile(player_ids, player_weeks, players, rosters)
+        .unpivot("player_id", [field.name for field in PROFILE_FIELDS], "field", "value")
         .where(F.col("value").isNotNull())
     )
 
 
 def player_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's birth date, college, status, build and draft, as far as any source knows them."""
-    player_weeks = conform(spark.read.parquet(f"{data_dir}/player_stats.parquet"), PLAYER_WEEKS)
-    players = spark.read.parquet(f"{data_dir}/players.parquet")
-    rosters = conform(spark.read.parquet(f"{data_dir}/rosters.parquet"), ROSTERS)
+    player_weeks = conform(spark.read.parquet(locate(spark, data_dir, PLAYER_WEEKS), mergeSchema=True), PLAYER_WEEKS)
+    players = spark.read.parquet(locate(spark, data_dir, PLAYERS))
+    rosters = conform(spark.read.parquet(locate(spark, data_dir, ROSTERS)), ROSTERS)
     return assemble_profiles(player_weeks, players, rosters)

@@ -1,20 +1,19 @@
 """What play-by-play tells about a game: scoring, lead changes, drives, win probability and efficiency.
 
 Plays are the largest table, so every job here reads them once and shuffles only the columns it needs.
-A game normally has a few hundred plays, and then one shuffle by game serves the whole job. A broken
-feed can file a large share of all plays under one id, however. Each job first measures for that, and
-if it finds such a game, aggregates before the shuffle and scans the game in slices.
+A game normally has a few hundred plays, but a broken feed can file a large share of all plays under one
+id. So the jobs aggregate before they shuffle, and scan a game in stretches of play ids.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chalkline.functions.expressions import row_digest, scoring_columns
-from chalkline.operators.ordered import has_hot_group, with_preceding
+from chalkline.operators.ordered import with_preceding
 from chalkline.reports.teams import names_by_code
-from chalkline.sources.datasets import TEAMS, conform
+from chalkline.sources.datasets import PLAYS, TEAMS, conform, locate
 
 # The play columns that a scoring event carries, with the type they have when the feed lacks them.
 EVENT_CONTEXT = {
@@ -34,36 +33,25 @@ EVENT_CONTEXT = {
 }
 
 
-def settle_plays(plays: DataFrame, columns: Sequence[str], split: bool) -> DataFrame:
+def settle_plays(plays: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The key and ``columns`` of each play. Identical rows count once; differing ones are all dropped.
 
     There is no telling which of two contradicting rows is right. Rows are compared by a digest of all
-    their columns, so only the wanted ones are shuffled. ``split`` is the answer of ``has_hot_group`` for
-    the game id; without it the result is partitioned by game.
+    their columns, so only the wanted ones are shuffled. They travel as one struct, which lets every use of
+    the result share one scan and one shuffle.
     """
-    versions = plays.select("game_id", "play_id", *columns, row_digest(plays, plays.columns).alias("digest"))
-    if split:
-        return (
-            versions.groupBy("game_id", "play_id")
-            .agg((F.min("digest") == F.max("digest")).alias("keep"), *(F.first(name).alias(name) for name in columns))
-            .where(F.col("keep"))
-            .drop("keep")
-        )
-
-    # With no hot game a single sort does it: a play's lowest digest is kept if it is also its highest.
-    copies = Window.partitionBy("game_id", "play_id").orderBy("digest")
-    highest = F.max("digest").over(copies.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     return (
-        versions.repartition("game_id")
-        .withColumn("keep", (F.row_number().over(copies) == 1) & (F.col("digest") == highest))
-        .where(F.col("keep"))
-        .drop("keep", "digest")
+        plays.withColumn("digest", row_digest(plays, plays.columns))
+        .groupBy("game_id", "play_id")
+        .agg((F.min("digest") == F.max("digest")).alias("is_settled"), F.first(F.struct(*columns)).alias("play"))
+        .where(F.col("is_settled"))
+        .select("game_id", "play_id", "play.*")
     )
 
 
 def plays_per_season(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored play rows of each season, which shows at a glance whether a season is missing."""
-    plays = spark.read.parquet(f"{data_dir}/pbp.parquet")
+    plays = conform(spark.read.parquet(locate(spark, data_dir, PLAYS), mergeSchema=True), PLAYS)
     return plays.groupBy("season").agg(F.count("*").alias("plays"))
 
 
@@ -95,7 +83,7 @@ def derive_scoring_events(plays: DataFrame) -> DataFrame:
 
 def scoring_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scoring timeline: who scored, how and when. It needs no shuffle."""
-    plays = spark.read.parquet(f"{data_dir}/pbp.parquet")
+    plays = spark.read.parquet(locate(spark, data_dir, PLAYS), mergeSchema=True)
     return derive_scoring_events(plays)
 
 
@@ -105,14 +93,13 @@ def scoring_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
     An extra point or two-point conversion merges into the event before it if that is a touchdown of
     the same team. Otherwise it stands alone, so no points are lost.
     """
-    plays = spark.read.parquet(f"{data_dir}/pbp.parquet")
-    teams = conform(spark.read.parquet(f"{data_dir}/teams.parquet"), TEAMS)
-    split = has_hot_group(plays, "game_id")
+    plays = conform(spark.read.parquet(locate(spark, data_dir, PLAYS), mergeSchema=True), PLAYS)
+    teams = conform(spark.read.parquet(locate(spark, data_dir, TEAMS)), TEAMS)
 
     scoring = scoring_columns(plays.columns)
-    events = settle_plays(plays.withColumns(scoring), list(scoring), split).dropna(subset=["scoring_type"])
+    events = settle_plays(plays.withColumns(scoring), list(scoring)).dropna(subset=["scoring_type"])
     event = F.struct("play_id", "scoring_team", "scoring_type")
-    events = with_preceding(events, ["game_id"], ["play_id"], split=split, last={"before": event})
+    events = with_preceding(events, ["game_id"], ["play_id"], last={"before": event})
 
     converts = (
         F.col("scoring_type").isin("XP", "2P")
@@ -129,9 +116,9 @@ def scoring_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
             F.sum("points").cast("int").alias("points"),
         )
     )
-    scores = with_preceding(scores, ["game_id"], ["play_id"], split=split, total={"earlier_scores": F.lit(1)})
+    scores = with_preceding(scores, ["game_id"], ["play_id"], total={"earlier_scores": F.lit(1)})
     scores = with_preceding(
-        scores, ["game_id", "scoring_team"], ["play_id"], split=split, total={"earlier_points": F.col("points")}
+        scores, ["game_id", "scoring_team"], ["play_id"], total={"earlier_points": F.col("points")}
     )
 
     names = names_by_code(teams).withColumnRenamed("team_code", "scoring_team")
@@ -151,11 +138,9 @@ def scoring_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
 # The scoreboard
 
 
-def _scoreboard_after_each_play(plays: DataFrame, split: bool) -> DataFrame:
+def _scoreboard_after_each_play(plays: DataFrame) -> DataFrame:
     """``home_score, away_score`` per play that shows both. Of a repeated play the highest totals count."""
     shown = plays.dropna(subset=["total_home_score", "total_away_score"])
-    if not split:
-        shown = shown.repartition("game_id")
     return shown.groupBy("game_id", "play_id").agg(
         F.max("total_home_score").alias("home_score"), F.max("total_away_score").alias("away_score")
     )
@@ -166,14 +151,12 @@ def scoreboard_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A game starts at 0-0. A fall is no event, but the next play is compared with the lower total.
     """
-    plays = spark.read.parquet(f"{data_dir}/pbp.parquet")
-    split = has_hot_group(plays, "game_id")
+    plays = conform(spark.read.parquet(locate(spark, data_dir, PLAYS), mergeSchema=True), PLAYS)
 
     board = with_preceding(
-        _scoreboard_after_each_play(plays, split),
+        _scoreboard_after_each_play(plays),
         ["game_id"],
         ["play_id"],
-        split=split,
         last={"home_before": F.col("home_score"), "away_before": F.col("away_score")},
     )
     by_side = [
@@ -186,7 +169,7 @@ def scoreboard_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     rises = board.select("game_id", "play_id", "home_score", "away_score", F.inline(F.array(*by_side))).where(
         F.col("points") > 0
     )
-    rises = with_preceding(rises, ["game_id"], ["play_id", "side"], split=split, total={"earlier": F.lit(1)})
+    rises = with_preceding(rises, ["game_id"], ["play_id", "side"], total={"earlier": F.lit(1)})
     return rises.select(
         "game_id",
         (F.col("earlier") + 1).cast("int").alias("scoring_seq"),
@@ -203,20 +186,18 @@ def lead_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A game's first lead is no change, and neither is retaking the lead after a level score.
     """
-    plays = spark.read.parquet(f"{data_dir}/pbp.parquet")
-    split = has_hot_group(plays, "game_id")
+    plays = conform(spark.read.parquet(locate(spark, data_dir, PLAYS), mergeSchema=True), PLAYS)
 
     led = (
-        _scoreboard_after_each_play(plays, split)
+        _scoreboard_after_each_play(plays)
         .where(F.col("home_score") != F.col("away_score"))
         .withColumn("leader", F.when(F.col("home_score") > F.col("away_score"), "home").otherwise("away"))
     )
-    led = with_preceding(led, ["game_id"], ["play_id"], split=split, last={"leader_before": F.col("leader")})
+    led = with_preceding(led, ["game_id"], ["play_id"], last={"leader_before": F.col("leader")})
     new_leads = with_preceding(
         led.where(~F.col("leader").eqNullSafe(F.col("leader_before"))),
         ["game_id"],
         ["play_id"],
-        split=split,
         last={"previous_lead_play_id": F.col("play_id")},
         total={"earlier_leads": F.lit(1)},
     )
@@ -233,25 +214,29 @@ def lead_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def win_probability_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each game's win probability from the home side's view, play by play, and its biggest swing."""
-    plays = spark.read.parquet(f"{data_dir}/pbp.parquet")
-    split = has_hot_group(plays, "game_id")
+    plays = conform(spark.read.parquet(locate(spark, data_dir, PLAYS), mergeSchema=True), PLAYS)
 
     # The feed gives the probability from the view of the team with the ball.
     home_wp = F.when(F.col("posteam") == F.col("home_team"), F.col("wp")).when(
         F.col("posteam") == F.col("away_team"), 1 - F.col("wp")
     )
     plays = plays.withColumn("home_wp", F.when(F.col("wp").between(0, 1), home_wp))
-    curve = settle_plays(plays, ["qtr", "game_seconds_remaining", "home_wp"], split).dropna(subset=["home_wp"])
-    curve = with_preceding(curve, ["game_id"], ["play_id"], split=split, last={"wp_before": F.col("home_wp")})
-    curve = with_preceding(
-        curve.withColumn("swing", F.col("home_wp") - F.col("wp_before")),
-        ["game_id"],
-        [F.abs("swing").desc(), "play_id"],
-        split=split,
-        total={"bigger_swings": F.lit(1)},
+    curve = settle_plays(plays, ["quarter", "game_seconds_remaining", "home_wp"]).dropna(subset=["home_wp"])
+    curve = with_preceding(curve, ["game_id"], ["play_id"], last={"wp_before": F.col("home_wp")})
+    curve = curve.withColumn("swing", F.col("home_wp") - F.col("wp_before"))
+
+    biggest = (
+        curve.dropna(subset=["swing"])
+        .groupBy("game_id")
+        .agg(F.min_by("play_id", F.struct(-F.abs("swing"), "play_id")).alias("play_id"))
+        .withColumn("is_biggest_swing", F.lit(True))
+    )
+    return (
+        curve.join(biggest, ["game_id", "play_id"], "left")
+        .fillna({"is_biggest_swing": False})
+        .withColumnRenamed("quarter", "qtr")
+        .drop("wp_before")
     )
-    is_biggest = F.col("swing").isNotNull() & (F.col("bigger_swings") == 0)
-    return curve.withColumn("is_biggest_swing", is_biggest).drop("wp_before", "bigger_swings")
 
 
 # Drives and efficiency
@@ -262,8 +247,7 @@ def drive_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Snaps are the plays that have a down, which leaves out kickoffs, conversions and markers.
     """
-    plays = spark.read.parquet(f"{data_dir}/pbp.parquet")
-    split = has_hot_group(plays, "game_id")
+    plays = conform(spark.read.parquet(locate(spark, data_dir, PLAYS), mergeSchema=True), PLAYS)
 
     # What a drive came to if it ended with this play. A turnover returned for a touchdown is a turnover.
     result = (
@@ -275,13 +259,13 @@ def drive_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(F.col("play_type") == "field_goal", "MISSED_FG")
         .when(F.col("play_type") == "punt", "PUNT")
         .when((F.col("down") == 4) & (F.col("first_down") == 0), "DOWNS")
-        .when(F.col("qtr") == 2, "END_HALF")
-        .when(F.col("qtr") >= 4, "END_GAME")
+        .when(F.col("quarter") == 2, "END_HALF")
+        .when(F.col("quarter") >= 4, "END_GAME")
         .otherwise("UNKNOWN")
     )
-    snap = ["posteam", "qtr", "yardline_100", "game_seconds_remaining", "result"]
+    snap = ["posteam", "quarter", "yardline_100", "game_seconds_remaining", "result"]
     drives = (
-        settle_plays(plays.withColumn("result", result), ["drive", "down", "yards_gained", *snap], split)
+        settle_plays(plays.withColumn("result", result), ["drive", "down", "yards_gained", *snap])
         .dropna(subset=["drive", "down"])
         .groupBy("game_id", "drive")
         .agg(
@@ -296,9 +280,9 @@ def drive_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         "game_id",
         "drive",
         "opening.posteam",
-        F.col("opening.qtr").alias("start_qtr"),
+        F.col("opening.quarter").alias("start_qtr"),
         F.col("opening.yardline_100").alias("start_yards_to_goal"),
-        F.col("closing.qtr").alias("end_qtr"),
+        F.col("closing.quarter").alias("end_qtr"),
         F.col("closing.yardline_100").alias("end_yards_to_goal"),
         "plays",
         "yards_gained",
@@ -313,13 +297,13 @@ def team_game_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     A play is a success if it added expected points, and a drive reached the red zone if it had a snap
     within twenty yards of the goal.
     """
-    plays = spark.read.parquet(f"{data_dir}/pbp.parquet")
+    plays = conform(spark.read.parquet(locate(spark, data_dir, PLAYS), mergeSchema=True), PLAYS)
 
     situation = ["season", "posteam", "drive", "down", "yardline_100", "play_type"]
     outcome = ["yards_gained", "epa", "first_down", "sack", "interception", "fumble_lost"]
     on_third_down = F.col("down") == 3
     drives = (
-        settle_plays(plays, situation + outcome, split=has_hot_group(plays, "game_id"))
+        settle_plays(plays, situation + outcome)
         .dropna(subset=["season", "down"])
         .where(F.col("play_type").isin("pass", "run") & (F.col("posteam") != ""))
         .groupBy(F.col("posteam").alias("team_code"), "season", "game_id", "drive")
@@ -352,14 +336,14 @@ def player_game_advanced(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The passer, the rusher and the receiver of a play each get full credit for it.
     """
-    plays = spark.read.parquet(f"{data_dir}/pbp.parquet")
+    plays = conform(spark.read.parquet(locate(spark, data_dir, PLAYS), mergeSchema=True), PLAYS)
 
     roles = {"pass": "passer_player_id", "rush": "rusher_player_id", "receive": "receiver_player_id"}
     players = [
         F.struct(F.lit(role).alias("role"), F.col(column).alias("player_id")) for role, column in roles.items()
     ]
     credits = (
-        settle_plays(plays, ["epa", "wpa", *roles.values()], split=has_hot_group(plays, "game_id"))
+        settle_plays(plays, ["epa", "wpa", *roles.values()])
         .select("game_id", "epa", "wpa", F.inline(F.array(*players)))
         .where(F.col("player_id").isNotNull())
     )
@@ -379,14 +363,14 @@ def passer_game_log(spark: SparkSession, data_dir: str) -> DataFrame:
     A sack is a dropback but no attempt. Yards and touchdowns count on completed passes only, and a
     touchdown not at all if the other team scored it.
     """
-    plays = spark.read.parquet(f"{data_dir}/pbp.parquet")
+    plays = conform(spark.read.parquet(locate(spark, data_dir, PLAYS), mergeSchema=True), PLAYS)
 
     context = ["season", "week", "posteam", "passer_player_id"]
     outcome = ["complete_pass", "sack", "interception", "touchdown", "td_team", "yards_gained", "epa"]
     completed, sacked = F.col("complete_pass") == 1, F.col("sack").eqNullSafe(1)
     own_touchdown = (F.col("touchdown") == 1) & F.coalesce(F.col("td_team") == F.col("posteam"), F.lit(True))
     return (
-        settle_plays(plays, context + outcome, split=has_hot_group(plays, "game_id"))
+        settle_plays(plays, context + outcome)
         .where(F.col("passer_player_id").isNotNull())
         .groupBy(F.col("passer_player_id").alias("player_id"), "game_id")
         .agg(
@@ -409,7 +393,7 @@ def epa_percentiles(spark: SparkSession, data_dir: str, accuracy: int = 1000) ->
     Tasks build sketches that merge, so a team's plays are never gathered or sorted. Each percentile is
     a real value whose rank is off by about ``plays / accuracy`` at most.
     """
-    plays = spark.read.parquet(f"{data_dir}/pbp.parquet")
+    plays = conform(spark.read.parquet(locate(spark, data_dir, PLAYS), mergeSchema=True), PLAYS)
 
     # NaN sorts above infinity in Spark, so one comparison rules out both.
     is_finite = F.abs("epa") < float("inf")

@@ -8,6 +8,8 @@ WITH names AS (
     SELECT team AS code FROM teams WHERE team <> ''
     UNION SELECT team FROM rosters WHERE team <> ''
     UNION SELECT code FROM sides
+    UNION SELECT recent_team FROM player_stats
+          WHERE recent_team <> '' AND NOT EXISTS (SELECT 1 FROM rosters WHERE team <> '')
 ), played AS (
     SELECT code, games.*,
            (code = home_team AND home_score > away_score) OR (code = away_team AND away_score > home_score) AS won,

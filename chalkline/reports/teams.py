@@ -8,12 +8,14 @@ One code can stand for many clubs and so hold a large share of all rows. Everyth
 applies its rank limit before the shuffle, so no task receives all the rows of a team.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chalkline.functions.expressions import METRICS, NOT_BLANK, metric_totals
-from chalkline.operators.ordered import has_hot_group, with_preceding
-from chalkline.sources.datasets import GAMES, PLAYER_WEEKS, ROSTERS, TEAM_WEEKS, TEAMS, conform, has_fields
+from chalkline.functions.expressions import METRICS, NOT_BLANK, metric_totals, weeks_back
+from chalkline.operators.ordered import number_rows
+from chalkline.sources.datasets import GAMES, PLAYER_WEEKS, ROSTERS, TEAMS, TEAM_WEEKS, conform, has_fields, locate
 
 # Names and directory
 
@@ -35,7 +37,7 @@ def names_by_code(teams: DataFrame) -> DataFrame:
 
 def team_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one name under which each listed team is shown, however often it has been renamed."""
-    teams = conform(spark.read.parquet(f"{data_dir}/teams.parquet"), TEAMS)
+    teams = conform(spark.read.parquet(locate(spark, data_dir, TEAMS)), TEAMS)
     return names_by_code(teams)
 
 
@@ -59,10 +61,10 @@ def known_teams(teams: DataFrame, games: DataFrame, members: DataFrame) -> DataF
 
 def team_universe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every team that any dataset knows, with its name. The team list alone misses some."""
-    teams = conform(spark.read.parquet(f"{data_dir}/teams.parquet"), TEAMS)
-    games = conform(spark.read.parquet(f"{data_dir}/games.parquet"), GAMES)
-    rosters = conform(spark.read.parquet(f"{data_dir}/rosters.parquet"), ROSTERS)
-    player_weeks = conform(spark.read.parquet(f"{data_dir}/player_stats.parquet"), PLAYER_WEEKS)
+    teams = conform(spark.read.parquet(locate(spark, data_dir, TEAMS)), TEAMS)
+    games = conform(spark.read.parquet(locate(spark, data_dir, GAMES)), GAMES)
+    rosters = conform(spark.read.parquet(locate(spark, data_dir, ROSTERS)), ROSTERS)
+    player_weeks = conform(spark.read.parquet(locate(spark, data_dir, PLAYER_WEEKS), mergeSchema=True), PLAYER_WEEKS)
     return known_teams(teams, games, team_members(rosters, player_weeks))
 
 
@@ -100,10 +102,10 @@ def matches_team_search(text: str) -> Column:
 
 def team_directory(spark: SparkSession, data_dir: str, search: str = "ER") -> DataFrame:
     """The directory of all teams, with ``is_match`` marking those that ``search`` finds."""
-    teams = conform(spark.read.parquet(f"{data_dir}/teams.parquet"), TEAMS)
-    games = conform(spark.read.parquet(f"{data_dir}/games.parquet"), GAMES)
-    rosters = conform(spark.read.parquet(f"{data_dir}/rosters.parquet"), ROSTERS)
-    player_weeks = conform(spark.read.parquet(f"{data_dir}/player_stats.parquet"), PLAYER_WEEKS)
+    teams = conform(spark.read.parquet(locate(spark, data_dir, TEAMS)), TEAMS)
+    games = conform(spark.read.parquet(locate(spark, data_dir, GAMES)), GAMES)
+    rosters = conform(spark.read.parquet(locate(spark, data_dir, ROSTERS)), ROSTERS)
+    player_weeks = conform(spark.read.parquet(locate(spark, data_dir, PLAYER_WEEKS), mergeSchema=True), PLAYER_WEEKS)
 
     directory = build_directory(teams, games, team_members(rosters, player_weeks))
     return directory.withColumn("is_match", matches_team_search(search))
@@ -153,8 +155,8 @@ def record_by_season(games: DataFrame) -> DataFrame:
 
 def team_season_record(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every team's games, wins, losses and points in every season, all season types pooled."""
-    games = conform(spark.read.parquet(f"{data_dir}/games.parquet"), GAMES)
-    teams = conform(spark.read.parquet(f"{data_dir}/teams.parquet"), TEAMS)
+    games = conform(spark.read.parquet(locate(spark, data_dir, GAMES)), GAMES)
+    teams = conform(spark.read.parquet(locate(spark, data_dir, TEAMS)), TEAMS)
 
     named = record_by_season(games).join(names_by_code(teams), "team_code", "left")
     return named.select(
@@ -222,28 +224,26 @@ def all_time_totals(known: DataFrame, games: DataFrame, team_weeks: DataFrame) -
 
 def team_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every team's all-time totals, preferring the team-week feed to the schedule."""
-    teams = conform(spark.read.parquet(f"{data_dir}/teams.parquet"), TEAMS)
-    games = conform(spark.read.parquet(f"{data_dir}/games.parquet"), GAMES)
-    rosters = conform(spark.read.parquet(f"{data_dir}/rosters.parquet"), ROSTERS)
-    team_weeks = conform(spark.read.parquet(f"{data_dir}/team_week_stats.parquet"), TEAM_WEEKS)
+    teams = conform(spark.read.parquet(locate(spark, data_dir, TEAMS)), TEAMS)
+    games = conform(spark.read.parquet(locate(spark, data_dir, GAMES)), GAMES)
+    rosters = conform(spark.read.parquet(locate(spark, data_dir, ROSTERS)), ROSTERS)
+    team_weeks = conform(spark.read.parquet(locate(spark, data_dir, TEAM_WEEKS)), TEAM_WEEKS)
     return all_time_totals(known_teams(teams, games, rosters), games, team_weeks)
 
 
 def team_weekly_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every team's whole history of weekly points, numbered by ``seq`` from the newest week."""
-    team_weeks = conform(spark.read.parquet(f"{data_dir}/team_week_stats.parquet"), TEAM_WEEKS)
+    team_weeks = conform(spark.read.parquet(locate(spark, data_dir, TEAM_WEEKS)), TEAM_WEEKS)
 
     figures = ["season", "week", "points_for", "points_against"]
     weeks = team_weeks.where(F.col("team_code") != "").select("team_code", *figures)
     newest_first = [F.desc("season"), F.desc("week"), *map(F.asc_nulls_last, figures[2:])]
-    numbered = with_preceding(
-        weeks, ["team_code"], newest_first, split=has_hot_group(weeks, "team_code"), total={"newer": F.lit(1)}
-    )
-    return numbered.select("team_code", (F.col("newer") + 1).alias("seq"), *figures)
+    numbered = number_rows(weeks, ["team_code"], newest_first, stretch=weeks_back())
+    return numbered.select("team_code", "seq", *figures)
 
 
-def rank_team_leaders(player_weeks: DataFrame, limit: int = 5) -> DataFrame:
-    """Each team's best players in every metric that the feed carries, from a single aggregation.
+def rank_team_leaders(player_weeks: DataFrame, limit: int = 5, metrics: Sequence[str] = METRICS) -> DataFrame:
+    """Each team's best players in each of the ``metrics`` that the feed carries, from a single aggregation.
 
     A player is an id and a name together, so someone who was renamed competes twice.
     """
@@ -251,7 +251,7 @@ def rank_team_leaders(player_weeks: DataFrame, limit: int = 5) -> DataFrame:
         player_weeks.where(F.col("team_code") != "")
         .groupBy("team_code", "player_id", "player_name")
         .agg(*metric_totals(player_weeks))
-        .unpivot(["team_code", "player_id", "player_name"], list(METRICS), "metric", "value")
+        .unpivot(["team_code", "player_id", "player_name"], list(metrics), "metric", "value")
         .where(F.col("value").isNotNull())
     )
     best_first = Window.partitionBy("team_code", "metric").orderBy(
@@ -266,7 +266,7 @@ def rank_team_leaders(player_weeks: DataFrame, limit: int = 5) -> DataFrame:
 
 def team_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's five all-time leaders in passing, rushing, receiving and fantasy points."""
-    player_weeks = conform(spark.read.parquet(f"{data_dir}/player_stats.parquet"), PLAYER_WEEKS)
+    player_weeks = conform(spark.read.parquet(locate(spark, data_dir, PLAYER_WEEKS), mergeSchema=True), PLAYER_WEEKS)
     return rank_team_leaders(player_weeks)
 
 
@@ -289,7 +289,7 @@ def first_roster_rows(rosters: DataFrame, limit: int = 30) -> DataFrame:
 
 def roster_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's first thirty roster rows by name."""
-    rosters = conform(spark.read.parquet(f"{data_dir}/rosters.parquet"), ROSTERS)
+    rosters = conform(spark.read.parquet(locate(spark, data_dir, ROSTERS)), ROSTERS)
     return first_roster_rows(rosters)
 
 
@@ -301,7 +301,7 @@ def count_positions(preview: DataFrame) -> DataFrame:
 
 def roster_position_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each team's roster preview divides among positions."""
-    rosters = conform(spark.read.parquet(f"{data_dir}/rosters.parquet"), ROSTERS)
+    rosters = conform(spark.read.parquet(locate(spark, data_dir, ROSTERS)), ROSTERS)
     return count_positions(first_roster_rows(rosters))
 
 
@@ -311,12 +311,13 @@ def roster_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     A period ends with its season. Unlisted weeks do not end it, and a return to an earlier team or
     status starts a new one.
     """
-    rosters = spark.read.parquet(f"{data_dir}/rosters.parquet")
+    rosters = conform(spark.read.parquet(locate(spark, data_dir, ROSTERS)), ROSTERS)
 
     # One listing per player and week. From here on the calendar bounds the size of a player's group.
     preferred = F.struct("team", F.col("status").isNull().alias("lacks_status"), "status")
     listings = (
-        rosters.dropna(subset=["player_id", "season", "week"])
+        rosters.withColumnRenamed("team_code", "team")
+        .dropna(subset=["player_id", "season", "week"])
         .where(F.col("team") != "")
         .groupBy("player_id", "season", "week")
         .agg(F.min(preferred).alias("listing"))

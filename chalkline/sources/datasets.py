@@ -107,6 +107,7 @@ PLAYER_WEEKS = Dataset(
         Field("team_code", "string", ("recent_team", "team", "team_abbr", "team_code"), required=True),
         Field("position", "string"),
         Field("season", "int", required=True),
+        Field("season_type", "string", ("season_type", "game_type")),
         Field("week", "int", required=True),
         Field("passing_yards", "int"),
         Field("rushing_yards", "int"),
@@ -138,9 +139,22 @@ ROSTERS = Dataset(
         Field("team_code", "string", ("team", "recent_team", "team_abbr", "team_code"), required=True),
         Field("position", "string"),
         Field("jersey_number", "int", ("jersey_number", "jersey_no")),
+        Field("season", "int"),
+        Field("week", "int"),
+        Field("status", "string"),
     ),
 )
 
+# Play columns that go by one name only, but that older feeds lack.
+_PLAY_NUMBERS = (
+    "drive game_seconds_remaining yards_gained shotgun complete_pass interception fumble_lost sack first_down"
+    " touchdown safety total_home_score total_away_score"
+).split()
+_PLAY_TEXTS = (
+    "play_type td_team field_goal_result extra_point_result two_point_conv_result"
+    " passer_player_id rusher_player_id receiver_player_id"
+).split()
+
 PLAYS = Dataset(
     "pbp",
     "Play-by-play",
@@ -161,6 +175,13 @@ PLAYS = Dataset(
         Field("epa", "double"),
         Field("home_team", "string", ("home_team", "home_team_abbr")),
         Field("away_team", "string", ("away_team", "away_team_abbr")),
+        Field("season_type", "string", ("season_type", "game_type")),
+        Field("defteam", "string", ("defteam", "defense_team")),
+        *(Field(name, "int") for name in _PLAY_NUMBERS),
+        *(Field(name, "string") for name in _PLAY_TEXTS),
+        Field("wp", "double"),
+        Field("wpa", "double"),
+        Field("time_of_day", "timestamp_ntz"),
     ),
 )
 
@@ -234,6 +255,18 @@ def has_fields(conformed: DataFrame, *names: str) -> bool:
     return {field.name for field in conformed.schema if not field.metadata.get("absent")}.issuperset(names)
 
 
+def locate(spark: SparkSession, data_dir: str, dataset: Dataset) -> str:
+    """Where a report finds a dataset: in the first of its tables if ``data_dir`` is a warehouse that has one.
+
+    Otherwise ``data_dir`` is taken for a plain folder of tables, and the dataset is ``<name>.parquet``.
+    """
+    if table_exists(spark, f"{data_dir}/core"):
+        for table in dataset.tables:
+            if table_exists(spark, path := f"{data_dir}/{table.replace('.', '/')}"):
+                return path
+    return f"{data_dir}/{dataset.name}.parquet"
+
+
 def find_dataset(spark: SparkSession, warehouse: str, dataset: Dataset) -> DataFrame:
     """The first of the dataset's tables that the warehouse has, with the columns it is stored with.
 

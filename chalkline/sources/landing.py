@@ -1,24 +1,27 @@
 """The landing zone: listing and hashing its files, indexing their text, and staging its CSV records.
 
 Spark's own file sources hide empty files and names that start with ``.`` or ``_``, and hold a file in
-one row, which limits it to 2 GB. An audit has to see every file, so listing and hashing go through
-Arrow's file systems (POSIX, HDFS, S3, GCS, Azure) inside Spark tasks and stream the bytes.
+one row, which limits it to 2 GB. They also rewrite line ends. A load has to see every file as it is, so
+listing, hashing and reading go through Arrow's file systems (POSIX, HDFS, S3, GCS, Azure) inside Spark
+tasks and stream the bytes.
 """
 
+import csv
 import hashlib
+import io
+import os
 import posixpath
 import re
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from itertools import islice
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 
 from chalkline.scratch import ensure_checkpoint_dir
-from chalkline.sources.datasets import table_exists
 
 # What the content index leaves out: tool and build folders, and files that are code, archives, media or
 # tables. A folder with a slash matches paths that have all of its parts.
@@ -56,6 +59,7 @@ EXCLUDED_SUFFIXES = (
     ".mov",
     ".avi",
     ".db",
+    ".duckdb",
     ".sqlite",
     ".sqlite3",
     ".parquet",
@@ -80,8 +84,12 @@ TEXT_FORMATS = {
     "timestamp_ntz": r"\d{4}-\d\d-\d\d[T ]\d\d:\d\d(:\d\d(\.\d+)?)?",
 }
 
+# Tasks hand their rows to Spark in batches of at most so many rows, or about so many characters.
+BATCH_ROWS = 10_000
+BATCH_CHARS = 16 << 20
 
-# Listing and hashing
+
+# Listing, hashing and reading
 
 
 def arrow_location(path: str, spark: SparkSession) -> tuple[fs.FileSystem, str, str]:
@@ -96,37 +104,85 @@ def arrow_location(path: str, spark: SparkSession) -> tuple[fs.FileSystem, str,
     return file_system, base, qualified.toString()
 
 
-def list_files(spark: SparkSession, root: str) -> DataFrame:
-    """Every file below ``root``, at any depth: ``local_path, size_bytes, modified_at``.
+def list_files(spark: SparkSession, root: str, recursive: bool = True, missing_ok: bool = False) -> DataFrame:
+    """Every file below ``root``: ``local_path, size_bytes, modified_at``. If ``root`` is a file, its path is empty.
 
-    The tree is walked one level at a time with the folders of a level spread over the cluster, so one
-    dataset that holds most of the files does not end up in one task.
+    The tree is walked one level at a time with the folders of a level spread over the cluster. A folder's
+    entries are passed on in bounded batches. A POSIX folder is also read that way, whereas Arrow can only
+    fetch an object store's folder as a whole.
     """
-    ensure_checkpoint_dir(spark)
     file_system, base, _ = arrow_location(root, spark)
+    root_type = file_system.get_file_info(base).type.name
+    if root_type == "NotFound" and not missing_ok:
+        raise FileNotFoundError(root)
+
+    def pages(folder: str) -> Iterator[list[fs.FileInfo]]:
+        if root_type != "Directory":
+            yield file_system.get_file_info([base])
+        elif isinstance(file_system, fs.LocalFileSystem):
+            with os.scandir(folder) as entries:
+                while page := [entry.path for entry in islice(entries, BATCH_ROWS)]:
+                    yield file_system.get_file_info(page)
+        else:
+            entries = iter(file_system.get_file_info(fs.FileSelector(folder)))
+            while page := list(islice(entries, BATCH_ROWS)):
+                yield page
 
     def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for folder in batch["local_path"].to_pylist():
-                entries = file_system.get_file_info(fs.FileSelector(posixpath.join(base, folder)))
-                columns = [
-                    pa.array([posixpath.join(folder, entry.base_name) for entry in entries], pa.string()),
-                    pa.array([entry.size for entry in entries], pa.int64()),
-                    pa.array([entry.mtime for entry in entries], pa.timestamp("us")),
-                    pa.array([entry.type.name for entry in entries], pa.string()),
-                ]
-                yield pa.record_batch(columns, ["local_path", "size_bytes", "modified_at", "kind"])
+                for page in pages(posixpath.join(base, folder)):
+                    columns = [
+                        pa.array([entry.path[len(base) :].lstrip("/") for entry in page], pa.string()),
+                        pa.array([entry.size for entry in page], pa.int64()),
+                        pa.array([entry.mtime for entry in page], pa.timestamp("us")),
+                        pa.array([entry.type.name for entry in page], pa.string()),
+                    ]
+                    yield pa.record_batch(columns, ["local_path", "size_bytes", "modified_at", "kind"])
 
     schema = "local_path string, size_bytes bigint, modified_at timestamp_ntz, kind string"
-    top = spark.range(1, numPartitions=1).select(F.lit("").alias("local_path"))
-    level = entries = top.mapInArrow(list_folders, schema).checkpoint()
-    while True:
-        folders = level.where(F.col("kind") == "Directory").select("local_path")
-        tasks = min(folders.count(), spark.sparkContext.defaultParallelism)
-        if not tasks:
-            return entries.where(F.col("kind") == "File").drop("kind")
-        level = folders.repartition(tasks, "local_path").mapInArrow(list_folders, schema).checkpoint()
-        entries = entries.unionByName(level)
+    entries = spark.range(1, numPartitions=1).select(F.lit("").alias("local_path")).mapInArrow(list_folders, schema)
+    if recursive and root_type == "Directory":
+        ensure_checkpoint_dir(spark)
+        level = entries = entries.checkpoint()
+        while folder_count := (folders := level.where(F.col("kind") == "Directory")).count():
+            tasks = min(folder_count, spark.sparkContext.defaultParallelism)
+            level = folders.repartition(tasks, "local_path").mapInArrow(list_folders, schema).checkpoint()
+            entries = entries.unionByName(level)
+    return entries.where(F.col("kind") == "File").drop("kind")
+
+
+def read_records(
+    spark: SparkSession,
+    folder: str,
+    suffix: str,
+    split: Callable[[io.TextIOBase], Iterable[tuple[str, list[str] | None]]],
+    recursive: bool = False,
+) -> DataFrame:
+    """``local_path, record, fields`` for all that ``split`` finds in each file whose name ends in ``suffix``.
+
+    ``split`` gets an open UTF-8 text with its line ends untouched, and gives each record's text and, if it
+    has any, its fields. A file that cannot be read fails the job; a missing folder has no records.
+    """
+    file_system, base, _ = arrow_location(folder, spark)
+    files = list_files(spark, folder, recursive, missing_ok=True).where(F.col("local_path").endswith(suffix))
+    row_type = pa.struct([("local_path", pa.string()), ("record", pa.string()), ("fields", pa.list_(pa.string()))])
+
+    def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, chars = [], 0
+        for local_path in (path for batch in batches for path in batch["local_path"].to_pylist()):
+            with file_system.open_input_file(posixpath.join(base, local_path)) as stream:
+                for record, fields in split(io.TextIOWrapper(stream, "utf-8-sig", "replace", newline="\n")):
+                    rows.append((local_path, record, fields))
+                    chars += len(record)
+                    if len(rows) >= BATCH_ROWS or chars >= BATCH_CHARS:
+                        yield pa.RecordBatch.from_struct_array(pa.array(rows, row_type))
+                        rows, chars = [], 0
+        yield pa.RecordBatch.from_struct_array(pa.array(rows, row_type))
+
+    # The listing is tiny next to the bytes behind it, so its size must not set the number of tasks.
+    spread = files.repartition(spark.sparkContext.defaultParallelism, "local_path")
+    return spread.mapInArrow(read_files, "local_path string, record string, fields array<string>")
 
 
 def hash_files(listing: DataFrame, root: str, keep_bytes: int = 0) -> DataFrame:
@@ -160,7 +216,6 @@ def hash_files(listing: DataFrame, root: str, keep_bytes: int = 0) -> DataFrame:
 def file_manifest(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Path, size and SHA-256 of every finished file. A download keeps the suffix ``.tmp`` until it is whole."""
     finished = list_files(spark, landing_dir).where(~F.col("local_path").endswith(".tmp"))
-    # The listing is tiny next to the bytes behind it, so its size must not set the number of tasks.
     spread = finished.repartition(spark.sparkContext.defaultParallelism, "local_path")
     return hash_files(spread, landing_dir).select("local_path", "size_bytes", "sha256")
 
@@ -331,51 +386,58 @@ def read_csv_records(
 
     A column that ``types`` does not name gets the narrowest type that fits all its values, at the price
     of one more pass. Clock times stay text, where Spark's own inference would put them on today's date.
-    Without any file there are no rows, and the columns are those of ``types``.
+    Without any file there are no rows, and the columns are those of ``types``. A file with another header
+    than the rest is an error, instead of being read by position.
     """
     folder = f"{landing_dir}/{dataset}"
-    reader = spark.read.options(
-        pathGlobFilter="*.csv",
-        sep=separator,
-        header=True,
-        multiLine=True,
-        escape='"',
-        # A file with another header than the rest is an error, instead of being read by position.
-        enforceSchema=False,
-        # Fields are only counted if all of them are parsed.
-        columnPruning=False,
-        columnNameOfCorruptRecord="_misshapen",
-    )
-    try:
-        header = reader.csv(folder).columns if table_exists(spark, folder) else []
-    except AnalysisException as error:
-        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-            raise
-        header = []
-
-    schema = StructType([StructField(name, StringType()) for name in [*(header or types), "_misshapen"]])
-    if header:
-        file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-        texts = reader.schema(schema).csv(folder).withColumn("local_path", F.concat(F.lit(f"{dataset}/"), file_name))
-    else:
-        texts = spark.createDataFrame([], schema).withColumn("local_path", F.lit(dataset))
-    fields = {name: F.col(f"`{name}`") for name in header or types}
 
+    def split_csv(file: io.TextIOBase) -> Iterator[tuple[str, list[str] | None]]:
+        csv.field_size_limit(BATCH_CHARS)
+        lines = []
+        parsed = csv.reader((lines.append(line) or line for line in file), delimiter=separator)
+        while True:
+            try:
+                fields = next(parsed)
+            except csv.Error:
+                fields = None
+            except StopIteration:
+                return
+            if record := "".join(lines).removesuffix("\n").removesuffix("\r"):
+                yield record, fields
+            lines.clear()
+
+    # The largest file is the least likely to be blank.
+    files = list_files(spark, folder, recursive=False, missing_ok=True).where(F.col("local_path").endswith(".csv"))
+    header = list(types)
+    for largest in files.orderBy(F.desc("size_bytes"), "local_path").take(1):
+        file_system, base, _ = arrow_location(folder, spark)
+        with file_system.open_input_file(posixpath.join(base, largest.local_path)) as stream:
+            _, header = next(split_csv(io.TextIOWrapper(stream, "utf-8-sig", "replace", newline="\n")), ("", header))
+        if not header:
+            raise ValueError(f"{dataset}/{largest.local_path} has no readable header")
+
+    def after_header(file: io.TextIOBase) -> Iterator[tuple[str, list[str] | None]]:
+        records = split_csv(file)
+        line, own_header = next(records, ("", header))
+        if own_header != header:
+            raise ValueError(f"the header {line!r} differs from that of the other {dataset} files")
+        return records
+
+    is_well_formed = F.size("fields").eqNullSafe(len(header))
+    records = read_records(spark, folder, ".csv", after_header)
+    fields = {name: F.nullif(F.get("fields", place), F.lit("")) for place, name in enumerate(header)}
     if untyped := {name: text for name, text in fields.items() if name not in types}:
         narrowest = [_narrowest_type(text).alias(name) for name, text in untyped.items()]
-        types = {**types, **texts.where(F.col("_misshapen").isNull()).agg(*narrowest).first().asDict()}
+        types = {**types, **records.where(is_well_formed).agg(*narrowest).first().asDict()}
 
     values = {name: parse_text(text, types[name]) for name, text in fields.items()}
     misfits = [F.when(text.isNotNull() & values[name].isNull(), f"type:{name}") for name, text in fields.items()]
-    checks_failed = F.when(F.col("_misshapen").isNotNull(), F.lit(["field_count"])).otherwise(
-        F.array_compact(F.array(*misfits))
-    )
-    record = F.coalesce("_misshapen", F.to_csv(F.struct(*fields.values()), {"escape": '"', "sep": separator}))
-    return texts.withColumn("checks_failed", checks_failed).select(
-        "local_path",
+    checks_failed = F.when(is_well_formed, F.array_compact(F.array(*misfits))).otherwise(F.lit(["field_count"]))
+    return records.withColumn("checks_failed", checks_failed).select(
+        F.concat(F.lit(f"{dataset}/"), "local_path").alias("local_path"),
         *(value.alias(name) for name, value in values.items()),
         "checks_failed",
-        F.when(F.size("checks_failed") > 0, record).alias("record"),
+        F.when(F.size("checks_failed") > 0, F.col("record")).alias("record"),
     )
 
 

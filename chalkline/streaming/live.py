@@ -66,13 +66,14 @@ def stream_scoreboard(
     warehouse: str,
     files_per_batch: int = 1000,
     interval: str | None = None,
-    buckets: int = 8,
+    buckets: int = 1024,
 ) -> StreamingQuery:
     """Keep one current row per game in ``core.live_scoreboard``.
 
     The board is that of the highest play id seen, so a late play is counted but never turns it back.
-    The table is split into ``buckets`` by game id, and a batch rewrites only those with a game that it
-    touched. Choose many more buckets than there are games under way, and keep the number for good.
+    Games that are under way together share the season and week that their ids begin with. The table is
+    partitioned by those, so a batch rewrites this week's rows and not the history. Ids of another form are
+    hashed into ``buckets``; keep that number for good.
     """
     plays = spark.readStream.schema(PLAY_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(arrivals_dir)
 
@@ -82,6 +83,8 @@ def stream_scoreboard(
         F.col("total_home_score").alias("home_score"),
         F.col("total_away_score").alias("away_score"),
     )
+    week = F.regexp_substr("game_id", F.lit(r"^\d{4}_[A-Z]*\d+(?=_)"))
+    bucket = F.coalesce(week, F.format_string("other_%d", F.pmod(F.hash("game_id"), buckets)))
     scoreboard = (
         plays.groupBy("game_id")
         .agg(
@@ -89,13 +92,13 @@ def stream_scoreboard(
             F.max("time_of_day").alias("last_seen_at"),
             F.max(F.when(shows_board, board)).alias("board"),
         )
-        .select("game_id", "rows_seen", "last_seen_at", "board.*", F.pmod(F.hash("game_id"), buckets).alias("bucket"))
+        .select("game_id", "rows_seen", "last_seen_at", "board.*", bucket.alias("bucket"))
     )
 
     # A batch carries whole current rows rather than increments, so replaying it after a crash is harmless.
     def store(changed_games: DataFrame, batch_id: int) -> None:
         # Repartitioning sheds the aggregation's sort order, with which Spark 4.1 cannot reuse a cache.
-        rows = changed_games.repartition("bucket").persist()
+        rows = changed_games.repartition("bucket", "game_id").persist()
         upsert(rows, f"{warehouse}/core/live_scoreboard", ["game_id"], "bucket")
         rows.unpersist()
 

@@ -1,8 +1,6 @@
 import pytest
 from pyspark.sql import SparkSession
 
-from chalkline.operators.ordered import HOT_GROUP_SETTING
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -41,11 +39,6 @@ def settings(spark):
             spark.conf.set(name, value)
 
 
-@pytest.fixture
-def every_group_is_hot(settings):
-    settings({HOT_GROUP_SETTING: "0"})
-
-
 @pytest.fixture
 def warehouse(tmp_path):
     return str(tmp_path / "warehouse")

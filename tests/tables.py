@@ -15,7 +15,7 @@ SMALL_SAMPLE, MEDIUM_SAMPLE = str(SAMPLES / "sf0.001"), str(SAMPLES / "sf0.01")
 
 TABLES = (
     "pbp pbp_reload games teams player_stats player_stats_reload players rosters team_week_stats"
-    " ingest_runs ingest_table_stats landed_files documents"
+    " ingest_runs ingest_table_stats landed_files documents preseason_events injury_reports"
 ).split()
 
 
@@ -85,6 +85,7 @@ def write_messy_tables(folder, seed):
     times = [datetime(2024, 3, 10, 1) + timedelta(minutes=37 * step, microseconds=700 * step) for step in range(8)]
     values = {
         **dict.fromkeys(["home_team", "away_team", "posteam", "defteam", "td_team", "team", "recent_team"], teams),
+        "opponent_team": teams,
         **dict.fromkeys(["player_id", "passer_player_id", "rusher_player_id", "receiver_player_id"], people),
         **dict.fromkeys(["player_name", "full_name", "display_name", "team_name"], names),
         **dict.fromkeys(["touchdown", "first_down", "complete_pass"], [0, 1, None]),

@@ -20,8 +20,7 @@ def tables(request, tmp_path_factory):
     return MEDIUM_SAMPLE if request.param == "sample" else write_messy_tables(tmp_path_factory.mktemp("messy"), seed=2)
 
 
-@pytest.mark.parametrize("max_teams_in_task", [1000, 0], ids=["in tasks", "across tasks"])
-def test_ratings_solve_their_equations(spark, tables, max_teams_in_task):
+def test_ratings_solve_their_equations(spark, tables):
     games = pd.read_parquet(f"{tables}/games.parquet")
     games = games[games.status.str.lower() == "final"]
     result = ["game_id", "season", "home_team", "away_team", "home_score", "away_score"]
@@ -32,7 +31,7 @@ def test_ratings_solve_their_equations(spark, tables, max_teams_in_task):
             played.setdefault((season, home), []).append((away, home_score - away_score))
             played.setdefault((season, away), []).append((home, away_score - home_score))
 
-    rows = models.team_ratings(spark, tables, max_teams_in_task=max_teams_in_task).collect()
+    rows = models.team_ratings(spark, tables).collect()
     rating = {(row.season, row.team_code): row.rating for row in rows}
     assert rating.keys() == played.keys()
     for row in rows:

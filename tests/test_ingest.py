@@ -2,6 +2,7 @@
 
 import hashlib
 import json
+from contextlib import suppress
 from datetime import datetime
 from pathlib import Path
 
@@ -11,8 +12,9 @@ from chalkline.operators.publishing import ColumnTypeChanged
 from chalkline.plans import ingest
 from chalkline.plans.audit import Run, current_runs, log_finish, log_start, store_runs, update_run_registry
 from chalkline.plans.quality import PLAYER_WEEKS_GATE, TEAMS_GATE, LoadRejected
-from chalkline.reports.pages import operations_page
-from tests.tables import listed, ordered, write_files, write_table
+from chalkline.reports.pages import dashboard_page, operations_page
+from chalkline.reports.teams import roster_preview
+from tests.tables import listed, ordered, write_files, write_table, write_tables
 
 SCHEDULE = {
     "games/east.csv": (
@@ -52,8 +54,8 @@ def test_schedule_load_publishes_quarantines_and_then_refuses_repeated_ids(spark
     assert statistics(spark, warehouse, run_id) == [
         ("core.game", 2, None, None, "season >= 2011; ins=2 upd=0 del=0"),
         ("core.team_season", 3, None, None, "season >= 2011; ins=3 upd=0 del=0"),
-        ("stg.games", 4, None, None, None),
-        ("stg.teams", 3, None, None, None),
+        ("stg.games", 4, None, None, "loaded from raw snapshot"),
+        ("stg.teams", 3, None, None, "loaded from raw snapshot"),
     ]
     quarantine = spark.read.parquet(f"{warehouse}/audit/quarantine_record")
     assert listed(quarantine, "run_id", "local_path", "reason_code") == [(run_id, "games/east.csv", "type:home_score")]
@@ -72,6 +74,64 @@ def test_schedule_load_publishes_quarantines_and_then_refuses_repeated_ids(spark
     assert runs_in_order(spark, warehouse, "outcome", "error_code") == [("ok", None), ("fail", "DUPLICATE_KEYS")]
 
 
+def test_hidden_and_empty_schedule_files_are_loaded_and_logged(spark, tmp_path, warehouse):
+    files = {f"games/{name}.csv": f"game_id,season\n{name},2024\n" for name in ("east", "_west", ".north")}
+    files |= {"games/empty.csv": "", "teams/_all.csv": "team,season\nOAK,2024"}
+    landing = write_files(tmp_path / "landing", files)
+    ingest.ingest_schedule(spark, warehouse, landing, min_games=1, min_teams=1, games_url="https://feeds.example/g")
+
+    assert ordered(spark.read.parquet(f"{warehouse}/core/game"), "game_id") == [(".north",), ("_west",), ("east",)]
+    logged = spark.read.parquet(f"{warehouse}/audit/ingest_source_file")
+    assert ordered(logged.groupBy("dataset", "url").count()) == [
+        ("games", "https://feeds.example/g", 4),
+        ("teams", None, 1),
+    ]
+
+
+def test_a_parquet_file_that_spark_would_hide_fails_the_load(spark, tmp_path, warehouse):
+    for name in ("east", "_west"):
+        write_table(tmp_path / "weeks" / f"{name}.parquet", "player_stats", [week(name, 1)])
+    with pytest.raises(LoadRejected, match="1 files"):
+        ingest.ingest_player_weeks(spark, warehouse, f"{tmp_path}/weeks", min_rows=1)
+
+
+def test_a_reload_of_plays_takes_few_spark_jobs(spark, tmp_path, warehouse):
+    delivery = write_table(tmp_path / "plays.parquet", "pbp", [play(1, touchdown=1)])
+    for group in ("first load", "reload"):
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", group)
+        ingest.ingest_plays(spark, warehouse, delivery, 2024, min_rows=1)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < len(spark.sparkContext.statusTracker().getJobIdsForGroup("reload")) <= 17
+
+
+def test_the_dashboard_tells_the_stored_delivery_from_the_rejected_one(spark, tmp_path, warehouse):
+    for name, rows in [("good", [play(1), play(1, 2023)]), ("repeats", [play(1)] * 3), ("empty", [])]:
+        delivery = write_table(tmp_path / f"{name}.parquet", "pbp", rows)
+        with suppress(LoadRejected):
+            ingest.ingest_plays(spark, warehouse, delivery, 2024, 1, origin_url=f"https://feeds.example/{name}")
+
+    columns = ["label", "current_rows", "origin_url", "last_outcome", "staged_rows", "staging_note"]
+    assert listed(dashboard_page(spark, warehouse)["coverage"], *columns)[:2] == [
+        ("Games", None, None, None, None, None),
+        ("Play-by-play", 1, "https://feeds.example/good", "fail", 3, "loaded from raw snapshot (season=2024)"),
+    ]
+
+
+def test_league_feeds_quarantine_bad_rows_and_fail_one_by_one(spark, tmp_path, warehouse):
+    listing = week("a", 1, team="OAK")
+    rosters = [listing, listing, listing | {"team": ""}]
+    rosters += [week("b", 1, team="OAK", status=status) for status in ("ACT", "ACT", None)]
+    tables = write_tables(tmp_path, players=[{"player_id": ""}], rosters=rosters, team_week_stats=[listing])
+    deliveries = {feed: f"{tables}/{feed}.parquet" for feed in ingest.LEAGUE_FEEDS}
+
+    outcomes = ingest.ingest_league_feeds(spark, warehouse, deliveries)
+    assert outcomes == {"players": "fail", "rosters": "partial", "team_week_stats": "ok"}
+    assert not Path(warehouse, "core/players").exists()
+    assert listed(roster_preview(spark, warehouse), "team_code", "player_id") == [("OAK", "a")]
+    quarantine = spark.read.parquet(f"{warehouse}/audit/quarantine_rosters")
+    assert ordered(quarantine, "player_id", "reason_code") == [("a", "missing_key"), *[("b", "conflicting_rows")] * 3]
+
+
 def test_play_reload_counts_changes_and_spares_other_seasons(spark, tmp_path, warehouse):
     plays = [play(1, 2023, safety=1), play(1, touchdown=1), play(2), play(3, field_goal_result="made")]
     first = write_table(tmp_path / "first.parquet", "pbp", plays)
@@ -93,7 +153,7 @@ def test_play_reload_counts_changes_and_spares_other_seasons(spark, tmp_path, wa
     assert statistics(spark, warehouse, run_id) == [
         ("core.pbp", 4, 3, 1, "season=2024; ins=2 upd=1 del=1"),
         ("core.scoring_event", 1, 2, -1, "season=2024; ins=0 upd=1 del=1"),
-        ("stg.pbp", 4, None, None, None),
+        ("stg.pbp", 4, None, None, "loaded from raw snapshot (season=2024)"),
     ]
     params, counts = map(json.loads, runs_in_order(spark, warehouse, "params_json", "counts_json")[-1])
     assert params == {"delivery": later, "season": 2024}
@@ -180,6 +240,20 @@ def test_backfill_isolates_a_bad_season_and_resumes_where_it_stopped(spark, tmp_
     assert ordered(spark.read.parquet(f"{warehouse}/core/scoring_event"), "season") == [(2011,), (2013,)]
 
 
+@pytest.mark.parametrize("damaged", [slice(4, 60), slice(-60, None)], ids=["page", "footer"])
+def test_a_damaged_season_fails_alone(spark, tmp_path, warehouse, damaged):
+    for season in (2011, 2012, 2013):
+        write_table(tmp_path / f"plays/season={season}/part.parquet", "pbp", [play(1, season)], without=["season"])
+    # The damage is made up for the test.
+    file = tmp_path / "plays/season=2012/part.parquet"
+    content = bytearray(file.read_bytes())
+    content[damaged] = b"\xff" * len(content[damaged])
+    file.write_bytes(content)
+
+    assert ingest.backfill_plays(spark, warehouse, f"{tmp_path}/plays") == {2011: "ok", 2012: "fail", 2013: "ok"}
+    assert ordered(spark.read.parquet(f"{warehouse}/core/pbp"), "season") == [(2011,), (2013,)]
+
+
 def test_weekly_refresh_goes_on_after_a_failed_load(spark, tmp_path, warehouse):
     landing = write_files(tmp_path / "landing", SCHEDULE)
     weeks = write_table(tmp_path / "w.parquet", "player_stats", [week("a", 1, recent_team="OAK", passing_yards=210)])

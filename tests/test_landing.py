@@ -5,7 +5,9 @@ import hashlib
 import io
 import os
 from datetime import date, datetime
+from unittest.mock import Mock
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -115,6 +117,7 @@ def test_redaction_blanks_values_and_nothing_else(spark):
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_csv_text_survives_a_round_trip(spark, tmp_path, warehouse, line_end):
     names = ["plain", "a, b", 'The "Bowl"', '"', "two\nlines", " padded ", "#1", "back\\", "Łódź", "NULL", "null", None]
+    names.append("two\r\nlines")
     text = io.StringIO()
     csv.writer(text, lineterminator=line_end).writerows([("name", "id"), *((name, 7) for name in names)])
     folder = write_files(tmp_path / "landing", {"parks/a b+ü.csv": text.getvalue(), "parks/empty.csv": ""})
@@ -155,3 +158,29 @@ def test_files_with_different_headers_are_not_read_by_position(spark, tmp_path):
     folder = write_files(tmp_path, {"x/a.csv": "home,away\n1,2\n", "x/b.csv": "away,home\n2,1\n"})
     with pytest.raises((PySparkException, Py4JJavaError)):
         landing.read_csv_records(spark, folder, "x", {"home": "int", "away": "int"}).collect()
+
+
+def test_hidden_files_and_mixed_line_ends_lose_no_record(spark, tmp_path, warehouse):
+    # The damaged records are made up for the test.
+    files = {
+        "x/_a.csv": "id,name\n1,a\r\n\r\n2,b\r\n",
+        "x/.b.csv": '\ufeffid,name\r\n3,c\n4,stray\rreturn\n5,""\n"6,unclosed\n',
+        "x/deeper/c.csv": "id,name\n7,elsewhere\n",
+    }
+    staged = landing.stage_csv(spark, warehouse, write_files(tmp_path / "landing", files), "x", {"id": "int"})
+    assert ordered(staged) == [("x/.b.csv", 3, "c"), ("x/.b.csv", 5, None), ("x/_a.csv", 1, "a"), ("x/_a.csv", 2, "b")]
+    quarantine = spark.read.parquet(f"{warehouse}/audit/quarantine_record")
+    assert ordered(quarantine, "record") == [('"6,unclosed',), ("4,stray\rreturn",)]
+
+
+def test_a_large_flat_folder_is_listed_in_bounded_batches(spark, tmp_path, monkeypatch):
+    folder = write_files(tmp_path, {str(number): "" for number in range(250)})
+    monkeypatch.setattr(landing, "BATCH_ROWS", 100)
+    assert landing.list_files(spark, folder).count() == 250
+
+    # What a task would run is caught, and run here.
+    map_in_arrow = Mock()
+    monkeypatch.setattr(type(spark.range(0)), "mapInArrow", map_in_arrow)
+    landing.list_files(spark, folder, recursive=False)
+    list_folders = map_in_arrow.call_args.args[0]
+    assert [len(batch) for batch in list_folders([pa.record_batch({"local_path": [""]})])] == [100, 100, 50]

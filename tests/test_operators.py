@@ -12,9 +12,10 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from chalkline.operators.changes import count_changes, list_changes
-from chalkline.operators.ordered import HOT_GROUP_SETTING, has_hot_group, with_preceding
-from chalkline.operators.publishing import ColumnTypeChanged, replace_seasons, upsert
-from chalkline.scratch import scratch_folder
+from chalkline.operators.components import connected_components
+from chalkline.operators.ordered import number_rows, with_preceding
+from chalkline.operators.publishing import ColumnTypeChanged, replace_seasons, replace_table, upsert
+from chalkline.scratch import scratch_folder, working_folder
 from tests.tables import ordered
 
 TEXTS = st.sampled_from(["x", "", "<NULL>", None])
@@ -76,9 +77,9 @@ def test_a_million_copies_are_never_paired(spark):
     assert list_changes(incoming, copies, ["id"], ["flag"]).count() == 1_000_000
 
 
-@pytest.mark.parametrize("split", [False, True])
-def test_preceding_summaries_equal_a_loop(spark, split):
-    # One group fills several slices, and has a stretch without any value that is longer than a slice.
+@pytest.mark.parametrize("stretch_steps", [1000, 25])
+def test_preceding_summaries_equal_a_loop(spark, stretch_steps):
+    # One group fills several stretches, some of them without any value.
     rows = [("hot", step, None if 20 < step < 150 else step * 37 % 23) for step in range(200)]
     rows += [(key, step, step % 3 or None) for key in (None, "z") for step in range(60)]
     expected = {}
@@ -91,7 +92,7 @@ def test_preceding_summaries_equal_a_loop(spark, split):
         spark.createDataFrame(rows, "key string, step int, value int"),
         ["key"],
         ["step"],
-        split=split,
+        stretch=F.floor(F.col("step") / stretch_steps),
         last={"latest": value},
         total={"running": value},
         minimum={"lowest": value},
@@ -101,20 +102,25 @@ def test_preceding_summaries_equal_a_loop(spark, split):
 
 def test_identical_rows_are_numbered_across_tasks(spark):
     copies = spark.range(80_000, numPartitions=16).select((F.col("id") < 0).alias("key"), (F.col("id") < 0).alias("at"))
-    numbered = with_preceding(copies, ["key"], ["at"], split=True, total={"earlier": F.lit(1)})
-    assert numbered.agg(F.count_distinct("earlier"), F.max("earlier")).first() == (80_000, 79_999)
+    numbered = number_rows(copies, ["key"], ["at"], stretch=F.col("at"))
+    assert numbered.agg(F.count_distinct("seq"), F.max("seq")).first() == (80_000, 80_000)
     assert numbered.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] <= 20_000
 
 
-def test_a_group_is_hot_above_a_fair_share_or_above_the_setting(spark, settings):
-    rows = spark.range(400_000)
-    assert not has_hot_group(rows.withColumn("key", F.col("id") % 10), "key")
-    assert has_hot_group(rows.withColumn("key", F.when(F.col("id") % 3 > 0, F.col("id"))), "key")
+def test_a_hot_game_is_scanned_across_tasks(spark, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    plays = spark.range(800_000).select((F.col("id") < 0).alias("game_id"), F.col("id").alias("play_id"))
+    numbered = with_preceding(plays, ["game_id"], ["play_id"], total={"earlier": F.lit(1)})
+    per_task = numbered.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("earlier") == F.col("play_id")))
+    right = [rows for _, rows in per_task.collect()]
+    assert sum(right) == 800_000 and max(right) <= 200_000
 
-    few = spark.createDataFrame([(None,), (None,), ("a",)], "key string")
-    assert not has_hot_group(few, "key")
-    settings({HOT_GROUP_SETTING: "1"})
-    assert has_hot_group(few, "key")
+
+def test_components_of_a_shuffled_chain_a_star_and_loose_ends(spark):
+    chain = [node * 37 % 101 for node in range(101)]
+    links = [*zip(chain, chain[1:]), *((500, leaf) for leaf in range(200, 300)), (7, 7), (900, 900), (901, None)]
+    components = connected_components(spark.createDataFrame(links + links[:5], "a int, b int"))
+    assert ordered(components.groupBy("component").count()) == [(0, 101), (200, 101)]
 
 
 def test_replacing_seasons_adds_columns_clears_and_spares_the_rest(spark, warehouse):
@@ -148,6 +154,29 @@ def test_a_write_that_fails_leaves_the_season_as_it_was(spark, warehouse):
     assert ordered(spark.read.parquet(warehouse)) == ordered(rows)
 
 
+@pytest.mark.parametrize("by_season", [False, True])
+def test_a_replacement_that_fails_while_writing_leaves_the_table_as_it_was(spark, warehouse, by_season):
+    table, rows = f"{warehouse}/core/game", spark.range(10).withColumn("season", F.lit(2024))
+    assert replace_table(rows, table, by_season) == 10
+    breaking = rows.withColumn("id", F.when(F.col("id") < 9, -F.col("id")).otherwise(F.raise_error("lost")))
+    with pytest.raises(PySparkException):
+        replace_table(breaking, table, by_season)
+    assert ordered(spark.read.parquet(table)) == ordered(rows)
+
+    assert replace_table(rows.where(F.col("id") < 0), table, by_season) == 0
+    assert spark.read.parquet(table).isEmpty()
+    (retired,) = Path(warehouse).glob("core/_versions/game/*[0-9]")
+    assert spark.read.parquet(str(retired)).count() == 10
+
+
+def test_upsert_keeps_a_column_that_only_some_files_have(spark, warehouse):
+    for number, column in enumerate("abc"):
+        row = spark.createDataFrame([(number, 1, 2024)], f"id int, {column} int, season int")
+        row.write.partitionBy("season").mode("append").parquet(warehouse)
+    upsert(spark.createDataFrame([(3, 2024)], "id int, season int"), warehouse, ["id"], "season")
+    assert spark.read.parquet(warehouse).agg(*map(F.count, ["id", *"abc"])).first() == (4, 1, 1, 1)
+
+
 def test_upsert_matches_null_keys_and_can_be_repeated(spark, warehouse):
     schema = "id string, value int, season int"
     stored = [("a", 1, 2024), ("a", 2, 2024), ("b", 3, 2024), (None, 4, None), ("c", 5, None), ("a", 6, 2023)]
@@ -164,3 +193,12 @@ def test_working_space_lies_in_the_shared_folder_and_is_never_local_on_a_cluster
     on_cluster.sparkContext = Mock(master="yarn", **{"getCheckpointDir.return_value": None})
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(on_cluster, "step")
+
+
+def test_a_working_folder_goes_with_its_job_and_takes_nothing_else(spark):
+    other = scratch_folder(spark, "step")
+    spark.range(3).write.parquet(other)
+    with pytest.raises(ZeroDivisionError), working_folder(spark, "step") as folder:
+        spark.range(3).write.parquet(f"{folder}/table")
+        raise ZeroDivisionError
+    assert not Path(folder.removeprefix("file:")).exists() and spark.read.parquet(other).count() == 3

@@ -8,6 +8,7 @@ import pytest
 
 from chalkline.plans import maintenance, quality, second_sources
 from chalkline.plans.audit import current_runs
+from chalkline.reports.pages import game_page
 from chalkline.reports.plays import plays_per_season
 from tests.tables import SMALL_SAMPLE, listed, ordered, write_files, write_table, write_tables
 
@@ -69,7 +70,8 @@ def test_conflicting_scores_are_quarantined_with_the_checks_they_failed(spark, t
 def test_a_repeated_merge_quarantines_each_row_once(spark, tmp_path, warehouse):
     later = [week("a", carries=2), week("a", carries=3), week("b"), week("b"), week(None), week(None)]
     tables = write_tables(tmp_path, player_stats=[week("a", carries=1)], player_stats_reload=later)
-    maintenance.upsert_player_weeks(spark, tables, warehouse)
+    for table, snapshot_id in [("player_stats", 1), ("player_stats_reload", 2), ("player_stats_reload", 2)]:
+        maintenance.upsert_player_weeks(spark, warehouse, f"{tables}/{table}.parquet", snapshot_id)
 
     stored = spark.read.parquet(f"{warehouse}/core/player_week_stats")
     assert ordered(stored, "player_id", "carries") == [("a", 1), ("b", None)]
@@ -82,15 +84,63 @@ def test_a_refresh_rewrites_only_the_seasons_that_changed(spark, tmp_path, wareh
     first = [week("a", 2022), week("a", 2023), week("a"), week("b", rushing_yards=5)]
     later = [week("a", 2023), week("a"), week("b", rushing_yards=9)]
     tables = write_tables(tmp_path, player_stats=first, player_stats_reload=later)
-    maintenance.refresh_player_seasons(spark, tables, warehouse)
+    maintenance.refresh_player_seasons(spark, warehouse, f"{tables}/player_stats.parquet", 1)
+    maintenance.refresh_player_seasons(spark, warehouse, f"{tables}/player_stats_reload.parquet", 2)
     files = set(Path(warehouse).rglob("*.parquet"))
 
-    again = maintenance.refresh_season_totals(spark.read.parquet(f"{tables}/player_stats_reload.parquet"), warehouse, 3)
+    again = maintenance.refresh_player_seasons(spark, warehouse, f"{tables}/player_stats_reload.parquet", 3)
     origins = ordered(again, "player_id", "season", "source_snapshot_id")
     assert origins == [("a", 2023, 1), ("a", 2024, 1), ("b", 2024, 2)]
     assert set(Path(warehouse).rglob("*.parquet")) == files
 
 
+def test_the_history_can_be_read_as_of_any_snapshot(spark, tmp_path, warehouse):
+    first = [week("kept"), week("kept"), week("changed", carries=1), week("gone"), week("disputed"), week(None)]
+    second = [week("kept"), week("changed"), week("disputed", carries=1), week("disputed", carries=2)]
+    for snapshot_id, rows in [(1, first), (2, second), (2, second), (3, [])]:
+        delivery = write_table(tmp_path / f"{snapshot_id}.parquet", "player_stats", rows)
+        history = maintenance.version_player_weeks(spark, warehouse, delivery, snapshot_id)
+
+    assert ordered(history, "player_id", "valid_from", "valid_to", "carries") == [
+        ("changed", 1, 2, 1),
+        ("changed", 2, 3, None),
+        ("disputed", 1, 3, None),
+        ("gone", 1, 2, None),
+        ("kept", 1, 3, None),
+    ]
+    then = maintenance.player_week_history(spark, warehouse, as_of=2)
+    assert ordered(then, "player_id", "valid_from") == [("changed", 2), ("disputed", 1), ("kept", 1)]
+    quarantine = spark.read.parquet(f"{warehouse}/audit/quarantine_player_week_version")
+    reasons = [(1, "missing_key"), (2, "conflicting_rows"), (2, "conflicting_rows")]
+    assert ordered(quarantine, "source_snapshot_id", "reason_code") == reasons
+    with pytest.raises(ValueError, match="older"):
+        maintenance.version_player_weeks(spark, warehouse, delivery, 2)
+
+
+def test_weekly_rows_are_tied_to_person_game_and_listed_position(spark, tmp_path, warehouse):
+    sides = {"recent_team": "ELM", "opponent_team": "OAK", "week": 3}
+    weeks = [week(name, **sides) for name in ("a", "a", "b", "c", "x")] + [week("a", **sides | {"week": 4})]
+    listings = [(1, "K"), (2, "WR"), (2, "TE"), (3, ""), (4, "QB")]
+    tables = write_tables(
+        tmp_path,
+        player_stats=weeks,
+        players=[player("a"), player("b", "7"), player("c", "7")],
+        games=[game(name, season_type="reg", week=at) for name, at in [("g", 3), ("g", 3), ("h", 4), ("i", 4)]],
+        rosters=[week("a", team="ELM", week=at, position=position) for at, position in listings],
+    )
+    facts = second_sources.player_game_facts(spark, tables, warehouse)
+    assert ordered(facts, "player_id", "entity_id", "game_id", "roster_position", "verdict") == [
+        ("a", "a", None, "QB", "unknown_game"),
+        ("a", "a", "g", "TE", "mapped"),
+        ("b", "b", "g", None, "conflict"),
+        ("c", "b", "g", None, "conflict"),
+        ("x", None, "g", None, "unknown_player"),
+    ]
+    stored = spark.read.parquet(f"{warehouse}/core/player_game")
+    assert listed(stored, "entity_id", "source_snapshot") == [("a", f"{tables}/player_stats.parquet")]
+    assert spark.read.parquet(f"{warehouse}/audit/quarantine_player_game").count() == 4
+
+
 def test_category_tables_are_typed_and_narrow(spark, tmp_path, warehouse):
     tables = write_tables(tmp_path, player_stats=[week("a", carries=3, rushing_tds=0, attempts=0)])
     view = maintenance.player_category_stats(spark, tables, warehouse)
@@ -103,9 +153,8 @@ def test_category_tables_are_typed_and_narrow(spark, tmp_path, warehouse):
 def test_reports_run_on_an_export_of_the_warehouse(spark, tmp_path, warehouse):
     plays = [{"game_id": "g", "play_id": 1, "season": season} for season in (2015, 2023)]
     delivered = write_tables(tmp_path / "delivered", pbp=plays)
-    with pytest.raises(ValueError, match="name the seasons"):
-        maintenance.publish_season(spark, delivered, warehouse)
-    maintenance.publish_season(spark, delivered, warehouse, seasons=[2024])
+    for season in (2015, 2023):
+        maintenance.publish_season(spark, warehouse, f"{delivered}/pbp.parquet", season)
     assert maintenance.export_tables(spark, warehouse, f"{tmp_path}/export", season_min=2020) == ["pbp", "ingest_runs"]
     assert listed(plays_per_season(spark, f"{tmp_path}/export")) == [(2023, 1)]
 
@@ -117,6 +166,8 @@ def test_results_are_reconciled_with_whole_files_only(spark, tmp_path, warehouse
         "scoreboard/year=2024/whole.json": json.dumps({"events": events}, indent=2),
         "scoreboard/year=2024/cut.json": json.dumps({"events": [event(5), event(6)]})[:-9],
         "scoreboard/trailing.json": json.dumps({"events": [event(5)]}) + "}",
+        "scoreboard/_cut.json": "{",
+        "scoreboard/.empty.json": "",
     }
     tables = write_tables(tmp_path / "tables", games=[game(f"g{day}", day) for day in range(1, 6)])
     checked = second_sources.result_reconciliation(spark, tables, write_files(tmp_path / "landing", files), warehouse)
@@ -131,7 +182,8 @@ def test_results_are_reconciled_with_whole_files_only(spark, tmp_path, warehouse
     conflicts = ordered(spark.read.parquet(f"{warehouse}/audit/quarantine_game_result"), "game_id", "reason_code")
     assert conflicts == [("g2", "different_score"), ("g3", "contradictory_reports")]
     unreadable = spark.read.parquet(f"{warehouse}/audit/quarantine_scoreboard_file").collect()
-    assert sorted(Path(row.source_file).name for row in unreadable) == ["cut.json", "trailing.json"]
+    names = sorted(Path(row.source_file).name for row in unreadable)
+    assert names == [".empty.json", "_cut.json", "cut.json", "trailing.json"]
 
 
 def test_weather_window_includes_both_ends_and_breaks_ties_early(spark, tmp_path):
@@ -161,31 +213,47 @@ def test_identities_follow_long_chains_and_crowded_ids(spark, tmp_path, warehous
     assert ordered(id_map.groupBy("source", "entity_id").count()) == [("scouts", "s0000", 1), ("wire", "c000", 201)]
 
 
-def test_injury_reports_are_mapped_to_players_and_games(spark, tmp_path, warehouse):
-    def report(external_id, day, status="Out", hour=12):
-        athlete = {"source": "wire", "external_id": external_id}
-        fixture = {"team": "ELM", "opponent": "OAK", "game_date": f"2024-09-{day:02}"}
-        return json.dumps({"athlete": athlete, **fixture, "status": status, "reported_at": f"2024-08-30T{hour}:00:00"})
-
-    write_table(f"{warehouse}/core/players/part.parquet", "players", [player("b", "7"), player("a", "7")])
-    write_table(f"{warehouse}/core/game/part.parquet", "games", [game("known", 8), game("x", 9), game("y", 9)])
-    states = [event(1, 3, status="live"), event(1, 17), event(8)]
-    preseason = [json.dumps(state | {"season": 2024, "week": 1}) for state in states] + [json.dumps(event(2))]
-    # The injuries, like the line that is cut off, are made up for the test.
-    reports = [report("7", 8), report("7", 8, "Doubtful", hour=10), report("7", 1, "Questionable")]
-    reports += [report("8", 8), report("7", 20), report("7", 9), report("7", 8)[:30]]
-    files = {"preseason/a.jsonl": "\n".join(preseason), "injuries/a.jsonl": "\n".join(reports)}
-    second_sources.ingest_injuries(spark, warehouse, write_files(tmp_path / "landing", files))
-
-    added = spark.read.parquet(f"{warehouse}/core/preseason_game")
-    assert listed(added, "game_id", "home_score") == [("2024_PRE1_ELM_OAK", 17)]
-    injuries = ordered(spark.read.parquet(f"{warehouse}/core/injury"), "player_id", "game_id", "status")
-    assert injuries == [("a", "2024_PRE1_ELM_OAK", "questionable"), ("a", "known", "out")]
+def test_injury_reports_are_mapped_to_persons_and_games(spark, tmp_path, warehouse):
+    def report(external_id, day, status="Out", on=1):
+        fixture = {"team": " elm", "opponent": "OAK", "game_date": day and date(2024, 9, day)}
+        athlete = {"source": "WIRE", "external_id": external_id}
+        return {**athlete, **fixture, "status": status, "reported_at": datetime(2024, 9, on)}
+
+    def listing(number, day, **values):
+        return game("", week=number, game_date=date(2024, 9, day)) | values
+
+    chained = [player("c", "9"), player("b", "7", "9"), player("a", "7")]
+    write_table(f"{warehouse}/core/players/part.parquet", "players", chained)
+    scheduled = [game("known", 2, season_type="PRE", week=1), game("x", 25), game("y", 25)]
+    write_table(f"{warehouse}/core/game/part.parquet", "games", scheduled)
+
+    swapped = {"home_team": "elm", "away_team": "OAK ", "home_score": 0, "away_score": 6}
+    events = [listing(1, 3), listing(2, 8), listing(2, 9, **swapped), listing(None, 8)]
+    events += [listing(3, 15), listing(3, 15, home_score=9)]
+    # The injuries are made up for the test.
+    reports = [report("7", 8, "doubtful", on=5), report("9", 9, on=5), report("7", 8, "active"), report("9", 2)]
+    reports += [report("07", 8), report("7", 20), report("7", 25), report("7", None), report("7", 8, "day-to-day")]
+    tables = write_tables(
+        tmp_path,
+        preseason_events=[row | {"event_id": number} for number, row in enumerate(events)],
+        injury_reports=[row | {"report_id": number} for number, row in enumerate([*reports, report("7", 8, on=9)])],
+    )
+    deliveries = [f"{tables}/{name}.parquet" for name in ("injury_reports", "preseason_events")]
+    second_sources.ingest_injuries(spark, warehouse, *deliveries)
+
+    shown = ordered(game_page(spark, warehouse)["game"], "game_id", "home_score")
+    assert shown[:3] == [("2024_PRE2_ELM_OAK", 6), ("2024_PRE3_ELM_OAK", None), ("known", 6)]
+    injuries = ordered(spark.read.parquet(f"{warehouse}/core/injury"), "player_id", "game_id", "status", "reports")
+    assert injuries == [("a", "2024_PRE2_ELM_OAK", "out", 3), ("a", "known", "out", 1)]
     assert ordered(spark.read.parquet(f"{warehouse}/audit/quarantine_injury_feed"), "dataset", "reason_code") == [
-        ("injuries", "ambiguous_game"),
-        ("injuries", "incomplete"),
-        ("injuries", "unknown_game"),
-        ("injuries", "unknown_player"),
-        ("preseason", "incomplete"),
+        ("injury_reports", "after_game"),
+        ("injury_reports", "ambiguous_game"),
+        ("injury_reports", "incomplete"),
+        ("injury_reports", "unknown_game"),
+        ("injury_reports", "unknown_player"),
+        ("injury_reports", "unknown_status"),
+        ("preseason_events", "contradictory_score"),
+        ("preseason_events", "contradictory_score"),
+        ("preseason_events", "incomplete"),
     ]
     assert listed(current_runs(spark, warehouse), "outcome") == [("partial",)]

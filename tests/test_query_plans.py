@@ -26,13 +26,9 @@ def nothing_is_small(settings):
     [
         (plays.scoring_events, 0),
         (changes.row_fingerprint, 0),
-        (plays.lead_changes, 1),
-        (plays.scoreboard_changes, 1),
-        (plays.win_probability_curve, 1),
-        (plays.drive_summary, 1),
-        (plays.player_game_advanced, 1),
+        (plays.drive_summary, 2),
+        (plays.player_game_advanced, 2),
         (players.player_careers, 1),
-        (operations.run_recovery_times, 1),
         (teams.team_leaders, 2),
     ],
 )
@@ -41,6 +37,27 @@ def test_one_scan_and_few_shuffles(spark, capsys, job, shuffles):
     assert (plan.count("FileScan"), plan.count("Exchange")) == (1, shuffles)
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        plays.lead_changes,
+        plays.scoreboard_changes,
+        plays.scoring_sequence,
+        plays.win_probability_curve,
+        documents.game_documents,
+    ],
+)
+def test_ordered_scans_and_their_carries_share_one_read_of_the_plays(spark, capsys, settings, job):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    assert plan_of(job(spark, SMALL_SAMPLE), capsys).count("pbp.parquet") == 1
+
+
+def test_detail_pages_scan_little_and_filter_every_scan(spark, capsys):
+    scans = re.findall("FileScan.*", plan_of(pages.team_detail(spark, SMALL_SAMPLE, "guest"), capsys))
+    assert len(scans) == 5 and all(re.search(r"PushedFilters.*EqualTo\(\w*team,GUEST\)", scan) for scan in scans)
+    assert plan_of(pages.player_detail(spark, SMALL_SAMPLE), capsys).count("player_stats.parquet") == 1
+
+
 @pytest.mark.parametrize(
     "job",
     [

@@ -5,22 +5,17 @@ from pathlib import Path
 
 import pytest
 
-import chalkline
 from chalkline.__main__ import JOB_MODULES
 from tests.tables import MEDIUM_SAMPLE, assert_matches_sql, write_messy_tables, write_tables
 
-STATEMENTS = {path.stem: path for path in sorted(Path(chalkline.__file__).parent.glob("*/sql/*.sql"))}
+PACKAGES = sorted({Path(module.__file__).parent for module in JOB_MODULES})
+STATEMENTS = {path.stem: path for package in PACKAGES for path in sorted(package.glob("sql/*.sql"))}
 JOBS = {
     name: job
     for module in JOB_MODULES
     for name, job in vars(module).items()
     if name in STATEMENTS and getattr(job, "__module__", None) == module.__name__
 }
-SPLITTING_JOBS = """
-    drive_summary filter_facets game_documents lead_changes passer_game_log player_game_advanced
-    player_stat_crosscheck player_team_history player_weekly_log quality_check_report run_recovery_times
-    score_reconciliation scoreboard_changes scoring_sequence team_game_stats team_weekly_log win_probability_curve
-""".split()
 
 
 @pytest.fixture(scope="module")
@@ -41,8 +36,3 @@ def test_job_matches_its_sql_on_sample_messy_and_empty_tables(spark, messy, empt
     # Inputs this small leave most cores idle, so the three run side by side.
     with ThreadPoolExecutor() as pool:
         list(pool.map(compare, [MEDIUM_SAMPLE, messy, empty]))
-
-
-@pytest.mark.parametrize("name", SPLITTING_JOBS)
-def test_splitting_hot_groups_changes_no_result(spark, messy, every_group_is_hot, name):
-    assert_matches_sql(JOBS[name](spark, messy), STATEMENTS[name].read_text("utf-8"), messy)

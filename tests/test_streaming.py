@@ -61,6 +61,17 @@ def test_late_plays_count_but_never_turn_the_scoreboard_back(spark, tmp_path):
     assert ordered(scoreboard) == [("g", 4, noon, 8, 7, 3), ("quiet", 1, None, None, None, None)]
 
 
+def test_a_batch_of_this_weeks_games_rewrites_no_earlier_week(spark, tmp_path, warehouse):
+    def deliver(week):
+        rows = [play(1, 7, game_id=f"2024_{week:02}_T{number}_GUEST") for number in range(40)]
+        write_table(f"{tmp_path}/arrivals/{week}.parquet", "pbp", rows)
+        live.stream_scoreboard(spark, f"{tmp_path}/arrivals", warehouse).awaitTermination()
+        return set(Path(warehouse, "core").rglob("*.parquet"))
+
+    assert deliver(week=1) < deliver(week=2)
+    assert spark.read.parquet(f"{warehouse}/core/live_scoreboard").count() == 80
+
+
 def test_run_health_counts_late_runs_in_all_their_windows(spark, tmp_path):
     def run(day, outcome, hour=0):
         return {"component": "load", "started_at": datetime(2024, 3, day, hour), "outcome": outcome, "retry_count": 1}
