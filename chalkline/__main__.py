@@ -11,7 +11,7 @@ import argparse
 import inspect
 import json
 from collections.abc import Mapping, Sequence
-from types import NoneType
+from types import ModuleType, NoneType
 from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,11 +62,11 @@ def describe_option(parameter: inspect.Parameter) -> dict | None:
     return {**option, "type": OPTION_TYPES[kind], "default": parameter.default, "help": "default: %(default)s"}
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType]) -> argparse.ArgumentParser:
     """One command for every public function that takes a session and otherwise needs only plain values."""
     parser = argparse.ArgumentParser("chalkline", description=__doc__, formatter_class=argparse.RawTextHelpFormatter)
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for module in JOB_MODULES:
+    for module in modules:
         for name, job in inspect.getmembers(module, inspect.isfunction):
             parameters = list(inspect.signature(job).parameters.values())
             if name.startswith("_") or job.__module__ != module.__name__ or not parameters:
@@ -87,8 +87,8 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    arguments = vars(build_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES) -> None:
+    arguments = vars(build_parser(modules).parse_args(argv))
     job, output, file_format = arguments.pop("job"), arguments.pop("output"), arguments.pop("format")
     spark = SparkSession.getActiveSession()
     if spark is None:

@@ -79,7 +79,7 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Colu
     their ranges of numbers, and the copies are made again across tasks.
     """
     counted = rows.withColumn("_origin", F.spark_partition_id()).groupBy(*rows.columns, "_origin").count()
-    ranged = with_preceding(counted, keys, order, stretch=stretch, total={"earlier": F.col("count")})
+    ranged = with_preceding(counted, keys, [*order, "_origin"], stretch=stretch, total={"earlier": F.col("count")})
     numbers = F.sequence(F.col("earlier") + 1, F.col("earlier") + F.col("count"))
     tasks = rows.sparkSession.sparkContext.defaultParallelism
     return ranged.repartition(tasks).select(*rows.columns, F.explode(numbers).alias("seq"))

@@ -8,7 +8,7 @@ WITH o AS (
            list_sort(list(DISTINCT to_json(s)::VARCHAR)) AS delivered
     FROM player_stats_reload s GROUP BY ALL
 )
-SELECT row_key.*, existing_rows, incoming_rows,
+SELECT unnest(row_key), existing_rows, incoming_rows,
        [name FOR name IN json_keys(delivered[1])
         IF list_sort([json_extract_string(content, name) FOR content IN stored])
            IS DISTINCT FROM list_sort([json_extract_string(content, name) FOR content IN delivered])

@@ -1,6 +1,7 @@
 """Working space that every executor can reach and that outlives any one of them."""
 
 import tempfile
+import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
 from uuid import uuid4
@@ -8,6 +9,7 @@ from uuid import uuid4
 from pyspark.sql import SparkSession
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SETTINGS_LOCK = threading.Lock()
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
@@ -43,10 +45,14 @@ def working_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
     path = spark._jvm.org.apache.hadoop.fs.Path(folder)
     store = path.getFileSystem(spark._jsc.hadoopConfiguration())
     store.mkdirs(path)
-    cleanup_before = spark.conf.get(SHUFFLE_CLEANUP)
-    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    # Of jobs that overlap, only the one that turned the setting on turns it off again.
+    with _SETTINGS_LOCK:
+        was_on = spark.conf.get(SHUFFLE_CLEANUP) == "true"
+        spark.conf.set(SHUFFLE_CLEANUP, "true")
     try:
         yield folder
     finally:
-        spark.conf.set(SHUFFLE_CLEANUP, cleanup_before)
+        with _SETTINGS_LOCK:
+            if not was_on:
+                spark.conf.set(SHUFFLE_CLEANUP, "false")
         store.delete(path, True)
