@@ -8,6 +8,7 @@ Spark. Every page is handled on its own, without a shuffle.
 
 import re
 from collections import Counter
+from collections.abc import Callable
 from html import unescape
 from typing import NamedTuple
 
@@ -43,15 +44,19 @@ ENDED_BY_NEXT_OF_KIND = {"li", "dt", "dd", "td", "th"}
 # What is never part of an article: by element, and by a word in the class, id or role.
 FURNITURE_TAGS = set("nav aside footer form dialog menu button select template svg canvas audio video".split())
 FURNITURE_WORDS = set(
-    "ad ads advert adverts advertisement advertising adsbygoogle sponsor sponsored promo banner nav navbar"
-    " navigation menu breadcrumb breadcrumbs pagination sidebar complementary widget related share social"
-    " footer contentinfo copyright cookie cookies consent notice alert popup modal dialog newsletter subscribe"
-    " comment comments replies".split()
+    """
+    ad ads adv advert adverts advertisement advertising adsbygoogle sponsor sponsored promo banner
+    nav navbar navigation menu topbar toolbar breadcrumb breadcrumbs pagination
+    aside sidebar complementary widget related recommended share social
+    footer contentinfo copyright disclaimer
+    cookie cookies consent gdpr notice alert popup modal overlay dialog newsletter subscribe signup
+    comment comments replies respond discussion
+    """.split()
 )
 HEADER_WORDS = {"header", "masthead"}
 
-# A word after one of these says what lies beside the content, as in "has-sidebar".
-NAME_WORD = re.compile(r"(?:has|with|no|and|tag|category)[-_][a-z]+|([a-z]+)")
+# The words of a name, without those that only say what lies beside the content, as in "has-sidebar".
+NAME_WORD = re.compile(r"(?:has|with|no|and|tag|category)[-_][a-z]+|comments[-_](?:open|closed)|([a-z]+)")
 
 
 class OpenElement(NamedTuple):
@@ -174,7 +179,7 @@ def extract_main_text(pages: DataFrame, window: int = 3, surge_share: float = 0.
 
     def main_text(lines: Column) -> Column:
         def between_dives(sums: Column) -> Column:
-            def positions(test) -> Column:
+            def positions(test: Callable[[Column, Column], Column]) -> Column:
                 return F.transform(sums, lambda total, at: F.when(test(total, at), at))
 
             def keep(surges: Column) -> Column:

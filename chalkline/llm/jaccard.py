@@ -195,11 +195,12 @@ def _find_blocks(
         .drop("holders")
     )
     shared_keys.write.parquet(f"{folder}/shared_keys")
+    bounds = linkable.groupBy("doc_id").agg(F.min("needs").alias("needs"), F.max("n_shingles").alias("size"))
     members = (
         published.join(spark.read.schema(shared_keys.schema).parquet(f"{folder}/shared_keys"), "key")
         .groupBy("doc_id")
         .agg(F.count("*").alias("shared"), F.collect_set("block").alias("blocks"))
-        .join(linkable.groupBy("doc_id").agg(F.min("needs").alias("needs"), F.max("n_shingles").alias("size")), "doc_id")
+        .join(bounds, "doc_id")
         .where(F.col("shared") >= F.col("needs"))
         .select(F.explode("blocks").alias("block"), "doc_id", (F.col("size") + ROW_ENTRIES).alias("entries"))
     )

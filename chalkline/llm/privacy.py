@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chalkline.llm.expressions import bind
+from chalkline.llm.expressions import bind, constant_array
 
 # Scores run from 0 to 100. Context is read this far to each side, or up to the next proposal of that kind.
 CONTEXT_CHARS = 40
@@ -158,7 +158,7 @@ def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Col
         )
         return F.when(reach < F.size(scan), widened).otherwise(scan)
 
-    return F.aggregate(F.lit([1 << bit for bit in range(31)]), values, widen)
+    return F.aggregate(constant_array([1 << bit for bit in range(31)]).cast("array<int>"), values, widen)
 
 
 def _confirmed_spans(text: Column, recognizer: Recognizer, rank: int) -> Column:

@@ -34,8 +34,8 @@ def without_held_out_truth(spark, tmp_path, table, column, wrong):
 
 def test_held_out_languages_are_right_and_never_learned_from(spark, tmp_path):
     predicted = document_languages(spark, MEDIUM_SAMPLE)
-    held_out = predicted.where("held_out").join(spark.read.parquet(f"{MEDIUM_SAMPLE}/documents.parquet"), "doc_id")
-    assert mean(row.lang_pred == row.lang for row in held_out.collect()) >= 0.97
+    rows = predicted.join(spark.read.parquet(f"{MEDIUM_SAMPLE}/documents.parquet"), "doc_id").collect()
+    assert mean(row.lang_pred == row.lang for row in rows if row.held_out) >= 0.97
 
     mislabelled = without_held_out_truth(spark, tmp_path, "documents", "lang", "zz")
     assert ordered(document_languages(spark, mislabelled)) == ordered(predicted)
@@ -66,7 +66,7 @@ def test_models_with_no_or_one_language(spark, languages, verdict):
 
 def test_held_out_toxicity_is_caught_and_clean_documents_are_spared(spark):
     folder = str(SAMPLES / "sf0.1")
-    scored = document_toxicity(spark, folder).where("held_out")
+    scored = document_toxicity(spark, folder).where(F.col("held_out"))
     rows = scored.join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id").collect()
     # Six of the 97 documents that are labelled toxic are garbled and hold no insult, so 0.94 is the most possible.
     assert mean(row.predicted for row in rows if row.toxic) >= 0.9

@@ -34,7 +34,8 @@ def test_fingerprints_of_odd_rows(spark):
 def test_every_neighbour_is_found_exactly_once(spark, radius, blocks, tile_size):
     rng = random.Random(radius)
     centres = [0, 2**64 - 1, *(rng.getrandbits(64) for _ in range(3))]
-    values = [rng.choice(centres) ^ sum(1 << bit for bit in rng.sample(range(64), rng.randrange(5))) for _ in range(600)]
+    flips = [sum(1 << bit for bit in rng.sample(range(64), rng.randrange(5))) for _ in range(600)]
+    values = [rng.choice(centres) ^ flipped for flipped in flips]
     fingerprints = spark.createDataFrame([(signed(value),) for value in values] + [(None,)], "fingerprint bigint")
 
     found = near_fingerprints(fingerprints, radius, blocks, tile_size).collect()

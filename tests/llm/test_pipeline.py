@@ -19,7 +19,8 @@ def test_every_stage_takes_effect_and_clean_documents_come_through_whole(spark,
         204: None,
         205: "",
     }
-    tables = write_tables(tmp_path, documents=[{"doc_id": at, "text": text} for at, text in (clean | toxic | planted).items()])
+    texts = clean | toxic | planted
+    tables = write_tables(tmp_path, documents=[{"doc_id": at, "text": text} for at, text in texts.items()])
     marks = [(doc_id, int(doc_id in toxic)) for doc_id in clean | toxic]
     spark.createDataFrame(marks, "doc_id bigint, toxic int").write.parquet(f"{tables}/labels.parquet")
 

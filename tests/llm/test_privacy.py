@@ -47,7 +47,8 @@ def test_report_equals_plain_patterns_on_sample_and_scrambled_texts(spark, tmp_p
     parts = "a@b.c|_|@|.|.|-| |+|(|)|1|0|255|256|007|1.2.3|4111111111111111|+49 30 1234567|é|😀|\n|x.y|%".split("|")
     rng = random.Random(1)
     texts = ["".join(rng.choices(parts, k=rng.randrange(30))) for _ in range(1500)]
-    texts += [None, "", "a@b.c_d@e.f", "1.2.3.4.5.6.7.8", "999.1.2.3.4", "0000000000001.2.3.4", *sample_texts().values()]
+    texts += [None, "", "a@b.c_d@e.f", "1.2.3.4.5.6.7.8", "999.1.2.3.4", "0000000000001.2.3.4"]
+    texts += sample_texts().values()
     tables = write_tables(tmp_path, documents=[{"doc_id": at, "text": text} for at, text in enumerate(texts)])
 
     report = personal_data_report(spark, tables).drop("spans", "top_score")
@@ -81,7 +82,7 @@ def test_very_long_runs_and_very_many_spans(spark):
 
 def test_redaction_merges_overlaps_and_leaves_all_else(spark, capsys):
     rows = [
-        (1, "😀 j@example.org﻿ or 10.0.0.1."),
+        (1, "😀 j@example.org\ufeff or 10.0.0.1."),
         (2, "+4111 1111 1117 and 10.0.0.1@example.org!"),
         (3, None),
         (4, ""),
@@ -95,7 +96,7 @@ def test_redaction_merges_overlaps_and_leaves_all_else(spark, capsys):
     assert redacted.dtypes == docs.dtypes
     assert ordered(redacted, "doc_id", "text", "n_chars", "spans") == [
         (None, "plain 4.0", 9, "extra"),
-        (1, "😀 <EMAIL>﻿ or <IP>.", 19, "extra"),
+        (1, "😀 <EMAIL>\ufeff or <IP>.", 19, "extra"),
         (2, "<PHONE> and <EMAIL>!", 20, "extra"),
         (3, None, None, "extra"),
         (4, "", 0, "extra"),

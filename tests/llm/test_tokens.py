@@ -31,7 +31,7 @@ def awkward_texts():
 
 
 def library_ids(tokenizer, texts):
-    return [encoding.ids for encoding in tokenizer.encode_batch([text or "" for text in texts], add_special_tokens=False)]
+    return [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
 
 
 @pytest.mark.parametrize("tokenizer_file", [WORD_TOKENIZER, BYTE_TOKENIZER], ids=["words", "bytes"])
@@ -61,7 +61,8 @@ def test_odd_rows_unknown_ids_and_empty_tables(spark):
     docs = corpus(spark, [(None, "a"), (1, "b"), (1, "b")])
     assert ordered(encode_documents(docs, BYTE_TOKENIZER)) == [(None, [64]), (1, [65]), (1, [65])]
     assert encode_documents(corpus(spark, []), BYTE_TOKENIZER).collect() == []
-    encoded = spark.createDataFrame([(1, None), (2, [64, None, -1, 10**6, 65]), (3, [127])], "doc_id int, ids array<int>")
+    rows = [(1, None), (2, [64, None, -1, 10**6, 65]), (3, [127])]
+    encoded = spark.createDataFrame(rows, "doc_id int, ids array<int>")
     assert ordered(decode_documents(encoded, BYTE_TOKENIZER)) == [(1, ""), (2, "ab"), (3, "�")]
 
 
