@@ -1 +1,8 @@
 """Operators that turn a large corpus of documents into training data for language models."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# Tasks carry the few functions that they call, so the executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
