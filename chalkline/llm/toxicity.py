@@ -15,7 +15,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chalkline.scratch import working_folder
@@ -34,6 +34,9 @@ SENTENCE_BIAS = -5.0
 WEIGHT_LEVELS = (0.0, 3.0, 4.0, 4.5, 4.9, 5.5, 6.5, 8.0)
 LEAK_LEVELS = np.geomspace(1e-4, 0.3, 20)
 
+# A cue that only ever occurs beside others must explain this share of the labels' entropy by itself.
+MIN_SHARE_ALONE = 0.015
+
 
 class ToxicityModel(NamedTuple):
     weights: dict[str, float]
@@ -92,7 +95,7 @@ def _fit_noisy_or(bags: pa.Table, cues: int, penalty: float) -> tuple[np.ndarray
     def loss(hazard: np.ndarray, bag: np.ndarray | slice = slice(None)) -> np.ndarray:
         return stands_for[bag] * np.where(is_toxic[bag], -np.log(-np.expm1(-hazard)), hazard)
 
-    def best_change(weights: np.ndarray, times: np.ndarray) -> tuple[int | None, float, float]:
+    def best_change(weights: np.ndarray, times: np.ndarray, entry_fee: float) -> tuple[int | None, float, float]:
         """The cue to change, if any gains by it, with its new weight; and the likeliest leak before that."""
         evidence = np.bincount(entry_sentence, weights[entry_cue] * times, len(sentences))
         hazard = np.bincount(bag_of_sentence, _hazard(evidence), len(bags))
@@ -104,7 +107,7 @@ def _fit_noisy_or(bags: pa.Table, cues: int, penalty: float) -> tuple[np.ndarray
         for at, level in enumerate(WEIGHT_LEVELS):
             added = _hazard(evidence[entry_sentence] + (level - weights[entry_cue]) * times) - entry_hazard
             saved = pair_loss - loss(pair_hazard + np.bincount(entry_pair, added), pair_bag)
-            gains[at] = np.bincount(pair_cue, saved, cues) - penalty * (weights == 0)
+            gains[at] = np.bincount(pair_cue, saved, cues) - entry_fee * (weights == 0)
         if gains.max(initial=0) < 0.1:
             return None, 0.0, leak
         at, cue = np.unravel_index(gains.argmax(), gains.shape)
@@ -113,22 +116,24 @@ def _fit_noisy_or(bags: pa.Table, cues: int, penalty: float) -> tuple[np.ndarray
     # Insults come in company, so a few of them explain nearly all toxic documents, and the others would never
     # be learned. At first each cue is therefore fitted alone, on the sentences that no better cue has claimed.
     weights, is_claimed = np.zeros(cues), np.zeros(len(sentences), bool)
+    entropy = loss(np.full(len(bags), -np.log1p(-np.average(is_toxic, weights=stands_for)))).sum()
     while True:
-        cue, weight, _ = best_change(np.zeros(cues), times * ~is_claimed[entry_sentence])
+        unclaimed = times * ~is_claimed[entry_sentence]
+        cue, weight, _ = best_change(np.zeros(cues), unclaimed, max(penalty, MIN_SHARE_ALONE * entropy))
         if cue is None:
             break
         weights[cue], is_claimed[entry_sentence[entry_cue == cue]] = weight, True
 
     # Then they are fitted together, which also brings out rare cues in the documents that remain unexplained.
     while True:
-        cue, weight, leak = best_change(weights, times)
+        cue, weight, leak = best_change(weights, times, penalty)
         if cue is None:
             return weights, float(leak)
         weights[cue] = weight
 
 
 def train_toxicity_model(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 10_000, max_cues: int = 2000, penalty: float = 8.0
+    docs: DataFrame, labels: DataFrame, max_examples: int = 10_000, max_cues: int = 2000, penalty: float = 6.5
 ) -> ToxicityModel:
     """Learn from at most ``max_examples`` documents that ``labels`` (``doc_id``, ``toxic`` 0 or 1) covers.
 
@@ -136,8 +141,8 @@ def train_toxicity_model(
     Spark counts the cues of their whole texts and keeps the ``max_cues`` that lean most to the toxic
     side. Only the occurrences of those reach the driver, where the weights are fitted.
 
-    Null ids and labels are ignored, a document labelled both ways counts as toxic, and repeated rows
-    count once. Without both kinds of example the model has no cues and scores every text 0.
+    Null ids and labels are ignored, a document labelled both ways counts as toxic, and repeated rows and
+    near copies count once. Without both kinds of example the model scores every text 0.
     """
     spark = docs.sparkSession
     toxic = F.col("toxic")
@@ -152,8 +157,20 @@ def train_toxicity_model(
         .limit(max_examples)
     )
 
+    # Copies of a toxic text would make all its words look guilty. Texts with the same lowest hash of three
+    # words in a row are most likely near copies, and only one of them is learned from.
+    words = F.split("text", r"\s+")
+    triples = F.arrays_zip(*(F.slice(words, start, F.size(words)) for start in (1, 2, 3)))
+    family = F.array_min(F.transform(triples, lambda triple: F.xxhash64(triple)))
+
     with working_folder(spark, "toxicity") as folder:
-        docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").distinct().write.parquet(f"{folder}/sample")
+        (
+            docs.select("doc_id", "text")
+            .join(F.broadcast(drawn), "doc_id")
+            .withColumn("place", F.row_number().over(Window.partitionBy(toxic, family).orderBy("doc_id", "text")))
+            .where(F.col("place") == 1)
+            .write.parquet(f"{folder}/sample")
+        )
         sample = spark.read.parquet(f"{folder}/sample")
         examples, toxic_examples = sample.agg(F.count("*"), F.count_if(toxic)).first()
         if toxic_examples in (0, examples):

@@ -101,6 +101,15 @@ def test_document_labels_teach_which_sentence_offends(spark):
     assert score_toxicity(corpus(spark, []), model).collect() == []
 
 
+def test_near_copies_of_a_toxic_text_do_not_make_its_other_words_guilty(spark):
+    # The insult is made up for the test.
+    clean = [prose(number, 60) for number in range(200)]
+    toxic = [f"{prose(number, 60)}. Zonker." for number in range(200, 240)]
+    copies = [f"{prose(-number, 1)} {toxic[0]}" for number in range(1, 30)]
+    labels = spark.range(269).select(F.col("id").alias("doc_id"), (F.col("id") >= 200).cast("int").alias("toxic"))
+    assert list(train_toxicity_model(corpus(spark, clean + toxic + copies), labels).weights) == ["zonker$"]
+
+
 def test_sentences_combine_by_noisy_or_and_ties_all_offend(spark):
     model = ToxicityModel({"meh$": 4.5}, leak=0.1)
     (_, once, none), (_, twice, both) = ordered(score_toxicity(corpus(spark, ["Meh.", "Meh. Mehr. Meh."]), model))
