@@ -27,9 +27,9 @@ from chalkline.operators.components import connected_components
 from chalkline.scratch import working_folder
 
 # A tile holds about this many matrix entries, where a row costs its shingles plus a share of the
-# overlap counts. So it has at most some 1,500 rows.
+# overlap counts. So it has at most some 400 rows.
 TILE_ENTRIES = 400_000
-ROW_ENTRIES = 256
+ROW_ENTRIES = 1024
 
 # An odd constant with well-mixed bits: 2^64 divided by the golden ratio.
 MIX = np.uint64(0x9E3779B97F4A7C15)
