@@ -9,7 +9,7 @@ import json
 import os
 import re
 from array import array
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
 from pathlib import Path
@@ -24,13 +24,16 @@ from tokenizers import Tokenizer
 # encoded one by one and remembered. Unlike Python, Unicode does not count U+001C to U+001F as white space.
 CHUNK = re.compile(r"[^\S\x1c-\x1f]*+[\S\x1c-\x1f]++|\s++")
 
-# How many chunks, and how many words, a task remembers the ids of; and the longest chunk worth remembering.
-CACHE_ENTRIES = 200_000
+# How many chunks, and how many words, a worker remembers the ids of (some 250 MB); and the longest it keeps.
+CACHE_ENTRIES = 800_000
 LONGEST_CACHED = 64
 
 # Rows are handed back to Spark in small batches, as ids take more room than the text that they encode.
 OUTPUT_ROWS = 256
 
+# In place of a symbol that was merged away. As an index it finds the last table of ranks, which is empty.
+GONE = -1
+
 
 def byte_alphabet() -> dict[str, int]:
     """The byte that each character of a byte-level vocabulary stands for.
@@ -42,32 +45,55 @@ def byte_alphabet() -> dict[str, int]:
     return {chr(byte): byte for byte in printable} | {chr(0x100 + at): byte for at, byte in enumerate(others)}
 
 
-def merge_symbols(symbols: list[int], merges: Mapping[tuple[int, int], tuple[int, int]]) -> list[int]:
-    """Apply ``merges`` (a pair of ids to its rank and merged id) to one word: lowest rank first, then leftmost.
+def merge_symbols(symbols: list[int], ranks: Sequence[Mapping[int, int]], merged_ids: Sequence[int]) -> list[int]:
+    """Merge the symbols of one word: lowest rank first, then leftmost.
 
-    The symbols form a doubly linked list, and a priority queue holds the pairs that could merge. A merge
+    ``ranks[left][right]`` is the rank of a pair that merges, and ``merged_ids[rank]`` what it becomes. The
+    symbols form a doubly linked list, and a priority queue holds the pairs that could merge. A merge
     outdates the entries of the pairs beside it. They stay in the queue and are skipped when they come up, so
     a word of n symbols takes n log n steps.
     """
-    queue = [(merge, at) for at, merge in enumerate(map(merges.get, zip(symbols, symbols[1:]))) if merge]
+    # An entry is rank * size + position: integers compare much faster than tuples.
+    size = len(symbols)
+    queue = [
+        rank * size + left
+        for left in range(size - 1)
+        if (rank := ranks[symbols[left]].get(symbols[left + 1])) is not None
+    ]
     heapify(queue)
-    # None marks a symbol that was merged away, and the one place that stands for both ends of the list.
-    symbols = [*symbols, None]
-    previous, following = list(range(-1, len(symbols))), list(range(1, len(symbols) + 1))
+
+    # The one place after the last symbol stands for both ends of the list.
+    symbols = [*symbols, GONE]
+    previous, following = [*range(-1, size)], [*range(1, size + 1)]
     while queue:
-        merge, left = heappop(queue)
+        rank, left = divmod(heappop(queue), size)
         right = following[left]
-        if merges.get((symbols[left], symbols[right])) != merge:
+        if ranks[symbols[left]].get(symbols[right]) != rank:
             continue
-        merged = symbols[left] = merge[1]
-        symbols[right] = None
+        merged = symbols[left] = merged_ids[rank]
+        symbols[right] = GONE
         before, after = previous[left], following[right]
         following[left], previous[after] = after, left
-        if merge := merges.get((symbols[before], merged)):
-            heappush(queue, (merge, before))
-        if merge := merges.get((merged, symbols[after])):
-            heappush(queue, (merge, left))
-    return [symbol for symbol in symbols if symbol is not None]
+        if (rank := ranks[symbols[before]].get(merged)) is not None:
+            heappush(queue, rank * size + before)
+        if (rank := ranks[merged].get(symbols[after])) is not None:
+            heappush(queue, rank * size + left)
+    return [symbol for symbol in symbols if symbol != GONE]
+
+
+class _Remembered(dict):
+    """The results of a function of short strings. A hit is a plain lookup, far cheaper than in ``lru_cache``."""
+
+    def __init__(self, compute: Callable[[str], bytes]):
+        super().__init__()
+        self.compute = compute
+
+    def __missing__(self, key: str) -> bytes:
+        value = self.compute(key)
+        # Common words turn up early, so a cache that is full has little more to gain.
+        if len(self) < CACHE_ENTRIES and len(key) <= LONGEST_CACHED:
+            self[key] = value
+        return value
 
 
 def read_tokenizer(tokenizer_file: str) -> dict:
@@ -90,10 +116,14 @@ def read_tokenizer(tokenizer_file: str) -> dict:
         raise ValueError(f"{tokenizer_file} is not a plain byte-pair tokenizer")
 
     vocabulary = model["vocab"]
-    pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
+    pairs = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
+    ranks = [{} for _ in range(max(vocabulary.values()) + 2)]
+    for rank, (left, right) in enumerate(pairs):
+        ranks[vocabulary[left]][vocabulary[right]] = rank
     return {
         "vocabulary": vocabulary,
-        "merges": {(vocabulary[a], vocabulary[b]): (rank, vocabulary[a + b]) for rank, (a, b) in enumerate(pairs)},
+        "ranks": ranks,
+        "merged_ids": [vocabulary[left + right] for left, right in pairs],
         "special": {token["content"]: token["id"] for token in spec["added_tokens"]},
         "word_end": model.get("end_of_word_suffix") or "",
         "decodes_bytes": decoder == "ByteLevel",
@@ -103,32 +133,20 @@ def read_tokenizer(tokenizer_file: str) -> dict:
 
 
 def text_encoder(tokenizer: dict) -> Callable[[str], np.ndarray]:
-    """One task's function from a text to its ids."""
-    vocabulary, merges, special = tokenizer["vocabulary"], tokenizer["merges"], tokenizer["special"]
+    """A function from a text to its ids, which remembers the words that it has met."""
+    vocabulary, special, word_end = tokenizer["vocabulary"], tokenizer["special"], tokenizer["word_end"]
+    ranks, merged_ids = tokenizer["ranks"], tokenizer["merged_ids"]
     rules = Tokenizer.from_str(tokenizer["rules"])
     normalize = rules.normalizer.normalize_str if rules.normalizer else str
     split_words = rules.pre_tokenizer.pre_tokenize_str
     special_token = re.compile(f"({'|'.join(map(re.escape, sorted(special, key=len, reverse=True))) or '(?!)'})")
 
     def encode_word(word: str) -> bytes:
-        symbols = map(vocabulary.get, (*word[:-1], word[-1] + tokenizer["word_end"]))
-        return array("i", merge_symbols([symbol for symbol in symbols if symbol is not None], merges)).tobytes()
-
-    recall_word = lru_cache(CACHE_ENTRIES)(encode_word)
-
-    class ChunkIds(dict):
-        """The packed ids of chunks, computed on first use."""
-
-        def __missing__(self, chunk: str) -> bytes:
-            words = [word for word, _ in split_words(normalize(chunk))]
-            if len(chunk) > LONGEST_CACHED:
-                return b"".join(map(encode_word, words))
-            if len(self) >= CACHE_ENTRIES:
-                self.clear()
-            ids = self[chunk] = b"".join(map(recall_word, words))
-            return ids
+        symbols = [symbol for symbol in map(vocabulary.get, (*word[:-1], word[-1] + word_end)) if symbol is not None]
+        return array("i", merge_symbols(symbols, ranks, merged_ids)).tobytes()
 
-    chunk_ids = ChunkIds()
+    word_ids = _Remembered(encode_word)
+    chunk_ids = _Remembered(lambda chunk: b"".join([word_ids[word] for word, _ in split_words(normalize(chunk))]))
 
     def encode(text: str) -> np.ndarray:
         packed = []
@@ -143,7 +161,7 @@ def text_encoder(tokenizer: dict) -> Callable[[str], np.ndarray]:
 
 
 def _decoder(tokenizer: dict) -> Callable[[np.ndarray], str]:
-    """One task's function from ids to the concatenation of their vocabulary strings."""
+    """A function from ids to the concatenation of their vocabulary strings."""
     if tokenizer["decodes_bytes"]:
         alphabet, separator = byte_alphabet(), b""
         strings = {number: bytes(map(alphabet.get, token)) for token, number in tokenizer["vocabulary"].items()}
@@ -171,7 +189,10 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, with_decoded: bool =
     tokenizer = docs.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer_file))
 
     def encode_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, decode = text_encoder(tokenizer.value), _decoder(tokenizer.value)
+        # A worker keeps its copy of a broadcast from task to task, and with it what the encoder remembers.
+        if "encoder" not in tokenizer.value:
+            tokenizer.value["encoder"] = text_encoder(tokenizer.value)
+        encode, decode = tokenizer.value["encoder"], _decoder(tokenizer.value)
         for batch in batches:
             for start in range(0, len(batch), OUTPUT_ROWS):
                 rows = batch.slice(start, OUTPUT_ROWS)

@@ -34,8 +34,7 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int = END_OF_DOCUMENT
     same vocabulary. That takes a file whose ids are in the order of its merges, as is usual.
     """
     tokenizer = bpe.read_tokenizer(tokenizer_file)
-    merged_ids = [merged for _, merged in tokenizer["merges"].values()]
-    if not tokenizer["is_plain_byte_level"] or merged_ids != sorted(merged_ids):
+    if not tokenizer["is_plain_byte_level"] or tokenizer["merged_ids"] != sorted(tokenizer["merged_ids"]):
         raise ValueError(f"{tokenizer_file} is not a byte-level tokenizer with its ids in the order of its merges")
     alphabet = bpe.byte_alphabet()
     ranks = {bytes(map(alphabet.get, token)): number for token, number in tokenizer["vocabulary"].items()}
