@@ -16,20 +16,17 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-# A word with the white space before it. No token reaches across the end of such a chunk, so chunks can be
-# encoded one by one and remembered. Unlike Python, Unicode does not count U+001C to U+001F as white space.
-CHUNK = re.compile(r"[^\S\x1c-\x1f]*+[\S\x1c-\x1f]++|\s++")
-
 # How many chunks, and how many words, a worker remembers the ids of (some 250 MB); and the longest it keeps.
 CACHE_ENTRIES = 800_000
 LONGEST_CACHED = 64
 
 # Rows are handed back to Spark in small batches, as ids take more room than the text that they encode.
-OUTPUT_ROWS = 256
+OUTPUT_ROWS = 2048
 
 # In place of a symbol that was merged away. As an index it finds the last table of ranks, which is empty.
 GONE = -1
@@ -112,6 +109,7 @@ def read_tokenizer(tokenizer_file: str) -> dict:
         or spec["pre_tokenizer"].get("add_prefix_space")
         or any(model.get(extra) for extra in extras)
         or any(token[option] for token in spec["added_tokens"] for option in token_options)
+        or any(re.search(r"\s", token["content"]) for token in spec["added_tokens"])
     ):
         raise ValueError(f"{tokenizer_file} is not a plain byte-pair tokenizer")
 
@@ -132,8 +130,28 @@ def read_tokenizer(tokenizer_file: str) -> dict:
     }
 
 
-def text_encoder(tokenizer: dict) -> Callable[[str], np.ndarray]:
-    """A function from a text to its ids, which remembers the words that it has met."""
+def _chunks(texts: pa.StringArray) -> pa.ListArray:
+    """Each text cut before the spaces and line breaks that follow a word, without copying it.
+
+    No token reaches across such a cut, so chunks can be encoded one by one and remembered.
+    """
+    _, offsets, data = pa.concat_arrays([texts.fill_null("").cast(pa.string())]).buffers()
+    text_starts = np.frombuffer(offsets, np.int32, len(texts) + 1)
+    utf8 = np.frombuffer(data, np.uint8, text_starts[-1])
+
+    # Printable ASCII and the two-byte characters from U+00C0 on are sure not to be white space themselves.
+    gaps = np.flatnonzero((utf8[2:] == ord(" ")) | (utf8[2:] == ord("\n"))) + 2
+    last, last_but_one = utf8[gaps - 1], utf8[gaps - 2]
+    cuts = gaps[((last > 0x20) & (last < 0x7F)) | ((last_but_one >= 0xC3) & (last_but_one <= 0xDF))]
+
+    places = cuts.searchsorted(text_starts)
+    starts = np.insert(cuts, places, text_starts).astype(np.int32)
+    chunks = pa.StringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), data)
+    return pa.ListArray.from_arrays(places + np.arange(len(places)), chunks)
+
+
+def text_encoder(tokenizer: dict) -> Callable[[pa.StringArray], pa.ListArray]:
+    """A function from texts to their ids, which remembers the words that it has met."""
     vocabulary, special, word_end = tokenizer["vocabulary"], tokenizer["special"], tokenizer["word_end"]
     ranks, merged_ids = tokenizer["ranks"], tokenizer["merged_ids"]
     rules = Tokenizer.from_str(tokenizer["rules"])
@@ -146,22 +164,32 @@ def text_encoder(tokenizer: dict) -> Callable[[str], np.ndarray]:
         return array("i", merge_symbols(symbols, ranks, merged_ids)).tobytes()
 
     word_ids = _Remembered(encode_word)
-    chunk_ids = _Remembered(lambda chunk: b"".join([word_ids[word] for word, _ in split_words(normalize(chunk))]))
 
-    def encode(text: str) -> np.ndarray:
+    def encode_chunk(chunk: str) -> bytes:
         packed = []
-        for part in special_token.split(text):
+        for part in special_token.split(chunk):
             if part in special:
                 packed.append(array("i", [special[part]]))
             else:
-                packed += map(chunk_ids.__getitem__, CHUNK.findall(part))
-        return np.frombuffer(b"".join(packed), np.int32)
+                packed += [word_ids[word] for word, _ in split_words(normalize(part))]
+        return b"".join(packed)
+
+    chunk_ids = _Remembered(encode_chunk)
+
+    def encode(texts: pa.StringArray) -> pa.ListArray:
+        # Python sees each distinct chunk once. Arrow copies its ids to all the places where it occurs.
+        chunks = _chunks(texts)
+        coded = chunks.values.dictionary_encode()
+        packed = [chunk_ids[chunk] for chunk in coded.dictionary.to_numpy(zero_copy_only=False)]
+        ids = np.frombuffer(b"".join(packed), np.int32)
+        by_chunk = pa.ListArray.from_arrays(np.cumsum([0, *map(len, packed)]) // ids.itemsize, ids).take(coded.indices)
+        return pa.ListArray.from_arrays(by_chunk.offsets.take(chunks.offsets), by_chunk.values)
 
     return encode
 
 
-def _decoder(tokenizer: dict) -> Callable[[np.ndarray], str]:
-    """A function from ids to the concatenation of their vocabulary strings."""
+def _decoder(tokenizer: dict) -> Callable[[pa.ListArray], pa.StringArray]:
+    """A function from lists of known ids to the concatenations of their vocabulary strings."""
     if tokenizer["decodes_bytes"]:
         alphabet, separator = byte_alphabet(), b""
         strings = {number: bytes(map(alphabet.get, token)) for token, number in tokenizer["vocabulary"].items()}
@@ -169,11 +197,11 @@ def _decoder(tokenizer: dict) -> Callable[[np.ndarray], str]:
         separator = b" "
         strings = {number: token.encode() for token, number in tokenizer["vocabulary"].items()}
     strings |= {number: token.encode() for token, number in tokenizer["special"].items()}
-    table = np.array([strings.get(number) for number in range(max(strings) + 1)], object)
+    table = pa.array([strings.get(number, b"") for number in range(max(strings) + 1)])
 
-    def decode(ids: np.ndarray) -> str:
-        known = table[ids[(ids >= 0) & (ids < len(table))]].tolist()
-        return separator.join(filter(None, known)).decode(errors="replace")
+    def decode(ids: pa.ListArray) -> pa.StringArray:
+        joined = pc.binary_join(pa.ListArray.from_arrays(ids.offsets, table.take(ids.values)), separator)
+        return pa.array([utf8.decode(errors="replace") for utf8 in joined.to_pylist()], pa.string())
 
     return decode
 
@@ -196,10 +224,9 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, with_decoded: bool =
         for batch in batches:
             for start in range(0, len(batch), OUTPUT_ROWS):
                 rows = batch.slice(start, OUTPUT_ROWS)
-                ids = [encode(text.as_py() or "") for text in rows["text"]]
-                columns = {"doc_id": rows["doc_id"], "ids": pa.array(ids, pa.list_(pa.int32()))}
+                columns = {"doc_id": rows["doc_id"], "ids": encode(rows["text"])}
                 if with_decoded:
-                    columns["decoded"] = pa.array(map(decode, ids), pa.string())
+                    columns["decoded"] = decode(columns["ids"])
                 yield pa.record_batch(columns)
 
     schema = "doc_id bigint, ids array<int>" + (", decoded string" if with_decoded else "")
@@ -217,10 +244,10 @@ def decode_documents(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     def decode_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decode = _decoder(tokenizer.value)
         for batch in batches:
-            texts = [decode(ids.values.to_numpy()) for ids in batch["ids"]]
-            yield pa.record_batch({"doc_id": batch["doc_id"], "text": pa.array(texts, pa.string())})
+            yield pa.record_batch({"doc_id": batch["doc_id"], "text": decode(batch["ids"])})
 
-    ids = F.coalesce(F.array_compact("ids"), F.array()).alias("ids")
+    last_id = max(*tokenizer.value["vocabulary"].values(), *tokenizer.value["special"].values())
+    ids = F.coalesce(F.filter("ids", lambda number: number.between(0, last_id)), F.array()).alias("ids")
     return encoded.select(F.col("doc_id").cast("bigint"), ids).mapInArrow(decode_all, "doc_id bigint, text string")
 
 

@@ -52,7 +52,7 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int = END_OF_DOCUMENT
                 ids = encoding.encode_to_numpy(text, allowed_special="all")
             except ValueError:
                 # Its pattern matcher gives up on a run of a million spaces.
-                ids = bpe.text_encoder(shared_tokenizer.value)(text)
+                ids = bpe.text_encoder(shared_tokenizer.value)(pa.array([text])).values.to_numpy()
             return ids.astype("<u4").tobytes() + end_id.to_bytes(ID_BYTES, "little")
 
         for batch in batches:
