@@ -21,12 +21,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-# How many chunks, and how many words, a worker remembers the ids of (some 250 MB); and the longest it keeps.
-CACHE_ENTRIES = 800_000
+# How many chunks, and how many words, a worker remembers the ids of (some 180 MB); and the longest it keeps.
+CACHE_ENTRIES = 600_000
 LONGEST_CACHED = 64
 
 # Rows are handed back to Spark in small batches, as ids take more room than the text that they encode.
-OUTPUT_ROWS = 2048
+OUTPUT_ROWS = 512
 
 # In place of a symbol that was merged away. As an index it finds the last table of ranks, which is empty.
 GONE = -1
