@@ -172,11 +172,13 @@ def log_source_files(
         is_data = F.col("local_path").endswith(".parquet") & ~F.col("local_path").contains("_temporary/")
         files = list_files(spark, path).where(~is_hidden | is_data)
 
-    _, base, _ = arrow_location(path, spark)
+    file_system, base, _ = arrow_location(path, spark)
+    if not file_system.get_file_info(base).is_file:
+        files = files.repartition(spark.sparkContext.defaultParallelism, "local_path")
     local_path = F.concat_ws("/", F.lit(base), F.nullif("local_path", F.lit("")))
     summary = Observation()
     (
-        hash_files(files.repartition(spark.sparkContext.defaultParallelism, "local_path"), path)
+        hash_files(files, path)
         .hint("rebalance")
         .observe(
             summary,

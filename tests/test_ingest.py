@@ -101,7 +101,7 @@ def test_a_reload_of_plays_takes_few_spark_jobs(spark, tmp_path, warehouse):
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", group)
         ingest.ingest_plays(spark, warehouse, delivery, 2024, min_rows=1)
     spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
-    assert 0 < len(spark.sparkContext.statusTracker().getJobIdsForGroup("reload")) <= 17
+    assert 0 < len(spark.sparkContext.statusTracker().getJobIdsForGroup("reload")) <= 16
 
 
 def test_the_dashboard_tells_the_stored_delivery_from_the_rejected_one(spark, tmp_path, warehouse):
