@@ -176,15 +176,15 @@ def _even_cuts(ends: Sequence[int], shards: int, capacity: int) -> list[int]:
     return cuts
 
 
-def write_shards(spark: SparkSession, data_dir: str, output: str, shards: int = 24) -> None:
-    """Write the documents to the new folder ``output``, one ``shard=N`` folder each, in slot order.
+def write_shards(spark: SparkSession, data_dir: str, shards_dir: str, shards: int = 24) -> None:
+    """Write the documents to the new folder ``shards_dir``, one ``shard=N`` folder each, in slot order.
 
     A shard is one file and hence the work of one task: choose ``shards`` by the file size you want.
     """
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     placed = assign_shards(docs, shards, carry=[F.col("text")])
     ordered = placed.repartitionById(shards, "shard").sortWithinPartitions("shard", "slot")
-    ordered.write.partitionBy("shard").parquet(output)
+    ordered.write.partitionBy("shard").parquet(shards_dir)
 
 
 def shard_manifest(spark: SparkSession, data_dir: str, shards: int = 24) -> DataFrame:

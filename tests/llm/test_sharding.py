@@ -1,6 +1,7 @@
 """Sharding, against a dynamic programme over all ways to cut."""
 
 import random
+import runpy
 import zlib
 from collections import Counter, defaultdict
 from pathlib import Path
@@ -10,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from chalkline.llm.sharding import assign_shards, shard_manifest, write_shards
+from chalkline.llm.sharding import assign_shards, shard_manifest
 from tests.llm.corpus import corpus, sample_texts
 from tests.tables import MEDIUM_SAMPLE, SMALL_SAMPLE, ordered
 
@@ -72,8 +73,10 @@ def test_odd_rows_and_fewer_texts_than_shards(spark):
         assign_shards(corpus(spark, rows), 0)
 
 
-def test_each_shard_is_written_as_one_file_in_slot_order(spark, tmp_path):
-    write_shards(spark, SMALL_SAMPLE, f"{tmp_path}/shards", shards=4)
+def test_each_shard_is_written_as_one_file_in_slot_order(spark, tmp_path, monkeypatch):
+    options = ["--data-dir", SMALL_SAMPLE, "--shards-dir", f"{tmp_path}/shards", "--shards", "4"]
+    monkeypatch.setattr("sys.argv", ["chalkline.llm", "write_shards", *options])
+    runpy.run_module("chalkline.llm", run_name="__main__")
     files = [pq.ParquetFile(path).read().to_pydict() for path in Path(tmp_path).glob("shards/shard=*/*.parquet")]
     assert len(files) == 4 and all(file["slot"] == list(range(len(file["slot"]))) for file in files)
     written = {doc_id: text for file in files for doc_id, text in zip(file["doc_id"], file["text"], strict=True)}
