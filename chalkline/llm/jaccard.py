@@ -10,6 +10,8 @@ are computed, and which these are follows from the sizes of the sets alone:
 2. Rows that share a key lie in one block. Blocks are cut into tiles of bounded size.
 3. A task multiplies two tiles, accumulates the overlap counts, and discards the pairs below the overlap
    that their sizes call for.
+4. Where only the groups are wanted, a large block starts with one of its tiles. Of the rest of its product,
+   only the rows whose sizes and shared columns leave room for a link between two groups are multiplied.
 
 No link is missed: nothing is sampled, estimated or capped. Shingles are compared by 64-bit hashes.
 """
@@ -143,7 +145,7 @@ def _find_blocks(
 
     - sizes: ``doc_id, n_shingles`` for every row of ``docs``;
     - copies: links ``a, b`` from the smallest id that has a set, its representative, to the others;
-    - members: ``block, doc_id, entries`` for the representatives that may have a link;
+    - members: ``block, doc_id, size, entries`` for the representatives that may have a link;
     - texts: ``doc_id, text`` for those representatives.
     """
     if shingle_words < 1 or not 0 < threshold <= 1:
@@ -195,14 +197,18 @@ def _find_blocks(
         .drop("holders")
     )
     shared_keys.write.parquet(f"{folder}/shared_keys")
-    bounds = linkable.groupBy("doc_id").agg(F.min("needs").alias("needs"), F.max("n_shingles").alias("size"))
+    bounds = linkable.groupBy("doc_id").agg(
+        F.min("needs").alias("needs"),
+        F.min("n_shingles").alias("size"),
+        (F.max("n_shingles") + ROW_ENTRIES).alias("entries"),
+    )
     members = (
         published.join(spark.read.schema(shared_keys.schema).parquet(f"{folder}/shared_keys"), "key")
         .groupBy("doc_id")
         .agg(F.count("*").alias("shared"), F.collect_set("block").alias("blocks"))
         .join(bounds, "doc_id")
         .where(F.col("shared") >= F.col("needs"))
-        .select(F.explode("blocks").alias("block"), "doc_id", (F.col("size") + ROW_ENTRIES).alias("entries"))
+        .select(F.explode("blocks").alias("block"), "doc_id", "size", "entries")
     )
     members.write.parquet(f"{folder}/members")
     members = spark.read.schema(members.schema).parquet(f"{folder}/members")
@@ -274,6 +280,86 @@ def _cut_into_tiles(members: DataFrame, tile_entries: int) -> DataFrame:
     return members.join(blocks.hint("rebalance"), "block").withColumn("tile", _random_tile(F.col("tiles")))
 
 
+def _largest_partners(rows: DataFrame, texts: DataFrame, shingle_words: int, threshold: Fraction) -> DataFrame:
+    """``doc_id, largest_partner``: the size of the largest set in another component that a stray could link to.
+
+    ``rows`` has the ``component_id`` of each ``doc_id``, and whether it ``is_stray``. Rows of two components
+    overlap only in columns that several components hold. A stray's number of such columns thus bounds its
+    overlap with all possible partners at once. A stray with too few for any partner is left out.
+    """
+    part, whole = threshold.as_integer_ratio()
+
+    def add_columns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), 256):
+                some = batch.slice(start, 256)
+                sets = [shingle_set(text.as_py(), shingle_words).view(np.int64) for text in some["text"]]
+                yield some.drop_columns("text").append_column("columns", pa.array(sets, pa.list_(pa.int64())))
+
+    incidence = (
+        rows.groupBy("doc_id", "component_id")
+        .agg(F.bool_or("is_stray").alias("is_stray"))
+        .join(texts, "doc_id")
+        .mapInArrow(add_columns, "doc_id bigint, component_id bigint, is_stray boolean, columns array<bigint>")
+        .withColumn("size", F.size("columns").cast("bigint"))
+        .select("doc_id", "component_id", "is_stray", "size", F.explode("columns").alias("column"))
+    )
+    shared_columns = (
+        incidence.groupBy("column")
+        .agg((F.min("component_id") != F.max("component_id")).alias("is_shared"))
+        .where(F.col("is_shared"))
+    )
+    overlap, size = F.col("overlap"), F.col("size")
+    return (
+        incidence.where(F.col("is_stray"))
+        .join(shared_columns.hint("rebalance"), "column", "left_semi")
+        .groupBy("doc_id", "size")
+        .agg(F.count("*").alias("overlap"))
+        .where(overlap * whole >= size * part)
+        .groupBy("doc_id")
+        .agg(F.max(F.floor(overlap * (whole + part) / part) - size).alias("largest_partner"))
+    )
+
+
+def _retile_open_pairs(rows: DataFrame, largest_partners: DataFrame, tile_entries: int) -> DataFrame:
+    """Step 4: tiles for ``_multiply_tiles`` that hold every pair of ``rows`` which could join two components.
+
+    Such a pair has a stray that still *seeks* a partner, and a row that is small enough to be *sought*. The
+    lighter of these two kinds leads, so the work is at most twice the one times the other.
+    """
+    size, largest_partner, entries = F.col("size"), F.col("largest_partner"), F.col("entries")
+    hopeful = (
+        rows.join(largest_partners, "doc_id", "left")
+        .withColumn("largest_partner", F.when(F.col("is_stray"), largest_partner))
+        .where(~F.col("is_stray") | largest_partner.isNotNull())
+        .checkpoint()
+    )
+    limits = hopeful.groupBy("block").agg(F.min(size).alias("smallest"), F.max(largest_partner).alias("largest"))
+    seeks = F.coalesce(largest_partner >= F.col("smallest"), F.lit(False))
+    is_sought = F.coalesce(size <= F.col("largest"), F.lit(False)) & (seeks | ~F.col("is_stray"))
+    candidates = hopeful.join(limits.hint("rebalance"), "block").where(seeks | is_sought)
+
+    seeking, sought = (F.sum(F.when(kind, entries).otherwise(0)) for kind in (seeks, is_sought))
+    leading, trailing = F.col("leading"), F.col("trailing")
+    blocks = (
+        candidates.groupBy("block")
+        .agg(
+            (seeking <= sought).alias("seekers_lead"),
+            F.ceil(F.least(seeking, sought) / tile_entries).alias("leading"),
+            F.ceil((F.sum(entries) - F.least(seeking, sought)) / tile_entries).alias("trailing"),
+        )
+        .where(leading > 0)
+    )
+    leads = F.when(F.col("seekers_lead"), seeks).otherwise(is_sought)
+    return candidates.join(blocks.hint("rebalance"), "block").select(
+        "block",
+        "doc_id",
+        F.when(leads, _random_tile(leading)).otherwise(leading + _random_tile(trailing)).alias("tile"),
+        "leading",
+        (leading + trailing).alias("tiles"),
+    )
+
+
 def jaccard_links(
     docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, tile_entries: int = TILE_ENTRIES
 ) -> DataFrame:
@@ -314,34 +400,28 @@ def jaccard_components(
         links = _multiply_tiles(tiled, texts, shingle_words, exact_threshold, spanning=True)
         components = connected_components(links.unionByName(copies)).toDF("doc_id", "component_id")
 
-        # Two rows that are connected by now need no comparing. What is left of a block's product are the
-        # rows outside its largest component, tiled anew and multiplied with all of its rows.
-        unfinished = (
+        # Two rows that are connected by now need no comparing. Every pair that is left of a block's product
+        # has a stray in it: a row outside the block's main component.
+        in_large_blocks = (
             tiled.where(F.col("tiles") > 1)
             .join(components, "doc_id", "left")
-            .select("block", "doc_id", "entries", F.coalesce("component_id", "doc_id").alias("component_id"))
+            .select("block", "doc_id", "size", "entries", F.coalesce("component_id", "doc_id").alias("component_id"))
         )
-        blocks = (
-            unfinished.groupBy("block", "component_id")
+        divided_blocks = (
+            in_large_blocks.groupBy("block", "component_id")
             .agg(F.sum("entries").alias("entries"))
             .groupBy("block")
-            .agg(
-                F.max_by("component_id", "entries").alias("largest"),
-                F.ceil(F.max("entries") / tile_entries).alias("connected"),
-                F.ceil((F.sum("entries") - F.max("entries")) / tile_entries).alias("leading"),
-            )
-            .where(F.col("leading") > 0)
+            .agg(F.max(F.struct("entries", "component_id")).alias("main"), F.count("*").alias("components"))
+            .where(F.col("components") > 1)
+        )
+        unfinished = (
+            in_large_blocks.join(divided_blocks.hint("rebalance"), "block")
+            .select(*in_large_blocks.columns, (F.col("component_id") != F.col("main.component_id")).alias("is_stray"))
             .checkpoint()
         )
-        if blocks.count():
-            leading, connected = F.col("leading"), F.col("connected")
-            is_connected = F.col("component_id") == F.col("largest")
-            retiled = unfinished.join(blocks, "block").withColumns(
-                {
-                    "tile": F.when(is_connected, leading + _random_tile(connected)).otherwise(_random_tile(leading)),
-                    "tiles": leading + connected,
-                }
-            )
+        if not unfinished.isEmpty():
+            largest_partners = _largest_partners(unfinished, texts, shingle_words, exact_threshold)
+            retiled = _retile_open_pairs(unfinished, largest_partners, tile_entries)
             links = _multiply_tiles(retiled, texts, shingle_words, exact_threshold, spanning=True)
             components = connected_components(links.union(components)).toDF("doc_id", "component_id")
 

@@ -94,10 +94,7 @@ def drifting_families(seed):
     return texts
 
 
-@pytest.mark.parametrize("width, threshold, tile_entries", [(3, 0.9, 1500), (5, 0.8, 400_000), (1, 0.4, 8000)])
-def test_links_and_components_equal_those_of_all_pairs(spark, width, threshold, tile_entries):
-    texts = drifting_families(width)
-    sets = [shingles_of(text, width) for text in texts]
+def compare_all_pairs(sets, threshold):
     links = [
         (a, b)
         for a, b in combinations(range(len(sets)), 2)
@@ -107,6 +104,14 @@ def test_links_and_components_equal_those_of_all_pairs(spark, width, threshold,
     for a, b in links:
         kept, merged = sorted((component[a], component[b]))
         component = [kept if label == merged else label for label in component]
+    return links, component
+
+
+@pytest.mark.parametrize("width, threshold, tile_entries", [(3, 0.9, 1500), (5, 0.8, 400_000), (1, 0.4, 8000)])
+def test_links_and_components_equal_those_of_all_pairs(spark, width, threshold, tile_entries):
+    texts = drifting_families(width)
+    sets = [shingles_of(text, width) for text in texts]
+    links, component = compare_all_pairs(sets, threshold)
 
     docs = corpus(spark, texts)
     found = ordered(jaccard.jaccard_components(docs, width, threshold, tile_entries))
@@ -119,6 +124,40 @@ def test_links_and_components_equal_those_of_all_pairs(spark, width, threshold,
     ]
 
 
+def filled_form(number, blanks, form_words=90):
+    """The words of one form, and ``blanks`` more that only the form with this ``number`` has."""
+    return [f"form{at}" for at in range(form_words)] + [f"entry{number}.{at}" for at in range(blanks)]
+
+
+@pytest.mark.parametrize("short_forms", [0, 1])
+def test_links_right_at_the_threshold_are_found_among_many_near_misses(spark, short_forms):
+    # Forms with 6 blanks miss one another at 90 / 102, and link to one with 4 blanks at just 90 / 100.
+    forms = [filled_form(number, 6 + number % 2) for number in range(200)]
+    forms += [filled_form("short", 4)] * short_forms
+    # These link in pairs, at just 99 / 110, and to nothing else.
+    for pair in range(200, 220):
+        forms += [filled_form(pair, 9) + filled_form(f"{pair}.{side}", 5 + side, form_words=0) for side in (0, 1)]
+    _, component = compare_all_pairs(list(map(set, forms)), 0.9)
+    assert len(set(component)) == (121 if short_forms else 220)
+
+    found = jaccard.jaccard_components(corpus(spark, map(" ".join, forms)), 1, 0.9, tile_entries=4000)
+    assert ordered(found, "doc_id", "component_id") == list(enumerate(component))
+
+
+def test_near_misses_are_not_multiplied_with_their_whole_family(spark, monkeypatch):
+    multiply_tiles, multiplied = jaccard._multiply_tiles, []
+
+    def count_rows(tiled, *arguments, **options):
+        multiplied.append(tiled.select("doc_id").distinct().count())
+        return multiply_tiles(tiled, *arguments, **options)
+
+    monkeypatch.setattr(jaccard, "_multiply_tiles", count_rows)
+    forms = [filled_form(number, 2 if number % 2 else 9) for number in range(600)]
+    found = jaccard.jaccard_components(corpus(spark, map(" ".join, forms)), 1, 0.9, tile_entries=40_000)
+    assert ordered(found, "doc_id", "component_id") == [(number, 1 if number % 2 else number) for number in range(600)]
+    assert multiplied == [600, 0]
+
+
 @hypothesis_settings(max_examples=400, deadline=None, database=None, derandomize=True)
 @given(union=st.integers(1, 600), percent=st.integers(10, 100), lopsided=st.floats(0, 1), spread=st.booleans())
 def test_sets_right_at_the_threshold_share_enough_band_keys(union, percent, lopsided, spread):
