@@ -16,10 +16,18 @@ from chalkline.operators.publishing import replace_seasons, replace_table, upser
 from chalkline.plans.audit import Run, current_runs, log_finish, log_start
 from chalkline.plans.ingest import FIRST_SEASON, stage_delivery
 from chalkline.plans.quality import sort_out_rows
-from chalkline.reports.games import stored_schedule
 from chalkline.reports.players import totals_by_season
 from chalkline.scratch import ensure_checkpoint_dir, scratch_folder
-from chalkline.sources.datasets import CORE_DATASETS, PLAYER_WEEKS, TABLE_STATS, conform, find_dataset, table_exists
+from chalkline.sources.datasets import (
+    CORE_DATASETS,
+    GAMES,
+    PLAYER_WEEKS,
+    TABLE_STATS,
+    conform,
+    find_dataset,
+    table_exists,
+    with_added_games,
+)
 
 # What the history of player weeks records about a version, besides the delivered columns.
 VERSION_COLUMNS = ["valid_from", "source", "retrieved_at"]
@@ -217,7 +225,7 @@ def export_tables(spark: SparkSession, warehouse: str, data_dir: str, season_min
     """
     tables = {dataset.name: find_dataset(spark, warehouse, dataset) for dataset in (*CORE_DATASETS, TABLE_STATS)}
     tables["ingest_runs"] = current_runs(spark, warehouse)
-    tables["games"] = stored_schedule(spark, warehouse)
+    tables["games"] = with_added_games(find_dataset(spark, warehouse, GAMES), warehouse)
 
     exported = []
     for name, rows in tables.items():

@@ -273,7 +273,7 @@ def ingest_injuries(
 ) -> str:
     """Load a second source's injury reports and preseason games, mapped to the warehouse's persons and games.
 
-    ``core.preseason_game`` gets the preseason games that the schedule lacks, which the pages then show among
+    ``core.preseason_game`` gets the preseason games that the schedule lacks, which pages and reports show among
     the others. ``core.injury`` gets the last report before each game for each person. A report finds its
     person by any of their external ids (see ``player_identities``), and its game by the two teams and the day,
     give or take one. Rows that are incomplete or match nothing replace ``audit.quarantine_injury_feed`` and

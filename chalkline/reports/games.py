@@ -14,17 +14,7 @@ from pyspark.sql import functions as F
 
 from chalkline.functions.expressions import METRICS, NOT_BLANK, OUTER_WHITE_SPACE, is_day_in_season
 from chalkline.reports.teams import names_by_code
-from chalkline.sources.datasets import (
-    GAMES,
-    PLAYER_WEEKS,
-    PLAYS,
-    TEAMS,
-    conform,
-    find_dataset,
-    has_fields,
-    locate,
-    table_exists,
-)
+from chalkline.sources.datasets import GAMES, PLAYER_WEEKS, PLAYS, TEAMS, conform, has_fields, locate, with_added_games
 
 logger = logging.getLogger(__name__)
 
@@ -92,7 +82,7 @@ def describe_games(games: DataFrame, teams: DataFrame, keep: Sequence[str] = ())
 
 def game_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every scheduled game with team names, matchup, score text, winner and margin."""
-    games = conform(spark.read.parquet(locate(spark, data_dir, GAMES)), GAMES)
+    games = conform(with_added_games(spark.read.parquet(locate(spark, data_dir, GAMES)), data_dir), GAMES)
     teams = conform(spark.read.parquet(locate(spark, data_dir, TEAMS)), TEAMS)
     return describe_games(games, teams)
 
@@ -143,7 +133,7 @@ def game_search(
     spark: SparkSession, data_dir: str, searches: Sequence[Mapping] = SAVED_GAME_SEARCHES
 ) -> DataFrame:
     """The ranked hits of several searches, each given as the keyword arguments of ``search_games``."""
-    games = conform(spark.read.parquet(locate(spark, data_dir, GAMES)), GAMES)
+    games = conform(with_added_games(spark.read.parquet(locate(spark, data_dir, GAMES)), data_dir), GAMES)
     teams = conform(spark.read.parquet(locate(spark, data_dir, TEAMS)), TEAMS)
 
     listings = [
@@ -163,16 +153,6 @@ def game_search(
     )
 
 
-def stored_schedule(spark: SparkSession, warehouse: str) -> DataFrame:
-    """A warehouse's games with their columns as stored, and the preseason games that a second source added."""
-    games = find_dataset(spark, warehouse, GAMES)
-    if not table_exists(spark, f"{warehouse}/core/preseason_game"):
-        return games
-    stored_names = {field.name: name for field in GAMES.fields for name in field.candidates(games.columns)[:1]}
-    added = spark.read.parquet(f"{warehouse}/core/preseason_game").withColumnsRenamed(stored_names)
-    return games.unionByName(added, allowMissingColumns=True)
-
-
 def rebuild_schedule(plays: DataFrame) -> DataFrame:
     """Conformed games from plays alone, for a warehouse into which no schedule has been loaded.
 
@@ -210,7 +190,7 @@ def latest_games_by_team(games: DataFrame, limit: int = 12) -> DataFrame:
 
 def team_recent_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's twelve latest games with their winners."""
-    games = conform(spark.read.parquet(locate(spark, data_dir, GAMES)), GAMES)
+    games = conform(with_added_games(spark.read.parquet(locate(spark, data_dir, GAMES)), data_dir), GAMES)
     return with_outcome(latest_games_by_team(games)).select(
         "team_code",
         "rank",
@@ -246,7 +226,7 @@ def count_played_games(plays: DataFrame) -> DataFrame:
 
 def season_week_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Games per season, type and week on either ``basis``: the schedule, or its fallback, the plays."""
-    games = conform(spark.read.parquet(locate(spark, data_dir, GAMES)), GAMES)
+    games = conform(with_added_games(spark.read.parquet(locate(spark, data_dir, GAMES)), data_dir), GAMES)
     plays = conform(spark.read.parquet(locate(spark, data_dir, PLAYS), mergeSchema=True), PLAYS)
 
     scheduled = count_scheduled_games(games).select(F.lit("games").alias("basis"), "*")
@@ -273,7 +253,7 @@ def summarize_seasons(week_counts: DataFrame) -> DataFrame:
 
 def season_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each season's games, weeks, season types and weeks per type."""
-    games = conform(spark.read.parquet(locate(spark, data_dir, GAMES)), GAMES)
+    games = conform(with_added_games(spark.read.parquet(locate(spark, data_dir, GAMES)), data_dir), GAMES)
     return summarize_seasons(count_scheduled_games(games))
 
 
@@ -290,7 +270,7 @@ def summarize_weeks(games: DataFrame) -> DataFrame:
 
 def week_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each week's games and the teams that play in it."""
-    games = conform(spark.read.parquet(locate(spark, data_dir, GAMES)), GAMES)
+    games = conform(with_added_games(spark.read.parquet(locate(spark, data_dir, GAMES)), data_dir), GAMES)
     return summarize_weeks(games)
 
 
@@ -300,7 +280,7 @@ def season_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     A day outside August to February of its season is a typing error, and would stretch a week over a
     year. Such games are counted as ``undated`` instead, like those without any day.
     """
-    games = conform(spark.read.parquet(locate(spark, data_dir, GAMES)), GAMES)
+    games = conform(with_added_games(spark.read.parquet(locate(spark, data_dir, GAMES)), data_dir), GAMES)
 
     day = F.when(is_day_in_season(), F.col("gameday"))
     weeks = (
@@ -324,7 +304,7 @@ def venue_directory(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``home_win_rate`` is taken over the decided games in which the home side really was at home.
     """
-    stored = spark.read.parquet(locate(spark, data_dir, GAMES))
+    stored = with_added_games(spark.read.parquet(locate(spark, data_dir, GAMES)), data_dir)
 
     # The logical venue falls back on whatever names a place. Here name and location must stay apart.
     place = [
@@ -443,7 +423,7 @@ def best_lines(games: DataFrame, player_weeks: DataFrame, limit: int = 24) -> Da
 
 def game_box_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 24 best player lines of every game."""
-    games = conform(spark.read.parquet(locate(spark, data_dir, GAMES)), GAMES)
+    games = conform(with_added_games(spark.read.parquet(locate(spark, data_dir, GAMES)), data_dir), GAMES)
     player_weeks = conform(spark.read.parquet(locate(spark, data_dir, PLAYER_WEEKS), mergeSchema=True), PLAYER_WEEKS)
     return best_lines(games, player_weeks).select(
         "game_id",
@@ -481,7 +461,7 @@ def spotlight_by_side(box_scores: DataFrame, teams: DataFrame, limit: int = 12)
 
 def game_spotlight(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to twelve players per side out of each game's 24 best player lines."""
-    games = conform(spark.read.parquet(locate(spark, data_dir, GAMES)), GAMES)
+    games = conform(with_added_games(spark.read.parquet(locate(spark, data_dir, GAMES)), data_dir), GAMES)
     player_weeks = conform(spark.read.parquet(locate(spark, data_dir, PLAYER_WEEKS), mergeSchema=True), PLAYER_WEEKS)
     teams = conform(spark.read.parquet(locate(spark, data_dir, TEAMS)), TEAMS)
 

@@ -28,7 +28,6 @@ from chalkline.reports.games import (
     rebuild_schedule,
     search_games,
     spotlight_by_side,
-    stored_schedule,
     summarize_seasons,
     summarize_weeks,
 )
@@ -70,6 +69,7 @@ from chalkline.sources.datasets import (
     has_fields,
     locate,
     table_exists,
+    with_added_games,
 )
 
 
@@ -81,7 +81,7 @@ def _in_rank_order(value: str, condition: Column | None = None) -> Column:
 
 def _schedule(spark: SparkSession, warehouse: str) -> DataFrame:
     """The warehouse's conformed games, rebuilt from its plays if no schedule has been loaded."""
-    stored = stored_schedule(spark, warehouse)
+    stored = with_added_games(find_dataset(spark, warehouse, GAMES), warehouse)
     if stored.columns:
         return conform(stored, GAMES)
     return rebuild_schedule(conform(find_dataset(spark, warehouse, PLAYS), PLAYS))
@@ -89,7 +89,7 @@ def _schedule(spark: SparkSession, warehouse: str) -> DataFrame:
 
 def _games_per_week(spark: SparkSession, warehouse: str) -> DataFrame:
     """The season overview, newest season first. Without a schedule that has weeks, the plays give it."""
-    games = conform(stored_schedule(spark, warehouse), GAMES)
+    games = conform(with_added_games(find_dataset(spark, warehouse, GAMES), warehouse), GAMES)
     if has_fields(games, "season", "week"):
         overview = count_scheduled_games(games)
     else:
@@ -246,7 +246,7 @@ def team_page(spark: SparkSession, warehouse: str, team: str | None = None) -> d
 def team_detail(spark: SparkSession, data_dir: str, team: str | None = None) -> DataFrame:
     """One row per team page: name, all-time record, recent games, roster preview and yardage leaders."""
     teams = conform(spark.read.parquet(locate(spark, data_dir, TEAMS)), TEAMS)
-    games = conform(spark.read.parquet(locate(spark, data_dir, GAMES)), GAMES)
+    games = conform(with_added_games(spark.read.parquet(locate(spark, data_dir, GAMES)), data_dir), GAMES)
     rosters = conform(spark.read.parquet(locate(spark, data_dir, ROSTERS)), ROSTERS)
     player_weeks = conform(spark.read.parquet(locate(spark, data_dir, PLAYER_WEEKS), mergeSchema=True), PLAYER_WEEKS)
     if team is not None:
@@ -401,7 +401,7 @@ def game_page(spark: SparkSession, warehouse: str, game_id: str | None = None) -
 
 def game_detail(spark: SparkSession, data_dir: str, game_id: str | None = None) -> DataFrame:
     """One row per game page: margin, plays, each side's expected points, opening plays and best players."""
-    games = conform(spark.read.parquet(locate(spark, data_dir, GAMES)), GAMES)
+    games = conform(with_added_games(spark.read.parquet(locate(spark, data_dir, GAMES)), data_dir), GAMES)
     plays = conform(spark.read.parquet(locate(spark, data_dir, PLAYS), mergeSchema=True), PLAYS)
     player_weeks = conform(spark.read.parquet(locate(spark, data_dir, PLAYER_WEEKS), mergeSchema=True), PLAYER_WEEKS)
     teams = conform(spark.read.parquet(locate(spark, data_dir, TEAMS)), TEAMS)
@@ -463,7 +463,7 @@ def explorer_summaries(spark: SparkSession, data_dir: str, limit: int = 200) ->
 
     They describe what is on the screen: all teams, but only the first ``limit`` games and players.
     """
-    games = conform(spark.read.parquet(locate(spark, data_dir, GAMES)), GAMES)
+    games = conform(with_added_games(spark.read.parquet(locate(spark, data_dir, GAMES)), data_dir), GAMES)
     teams = conform(spark.read.parquet(locate(spark, data_dir, TEAMS)), TEAMS)
     rosters = conform(spark.read.parquet(locate(spark, data_dir, ROSTERS)), ROSTERS)
     player_weeks = conform(spark.read.parquet(locate(spark, data_dir, PLAYER_WEEKS), mergeSchema=True), PLAYER_WEEKS)
@@ -513,7 +513,7 @@ def rank_facets(offered: DataFrame, teams: DataFrame) -> DataFrame:
 
 def filter_facets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values offered by the filters of the game and player explorers."""
-    games = conform(spark.read.parquet(locate(spark, data_dir, GAMES)), GAMES)
+    games = conform(with_added_games(spark.read.parquet(locate(spark, data_dir, GAMES)), data_dir), GAMES)
     teams = conform(spark.read.parquet(locate(spark, data_dir, TEAMS)), TEAMS)
     rosters = conform(spark.read.parquet(locate(spark, data_dir, ROSTERS)), ROSTERS)
     player_weeks = conform(spark.read.parquet(locate(spark, data_dir, PLAYER_WEEKS), mergeSchema=True), PLAYER_WEEKS)

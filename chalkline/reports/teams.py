@@ -15,7 +15,17 @@ from pyspark.sql import functions as F
 
 from chalkline.functions.expressions import METRICS, NOT_BLANK, metric_totals, weeks_back
 from chalkline.operators.ordered import number_rows
-from chalkline.sources.datasets import GAMES, PLAYER_WEEKS, ROSTERS, TEAMS, TEAM_WEEKS, conform, has_fields, locate
+from chalkline.sources.datasets import (
+    GAMES,
+    PLAYER_WEEKS,
+    ROSTERS,
+    TEAMS,
+    TEAM_WEEKS,
+    conform,
+    has_fields,
+    locate,
+    with_added_games,
+)
 
 # Names and directory
 
@@ -62,7 +72,7 @@ def known_teams(teams: DataFrame, games: DataFrame, members: DataFrame) -> DataF
 def team_universe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every team that any dataset knows, with its name. The team list alone misses some."""
     teams = conform(spark.read.parquet(locate(spark, data_dir, TEAMS)), TEAMS)
-    games = conform(spark.read.parquet(locate(spark, data_dir, GAMES)), GAMES)
+    games = conform(with_added_games(spark.read.parquet(locate(spark, data_dir, GAMES)), data_dir), GAMES)
     rosters = conform(spark.read.parquet(locate(spark, data_dir, ROSTERS)), ROSTERS)
     player_weeks = conform(spark.read.parquet(locate(spark, data_dir, PLAYER_WEEKS), mergeSchema=True), PLAYER_WEEKS)
     return known_teams(teams, games, team_members(rosters, player_weeks))
@@ -103,7 +113,7 @@ def matches_team_search(text: str) -> Column:
 def team_directory(spark: SparkSession, data_dir: str, search: str = "ER") -> DataFrame:
     """The directory of all teams, with ``is_match`` marking those that ``search`` finds."""
     teams = conform(spark.read.parquet(locate(spark, data_dir, TEAMS)), TEAMS)
-    games = conform(spark.read.parquet(locate(spark, data_dir, GAMES)), GAMES)
+    games = conform(with_added_games(spark.read.parquet(locate(spark, data_dir, GAMES)), data_dir), GAMES)
     rosters = conform(spark.read.parquet(locate(spark, data_dir, ROSTERS)), ROSTERS)
     player_weeks = conform(spark.read.parquet(locate(spark, data_dir, PLAYER_WEEKS), mergeSchema=True), PLAYER_WEEKS)
 
@@ -155,7 +165,7 @@ def record_by_season(games: DataFrame) -> DataFrame:
 
 def team_season_record(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every team's games, wins, losses and points in every season, all season types pooled."""
-    games = conform(spark.read.parquet(locate(spark, data_dir, GAMES)), GAMES)
+    games = conform(with_added_games(spark.read.parquet(locate(spark, data_dir, GAMES)), data_dir), GAMES)
     teams = conform(spark.read.parquet(locate(spark, data_dir, TEAMS)), TEAMS)
 
     named = record_by_season(games).join(names_by_code(teams), "team_code", "left")
@@ -225,7 +235,7 @@ def all_time_totals(known: DataFrame, games: DataFrame, team_weeks: DataFrame) -
 def team_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every team's all-time totals, preferring the team-week feed to the schedule."""
     teams = conform(spark.read.parquet(locate(spark, data_dir, TEAMS)), TEAMS)
-    games = conform(spark.read.parquet(locate(spark, data_dir, GAMES)), GAMES)
+    games = conform(with_added_games(spark.read.parquet(locate(spark, data_dir, GAMES)), data_dir), GAMES)
     rosters = conform(spark.read.parquet(locate(spark, data_dir, ROSTERS)), ROSTERS)
     team_weeks = conform(spark.read.parquet(locate(spark, data_dir, TEAM_WEEKS)), TEAM_WEEKS)
     return all_time_totals(known_teams(teams, games, rosters), games, team_weeks)

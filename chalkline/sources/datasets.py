@@ -280,6 +280,29 @@ def find_dataset(spark: SparkSession, warehouse: str, dataset: Dataset) -> DataF
     return spark.range(0).drop("id")
 
 
+def with_added_games(stored: DataFrame, data_dir: str) -> DataFrame:
+    """The stored schedule and, if ``data_dir`` is a warehouse, the preseason games that a second source added.
+
+    The added games take the schedule's column names. One that a later schedule has come to list itself, with
+    either side at home, is left out, so that it does not count twice.
+    """
+    spark = stored.sparkSession
+    if not table_exists(spark, f"{data_dir}/core/preseason_game"):
+        return stored
+
+    pairing = F.sort_array(F.array(F.upper(F.trim("home_team")), F.upper(F.trim("away_team"))))
+    scheduled = conform(stored, GAMES).where(F.upper("season_type") == "PRE").withColumn("pairing", pairing)
+    stored_names = {field.name: name for field in GAMES.fields for name in field.candidates(stored.columns)[:1]}
+    added = (
+        spark.read.parquet(f"{data_dir}/core/preseason_game")
+        .withColumn("pairing", pairing)
+        .join(scheduled, ["season", "week", "pairing"], "left_anti")
+        .drop("pairing")
+        .withColumnsRenamed(stored_names)
+    )
+    return stored.unionByName(added, allowMissingColumns=True)
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     """Whether anything has been committed at ``path``. What a failed write leaves behind is hidden."""
     return bool(visible_entries(spark, path, at_most=1))

@@ -8,6 +8,7 @@ import pytest
 
 from chalkline.plans import maintenance, quality, second_sources
 from chalkline.plans.audit import current_runs
+from chalkline.reports.games import game_results, week_summary
 from chalkline.reports.pages import game_page
 from chalkline.reports.plays import plays_per_season
 from tests.tables import SMALL_SAMPLE, listed, ordered, write_files, write_table, write_tables
@@ -257,3 +258,16 @@ def test_injury_reports_are_mapped_to_persons_and_games(spark, tmp_path, warehou
         ("preseason_events", "incomplete"),
     ]
     assert listed(current_runs(spark, warehouse), "outcome") == [("partial",)]
+
+
+def test_added_preseason_games_count_in_reports_until_the_schedule_lists_them(spark, warehouse):
+    write_table(f"{warehouse}/core/team_season/part.parquet", "teams", [{"team": "OAK", "season": 2024}])
+    write_table(f"{warehouse}/core/game/first.parquet", "games", [game("known", season_type="PRE", week=1)])
+    added = [game(f"added {week}", season_type="PRE", week=week) for week in (2, 3)]
+    write_table(f"{warehouse}/core/preseason_game/part.parquet", "games", added)
+    assert ordered(game_results(spark, warehouse), "game_id") == [("added 2",), ("added 3",), ("known",)]
+
+    swapped = game("listed", season_type="pre", week=2) | {"home_team": "elm", "away_team": "OAK "}
+    write_table(f"{warehouse}/core/game/later.parquet", "games", [swapped, game("regular", season_type="REG", week=3)])
+    assert ordered(game_results(spark, warehouse), "game_id") == [("added 3",), ("known",), ("listed",), ("regular",)]
+    assert ordered(week_summary(spark, warehouse), "week", "games") == [(1, 1), (2, 1), (3, 2)]
