@@ -33,6 +33,9 @@ from chalkline.scratch import working_folder
 TILE_ENTRIES = 400_000
 ROW_ENTRIES = 1024
 
+# The rows of a block look up its figures in at most this many lanes.
+LANES = 256
+
 # An odd constant with well-mixed bits: 2^64 divided by the golden ratio.
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -269,6 +272,17 @@ def _random_tile(tiles: Column) -> Column:
     return F.pmod(F.xxhash64("block", "doc_id"), tiles)
 
 
+def _with_block_figures(rows: DataFrame, figures: DataFrame) -> DataFrame:
+    """The ``rows`` of the blocks that ``figures`` has a row for, each beside that row.
+
+    One block may hold a third of the corpus, too much for the task that a join on ``block`` would give it to.
+    The figures are therefore repeated for each lane that a block has rows in, and joined lane by lane.
+    """
+    rows = rows.withColumn("lane", F.pmod(F.xxhash64("doc_id"), F.lit(LANES)))
+    by_lane = rows.select("block", "lane").distinct().join(figures, "block")
+    return rows.repartition("block", "lane").join(by_lane.repartition("block", "lane"), ["block", "lane"]).drop("lane")
+
+
 def _cut_into_tiles(members: DataFrame, tile_entries: int) -> DataFrame:
     """``members`` with their ``tile`` and their block's number of ``tiles``; blocks of one row are dropped."""
     blocks = (
@@ -277,7 +291,7 @@ def _cut_into_tiles(members: DataFrame, tile_entries: int) -> DataFrame:
         .where(F.col("rows") > 1)
         .select("block", F.least("rows", "tiles").alias("tiles"))
     )
-    return members.join(blocks.hint("rebalance"), "block").withColumn("tile", _random_tile(F.col("tiles")))
+    return _with_block_figures(members, blocks).withColumn("tile", _random_tile(F.col("tiles")))
 
 
 def _largest_partners(rows: DataFrame, texts: DataFrame, shingle_words: int, threshold: Fraction) -> DataFrame:
@@ -337,7 +351,7 @@ def _retile_open_pairs(rows: DataFrame, largest_partners: DataFrame, tile_entrie
     limits = hopeful.groupBy("block").agg(F.min(size).alias("smallest"), F.max(largest_partner).alias("largest"))
     seeks = F.coalesce(largest_partner >= F.col("smallest"), F.lit(False))
     is_sought = F.coalesce(size <= F.col("largest"), F.lit(False)) & (seeks | ~F.col("is_stray"))
-    candidates = hopeful.join(limits.hint("rebalance"), "block").where(seeks | is_sought)
+    candidates = _with_block_figures(hopeful, limits).where(seeks | is_sought).checkpoint()
 
     seeking, sought = (F.sum(F.when(kind, entries).otherwise(0)) for kind in (seeks, is_sought))
     leading, trailing = F.col("leading"), F.col("trailing")
@@ -351,7 +365,7 @@ def _retile_open_pairs(rows: DataFrame, largest_partners: DataFrame, tile_entrie
         .where(leading > 0)
     )
     leads = F.when(F.col("seekers_lead"), seeks).otherwise(is_sought)
-    return candidates.join(blocks.hint("rebalance"), "block").select(
+    return _with_block_figures(candidates, blocks).select(
         "block",
         "doc_id",
         F.when(leads, _random_tile(leading)).otherwise(leading + _random_tile(trailing)).alias("tile"),
@@ -415,7 +429,7 @@ def jaccard_components(
             .where(F.col("components") > 1)
         )
         unfinished = (
-            in_large_blocks.join(divided_blocks.hint("rebalance"), "block")
+            _with_block_figures(in_large_blocks, divided_blocks)
             .select(*in_large_blocks.columns, (F.col("component_id") != F.col("main.component_id")).alias("is_stray"))
             .checkpoint()
         )
