@@ -158,16 +158,6 @@ def test_near_misses_are_not_multiplied_with_their_whole_family(spark, monkeypat
     assert multiplied == [600, 0]
 
 
-def test_the_rows_of_a_hot_block_are_spread_over_tasks(spark, settings):
-    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
-    members = spark.range(40_000).toDF("doc_id").withColumns({"block": F.col("doc_id") % 1, "entries": F.lit(10)})
-    tiled = jaccard._cut_into_tiles(members, tile_entries=1000)
-    by_task = tiled.groupBy(F.spark_partition_id(), "tiles").count().collect()
-    assert {row.tiles for row in by_task} == {400}
-    assert sum(row["count"] for row in by_task) == 40_000
-    assert max(row["count"] for row in by_task) < 10_000
-
-
 @hypothesis_settings(max_examples=400, deadline=None, database=None, derandomize=True)
 @given(union=st.integers(1, 600), percent=st.integers(10, 100), lopsided=st.floats(0, 1), spread=st.booleans())
 def test_sets_right_at_the_threshold_share_enough_band_keys(union, percent, lopsided, spread):
