@@ -313,21 +313,19 @@ def _largest_partners(rows: DataFrame, texts: DataFrame, shingle_words: int, thr
     return (
         incidence.where(F.col("is_stray"))
         .join(shared_columns.hint("rebalance"), "column", "left_semi")
-        .groupBy("doc_id", "size")
-        .agg(F.count("*").alias("overlap"))
-        .where(overlap * whole >= size * part)
         .groupBy("doc_id")
-        .agg(F.max(F.floor(overlap * (whole + part) / part) - size).alias("largest_partner"))
+        .agg(F.count("*").alias("overlap"), F.min(size).alias("size"))
+        .where(overlap * whole >= size * part)
+        .select("doc_id", (F.floor(overlap * (whole + part) / part) - size).alias("largest_partner"))
     )
 
 
-def _retile_open_pairs(rows: DataFrame, largest_partners: DataFrame, tile_entries: int) -> DataFrame:
-    """Step 4: tiles for ``_multiply_tiles`` that hold every pair of ``rows`` which could join two components.
+def _open_candidates(rows: DataFrame, largest_partners: DataFrame) -> DataFrame:
+    """Step 4: those of ``rows`` that could be in a link between two components of their block.
 
-    Such a pair has a stray that still *seeks* a partner, and a row that is small enough to be *sought*. The
-    lighter of these two kinds leads, so the work is at most twice the one times the other.
+    Such a link has a stray that still ``seeks`` a partner, and a row that is so small that it ``is_sought``.
     """
-    size, largest_partner, entries = F.col("size"), F.col("largest_partner"), F.col("entries")
+    size, largest_partner = F.col("size"), F.col("largest_partner")
     hopeful = (
         rows.join(largest_partners, "doc_id", "left")
         .withColumn("largest_partner", F.when(F.col("is_stray"), largest_partner))
@@ -337,8 +335,22 @@ def _retile_open_pairs(rows: DataFrame, largest_partners: DataFrame, tile_entrie
     limits = hopeful.groupBy("block").agg(F.min(size).alias("smallest"), F.max(largest_partner).alias("largest"))
     seeks = F.coalesce(largest_partner >= F.col("smallest"), F.lit(False))
     is_sought = F.coalesce(size <= F.col("largest"), F.lit(False)) & (seeks | ~F.col("is_stray"))
-    candidates = hopeful.join(limits.hint("rebalance"), "block").where(seeks | is_sought)
 
+    # The checkpoint ends the stage with this join, which leaves adaptive execution free to split a hot block.
+    return (
+        hopeful.join(limits.hint("rebalance"), "block")
+        .where(seeks | is_sought)
+        .select("block", "doc_id", "entries", seeks.alias("seeks"), is_sought.alias("is_sought"))
+        .checkpoint()
+    )
+
+
+def _tile_candidates(candidates: DataFrame, tile_entries: int) -> DataFrame:
+    """Tiles for ``_multiply_tiles`` in which every row that ``seeks`` meets every row that ``is_sought``.
+
+    The lighter of the two kinds leads, so the work is at most twice the one times the other.
+    """
+    seeks, is_sought, entries = F.col("seeks"), F.col("is_sought"), F.col("entries")
     seeking, sought = (F.sum(F.when(kind, entries).otherwise(0)) for kind in (seeks, is_sought))
     leading, trailing = F.col("leading"), F.col("trailing")
     blocks = (
@@ -419,11 +431,13 @@ def jaccard_components(
             .select(*in_large_blocks.columns, (F.col("component_id") != F.col("main.component_id")).alias("is_stray"))
             .checkpoint()
         )
-        if not unfinished.isEmpty():
+        if unfinished.count():
             largest_partners = _largest_partners(unfinished, texts, shingle_words, exact_threshold)
-            retiled = _retile_open_pairs(unfinished, largest_partners, tile_entries)
-            links = _multiply_tiles(retiled, texts, shingle_words, exact_threshold, spanning=True)
-            components = connected_components(links.union(components)).toDF("doc_id", "component_id")
+            candidates = _open_candidates(unfinished, largest_partners)
+            if candidates.count():
+                retiled = _tile_candidates(candidates, tile_entries)
+                links = _multiply_tiles(retiled, texts, shingle_words, exact_threshold, spanning=True)
+                components = connected_components(links.union(components)).toDF("doc_id", "component_id")
 
         return (
             sizes.join(components, "doc_id", "left")

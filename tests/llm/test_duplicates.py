@@ -155,7 +155,7 @@ def test_near_misses_are_not_multiplied_with_their_whole_family(spark, monkeypat
     forms = [filled_form(number, 2 if number % 2 else 9) for number in range(600)]
     found = jaccard.jaccard_components(corpus(spark, map(" ".join, forms)), 1, 0.9, tile_entries=40_000)
     assert ordered(found, "doc_id", "component_id") == [(number, 1 if number % 2 else number) for number in range(600)]
-    assert multiplied == [600, 0]
+    assert multiplied == [600]
 
 
 @hypothesis_settings(max_examples=400, deadline=None, database=None, derandomize=True)
