@@ -3,16 +3,24 @@
 from chalkline.__main__ import main
 from chalkline.llm import (
     bpe,
+    chat,
     exact_dedup,
     fingerprints,
     html_text,
     jaccard,
     language,
     packing,
+    periodic_runs,
     privacy,
     sharding,
+    spelling,
     toxicity,
 )
 
+JOB_MODULES = (
+    *(privacy, exact_dedup, jaccard, fingerprints, periodic_runs, spelling),
+    *(toxicity, language, html_text, chat, bpe, packing, sharding),
+)
+
 if __name__ == "__main__":
-    main(modules=[privacy, sharding, exact_dedup, language, html_text, fingerprints, jaccard, toxicity, bpe, packing])
+    main(modules=JOB_MODULES)
