@@ -21,7 +21,7 @@ from chalkline.functions.expressions import NOT_BLANK
 from chalkline.operators.publishing import upsert
 from chalkline.scratch import ensure_checkpoint_dir
 from chalkline.sources.datasets import RUNS, conform, find_dataset, table_exists
-from chalkline.sources.landing import arrow_location, hash_files, list_files, parse_text, read_records
+from chalkline.sources.landing import arrow_location, hash_files, list_files, parse_text, read_lines
 
 OUTCOMES = ("ok", "partial", "fail")
 
@@ -275,9 +275,7 @@ def update_run_registry(spark: SparkSession, warehouse: str, landing_dir: str) -
     reported in ``audit.quarantine_run_event``.
     """
     ensure_checkpoint_dir(spark)
-    lines = read_records(
-        spark, f"{landing_dir}/runlog", ".jsonl", lambda file: ((line.rstrip("\r\n"), None) for line in file)
-    ).select(F.concat(F.lit("runlog/"), "local_path").alias("source_file"), F.col("record").alias("line"))
+    lines = read_lines(spark, f"{landing_dir}/runlog", ".jsonl")
 
     # Spark's parser stops after the first value. Inside brackets it has to read on to the end, so a
     # line with anything glued to it is noticed too.
@@ -285,14 +283,15 @@ def update_run_registry(spark: SparkSession, warehouse: str, landing_dir: str) -
     as_text = ", ".join(f"{name} string" for name in RUN_EVENT_SCHEMA.names)
     parsed = F.when(is_json, F.from_json("line", as_text, {"allowSingleQuotes": "false"}))
     defect = (
-        F.when(F.col("is_broken"), "invalid_json")
+        F.when(~F.col("is_utf8"), "invalid_utf8")
+        .when(F.col("is_broken"), "invalid_json")
         .when(F.col("event").isNull() | F.col("run_id").isNull() | F.col("at").isNull(), "missing_field")
         .when(~F.col("event").isin("start", "finish"), "unknown_event")
     )
     events = (
         lines.where(F.col("line").rlike(NOT_BLANK))
-        .withColumn("parsed", parsed)
-        .select("source_file", "line", F.col("parsed").isNull().alias("is_broken"), "parsed.*")
+        .withColumns({"parsed": parsed, "source_file": F.concat(F.lit("runlog/"), "local_path")})
+        .select("source_file", "line", "is_utf8", F.col("parsed").isNull().alias("is_broken"), "parsed.*")
         .withColumn("at", parse_text(F.col("at"), "timestamp_ntz"))
         .withColumn("retry_count", parse_text(F.col("retry_count"), "int"))
         .withColumn("reason_code", defect)

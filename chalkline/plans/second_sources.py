@@ -15,9 +15,9 @@ from chalkline.operators.publishing import replace_table
 from chalkline.plans.audit import Run, log_finish, log_start
 from chalkline.plans.ingest import stage_delivery
 from chalkline.plans.quality import LoadRejected
-from chalkline.scratch import scratch_folder
+from chalkline.scratch import ensure_checkpoint_dir, scratch_folder
 from chalkline.sources.datasets import GAMES, PLAYERS, PLAYER_WEEKS, ROSTERS, conform, find_dataset, locate
-from chalkline.sources.landing import parse_text, read_csv_records, read_records
+from chalkline.sources.landing import parse_text, read_csv_records, read_documents
 
 SCOREBOARD_EVENT_SCHEMA = (
     "id string, date string, status string,"
@@ -44,22 +44,27 @@ def result_reconciliation(spark: SparkSession, data_dir: str, landing_dir: str,
     ``audit.quarantine_game_result``, and unreadable files ``audit.quarantine_scoreboard_file``.
     """
     games = conform(spark.read.parquet(locate(spark, data_dir, GAMES)), GAMES)
-    files = read_records(
-        spark, f"{landing_dir}/scoreboard", ".json", lambda file: [(file.read(), None)], recursive=True
-    ).select(F.concat(F.lit("scoreboard/"), "local_path").alias("source_file"), F.col("record").alias("text"))
 
     # Spark's parser stops after the first value. Inside brackets it has to read on to the end of the file.
     is_json = F.json_array_length(F.concat(F.lit("["), "text", F.lit(",0]"))).eqNullSafe(2)
-    unreadable = files.where(~is_json).select(
-        "source_file", F.lit("invalid_json").alias("reason_code"), F.current_timestamp().alias("discovered_at")
+    listed = F.from_json("text", "events array<string>", {"allowSingleQuotes": "false"})["events"]
+    ensure_checkpoint_dir(spark)
+    files = (
+        read_documents(spark, f"{landing_dir}/scoreboard", ".json")
+        .select("local_path", is_json.alias("is_json"), listed.alias("events"))
+        .checkpoint()
+    )
+    unreadable = files.where(~F.col("is_json")).select(
+        F.concat(F.lit("scoreboard/"), "local_path").alias("source_file"),
+        F.lit("invalid_json").alias("reason_code"),
+        F.current_timestamp().alias("discovered_at"),
     )
     unreadable.hint("rebalance").write.mode("overwrite").parquet(f"{warehouse}/audit/quarantine_scoreboard_file")
 
     # Events are typed one by one, because a single odd value would otherwise null the file's whole list.
-    listed = F.from_json("text", "events array<string>", {"allowSingleQuotes": "false"})["events"]
     events = (
-        files.where(is_json)
-        .select(F.explode(listed).alias("event"))
+        files.where(F.col("is_json"))
+        .select(F.explode("events").alias("event"))
         .select(F.from_json("event", SCOREBOARD_EVENT_SCHEMA).alias("event"))
         .where(F.col("event.status") == "final")
     )

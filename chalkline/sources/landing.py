@@ -6,22 +6,22 @@ listing, hashing and reading go through Arrow's file systems (POSIX, HDFS, S3, G
 tasks and stream the bytes.
 """
 
-import csv
 import hashlib
-import io
 import os
 import posixpath
 import re
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from itertools import islice
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 
 from chalkline.scratch import ensure_checkpoint_dir
+from chalkline.sources import records
 
 # What the content index leaves out: tool and build folders, and files that are code, archives, media or
 # tables. A folder with a slash matches paths that have all of its parts.
@@ -84,9 +84,8 @@ TEXT_FORMATS = {
     "timestamp_ntz": r"\d{4}-\d\d-\d\d[T ]\d\d:\d\d(:\d\d(\.\d+)?)?",
 }
 
-# Tasks hand their rows to Spark in batches of at most so many rows, or about so many characters.
+# Tasks hand a folder's entries to Spark in batches of at most so many.
 BATCH_ROWS = 10_000
-BATCH_CHARS = 16 << 20
 
 
 # Listing, hashing and reading
@@ -152,37 +151,50 @@ def list_files(spark: SparkSession, root: str, recursive: bool = True, missing_o
     return entries.where(F.col("kind") == "File").drop("kind")
 
 
-def read_records(
-    spark: SparkSession,
-    folder: str,
-    suffix: str,
-    split: Callable[[io.TextIOBase], Iterable[tuple[str, list[str] | None]]],
-    recursive: bool = False,
-) -> DataFrame:
-    """``local_path, record, fields`` for all that ``split`` finds in each file whose name ends in ``suffix``.
+class _TextFiles(NamedTuple):
+    """Files that are to be read: their listing, their size in all, the largest of them, and how to open one."""
 
-    ``split`` gets an open UTF-8 text with its line ends untouched, and gives each record's text and, if it
-    has any, its fields. A file that cannot be read fails the job; a missing folder has no records.
-    """
+    listing: DataFrame
+    total_bytes: int
+    largest: Row | None
+    open: records.Opener
+
+
+def _find_text_files(spark: SparkSession, folder: str, suffix: str, recursive: bool = False) -> _TextFiles:
     file_system, base, _ = arrow_location(folder, spark)
-    files = list_files(spark, folder, recursive, missing_ok=True).where(F.col("local_path").endswith(suffix))
-    row_type = pa.struct([("local_path", pa.string()), ("record", pa.string()), ("fields", pa.list_(pa.string()))])
+    listing = list_files(spark, folder, recursive, missing_ok=True).where(F.col("local_path").endswith(suffix))
+    total_bytes, largest = listing.agg(F.sum("size_bytes"), F.max(F.struct("size_bytes", "local_path"))).first()
+
+    def open_file(local_path: str) -> pa.NativeFile:
+        return file_system.open_input_file(posixpath.join(base, local_path))
+
+    return _TextFiles(listing, total_bytes or 0, largest, open_file)
+
+
+def _record_text(record: Column) -> Column:
+    """A record's bytes as text, without its line end. What is not UTF-8 is read as Latin-1, which keeps every byte."""
+    text = F.coalesce(F.try_validate_utf8(record.cast("string")), F.decode(record, "ISO-8859-1"))
+    line_end = F.when(text.endswith("\r\n"), 2).otherwise(text.endswith("\n").cast("int"))
+    return F.left(text, F.length(text) - line_end)
 
-    def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, chars = [], 0
-        for local_path in (path for batch in batches for path in batch["local_path"].to_pylist()):
-            with file_system.open_input_file(posixpath.join(base, local_path)) as stream:
-                for record, fields in split(io.TextIOWrapper(stream, "utf-8-sig", "replace", newline="\n")):
-                    rows.append((local_path, record, fields))
-                    chars += len(record)
-                    if len(rows) >= BATCH_ROWS or chars >= BATCH_CHARS:
-                        yield pa.RecordBatch.from_struct_array(pa.array(rows, row_type))
-                        rows, chars = [], 0
-        yield pa.RecordBatch.from_struct_array(pa.array(rows, row_type))
-
-    # The listing is tiny next to the bytes behind it, so its size must not set the number of tasks.
-    spread = files.repartition(spark.sparkContext.defaultParallelism, "local_path")
-    return spread.mapInArrow(read_files, "local_path string, record string, fields array<string>")
+
+def read_lines(spark: SparkSession, folder: str, suffix: str, range_bytes: int = records.RANGE_BYTES) -> DataFrame:
+    """``local_path, line, is_utf8`` for every line of the files in ``folder`` whose names end in ``suffix``.
+
+    Files are read in ranges of ``range_bytes``, so tasks share a large one. Only a line feed ends a line. A file
+    that cannot be read fails the job; a missing folder has no lines.
+    """
+    files = _find_text_files(spark, folder, suffix)
+    lines = records.lines_of(records.cut_into_ranges(files.listing, range_bytes), files.total_bytes, files.open)
+    is_utf8 = F.is_valid_utf8(F.col("record").cast("string"))
+    return lines.select("local_path", _record_text(F.col("record")).alias("line"), is_utf8.alias("is_utf8"))
+
+
+def read_documents(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
+    """``local_path, text`` for each file below ``folder`` whose name ends in ``suffix``; null if it is not UTF-8."""
+    files = _find_text_files(spark, folder, suffix, recursive=True)
+    text = F.ltrim(F.try_validate_utf8(F.col("record").cast("string")), F.lit("\ufeff"))
+    return records.contents_of(files.listing, files.total_bytes, files.open).select("local_path", text.alias("text"))
 
 
 def hash_files(listing: DataFrame, root: str, keep_bytes: int = 0) -> DataFrame:
@@ -376,68 +388,58 @@ def _narrowest_type(text: Column) -> Column:
 
 
 def read_csv_records(
-    spark: SparkSession, landing_dir: str, dataset: str, types: Mapping[str, str], separator: str = ","
+    spark: SparkSession,
+    landing_dir: str,
+    dataset: str,
+    types: Mapping[str, str],
+    separator: str = ",",
+    range_bytes: int = records.RANGE_BYTES,
 ) -> DataFrame:
     """Every record of ``<landing_dir>/<dataset>/*.csv``, typed, with the bad ones marked rather than lost.
 
     The columns are ``local_path``, those of the header, ``checks_failed`` and ``record``. For a good
-    record ``checks_failed`` is empty. Otherwise it holds ``field_count``, or ``type:<column>`` for each
-    value that does not fit, and ``record`` keeps the text.
+    record ``checks_failed`` is empty. Otherwise it holds a defect of ``records.csv_fields_of``, or
+    ``type:<column>`` for each value that does not fit, and ``record`` keeps the text. Files are read in ranges
+    of ``range_bytes``, which changes no result and puts no limit on a record's size.
 
     A column that ``types`` does not name gets the narrowest type that fits all its values, at the price
     of one more pass. Clock times stay text, where Spark's own inference would put them on today's date.
     Without any file there are no rows, and the columns are those of ``types``. A file with another header
     than the rest is an error, instead of being read by position.
     """
-    folder = f"{landing_dir}/{dataset}"
-
-    def split_csv(file: io.TextIOBase) -> Iterator[tuple[str, list[str] | None]]:
-        csv.field_size_limit(BATCH_CHARS)
-        lines = []
-        parsed = csv.reader((lines.append(line) or line for line in file), delimiter=separator)
-        while True:
-            try:
-                fields = next(parsed)
-            except csv.Error:
-                fields = None
-            except StopIteration:
-                return
-            if record := "".join(lines).removesuffix("\n").removesuffix("\r"):
-                yield record, fields
-            lines.clear()
-
-    # The largest file is the least likely to be blank.
-    files = list_files(spark, folder, recursive=False, missing_ok=True).where(F.col("local_path").endswith(".csv"))
-    header = list(types)
-    for largest in files.orderBy(F.desc("size_bytes"), "local_path").take(1):
-        file_system, base, _ = arrow_location(folder, spark)
-        with file_system.open_input_file(posixpath.join(base, largest.local_path)) as stream:
-            _, header = next(split_csv(io.TextIOWrapper(stream, "utf-8-sig", "replace", newline="\n")), ("", header))
-        if not header:
-            raise ValueError(f"{dataset}/{largest.local_path} has no readable header")
-
-    def after_header(file: io.TextIOBase) -> Iterator[tuple[str, list[str] | None]]:
-        records = split_csv(file)
-        line, own_header = next(records, ("", header))
-        if own_header != header:
-            raise ValueError(f"the header {line!r} differs from that of the other {dataset} files")
-        return records
-
-    is_well_formed = F.size("fields").eqNullSafe(len(header))
-    records = read_records(spark, folder, ".csv", after_header)
-    fields = {name: F.nullif(F.get("fields", place), F.lit("")) for place, name in enumerate(header)}
-    if untyped := {name: text for name, text in fields.items() if name not in types}:
-        narrowest = [_narrowest_type(text).alias(name) for name, text in untyped.items()]
-        types = {**types, **records.where(is_well_formed).agg(*narrowest).first().asDict()}
-
-    values = {name: parse_text(text, types[name]) for name, text in fields.items()}
-    misfits = [F.when(text.isNotNull() & values[name].isNull(), f"type:{name}") for name, text in fields.items()]
-    checks_failed = F.when(is_well_formed, F.array_compact(F.array(*misfits))).otherwise(F.lit(["field_count"]))
-    return records.withColumn("checks_failed", checks_failed).select(
+    if len(separator.encode()) != 1 or separator in '"\r\n':
+        raise ValueError(f"the separator must be one ASCII character and no quote or line end, not {separator!r}")
+    files = _find_text_files(spark, f"{landing_dir}/{dataset}", ".csv")
+    ranges, header = records.cut_into_ranges(files.listing, range_bytes), []
+    if files.largest:
+        # The largest file is the least likely to be blank.
+        with files.open(files.largest.local_path) as stream:
+            header = records.csv_header(stream, separator)
+        if header is None or len(set(header)) < len(header):
+            raise ValueError(f"{dataset}/{files.largest.local_path} has no header of distinct, readable names")
+        if files.largest.size_bytes > range_bytes:
+            ranges = records.with_quote_states(ranges, files.total_bytes, files.open, separator)
+    header = header or list(types)
+    rows = records.csv_fields_of(ranges, files.total_bytes, files.open, header, separator)
+
+    texts = {name: F.col(f"field_{place}") for place, name in enumerate(header)}
+    if untyped := [_narrowest_type(text).alias(name) for name, text in texts.items() if name not in types]:
+        types = {**types, **rows.agg(*untyped).first().asDict()}
+
+    # Values get columns of their own, so that each is parsed once although it is also checked.
+    values = {name: f"value_{place}" for place, name in enumerate(header)}
+    rows = rows.withColumns({values[name]: parse_text(texts[name], types[name]) for name in header})
+    misfits = [
+        F.when(texts[name].isNotNull() & F.isnull(values[name]), f"type:{name}")
+        for name in header
+        if types[name] != "string"
+    ]
+    is_bad = F.col("failures") != ""
+    return rows.withColumn("failures", F.concat_ws("\0", "defect", *misfits)).select(
         F.concat(F.lit(f"{dataset}/"), "local_path").alias("local_path"),
-        *(value.alias(name) for name, value in values.items()),
-        "checks_failed",
-        F.when(F.size("checks_failed") > 0, F.col("record")).alias("record"),
+        *(F.col(values[name]).alias(name) for name in header),
+        F.when(is_bad, F.split("failures", "\0")).otherwise(F.array()).alias("checks_failed"),
+        F.when(is_bad, _record_text(F.col("record"))).alias("record"),
     )
 
 
@@ -454,12 +456,12 @@ def stage_csv(
 
     Bad records are appended to ``audit.quarantine_record`` with their file and the reason.
     """
-    records = read_csv_records(spark, landing_dir, dataset, types, separator).persist()
+    rows = read_csv_records(spark, landing_dir, dataset, types, separator).persist()
     try:
-        good = records.where(F.size("checks_failed") == 0).drop("checks_failed", "record")
+        good = rows.where(F.size("checks_failed") == 0).drop("checks_failed", "record")
         good.write.mode("overwrite").parquet(f"{warehouse}/stg/{dataset}")
 
-        bad = records.where(F.size("checks_failed") > 0).select(
+        bad = rows.where(F.size("checks_failed") > 0).select(
             F.lit(run_id).cast("string").alias("run_id"),
             F.lit(dataset).alias("dataset"),
             "local_path",
@@ -470,5 +472,5 @@ def stage_csv(
         )
         bad.hint("rebalance").write.mode("append").parquet(f"{warehouse}/audit/quarantine_record")
     finally:
-        records.unpersist()
+        rows.unpersist()
     return spark.read.schema(good.schema).parquet(f"{warehouse}/stg/{dataset}")
