@@ -2,6 +2,7 @@
 
     python -m chalkline ingest_plays --warehouse /lake --delivery /landing/pbp_2024.parquet --season 2024
     python -m chalkline team_page --warehouse /lake --team bxr27
+    python -m chalkline warehouse_sql --warehouse /lake --query "SELECT season, count(*) FROM core.pbp GROUP BY 1"
     python -m chalkline drive_summary --data-dir /tables --output /reports/drives
 
 A job's options are the parameters of its function. Its result is shown, or written to ``--output``.
@@ -18,13 +19,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from chalkline.operators import changes
-from chalkline.plans import audit, ingest, maintenance, quality, second_sources
+from chalkline.plans import audit, backfill, ingest, injuries, maintenance, quality, rebuild, second_sources
 from chalkline.reports import catalog, documents, games, models, operations, pages, players, plays, teams
-from chalkline.sources import landing
+from chalkline.sources import landing, session_catalog
 from chalkline.streaming import live
 
 JOB_MODULES = (
-    *(ingest, maintenance, quality, second_sources, audit, changes, landing, live),
+    *(ingest, backfill, injuries, rebuild, maintenance, quality, second_sources, audit),
+    *(changes, landing, session_catalog, live),
     *(pages, games, teams, players, plays, operations, catalog, models, documents),
 )
 

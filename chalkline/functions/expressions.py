@@ -91,15 +91,34 @@ def row_digest(rows: DataFrame, columns: Sequence[str]) -> Column:
     (null, 'a'), so every value is followed by a mark that no text or number can equal.
     """
     end_of_value = F.lit(b"\xff\x00\xff")
+    return F.xxhash64(*(part for name in columns for part in (_hashable(rows, name), end_of_value)))
+
+
+def content_digest(rows: DataFrame) -> Column:
+    """A 64-bit digest of a whole row that can be stored, as it stays valid while its table gains columns.
+
+    Each value is hashed after the name of its column and nulls are left out, so it depends neither on the order
+    of the columns nor on whether a column is absent or null.
+    """
     parts = []
-    for name in columns:
-        value, data_type = rows[f"`{name}`"], rows.schema[name].dataType
-        if isinstance(data_type, ArrayType | MapType | StructType):
-            value = F.to_json(_with_sorted_maps(value, data_type), _EXACT_JSON)
-        parts += [value, end_of_value]
+    for name in sorted(rows.columns, key=str.lower):
+        value = _hashable(rows, name)
+        parts += [F.when(value.isNotNull(), name.lower()), value]
     return F.xxhash64(*parts)
 
 
+def digest_of_all(digest: Column) -> Column:
+    """An aggregate of row digests that does not depend on their order: their exact sum, in which repeats count."""
+    return F.coalesce(F.sum(digest.cast("decimal(28,0)")), F.lit(0)).cast("string")
+
+
+def _hashable(rows: DataFrame, name: str) -> Column:
+    value, data_type = F.col(f"`{name}`"), rows.schema[name].dataType
+    if isinstance(data_type, ArrayType | MapType | StructType):
+        return F.to_json(_with_sorted_maps(value, data_type), _EXACT_JSON)
+    return value
+
+
 # JSON that loses nothing: by default null fields are left out and times are cut to milliseconds.
 _EXACT_JSON = {
     "ignoreNullFields": "false",

@@ -6,10 +6,9 @@ equals only null, and with repeated keys every differing pair is an update. A co
 lacks is null there.
 """
 
-from collections.abc import Mapping, Sequence
-from functools import reduce
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chalkline.functions.expressions import NULL_TEXT, row_digest
@@ -64,8 +63,10 @@ def _keyed_versions(
     return rows.withColumns({"_key": F.struct(*keys), "_digest": row_digest(rows, compared)})
 
 
-def _changes_per_key(versions: DataFrame, *key: str) -> DataFrame:
-    """What each key of ``_keyed_versions`` adds to each of the ``CHANGE_COUNTS``.
+def changes_by_key(
+    incoming: DataFrame, existing: DataFrame | None, keys: Sequence[str], compared: Sequence[str] | None = None
+) -> DataFrame:
+    """What each ``_key`` of either side adds to each of the ``CHANGE_COUNTS``.
 
     There is no join and no pair is ever formed: the differing pairs of a key are all its pairs minus
     those within each version, and both numbers follow from counts.
@@ -75,9 +76,10 @@ def _changes_per_key(versions: DataFrame, *key: str) -> DataFrame:
     pairs = new.cast("decimal(18,0)") * old.cast("decimal(18,0)")
     is_incoming = F.col("_is_incoming")
     return (
-        versions.groupBy(*key, "_digest")
+        _keyed_versions(incoming, existing, keys, compared)
+        .groupBy("_key", "_digest")
         .agg(F.count_if(is_incoming).alias("incoming_rows"), F.count_if(~is_incoming).alias("existing_rows"))
-        .groupBy(*key)
+        .groupBy("_key")
         .agg(F.sum(new).alias("incoming_rows"), F.sum(old).alias("existing_rows"), F.sum(pairs).alias("equal_pairs"))
         .withColumns(
             {
@@ -101,31 +103,10 @@ def count_changes(
     ``existing`` is ``None`` on a first load. ``compared`` defaults to all columns. ``duplicate_keys``
     counts the keys that occur more than once in ``incoming``, which saves a load a pass of its own.
     """
-    per_key = _changes_per_key(_keyed_versions(incoming, existing, keys, compared), "_key")
+    per_key = changes_by_key(incoming, existing, keys, compared)
     return per_key.agg(*(F.sum(name).alias(name) for name in CHANGE_COUNTS)).fillna(0)
 
 
-def count_changes_together(tables: Mapping[str, tuple[DataFrame, DataFrame | None, Sequence[str]]]) -> dict[str, Row]:
-    """``count_changes`` of each named ``incoming, existing, keys``, all sharing one set of shuffles."""
-    versions = [
-        _keyed_versions(*sides, None).select(
-            F.lit(name).alias("_table"), F.col("_key").alias(name), "_digest", "_is_incoming"
-        )
-        for name, sides in tables.items()
-    ]
-    stacked = reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), versions)
-    counts = [
-        F.struct(
-            *(
-                F.coalesce(F.sum(F.when(F.col("_table") == table, F.col(name))), F.lit(0)).alias(name)
-                for name in CHANGE_COUNTS
-            )
-        ).alias(table)
-        for table in tables
-    ]
-    return _changes_per_key(stacked, "_table", *tables).agg(*counts).first().asDict()
-
-
 def list_changes(
     incoming: DataFrame,
     existing: DataFrame | None,

@@ -1,132 +1,241 @@
 """Changing a Parquet table or part of it, so that doing it twice equals doing it once.
 
 New files are written beside the table and swapped in only when every task has succeeded, so lost
-executors and failed jobs leave the stored rows as they were. For partitions Spark does that itself, by
-dynamic partition overwrite, and never rewrites those that are not concerned. Plain Parquet has no
-transactions, though: the swap is two steps per table or partition, and a table takes one writer at a time.
+executors and failed jobs leave the stored rows as they were. What they replace moves to ``_versions`` beside
+the table and is not deleted, so give that folder an expiry rule. Plain Parquet has no transactions, though:
+the swap is two steps per table or partition, and a table takes one writer at a time.
+
+Every function here also stores the table's schema, and renews its name in an open warehouse.
 """
 
 import posixpath
 from collections.abc import Collection, Sequence
+from dataclasses import dataclass
 from datetime import UTC, datetime
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
+
+from chalkline.functions.expressions import content_digest, digest_of_all
+from chalkline.scratch import working_folder
+from chalkline.sources.session_catalog import renew_entry
+from chalkline.sources.store import Store
+from chalkline.sources.tables import survey_schema, table_exists
 
-from chalkline.sources.datasets import table_exists, visible_entries
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class ColumnTypeChanged(ValueError):
     """A delivery has a column of another type than the stored table."""
 
 
-def replace_table(rows: DataFrame, table: str, by_season: bool = False) -> int:
-    """Make ``rows`` the whole content of ``table``, and return their number.
+@dataclass(frozen=True)
+class Layout:
+    """How a table's rows are arranged in its files, so that a lookup can skip most of them.
 
-    Spark's own overwrite deletes a table before it writes the new one. Here the old version stays in place
-    until the new one is complete, and is then moved to ``_versions`` beside it. Nothing is deleted, so a bad
-    delivery can be rolled back; give that folder an expiry rule.
+    Files are sorted by ``sort_by``, which makes the minimum and maximum of each row group telling. ``spread`` says
+    which rows share a file: ``range`` gives each file a range of the sort order of its own, ``rebalance`` only
+    makes files of an even size, and ``as_read`` spends no shuffle. ``bloom_filters`` rule out the row groups
+    that the statistics of those columns cannot.
     """
+
+    sort_by: Sequence[str] = ()
+    spread: str = "rebalance"
+    bloom_filters: Sequence[str] = ()
+    row_group_bytes: int = 32 << 20
+
+    def write(self, rows: DataFrame, folder: str, by_season: bool, *figures: Column) -> dict:
+        """Write ``rows`` to a new folder, and return the aggregates ``figures`` over them."""
+        partitioning = ["season"] if by_season else []
+        order = [*partitioning, *(name for name in self.sort_by if name in rows.columns)]
+        if self.spread == "range":
+            rows = rows.repartitionByRange(*order)
+        elif self.spread == "rebalance":
+            rows = rows.hint("rebalance", *partitioning)
+        observed = Observation()
+        rows = rows.observe(observed, *figures) if figures else rows
+
+        options = {"parquet.block.size": self.row_group_bytes, "parquet.bloom.filter.adaptive.enabled": True}
+        options |= {f"parquet.bloom.filter.enabled#{name}": True for name in self.bloom_filters}
+        writer = (rows.sortWithinPartitions(*order) if order else rows).write
+        writer.partitionBy(*partitioning).options(**options).parquet(folder)
+        return observed.get if figures else {}
+
+
+def season_folder(season: int | None) -> str:
+    return f"season={NULL_PARTITION if season is None else season}"
+
+
+# Stored schemas
+
+
+def stored_form(schema: StructType, partition_column: str | None = None) -> StructType:
+    """``schema`` as a table reads back: nullable, without metadata, and with the partition column last."""
+    fields = sorted(schema.toNullable(), key=lambda field: field.name == partition_column)
+    return StructType([StructField(field.name, field.dataType) for field in fields])
+
+
+def store_schema(spark: SparkSession, table: str, schema: StructType, is_log: bool = False) -> None:
+    """Note a table's columns for its readers, unless they are noted already."""
+    store, note = Store(spark, table), {"schema": stored_form(schema).jsonValue(), "is_log": is_log}
+    number, latest = store.latest_note(f"{table}/_schema")
+    if latest != note:
+        store.add_note(f"{table}/_schema", number + 1, note)
+
+
+def table_schema(spark: SparkSession, table: str) -> StructType:
+    """A table's stored schema. Without one its files are surveyed, and an absent table has no columns."""
+    if note := Store(spark, table).latest_note(f"{table}/_schema")[1]:
+        return StructType.fromJson(note["schema"])
+    return survey_schema(spark, table) if table_exists(spark, table) else StructType()
+
+
+def widen(stored: StructType, delivered: StructType) -> StructType:
+    """``stored`` with the new columns of ``delivered``, matched by name. A changed type is ``ColumnTypeChanged``."""
+    types = {field.name.lower(): field.dataType.simpleString() for field in stored}
+    for field in delivered:
+        delivered_type = field.dataType.simpleString()
+        if (stored_type := types.get(field.name.lower(), delivered_type)) != delivered_type:
+            raise ColumnTypeChanged(f"{field.name} is stored as {stored_type}, but was delivered as {delivered_type}")
+    return StructType([*stored, *(field for field in delivered if field.name.lower() not in types)])
+
+
+def check_compatible(rows: DataFrame, table: str, partition_column: str = "season") -> StructType:
+    """Raise unless ``rows`` can replace partitions of ``table``, and return the schema that it would then have."""
     spark = rows.sparkSession
-    parent, name = posixpath.split(table)
+    if not all(name.startswith(f"{partition_column}=") for name in Store(spark, table).visible(table)):
+        raise ValueError(f"{table} is not partitioned by {partition_column}, so no part of it can be replaced")
+    stored = StructType([field for field in table_schema(spark, table) if field.name != partition_column])
+    return stored_form(widen(stored, rows.schema), partition_column)
+
+
+# Whole tables
+
+
+def swap_in(spark: SparkSession, table: str, parts: dict[str, str | None]) -> None:
+    """Put finished folders in the place of the named parts of a table; ``None`` only retires the part.
+
+    The empty name stands for the whole table.
+    """
+    store, (parent, name) = Store(spark, table), posixpath.split(table)
     version = f"{parent}/_versions/{name}/{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
+    for part, incoming in parts.items():
+        live = posixpath.join(table, part).rstrip("/")
+        if store.exists(live):
+            store.move(live, posixpath.join(version, part).rstrip("/"))
+        if incoming:
+            store.move(incoming, live)
 
-    written = Observation()
-    partitioning = ["season"] if by_season else []
-    counted = rows.hint("rebalance", *partitioning).observe(written, F.count("*").alias("rows"))
-    counted.write.partitionBy(*partitioning).parquet(f"{version}-incoming")
-    if by_season and not written.get["rows"]:
-        # Without a file, a table that is empty could not be told from one that was never loaded.
-        rows.drop("season").limit(0).write.parquet(f"{version}-incoming/season=0")
-
-    live, incoming, retired = map(spark._jvm.org.apache.hadoop.fs.Path, [table, f"{version}-incoming", version])
-    file_system = live.getFileSystem(spark._jsc.hadoopConfiguration())
-    if (file_system.exists(live) and not file_system.rename(live, retired)) or not file_system.rename(incoming, live):
-        raise OSError(f"could not swap {version}-incoming in for {table}")
-    return written.get["rows"]
-
-
-def check_compatible(
-    rows: DataFrame, table: str, partition_column: str = "season", touched: Collection = ()
-) -> StructType:
-    """Raise unless ``rows`` can be stored beside those in ``table``, and return the table's schema.
-
-    Columns are matched by name. New and missing ones are fine, as readers merge the schemas of the files,
-    but a changed type raises ``ColumnTypeChanged``. The schema covers every file of the partitions whose
-    values are ``touched``, as those are about to be read, and one file of each other partition.
+
+def overwrite_table(rows: DataFrame, table: str) -> DataFrame:
+    """Overwrite a table that can always be made again, such as a staging table, and return it as it reads back.
+
+    This is Spark's own overwrite, which keeps no old version and leaves the table absent if the job fails.
     """
     spark = rows.sparkSession
-    partitions = visible_entries(spark, table)
-    if not all(name.startswith(f"{partition_column}=") for name in partitions):
-        raise ValueError(f"{table} is not partitioned by {partition_column}, so no part of it can be replaced")
-    whole = {f"{partition_column}={'__HIVE_DEFAULT_PARTITION__' if value is None else value}" for value in touched}
-    samples = [
-        f"{table}/{partition}/{name}"
-        for partition in partitions
-        for name in visible_entries(spark, f"{table}/{partition}", None if unquote(partition) in whole else 1)
-    ]
-    stored = spark.read.option("mergeSchema", True).parquet(*samples) if samples else rows.drop(partition_column)
-
-    stored_types = {name.lower(): data_type for name, data_type in stored.dtypes}
-    for name, data_type in rows.dtypes:
-        stored_type = stored_types.get(name.lower(), data_type)
-        if stored_type != data_type:
-            raise ColumnTypeChanged(f"{name} is stored as {stored_type}, but was delivered as {data_type}")
-    return StructType([*stored.schema, rows.schema[partition_column]])
+    rows.write.mode("overwrite").parquet(table)
+    store_schema(spark, table, rows.schema)
+    renew_entry(spark, table)
+    return spark.read.schema(rows.schema).parquet(table)
+
+
+def replace_table(rows: DataFrame, table: str, by_season: bool = False, layout: Layout = Layout()) -> int:
+    """Make ``rows`` the whole content of ``table``, and return their number.
+
+    The old version stays in place until the new one is complete. If the two turn out to have the same columns
+    and rows, in whatever order, it stays for good.
+    """
+    spark, store = rows.sparkSession, Store(rows.sparkSession, table)
+    schema = stored_form(rows.schema, "season" if by_season else None)
+    with working_folder(spark, "_incoming", posixpath.dirname(table)) as folder:
+        incoming = f"{folder}/rows"
+        figures = [F.count("*").alias("rows"), digest_of_all(content_digest(rows)).alias("digest")]
+        summary = layout.write(rows, incoming, by_season, *figures) | {"schema": schema.json(), "by_season": by_season}
+        if by_season and not summary["rows"]:
+            # Without a file, a table that is empty could not be told from one that was never loaded.
+            rows.drop("season").limit(0).write.parquet(f"{incoming}/season=0")
+
+        if store.latest_note(f"{table}/_digests")[1] != summary | {"files": _file_names(store, table, by_season)}:
+            store_schema(spark, incoming, schema)
+            store.add_note(f"{incoming}/_digests", 1, summary | {"files": _file_names(store, incoming, by_season)})
+            swap_in(spark, table, {"": incoming})
+            renew_entry(spark, table)
+    return summary["rows"]
+
+
+def _file_names(store: Store, table: str, by_season: bool) -> str:
+    return store.fingerprint(f"{table}/season=*" if by_season else table)
+
+
+# Parts of tables
 
 
 def replace_seasons(
     rows: DataFrame,
     table: str,
-    seasons: Sequence[int],
-    sort_by: Sequence[str] = (),
-    rebalance: bool = False,
-    admitted: Collection[int] | None = None,
+    seasons: Collection[int | None],
+    layout: Layout = Layout(spread="as_read"),
+    withdrawn: Collection[int | None] = (),
 ) -> None:
     """Make the rows of ``seasons`` the whole content of those seasons, creating the table if need be.
 
-    A season for which there are no rows is cleared. Files are sorted by ``sort_by``, which lets lookups
-    skip most row groups. ``rebalance`` spends a shuffle on files of an even size; without it, every task
-    writes a file for each season that it has rows of. A load that has run ``check_compatible`` and counted
-    the rows already names the seasons that have any as ``admitted``, which saves doing both again.
+    A season for which there are no rows is cleared, and those that are ``withdrawn`` are removed. Other seasons
+    are not rewritten, and read a new column as null.
     """
-    rows = rows.where(F.col("season").isin(list(seasons))).withColumn("season", F.col("season").cast("int"))
-    if admitted is None:
-        check_compatible(rows, table)
-        admitted = [row.season for row in rows.select("season").distinct().collect()]
+    spark, store = rows.sparkSession, Store(rows.sparkSession, table)
+    rows = rows.where(is_among("season", seasons)).withColumn("season", F.col("season").cast("int"))
+    schema = check_compatible(rows, table)
+
+    with working_folder(spark, "_incoming", table) as folder:
+        if seasons:
+            layout.write(rows, f"{folder}/rows", by_season=True)
+        parts = {name: f"{folder}/rows/{name}" for name in map(season_folder, seasons)}
+        for incoming in parts.values():
+            if not store.exists(incoming):
+                rows.drop("season").limit(0).write.parquet(incoming)
+        store_schema(spark, table, schema)
+        swap_in(spark, table, parts | dict.fromkeys(map(season_folder, withdrawn)))
+    renew_entry(spark, table)
+
+
+def replace_partition(rows: DataFrame, table: str, partition_column: str, number: int) -> None:
+    """Make ``rows`` the partition of ``table`` with that number. A new one appears in a single step."""
+    spark = rows.sparkSession
+    schema = check_compatible(rows.withColumn(partition_column, F.lit(number)), table, partition_column)
+    with working_folder(spark, "_incoming", table) as folder:
+        rows.hint("rebalance").write.parquet(f"{folder}/rows")
+        store_schema(spark, table, schema)
+        swap_in(spark, table, {f"{partition_column}={number:d}": f"{folder}/rows"})
+    renew_entry(spark, table)
+
 
-    if admitted:
-        spread = rows.hint("rebalance", "season") if rebalance else rows
-        writer = spread.sortWithinPartitions("season", *sort_by).write.partitionBy("season")
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(table)
-    # A dynamic overwrite never touches a partition that gets no rows, so those are emptied by name.
-    for season in set(seasons) - set(admitted):
-        rows.drop("season").where(F.lit(False)).write.mode("overwrite").parquet(f"{table}/season={season:d}")
+def is_among(column: str, values: Collection) -> Column:
+    """Whether ``column`` has one of a few ``values``, which may include null. It lets a scan skip the others."""
+    is_listed = F.col(column).isin([value for value in values if value is not None])
+    return is_listed | F.col(column).isNull() if None in values else is_listed
 
 
 def upsert(rows: DataFrame, table: str, keys: Sequence[str], partition_column: str) -> None:
     """Let each row replace all stored rows of its key, or add it. All other stored rows stay.
 
     Null equals null in keys. The key must determine the partition. ``rows`` are read three times, so
-    persist or checkpoint them if they are expensive.
+    persist or checkpoint them if they are expensive. Streams call this for every batch, so it leaves the
+    swap to Spark's dynamic partition overwrite, which keeps no old versions.
     """
     spark = rows.sparkSession
-    merged = rows
+    merged, schema = rows, check_compatible(rows, table, partition_column)
     if table_exists(spark, table):
         # There are few partitions, and naming them keeps the scan away from all the others.
         touched = [row[0] for row in rows.select(partition_column).distinct().collect()]
-        schema = check_compatible(rows, table, partition_column, touched)
-        is_touched = F.col(partition_column).isin([value for value in touched if value is not None])
-        if None in touched:
-            is_touched |= F.col(partition_column).isNull()
-        stored = spark.read.schema(schema.toNullable()).parquet(table).where(is_touched)
+        stored = spark.read.schema(schema).parquet(table).where(is_among(partition_column, touched))
 
         same_key = [F.col(f"stored.{key}").eqNullSafe(F.col(f"incoming.{key}")) for key in keys]
         untouched = stored.alias("stored").join(rows.select(*keys).alias("incoming"), same_key, "left_anti")
         merged = untouched.unionByName(rows, allowMissingColumns=True)
 
+    store_schema(spark, table, schema)
     # Rebalancing gathers small partitions into few files and spreads a large one over many tasks.
     writer = merged.hint("rebalance", partition_column).write.partitionBy(partition_column)
     writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(table)
+    renew_entry(spark, table)

@@ -4,24 +4,35 @@ Parquet rows cannot be updated, so a run is logged as two events in ``audit.run_
 finish. ``current_runs`` folds those into the stored registry ``audit.ingest_run`` to give one row per
 run. A load that dies without a word has no finish, and so shows up with a null outcome.
 
+Each delivery is also kept byte for byte in the raw zone, ``<warehouse>/raw``, under a path of its own that tells
+the time. The loads read that copy, so what they publish is what was hashed and logged.
+
 All times are UTC, stored without a zone.
 """
 
 import json
-from collections.abc import Mapping
+import posixpath
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
+from functools import partial
+from typing import NamedTuple
 from uuid import uuid4
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from chalkline.functions.expressions import NOT_BLANK
-from chalkline.operators.publishing import upsert
+from chalkline.operators.logs import FILE_BYTES, append_to_log, compact_log
+from chalkline.operators.publishing import overwrite_table, upsert
 from chalkline.scratch import ensure_checkpoint_dir
-from chalkline.sources.datasets import RUNS, conform, find_dataset, table_exists
+from chalkline.sources.datasets import RUNS, TABLE_STATS, conform, find_dataset, table_path
 from chalkline.sources.landing import arrow_location, hash_files, list_files, parse_text, read_lines
+from chalkline.sources.run_events import runs_from_events_sql
+from chalkline.sources.tables import BOOKKEEPING, read_table, table_exists
 
 OUTCOMES = ("ok", "partial", "fail")
 
@@ -57,6 +68,14 @@ TABLE_STAT_SCHEMA = pa.schema(
     }
 )
 
+SOURCE_FILE_SCHEMA = """
+    file_id string, run_id string, source string, dataset string, url string, local_path string,
+    retrieved_at timestamp_ntz, sha256 string, size_bytes bigint, raw_snapshot string, raw_path string
+"""
+
+# The three logs that grow with every load, each with the column by which it is mostly searched.
+AUDIT_LOGS = {"audit.run_event": "run_id", "audit.ingest_source_file": "run_id", "audit.ingest_table_stat": "table_fqn"}
+
 
 # Writing the trail
 
@@ -92,6 +111,12 @@ class Run:
         )
 
 
+def _log_records(spark: SparkSession, records: list[dict], schema: pa.Schema, log: str) -> None:
+    # Left to itself, Spark would take the times for those of the session's zone.
+    rows = spark.createDataFrame(pa.Table.from_pylist(records, schema), from_arrow_schema(schema, True))
+    append_to_log(rows.coalesce(1), log)
+
+
 def log_start(spark: SparkSession, warehouse: str, *runs: Run) -> None:
     """Register runs, with their parameters, as started now."""
     starts = [
@@ -105,8 +130,7 @@ def log_start(spark: SparkSession, warehouse: str, *runs: Run) -> None:
         }
         for run in runs
     ]
-    events = spark.createDataFrame(pa.Table.from_pylist(starts, RUN_EVENT_SCHEMA))
-    events.coalesce(1).write.mode("append").parquet(f"{warehouse}/audit/run_event")
+    _log_records(spark, starts, RUN_EVENT_SCHEMA, f"{warehouse}/audit/run_event")
     for run in runs:
         run.is_started = True
 
@@ -122,20 +146,20 @@ def log_finish(spark: SparkSession, warehouse: str, *runs: Run) -> None:
     # Only a run that another process started has to be looked up.
     unknown = {run.run_id for run in runs if not run.is_started}
     if unknown and table_exists(spark, f"{warehouse}/audit/run_event"):
-        logged = spark.read.schema("run_id string").parquet(f"{warehouse}/audit/run_event")
+        logged = read_table(spark, f"{warehouse}/audit/run_event").select("run_id")
         unknown -= {row.run_id for row in logged.where(F.col("run_id").isin(unknown)).collect()}
     if unknown:
         raise LookupError(f"no run with the id {unknown.pop()} was started")
 
     if table_stats := [statistic for run in runs for statistic in run.table_stats]:
-        stats = spark.createDataFrame(pa.Table.from_pylist(table_stats, TABLE_STAT_SCHEMA))
-        stats.coalesce(1).write.mode("append").parquet(f"{warehouse}/audit/ingest_table_stat")
+        _log_records(spark, table_stats, TABLE_STAT_SCHEMA, f"{warehouse}/audit/ingest_table_stat")
 
+    now = datetime.now(UTC)
     finishes = [
         {
             "event": "finish",
             "run_id": run.run_id,
-            "at": datetime.now(UTC),
+            "at": now,
             "outcome": run.outcome,
             "retry_count": run.retry_count,
             "counts_json": json.dumps(run.counts, separators=(",", ":"), ensure_ascii=False),
@@ -145,8 +169,117 @@ def log_finish(spark: SparkSession, warehouse: str, *runs: Run) -> None:
         }
         for run in runs
     ]
-    events = spark.createDataFrame(pa.Table.from_pylist(finishes, RUN_EVENT_SCHEMA))
-    events.coalesce(1).write.mode("append").parquet(f"{warehouse}/audit/run_event")
+    _log_records(spark, finishes, RUN_EVENT_SCHEMA, f"{warehouse}/audit/run_event")
+
+
+@contextmanager
+def audited(spark: SparkSession, warehouse: str, run: Run) -> Iterator[Run]:
+    """Log ``run`` as started, and as finished when the block ends. An error is recorded and raised again."""
+    log_start(spark, warehouse, run)
+    try:
+        yield run
+    except Exception as error:
+        run.outcome, run.error = "fail", error
+        raise
+    finally:
+        log_finish(spark, warehouse, run)
+
+
+# Delivered files and the raw zone
+
+
+class Snapshot(NamedTuple):
+    """A delivery's copy in the raw zone: where it came from, its path within the warehouse, and its hashed files."""
+
+    delivery: str
+    raw_path: str
+    files: DataFrame
+
+
+class Receipt(NamedTuple):
+    """That a run takes a ``part`` of a delivery, a file or folder within it, or by default all of it."""
+
+    run: Run
+    dataset: str
+    origin_url: str | None = None
+    part: str = ""
+
+
+def is_within(part: str) -> Column:
+    """Whether a listed file is, or lies below, that ``part`` of its delivery."""
+    return F.concat("local_path", F.lit("/")).startswith(f"{part}/") if part else F.lit(True)
+
+
+def delivered_files(spark: SparkSession, delivery: str, suffix: str | None = None) -> DataFrame:
+    """The listing of a delivery's data files, spread over tasks.
+
+    With a ``suffix``, the delivery is a folder and all its files of that ending count, empty and hidden ones
+    too. Without, it is a Parquet file or table, whose markers and checksum files are left out.
+    """
+    path = F.concat(F.lit("/"), "local_path")
+    if suffix:
+        files = list_files(spark, delivery, recursive=False, missing_ok=True).where(path.endswith(suffix))
+    else:
+        is_data = path.endswith(".parquet") & ~path.rlike(BOOKKEEPING.pattern)
+        files = list_files(spark, delivery).where(~path.rlike("/[_.]") | is_data)
+    file_system, base, _ = arrow_location(delivery, spark)
+    is_one_file = file_system.get_file_info(base).is_file
+    return files if is_one_file else files.repartition(spark.sparkContext.defaultParallelism, "local_path")
+
+
+def keep_raw(files: DataFrame, delivery: str, warehouse: str, dataset: str) -> Snapshot:
+    """A new snapshot of ``delivered_files``. They are hashed and copied, in one pass, when its ``files`` are used."""
+    _, base, _ = arrow_location(delivery, files.sparkSession)
+    name = posixpath.basename(base).lstrip("_.") or dataset
+    raw_path = f"raw/{dataset}/{datetime.now(UTC):%Y%m%dT%H%M%SZ}-{uuid4().hex[:8]}/{name}"
+    return Snapshot(base, raw_path, hash_files(files, delivery, copy_to=f"{warehouse}/{raw_path}").drop("content"))
+
+
+def log_snapshot(snapshot: Snapshot, warehouse: str, receipts: Sequence[Receipt]) -> list[dict]:
+    """Append the files of each receipt to ``audit.ingest_source_file``, with their origin, size and SHA-256.
+
+    ``local_path`` is where a file was delivered. ``raw_path`` is its copy, and ``raw_snapshot`` the file or folder
+    that the run read, both within the warehouse. Returns for each receipt that ``snapshot``, the number of
+    ``files``, their ``bytes``, and the ``sha256`` if there is just one.
+    """
+    raw_parts = [posixpath.join(snapshot.raw_path, receipt.part).rstrip("/") for receipt in receipts]
+    described, figures = [], []
+    for (run, dataset, origin_url, part), raw_part in zip(receipts, raw_parts, strict=True):
+        facts = dict(run_id=run.run_id, source=run.source, dataset=dataset, url=origin_url, raw_snapshot=raw_part)
+        columns = [F.lit(value).cast("string").alias(name) for name, value in facts.items()]
+        described.append(F.when(is_within(part), F.struct(*columns)))
+        size, sha256 = (F.when(F.col("run_id") == run.run_id, F.col(name)) for name in ("size_bytes", "sha256"))
+        summary = F.struct(
+            F.count(size).alias("files"),
+            F.coalesce(F.sum(size), F.lit(0)).alias("bytes"),
+            F.when(F.count(size) == 1, F.min(sha256)).alias("sha256"),
+        )
+        figures.append(summary.alias(run.run_id))
+
+    def below(root: str) -> Column:
+        return F.concat_ws("/", F.lit(root), F.nullif("local_path", F.lit("")))
+
+    observed = Observation()
+    files = snapshot.files.select("*", F.inline(F.array_compact(F.array(*described)))).hint("rebalance")
+    entries = files.observe(observed, *figures).select(
+        F.sha2(F.concat_ws(" ", "run_id", below(snapshot.delivery)), 256).alias("file_id"),
+        "run_id",
+        "source",
+        "dataset",
+        "url",
+        below(snapshot.delivery).alias("local_path"),
+        F.col("modified_at").alias("retrieved_at"),
+        "sha256",
+        "size_bytes",
+        "raw_snapshot",
+        below(snapshot.raw_path).alias("raw_path"),
+    )
+    append_to_log(entries, f"{warehouse}/audit/ingest_source_file")
+    summaries = observed.get
+    return [
+        {"snapshot": raw_part} | summaries[receipt.run.run_id].asDict()
+        for receipt, raw_part in zip(receipts, raw_parts, strict=True)
+    ]
 
 
 def log_source_files(
@@ -158,50 +291,63 @@ def log_source_files(
     suffix: str | None = None,
     origin_url: str | None = None,
 ) -> dict:
-    """Append the origin, size and SHA-256 of a delivery's files to ``audit.ingest_source_file``.
+    """Keep all ``delivered_files`` at ``path`` in the raw zone and log them for one run; see ``log_snapshot``."""
+    snapshot = keep_raw(delivered_files(spark, path, suffix), path, warehouse, dataset)
+    return log_snapshot(snapshot, warehouse, [Receipt(run, dataset, origin_url)])[0]
 
-    With a ``suffix``, ``path`` is a folder and all its files of that ending count, empty and hidden ones
-    too. Without, it is a Parquet file or table, whose markers and checksum files are left out. Returns the
-    number of ``files``, their ``bytes``, the ``sha256`` if there is just one, and how many are
-    ``hidden_files`` that Spark's own readers would pass over.
-    """
-    is_hidden = F.col("local_path").rlike("(^|/)[_.]")
-    if suffix:
-        files = list_files(spark, path, recursive=False, missing_ok=True).where(F.col("local_path").endswith(suffix))
-    else:
-        is_data = F.col("local_path").endswith(".parquet") & ~F.col("local_path").contains("_temporary/")
-        files = list_files(spark, path).where(~is_hidden | is_data)
-
-    file_system, base, _ = arrow_location(path, spark)
-    if not file_system.get_file_info(base).is_file:
-        files = files.repartition(spark.sparkContext.defaultParallelism, "local_path")
-    local_path = F.concat_ws("/", F.lit(base), F.nullif("local_path", F.lit("")))
-    summary = Observation()
-    (
-        hash_files(files, path)
-        .hint("rebalance")
-        .observe(
-            summary,
-            F.count("*").alias("files"),
-            F.coalesce(F.sum("size_bytes"), F.lit(0)).alias("bytes"),
-            F.when(F.count("*") == 1, F.min("sha256")).alias("sha256"),
-            F.count_if(is_hidden).alias("hidden_files"),
-        )
-        .select(
-            F.sha2(F.concat_ws(" ", F.lit(run.run_id), local_path), 256).alias("file_id"),
-            F.lit(run.run_id).alias("run_id"),
-            F.lit(run.source).cast("string").alias("source"),
-            F.lit(dataset).alias("dataset"),
-            F.lit(origin_url).cast("string").alias("url"),
-            local_path.alias("local_path"),
-            F.col("modified_at").alias("retrieved_at"),
-            "sha256",
-            "size_bytes",
-        )
-        .write.mode("append")
-        .parquet(f"{warehouse}/audit/ingest_source_file")
+
+def source_files(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Every logged file. Those that were logged without a raw copy have a null ``raw_path``."""
+    none = spark.range(0).select(F.inline(F.lit(None).cast(f"array<struct<{SOURCE_FILE_SCHEMA}>>"))).limit(0)
+    if not table_exists(spark, f"{warehouse}/audit/ingest_source_file"):
+        return none
+    return read_table(spark, f"{warehouse}/audit/ingest_source_file").unionByName(none, allowMissingColumns=True)
+
+
+# Reading and compacting the trail
+
+
+def audit_trail(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Everything on record in one timeline: a row for each ``kind`` of record, ``run``, ``stat`` or ``file``."""
+    runs = current_runs(spark, warehouse).select(
+        F.lit("run").alias("kind"),
+        F.col("run_id").alias("record_id"),
+        "run_id",
+        F.col("started_at").alias("recorded_at"),
+        "ended_at",
+        "outcome",
+    )
+    statistics = conform(find_dataset(spark, warehouse, TABLE_STATS), TABLE_STATS).select(
+        F.lit("stat").alias("kind"),
+        F.col("stat_id").alias("record_id"),
+        "run_id",
+        F.col("captured_at").alias("recorded_at"),
+        "row_count",
     )
-    return summary.get
+    files = source_files(spark, warehouse).select(
+        F.lit("file").alias("kind"),
+        F.col("local_path").alias("record_id"),
+        "run_id",
+        F.col("retrieved_at").alias("recorded_at"),
+        "size_bytes",
+    )
+    return runs.unionByName(statistics, allowMissingColumns=True).unionByName(files, allowMissingColumns=True)
+
+
+def compact_audit_trail(
+    spark: SparkSession, warehouse: str, file_bytes: int = FILE_BYTES, on_written: Callable[[str], None] | None = None
+) -> dict[str, int]:
+    """Merge the small files that the loads have added to the ``AUDIT_LOGS``; return their number for each.
+
+    Afterwards a read opens about one file per ``file_bytes``, however many loads there were, and returns the same
+    rows. Loads may go on meanwhile, and a compaction that was stopped is simply run again. ``on_written`` is called
+    with the name of each log when its merged files are complete, but not yet in effect.
+    """
+    merged = {}
+    for name, sort_by in AUDIT_LOGS.items():
+        notify = on_written and partial(on_written, name)
+        merged[name] = compact_log(spark, table_path(warehouse, name), sort_by, file_bytes, notify)
+    return merged
 
 
 # The run registry
@@ -214,49 +360,16 @@ def apply_run_events(stored: DataFrame, events: DataFrame) -> DataFrame:
     how it ended. Equal times go to the smallest ``line``. Neither the order of events nor their
     repetition matters, so applying them again changes nothing. Finishes of unknown runs are left out.
     """
-    is_start = F.col("event") == "start"
-    deciding_first = Window.partitionBy("run_id", "event").orderBy(
-        F.when(is_start, F.col("at")), F.desc("at"), "line"
-    )
-    deciding = events.withColumn("place", F.row_number().over(deciding_first)).where(F.col("place") == 1)
-
-    opening = F.struct(F.col("at").alias("started_at"), "component", "source", "params_json")
-    ending = {
-        "ended_at": F.col("at"),
-        "retry_count": F.coalesce("retry_count", F.lit(0)),
-        **{name: F.col(name) for name in ("outcome", "counts_json", "error_class", "error_code", "error_message")},
-    }
-    closing = F.struct(*(value.alias(name) for name, value in ending.items()))
-    per_run = deciding.groupBy("run_id").agg(
-        F.max(F.when(is_start, opening)).alias("start"), F.max(F.when(~is_start, closing)).alias("finish")
-    )
-
-    is_new, has_finish = F.col("is_stored").isNull(), F.col("finish").isNotNull()
-    started = {
-        name: F.when(is_new, F.col("start")[name]).otherwise(F.col(name))
-        for name in ("started_at", "component", "source", "params_json")
-    }
-    finished = {name: F.when(has_finish, F.col("finish")[name]).otherwise(F.col(name)) for name in ending}
-    # An interval casts to its whole seconds, so a thousand times the interval gives whole milliseconds.
-    elapsed_ms = ((F.col("ended_at") - F.col("started_at")) * 1000).cast("bigint")
-    return (
-        stored.withColumn("is_stored", F.lit(True))
-        .join(per_run, "run_id", "full")
-        .where(~is_new | F.col("start").isNotNull())
-        .withColumns(started | finished)
-        .withColumn("retry_count", F.coalesce("retry_count", F.lit(0)))
-        .withColumn("duration_ms", F.when(has_finish, elapsed_ms).otherwise(F.col("duration_ms")))
-        .select(*RUN_COLUMNS, (is_new | has_finish).alias("is_touched"))
-    )
+    query = runs_from_events_sql("{events}", "{stored}", stored.columns, has_lines="line" in events.columns)
+    return events.sparkSession.sql(query, events=events, stored=stored if stored.columns else stored.limit(0))
 
 
 def current_runs(spark: SparkSession, warehouse: str) -> DataFrame:
     """One row per run that the warehouse knows, with the fields of the dataset ``RUNS``."""
-    stored = conform(find_dataset(spark, warehouse, RUNS), RUNS).select(*RUN_COLUMNS)
+    stored = find_dataset(spark, warehouse, RUNS)
     if not table_exists(spark, f"{warehouse}/audit/run_event"):
-        return stored
-    events = spark.read.parquet(f"{warehouse}/audit/run_event").withColumn("line", F.to_json(F.struct("*")))
-    return apply_run_events(stored, events).drop("is_touched")
+        return conform(stored, RUNS).select(*RUN_COLUMNS)
+    return apply_run_events(stored, read_table(spark, f"{warehouse}/audit/run_event")).drop("is_touched")
 
 
 def store_runs(runs: DataFrame, warehouse: str) -> None:
@@ -301,13 +414,11 @@ def update_run_registry(spark: SparkSession, warehouse: str, landing_dir: str) -
     touched = apply_run_events(current_runs(spark, warehouse), usable).where(F.col("is_touched")).checkpoint()
 
     orphans = usable.where(F.col("event") == "finish").join(touched, "run_id", "left_anti")
-    (
+    rejected = (
         events.where(F.col("reason_code").isNotNull())
         .unionByName(orphans.withColumn("reason_code", F.lit("unknown_run")))
         .select("source_file", "line", "reason_code", F.current_timestamp().alias("discovered_at"))
-        .hint("rebalance")
-        .write.mode("overwrite")
-        .parquet(f"{warehouse}/audit/quarantine_run_event")
     )
+    overwrite_table(rejected.hint("rebalance"), f"{warehouse}/audit/quarantine_run_event")
     store_runs(touched, warehouse)
     return current_runs(spark, warehouse)

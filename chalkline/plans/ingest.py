@@ -1,9 +1,10 @@
 """The audited loads that bring schedules, plays and weekly player statistics into the warehouse.
 
-Every load takes the same road: register a run, log the delivered files, replace a staging table, pass
-the gates, count the changes, publish to core, log the table statistics and close the run. All gates
+Every load takes the same road: register a run, keep and log the delivered files, replace a staging table,
+pass the gates, count the changes, publish to core, log the table statistics and close the run. All gates
 come before the first core write, so a rejected delivery changes nothing there. A failure is recorded
-with its error and raised again.
+with its error and raised again. The steps after staging are the ``publish_`` functions, which backfills and
+rebuilds share.
 
 Plain Parquet has no transaction across tables. A load that is stopped between two writes leaves them
 out of step, but is never recorded as ok, and running it again repairs it without any cleanup. Run one
@@ -11,20 +12,25 @@ load at a time per warehouse.
 """
 
 import logging
+import posixpath
 from collections.abc import Callable, Mapping
+from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation, Row, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from chalkline.functions.expressions import scoring_columns
-from chalkline.operators.changes import PLAY_KEY, count_changes, count_changes_together
-from chalkline.operators.publishing import check_compatible, replace_seasons, replace_table
-from chalkline.plans.audit import Run, current_runs, log_finish, log_source_files, log_start
-from chalkline.plans.quality import GAMES_GATE, PLAYER_WEEKS_GATE, PLAYS_GATE, TEAMS_GATE, LoadRejected, sort_out_rows
+from chalkline.operators.changes import PLAY_KEY, count_changes
+from chalkline.operators.digests import Reload, count_reload_changes
+from chalkline.operators.logs import append_to_log
+from chalkline.operators.publishing import Layout, check_compatible, overwrite_table, replace_table
+from chalkline.plans.audit import Run, audited, log_source_files
+from chalkline.plans.quality import GAMES_GATE, PLAYER_WEEKS_GATE, PLAYS_GATE, TEAMS_GATE, sort_out_rows
 from chalkline.reports.plays import derive_scoring_events
-from chalkline.sources.datasets import GAMES, PLAYER_WEEKS, PLAYS, conform, find_dataset, table_exists, visible_entries
+from chalkline.scratch import working_folder
+from chalkline.sources.datasets import GAMES, PLAYER_WEEKS, PLAYS, conform, find_dataset
 from chalkline.sources.landing import stage_csv
+from chalkline.sources.tables import LoadRejected, read_delivery, read_table, table_exists
 
 logger = logging.getLogger(__name__)
 
@@ -58,6 +64,9 @@ TEAM_TYPES = {
     "division": "string",
 }
 
+# The two CSV feeds of the schedule, each with its core table, its types and its gate.
+SCHEDULE_FEEDS = {"games": ("game", GAME_TYPES, GAMES_GATE), "teams": ("team_season", TEAM_TYPES, TEAMS_GATE)}
+
 # The feeds that describe the league, each with its core table and its key.
 LEAGUE_FEEDS = {
     "players": ("players", ["player_id"]),
@@ -65,12 +74,26 @@ LEAGUE_FEEDS = {
     "team_week_stats": ("team_week_stats", ["season", "week", "team"]),
 }
 
+# The runs that publish a season of plays.
+PLAY_LOADS = ("ingest_plays", "backfill_plays", "sync_plays")
+
+# Core tables are laid out for the page of one game, player or team. Plays, by far the largest, arrive game by
+# game and are not worth a shuffle; where their files overlap all the same, the Bloom filter tells them apart.
+LAYOUTS = {
+    "pbp": Layout(PLAY_KEY, "as_read", bloom_filters=["game_id"]),
+    "scoring_event": Layout(PLAY_KEY, "rebalance", bloom_filters=["game_id"]),
+    "player_week_stats": Layout(["player_id", "week"], "range", bloom_filters=["player_id", "recent_team"]),
+    "players": Layout(["player_id"], "range", bloom_filters=["player_id"]),
+    "rosters_weekly": Layout(["team", "player_id", "season", "week"], "range", bloom_filters=["player_id"]),
+    "team_week_stats": Layout(["team", "season", "week"], "range"),
+}
+
 STAGING_NOTE = "loaded from raw snapshot"
 
 
-def _change_note(scope: str, changes: Row) -> str:
-    """The note on a core table's statistic: what was loaded, and its ``count_changes``."""
-    return f"{scope}; ins={changes.inserted} upd={changes.updated} del={changes.deleted}"
+def _change_note(scope: str, changes: Mapping[str, int]) -> str:
+    """The note on a core table's statistic: what was loaded, and its change counts."""
+    return f"{scope}; ins={changes['inserted']} upd={changes['updated']} del={changes['deleted']}"
 
 
 def stage_delivery(
@@ -82,22 +105,22 @@ def stage_delivery(
     origin_url: str | None = None,
     season: int | None = None,
 ) -> tuple[DataFrame, int]:
-    """Log a Parquet delivery's files for ``run`` and replace ``stg.<dataset>`` with all its rows and columns.
+    """Keep and log a Parquet delivery for ``run``, and replace ``stg.<dataset>`` with all its rows and columns.
 
-    Returns the staging table and its number of rows. A data file that Spark would pass over because of
-    its name rejects the delivery, as its rows would otherwise look withdrawn.
+    Returns the staging table and its number of rows.
     """
     logged_as = dataset if season is None else f"{dataset}_{season}"
     raw = log_source_files(spark, warehouse, run, logged_as, delivery, origin_url=origin_url)
     run.counts |= {f"raw_{name}": value for name, value in raw.items()}
-    if raw["hidden_files"]:
-        raise LoadRejected("HIDDEN_FILES", f"{raw['hidden_files']} files in {delivery} have a name with . or _ first")
 
-    delivered, written = spark.read.option("mergeSchema", True).parquet(delivery), Observation()
-    delivered.observe(written, F.count("*").alias("rows")).write.mode("overwrite").parquet(f"{warehouse}/stg/{dataset}")
+    delivered, written = read_delivery(spark, f"{warehouse}/{raw['snapshot']}"), Observation()
+    staged = overwrite_table(delivered.observe(written, F.count("*").alias("rows")), f"{warehouse}/stg/{dataset}")
     rows = run.counts["stg_rows"] = written.get["rows"]
     run.wrote(f"stg.{dataset}", rows, note=STAGING_NOTE if season is None else f"{STAGING_NOTE} (season={season})")
-    return spark.read.schema(delivered.schema).parquet(f"{warehouse}/stg/{dataset}"), rows
+    return staged, rows
+
+
+# The schedule
 
 
 def ingest_schedule(
@@ -117,45 +140,46 @@ def ingest_schedule(
     rows may repeat. Seasons before ``season_min`` are staged but not published. The URLs say where the
     files were fetched from, and are logged with them. Returns the run id.
     """
-    feeds = [
-        ("games", GAME_TYPES, GAMES_GATE, min_games, "game", games_url),
-        ("teams", TEAM_TYPES, TEAMS_GATE, min_teams, "team_season", teams_url),
-    ]
-    run = Run("ingest_schedule", source, {"landing_dir": landing_dir, "season_min": season_min})
-    log_start(spark, warehouse, run)
-    try:
-        admitted = []
-        for dataset, types, gate, min_rows, table, origin_url in feeds:
-            raw = log_source_files(spark, warehouse, run, dataset, f"{landing_dir}/{dataset}", ".csv", origin_url)
+    min_rows, urls = {"games": min_games, "teams": min_teams}, {"games": games_url, "teams": teams_url}
+    params = {"landing_dir": landing_dir, "season_min": season_min}
+    with audited(spark, warehouse, Run("ingest_schedule", source, params)) as run:
+        staged = {}
+        for dataset, (_, types, gate) in SCHEDULE_FEEDS.items():
+            raw = log_source_files(spark, warehouse, run, dataset, f"{landing_dir}/{dataset}", ".csv", urls[dataset])
             run.counts |= {f"raw_{dataset}_{name}": value for name, value in raw.items()}
 
-            staged = stage_csv(spark, warehouse, landing_dir, dataset, types, run.run_id)
-            staged_rows = run.counts[f"stg_{dataset}_rows"] = staged.count()
+            kept_in = posixpath.dirname(f"{warehouse}/{raw['snapshot']}")
+            staged[dataset] = stage_csv(spark, warehouse, kept_in, dataset, types, run.run_id)
+            staged_rows = run.counts[f"stg_{dataset}_rows"] = staged[dataset].count()
             run.wrote(f"stg.{dataset}", staged_rows, note=STAGING_NOTE)
-            key = gate.admit(f"stg.{dataset}", staged.columns, staged_rows, min_rows)
-
-            path = f"{warehouse}/core/{table}"
-            incoming = staged.drop("local_path").where(F.col("season") >= season_min)
-            existing = spark.read.parquet(path) if table_exists(spark, path) else None
-            changes = count_changes(incoming, existing, key).first()
-            run.counts |= {f"{table}_{name}": value for name, value in changes.asDict().items()}
-            admitted.append((table, incoming, changes, None if existing is None else changes.existing_rows))
-        if repeats := run.counts["game_duplicate_keys"]:
-            raise LoadRejected("DUPLICATE_KEYS", f"{repeats} game ids repeat")
-
-        for table, incoming, changes, previous_rows in admitted:
-            replace_table(incoming, f"{warehouse}/core/{table}")
-            note = _change_note(f"season >= {season_min}", changes)
-            run.wrote(f"core.{table}", changes.incoming_rows, previous_rows, note)
-        run.outcome = "ok"
-    except Exception as error:
-        run.error = error
-        raise
-    finally:
-        log_finish(spark, warehouse, run)
+            gate.admit(f"stg.{dataset}", staged[dataset].columns, staged_rows, min_rows[dataset])
+        publish_schedule(staged, warehouse, run, season_min)
     return run.run_id
 
 
+def publish_schedule(staged: Mapping[str, DataFrame], warehouse: str, run: Run, season_min: int) -> None:
+    """Replace the core table of each of the ``SCHEDULE_FEEDS``, unless a game id repeats."""
+    admitted = []
+    for dataset, (table, _, gate) in SCHEDULE_FEEDS.items():
+        spark, path = staged[dataset].sparkSession, f"{warehouse}/core/{table}"
+        incoming = staged[dataset].drop("local_path").where(F.col("season") >= season_min)
+        existing = read_table(spark, path) if table_exists(spark, path) else None
+        changes = count_changes(incoming, existing, gate.find_key(incoming.columns)).first().asDict()
+        run.counts |= {f"{table}_{name}": value for name, value in changes.items()}
+        admitted.append((table, incoming, changes, None if existing is None else changes["existing_rows"]))
+    if repeats := run.counts["game_duplicate_keys"]:
+        raise LoadRejected("DUPLICATE_KEYS", f"{repeats} game ids repeat")
+
+    for table, incoming, changes, previous_rows in admitted:
+        replace_table(incoming, f"{warehouse}/core/{table}")
+        note = _change_note(f"season >= {season_min}", changes)
+        run.wrote(f"core.{table}", changes["incoming_rows"], previous_rows, note)
+    run.outcome = "ok"
+
+
+# Plays
+
+
 def ingest_plays(
     spark: SparkSession,
     warehouse: str,
@@ -171,49 +195,72 @@ def ingest_plays(
     The gates ask for 10,000 rows unless told otherwise, and for unique play keys within the season. A
     delivery without a season column is taken to be all of that season. New columns are added to the
     table, but no column may change its type. ``on_published`` is called with the name of each core
-    table once it is written, for instance to notify its readers. Returns the run id.
+    table once it is current, for instance to notify its readers. Returns the run id.
     """
     run = Run("ingest_plays", source, {"delivery": delivery, "season": season}, counts={"season": season})
-    log_start(spark, warehouse, run)
-    try:
+    with audited(spark, warehouse, run):
         staged, staged_rows = stage_delivery(spark, warehouse, run, "pbp", delivery, origin_url, season)
-        key = PLAYS_GATE.admit("stg.pbp", staged.columns, staged_rows, min_rows)
-
-        if "season" not in staged.columns:
-            staged = staged.withColumn("season", F.lit(season))
-        plays = staged.where(F.col("season") == season)
-        targets = [("pbp", plays, key), ("scoring_event", derive_scoring_events(plays), [*key, "scoring_type"])]
-
-        versions = {}
-        for table, incoming, table_key in targets:
-            path = f"{warehouse}/core/{table}"
-            schema = check_compatible(incoming, path, touched=[season])
-            existing = None
-            if table_exists(spark, f"{path}/season={season}"):
-                existing = spark.read.schema(schema).option("basePath", path).parquet(f"{path}/season={season}")
-            versions[table] = (incoming, existing, table_key)
-        counted = count_changes_together(versions)
-        for table, changes in counted.items():
-            run.counts |= {f"{table}_{name}": value for name, value in changes.asDict().items()}
-        if repeats := counted["pbp"].duplicate_keys:
-            raise LoadRejected("DUPLICATE_KEYS", f"{repeats} play keys repeat in {season}")
-
-        for table, incoming, _ in targets:
-            path, changes = f"{warehouse}/core/{table}", counted[table]
-            previous_rows = changes.existing_rows if table_exists(spark, path) else None
-            # The plays are written without a shuffle. Few of them score, so the events are worth gathering.
-            admitted = [season] if changes.incoming_rows else []
-            replace_seasons(incoming, path, [season], key, rebalance=table == "scoring_event", admitted=admitted)
-            run.wrote(f"core.{table}", changes.incoming_rows, previous_rows, _change_note(f"season={season}", changes))
+        PLAYS_GATE.admit("stg.pbp", staged.columns, staged_rows, min_rows)
+        publish_plays(with_season(staged, season), warehouse, {season: run}, staged_rows, on_published=on_published)
+        if run.error:
+            raise run.error
+    return run.run_id
+
+
+def with_season(plays: DataFrame, season: int) -> DataFrame:
+    return plays if "season" in plays.columns else plays.withColumn("season", F.lit(season))
+
+
+def publish_plays(
+    plays: DataFrame,
+    warehouse: str,
+    runs: Mapping[int, Run],
+    expected_rows: int,
+    min_rows: int = 0,
+    on_published: Callable[[str], None] | None = None,
+) -> None:
+    """Replace the season of each of the ``runs`` in ``core.pbp`` and ``core.scoring_event``, if it has changed.
+
+    A season with repeated keys or under ``min_rows`` plays is left as it is, and its run gets that ``error``.
+    The other runs get their statistics and end ``ok``.
+    """
+    spark = plays.sparkSession
+    targets = {"pbp": (plays, PLAY_KEY), "scoring_event": (derive_scoring_events(plays), [*PLAY_KEY, "scoring_type"])}
+    with working_folder(spark, "_digests", warehouse) as folder:
+        reloads = {}
+        for table, (rows, key) in targets.items():
+            check_compatible(rows, f"{warehouse}/core/{table}")
+            reloads[table] = Reload(rows, f"{warehouse}/core/{table}", key, runs, f"{folder}/{table}", expected_rows)
+        count_reload_changes(*reloads.values())
+
+        for season, run in runs.items():
+            for table, reload in reloads.items():
+                run.counts |= {f"{table}_{name}": value for name, value in reload.changes[season].items()}
+            if (rows := run.counts["pbp_incoming_rows"]) < min_rows:
+                run.error = LoadRejected("TOO_FEW_ROWS", f"{season} has {rows} plays, but needs {min_rows} or more")
+            elif repeats := run.counts["pbp_duplicate_keys"]:
+                run.error = LoadRejected("DUPLICATE_KEYS", f"{repeats} play keys repeat in {season}")
+        if not (clean := [season for season, run in runs.items() if not run.error]):
+            return
+
+        for table, reload in reloads.items():
+            # Without a shuffle, every task might write a file for each season.
+            layout = LAYOUTS[table] if len(clean) == 1 else replace(LAYOUTS[table], spread="rebalance")
+            is_first_load = not table_exists(spark, reload.table)
+            written = reload.publish(layout, clean)
+            for season in clean:
+                run, changes = runs[season], reload.changes[season]
+                run.counts[f"{table}_written_seasons"] = written.count(season)
+                note = _change_note(f"season={season}", changes)
+                previous_rows = None if is_first_load else changes["existing_rows"]
+                run.wrote(f"core.{table}", changes["incoming_rows"], previous_rows, note)
             if on_published:
                 on_published(f"core.{table}")
-        run.outcome = "ok"
-    except Exception as error:
-        run.error = error
-        raise
-    finally:
-        log_finish(spark, warehouse, run)
-    return run.run_id
+    for season in clean:
+        runs[season].outcome = "ok"
+
+
+# Weekly player statistics
 
 
 def ingest_player_weeks(
@@ -229,34 +276,37 @@ def ingest_player_weeks(
 
     The feed has changed its layout over time, so the key is found among the delivered columns. The gates
     ask for 10,000 rows unless told otherwise, and for unique keys. Seasons before ``season_min`` are
-    staged but not published. Returns the run id.
+    staged but not published, and those that the snapshot leaves as they are, are not rewritten. Returns the run id.
     """
-    run = Run("ingest_player_weeks", source, {"delivery": delivery, "season_min": season_min})
-    log_start(spark, warehouse, run)
-    try:
+    params = {"delivery": delivery, "season_min": season_min}
+    with audited(spark, warehouse, Run("ingest_player_weeks", source, params)) as run:
         staged, staged_rows = stage_delivery(spark, warehouse, run, "player_stats", delivery, origin_url)
-        key = PLAYER_WEEKS_GATE.admit("stg.player_stats", staged.columns, staged_rows, min_rows)
+        PLAYER_WEEKS_GATE.admit("stg.player_stats", staged.columns, staged_rows, min_rows)
+        publish_player_weeks(staged, warehouse, run, season_min, staged_rows)
+    return run.run_id
+
 
-        path = f"{warehouse}/core/player_week_stats"
-        incoming = staged.where(F.col("season") >= season_min)
-        existing = spark.read.option("mergeSchema", True).parquet(path) if table_exists(spark, path) else None
-        changes = count_changes(incoming, existing, key).first()
+def publish_player_weeks(staged: DataFrame, warehouse: str, run: Run, season_min: int, expected_rows: int) -> None:
+    """Make the rows since ``season_min`` the whole of ``core.player_week_stats``, unless a key repeats."""
+    spark, table = staged.sparkSession, f"{warehouse}/core/player_week_stats"
+    key, incoming = PLAYER_WEEKS_GATE.find_key(staged.columns), staged.where(F.col("season") >= season_min)
+    with working_folder(spark, "_digests", warehouse) as folder:
+        reload = Reload(incoming, table, key, None, f"{folder}/player_week_stats", expected_rows)
+        count_reload_changes(reload)
+        changes = reload.total_changes()
         run.counts["key_cols"] = ",".join(key)
-        run.counts |= {f"player_week_stats_{name}": value for name, value in changes.asDict().items()}
-        if changes.duplicate_keys:
-            raise LoadRejected("DUPLICATE_KEYS", f"{changes.duplicate_keys} keys ({', '.join(key)}) repeat")
-
-        replace_table(incoming, path, by_season=True)
-        previous_rows = None if existing is None else changes.existing_rows
-        note = _change_note(f"season >= {season_min}; keys={','.join(key)}", changes)
-        run.wrote("core.player_week_stats", changes.incoming_rows, previous_rows, note)
-        run.outcome = "ok"
-    except Exception as error:
-        run.error = error
-        raise
-    finally:
-        log_finish(spark, warehouse, run)
-    return run.run_id
+        run.counts |= {f"player_week_stats_{name}": value for name, value in changes.items()}
+        if changes["duplicate_keys"]:
+            raise LoadRejected("DUPLICATE_KEYS", f"{changes['duplicate_keys']} keys ({', '.join(key)}) repeat")
+
+        previous_rows = changes["existing_rows"] if table_exists(spark, table) else None
+        run.counts["player_week_stats_written_seasons"] = len(reload.publish(LAYOUTS["player_week_stats"]))
+    note = _change_note(f"season >= {season_min}; keys={','.join(key)}", changes)
+    run.wrote("core.player_week_stats", changes["incoming_rows"], previous_rows, note)
+    run.outcome = "ok"
+
+
+# Players, rosters and team weeks
 
 
 def ingest_league_feeds(
@@ -275,133 +325,47 @@ def ingest_league_feeds(
     """
     outcomes = {}
     for feed, delivery in deliveries.items():
-        table, key = LEAGUE_FEEDS[feed]
-        run = Run(f"ingest_{feed}", source, {"delivery": delivery, "table_fqn": f"core.{table}"})
-        log_start(spark, warehouse, run)
+        run = Run(f"ingest_{feed}", source, {"delivery": delivery, "table_fqn": f"core.{LEAGUE_FEEDS[feed][0]}"})
         try:
-            staged, staged_rows = stage_delivery(spark, warehouse, run, feed, delivery, (origin_urls or {}).get(feed))
-            if not set(key) <= set(staged.columns):
-                raise LoadRejected("MISSING_KEY_COLUMN", f"stg.{feed} needs the columns {', '.join(key)}")
-            key_texts = F.array(*(F.coalesce(F.col(name).cast("string"), F.lit("")) for name in key))
-            accepted, rejected = sort_out_rows(staged, key, lacks_key=F.array_contains(key_texts, ""))
-
-            quarantined = Observation()
-            lacks_key = F.col("reason_code") == "missing_key"
-            tallies = [F.count_if(lacks_key).alias("missing_key_rows"), F.count_if(~lacks_key).alias("conflict_rows")]
-            (
-                rejected.withColumns({"run_id": F.lit(run.run_id), "source_snapshot": F.lit(delivery)})
-                .withColumn("discovered_at", F.current_timestamp())
-                .hint("rebalance")
-                .observe(quarantined, *tallies)
-                .write.mode("append")
-                .parquet(f"{warehouse}/audit/quarantine_{feed}")
-            )
-            run.counts |= quarantined.get
-            sound_rows = staged_rows - sum(quarantined.get.values())
-            if not sound_rows:
-                raise LoadRejected("TOO_FEW_ROWS", f"stg.{feed} has no row that can be stored")
-
-            path = f"{warehouse}/core/{table}"
-            previous_rows = spark.read.parquet(path).count() if table_exists(spark, path) else None
-            stored_rows = replace_table(accepted, path)
-            run.counts |= {"stored_rows": stored_rows, "repeated_rows": sound_rows - stored_rows}
-            note = f"keys={','.join(key)}; quarantined={staged_rows - sound_rows} repeated={sound_rows - stored_rows}"
-            run.wrote(f"core.{table}", stored_rows, previous_rows, note)
-            run.outcome = "ok" if sound_rows == staged_rows else "partial"
+            with audited(spark, warehouse, run):
+                staged, rows = stage_delivery(spark, warehouse, run, feed, delivery, (origin_urls or {}).get(feed))
+                publish_league_feed(staged, warehouse, run, feed, delivery, rows)
         except Exception as error:
             logger.error("%s failed: %s", run.component, error)
-            run.error = error
-        finally:
-            log_finish(spark, warehouse, run)
+            run.outcome = "fail"
         outcomes[feed] = run.outcome
     return outcomes
 
 
-def backfill_plays(
-    spark: SparkSession,
-    warehouse: str,
-    delivery: str,
-    first_season: int = FIRST_SEASON,
-    last_season: int | None = None,
-    seasons_per_batch: int = 10,
-    source: str = "plays_feed",
-) -> dict[int, str]:
-    """Load a range of seasons into ``core.pbp`` and ``core.scoring_event``; return each attempt's outcome.
+def publish_league_feed(staged: DataFrame, warehouse: str, run: Run, feed: str, snapshot: str, rows: int) -> None:
+    """Replace a feed's core table with the sound ones of its so many ``rows``, and quarantine the others."""
+    spark, (table, key) = staged.sparkSession, LEAGUE_FEEDS[feed]
+    if not set(key) <= set(staged.columns):
+        raise LoadRejected("MISSING_KEY_COLUMN", f"stg.{feed} needs the columns {', '.join(key)}")
+    key_texts = F.array(*(F.coalesce(F.col(name).cast("string"), F.lit("")) for name in key))
+    accepted, rejected = sort_out_rows(staged, key, lacks_key=F.array_contains(key_texts, ""))
 
-    Every season is a run of its own, and one with repeated keys or a damaged file fails without holding up
-    the others. Seasons that the registry shows as loaded from this delivery are skipped, so after a stop the
-    same call carries on. The seasons of a batch share their scans and writes; if those fail, each season is
-    tried again by itself.
-    """
-    # Damaged files are passed over while looking for columns and seasons, but never while loading.
-    lenient = spark.read.options(mergeSchema=True, ignoreCorruptFiles=True).parquet(delivery)
-    delivered = spark.read.schema(lenient.schema).parquet(delivery)
-    found = {row.season for row in lenient.select(F.col("season").cast("int")).dropna().distinct().collect()}
-    folders = [name.removeprefix("season=") for name in visible_entries(spark, delivery) if name.startswith("season=")]
-    found |= {int(season) for season in folders if season.isdigit()}
-    in_range = {season for season in found if first_season <= season <= (last_season or season)}
-
-    loaded = (
-        current_runs(spark, warehouse)
-        .where((F.col("component") == "backfill_plays") & (F.col("outcome") == "ok"))
-        .select(F.from_json("params_json", "delivery string, season int").alias("params"))
-        .where(F.col("params.delivery") == delivery)
-        .select("params.season")
+    quarantined, lacks_key = Observation(), F.col("reason_code") == "missing_key"
+    tallies = [F.count_if(lacks_key).alias("missing_key_rows"), F.count_if(~lacks_key).alias("conflict_rows")]
+    rejected = rejected.withColumns(
+        {"run_id": F.lit(run.run_id), "source_snapshot": F.lit(snapshot), "discovered_at": F.current_timestamp()}
     )
-    seasons = sorted(in_range - {row.season for row in loaded.distinct().collect()})
-
-    outcomes = {}
-    for offset in range(0, len(seasons), seasons_per_batch):
-        runs = {
-            season: Run("backfill_plays", source, {"delivery": delivery, "season": season})
-            for season in seasons[offset : offset + seasons_per_batch]
-        }
-        log_start(spark, warehouse, *runs.values())
-        try:
-            _load_seasons(delivered, warehouse, runs)
-        except Exception as error:
-            logger.warning("Seasons %s failed together and are tried one by one: %s", list(runs), error)
-            for season, run in runs.items():
-                run.table_stats.clear()
-                run.retry_count += 1
-                try:
-                    _load_seasons(delivered, warehouse, {season: run})
-                except Exception as own_error:
-                    run.error = own_error
-        finally:
-            log_finish(spark, warehouse, *runs.values())
-        outcomes |= {season: run.outcome for season, run in runs.items()}
-    return outcomes
-
-
-def _load_seasons(delivered: DataFrame, warehouse: str, runs: Mapping[int, Run]) -> None:
-    """Check the keys of all seasons in ``runs`` in one pass, and publish those that are clean."""
-    measured = (
-        delivered.where(F.col("season").isin(*runs))
-        .groupBy("season", *PLAY_KEY)
-        .agg(F.count("*").alias("copies"), F.count(scoring_columns(delivered.columns)["points"]).alias("events"))
-        .groupBy("season")
-        .agg(
-            F.sum("copies").alias("pbp_rows"),
-            F.sum("events").alias("scoring_event_rows"),
-            F.count_if(F.col("copies") > 1).alias("duplicate_keys"),
-        )
-    )
-    clean = []
-    for counts in measured.collect():
-        runs[counts.season].counts = counts.asDict()
-        if counts.duplicate_keys:
-            message = f"{counts.duplicate_keys} play keys repeat in {counts.season}"
-            runs[counts.season].error = LoadRejected("DUPLICATE_KEYS", message)
-        else:
-            clean.append(counts.season)
-
-    for table, rows in [("pbp", delivered), ("scoring_event", derive_scoring_events(delivered))]:
-        replace_seasons(rows, f"{warehouse}/core/{table}", clean, PLAY_KEY, rebalance=True)
-        for season in clean:
-            runs[season].wrote(f"core.{table}", runs[season].counts[f"{table}_rows"], note=f"season={season}")
-    for season in clean:
-        runs[season].outcome = "ok"
+    append_to_log(rejected.hint("rebalance").observe(quarantined, *tallies), f"{warehouse}/audit/quarantine_{feed}")
+    run.counts |= quarantined.get
+    sound_rows = rows - sum(quarantined.get.values())
+    if not sound_rows:
+        raise LoadRejected("TOO_FEW_ROWS", f"stg.{feed} has no row that can be stored")
+
+    path = f"{warehouse}/core/{table}"
+    previous_rows = read_table(spark, path).count() if table_exists(spark, path) else None
+    stored_rows = replace_table(accepted, path, layout=LAYOUTS[table])
+    run.counts |= {"stored_rows": stored_rows, "repeated_rows": sound_rows - stored_rows}
+    note = f"keys={','.join(key)}; quarantined={rows - sound_rows} repeated={sound_rows - stored_rows}"
+    run.wrote(f"core.{table}", stored_rows, previous_rows, note)
+    run.outcome = "ok" if sound_rows == rows else "partial"
+
+
+# The week's loads together
 
 
 def weekly_refresh(

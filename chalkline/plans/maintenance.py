@@ -5,19 +5,30 @@ changing the result, and returns the table as it reads back. A job whose ``wareh
 a new scratch folder without one, which makes it a dry run.
 """
 
+from dataclasses import replace
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chalkline.functions.expressions import METRICS, row_digest
+from chalkline.functions.expressions import METRICS, content_digest
 from chalkline.operators.changes import PLAYER_WEEK_KEY
-from chalkline.operators.publishing import replace_seasons, replace_table, upsert
-from chalkline.plans.audit import Run, current_runs, log_finish, log_start
-from chalkline.plans.ingest import FIRST_SEASON, stage_delivery
+from chalkline.operators.digests import replace_changed_seasons
+from chalkline.operators.publishing import (
+    Layout,
+    check_compatible,
+    overwrite_table,
+    replace_partition,
+    replace_seasons,
+    replace_table,
+    store_schema,
+    upsert,
+)
+from chalkline.plans.audit import Run, audited, current_runs
+from chalkline.plans.ingest import FIRST_SEASON, LAYOUTS, stage_delivery
 from chalkline.plans.quality import sort_out_rows
 from chalkline.reports.players import totals_by_season
-from chalkline.scratch import ensure_checkpoint_dir, scratch_folder
+from chalkline.scratch import ensure_checkpoint_dir, scratch_folder, working_folder
 from chalkline.sources.datasets import (
     CORE_DATASETS,
     GAMES,
@@ -25,12 +36,17 @@ from chalkline.sources.datasets import (
     TABLE_STATS,
     conform,
     find_dataset,
-    table_exists,
+    list_tables,
+    table_path,
     with_added_games,
 )
+from chalkline.sources.session_catalog import renew_entry
+from chalkline.sources.store import Store
+from chalkline.sources.tables import describe_table, read_delivery, read_table, survey_schema, table_exists
 
-# What the history of player weeks records about a version, besides the delivered columns.
-VERSION_COLUMNS = ["valid_from", "source", "retrieved_at"]
+# The history of player weeks has a partition for each snapshot, with a row for each key that it changed. A row
+# opens a version unless it only withdraws the key, and names the version that it closes, if any.
+VERSION_TABLE = "core.player_week_change"
 
 # The figures of each kind of play, in the order in which the uniform view lists them.
 STAT_CATEGORIES = {
@@ -44,16 +60,9 @@ STAT_CATEGORIES = {
 def stage_parquet(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Replace ``stg.pbp`` with the later delivery of plays, with every column that it came with."""
     warehouse = warehouse or scratch_folder(spark, "warehouse")
-    run = Run("stage_parquet", "plays_feed", {"data_dir": data_dir})
-    log_start(spark, warehouse, run)
-    try:
+    with audited(spark, warehouse, Run("stage_parquet", "plays_feed", {"data_dir": data_dir})) as run:
         staged, _ = stage_delivery(spark, warehouse, run, "pbp", f"{data_dir}/pbp_reload.parquet")
         run.outcome = "ok"
-    except Exception as error:
-        run.error = error
-        raise
-    finally:
-        log_finish(spark, warehouse, run)
     return staged
 
 
@@ -61,7 +70,7 @@ def season_slice(
     spark: SparkSession, data_dir: str, season_min: int = FIRST_SEASON, season_max: int | None = None
 ) -> DataFrame:
     """The delivered plays of a range of seasons. A delivery without a season column is kept whole."""
-    plays = spark.read.parquet(f"{data_dir}/pbp.parquet")
+    plays = read_table(spark, f"{data_dir}/pbp.parquet")
     if "season" not in plays.columns:
         return plays
     plays = plays.where(F.col("season") >= season_min)
@@ -69,10 +78,38 @@ def season_slice(
 
 
 def publish_snapshot(spark: SparkSession, warehouse: str, delivery: str) -> DataFrame:
-    """Make a delivery the whole of ``core.player_week_stats``. Rows and seasons that it lacks disappear."""
-    snapshot, table = spark.read.parquet(delivery), f"{warehouse}/core/player_week_stats"
-    replace_table(snapshot, table, by_season=True)
-    return spark.read.schema(snapshot.schema).parquet(table).select(*snapshot.columns)
+    """Make a delivery the whole of ``core.player_week_stats``. Rows and seasons that it lacks disappear.
+
+    Seasons that are delivered as they are stored, in whatever order, are not rewritten.
+    """
+    snapshot, table = read_delivery(spark, delivery), f"{warehouse}/core/player_week_stats"
+    replace_changed_seasons(snapshot, table, LAYOUTS["player_week_stats"])
+    return read_table(spark, table).select(*snapshot.columns)
+
+
+def publish_table(spark: SparkSession, warehouse: str, name: str, delivery: str) -> DataFrame:
+    """Make a delivery, as it is, the whole of the table ``name``, such as ``core.game``.
+
+    The tables that loads replace by season are partitioned so. No gate applies and no run is logged.
+    """
+    rows, table = read_delivery(spark, delivery), table_path(warehouse, name)
+    layout = LAYOUTS.get(name.removeprefix("core."), Layout())
+    if name in ("core.pbp", "core.scoring_event", "core.player_week_stats"):
+        replace_changed_seasons(rows, table, replace(layout, spread="range"))
+    else:
+        replace_table(rows, table, layout=layout)
+    return read_table(spark, table)
+
+
+def adopt_tables(spark: SparkSession, warehouse: str) -> list[str]:
+    """Survey the files of each table that another tool wrote, and store its schema; return those tables' names."""
+    adopted = []
+    for name in list_tables(spark, warehouse):
+        if describe_table(spark, table := table_path(warehouse, name)).schema is None:
+            store_schema(spark, table, survey_schema(spark, table))
+            renew_entry(spark, table)
+            adopted.append(name)
+    return adopted
 
 
 def publish_season(spark: SparkSession, warehouse: str, delivery: str, season: int) -> DataFrame:
@@ -81,8 +118,8 @@ def publish_season(spark: SparkSession, warehouse: str, delivery: str, season: i
     Other seasons are not rewritten, and read a newly delivered column as null. If the delivery has no
     rows of the season, it is cleared.
     """
-    replace_seasons(spark.read.parquet(delivery), f"{warehouse}/core/pbp", [season])
-    return spark.read.option("mergeSchema", True).parquet(f"{warehouse}/core/pbp")
+    replace_seasons(read_delivery(spark, delivery), f"{warehouse}/core/pbp", [season], LAYOUTS["pbp"])
+    return read_table(spark, f"{warehouse}/core/pbp")
 
 
 def upsert_player_weeks(spark: SparkSession, warehouse: str, delivery: str, snapshot_id: int) -> DataFrame:
@@ -92,13 +129,13 @@ def upsert_player_weeks(spark: SparkSession, warehouse: str, delivery: str, snap
     change nothing and go to ``audit.quarantine_player_week_merge``. That table has a folder for each
     ``snapshot_id``, so a repeated merge quarantines nothing twice.
     """
-    rows, table = spark.read.parquet(delivery), f"{warehouse}/core/player_week_stats"
+    rows, table = read_delivery(spark, delivery), f"{warehouse}/core/player_week_stats"
     accepted, rejected = sort_out_rows(rows, PLAYER_WEEK_KEY, lacks_key=F.isnull("player_id") | F.isnull("season"))
 
-    quarantine = f"{warehouse}/audit/quarantine_player_week_merge/source_snapshot_id={snapshot_id:d}"
-    rejected.distinct().withColumn("discovered_at", F.current_timestamp()).write.mode("overwrite").parquet(quarantine)
+    rejected = rejected.distinct().withColumn("discovered_at", F.current_timestamp())
+    replace_partition(rejected, f"{warehouse}/audit/quarantine_player_week_merge", "source_snapshot_id", snapshot_id)
     upsert(accepted, table, PLAYER_WEEK_KEY, "season")
-    return spark.read.schema(rows.schema).parquet(table)
+    return read_table(spark, table)
 
 
 def version_player_weeks(
@@ -108,45 +145,48 @@ def version_player_weeks(
 
     A delivered row opens a version and closes its key's open one, unless the two are equal. A key that the
     snapshot lacks is closed. Rows without a player or season, and rows that share a key but differ, go to
-    ``audit.quarantine_player_week_version`` and leave their key as it is. Snapshot ids must not fall.
+    ``audit.quarantine_player_week_version`` and leave their key as it is.
 
-    Open versions are in ``core.player_week_open``. Closed ones move to ``core.player_week_closed`` and are
-    never rewritten. They are written first, so a job that stops halfway loses nothing and can be run again.
+    Only keys and digests are compared. What changed is added to the history in a single step, and nothing in it
+    is ever rewritten, so a job that stops loses nothing and can be run again. Snapshot ids must rise. The latest
+    may be applied again, which changes nothing, but it is an error if its content would.
     """
-    rows = spark.read.parquet(delivery)
-    open_table, closed_table = f"{warehouse}/core/player_week_open", f"{warehouse}/core/player_week_closed"
-    if table_exists(spark, open_table):
-        latest = player_week_history(spark, warehouse).agg(F.max(F.greatest("valid_from", "valid_to"))).first()[0]
-        if latest is not None and snapshot_id < latest:
-            raise ValueError(f"snapshot {snapshot_id} is older than snapshot {latest}, which is already applied")
-
+    rows, table = read_delivery(spark, delivery), table_path(warehouse, VERSION_TABLE)
+    applied = [int(name.removeprefix("valid_from=")) for name in Store(spark, table).visible(table)]
+    if snapshot_id < max(applied, default=snapshot_id):
+        raise ValueError(f"snapshot {snapshot_id} is older than snapshot {max(applied)}, which is already applied")
+    check_compatible(rows, table, "valid_from")
     accepted, rejected = sort_out_rows(rows, PLAYER_WEEK_KEY, lacks_key=F.isnull("player_id") | F.isnull("season"))
-    quarantine = f"{warehouse}/audit/quarantine_player_week_version/source_snapshot_id={snapshot_id:d}"
-    rejected.withColumn("discovered_at", F.current_timestamp()).write.mode("overwrite").parquet(quarantine)
-
-    version = dict(zip(VERSION_COLUMNS, [F.lit(snapshot_id), F.lit(source), F.current_timestamp()], strict=True))
-    both = accepted.withColumns({**version, "is_stored": F.lit(False)})
-    if table_exists(spark, open_table):
-        stored = spark.read.parquet(open_table).withColumn("is_stored", F.lit(True))
-        both = both.unionByName(stored, allowMissingColumns=True)
-
-    # A key has at most two rows here, one of each side, so no window is larger than that.
-    key = F.struct(*PLAYER_WEEK_KEY)
-    content = both.drop(*VERSION_COLUMNS, "is_stored").columns
-    held = rejected.select(key.alias("key"), F.lit(True).alias("is_held")).distinct()
-    compared = (
-        both.withColumns({"key": key, "digest": row_digest(both, content)})
-        .join(held, "key", "left")
-        .withColumn("sides", F.count("*").over(Window.partitionBy("key", "digest")))
-        .select(*both.columns, (F.col("is_held").isNotNull() | (F.col("sides") == 2)).alias("is_unchanged"))
-        .checkpoint()
-    )
 
-    is_stored, is_unchanged = F.col("is_stored"), F.col("is_unchanged")
-    closed = compared.where(is_stored & ~is_unchanged).select(*content, *VERSION_COLUMNS)
-    writer = closed.withColumn("valid_to", F.lit(snapshot_id)).hint("rebalance").write.partitionBy("valid_to")
-    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(closed_table)
-    replace_table(compared.where(is_stored == is_unchanged).select(*content, *VERSION_COLUMNS), open_table)
+    # As a struct the key compares null with null. A withdrawal has no digest, just like a key that is absent.
+    key, digest, last = F.struct(*PLAYER_WEEK_KEY).alias("_key"), F.col("content_digest"), F.col("last")
+    delivered = accepted.select(key, content_digest(accepted).alias("content_digest"))
+    stored = delivered.select("_key.*", digest, F.lit(0).alias("valid_from")).limit(0)
+    stored = read_table(spark, table) if applied else stored
+    changes = (
+        delivered.unionByName(rejected.select(key, F.lit(True).alias("is_held")), allowMissingColumns=True)
+        .unionByName(stored.select(key, F.struct("valid_from", digest).alias("last")), allowMissingColumns=True)
+        .groupBy("_key")
+        .agg(*(F.max(name).alias(name) for name in ("content_digest", "is_held", "last")))
+        .where(F.col("is_held").isNull() & ~digest.eqNullSafe(last["content_digest"]))
+        .select("_key", digest, F.when(last["content_digest"].isNotNull(), last["valid_from"]).alias("closes"))
+    )
+    if snapshot_id in applied:
+        if not changes.isEmpty():
+            raise ValueError(f"snapshot {snapshot_id} was applied with other content; give this one a new id")
+        return player_week_history(spark, warehouse)
+
+    rejected = rejected.withColumn("discovered_at", F.current_timestamp())
+    replace_partition(rejected, f"{warehouse}/audit/quarantine_player_week_version", "source_snapshot_id", snapshot_id)
+    with working_folder(spark, "versions") as folder:
+        # Written out, their size is known, and while they are few Spark joins them without shuffling the delivery.
+        changes.write.parquet(f"{folder}/changes")
+        changes = spark.read.schema(changes.schema).parquet(f"{folder}/changes")
+        opened = accepted.select("*", key).join(changes, "_key").drop("_key")
+        withdrawn = changes.where(digest.isNull()).select("_key.*", "closes")
+        entries = opened.unionByName(withdrawn, allowMissingColumns=True)
+        origin = {"source": F.lit(source), "retrieved_at": F.current_timestamp()}
+        replace_partition(entries.withColumns(origin), table, "valid_from", snapshot_id)
     return player_week_history(spark, warehouse)
 
 
@@ -155,10 +195,13 @@ def player_week_history(spark: SparkSession, warehouse: str, as_of: int | None =
 
     ``valid_from`` and ``valid_to`` are the snapshots that opened and closed a version; null while it is open.
     """
-    history = spark.read.parquet(f"{warehouse}/core/player_week_open").withColumn("valid_to", F.lit(None).cast("int"))
-    if table_exists(spark, f"{warehouse}/core/player_week_closed"):
-        closed = spark.read.option("mergeSchema", True).parquet(f"{warehouse}/core/player_week_closed")
-        history = history.unionByName(closed, allowMissingColumns=True)
+    entries = read_table(spark, table_path(warehouse, VERSION_TABLE)).withColumn("_key", F.struct(*PLAYER_WEEK_KEY))
+    closings = entries.select("_key", F.col("closes").alias("valid_from"), F.col("valid_from").alias("valid_to"))
+    history = (
+        entries.where(F.col("content_digest").isNotNull())
+        .join(closings, ["_key", "valid_from"], "left")
+        .drop("_key", "content_digest", "closes")
+    )
     if as_of is None:
         return history
     return history.where((F.col("valid_from") <= as_of) & (F.col("valid_to").isNull() | (F.col("valid_to") > as_of)))
@@ -170,7 +213,7 @@ def refresh_player_seasons(spark: SparkSession, warehouse: str, delivery: str, s
     A row keeps its ``source_snapshot_id`` for as long as its figures stay the same, so the id tells which
     delivery last changed it. Only seasons with a change are rewritten.
     """
-    snapshot, table = conform(spark.read.parquet(delivery), PLAYER_WEEKS), f"{warehouse}/core/player_season"
+    snapshot, table = conform(read_delivery(spark, delivery), PLAYER_WEEKS), f"{warehouse}/core/player_season"
     figures = ["games", *METRICS]
     fresh = totals_by_season(snapshot.where(F.col("season").isNotNull()))
     fresh = fresh.withColumn("source_snapshot_id", F.lit(snapshot_id))
@@ -201,18 +244,16 @@ def player_category_stats(spark: SparkSession, data_dir: str, warehouse: str | N
     gives the figures as JSON, so that a reader need not know the categories.
     """
     warehouse = warehouse or scratch_folder(spark, "warehouse")
-    player_weeks = spark.read.parquet(f"{data_dir}/player_stats.parquet")
+    player_weeks = read_delivery(spark, f"{data_dir}/player_stats.parquet")
 
     context = [*PLAYER_WEEK_KEY, "recent_team", "opponent_team", "position"]
     views = []
     for category, figures in STAT_CATEGORIES.items():
         table = f"{warehouse}/core/player_week_{category}"
         has_figure = F.greatest(*(F.col(figure) != 0 for figure in figures))
-        rows = player_weeks.where(has_figure).select(*context, *figures)
-        rows.write.mode("overwrite").parquet(table)
+        stored = overwrite_table(player_weeks.where(has_figure).select(*context, *figures), table)
 
         as_json = F.to_json(F.struct(*figures), {"ignoreNullFields": "false"})
-        stored = spark.read.schema(rows.schema).parquet(table)
         views.append(stored.select(*context, F.lit(category).alias("stat_category"), as_json.alias("stats_json")))
     return reduce(DataFrame.unionByName, views)
 

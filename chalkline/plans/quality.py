@@ -22,22 +22,17 @@ from chalkline.functions.expressions import (
     scoring_columns,
 )
 from chalkline.operators.changes import PLAYER_WEEK_KEY
+from chalkline.operators.logs import append_to_log
 from chalkline.operators.ordered import with_preceding
+from chalkline.operators.publishing import overwrite_table
 from chalkline.reports.plays import settle_plays
 from chalkline.scratch import scratch_folder
-from chalkline.sources.datasets import GAMES, PLAYER_WEEKS, PLAYS, TEAM_WEEKS, conform, locate
+from chalkline.sources.datasets import GAMES, PLAYER_WEEKS, PLAYS, TEAM_WEEKS, read_dataset
+from chalkline.sources.tables import LoadRejected, read_delivery, read_table
 
 # Gates
 
 
-class LoadRejected(ValueError):
-    """A delivery did not pass a gate. ``code`` says which, and is stored with the run."""
-
-    def __init__(self, code: str, message: str):
-        super().__init__(message)
-        self.code = code
-
-
 @dataclass(frozen=True)
 class Gate:
     """What a staged delivery needs before it may be published.
@@ -89,7 +84,7 @@ def load_gates(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     verdicts = []
     for dataset, gate in gates.items():
-        staged = spark.read.parquet(f"{data_dir}/{dataset}.parquet")
+        staged = read_delivery(spark, f"{data_dir}/{dataset}.parquet")
         key = gate.find_key(staged.columns)
         verdicts.append(
             staged.agg(
@@ -106,9 +101,9 @@ def load_gates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The repeated keys that would fail a load of games, plays, scoring events or player weeks."""
-    games = conform(spark.read.parquet(locate(spark, data_dir, GAMES)), GAMES)
-    plays = conform(spark.read.parquet(locate(spark, data_dir, PLAYS), mergeSchema=True), PLAYS)
-    player_weeks = conform(spark.read.parquet(locate(spark, data_dir, PLAYER_WEEKS), mergeSchema=True), PLAYER_WEEKS)
+    games = read_dataset(spark, data_dir, GAMES)
+    plays = read_dataset(spark, data_dir, PLAYS)
+    player_weeks = read_dataset(spark, data_dir, PLAYER_WEEKS)
 
     events = plays.withColumns(scoring_columns(plays.columns)).where(F.col("scoring_type").isNotNull())
     keyed = {
@@ -171,14 +166,13 @@ def quarantine_player_weeks(spark: SparkSession, data_dir: str, warehouse: str |
     """
     warehouse = warehouse or scratch_folder(spark, "warehouse")
     snapshot = f"{data_dir}/player_stats.parquet"
-    player_weeks = spark.read.parquet(snapshot)
+    player_weeks = read_delivery(spark, snapshot)
 
     # As a struct the key compares null with null. Counting before a join, rather than over a window, keeps
     # the copies of one key from being gathered in one task.
     keyed = player_weeks.withColumn("key", F.struct(*PLAYER_WEEK_KEY))
     repeated = keyed.groupBy("key").agg(F.count("*").alias("copies")).where(F.col("copies") > 1)
-    repeated.write.mode("overwrite").parquet(f"{warehouse}/stg/player_stats_repeated_key")
-    repeated = spark.read.schema(repeated.schema).parquet(f"{warehouse}/stg/player_stats_repeated_key")
+    repeated = overwrite_table(repeated, f"{warehouse}/stg/player_stats_repeated_key")
 
     checks = {
         "missing_key": F.col("player_id").isNull() | F.col("season").isNull(),
@@ -192,15 +186,13 @@ def quarantine_player_weeks(spark: SparkSession, data_dir: str, warehouse: str |
     checked = keyed.join(repeated, "key", "left").select(*player_weeks.columns, failed.alias("checks_failed"))
 
     accepted = checked.where(F.size("checks_failed") == 0).drop("checks_failed")
-    accepted.write.mode("overwrite").parquet(f"{warehouse}/stg/player_stats_accepted")
+    overwrite_table(accepted, f"{warehouse}/stg/player_stats_accepted")
     quarantined = (
         checked.where(F.size("checks_failed") > 0)
         .withColumn("reason_code", F.col("checks_failed")[0])
         .withColumns({"source_snapshot": F.lit(snapshot), "discovered_at": F.current_timestamp()})
     )
-    quarantined.hint("rebalance").write.mode("overwrite").parquet(f"{warehouse}/audit/quarantine_player_week")
-
-    quarantine = spark.read.parquet(f"{warehouse}/audit/quarantine_player_week")
+    quarantine = overwrite_table(quarantined.hint("rebalance"), f"{warehouse}/audit/quarantine_player_week")
     return quarantine.select(*PLAYER_WEEK_KEY, "reason_code", "checks_failed")
 
 
@@ -214,8 +206,8 @@ def quality_check_report(
     shows more than it did on an earlier play.
     """
     warehouse, run_id = warehouse or scratch_folder(spark, "warehouse"), run_id or str(uuid4())
-    games = conform(spark.read.parquet(locate(spark, data_dir, GAMES)), GAMES)
-    plays = conform(spark.read.parquet(locate(spark, data_dir, PLAYS), mergeSchema=True), PLAYS)
+    games = read_dataset(spark, data_dir, GAMES)
+    plays = read_dataset(spark, data_dir, PLAYS)
 
     def tally(name: str, applies: Column, fails: Column) -> Column:
         checked = F.when(applies, F.col("copies")).otherwise(0)
@@ -270,9 +262,9 @@ def quality_check_report(
         .withColumn("pass_rate", 1 - F.col("failed") / F.col("checked"))
         .withColumns({"run_id": F.lit(run_id), "checked_at": F.current_timestamp()})
     )
-    results.write.mode("append").parquet(f"{warehouse}/audit/check_history")
+    append_to_log(results, f"{warehouse}/audit/check_history")
 
-    history = spark.read.schema(results.schema).parquet(f"{warehouse}/audit/check_history")
+    history = read_table(spark, f"{warehouse}/audit/check_history")
     return history.where(F.col("run_id") == run_id).drop("run_id", "checked_at")
 
 
@@ -287,8 +279,8 @@ def score_reconciliation(spark: SparkSession, data_dir: str, warehouse: str | No
     All verdicts replace ``audit.score_check``, and the conflicts ``audit.quarantine_game_score``.
     """
     warehouse = warehouse or scratch_folder(spark, "warehouse")
-    plays = conform(spark.read.parquet(locate(spark, data_dir, PLAYS), mergeSchema=True), PLAYS)
-    games = conform(spark.read.parquet(locate(spark, data_dir, GAMES)), GAMES)
+    plays = read_dataset(spark, data_dir, PLAYS)
+    games = read_dataset(spark, data_dir, GAMES)
 
     home, away = F.col("total_home_score"), F.col("total_away_score")
     on_board = home.cast("bigint") + away
@@ -338,13 +330,11 @@ def score_reconciliation(spark: SparkSession, data_dir: str, warehouse: str | No
         .withColumn("checks_failed", F.array_compact(failed))
         .withColumn("verdict", verdict.otherwise("conflict"))
     )
-    checked.write.mode("overwrite").parquet(f"{warehouse}/audit/score_check")
-
-    stored = spark.read.schema(checked.schema).parquet(f"{warehouse}/audit/score_check")
+    stored = overwrite_table(checked, f"{warehouse}/audit/score_check")
     conflicts = stored.where(F.col("verdict") == "conflict").withColumns(
         {"reason_code": F.col("checks_failed")[0], "discovered_at": F.current_timestamp()}
     )
-    conflicts.write.mode("overwrite").parquet(f"{warehouse}/audit/quarantine_game_score")
+    overwrite_table(conflicts, f"{warehouse}/audit/quarantine_game_score")
     return stored.drop("checks_failed")
 
 
@@ -354,8 +344,8 @@ def player_stat_crosscheck(spark: SparkSession, data_dir: str) -> DataFrame:
     A completed pass counts for its passer and its receiver, a run for its rusher. Only players who are
     credited with a play are checked, as many games have statistics but no play-by-play.
     """
-    plays = conform(spark.read.parquet(locate(spark, data_dir, PLAYS), mergeSchema=True), PLAYS)
-    player_weeks = conform(spark.read.parquet(locate(spark, data_dir, PLAYER_WEEKS), mergeSchema=True), PLAYER_WEEKS)
+    plays = read_dataset(spark, data_dir, PLAYS)
+    player_weeks = read_dataset(spark, data_dir, PLAYER_WEEKS)
 
     completed = F.col("complete_pass") == 1
     credited = {
@@ -394,8 +384,8 @@ def team_week_crosscheck(spark: SparkSession, data_dir: str) -> DataFrame:
     that applies of ``differs`` (a game lacks its row and a row has a score of no game), ``not_in_feed``,
     ``not_in_schedule`` and ``repeated`` (all scores agree, but the feed has one too often).
     """
-    games = conform(spark.read.parquet(locate(spark, data_dir, GAMES)), GAMES)
-    team_weeks = conform(spark.read.parquet(locate(spark, data_dir, TEAM_WEEKS)), TEAM_WEEKS)
+    games = read_dataset(spark, data_dir, GAMES)
+    team_weeks = read_dataset(spark, data_dir, TEAM_WEEKS)
 
     team_week, score = ["team_code", "season", "week"], ["points_for", "points_against"]
     both_views = [

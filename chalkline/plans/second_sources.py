@@ -1,4 +1,4 @@
-"""Bringing in what other sources know: their scores, the weather, their player ids and injury reports.
+"""Bringing in what other sources know: their scores, the weather and their player ids.
 
 The primary feeds always have the last word. A second source confirms or enriches them, and whatever
 contradicts them or cannot be matched goes to a quarantine with its reason.
@@ -11,19 +11,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chalkline.operators.components import connected_components
-from chalkline.operators.publishing import replace_table
-from chalkline.plans.audit import Run, log_finish, log_start
-from chalkline.plans.ingest import stage_delivery
-from chalkline.plans.quality import LoadRejected
+from chalkline.operators.publishing import overwrite_table, replace_table
 from chalkline.scratch import ensure_checkpoint_dir, scratch_folder
-from chalkline.sources.datasets import GAMES, PLAYERS, PLAYER_WEEKS, ROSTERS, conform, find_dataset, locate
+from chalkline.sources.datasets import GAMES, PLAYERS, PLAYER_WEEKS, ROSTERS, locate, read_dataset
 from chalkline.sources.landing import parse_text, read_csv_records, read_documents
+from chalkline.sources.tables import read_table
 
 SCOREBOARD_EVENT_SCHEMA = (
     "id string, date string, status string,"
     " home struct<team: string, score: int>, away struct<team: string, score: int>"
 )
-INJURY_STATUSES = ("out", "doubtful", "questionable", "active")
 WEATHER_TYPES = {
     "station_id": "string",
     "stadium_id": "string",
@@ -43,7 +40,7 @@ def result_reconciliation(spark: SparkSession, data_dir: str, landing_dir: str,
     none, and else a ``conflict``. All verdicts replace ``audit.result_check``, the conflicts
     ``audit.quarantine_game_result``, and unreadable files ``audit.quarantine_scoreboard_file``.
     """
-    games = conform(spark.read.parquet(locate(spark, data_dir, GAMES)), GAMES)
+    games = read_dataset(spark, data_dir, GAMES)
 
     # Spark's parser stops after the first value. Inside brackets it has to read on to the end of the file.
     is_json = F.json_array_length(F.concat(F.lit("["), "text", F.lit(",0]"))).eqNullSafe(2)
@@ -59,7 +56,7 @@ def result_reconciliation(spark: SparkSession, data_dir: str, landing_dir: str,
         F.lit("invalid_json").alias("reason_code"),
         F.current_timestamp().alias("discovered_at"),
     )
-    unreadable.hint("rebalance").write.mode("overwrite").parquet(f"{warehouse}/audit/quarantine_scoreboard_file")
+    overwrite_table(unreadable.hint("rebalance"), f"{warehouse}/audit/quarantine_scoreboard_file")
 
     # Events are typed one by one, because a single odd value would otherwise null the file's whole list.
     events = (
@@ -98,14 +95,12 @@ def result_reconciliation(spark: SparkSession, data_dir: str, landing_dir: str,
         .fillna({"reports": 0})
         .select(*result, "reports", "other_home_score", "other_away_score", verdict.alias("verdict"))
     )
-    checked.write.mode("overwrite").parquet(f"{warehouse}/audit/result_check")
-
-    stored = spark.read.schema(checked.schema).parquet(f"{warehouse}/audit/result_check")
+    stored = overwrite_table(checked, f"{warehouse}/audit/result_check")
     reason = F.when(F.col("reports") > 1, "contradictory_reports").otherwise("different_score")
     conflicts = stored.where(F.col("verdict") == "conflict").withColumns(
         {"reason_code": reason, "discovered_at": F.current_timestamp()}
     )
-    conflicts.write.mode("overwrite").parquet(f"{warehouse}/audit/quarantine_game_result")
+    overwrite_table(conflicts, f"{warehouse}/audit/quarantine_game_result")
     return stored
 
 
@@ -115,7 +110,7 @@ def kickoff_weather(spark: SparkSession, data_dir: str, landing_dir: str) -> Dat
     The readings are the good records of ``<landing_dir>/weather/*.csv``. ``kickoff_temp_c`` is the one
     nearest to kickoff; a tie goes to the earlier reading, then to the lower value.
     """
-    games = conform(spark.read.parquet(locate(spark, data_dir, GAMES)), GAMES)
+    games = read_dataset(spark, data_dir, GAMES)
     records = read_csv_records(spark, landing_dir, "weather", WEATHER_TYPES)
 
     is_clock_time = F.col("kickoff").rlike(r"\A([01]\d|2[0-3]):[0-5]\d\z")
@@ -168,7 +163,7 @@ def player_identities(spark: SparkSession, data_dir: str, warehouse: str | None
     id to its person.
     """
     warehouse = warehouse or scratch_folder(spark, "warehouse")
-    players = spark.read.parquet(locate(spark, data_dir, PLAYERS))
+    players = read_table(spark, locate(spark, data_dir, PLAYERS))
 
     # The holders of an external id are linked to one of their number, never to each other, so an id that
     # very many records share adds one link per record.
@@ -188,11 +183,11 @@ def player_identities(spark: SparkSession, data_dir: str, warehouse: str | None
     )
     persons = grouped.groupBy("component").agg(F.min("player_id").alias("entity_id"), F.count("*").alias("player_ids"))
     identities = grouped.join(persons.hint("rebalance"), "component").select("player_id", "entity_id", "player_ids")
-    identities.write.mode("overwrite").parquet(f"{warehouse}/core/player_identity")
+    replace_table(identities, f"{warehouse}/core/player_identity")
 
-    stored = spark.read.schema(identities.schema).parquet(f"{warehouse}/core/player_identity")
+    stored = read_table(spark, f"{warehouse}/core/player_identity")
     id_map = anchors.join(stored, F.col("anchor") == F.col("player_id")).select("source", "external_id", "entity_id")
-    id_map.write.mode("overwrite").parquet(f"{warehouse}/core/entity_external_id")
+    replace_table(id_map, f"{warehouse}/core/entity_external_id")
     return stored
 
 
@@ -208,9 +203,9 @@ def player_game_facts(
     """
     warehouse = warehouse or scratch_folder(spark, "warehouse")
     snapshot = locate(spark, data_dir, PLAYER_WEEKS)
-    player_weeks = conform(spark.read.parquet(snapshot, mergeSchema=True), PLAYER_WEEKS)
-    games = conform(spark.read.parquet(locate(spark, data_dir, GAMES)), GAMES)
-    rosters = conform(spark.read.parquet(locate(spark, data_dir, ROSTERS)), ROSTERS)
+    player_weeks = read_dataset(spark, data_dir, PLAYER_WEEKS)
+    games = read_dataset(spark, data_dir, GAMES)
+    rosters = read_dataset(spark, data_dir, ROSTERS)
     persons = player_identities(spark, data_dir, warehouse).select("player_id", "entity_id")
 
     def fixture(*sides: str) -> Column:
@@ -262,153 +257,7 @@ def player_game_facts(
     is_mapped = F.col("verdict") == "mapped"
     replace_table(judged.where(is_mapped).drop("verdict"), f"{warehouse}/core/player_game", by_season=True)
     rejected = judged.where(~is_mapped).withColumnRenamed("verdict", "reason_code")
-    rejected.hint("rebalance").write.mode("overwrite").parquet(f"{warehouse}/audit/quarantine_player_game")
+    overwrite_table(rejected.hint("rebalance"), f"{warehouse}/audit/quarantine_player_game")
 
     weekly_row = ["season", "season_type", "week", "player_id", "recent_team", "fantasy_points_ppr"]
     return judged.select(*weekly_row, "entity_id", "game_id", "roster_position", "verdict")
-
-
-def ingest_injuries(
-    spark: SparkSession,
-    warehouse: str,
-    reports_delivery: str,
-    events_delivery: str,
-    source: str = "injury_feed",
-    origin_url: str | None = None,
-) -> str:
-    """Load a second source's injury reports and preseason games, mapped to the warehouse's persons and games.
-
-    ``core.preseason_game`` gets the preseason games that the schedule lacks, which pages and reports show among
-    the others. ``core.injury`` gets the last report before each game for each person. A report finds its
-    person by any of their external ids (see ``player_identities``), and its game by the two teams and the day,
-    give or take one. Rows that are incomplete or match nothing replace ``audit.quarantine_injury_feed`` and
-    make the run ``partial``. Returns the run id.
-    """
-    run = Run("ingest_injuries", source, {"reports": reports_delivery, "events": events_delivery})
-    log_start(spark, warehouse, run)
-    try:
-        games = conform(find_dataset(spark, warehouse, GAMES), GAMES)
-        if "external_ids" not in find_dataset(spark, warehouse, PLAYERS).columns:
-            raise LoadRejected("MISSING_KEY_COLUMN", "reports cannot be mapped without the players' external ids")
-        events, _ = stage_delivery(spark, warehouse, run, "preseason_events", events_delivery, origin_url)
-        reports, _ = stage_delivery(spark, warehouse, run, "injury_reports", reports_delivery, origin_url)
-
-        added_games, bad_events = _new_preseason_games(events, games)
-        run.wrote("core.preseason_game", replace_table(added_games, f"{warehouse}/core/preseason_game"))
-        added_games = spark.read.parquet(f"{warehouse}/core/preseason_game")
-
-        player_identities(spark, warehouse, warehouse)
-        id_map = spark.read.parquet(f"{warehouse}/core/entity_external_id")
-        all_games = games.select(*added_games.columns).unionByName(added_games)
-        injuries, bad_reports = _map_injury_reports(reports, id_map, all_games)
-        run.wrote("core.injury", replace_table(injuries, f"{warehouse}/core/injury"))
-
-        rejected = bad_events.unionByName(bad_reports).withColumns(
-            {"run_id": F.lit(run.run_id), "discovered_at": F.current_timestamp()}
-        )
-        run.counts["quarantined"] = replace_table(rejected, f"{warehouse}/audit/quarantine_injury_feed")
-        run.outcome = "partial" if run.counts["quarantined"] else "ok"
-    except Exception as error:
-        run.error = error
-        raise
-    finally:
-        log_finish(spark, warehouse, run)
-    return run.run_id
-
-
-def _pairing(*sides: str) -> Column:
-    """The two teams of a game, whichever is at home and however a code is padded or cased; null if one is blank."""
-    codes = F.array(*(F.upper(F.trim(F.coalesce(side, F.lit("")))) for side in sides))
-    return F.when(~F.array_contains(codes, ""), F.sort_array(codes))
-
-
-def _new_preseason_games(events: DataFrame, games: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The listed games that are not in the schedule, and the listings that cannot be used as they are.
-
-    A game may be listed twice, even with its sides swapped. Its first listing with a day and both scores
-    stands for it. If the listings contradict each other, the game is added without a score.
-    """
-    meeting = ["season", "week", "pairing"]
-    home, away = F.upper(F.trim("home_team")), F.upper(F.trim("away_team"))
-    score = F.when(
-        F.col("home_score").isNotNull() & F.col("away_score").isNotNull(),
-        F.when(home < away, F.array("home_score", "away_score")).otherwise(F.array("away_score", "home_score")),
-    )
-    listings = events.withColumns({"record": F.to_json(F.struct("*")), "pairing": _pairing("home_team", "away_team")})
-    scheduled = games.where(F.upper("season_type") == "PRE").withColumn("pairing", _pairing("home_team", "away_team"))
-
-    game = F.struct(home.alias("home_team"), away.alias("away_team"), "home_score", "away_score", "game_date", "status")
-    added = (
-        listings.dropna(subset=meeting)
-        .groupBy(*meeting)
-        .agg(
-            F.min_by(game, F.struct(F.isnull("game_date"), score.isNull(), "event_id")).alias("game"),
-            F.min(score).eqNullSafe(F.max(score)).alias("agrees"),
-        )
-        .join(scheduled, meeting, "left_anti")
-    )
-    new_games = added.select(
-        F.format_string("%d_PRE%d_%s_%s", "season", "week", "game.away_team", "game.home_team").alias("game_id"),
-        "season",
-        F.lit("PRE").alias("season_type"),
-        "week",
-        F.col("game.game_date").alias("gameday"),
-        "game.home_team",
-        "game.away_team",
-        *(F.when(F.col("agrees"), F.col("game")[name]).alias(name) for name in ("home_score", "away_score")),
-        F.lower("game.status").alias("status"),
-    )
-
-    is_incomplete = F.greatest(*(F.isnull(name) for name in meeting))
-    reason = F.when(is_incomplete, "incomplete").when(~F.col("agrees"), "contradictory_score")
-    rejected = (
-        listings.join(added.select(*meeting, "agrees").hint("rebalance"), meeting, "left")
-        .select(F.lit("preseason_events").alias("dataset"), "record", reason.alias("reason_code"))
-        .where(F.col("reason_code").isNotNull())
-    )
-    return new_games, rejected
-
-
-def _map_injury_reports(reports: DataFrame, id_map: DataFrame, games: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The last report per person and game, and the reports that cannot be mapped to one of each.
-
-    Of reports with the same time, the one that arrived last counts.
-    """
-    # A day finds the game of that day, or else one a day off. Two games that are equally near make it ambiguous.
-    game = F.struct("game_id", "season", "season_type", "week", "gameday").alias("game")
-    nearest, last_nearest = F.min(F.struct(F.abs("slip"), game)), F.max(F.struct(-F.abs("slip"), "game_id"))
-    fixtures = (
-        games.withColumn("slip", F.explode(F.lit([-1, 0, 1])))
-        .groupBy(_pairing("home_team", "away_team").alias("pairing"), F.date_add("gameday", "slip").alias("game_date"))
-        .agg(nearest["game"].alias("game"), last_nearest["game_id"].alias("rival_id"))
-    )
-    reason = (
-        F.when(F.col("pairing").isNull() | F.col("game_date").isNull() | F.col("reported_at").isNull(), "incomplete")
-        .when(F.col("status").isNull() | ~F.col("status").isin(*INJURY_STATUSES), "unknown_status")
-        .when(F.col("entity_id").isNull(), "unknown_player")
-        .when(F.col("game").isNull(), "unknown_game")
-        .when(F.col("game.game_id") != F.col("rival_id"), "ambiguous_game")
-        .when(F.to_date("reported_at") > F.col("game.gameday"), "after_game")
-    )
-    mapped = (
-        reports.withColumns({"record": F.to_json(F.struct("*")), "pairing": _pairing("team", "opponent")})
-        .withColumns({name: F.lower(F.trim(name)) for name in ("source", "status", "body_part")})
-        .join(id_map, ["source", "external_id"], "left")
-        .join(fixtures.hint("rebalance"), ["pairing", "game_date"], "left")
-        .withColumn("reason_code", reason)
-        .checkpoint()
-    )
-    rejected = mapped.where(F.col("reason_code").isNotNull()).select(
-        F.lit("injury_reports").alias("dataset"), "record", "reason_code"
-    )
-
-    team, body_part = F.upper(F.trim("team")).alias("team"), F.nullif("body_part", F.lit("")).alias("body_part")
-    when = ["game.season", "game.season_type", "game.week"]
-    report = F.struct("reported_at", "report_id", *when, team, "status", body_part)
-    injuries = (
-        mapped.where(F.col("reason_code").isNull())
-        .groupBy("entity_id", F.col("game.game_id").alias("game_id"))
-        .agg(F.max(report).alias("last"), F.count("*").alias("reports"))
-        .select(F.col("entity_id").alias("player_id"), "game_id", "last.*", "reports")
-    )
-    return injuries, rejected

@@ -1,7 +1,7 @@
 """What a warehouse holds: its tables and columns, which datasets they serve, and how complete it is.
 
 These reports look at the warehouse itself rather than at what the audit trail claims. Names and types
-come from Parquet footers on the driver; rows are counted by the cluster, all tables in one job.
+come from the stored schemas; rows are counted by the cluster, all tables in one job.
 """
 
 import logging
@@ -13,7 +13,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chalkline.plans.audit import current_runs
+from chalkline.plans.audit import current_runs, source_files
 from chalkline.reports.operations import latest_statistics
 from chalkline.sources.datasets import (
     CORE_DATASETS,
@@ -21,16 +21,16 @@ from chalkline.sources.datasets import (
     PLAYER_WEEKS,
     PLAYS,
     ROSTERS,
-    SCHEMAS,
     TABLE_STATS,
     TEAMS,
     TEAM_WEEKS,
     conform,
     find_dataset,
-    locate,
-    table_exists,
-    visible_entries,
+    list_tables,
+    read_dataset,
+    table_path,
 )
+from chalkline.sources.tables import read_table, survey_schema
 
 logger = logging.getLogger(__name__)
 
@@ -41,7 +41,7 @@ EXPECTED_DATASETS = (GAMES, PLAYS, TEAMS, PLAYER_WEEKS, TEAM_WEEKS, ROSTERS)
 LOADS = {
     "games": ("ingest_schedule",),
     "teams": ("ingest_schedule",),
-    "pbp": ("ingest_plays", "backfill_plays"),
+    "pbp": ("ingest_plays", "backfill_plays", "sync_plays"),
     "player_stats": ("ingest_player_weeks",),
     "team_week_stats": ("ingest_team_week_stats",),
     "rosters": ("ingest_rosters",),
@@ -59,25 +59,16 @@ PROFILED_PLAY_COLUMNS = (
 )
 
 
-def list_tables(spark: SparkSession, warehouse: str) -> list[str]:
-    """The full names of all tables in the warehouse, such as ``core.game``."""
-    return [
-        f"{schema}.{name}"
-        for schema in SCHEMAS
-        for name in visible_entries(spark, f"{warehouse}/{schema}")
-        if table_exists(spark, f"{warehouse}/{schema}/{name}")
-    ]
-
-
 def open_tables(spark: SparkSession, warehouse: str, names: Iterable[str]) -> dict[str, DataFrame | None]:
     """The named tables, with ``None`` for one that cannot be read: a damaged table must not hide the rest.
 
-    Merging the schemas reads every footer, so a table that opens can also be counted.
+    Counting a table takes every footer. Surveying them first makes sure that one that opens can also be counted.
     """
     tables = {}
     for name in names:
         try:
-            tables[name] = spark.read.option("mergeSchema", True).parquet(f"{warehouse}/{name.replace('.', '/', 1)}")
+            survey_schema(spark, table_path(warehouse, name))
+            tables[name] = read_table(spark, table_path(warehouse, name))
         except (PySparkException, Py4JJavaError) as error:
             logger.warning("Cannot read %s: %s", name, str(error).splitlines()[0])
             tables[name] = None
@@ -215,17 +206,13 @@ def dataset_provenance(spark: SparkSession, warehouse: str) -> DataFrame:
         .where(F.col("table_fqn").startswith("stg.") & (F.col("row_count") > 0))
         .select("run_id", F.substring_index("table_fqn", ".", -1).alias("dataset"), "row_count", "note")
     )
-    runs = runs.join(staging, ["run_id", "dataset"], "left")
-    if table_exists(spark, f"{warehouse}/audit/ingest_source_file"):
-        # The files of plays are logged under their season.
-        origins = (
-            spark.read.parquet(f"{warehouse}/audit/ingest_source_file")
-            .groupBy("run_id", F.regexp_replace("dataset", r"_\d+$", "").alias("dataset"))
-            .agg(F.min("url").alias("url"))
-        )
-        runs = runs.join(origins, ["run_id", "dataset"], "left")
-    else:
-        runs = runs.withColumn("url", F.lit(None).cast("string"))
+    # The files of plays are logged under their season.
+    origins = (
+        source_files(spark, warehouse)
+        .groupBy("run_id", F.regexp_replace("dataset", r"_\d+$", "").alias("dataset"))
+        .agg(F.min("url").alias("url"))
+    )
+    runs = runs.join(staging, ["run_id", "dataset"], "left").join(origins, ["run_id", "dataset"], "left")
 
     recency = F.struct("started_at", "run_id")
     staged_recency = F.when(F.col("row_count").isNotNull(), recency)
@@ -244,7 +231,7 @@ def play_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     One pass builds a HyperLogLog sketch for each column and season, with a standard error below 1%, so
     only sketches are shuffled. Values are hashed first, as the sketch would skip empty text.
     """
-    plays = conform(spark.read.parquet(locate(spark, data_dir, PLAYS), mergeSchema=True), PLAYS)
+    plays = read_dataset(spark, data_dir, PLAYS)
     plays = plays.withColumnRenamed("description", "play_desc")
 
     profiles = []

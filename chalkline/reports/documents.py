@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from chalkline.functions.expressions import YARD_METRICS, scoring_columns
 from chalkline.reports.plays import settle_plays
-from chalkline.reports.teams import names_by_code
+from chalkline.reports.teams import with_team_name
 from chalkline.scratch import scratch_folder
-from chalkline.sources.datasets import PLAYER_WEEKS, PLAYS, TEAMS, conform, locate
+from chalkline.sources.datasets import PLAYER_WEEKS, PLAYS, TEAMS, read_dataset
 
 KEY_PLAYS = 3
 
@@ -37,8 +37,8 @@ def game_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The key plays are those that moved the win probability furthest, in either direction.
     """
-    plays = conform(spark.read.parquet(locate(spark, data_dir, PLAYS), mergeSchema=True), PLAYS)
-    teams = conform(spark.read.parquet(locate(spark, data_dir, TEAMS)), TEAMS)
+    plays = read_dataset(spark, data_dir, PLAYS)
+    teams = read_dataset(spark, data_dir, TEAMS)
 
     marked = plays.withColumns(
         {
@@ -70,10 +70,8 @@ def game_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
 
-    names = names_by_code(teams)
     for side in ("home", "away"):
-        games = games.join(names.toDF(f"{side}_team", f"{side}_name"), f"{side}_team", "left")
-        games = games.withColumn(f"{side}_name", F.coalesce(f"{side}_name", f"{side}_team"))
+        games = with_team_name(games, teams, "game_id", f"{side}_team", f"{side}_name")
 
     # A line about a null is null itself, and is left out.
     document = F.concat_ws(
@@ -99,8 +97,8 @@ def game_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def player_season_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """One document per player and season: their teams in order, yardage totals and best fantasy week."""
-    player_weeks = conform(spark.read.parquet(locate(spark, data_dir, PLAYER_WEEKS), mergeSchema=True), PLAYER_WEEKS)
-    teams = conform(spark.read.parquet(locate(spark, data_dir, TEAMS)), TEAMS)
+    player_weeks = read_dataset(spark, data_dir, PLAYER_WEEKS)
+    teams = read_dataset(spark, data_dir, TEAMS)
 
     is_scored = F.col("fantasy_points_ppr").isNotNull() & F.col("week").isNotNull()
     scored_week = F.when(is_scored, F.struct("fantasy_points_ppr", (-F.col("week")).alias("earliness"), "week"))
@@ -115,10 +113,10 @@ def player_season_documents(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count("*").alias("games"),
             *(F.sum(metric).alias(metric) for metric in YARD_METRICS),
         )
-        .join(names_by_code(teams), "team_code", "left")
+        .transform(with_team_name, teams, "player_id")
     )
 
-    team_name = F.coalesce("team_name", "team_code").alias("name")
+    team_name = F.col("team_name").alias("name")
     earliest_first = [F.col("first_week").isNull(), "first_week", "team_code"]
     stint = F.when(F.col("team_code") != "", F.struct(*earliest_first, team_name))
     seasons = stints.groupBy("player_id", "season").agg(

@@ -13,8 +13,21 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chalkline.functions.expressions import METRICS, NOT_BLANK, OUTER_WHITE_SPACE, is_day_in_season
-from chalkline.reports.teams import names_by_code
-from chalkline.sources.datasets import GAMES, PLAYER_WEEKS, PLAYS, TEAMS, conform, has_fields, locate, with_added_games
+from chalkline.operators.lookup import salted_lookup
+from chalkline.reports.teams import with_team_name
+from chalkline.sources.datasets import (
+    GAMES,
+    PLAYER_WEEKS,
+    PLAYS,
+    TEAMS,
+    conform,
+    has_fields,
+    locate,
+    read_dataset,
+    read_games,
+    with_added_games,
+)
+from chalkline.sources.tables import read_table
 
 logger = logging.getLogger(__name__)
 
@@ -57,11 +70,9 @@ def describe_games(games: DataFrame, teams: DataFrame, keep: Sequence[str] = ())
 
     An unlisted code names itself.
     """
-    names = names_by_code(teams)
     named = with_outcome(games.select(*keep, *GAME_COLUMNS))
     for side in ("home_team", "away_team"):
-        named = named.join(names.toDF(side, f"{side}_name"), side, "left")
-        named = named.withColumn(f"{side}_name", F.coalesce(f"{side}_name", side, F.lit("")))
+        named = with_team_name(named, teams, "game_id", side, f"{side}_name").fillna({f"{side}_name": ""})
 
     winner = F.nullif("winner_team", F.lit(""))
     winner_name = F.when(winner == F.col("home_team"), F.col("home_team_name")).when(
@@ -82,8 +93,8 @@ def describe_games(games: DataFrame, teams: DataFrame, keep: Sequence[str] = ())
 
 def game_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every scheduled game with team names, matchup, score text, winner and margin."""
-    games = conform(with_added_games(spark.read.parquet(locate(spark, data_dir, GAMES)), data_dir), GAMES)
-    teams = conform(spark.read.parquet(locate(spark, data_dir, TEAMS)), TEAMS)
+    games = read_games(spark, data_dir)
+    teams = read_dataset(spark, data_dir, TEAMS)
     return describe_games(games, teams)
 
 
@@ -133,8 +144,8 @@ def game_search(
     spark: SparkSession, data_dir: str, searches: Sequence[Mapping] = SAVED_GAME_SEARCHES
 ) -> DataFrame:
     """The ranked hits of several searches, each given as the keyword arguments of ``search_games``."""
-    games = conform(with_added_games(spark.read.parquet(locate(spark, data_dir, GAMES)), data_dir), GAMES)
-    teams = conform(spark.read.parquet(locate(spark, data_dir, TEAMS)), TEAMS)
+    games = read_games(spark, data_dir)
+    teams = read_dataset(spark, data_dir, TEAMS)
 
     listings = [
         search_games(games, teams, **filters).withColumn("search_no", F.lit(search_no))
@@ -166,8 +177,8 @@ def rebuild_schedule(plays: DataFrame) -> DataFrame:
 
 def games_from_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """The list of games as it can be told from play-by-play."""
-    plays = conform(spark.read.parquet(locate(spark, data_dir, PLAYS), mergeSchema=True), PLAYS)
-    teams = conform(spark.read.parquet(locate(spark, data_dir, TEAMS)), TEAMS)
+    plays = read_dataset(spark, data_dir, PLAYS)
+    teams = read_dataset(spark, data_dir, TEAMS)
     return describe_games(rebuild_schedule(plays), teams).select(
         "game_id", "season", "week", "home_team", "away_team", "home_team_name", "away_team_name", "matchup"
     )
@@ -190,7 +201,7 @@ def latest_games_by_team(games: DataFrame, limit: int = 12) -> DataFrame:
 
 def team_recent_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's twelve latest games with their winners."""
-    games = conform(with_added_games(spark.read.parquet(locate(spark, data_dir, GAMES)), data_dir), GAMES)
+    games = read_games(spark, data_dir)
     return with_outcome(latest_games_by_team(games)).select(
         "team_code",
         "rank",
@@ -226,8 +237,8 @@ def count_played_games(plays: DataFrame) -> DataFrame:
 
 def season_week_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Games per season, type and week on either ``basis``: the schedule, or its fallback, the plays."""
-    games = conform(with_added_games(spark.read.parquet(locate(spark, data_dir, GAMES)), data_dir), GAMES)
-    plays = conform(spark.read.parquet(locate(spark, data_dir, PLAYS), mergeSchema=True), PLAYS)
+    games = read_games(spark, data_dir)
+    plays = read_dataset(spark, data_dir, PLAYS)
 
     scheduled = count_scheduled_games(games).select(F.lit("games").alias("basis"), "*")
     played = count_played_games(plays).select(F.lit("plays").alias("basis"), "*")
@@ -253,7 +264,7 @@ def summarize_seasons(week_counts: DataFrame) -> DataFrame:
 
 def season_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each season's games, weeks, season types and weeks per type."""
-    games = conform(with_added_games(spark.read.parquet(locate(spark, data_dir, GAMES)), data_dir), GAMES)
+    games = read_games(spark, data_dir)
     return summarize_seasons(count_scheduled_games(games))
 
 
@@ -270,7 +281,7 @@ def summarize_weeks(games: DataFrame) -> DataFrame:
 
 def week_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each week's games and the teams that play in it."""
-    games = conform(with_added_games(spark.read.parquet(locate(spark, data_dir, GAMES)), data_dir), GAMES)
+    games = read_games(spark, data_dir)
     return summarize_weeks(games)
 
 
@@ -280,7 +291,7 @@ def season_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     A day outside August to February of its season is a typing error, and would stretch a week over a
     year. Such games are counted as ``undated`` instead, like those without any day.
     """
-    games = conform(with_added_games(spark.read.parquet(locate(spark, data_dir, GAMES)), data_dir), GAMES)
+    games = read_games(spark, data_dir)
 
     day = F.when(is_day_in_season(), F.col("gameday"))
     weeks = (
@@ -304,7 +315,7 @@ def venue_directory(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``home_win_rate`` is taken over the decided games in which the home side really was at home.
     """
-    stored = with_added_games(spark.read.parquet(locate(spark, data_dir, GAMES)), data_dir)
+    stored = with_added_games(read_table(spark, locate(spark, data_dir, GAMES)), data_dir)
 
     # The logical venue falls back on whatever names a place. Here name and location must stay apart.
     place = [
@@ -343,9 +354,11 @@ def first_plays(plays: DataFrame, limit: int = 25) -> DataFrame:
     return ranked.where(F.col("rank") <= limit)
 
 
-def play_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first 25 plays of every game."""
-    plays = conform(spark.read.parquet(locate(spark, data_dir, PLAYS), mergeSchema=True), PLAYS)
+def play_preview(spark: SparkSession, data_dir: str, game_id: str | None = None) -> DataFrame:
+    """The first 25 plays of every game, or of one."""
+    plays = read_dataset(spark, data_dir, PLAYS)
+    if game_id is not None:
+        plays = plays.where(F.col("game_id") == game_id)
     return first_plays(plays).withColumnsRenamed({"quarter": "qtr", "description": "play_desc"})
 
 
@@ -356,25 +369,23 @@ def epa_by_possession(plays: DataFrame, teams: DataFrame) -> DataFrame:
     such as timeouts have no team and form a group of their own.
     """
     total = F.coalesce(F.sum("epa"), F.lit(0.0)) if has_fields(plays, "epa") else F.sum("epa")
-    return (
-        plays.groupBy("game_id", F.col("posteam").alias("team_code"))
-        .agg(F.count("*").alias("plays"), total.alias("epa"))
-        .join(names_by_code(teams), "team_code", "left")
-        .select(
-            "game_id",
-            "team_code",
-            F.coalesce("team_name", "team_code").alias("team_name"),
-            "plays",
-            F.round(F.col("epa") / F.col("plays"), 3).alias("avg_epa"),
-            F.round("epa", 3).alias("total_epa"),
-        )
+    sides = plays.groupBy("game_id", F.col("posteam").alias("team_code")).agg(
+        F.count("*").alias("plays"), total.alias("epa")
+    )
+    return with_team_name(sides, teams, "game_id").select(
+        "game_id",
+        "team_code",
+        "team_name",
+        "plays",
+        F.round(F.col("epa") / F.col("plays"), 3).alias("avg_epa"),
+        F.round("epa", 3).alias("total_epa"),
     )
 
 
 def game_team_epa(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many plays each side of each game ran, and the expected points they added."""
-    plays = conform(spark.read.parquet(locate(spark, data_dir, PLAYS), mergeSchema=True), PLAYS)
-    teams = conform(spark.read.parquet(locate(spark, data_dir, TEAMS)), TEAMS)
+    plays = read_dataset(spark, data_dir, PLAYS)
+    teams = read_dataset(spark, data_dir, TEAMS)
     return epa_by_possession(plays, teams)
 
 
@@ -397,9 +408,8 @@ def best_lines(games: DataFrame, player_weeks: DataFrame, limit: int = 24) -> Da
 
     # A code with many games in a week also has many rows in it, and joining them would pair every such
     # game with every such row. Only a team's best rows can be among a game's best, so the rest go first.
-    # The hash changes no group. It gives the join a shuffle of its own, in which Spark can split a hot key.
     team_week = ["season", "week", "team_code"]
-    in_team_week = Window.partitionBy(F.xxhash64(*team_week), *team_week).orderBy(*best_first)
+    in_team_week = Window.partitionBy(*team_week).orderBy(*best_first)
     candidates = (
         player_weeks.select("season", "week", *line)
         .withColumn("place", F.row_number().over(in_team_week))
@@ -414,7 +424,7 @@ def best_lines(games: DataFrame, player_weeks: DataFrame, limit: int = 24) -> Da
         F.explode(F.array_distinct(F.array("home_team", "away_team"))).alias("team_code"),
     )
     return (
-        sides.join(candidates, team_week)
+        salted_lookup(sides, candidates, team_week, ["game_id"], "inner", copy_on_demand=True)
         .withColumn("rank", F.row_number().over(Window.partitionBy("game_id").orderBy(*best_first)))
         .where(F.col("rank") <= limit)
         .select("game_id", "rank", "home_team", "away_team", *line)
@@ -423,8 +433,8 @@ def best_lines(games: DataFrame, player_weeks: DataFrame, limit: int = 24) -> Da
 
 def game_box_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 24 best player lines of every game."""
-    games = conform(with_added_games(spark.read.parquet(locate(spark, data_dir, GAMES)), data_dir), GAMES)
-    player_weeks = conform(spark.read.parquet(locate(spark, data_dir, PLAYER_WEEKS), mergeSchema=True), PLAYER_WEEKS)
+    games = read_games(spark, data_dir)
+    player_weeks = read_dataset(spark, data_dir, PLAYER_WEEKS)
     return best_lines(games, player_weeks).select(
         "game_id",
         "rank",
@@ -439,31 +449,21 @@ def game_box_score(spark: SparkSession, data_dir: str) -> DataFrame:
 def spotlight_by_side(box_scores: DataFrame, teams: DataFrame, limit: int = 12) -> DataFrame:
     """Each side's best players out of a game's ``best_lines``. A side with none of them is left out."""
     sides = F.array(*(F.when(F.col(f"{side}_team") == F.col("team_code"), side) for side in ("away", "home")))
-    return (
+    best = (
         box_scores.where(F.col("team_code") != "")
         .withColumn("side", F.explode(F.array_compact(sides)))
         .withColumn("rank", F.row_number().over(Window.partitionBy("game_id", "side").orderBy("rank")))
         .where(F.col("rank") <= limit)
-        .join(names_by_code(teams), "team_code", "left")
-        .select(
-            "game_id",
-            "side",
-            "rank",
-            "team_code",
-            F.coalesce("team_name", "team_code").alias("team_name"),
-            "player_id",
-            "player_name",
-            "position",
-            *METRICS,
-        )
     )
+    player = ["player_id", "player_name", "position", *METRICS]
+    return with_team_name(best, teams, "game_id").select("game_id", "side", "rank", "team_code", "team_name", *player)
 
 
 def game_spotlight(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to twelve players per side out of each game's 24 best player lines."""
-    games = conform(with_added_games(spark.read.parquet(locate(spark, data_dir, GAMES)), data_dir), GAMES)
-    player_weeks = conform(spark.read.parquet(locate(spark, data_dir, PLAYER_WEEKS), mergeSchema=True), PLAYER_WEEKS)
-    teams = conform(spark.read.parquet(locate(spark, data_dir, TEAMS)), TEAMS)
+    games = read_games(spark, data_dir)
+    player_weeks = read_dataset(spark, data_dir, PLAYER_WEEKS)
+    teams = read_dataset(spark, data_dir, TEAMS)
 
     spotlight = spotlight_by_side(best_lines(games, player_weeks), teams)
     return spotlight.drop("position", "passing_yards", "rushing_yards", "receiving_yards")

@@ -17,7 +17,7 @@ from chalkline.functions.expressions import NOT_BLANK
 from chalkline.operators.ordered import with_preceding
 from chalkline.reports.plays import settle_plays
 from chalkline.scratch import ensure_checkpoint_dir, working_folder
-from chalkline.sources.datasets import GAMES, PLAYS, conform, locate, with_added_games
+from chalkline.sources.datasets import PLAYS, read_dataset, read_games
 
 AVERAGE_RATING = 100
 # Every team is treated as if it had also drawn this many games against an average opponent.
@@ -42,7 +42,7 @@ def team_ratings(spark: SparkSession, data_dir: str, tolerance: float = 1e-5) ->
     takes its sums. Each row of the matrix exceeds its off-diagonal entries by ``NOTIONAL_GAMES``, so every
     rating is within ``tolerance`` once the largest residual divided by that number is.
     """
-    games = conform(with_added_games(spark.read.parquet(locate(spark, data_dir, GAMES)), data_dir), GAMES)
+    games = read_games(spark, data_dir)
 
     home, away, lead = F.col("home_team"), F.col("away_team"), F.col("home_score") - F.col("away_score")
     both_views = F.array(
@@ -125,7 +125,7 @@ def play_call_model(spark: SparkSession, data_dir: str, season: int = 2024) -> D
     The model knows down, distance, field position, formation, the clock and the score before the snap.
     A missing input is replaced by a typical value. Without any history the probability is one half.
     """
-    plays = conform(spark.read.parquet(locate(spark, data_dir, PLAYS), mergeSchema=True), PLAYS)
+    plays = read_dataset(spark, data_dir, PLAYS)
 
     situation = ["season", "play_type", "down", "ydstogo", "yardline_100", "shotgun", "game_seconds_remaining"]
     side = F.when(F.col("posteam") == F.col("home_team"), 1).when(F.col("posteam") == F.col("away_team"), -1)

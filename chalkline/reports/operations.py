@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chalkline.operators.ordered import with_preceding
-from chalkline.sources.datasets import RUNS, TABLE_STATS, conform, has_fields, locate, table_exists
+from chalkline.sources.datasets import RUNS, TABLE_STATS, conform, has_fields, read_dataset
+from chalkline.sources.tables import table_exists
 
 # Runs
 
@@ -189,7 +190,7 @@ def latest_statistics(table_stats: DataFrame) -> DataFrame:
 
 def table_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each table was last loaded, with how many rows, and what that load changed."""
-    table_stats = conform(spark.read.parquet(locate(spark, data_dir, TABLE_STATS)), TABLE_STATS)
+    table_stats = read_dataset(spark, data_dir, TABLE_STATS)
     return latest_statistics(table_stats).drop("component", "source")
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from chalkline.functions.expressions import METRICS, NOT_BLANK, YARD_METRICS, metric_totals
 from chalkline.operators.ordered import with_preceding
-from chalkline.plans.audit import current_runs
+from chalkline.plans.audit import current_runs, source_files
 from chalkline.reports import catalog, operations
 from chalkline.reports.games import (
     best_lines,
@@ -53,7 +53,6 @@ from chalkline.reports.teams import (
     record_by_season,
     team_members,
 )
-from chalkline.scratch import ensure_checkpoint_dir
 from chalkline.sources.datasets import (
     GAMES,
     PLAYERS,
@@ -67,10 +66,13 @@ from chalkline.sources.datasets import (
     conform,
     find_dataset,
     has_fields,
+    list_tables,
     locate,
-    table_exists,
+    read_dataset,
+    read_games,
     with_added_games,
 )
+from chalkline.sources.tables import read_table
 
 
 def _in_rank_order(value: str, condition: Column | None = None) -> Column:
@@ -106,7 +108,7 @@ def dashboard_page(spark: SparkSession, warehouse: str) -> dict[str, DataFrame]:
     The latest success is sought among the ten newest runs only: if none of those succeeded, that is what
     the page should show.
     """
-    names = catalog.list_tables(spark, warehouse)
+    names = list_tables(spark, warehouse)
     tables = catalog.measure_tables(spark, catalog.open_tables(spark, warehouse, names)).drop("columns")
     runs = operations.newest_runs(current_runs(spark, warehouse), limit=10)
     freshness = operations.latest_statistics(conform(find_dataset(spark, warehouse, TABLE_STATS), TABLE_STATS))
@@ -147,17 +149,13 @@ def operations_page(spark: SparkSession, warehouse: str, limit: int = 25) -> dic
     """For whoever runs the loads: the newest runs with their lineage, coverage, freshness and warnings."""
     runs = current_runs(spark, warehouse)
     table_stats = conform(find_dataset(spark, warehouse, TABLE_STATS), TABLE_STATS)
-    if table_exists(spark, f"{warehouse}/audit/ingest_source_file"):
-        source_files = spark.read.parquet(f"{warehouse}/audit/ingest_source_file")
-    else:
-        schema = "run_id string, dataset string, local_path string, size_bytes bigint, sha256 string"
-        source_files = spark.createDataFrame([], schema)
 
     newest = operations.newest_runs(runs, limit)
+    lineage = operations.trace_runs(newest, source_files(spark, warehouse), table_stats)
     diagnostics = catalog.schema_diagnostics(spark, warehouse)
     return {
         "runs": newest,
-        "lineage": operations.trace_runs(newest, source_files, table_stats).orderBy(F.desc("started_at")),
+        "lineage": lineage.orderBy(F.desc("started_at")),
         "coverage": catalog.dataset_coverage(spark, warehouse),
         "freshness": operations.latest_statistics(table_stats).orderBy("fqn"),
         "warnings": operations.find_shrinking_loads(table_stats, runs).orderBy(F.desc("captured_at")),
@@ -245,10 +243,10 @@ def team_page(spark: SparkSession, warehouse: str, team: str | None = None) -> d
 
 def team_detail(spark: SparkSession, data_dir: str, team: str | None = None) -> DataFrame:
     """One row per team page: name, all-time record, recent games, roster preview and yardage leaders."""
-    teams = conform(spark.read.parquet(locate(spark, data_dir, TEAMS)), TEAMS)
-    games = conform(with_added_games(spark.read.parquet(locate(spark, data_dir, GAMES)), data_dir), GAMES)
-    rosters = conform(spark.read.parquet(locate(spark, data_dir, ROSTERS)), ROSTERS)
-    player_weeks = conform(spark.read.parquet(locate(spark, data_dir, PLAYER_WEEKS), mergeSchema=True), PLAYER_WEEKS)
+    teams = read_dataset(spark, data_dir, TEAMS)
+    games = read_games(spark, data_dir)
+    rosters = read_dataset(spark, data_dir, ROSTERS)
+    player_weeks = read_dataset(spark, data_dir, PLAYER_WEEKS)
     if team is not None:
         games = games.where((F.col("home_team") == team.upper()) | (F.col("away_team") == team.upper()))
 
@@ -328,9 +326,9 @@ def player_page(spark: SparkSession, warehouse: str, player_id: str | None = Non
 
 def player_detail(spark: SparkSession, data_dir: str, player_id: str | None = None) -> DataFrame:
     """One row per player page: latest team, birth date, the teams played for and the season totals."""
-    player_weeks = conform(spark.read.parquet(locate(spark, data_dir, PLAYER_WEEKS), mergeSchema=True), PLAYER_WEEKS)
-    players = spark.read.parquet(locate(spark, data_dir, PLAYERS))
-    rosters = conform(spark.read.parquet(locate(spark, data_dir, ROSTERS)), ROSTERS)
+    player_weeks = read_dataset(spark, data_dir, PLAYER_WEEKS)
+    players = read_table(spark, locate(spark, data_dir, PLAYERS))
+    rosters = read_dataset(spark, data_dir, ROSTERS)
 
     # One pass totals the seasons. With those in order, newest first, all the rest can be read off the list.
     seasons = (
@@ -401,10 +399,10 @@ def game_page(spark: SparkSession, warehouse: str, game_id: str | None = None) -
 
 def game_detail(spark: SparkSession, data_dir: str, game_id: str | None = None) -> DataFrame:
     """One row per game page: margin, plays, each side's expected points, opening plays and best players."""
-    games = conform(with_added_games(spark.read.parquet(locate(spark, data_dir, GAMES)), data_dir), GAMES)
-    plays = conform(spark.read.parquet(locate(spark, data_dir, PLAYS), mergeSchema=True), PLAYS)
-    player_weeks = conform(spark.read.parquet(locate(spark, data_dir, PLAYER_WEEKS), mergeSchema=True), PLAYER_WEEKS)
-    teams = conform(spark.read.parquet(locate(spark, data_dir, TEAMS)), TEAMS)
+    games = read_games(spark, data_dir)
+    plays = read_dataset(spark, data_dir, PLAYS)
+    player_weeks = read_dataset(spark, data_dir, PLAYER_WEEKS)
+    teams = read_dataset(spark, data_dir, TEAMS)
     # Only the ids of plays are reported, so their other columns need not be read just to break ties.
     plays = plays.withColumns(dict.fromkeys(["quarter", "down", "ydstogo", "yardline_100", "description"], F.lit(0)))
     page = game_sections(games, plays, player_weeks, teams, game_id)
@@ -463,10 +461,10 @@ def explorer_summaries(spark: SparkSession, data_dir: str, limit: int = 200) ->
 
     They describe what is on the screen: all teams, but only the first ``limit`` games and players.
     """
-    games = conform(with_added_games(spark.read.parquet(locate(spark, data_dir, GAMES)), data_dir), GAMES)
-    teams = conform(spark.read.parquet(locate(spark, data_dir, TEAMS)), TEAMS)
-    rosters = conform(spark.read.parquet(locate(spark, data_dir, ROSTERS)), ROSTERS)
-    player_weeks = conform(spark.read.parquet(locate(spark, data_dir, PLAYER_WEEKS), mergeSchema=True), PLAYER_WEEKS)
+    games = read_games(spark, data_dir)
+    teams = read_dataset(spark, data_dir, TEAMS)
+    rosters = read_dataset(spark, data_dir, ROSTERS)
+    player_weeks = read_dataset(spark, data_dir, PLAYER_WEEKS)
 
     listings = {
         "games": games.orderBy(*newest_games_first("home_score", "away_score")).limit(limit),
@@ -488,8 +486,7 @@ def rank_facets(offered: DataFrame, teams: DataFrame) -> DataFrame:
 
     Seasons run from the newest, weeks from the first, and the rest alphabetically.
     """
-    ensure_checkpoint_dir(offered.sparkSession)
-    values = offered.where(F.col("value").isNotNull()).distinct().checkpoint()
+    values = offered.where(F.col("value").isNotNull()).distinct()
 
     facet, number = F.col("facet"), F.col("value").try_cast("bigint")
     in_time = F.when(facet == "season", -number).when(facet == "week", number)
@@ -513,10 +510,10 @@ def rank_facets(offered: DataFrame, teams: DataFrame) -> DataFrame:
 
 def filter_facets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values offered by the filters of the game and player explorers."""
-    games = conform(with_added_games(spark.read.parquet(locate(spark, data_dir, GAMES)), data_dir), GAMES)
-    teams = conform(spark.read.parquet(locate(spark, data_dir, TEAMS)), TEAMS)
-    rosters = conform(spark.read.parquet(locate(spark, data_dir, ROSTERS)), ROSTERS)
-    player_weeks = conform(spark.read.parquet(locate(spark, data_dir, PLAYER_WEEKS), mergeSchema=True), PLAYER_WEEKS)
+    games = read_games(spark, data_dir)
+    teams = read_dataset(spark, data_dir, TEAMS)
+    rosters = read_dataset(spark, data_dir, ROSTERS)
+    player_weeks = read_dataset(spark, data_dir, PLAYER_WEEKS)
 
     offered = (
         _offered("games", games, season="season", week="week", season_type="season_type")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from chalkline.functions.expressions import METRICS, NOT_BLANK, YARD_METRICS, metric_totals, weeks_back
 from chalkline.operators.ordered import number_rows, with_preceding
-from chalkline.reports.teams import names_by_code
+from chalkline.reports.teams import with_team_name
 from chalkline.scratch import ensure_checkpoint_dir
 from chalkline.sources.datasets import (
     PLAYERS,
@@ -23,10 +23,11 @@ from chalkline.sources.datasets import (
     ROSTERS,
     TEAMS,
     Field,
-    conform,
     has_fields,
     locate,
+    read_dataset,
 )
+from chalkline.sources.tables import read_table
 
 logger = logging.getLogger(__name__)
 
@@ -72,7 +73,7 @@ def latest_row() -> Column:
 
 def player_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every player's name, team and position as of the latest week in which they appear."""
-    player_weeks = conform(spark.read.parquet(locate(spark, data_dir, PLAYER_WEEKS), mergeSchema=True), PLAYER_WEEKS)
+    player_weeks = read_dataset(spark, data_dir, PLAYER_WEEKS)
     return (
         player_weeks.where(F.col("player_id").isNotNull())
         .groupBy("player_id")
@@ -115,7 +116,7 @@ def summarize_careers(player_weeks: DataFrame) -> DataFrame:
 
 def player_careers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every player's latest team and position, span of seasons and career totals."""
-    player_weeks = conform(spark.read.parquet(locate(spark, data_dir, PLAYER_WEEKS), mergeSchema=True), PLAYER_WEEKS)
+    player_weeks = read_dataset(spark, data_dir, PLAYER_WEEKS)
     return summarize_careers(player_weeks)
 
 
@@ -140,7 +141,7 @@ def label_totals(careers: DataFrame) -> DataFrame:
 
 def player_stat_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's four career totals, in the order that matters for their position."""
-    player_weeks = conform(spark.read.parquet(locate(spark, data_dir, PLAYER_WEEKS), mergeSchema=True), PLAYER_WEEKS)
+    player_weeks = read_dataset(spark, data_dir, PLAYER_WEEKS)
     return label_totals(summarize_careers(player_weeks.where(F.col("player_id").isNotNull())))
 
 
@@ -227,7 +228,7 @@ def player_search(
     spark: SparkSession, data_dir: str, searches: Sequence[Mapping] = SAVED_PLAYER_SEARCHES
 ) -> DataFrame:
     """The hits of several searches by name, each given as the filters and limit of ``search_players``."""
-    player_weeks = conform(spark.read.parquet(locate(spark, data_dir, PLAYER_WEEKS), mergeSchema=True), PLAYER_WEEKS)
+    player_weeks = read_dataset(spark, data_dir, PLAYER_WEEKS)
 
     listings = [
         search_players(player_weeks, **filters).withColumn("search_no", F.lit(search_no))
@@ -250,7 +251,7 @@ def roster_players(
     spark: SparkSession, data_dir: str, searches: Sequence[Mapping] = SAVED_ROSTER_SEARCHES
 ) -> DataFrame:
     """The hits of several player searches as rosters answer them before any statistics are loaded."""
-    rosters = conform(spark.read.parquet(locate(spark, data_dir, ROSTERS)), ROSTERS)
+    rosters = read_dataset(spark, data_dir, ROSTERS)
 
     listings = [
         search_players(None, rosters, **filters).withColumn("search_no", F.lit(search_no))
@@ -277,7 +278,7 @@ def player_leaderboard(
     spark: SparkSession, data_dir: str, sort_keys: Sequence[str] = SORT_KEYS, limit: int = 200
 ) -> DataFrame:
     """The first players in each order of the player explorer. ``value`` is the total that is ranked."""
-    player_weeks = conform(spark.read.parquet(locate(spark, data_dir, PLAYER_WEEKS), mergeSchema=True), PLAYER_WEEKS)
+    player_weeks = read_dataset(spark, data_dir, PLAYER_WEEKS)
 
     # The careers are added up once; each board is then a top-k pass over them.
     ensure_checkpoint_dir(spark)
@@ -310,7 +311,7 @@ def season_leaders(spark: SparkSession, data_dir: str, limit: int = 10) -> DataF
 
     In a feed without season types every week counts as regular.
     """
-    player_weeks = conform(spark.read.parquet(locate(spark, data_dir, PLAYER_WEEKS), mergeSchema=True), PLAYER_WEEKS)
+    player_weeks = read_dataset(spark, data_dir, PLAYER_WEEKS)
 
     if has_fields(player_weeks, "season_type"):
         player_weeks = player_weeks.where(F.upper("season_type") == "REG")
@@ -343,13 +344,13 @@ def totals_by_season(player_weeks: DataFrame) -> DataFrame:
 
 def player_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every player's games, yards and fantasy points per season."""
-    player_weeks = conform(spark.read.parquet(locate(spark, data_dir, PLAYER_WEEKS), mergeSchema=True), PLAYER_WEEKS)
+    player_weeks = read_dataset(spark, data_dir, PLAYER_WEEKS)
     return totals_by_season(player_weeks)
 
 
 def teams_played_for(player_weeks: DataFrame, teams: DataFrame) -> DataFrame:
     """First season, last season and weekly rows per player and team. Separate stints merge."""
-    return (
+    stints = (
         player_weeks.where(F.col("player_id").isNotNull())
         .groupBy("player_id", "team_code")
         .agg(
@@ -357,16 +358,15 @@ def teams_played_for(player_weeks: DataFrame, teams: DataFrame) -> DataFrame:
             F.max("season").alias("last_season"),
             F.count("*").alias("weekly_rows"),
         )
-        .join(names_by_code(teams), "team_code", "left")
-        .withColumn("team_name", F.coalesce("team_name", "team_code"))
-        .select("player_id", "team_code", "team_name", "first_season", "last_season", "weekly_rows")
     )
+    named = with_team_name(stints, teams, "player_id")
+    return named.select("player_id", "team_code", "team_name", "first_season", "last_season", "weekly_rows")
 
 
 def player_team_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The teams each player has played for, ranked from the most recent."""
-    player_weeks = conform(spark.read.parquet(locate(spark, data_dir, PLAYER_WEEKS), mergeSchema=True), PLAYER_WEEKS)
-    teams = conform(spark.read.parquet(locate(spark, data_dir, TEAMS)), TEAMS)
+    player_weeks = read_dataset(spark, data_dir, PLAYER_WEEKS)
+    teams = read_dataset(spark, data_dir, TEAMS)
 
     history = with_preceding(
         teams_played_for(player_weeks, teams),
@@ -378,9 +378,11 @@ def player_team_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.withColumn("rank", (F.col("later_teams") + 1).cast("int")).drop("later_teams")
 
 
-def player_weekly_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every player's whole weekly history, numbered by ``seq`` from the newest week."""
-    player_weeks = conform(spark.read.parquet(locate(spark, data_dir, PLAYER_WEEKS), mergeSchema=True), PLAYER_WEEKS)
+def player_weekly_log(spark: SparkSession, data_dir: str, player_id: str | None = None) -> DataFrame:
+    """The whole weekly history of every player, or of one, numbered by ``seq`` from the newest week."""
+    player_weeks = read_dataset(spark, data_dir, PLAYER_WEEKS)
+    if player_id is not None:
+        player_weeks = player_weeks.where(F.col("player_id") == player_id)
 
     figures = ["season", "week", "recent_team", "position", *METRICS]
     weeks = (
@@ -441,7 +443,7 @@ def assemble_profiles(player_weeks: DataFrame, players: DataFrame, rosters: Data
 
 def player_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's birth date, college, status, build and draft, as far as any source knows them."""
-    player_weeks = conform(spark.read.parquet(locate(spark, data_dir, PLAYER_WEEKS), mergeSchema=True), PLAYER_WEEKS)
-    players = spark.read.parquet(locate(spark, data_dir, PLAYERS))
-    rosters = conform(spark.read.parquet(locate(spark, data_dir, ROSTERS)), ROSTERS)
+    player_weeks = read_dataset(spark, data_dir, PLAYER_WEEKS)
+    players = read_table(spark, locate(spark, data_dir, PLAYERS))
+    rosters = read_dataset(spark, data_dir, ROSTERS)
     return assemble_profiles(player_weeks, players, rosters)

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from chalkline.functions.expressions import row_digest, scoring_columns
 from chalkline.operators.ordered import with_preceding
-from chalkline.reports.teams import names_by_code
-from chalkline.sources.datasets import PLAYS, TEAMS, conform, locate
+from chalkline.reports.teams import with_team_name
+from chalkline.sources.datasets import PLAYS, TEAMS, locate, read_dataset
+from chalkline.sources.tables import read_table
 
 # The play columns that a scoring event carries, with the type they have when the feed lacks them.
 EVENT_CONTEXT = {
@@ -51,7 +52,7 @@ def settle_plays(plays: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def plays_per_season(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored play rows of each season, which shows at a glance whether a season is missing."""
-    plays = conform(spark.read.parquet(locate(spark, data_dir, PLAYS), mergeSchema=True), PLAYS)
+    plays = read_dataset(spark, data_dir, PLAYS)
     return plays.groupBy("season").agg(F.count("*").alias("plays"))
 
 
@@ -83,7 +84,7 @@ def derive_scoring_events(plays: DataFrame) -> DataFrame:
 
 def scoring_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scoring timeline: who scored, how and when. It needs no shuffle."""
-    plays = spark.read.parquet(locate(spark, data_dir, PLAYS), mergeSchema=True)
+    plays = read_table(spark, locate(spark, data_dir, PLAYS))
     return derive_scoring_events(plays)
 
 
@@ -93,8 +94,8 @@ def scoring_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
     An extra point or two-point conversion merges into the event before it if that is a touchdown of
     the same team. Otherwise it stands alone, so no points are lost.
     """
-    plays = conform(spark.read.parquet(locate(spark, data_dir, PLAYS), mergeSchema=True), PLAYS)
-    teams = conform(spark.read.parquet(locate(spark, data_dir, TEAMS)), TEAMS)
+    plays = read_dataset(spark, data_dir, PLAYS)
+    teams = read_dataset(spark, data_dir, TEAMS)
 
     scoring = scoring_columns(plays.columns)
     events = settle_plays(plays.withColumns(scoring), list(scoring)).dropna(subset=["scoring_type"])
@@ -121,13 +122,12 @@ def scoring_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
         scores, ["game_id", "scoring_team"], ["play_id"], total={"earlier_points": F.col("points")}
     )
 
-    names = names_by_code(teams).withColumnRenamed("team_code", "scoring_team")
-    return scores.join(names, "scoring_team", "left").select(
+    return with_team_name(scores, teams, "game_id", "scoring_team").select(
         "game_id",
         (F.col("earlier_scores") + 1).cast("int").alias("seq"),
         "play_id",
         "scoring_team",
-        F.coalesce("team_name", "scoring_team").alias("team_name"),
+        "team_name",
         "scoring_type",
         "conversion",
         "points",
@@ -151,7 +151,7 @@ def scoreboard_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A game starts at 0-0. A fall is no event, but the next play is compared with the lower total.
     """
-    plays = conform(spark.read.parquet(locate(spark, data_dir, PLAYS), mergeSchema=True), PLAYS)
+    plays = read_dataset(spark, data_dir, PLAYS)
 
     board = with_preceding(
         _scoreboard_after_each_play(plays),
@@ -186,7 +186,7 @@ def lead_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A game's first lead is no change, and neither is retaking the lead after a level score.
     """
-    plays = conform(spark.read.parquet(locate(spark, data_dir, PLAYS), mergeSchema=True), PLAYS)
+    plays = read_dataset(spark, data_dir, PLAYS)
 
     led = (
         _scoreboard_after_each_play(plays)
@@ -214,7 +214,7 @@ def lead_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def win_probability_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each game's win probability from the home side's view, play by play, and its biggest swing."""
-    plays = conform(spark.read.parquet(locate(spark, data_dir, PLAYS), mergeSchema=True), PLAYS)
+    plays = read_dataset(spark, data_dir, PLAYS)
 
     # The feed gives the probability from the view of the team with the ball.
     home_wp = F.when(F.col("posteam") == F.col("home_team"), F.col("wp")).when(
@@ -247,7 +247,7 @@ def drive_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Snaps are the plays that have a down, which leaves out kickoffs, conversions and markers.
     """
-    plays = conform(spark.read.parquet(locate(spark, data_dir, PLAYS), mergeSchema=True), PLAYS)
+    plays = read_dataset(spark, data_dir, PLAYS)
 
     # What a drive came to if it ended with this play. A turnover returned for a touchdown is a turnover.
     result = (
@@ -297,7 +297,7 @@ def team_game_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     A play is a success if it added expected points, and a drive reached the red zone if it had a snap
     within twenty yards of the goal.
     """
-    plays = conform(spark.read.parquet(locate(spark, data_dir, PLAYS), mergeSchema=True), PLAYS)
+    plays = read_dataset(spark, data_dir, PLAYS)
 
     situation = ["season", "posteam", "drive", "down", "yardline_100", "play_type"]
     outcome = ["yards_gained", "epa", "first_down", "sack", "interception", "fumble_lost"]
@@ -336,7 +336,7 @@ def player_game_advanced(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The passer, the rusher and the receiver of a play each get full credit for it.
     """
-    plays = conform(spark.read.parquet(locate(spark, data_dir, PLAYS), mergeSchema=True), PLAYS)
+    plays = read_dataset(spark, data_dir, PLAYS)
 
     roles = {"pass": "passer_player_id", "rush": "rusher_player_id", "receive": "receiver_player_id"}
     players = [
@@ -363,7 +363,7 @@ def passer_game_log(spark: SparkSession, data_dir: str) -> DataFrame:
     A sack is a dropback but no attempt. Yards and touchdowns count on completed passes only, and a
     touchdown not at all if the other team scored it.
     """
-    plays = conform(spark.read.parquet(locate(spark, data_dir, PLAYS), mergeSchema=True), PLAYS)
+    plays = read_dataset(spark, data_dir, PLAYS)
 
     context = ["season", "week", "posteam", "passer_player_id"]
     outcome = ["complete_pass", "sack", "interception", "touchdown", "td_team", "yards_gained", "epa"]
@@ -393,7 +393,7 @@ def epa_percentiles(spark: SparkSession, data_dir: str, accuracy: int = 1000) ->
     Tasks build sketches that merge, so a team's plays are never gathered or sorted. Each percentile is
     a real value whose rank is off by about ``plays / accuracy`` at most.
     """
-    plays = conform(spark.read.parquet(locate(spark, data_dir, PLAYS), mergeSchema=True), PLAYS)
+    plays = read_dataset(spark, data_dir, PLAYS)
 
     # NaN sorts above infinity in Spark, so one comparison rules out both.
     is_finite = F.abs("epa") < float("inf")

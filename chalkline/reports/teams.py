@@ -14,40 +14,37 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chalkline.functions.expressions import METRICS, NOT_BLANK, metric_totals, weeks_back
+from chalkline.operators.lookup import salted_lookup
 from chalkline.operators.ordered import number_rows
-from chalkline.sources.datasets import (
-    GAMES,
-    PLAYER_WEEKS,
-    ROSTERS,
-    TEAMS,
-    TEAM_WEEKS,
-    conform,
-    has_fields,
-    locate,
-    with_added_games,
-)
+from chalkline.sources.datasets import PLAYER_WEEKS, ROSTERS, TEAMS, TEAM_WEEKS, has_fields, read_dataset, read_games
 
 # Names and directory
 
 
 def names_by_code(teams: DataFrame) -> DataFrame:
-    """``team_code, team_name`` with one row per listed code: its smallest name, else the code itself.
-
-    The list grows with the league, so it is not broadcast by decree. Spark broadcasts it when it turns
-    out small; otherwise it splits the hot partitions of the join, which it can only do when both sides
-    come straight from a shuffle. The rebalance hint gives this side that shuffle.
-    """
+    """``team_code, team_name`` with one row per listed code: its smallest name, else the code itself."""
     return (
         teams.where(F.col("team_code") != "")
         .groupBy("team_code")
         .agg(F.coalesce(F.min("team_name"), "team_code").alias("team_name"))
-        .hint("rebalance")
     )
 
 
+def with_team_name(
+    rows: DataFrame, teams: DataFrame, spread_by: str, code: str = "team_code", name: str = "team_name"
+) -> DataFrame:
+    """Add the ``name`` of the team in the column ``code``. An unlisted code names itself.
+
+    The list grows with the league, so it is not broadcast by decree. The rows of a busy team are spread over
+    tasks by the column ``spread_by``, such as their game or player.
+    """
+    named = salted_lookup(rows, names_by_code(teams).toDF(code, name), [code], [spread_by])
+    return named.withColumn(name, F.coalesce(name, code))
+
+
 def team_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one name under which each listed team is shown, however often it has been renamed."""
-    teams = conform(spark.read.parquet(locate(spark, data_dir, TEAMS)), TEAMS)
+    teams = read_dataset(spark, data_dir, TEAMS)
     return names_by_code(teams)
 
 
@@ -71,10 +68,10 @@ def known_teams(teams: DataFrame, games: DataFrame, members: DataFrame) -> DataF
 
 def team_universe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every team that any dataset knows, with its name. The team list alone misses some."""
-    teams = conform(spark.read.parquet(locate(spark, data_dir, TEAMS)), TEAMS)
-    games = conform(with_added_games(spark.read.parquet(locate(spark, data_dir, GAMES)), data_dir), GAMES)
-    rosters = conform(spark.read.parquet(locate(spark, data_dir, ROSTERS)), ROSTERS)
-    player_weeks = conform(spark.read.parquet(locate(spark, data_dir, PLAYER_WEEKS), mergeSchema=True), PLAYER_WEEKS)
+    teams = read_dataset(spark, data_dir, TEAMS)
+    games = read_games(spark, data_dir)
+    rosters = read_dataset(spark, data_dir, ROSTERS)
+    player_weeks = read_dataset(spark, data_dir, PLAYER_WEEKS)
     return known_teams(teams, games, team_members(rosters, player_weeks))
 
 
@@ -112,10 +109,10 @@ def matches_team_search(text: str) -> Column:
 
 def team_directory(spark: SparkSession, data_dir: str, search: str = "ER") -> DataFrame:
     """The directory of all teams, with ``is_match`` marking those that ``search`` finds."""
-    teams = conform(spark.read.parquet(locate(spark, data_dir, TEAMS)), TEAMS)
-    games = conform(with_added_games(spark.read.parquet(locate(spark, data_dir, GAMES)), data_dir), GAMES)
-    rosters = conform(spark.read.parquet(locate(spark, data_dir, ROSTERS)), ROSTERS)
-    player_weeks = conform(spark.read.parquet(locate(spark, data_dir, PLAYER_WEEKS), mergeSchema=True), PLAYER_WEEKS)
+    teams = read_dataset(spark, data_dir, TEAMS)
+    games = read_games(spark, data_dir)
+    rosters = read_dataset(spark, data_dir, ROSTERS)
+    player_weeks = read_dataset(spark, data_dir, PLAYER_WEEKS)
 
     directory = build_directory(teams, games, team_members(rosters, player_weeks))
     return directory.withColumn("is_match", matches_team_search(search))
@@ -165,8 +162,8 @@ def record_by_season(games: DataFrame) -> DataFrame:
 
 def team_season_record(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every team's games, wins, losses and points in every season, all season types pooled."""
-    games = conform(with_added_games(spark.read.parquet(locate(spark, data_dir, GAMES)), data_dir), GAMES)
-    teams = conform(spark.read.parquet(locate(spark, data_dir, TEAMS)), TEAMS)
+    games = read_games(spark, data_dir)
+    teams = read_dataset(spark, data_dir, TEAMS)
 
     named = record_by_season(games).join(names_by_code(teams), "team_code", "left")
     return named.select(
@@ -234,16 +231,18 @@ def all_time_totals(known: DataFrame, games: DataFrame, team_weeks: DataFrame) -
 
 def team_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every team's all-time totals, preferring the team-week feed to the schedule."""
-    teams = conform(spark.read.parquet(locate(spark, data_dir, TEAMS)), TEAMS)
-    games = conform(with_added_games(spark.read.parquet(locate(spark, data_dir, GAMES)), data_dir), GAMES)
-    rosters = conform(spark.read.parquet(locate(spark, data_dir, ROSTERS)), ROSTERS)
-    team_weeks = conform(spark.read.parquet(locate(spark, data_dir, TEAM_WEEKS)), TEAM_WEEKS)
+    teams = read_dataset(spark, data_dir, TEAMS)
+    games = read_games(spark, data_dir)
+    rosters = read_dataset(spark, data_dir, ROSTERS)
+    team_weeks = read_dataset(spark, data_dir, TEAM_WEEKS)
     return all_time_totals(known_teams(teams, games, rosters), games, team_weeks)
 
 
-def team_weekly_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every team's whole history of weekly points, numbered by ``seq`` from the newest week."""
-    team_weeks = conform(spark.read.parquet(locate(spark, data_dir, TEAM_WEEKS)), TEAM_WEEKS)
+def team_weekly_log(spark: SparkSession, data_dir: str, team: str | None = None) -> DataFrame:
+    """The whole history of weekly points of every team, or of one, numbered by ``seq`` from the newest week."""
+    team_weeks = read_dataset(spark, data_dir, TEAM_WEEKS)
+    if team is not None:
+        team_weeks = team_weeks.where(F.col("team_code") == team.upper())
 
     figures = ["season", "week", "points_for", "points_against"]
     weeks = team_weeks.where(F.col("team_code") != "").select("team_code", *figures)
@@ -276,7 +275,7 @@ def rank_team_leaders(player_weeks: DataFrame, limit: int = 5, metrics: Sequence
 
 def team_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's five all-time leaders in passing, rushing, receiving and fantasy points."""
-    player_weeks = conform(spark.read.parquet(locate(spark, data_dir, PLAYER_WEEKS), mergeSchema=True), PLAYER_WEEKS)
+    player_weeks = read_dataset(spark, data_dir, PLAYER_WEEKS)
     return rank_team_leaders(player_weeks)
 
 
@@ -299,7 +298,7 @@ def first_roster_rows(rosters: DataFrame, limit: int = 30) -> DataFrame:
 
 def roster_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's first thirty roster rows by name."""
-    rosters = conform(spark.read.parquet(locate(spark, data_dir, ROSTERS)), ROSTERS)
+    rosters = read_dataset(spark, data_dir, ROSTERS)
     return first_roster_rows(rosters)
 
 
@@ -311,7 +310,7 @@ def count_positions(preview: DataFrame) -> DataFrame:
 
 def roster_position_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each team's roster preview divides among positions."""
-    rosters = conform(spark.read.parquet(locate(spark, data_dir, ROSTERS)), ROSTERS)
+    rosters = read_dataset(spark, data_dir, ROSTERS)
     return count_positions(first_roster_rows(rosters))
 
 
@@ -321,7 +320,7 @@ def roster_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     A period ends with its season. Unlisted weeks do not end it, and a return to an earlier team or
     status starts a new one.
     """
-    rosters = conform(spark.read.parquet(locate(spark, data_dir, ROSTERS)), ROSTERS)
+    rosters = read_dataset(spark, data_dir, ROSTERS)
 
     # One listing per player and week. From here on the calendar bounds the size of a player's group.
     preferred = F.struct("team", F.col("status").isNull().alias("lacks_status"), "status")

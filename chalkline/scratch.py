@@ -33,15 +33,15 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 @contextmanager
-def working_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+def working_folder(spark: SparkSession, purpose: str, parent: str | None = None) -> Iterator[str]:
     """A new shared folder for the intermediate tables of one job, removed when the block ends.
 
     A step that has written its table never needs its shuffle files again, so within the block Spark
     frees them at once rather than at some later garbage collection. The job's disk use is then that of
     its largest step, not the sum of all. Whatever is to outlive the block must be checkpointed or
-    written elsewhere.
+    written elsewhere. A job that moves files from here into a table names a ``parent`` on its file system.
     """
-    folder = scratch_folder(spark, purpose)
+    folder = f"{parent}/{purpose}-{uuid4().hex}" if parent else scratch_folder(spark, purpose)
     path = spark._jvm.org.apache.hadoop.fs.Path(folder)
     store = path.getFileSystem(spark._jsc.hadoopConfiguration())
     store.mkdirs(path)

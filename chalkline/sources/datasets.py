@@ -9,9 +9,12 @@ against the logical fields declared here, and ``conform`` maps whatever is store
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chalkline.sources.store import Store
+from chalkline.sources.tables import read_table, table_exists
+
 SCHEMAS = ("audit", "stg", "core")
 
 
@@ -255,6 +258,22 @@ def has_fields(conformed: DataFrame, *names: str) -> bool:
     return {field.name for field in conformed.schema if not field.metadata.get("absent")}.issuperset(names)
 
 
+def table_path(warehouse: str, name: str) -> str:
+    """The folder of the table with a full name such as ``core.game``."""
+    return f"{warehouse}/{name.replace('.', '/', 1)}"
+
+
+def list_tables(spark: SparkSession, warehouse: str) -> list[str]:
+    """The full names of all tables in the warehouse."""
+    store = Store(spark, warehouse)
+    return [
+        f"{schema}.{name}"
+        for schema in SCHEMAS
+        for name in store.visible(f"{warehouse}/{schema}")
+        if store.visible(f"{warehouse}/{schema}/{name}", at_most=1)
+    ]
+
+
 def locate(spark: SparkSession, data_dir: str, dataset: Dataset) -> str:
     """Where a report finds a dataset: in the first of its tables if ``data_dir`` is a warehouse that has one.
 
@@ -262,11 +281,21 @@ def locate(spark: SparkSession, data_dir: str, dataset: Dataset) -> str:
     """
     if table_exists(spark, f"{data_dir}/core"):
         for table in dataset.tables:
-            if table_exists(spark, path := f"{data_dir}/{table.replace('.', '/')}"):
+            if table_exists(spark, path := table_path(data_dir, table)):
                 return path
     return f"{data_dir}/{dataset.name}.parquet"
 
 
+def read_dataset(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFrame:
+    """A dataset of a warehouse or of a folder of tables, conformed. It is an error if it is missing."""
+    return conform(read_table(spark, locate(spark, data_dir, dataset)), dataset)
+
+
+def read_games(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All games, conformed: those of the schedule, and any that a second source added."""
+    return conform(with_added_games(read_table(spark, locate(spark, data_dir, GAMES)), data_dir), GAMES)
+
+
 def find_dataset(spark: SparkSession, warehouse: str, dataset: Dataset) -> DataFrame:
     """The first of the dataset's tables that the warehouse has, with the columns it is stored with.
 
@@ -274,49 +303,39 @@ def find_dataset(spark: SparkSession, warehouse: str, dataset: Dataset) -> DataF
     so it conforms to an empty table in which every field is absent.
     """
     for table in dataset.tables:
-        path = f"{warehouse}/{table.replace('.', '/')}"
-        if table_exists(spark, path):
-            return spark.read.option("mergeSchema", True).parquet(path)
+        if table_exists(spark, path := table_path(warehouse, table)):
+            return read_table(spark, path)
     return spark.range(0).drop("id")
 
 
+def fixture_of(day: str, side: str, other_side: str) -> Column:
+    """What identifies a game across sources: its day and its two teams, either way round.
+
+    Codes compare exactly. Without a day and two different codes that are not empty, it is null and matches nothing.
+    """
+    first, second = F.col(side), F.col(other_side)
+    is_complete = F.col(day).isNotNull() & (first != "") & (second != "") & (first != second)
+    teams = [F.least(first, second).alias("first_team"), F.greatest(first, second).alias("second_team")]
+    return F.when(is_complete, F.struct(F.col(day).try_cast("date").alias("day"), *teams))
+
+
 def with_added_games(stored: DataFrame, data_dir: str) -> DataFrame:
     """The stored schedule and, if ``data_dir`` is a warehouse, the preseason games that a second source added.
 
-    The added games take the schedule's column names. One that a later schedule has come to list itself, with
-    either side at home, is left out, so that it does not count twice.
+    The added games take the schedule's column names. One whose fixture a later schedule has come to list itself
+    is left out, so that it does not count twice.
     """
     spark = stored.sparkSession
     if not table_exists(spark, f"{data_dir}/core/preseason_game"):
         return stored
 
-    pairing = F.sort_array(F.array(F.upper(F.trim("home_team")), F.upper(F.trim("away_team"))))
-    scheduled = conform(stored, GAMES).where(F.upper("season_type") == "PRE").withColumn("pairing", pairing)
+    fixture = fixture_of("gameday", "home_team", "away_team").alias("_fixture")
     stored_names = {field.name: name for field in GAMES.fields for name in field.candidates(stored.columns)[:1]}
     added = (
-        spark.read.parquet(f"{data_dir}/core/preseason_game")
-        .withColumn("pairing", pairing)
-        .join(scheduled, ["season", "week", "pairing"], "left_anti")
-        .drop("pairing")
+        read_table(spark, f"{data_dir}/core/preseason_game")
+        .select("*", fixture)
+        .join(conform(stored, GAMES).select(fixture), "_fixture", "left_anti")
+        .drop("_fixture")
         .withColumnsRenamed(stored_names)
     )
     return stored.unionByName(added, allowMissingColumns=True)
-
-
-def table_exists(spark: SparkSession, path: str) -> bool:
-    """Whether anything has been committed at ``path``. What a failed write leaves behind is hidden."""
-    return bool(visible_entries(spark, path, at_most=1))
-
-
-def visible_entries(spark: SparkSession, folder: str, at_most: int | None = None) -> list[str]:
-    """The names in a folder that Spark's readers do not hide; none if there is no such folder."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    file_system = location.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not file_system.exists(location):
-        return []
-    names, entries = [], file_system.listStatusIterator(location)
-    while len(names) != at_most and entries.hasNext():
-        name = entries.next().getPath().getName()
-        if not name.startswith(("_", ".")):
-            names.append(name)
-    return sorted(names)

@@ -11,8 +11,10 @@ import os
 import posixpath
 import re
 from collections.abc import Iterator, Mapping, Sequence
+from contextlib import ExitStack
 from itertools import islice
 from typing import NamedTuple
+from uuid import uuid4
 
 import pyarrow as pa
 from pyarrow import fs
@@ -20,6 +22,8 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 
+from chalkline.operators.logs import append_to_log
+from chalkline.operators.publishing import overwrite_table
 from chalkline.scratch import ensure_checkpoint_dir
 from chalkline.sources import records
 
@@ -197,27 +201,40 @@ def read_documents(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
     return records.contents_of(files.listing, files.total_bytes, files.open).select("local_path", text.alias("text"))
 
 
-def hash_files(listing: DataFrame, root: str, keep_bytes: int = 0) -> DataFrame:
+def hash_files(listing: DataFrame, root: str, keep_bytes: int = 0, copy_to: str | None = None) -> DataFrame:
     """Add the ``sha256`` of each ``local_path`` below ``root``, and its first bytes as ``content``.
 
-    Files are read in blocks, so their size does not matter. They are read by the tasks of ``listing``.
+    Files are read in blocks, so their size does not matter. They are read by the tasks of ``listing``. With
+    ``copy_to``, the very bytes that are hashed are also written to the same path below that root. A copy appears
+    only when it is whole, so a task can be run again, or twice at once.
     """
     file_system, base, _ = arrow_location(root, listing.sparkSession)
+    copy_system, copy_base, _ = arrow_location(copy_to or root, listing.sparkSession)
     files_per_batch = max(1, (32 << 20) // max(1, keep_bytes))
 
+    def read_file(local_path: str) -> tuple[str, bytes]:
+        checksum, head = hashlib.sha256(), b""
+        copy_path = posixpath.join(copy_base, local_path).rstrip("/")
+        unfinished = f"{posixpath.dirname(copy_path)}/.{uuid4().hex}.tmp"
+        with ExitStack() as streams:
+            stream = streams.enter_context(file_system.open_input_file(posixpath.join(base, local_path).rstrip("/")))
+            if copy_to:
+                copy_system.create_dir(posixpath.dirname(copy_path))
+                copy = streams.enter_context(copy_system.open_output_stream(unfinished, compression=None))
+            while block := stream.read(min(8 << 20, stream.size())):
+                checksum.update(block)
+                head += block[: keep_bytes - len(head)]
+                if copy_to:
+                    copy.write(block)
+        if copy_to:
+            copy_system.move(unfinished, copy_path)
+        return checksum.hexdigest(), head
+
     def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, files_per_batch):
                 files = batch.slice(start, files_per_batch)
-                checksums, heads = [], []
-                for local_path in files["local_path"].to_pylist():
-                    checksum, head = hashlib.sha256(), b""
-                    with file_system.open_input_file(posixpath.join(base, local_path).rstrip("/")) as stream:
-                        while block := stream.read(min(8 << 20, stream.size())):
-                            checksum.update(block)
-                            head += block[: keep_bytes - len(head)]
-                    checksums.append(checksum.hexdigest())
-                    heads.append(head)
+                checksums, heads = zip(*map(read_file, files["local_path"].to_pylist()), strict=True)
                 files = files.append_column("sha256", pa.array(checksums, pa.string()))
                 yield files.append_column("content", pa.array(heads, pa.binary()))
 
@@ -459,7 +476,7 @@ def stage_csv(
     rows = read_csv_records(spark, landing_dir, dataset, types, separator).persist()
     try:
         good = rows.where(F.size("checks_failed") == 0).drop("checks_failed", "record")
-        good.write.mode("overwrite").parquet(f"{warehouse}/stg/{dataset}")
+        staged = overwrite_table(good, f"{warehouse}/stg/{dataset}")
 
         bad = rows.where(F.size("checks_failed") > 0).select(
             F.lit(run_id).cast("string").alias("run_id"),
@@ -470,7 +487,7 @@ def stage_csv(
             "record",
             F.current_timestamp().alias("discovered_at"),
         )
-        bad.hint("rebalance").write.mode("append").parquet(f"{warehouse}/audit/quarantine_record")
+        append_to_log(bad.hint("rebalance"), f"{warehouse}/audit/quarantine_record")
     finally:
         rows.unpersist()
-    return spark.read.schema(good.schema).parquet(f"{warehouse}/stg/{dataset}")
+    return staged

@@ -167,3 +167,19 @@ def write_messy_tables(folder, seed):
         ),
         documents=draw("documents", 20, doc_id=lambda number: number),
     )
+
+
+def play(play_id, season=2024, **values):
+    return {"game_id": f"g{season}", "play_id": play_id, "season": season, "posteam": "OAK", **values}
+
+
+def week(player_id, number, season=2024, **values):
+    return {"player_id": player_id, "season": season, "season_type": "REG", "week": number, **values}
+
+
+def damage(folder, pattern="*.parquet"):
+    """Overwrite data files with made-up bytes, so that whatever opens one of them fails."""
+    files = list(Path(folder).glob(pattern))
+    assert files, f"nothing matches {pattern} in {folder}"
+    for file in files:
+        file.write_bytes(b"not Parquet at all")

@@ -3,18 +3,19 @@
 import hashlib
 import json
 from contextlib import suppress
-from datetime import datetime
+from datetime import UTC, datetime
 from pathlib import Path
 
 import pytest
 
 from chalkline.operators.publishing import ColumnTypeChanged
-from chalkline.plans import ingest
+from chalkline.plans import backfill, ingest
 from chalkline.plans.audit import Run, current_runs, log_finish, log_start, store_runs, update_run_registry
-from chalkline.plans.quality import PLAYER_WEEKS_GATE, TEAMS_GATE, LoadRejected
+from chalkline.plans.quality import PLAYER_WEEKS_GATE, TEAMS_GATE
 from chalkline.reports.pages import dashboard_page, operations_page
 from chalkline.reports.teams import roster_preview
-from tests.tables import listed, ordered, write_files, write_table, write_tables
+from chalkline.sources.tables import LoadRejected
+from tests.tables import listed, ordered, play, week, write_files, write_table, write_tables
 
 SCHEDULE = {
     "games/east.csv": (
@@ -27,14 +28,6 @@ SCHEDULE = {
 }
 
 
-def play(play_id, season=2024, **values):
-    return {"game_id": f"g{season}", "play_id": play_id, "season": season, "posteam": "OAK", **values}
-
-
-def week(player_id, number, season=2024, **values):
-    return {"player_id": player_id, "season": season, "season_type": "REG", "week": number, **values}
-
-
 def runs_in_order(spark, warehouse, *columns):
     return listed(current_runs(spark, warehouse).orderBy("started_at"), *columns)
 
@@ -231,11 +224,11 @@ def test_player_weeks_are_replaced_as_a_whole(spark, tmp_path, warehouse):
 def test_backfill_isolates_a_bad_season_and_resumes_where_it_stopped(spark, tmp_path, warehouse):
     plays = [play(1, season, touchdown=1) for season in (2010, 2011, 2012, 2012, 2013)]
     delivery = write_table(tmp_path / "plays.parquet", "pbp", plays)
-    outcomes = ingest.backfill_plays(spark, warehouse, delivery, last_season=2012, seasons_per_batch=1)
+    outcomes = backfill.backfill_plays(spark, warehouse, delivery, last_season=2012, seasons_per_batch=1)
     assert outcomes == {2011: "ok", 2012: "fail"}
     written = set(Path(warehouse).rglob("*.parquet"))
 
-    assert ingest.backfill_plays(spark, warehouse, delivery) == {2012: "fail", 2013: "ok"}
+    assert backfill.backfill_plays(spark, warehouse, delivery) == {2012: "fail", 2013: "ok"}
     assert written < set(Path(warehouse).rglob("*.parquet"))
     assert ordered(spark.read.parquet(f"{warehouse}/core/scoring_event"), "season") == [(2011,), (2013,)]
 
@@ -250,7 +243,7 @@ def test_a_damaged_season_fails_alone(spark, tmp_path, warehouse, damaged):
     content[damaged] = b"\xff" * len(content[damaged])
     file.write_bytes(content)
 
-    assert ingest.backfill_plays(spark, warehouse, f"{tmp_path}/plays") == {2011: "ok", 2012: "fail", 2013: "ok"}
+    assert backfill.backfill_plays(spark, warehouse, f"{tmp_path}/plays") == {2011: "ok", 2012: "fail", 2013: "ok"}
     assert ordered(spark.read.parquet(f"{warehouse}/core/pbp"), "season") == [(2011,), (2013,)]
 
 
@@ -274,6 +267,7 @@ def test_a_run_has_no_outcome_until_it_finishes_and_cannot_finish_unstarted(spar
     run.outcome, run.retry_count, run.counts = "partial", 2, {"rows": 5}
     log_finish(spark, warehouse, run)
     finished = current_runs(spark, warehouse).first()
+    assert abs(finished.ended_at - datetime.now(UTC).replace(tzinfo=None)).total_seconds() < 600
     assert (finished.outcome, finished.retry_count, finished.counts_json) == ("partial", 2, '{"rows":5}')
     assert finished.duration_ms == int((finished.ended_at - finished.started_at).total_seconds() * 1000)
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from chalkline.operators.changes import count_changes, list_changes
 from chalkline.operators.components import connected_components
+from chalkline.operators.lookup import salted_lookup, with_group_figures
 from chalkline.operators.ordered import number_rows, with_preceding
 from chalkline.operators.publishing import ColumnTypeChanged, replace_seasons, replace_table, upsert
 from chalkline.scratch import scratch_folder, working_folder
@@ -123,6 +124,24 @@ def test_components_of_a_shuffled_chain_a_star_and_loose_ends(spark):
     assert ordered(components.groupBy("component").count()) == [(0, 101), (200, 101)]
 
 
+@pytest.mark.parametrize("copy_on_demand", [False, True])
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+def test_a_salted_lookup_equals_the_plain_join(spark, how, copy_on_demand):
+    rows = spark.range(300).select(F.nullif(F.col("id") % 7, F.lit(6)).alias("key"), (F.col("id") % 100).alias("game"))
+    lookup = spark.range(8).select(F.nullif(F.col("id") % 5 * 2, F.lit(0)).alias("key"), "id")
+    joined = salted_lookup(rows, lookup, ["key"], ["game"], how, copy_on_demand=copy_on_demand)
+    assert ordered(joined) == ordered(rows.join(lookup, "key", how))
+
+
+def test_group_figures_equal_a_window_and_spread_a_hot_group(spark, settings):
+    settings({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = spark.range(9000).select("id", F.least(F.col("id") % 1000, F.col("id") % 1001, F.lit(9)).alias("key"))
+    found = with_group_figures(rows, "key", ["id"], F.count("*").alias("n"), having=F.col("n") > 9)
+    expected = rows.selectExpr("key", "id", "count(*) OVER (PARTITION BY key) AS n").where("n > 9")
+    assert ordered(found) == ordered(expected)
+    assert found.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 3000
+
+
 def test_replacing_seasons_adds_columns_clears_and_spares_the_rest(spark, warehouse):
     history = spark.createDataFrame([(2022, "a"), (2023, "b"), (2024, "c")], "season int, name string")
     replace_seasons(history, warehouse, [2022, 2023, 2024])

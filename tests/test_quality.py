@@ -1,16 +1,18 @@
 """What the quality, maintenance and second-source jobs leave in the warehouse."""
 
+import hashlib
 import json
 from datetime import date, datetime
 from pathlib import Path
 
 import pytest
 
-from chalkline.plans import maintenance, quality, second_sources
+from chalkline.plans import injuries, maintenance, quality, second_sources
 from chalkline.plans.audit import current_runs
 from chalkline.reports.games import game_results, week_summary
 from chalkline.reports.pages import game_page
 from chalkline.reports.plays import plays_per_season
+from chalkline.sources.store import Store
 from tests.tables import SMALL_SAMPLE, listed, ordered, write_files, write_table, write_tables
 
 
@@ -118,6 +120,33 @@ def test_the_history_can_be_read_as_of_any_snapshot(spark, tmp_path, warehouse):
         maintenance.version_player_weeks(spark, warehouse, delivery, 2)
 
 
+def test_neither_a_reused_id_nor_a_stop_loses_a_version(spark, tmp_path, warehouse, monkeypatch):
+    def apply(carries, snapshot_id):
+        rows = [week("a", carries=carries), week("a", 2023)]
+        delivery = write_table(tmp_path / f"{carries}.parquet", "player_stats", rows)
+        return maintenance.version_player_weeks(spark, warehouse, delivery, snapshot_id)
+
+    columns = ["season", "carries", "valid_from", "valid_to"]
+    apply(1, 1)
+    history = ordered(apply(2, 2), *columns)
+    files = set(Path(warehouse, "core").rglob("*.parquet"))
+    with pytest.raises(ValueError, match="other content"):
+        apply(3, 2)
+
+    def stop_at_the_last_step(store, source, target, move=Store.move):
+        return move(store, source, target) if "valid_from=3" not in target else 1 / 0
+
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Store, "move", stop_at_the_last_step)
+        apply(3, 3)
+    assert ordered(maintenance.player_week_history(spark, warehouse), *columns) == history
+
+    versions = [(2023, None, 1, None), (2024, 1, 1, 2), (2024, 2, 2, 3), (2024, 3, 3, None)]
+    assert ordered(apply(3, 3), *columns) == versions
+    (added,) = set(Path(warehouse, "core").rglob("*.parquet")) ^ files
+    assert listed(spark.read.parquet(str(added)), "season", "carries") == [(2024, 3)]
+
+
 def test_weekly_rows_are_tied_to_person_game_and_listed_position(spark, tmp_path, warehouse):
     sides = {"recent_team": "ELM", "opponent_team": "OAK", "week": 3}
     weeks = [week(name, **sides) for name in ("a", "a", "b", "c", "x")] + [week("a", **sides | {"week": 4})]
@@ -215,59 +244,67 @@ def test_identities_follow_long_chains_and_crowded_ids(spark, tmp_path, warehous
 
 
 def test_injury_reports_are_mapped_to_persons_and_games(spark, tmp_path, warehouse):
-    def report(external_id, day, status="Out", on=1):
-        fixture = {"team": " elm", "opponent": "OAK", "game_date": day and date(2024, 9, day)}
-        athlete = {"source": "WIRE", "external_id": external_id}
-        return {**athlete, **fixture, "status": status, "reported_at": datetime(2024, 9, on)}
+    def report(external_id, day, status=" Out ", on=1, team="ELM"):
+        fixture = {"team": team, "opponent": "OAK", "game_date": day and date(2024, 9, day)}
+        athlete = {"source": "wire", "external_id": external_id}
+        return {**athlete, **fixture, "status": status, "reported_at": on and datetime(2024, 9, on)}
 
     def listing(number, day, **values):
         return game("", week=number, game_date=date(2024, 9, day)) | values
 
     chained = [player("c", "9"), player("b", "7", "9"), player("a", "7")]
     write_table(f"{warehouse}/core/players/part.parquet", "players", chained)
-    scheduled = [game("known", 2, season_type="PRE", week=1), game("x", 25), game("y", 25)]
-    write_table(f"{warehouse}/core/game/part.parquet", "games", scheduled)
+    write_table(f"{warehouse}/core/game/part.parquet", "games", [game("known", 2), game("y", 25), game("x", 25)])
 
-    swapped = {"home_team": "elm", "away_team": "OAK ", "home_score": 0, "away_score": 6}
-    events = [listing(1, 3), listing(2, 8), listing(2, 9, **swapped), listing(None, 8)]
-    events += [listing(3, 15), listing(3, 15, home_score=9)]
+    swapped = {"home_team": "ELM", "away_team": "OAK", "home_score": 0, "away_score": 6}
+    events = [listing(1, 2, home_score=7), listing(2, 8, home_score=None), listing(2, 8, **swapped)]
+    events += [listing(2, 8, home_team=""), listing(3, 15), listing(3, 15, home_score=9)]
     # The injuries are made up for the test.
-    reports = [report("7", 8, "doubtful", on=5), report("9", 9, on=5), report("7", 8, "active"), report("9", 2)]
-    reports += [report("07", 8), report("7", 20), report("7", 25), report("7", None), report("7", 8, "day-to-day")]
+    reports = [report("7", 8, "doubtful", on=5), report("9", 8, on=5), report("7", 8, on=None), report("9", 25)]
+    reports += [report("07", 8), report("7", 9), report("7", None), report("7", 8, team="elm")]
     tables = write_tables(
         tmp_path,
         preseason_events=[row | {"event_id": number} for number, row in enumerate(events)],
-        injury_reports=[row | {"report_id": number} for number, row in enumerate([*reports, report("7", 8, on=9)])],
+        injury_reports=[row | {"report_id": number} for number, row in enumerate(reports)],
     )
     deliveries = [f"{tables}/{name}.parquet" for name in ("injury_reports", "preseason_events")]
-    second_sources.ingest_injuries(spark, warehouse, *deliveries)
-
-    shown = ordered(game_page(spark, warehouse)["game"], "game_id", "home_score")
-    assert shown[:3] == [("2024_PRE2_ELM_OAK", 6), ("2024_PRE3_ELM_OAK", None), ("known", 6)]
-    injuries = ordered(spark.read.parquet(f"{warehouse}/core/injury"), "player_id", "game_id", "status", "reports")
-    assert injuries == [("a", "2024_PRE2_ELM_OAK", "out", 3), ("a", "known", "out", 1)]
-    assert ordered(spark.read.parquet(f"{warehouse}/audit/quarantine_injury_feed"), "dataset", "reason_code") == [
-        ("injury_reports", "after_game"),
-        ("injury_reports", "ambiguous_game"),
-        ("injury_reports", "incomplete"),
-        ("injury_reports", "unknown_game"),
-        ("injury_reports", "unknown_player"),
-        ("injury_reports", "unknown_status"),
-        ("preseason_events", "contradictory_score"),
-        ("preseason_events", "contradictory_score"),
-        ("preseason_events", "incomplete"),
+    injuries.ingest_injuries(spark, warehouse, *deliveries, "https://wire.example/reports")
+
+    assert ordered(injuries.injury_feed_verdicts(spark, warehouse)) == [
+        ("event", 0, "known", None, None, "conflict", False),
+        ("event", 1, "PRE_1", None, None, "mapped", False),
+        ("event", 2, "PRE_1", None, None, "mapped", False),
+        ("event", 3, None, None, None, "unknown_game", False),
+        ("event", 4, "PRE_4", None, None, "conflict", False),
+        ("event", 5, "PRE_4", None, None, "conflict", False),
+        ("report", 0, "PRE_1", "a", "doubtful", "mapped", False),
+        ("report", 1, "PRE_1", "a", "out", "mapped", True),
+        ("report", 2, "PRE_1", "a", "out", "mapped", False),
+        ("report", 3, "x", "a", "out", "mapped", True),
+        ("report", 4, "PRE_1", None, "out", "unknown_player", False),
+        *[("report", number, None, "a", "out", "unknown_game", False) for number in (5, 6, 7)],
     ]
-    assert listed(current_runs(spark, warehouse), "outcome") == [("partial",)]
+    shown = ordered(game_page(spark, warehouse)["game"], "game_id", "home_score")
+    assert shown[:3] == [("PRE_1", 6), ("PRE_4", None), ("known", 6)]
+    origins = spark.read.parquet(f"{warehouse}/core/injury").select("external_source", "source", "source_snapshot")
+    checksum = hashlib.sha256(Path(deliveries[0]).read_bytes()).hexdigest()
+    assert listed(origins.distinct()) == [("wire", "injury_feed", checksum)]
+
+    files = set(Path(warehouse, "core").rglob("*"))
+    Path(deliveries[0]).touch()
+    injuries.ingest_injuries(spark, warehouse, *deliveries)
+    assert set(Path(warehouse, "core").rglob("*")) == files
+    assert listed(current_runs(spark, warehouse), "outcome") == [("partial",)] * 2
 
 
 def test_added_preseason_games_count_in_reports_until_the_schedule_lists_them(spark, warehouse):
     write_table(f"{warehouse}/core/team_season/part.parquet", "teams", [{"team": "OAK", "season": 2024}])
-    write_table(f"{warehouse}/core/game/first.parquet", "games", [game("known", season_type="PRE", week=1)])
-    added = [game(f"added {week}", season_type="PRE", week=week) for week in (2, 3)]
+    write_table(f"{warehouse}/core/game/first.parquet", "games", [game("known", 1, season_type="PRE", week=1)])
+    added = [game(f"added {week}", 7 * week, season_type="PRE", week=week) for week in (2, 3)]
     write_table(f"{warehouse}/core/preseason_game/part.parquet", "games", added)
     assert ordered(game_results(spark, warehouse), "game_id") == [("added 2",), ("added 3",), ("known",)]
 
-    swapped = game("listed", season_type="pre", week=2) | {"home_team": "elm", "away_team": "OAK "}
-    write_table(f"{warehouse}/core/game/later.parquet", "games", [swapped, game("regular", season_type="REG", week=3)])
+    swapped = game("listed", 14, season_type="pre", week=2) | {"home_team": "ELM", "away_team": "OAK"}
+    write_table(f"{warehouse}/core/game/later.parquet", "games", [swapped, game("regular", 28, week=3)])
     assert ordered(game_results(spark, warehouse), "game_id") == [("added 3",), ("known",), ("listed",), ("regular",)]
     assert ordered(week_summary(spark, warehouse), "week", "games") == [(1, 1), (2, 1), (3, 2)]

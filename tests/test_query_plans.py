@@ -1,6 +1,7 @@
 """The properties of the physical plans that the jobs rely on to scale."""
 
 import re
+from uuid import uuid4
 
 import pytest
 from pyspark.sql import functions as F
@@ -102,27 +103,37 @@ def test_filters_and_column_lists_reach_the_scan(spark, capsys):
     assert player_scans and all("EqualTo(player_id,P1)" in scan for scan in player_scans)
 
 
-@pytest.mark.parametrize("job", [games.game_results, games.game_box_score])
-def test_the_join_partition_of_a_hot_team_is_split(spark, tmp_path, capsys, settings, job):
+def rows_read_by_task(spark, result):
+    """Run ``result``, and return the shuffled rows that each task read, for every stage that read many."""
+    context, group = spark.sparkContext, str(uuid4())
+    context.setLocalProperty("spark.jobGroup.id", group)
+    result.write.format("noop").mode("overwrite").save()
+    context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+
+    tracker, stages = context.statusTracker(), []
+    for stage in (stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds):
+        tasks = context._jsc.sc().statusStore().taskList(stage, 0, 1000)
+        metrics = [tasks.apply(at).taskMetrics().get() for at in range(tasks.size())]
+        stages.append([task.shuffleReadMetrics().recordsRead() for task in metrics])
+    return [rows for rows in stages if sum(rows) >= 50_000]
+
+
+@pytest.mark.parametrize("job", [games.game_results, games.game_box_score, games.game_team_epa])
+def test_a_hot_team_is_spread_over_tasks_without_adaptive_execution(spark, tmp_path, settings, job):
     guest = {"team": "GUEST", "recent_team": "GUEST", "season": 2024, "week": 1}
     tables = write_tables(tmp_path, teams=[guest], player_stats=[guest])
     club = F.concat(F.lit("T"), F.col("id") % 997)
-    spark.range(60_000, numPartitions=8).select(
+    schedule = spark.range(60_000, numPartitions=8).select(
         F.col("id").cast("string").alias("game_id"),
         F.lit(2024).alias("season"),
         F.lit(1).alias("week"),
-        F.when(F.col("id") % 3 == 0, "GUEST").otherwise(club).alias("home_team"),
+        *(F.when(F.col("id") % 3 == 0, "GUEST").otherwise(club).alias(name) for name in ("home_team", "posteam")),
         club.alias("away_team"),
-    ).write.mode("overwrite").parquet(f"{tables}/games.parquet")
-    settings(
-        {
-            "spark.sql.shuffle.partitions": "128",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
-            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "100k",
-        }
     )
+    for name in ("games", "pbp"):
+        schedule.write.mode("overwrite").parquet(f"{tables}/{name}.parquet")
+    settings({"spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.enabled": "false"})
 
-    result = job(spark, tables)
-    result.collect()
-    assert "skew=true" in plan_of(result, capsys)
+    # A plain join would give one task all 20,000 rows of the hot team.
+    assert max(map(max, rows_read_by_task(spark, job(spark, tables)))) < 7000
