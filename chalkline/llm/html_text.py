@@ -1,14 +1,18 @@
 """Extract the main text of web pages by the distribution of text over blocks of lines.
 
-With the markup stripped, a page is a column of lines: full ones where it has prose, blank ones where it had
-only layout. The text in a sliding window of lines surges where the article begins and dives to nothing where
-it ends. Stripping takes a stack of open elements and is done in Python; the distribution is computed by
-Spark. Every page is handled on its own, without a shuffle.
+With the markup stripped, a page is a column of lines: heavy ones where it has prose, weightless ones where it has
+links or notices, and blank ones where it had only layout. The weight of a sliding window of lines surges where a
+text begins and dives to nothing where it ends, and each stretch from a surge to its dive is kept.
+
+What the markup says of a part, as in ``class="sidebar"`` or ``<article>``, only adjusts the weight of its lines,
+as such names are often put on a wrapper around the whole page or on a teaser. Stripping takes a stack of open
+elements and is done in Python; the distribution is computed by Spark. No page is shuffled.
 """
 
 import re
 from collections import Counter
 from collections.abc import Callable
+from dataclasses import dataclass
 from html import unescape
 from typing import NamedTuple
 
@@ -33,132 +37,257 @@ ATTRIBUTE = re.compile(r"""([^\s=]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,}")
 
 # Elements that lay out the page, and elements that hold a block of its text. Both end a line.
-LAYOUT_TAGS = set("html body main article section div center header footer nav aside form dialog menu".split())
+LAYOUT_TAGS = set("html body main article div center header footer nav aside form dialog menu".split())
 TEXT_TAGS = set(
-    "p h1 h2 h3 h4 h5 h6 hgroup br hr pre blockquote address ul ol li dl dt dd table caption thead tbody tfoot"
-    " tr td th figure figcaption details summary fieldset legend".split()
+    "section p h1 h2 h3 h4 h5 h6 hgroup br hr pre blockquote address ul ol li dl dt dd table caption thead tbody"
+    " tfoot tr td th figure figcaption details summary fieldset legend".split()
 )
 VOID_TAGS = set("area base br col embed hr img input link meta param source track wbr".split())
 ENDED_BY_NEXT_OF_KIND = {"li", "dt", "dd", "td", "th"}
 
-# What is never part of an article: by element, and by a word in the class, id or role.
-FURNITURE_TAGS = set("nav aside footer form dialog menu button select template svg canvas audio video".split())
-FURNITURE_WORDS = set(
+# Elements that never hold a page's text, and are stripped along with the markup.
+FURNITURE_TAGS = set("nav aside footer dialog menu button select template svg canvas audio video".split())
+
+# Blocks in which a single link is a heading or a reference, rather than an entry of a menu.
+PROSE_TAGS = set("p h1 h2 h3 h4 h5 h6".split())
+
+# Words of a class, id or role that mark a part as something else than the text. The first kind name the part
+# itself. The second are also put on wrappers, to say what lies beside the text.
+NOTICE_WORDS = set(
+    """
+    ad ads adv advert adverts advertisement advertising adsbygoogle sponsor sponsored promo
+    cookie cookies consent gdpr notice alert popup newsletter subscribe signup copyright disclaimer
+    comment comments commentlist replies respond disqus
+    """.split()
+)
+LAYOUT_WORDS = set(
     """
-    ad ads adv advert adverts advertisement advertising adsbygoogle sponsor sponsored promo banner
-    nav navbar navigation menu topbar toolbar breadcrumb breadcrumbs pagination
-    aside sidebar complementary widget related recommended share social
-    footer contentinfo copyright disclaimer
-    cookie cookies consent gdpr notice alert popup modal overlay dialog newsletter subscribe signup
-    comment comments replies respond discussion
+    banner nav navbar navigation menu topbar toolbar breadcrumb breadcrumbs pagination footer contentinfo
+    aside sidebar complementary widget related recommended share social modal overlay dialog
     """.split()
 )
 HEADER_WORDS = {"header", "masthead"}
 
 # The words of a name, without those that only say what lies beside the content, as in "has-sidebar".
-NAME_WORD = re.compile(r"(?:has|with|no|and|tag|category)[-_][a-z]+|comments[-_](?:open|closed)|([a-z]+)")
+CASE_CHANGE = re.compile(r"(?<=[a-z])(?=[A-Z])")
+NAME_WORD = re.compile(r"(?:has|with|no|and|tag|topic|category)[-_][a-z]+|comments[-_](?:open|closed)|([a-z]+)")
+
+# A character's weight: normally, and inside and outside of the part that a page declares to be its content.
+NORMAL_WEIGHT, INSIDE_WEIGHT, OUTSIDE_WEIGHT = 8, 128, 1
 
 
-class OpenElement(NamedTuple):
-    """An element that has begun, with what holds for the text inside it."""
+@dataclass(slots=True, eq=False)
+class Element:
+    """An element with what its markup says of the text inside it."""
 
     tag: str = ""
     block: str = ""
-    is_furniture: bool = False
+    is_stripped: bool = False
     is_link: bool = False
-    # 2 inside an article, 1 elsewhere inside the main element, else 0.
-    standing: int = 0
+    in_declared: bool = False
+    mark: str | None = None
+    # Only for containers: the one around it, the characters and tags within it, and the weight of a character.
+    parent: "Element | None" = None
+    chars: int = 0
+    holds: frozenset[str] = frozenset()
+    weight: int = NORMAL_WEIGHT
+
+
+class Block(NamedTuple):
+    """A block of text in its ``container``, after so many ``edges`` of other blocks; ``chars`` leaves out links."""
+
+    text: str
+    chars: int
+    container: Element
+    edges: int
 
 
-def _open(parent: OpenElement, tag: str, attributes: str) -> OpenElement:
-    values = dict(ATTRIBUTE.findall(attributes.lower())) if attributes else {}
+def _open(parent: Element, tag: str, attributes: str) -> Element:
+    values = {name.lower(): value for name, value in ATTRIBUTE.findall(attributes)} if attributes else {}
     names = " ".join(values.get(name, "") for name in ("class", "id", "role")) if values else ""
-    words = set(NAME_WORD.findall(names))
-    is_furniture = tag not in ("html", "body", "main") and (
-        parent.is_furniture
-        or tag in FURNITURE_TAGS
-        or not words.isdisjoint(FURNITURE_WORDS)
-        or (parent.standing < 2 and (tag == "header" or not words.isdisjoint(HEADER_WORDS)))
-        or "hidden" in values
-        or "display:none" in values.get("style", "").replace(" ", "")
-    )
-    return OpenElement(
+    is_whole_page = tag in ("html", "body", "main")
+    words = set(NAME_WORD.findall(CASE_CHANGE.sub("-", names).lower())) if names and not is_whole_page else set()
+    mark = None
+    if words & NOTICE_WORDS:
+        mark = "notice"
+    elif tag == "form" or (not parent.in_declared and {tag, *words} & HEADER_WORDS):
+        mark = "frame"
+    elif words & LAYOUT_WORDS:
+        mark = "layout"
+
+    is_hidden = "hidden" in values or "display:none" in values.get("style", "").lower().replace(" ", "")
+    return Element(
         tag,
-        tag if tag in LAYOUT_TAGS or tag in TEXT_TAGS else parent.block,
-        is_furniture,
-        parent.is_link or (tag == "a" and "href" in values and parent.block != "h1"),
-        max(parent.standing, {"article": 2, "main": 1}.get(tag, 0)),
+        block=tag if tag in LAYOUT_TAGS or tag in TEXT_TAGS else parent.block,
+        is_stripped=not is_whole_page and (parent.is_stripped or tag in FURNITURE_TAGS or is_hidden),
+        is_link=parent.is_link or (tag == "a" and "href" in values and parent.block != "h1"),
+        in_declared=parent.in_declared or tag in ("article", "main"),
+        mark=mark,
     )
 
 
-def strip_markup(html: str | None) -> list[tuple[str | None, int]]:
-    """A page's lines, each with its text (null if blank) and its weight.
-
-    Each block of text is a line. Each edge of a layout element leaves a blank line, and so do the edges of
-    text blocks between two lines, all together. Furniture leaves nothing. A line weighs its characters
-    outside of links. Where a page declares an article or a main part, the lines outside of it are blank,
-    and the layout within it leaves no gaps.
-    """
-    stack, open_tags = [OpenElement()], Counter()
-    lines, pieces, weight, standing = [], [], 0, 0
+def _read_blocks(html: str) -> tuple[list[Block], list[Element]]:
+    """A page's blocks of text, and its layout and marked elements, each before those that it contains."""
+    stack, open_tags = [Element()], Counter()
+    containers, open_containers = [stack[0]], [stack[0]]
+    blocks, pieces, links, plain, linked = [], [], 0, 0, 0
     layout_edges, text_edge = 0, False
 
     def end_line() -> None:
-        nonlocal weight, layout_edges, text_edge
+        nonlocal links, plain, linked, layout_edges, text_edge
         if text := " ".join("".join(pieces).split()):
-            lines.append((layout_edges + text_edge, text, weight, standing))
+            is_menu = linked > 3 * plain and (links > 1 or stack[-1].block not in PROSE_TAGS)
+            blocks.append(Block(text, 0 if is_menu else max(1, plain), open_containers[-1], layout_edges + text_edge))
             layout_edges, text_edge = 0, False
+            if stack[-1].block == "h1":
+                open_containers[-1].holds |= {"h1"}
         pieces.clear()
-        weight = 0
+        links = plain = linked = 0
+
+    def pass_edge(element: Element) -> None:
+        nonlocal layout_edges, text_edge
+        if not element.is_stripped and (element.block == element.tag or element.mark):
+            end_line()
+            layout_edges += element.tag in LAYOUT_TAGS
+            text_edge |= element.tag not in LAYOUT_TAGS
 
     def close(tag: str) -> None:
         while open_tags[tag]:
-            closed = stack.pop().tag
-            open_tags[closed] -= 1
-            if closed == tag:
+            pass_edge(stack[-1])
+            closed = stack.pop()
+            open_tags[closed.tag] -= 1
+            if closed is open_containers[-1]:
+                open_containers.pop()
+            if closed.tag == tag:
                 return
 
-    for token in TOKEN.finditer(html or ""):
+    for token in TOKEN.finditer(html):
         _, closing, tag, attributes, text = token.groups()
-        element = stack[-1]
-        if text and not element.is_furniture:
+        current = stack[-1]
+        if text and not current.is_stripped:
             pieces.append(unescape(OVERLONG_REFERENCE.sub("&#0", text)))
-            weight += 0 if element.is_link else len(pieces[-1].strip())
-            standing = element.standing
+            chars = len(pieces[-1].strip())
+            plain, linked = (plain, linked + chars) if current.is_link else (plain + chars, linked)
+        elif tag and closing:
+            close(tag.lower())
         elif tag:
             tag = tag.lower()
             is_block = tag in LAYOUT_TAGS or tag in TEXT_TAGS
-            if closing:
-                close(tag)
-            elif is_block and tag != "br" and (element.block == "p" or element.block == tag in ENDED_BY_NEXT_OF_KIND):
-                close(element.block)
-            if is_block and not stack[-1].is_furniture:
-                end_line()
-            if not closing and tag not in VOID_TAGS and not (tag == "svg" and attributes.endswith("/")):
-                element = _open(stack[-1], tag, attributes)
+            if is_block and tag != "br" and (current.block == "p" or current.block == tag in ENDED_BY_NEXT_OF_KIND):
+                close(current.block)
+            element = _open(stack[-1], tag, attributes)
+            pass_edge(element)
+            links += tag == "a" and not element.is_stripped
+            if tag not in VOID_TAGS and not (tag == "svg" and attributes.endswith("/")):
                 stack.append(element)
                 open_tags[tag] += 1
-            if not element.is_furniture:
-                layout_edges += tag in LAYOUT_TAGS
-                text_edge |= tag in TEXT_TAGS
+                if not element.is_stripped and (tag in LAYOUT_TAGS or element.mark):
+                    element.parent = open_containers[-1]
+                    containers.append(element)
+                    open_containers.append(element)
     end_line()
+    return blocks, containers
+
 
-    declared = max((standing for _, _, weight, standing in lines if weight), default=0)
-    column = []
-    for blanks, text, weight, standing in lines:
-        if not declared:
-            column += [(None, 0)] * blanks + [(text, weight)]
-        else:
-            column.append((text, max(1, weight)) if standing >= declared else (None, 0))
-    return column
+def _weigh(blocks: list[Block], containers: list[Element]) -> None:
+    """Set the weight of the characters in each container.
+
+    A marked part weighs nothing, unless it wraps the text: it holds the main element, an article with the
+    headline, or all text there is. It also does if it holds most of the text and lies not merely beside an article;
+    a notice, form or header must then hold the headline too. The heaviest article or main element is believed to be
+    the content if it has the headline or a fair share of the text.
+    """
+    page, parts = containers[0], containers[1:]
+
+    def add_up(counts: Callable[[Element], bool]) -> None:
+        for container in containers:
+            container.chars = 0
+        for block in blocks:
+            block.container.chars += block.chars
+        for part in reversed(parts):
+            part.holds |= {part.tag}
+            if counts(part) or "main" in part.holds:
+                part.parent.chars += part.chars
+                part.parent.holds |= part.holds
+
+    add_up(lambda part: part.mark != "notice" or "h1" in part.holds)
+    for part in parts:
+        is_beside = page.holds & {"article", "main"} and not part.in_declared and "article" not in part.holds
+        needs_headline = part.mark == "notice" or (part.mark == "frame" and "h1" in page.holds)
+        has_bulk = 2 * part.chars > page.chars and not is_beside and (not needs_headline or "h1" in part.holds)
+        wraps = "main" in part.holds or {"article", "h1"} <= part.holds or has_bulk or not page.chars
+        part.weight = part.parent.weight if wraps or not part.mark else 0
+
+    add_up(lambda part: part.weight > 0)
+    declared = [part for part in parts if part.tag in ("article", "main") and part.weight]
+    # Of a main element and an article that makes up most of it, the article tells more.
+    content = max(declared, key=lambda part: part.chars * (2 if part.tag == "article" else 1), default=None)
+    if content and ("h1" in content.holds or 3 * content.chars > page.chars):
+        for container in containers:
+            is_inside = container is content or (container.parent and container.parent.weight == INSIDE_WEIGHT)
+            container.weight = container.weight and (INSIDE_WEIGHT if is_inside else OUTSIDE_WEIGHT)
 
 
-def extract_main_text(pages: DataFrame, window: int = 3, surge_share: float = 0.3) -> DataFrame:
+def strip_markup(html: str | None) -> list[tuple[str | None, int]]:
+    """A page's lines, each with its text (null if blank) and its weight.
+
+    Each block of text is a line. Each edge of a layout element leaves a blank line, and so do the edges of text
+    blocks between two lines, all together. Between two lines of the declared content a blank one keeps a trace of
+    weight, so that mere layout is no dive there. A marked inset amid the paragraphs of one container is left out.
+    """
+    blocks, containers = _read_blocks(html or "")
+    _weigh(blocks, containers)
+
+    lines, last_prose, inset_from = [], None, None
+    for block in blocks:
+        weight, blanks = block.chars * block.container.weight, max(1, block.edges)
+        if weight and inset_from is not None and last_prose is block.container:
+            del lines[inset_from:]
+            blanks = 1
+        if block.container.weight:
+            inset_from = None
+        elif inset_from is None:
+            inset_from = len(lines)
+        follows_prose = bool(weight and lines and lines[-1][1])
+        is_amid_content = follows_prose and last_prose.weight == block.container.weight == INSIDE_WEIGHT
+        lines += [(None, int(is_amid_content))] * blanks + [(block.text, weight)]
+        last_prose = block.container if weight else last_prose
+    return lines
+
+
+def surging_stretches(lines: Column, window: int, surge_chars: int, surge_share: float) -> Column:
+    """The text of each stretch of ``lines`` that lies between two dives and has a surge.
+
+    ``lines`` must begin and end with ``window`` blank ones, so that there is a dive at either end.
+    """
+
+    def window_sum(_: Column, at: Column) -> Column:
+        weights = F.slice(lines, at + 1, window)["weight"]
+        return F.aggregate(weights, F.lit(0).cast("bigint"), lambda total, weight: total + weight)
+
+    def between_dives(sums: Column, dives: Column, surge: Column) -> Column:
+        def stretch(dive: Column, number: Column) -> Column:
+            distance = F.get(dives, number + 1) - dive
+            has_surge = (distance > 1) & (F.array_max(F.slice(sums, dive + 1, distance)) >= surge)
+            return F.when(has_surge, F.array_join(F.slice(lines, dive + window + 1, distance - window)["text"], " "))
+
+        return F.array_compact(F.transform(dives, stretch))
+
+    def locate(sums: Column) -> Column:
+        dives = F.array_compact(F.transform(sums, lambda total, at: F.when(total == 0, at)))
+        surge = F.least(F.array_max(sums) * surge_share, F.lit(surge_chars * NORMAL_WEIGHT))
+        found = F.struct(dives.alias("dives"), surge.alias("surge"))
+        return bind(found, lambda points: between_dives(sums, points["dives"], points["surge"]))
+
+    return bind(F.transform(lines, window_sum), locate)
+
+
+def extract_main_text(pages: DataFrame, window: int = 3, surge_chars: int = 120, surge_share: float = 0.3) -> DataFrame:
     """``pages`` with the main ``text`` of each whole ``html``: its blocks in page order, joined by spaces.
 
-    A window of ``window`` lines surges if it weighs at least ``surge_share`` of the page's heaviest one,
-    and dives if it weighs nothing. The text runs from the last dive before the first surge to the first
-    dive after the last surge, so windows that tie for heaviest are all kept, as are short lines near them.
+    A window of ``window`` lines dives if it weighs nothing. It surges if it weighs as much as ``surge_chars``
+    normal characters or, on a page with little text, ``surge_share`` of the heaviest window. Every stretch between
+    two dives that has a surge is kept whole, so ties are all kept, as are the short lines around a long one.
 
     Character references are decoded and white space is reduced to single spaces. Null html, and a page
     with only links or furniture, give an empty text. Repeated rows and empty tables pass through. An
@@ -168,7 +297,6 @@ def extract_main_text(pages: DataFrame, window: int = 3, surge_share: float = 0.
 
     @F.arrow_udf("array<struct<text:string,weight:bigint>>")
     def page_lines(htmls: pa.Array) -> pa.Array:
-        # The margins make sure that there is a dive at either end.
         margin = [(None, 0)] * window
         return pa.concat_arrays(
             [
@@ -177,30 +305,8 @@ def extract_main_text(pages: DataFrame, window: int = 3, surge_share: float = 0.
             ]
         )
 
-    def main_text(lines: Column) -> Column:
-        def between_dives(sums: Column) -> Column:
-            def positions(test: Callable[[Column, Column], Column]) -> Column:
-                return F.transform(sums, lambda total, at: F.when(test(total, at), at))
-
-            def keep(surges: Column) -> Column:
-                opening = F.array_max(positions(lambda total, at: (total == 0) & (at < surges[0])))
-                closing = F.array_min(positions(lambda total, at: (total == 0) & (at > surges[1])))
-                return F.array_join(F.slice(lines["text"], opening + window + 1, closing - opening - window), " ")
-
-            def first_and_last_surge(peak: Column) -> Column:
-                surging = positions(lambda total, _: (total > 0) & (total >= peak * surge_share))
-                return F.array(F.array_min(surging), F.array_max(surging))
-
-            return bind(bind(F.array_max(sums), first_and_last_surge), keep)
-
-        def window_sum(_: Column, at: Column) -> Column:
-            return F.aggregate(
-                F.slice(lines, at + 1, window), F.lit(0).cast("bigint"), lambda total, line: total + line["weight"]
-            )
-
-        return bind(F.transform(lines, window_sum), between_dives)
-
-    return pages.withColumn("text", F.coalesce(bind(page_lines("html"), main_text), F.lit("")))
+    stretches = bind(page_lines("html"), lambda lines: surging_stretches(lines, window, surge_chars, surge_share))
+    return pages.withColumn("text", F.array_join(stretches, " "))
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

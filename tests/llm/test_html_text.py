@@ -1,11 +1,13 @@
 """Main text extraction. All pages here are made up for the tests."""
 
+import random
 import re
 from html import unescape
 
 import pyarrow.parquet as pq
+import pytest
 
-from chalkline.llm.html_text import extract_main_text, page_texts
+from chalkline.llm.html_text import NORMAL_WEIGHT, extract_main_text, page_texts, strip_markup
 from tests.llm.corpus import corpus, prose
 from tests.tables import MEDIUM_SAMPLE, ordered
 
@@ -28,6 +30,67 @@ def test_sample_pages_give_their_articles(spark):
     assert ordered(page_texts(spark, MEDIUM_SAMPLE)) == sorted(expected)
 
 
+def test_without_surge_and_dive_every_sample_page_keeps_its_advert(spark):
+    pages = spark.read.parquet(f"{MEDIUM_SAMPLE}/pages.parquet")
+    found = ordered(extract_main_text(pages), "html", "text")
+    assert all(text != " ".join(line for line, _ in strip_markup(html) if line) for html, text in found)
+
+
+def walk_the_lines(lines, window, surge_chars):
+    """The main text by one pass that opens a stretch when the weight rises and closes it when it dives."""
+    sums = [sum(weight for _, weight in lines[at : at + window]) for at in range(len(lines) + 1)]
+    surge = min(surge_chars * NORMAL_WEIGHT, 0.3 * max(sums))
+    kept, start = [], None
+    for at, total in enumerate(sums):
+        if start is None and total and lines[at][1]:
+            start = at
+        elif start is not None and not total:
+            kept += [text for text, _ in lines[start:at] if text and max(sums[start:at]) >= surge]
+            start = None
+    return " ".join(kept)
+
+
+@pytest.mark.parametrize("window, surge_chars", [(3, 120), (2, 40), (5, 400)])
+def test_generated_pages_equal_a_plain_line_block_loop(spark, window, surge_chars):
+    rng = random.Random(window)
+
+    def part(depth):
+        if not depth or rng.random() < 0.4:
+            text = prose(rng.random(), rng.choice([1, 2, 8, 40]))
+            return rng.choice(["<p>{}</p>", "<p>{}</p>", "<h2>{}</h2>", "<li><a href=x>{}</a></li>", "{}"]).format(text)
+        tag = rng.choice(["div", "div", "div", "section", "article", "div class=ad", "div id=sidebar", "form"])
+        return f"<{tag}>{''.join(part(depth - 1) for _ in range(rng.randrange(5)))}</{tag.split()[0]}>"
+
+    pages = ["".join(part(3) for _ in range(5)) for _ in range(300)]
+    found = extract_main_text(corpus(spark, pages).withColumnRenamed("text", "html"), window, surge_chars)
+    expected = [walk_the_lines(strip_markup(page), window, surge_chars) for page in pages]
+    assert ordered(found, "doc_id", "text") == list(enumerate(expected))
+
+
+def test_no_name_on_a_wrapper_costs_the_text_and_no_tag_saves_a_menu(spark):
+    body, text = f"<p>{FIRST}</p><p>{SECOND}</p>", f"{FIRST} {SECOND}"
+    sidebar, comments = f"<div class=sidebar><p>{prose(3, 40)}</div>", f"<div id=userComments><p>{prose(4, 900)}</div>"
+    assert_extracts(
+        spark,
+        {
+            f"<div>Since 1999</div><div class=content-sidebar-wrap><article>{body}</article>{sidebar}</div>": text,
+            f"<div class=content-sidebar-wrap><div>{body}</div>{sidebar}</div>{comments}": text,
+            f"<form><article>{body}</article></form>": text,
+            f"<article class='post topic-social'>{body}</article>": text,
+            f"<article class='post sponsored'>{body}</article>": text,
+            f"<article><h1>Title</h1><div class=widget-container><div>{body}</div></div></article>": f"Title {text}",
+            f"<article><section><p>{FIRST}</section><section id=discussion><p>{SECOND}</section></article>": text,
+            f"<main>{body}</main><article><p>Read next: cats</p></article>": text,
+            f"<div>{body}</div><article><p>Read next: cats</p></article>": text,
+            f"<article><p>{FIRST}</p>{LINKS}<p>{SECOND}</p></article>": text,
+            f"<article>{body}<p><a href=a>Home</a> | <a href=b>Sport</a> | <a href=c>Login</a></p></article>": text,
+            f"{body}{LINKS}{comments}": text,
+            f"<div><p>{FIRST}</p></div>{LINKS}<div><p>Follow us</p></div>{LINKS}<div><p>{SECOND}</p></div>": text,
+            f"<article><p>Brief.</p></article><div class=sidebar>{body}</div>": "Brief.",
+        },
+    )
+
+
 def test_surge_and_dive_find_an_article_that_no_markup_names(spark):
     around = "<div><p>Since 1999</p></div><div>" + LINKS + "</div><div>{}</div><div><p>All rights reserved.</p></div>"
     sections = f"<section><p>{FIRST}</p></section><section><p>Pause.</p></section><section><p>{FIRST}</p></section>"
