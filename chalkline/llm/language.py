@@ -115,8 +115,8 @@ def train_language_model(
     """Learn from the ``text`` and ``lang`` of at most ``max_examples`` rows, shared evenly among the languages.
 
     Rows are drawn by a hash of ``doc_id``. Those with a null language or without a letter teach nothing;
-    with no others, the model knows no language. Only feature vectors reach the driver, each of at most
-    2^15 entries however long its text is.
+    with no others, the model knows no language. Repeated rows are each an example, and other columns are
+    ignored. Only feature vectors reach the driver, each of at most 2^15 entries however long its text is.
     """
     labelled = labelled.select("doc_id", "text", "lang").where(F.col("lang").isNotNull())
     rows_by_language = dict(labelled.groupBy("lang").count().collect())
@@ -157,7 +157,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     ``score``, from 0 to 1, is the product of the confidences in the family and in the language. A text
     that is null or has no letter is ``und`` with no family and score 0, as is any text for a model that knows
-    no language. Repeated rows, null ids and empty tables pass through, and other columns are ignored.
+    no language. Repeated rows, null ids and empty tables pass through, and other columns are ignored. Of rivals
+    with equally many wins, the one whose narrowest margin is best is chosen, and then the first by name.
     """
     # The model's size depends only on the number of languages: 128 KB for each pair of rivals.
     tournaments = {None: model.families, **model.languages}

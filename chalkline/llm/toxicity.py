@@ -3,11 +3,12 @@
 This is multiple-instance learning. A document is a bag of sentences and is toxic if any one of them is:
 its score is the noisy-or of the sentence scores, 1 - (1 - leak) * product(1 - score), where the leak stands
 for toxicity that the model has no cue for. A sentence's score is logistic in the weights of its cues, which
-are words and their stems, and is 0 without any. So a clean text does not turn toxic by being long.
+are its distinct words and their stems, and is 0 without any. So a clean text does not turn toxic by being long.
 """
 
 import math
 import re
+from collections import Counter
 from collections.abc import Callable, Collection, Iterator
 from functools import lru_cache
 from typing import NamedTuple
@@ -15,9 +16,10 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chalkline.llm.jaccard import shingle_set
 from chalkline.scratch import working_folder
 
 SENTENCE = re.compile(r"[^\s.!?][^.!?\n]*[.!?]*")
@@ -37,6 +39,9 @@ LEAK_LEVELS = np.geomspace(1e-4, 0.3, 20)
 # A cue that only ever occurs beside others must explain this share of the labels' entropy by itself.
 MIN_SHARE_ALONE = 0.015
 
+# Two examples are copies if their sets of three-word shingles have at least this Jaccard similarity.
+COPY_SIMILARITY = 0.5
+
 
 class ToxicityModel(NamedTuple):
     weights: dict[str, float]
@@ -83,7 +88,7 @@ def _fit_noisy_or(bags: pa.Table, cues: int, penalty: float) -> tuple[np.ndarray
     sentences = pc.list_flatten(bags["sentences"])
     bag_of_sentence = pc.list_parent_indices(bags["sentences"]).to_numpy()
     is_toxic, stands_for = bags["toxic"].to_numpy(), bags["stands_for"].to_numpy()
-    stands_for = stands_for / stands_for.mean()
+    stands_for = stands_for * bags["share"].to_numpy() / np.average(stands_for, weights=bags["share"].to_numpy())
 
     # An entry is a cue in a sentence, so many times. A pair is a cue in a document.
     occurrences = pc.list_flatten(sentences).to_numpy() * len(sentences) + pc.list_parent_indices(sentences).to_numpy()
@@ -100,14 +105,21 @@ def _fit_noisy_or(bags: pa.Table, cues: int, penalty: float) -> tuple[np.ndarray
         evidence = np.bincount(entry_sentence, weights[entry_cue] * times, len(sentences))
         hazard = np.bincount(bag_of_sentence, _hazard(evidence), len(bags))
         leak = min(LEAK_LEVELS, key=lambda level: loss(hazard - np.log1p(-level)).sum())
-        pair_hazard = hazard[pair_bag] - np.log1p(-leak)
-        entry_hazard, pair_loss = _hazard(evidence)[entry_sentence], loss(pair_hazard, pair_bag)
+        hazard = hazard - np.log1p(-leak)
+
+        # A new cue gains at most the loss of its toxic documents. Most cannot earn their fee, and need not be tried.
+        is_present = np.bincount(entry_pair, times) > 0
+        at_most = np.bincount(pair_cue, (loss(hazard) * is_toxic)[pair_bag] * is_present, cues)
+        tried = np.flatnonzero(((at_most > entry_fee) | (weights > 0))[entry_cue] & (times > 0))
+        tried_pairs, tried_pair = np.unique(entry_pair[tried], return_inverse=True)
+        bag, own_evidence = pair_bag[tried_pairs], evidence[entry_sentence[tried]]
+        own_hazard, pair_loss = _hazard(own_evidence), loss(hazard[bag], bag)
 
         gains = np.zeros((len(WEIGHT_LEVELS), cues))
         for at, level in enumerate(WEIGHT_LEVELS):
-            added = _hazard(evidence[entry_sentence] + (level - weights[entry_cue]) * times) - entry_hazard
-            saved = pair_loss - loss(pair_hazard + np.bincount(entry_pair, added), pair_bag)
-            gains[at] = np.bincount(pair_cue, saved, cues) - entry_fee * (weights == 0)
+            added = _hazard(own_evidence + (level - weights[entry_cue[tried]]) * times[tried]) - own_hazard
+            saved = pair_loss - loss(hazard[bag] + np.bincount(tried_pair, added), bag)
+            gains[at] = np.bincount(pair_cue[tried_pairs], saved, cues) - entry_fee * (weights == 0)
         if gains.max(initial=0) < 0.1:
             return None, 0.0, leak
         at, cue = np.unravel_index(gains.argmax(), gains.shape)
@@ -132,17 +144,49 @@ def _fit_noisy_or(bags: pa.Table, cues: int, penalty: float) -> tuple[np.ndarray
         weights[cue] = weight
 
 
+def _shares_of_copies(sample: DataFrame) -> dict[int, float]:
+    """For each ``example`` that is one of n copies with the same label, its share 1 / n.
+
+    An example is compared with the first that has one of its four lowest shingle hashes. That only proposes:
+    whether it is a copy is decided on the whole sets, so a common line or passage does not make it one.
+    """
+
+    @F.arrow_udf("array<bigint>")
+    def shingles(texts: pa.Array) -> pa.Array:
+        return pa.array([shingle_set(text.as_py(), 3).view(np.int64) for text in texts], pa.list_(pa.int64()))
+
+    sets = sample.select("example", "toxic", shingles(F.col("text").cast("binary")).alias("shingles"))
+    first_holders, proposed = {}, set()
+    for example, toxic, lowest in sorted(sets.select("example", "toxic", F.slice("shingles", 1, 4)).collect()):
+        proposed |= {(example, first_holders.setdefault((toxic, value), example)) for value in lowest}
+    pairs = sample.sparkSession.createDataFrame([(a, b) for a, b in proposed if a != b], "example long, original long")
+
+    originals = sets.select(F.col("example").alias("original"), F.col("shingles").alias("others"))
+    # There are at most four pairs for each example. Each meets in a task of its own, however hot its original is.
+    own_sides, other_sides = sets.join(F.broadcast(pairs), "example"), originals.join(F.broadcast(pairs), "original")
+    compared = own_sides.join(other_sides.hint("merge"), ["example", "original"])
+    shared = F.size(F.array_intersect("shingles", "others"))
+    copies = compared.where(shared * (1 + COPY_SIMILARITY) >= (F.size("shingles") + F.size("others")) * COPY_SIMILARITY)
+
+    family_of = {}
+    for example, original in sorted(copies.select("example", "original").collect()):
+        family_of.setdefault(example, family_of.setdefault(original, original))
+    sizes = Counter(family_of.values())
+    return {example: 1 / sizes[family] for example, family in family_of.items()}
+
+
 def train_toxicity_model(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 10_000, max_cues: int = 2000, penalty: float = 6.5
+    docs: DataFrame, labels: DataFrame, max_examples: int = 10_000, penalty: float = 6.5
 ) -> ToxicityModel:
     """Learn from at most ``max_examples`` documents that ``labels`` (``doc_id``, ``toxic`` 0 or 1) covers.
 
-    Up to half of them are toxic; each is weighted by the number of labelled documents that it stands for.
-    Spark counts the cues of their whole texts and keeps the ``max_cues`` that lean most to the toxic
-    side. Only the occurrences of those reach the driver, where the weights are fitted.
+    Up to half of them are toxic; each is weighted by the number of labelled documents that it stands for. All
+    of them are learned from, but copies share the weight of one text, or all its words would look guilty. Spark
+    counts the cues of their whole texts. The occurrences of all that lean to the toxic side reach the driver,
+    where the weights are fitted.
 
-    Null ids and labels are ignored, a document labelled both ways counts as toxic, and repeated rows and
-    near copies count once. Without both kinds of example the model scores every text 0.
+    Null ids and labels are ignored, a document labelled both ways counts as toxic, and repeated rows count
+    once. Without both kinds of example the model scores every text 0.
     """
     spark = docs.sparkSession
     toxic = F.col("toxic")
@@ -157,23 +201,21 @@ def train_toxicity_model(
         .limit(max_examples)
     )
 
-    # Copies of a toxic text would make all its words look guilty. Texts with the same lowest hash of three
-    # words in a row are most likely near copies, and only one of them is learned from.
-    words = F.split("text", r"\s+")
-    triples = F.arrays_zip(*(F.slice(words, start, F.size(words)) for start in (1, 2, 3)))
-    family = F.array_min(F.transform(triples, lambda triple: F.xxhash64(triple)))
-
     with working_folder(spark, "toxicity") as folder:
-        (
-            docs.select("doc_id", "text")
-            .join(F.broadcast(drawn), "doc_id")
-            .withColumn("place", F.row_number().over(Window.partitionBy(toxic, family).orderBy("doc_id", "text")))
-            .where(F.col("place") == 1)
-            .write.parquet(f"{folder}/sample")
-        )
-        sample = spark.read.parquet(f"{folder}/sample")
-        examples, toxic_examples = sample.agg(F.count("*"), F.count_if(toxic)).first()
-        if toxic_examples in (0, examples):
+        # The sample is small next to the work on it, so its size must not set the number of tasks.
+        sample = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").distinct()
+        sample = sample.withColumn("example", F.xxhash64("doc_id", "text"))
+        sample.repartition(spark.sparkContext.defaultParallelism, "example").write.parquet(f"{folder}/sample")
+        sample = spark.read.schema(sample.schema).parquet(f"{folder}/sample")
+        shares = spark.createDataFrame(list(_shares_of_copies(sample).items()), "example bigint, share double")
+        sample = sample.join(F.broadcast(shares), "example", "left").fillna({"share": 1.0})
+
+        # As decimals the shares add up alike in any order.
+        share = F.col("share").cast("decimal(8,7)")
+        hits, misses = (F.coalesce(F.sum(F.when(kind, share)), F.lit(0)) for kind in (toxic, ~toxic))
+        tallies = [hits.cast("double").alias("hits"), misses.cast("double").alias("misses")]
+        toxic_examples, clean_examples = sample.agg(*tallies).first()
+        if not toxic_examples or not clean_examples:
             return ToxicityModel({}, 0.0)
 
         @F.arrow_udf("array<string>")
@@ -185,23 +227,19 @@ def train_toxicity_model(
             stems = [F.when(F.length(word) > length, F.left(word, F.lit(length))) for length in STEM_LENGTHS]
             return F.array(*stems, F.concat(word, F.lit(WORD_END)))
 
-        # A cue's merit is how much likelier the labels of its documents are under their own share of toxic
-        # ones than under the sample's. Toxic documents must also have it at least three times as often.
+        # A cue leans to the toxic side if several toxic texts have it, at least three times as often as clean ones.
         # Of cues that the sample cannot tell apart the longest comes first, as it claims the least.
-        hits, misses, base = F.col("hits"), F.col("misses"), toxic_examples / examples
-        share = (hits + base) / (hits + misses + 1)
-        merit = hits * F.log(share / base) + misses * F.log((1 - share) / (1 - base))
+        hits, misses = F.col("hits"), F.col("misses")
         cues = F.array_distinct(F.flatten(F.transform(distinct_words("text"), cues_of)))
         candidates = (
-            sample.select(toxic, F.explode(cues).alias("cue"))
+            sample.select(toxic, "share", F.explode(cues).alias("cue"))
             .dropna()
             .groupBy("cue")
-            .agg(F.count_if(toxic).alias("hits"), F.count_if(~toxic).alias("misses"))
-            .where((hits >= 2) & (hits * (1 - base) >= 3 * misses * base))
-            .select("cue", merit.alias("merit"))
-            .orderBy(F.desc("merit"), F.length("cue").desc(), "cue")
-            .take(max_cues)
+            .agg(*tallies)
+            .where((hits >= 1.5) & (hits * clean_examples >= 3 * misses * toxic_examples))
+            .collect()
         )
+        candidates.sort(key=lambda row: (-len(row.cue), row.cue))
         number_of = {row.cue: number for number, row in enumerate(candidates)}
 
         @F.arrow_udf("array<array<bigint>>")
@@ -210,9 +248,10 @@ def train_toxicity_model(
             bags = [[sorted(map(number_of.get, found)) for _, _, found in read(text.as_py())] for text in texts]
             return pa.array(bags, pa.list_(pa.list_(pa.int64())))
 
-        bags = sample.select("doc_id", toxic, "stands_for", numbered_sentences("text").alias("sentences")).toArrow()
+        sentences = numbered_sentences("text").alias("sentences")
+        bags = sample.select("example", toxic, "stands_for", "share", sentences).toArrow()
 
-    weights, leak = _fit_noisy_or(bags.sort_by("doc_id").combine_chunks(), len(number_of), penalty)
+    weights, leak = _fit_noisy_or(bags.sort_by("example").combine_chunks(), len(number_of), penalty)
     return ToxicityModel({cue: float(weight) for cue, weight in zip(number_of, weights) if weight}, leak)
 
 

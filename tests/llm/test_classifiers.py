@@ -1,12 +1,27 @@
 """Language identification and toxicity, by held-out accuracy and on corpora with a known answer."""
 
+import math
 import random
+import re
+from itertools import combinations, product
 from statistics import mean
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from chalkline.llm.language import document_languages, identify_languages, train_language_model
+from chalkline.llm import toxicity
+from chalkline.llm.language import (
+    FEATURE_BITS,
+    LanguageModel,
+    Tournament,
+    document_languages,
+    fit_svm,
+    identify_languages,
+    ngram_features,
+    train_language_model,
+)
 from chalkline.llm.toxicity import ToxicityModel, document_toxicity, drop_toxic, score_toxicity, train_toxicity_model
 from tests.llm.corpus import corpus, prose
 from tests.tables import MEDIUM_SAMPLE, SAMPLES, ordered
@@ -58,6 +73,58 @@ def test_family_then_language_and_odd_rows(spark):
     assert identify_languages(corpus(spark, []), model).collect() == []
 
 
+def dense_features(text):
+    vector, (places, values) = np.zeros(1 << FEATURE_BITS), ngram_features(text)
+    vector[places] = values
+    return vector
+
+
+def test_a_machine_is_as_good_as_one_from_plain_subgradient_descent():
+    texts = [[prose(number, 4, ALPHABETS[language]) for number in range(20)] for language in ("de", "nl")]
+    signed = np.array([sign * dense_features(text) for sign, own in zip((1, -1), texts, strict=True) for text in own])
+    used = signed.any(axis=0)
+
+    def objective(weights):
+        return weights @ weights / 2 + 4 * np.maximum(0, 1 - signed[:, used] @ weights).sum()
+
+    plain, examples = np.zeros(used.sum()), signed[:, used]
+    for step in range(1, 5000):
+        plain -= (plain - 4 * examples[examples @ plain < 1].sum(axis=0)) / step
+    fitted = fit_svm(*([*map(ngram_features, own)] for own in texts))[used]
+    assert objective(fitted) <= 1.05 * objective(plain)
+    assert fitted @ plain >= 0.99 * np.linalg.norm(fitted) * np.linalg.norm(plain)
+
+
+@pytest.mark.parametrize("scale", [1, 0], ids=["ties in wins", "ties in margins"])
+def test_predictions_equal_playing_every_pair_of_families_and_then_of_languages(spark, scale):
+    def tournament(*rivals):
+        shape = (1 << FEATURE_BITS, math.comb(len(rivals), 2))
+        return Tournament(list(rivals), scale * np.random.default_rng(len(rivals)).normal(size=shape))
+
+    def winner(level, text):
+        margins = dict(zip(combinations(level.rivals, 2), dense_features(text) @ level.weights, strict=True))
+        wins = [first if margin >= 0 else second for (first, second), margin in margins.items()]
+
+        def standing(rival):
+            own = [margin if pair[0] == rival else -margin for pair, margin in margins.items() if rival in pair]
+            return -wins.count(rival), -min(own, default=0), rival
+
+        return min(level.rivals, key=standing)
+
+    members = {"a": tournament("a1", "a2", "a3", "a4"), "b": tournament("b1", "b2"), "c": tournament("c1")}
+    model, texts = LanguageModel(tournament(*members), members), [prose(number, 2) for number in range(200)]
+    expected = [(at, winner(members[winner(model.families, text)], text)) for at, text in enumerate(texts)]
+    assert ordered(identify_languages(corpus(spark, texts), model), "doc_id", "lang_pred") == expected
+
+
+def test_training_takes_repeated_rows_and_ignores_clashing_columns(spark):
+    clashing = dict.fromkeys(["draw", "vector", "count"], F.lit("extra"))
+    labelled = labelled_prose(spark, ["de", "fr"]).withColumns(clashing)
+    model = train_language_model(labelled.union(labelled))
+    texts = [prose(99, 20, ALPHABETS[language]) for language in ("de", "fr")]
+    assert ordered(identify_languages(corpus(spark, texts), model), "doc_id", "lang_pred") == [(0, "de"), (1, "fr")]
+
+
 @pytest.mark.parametrize("languages, verdict", [([], ("und", 0.0)), (["fr"], ("fr", 1.0))])
 def test_models_with_no_or_one_language(spark, languages, verdict):
     model = train_language_model(labelled_prose(spark, languages))
@@ -110,6 +177,56 @@ def test_near_copies_of_a_toxic_text_do_not_make_its_other_words_guilty(spark):
     assert list(train_toxicity_model(corpus(spark, clean + toxic + copies), labels).weights) == ["zonker$"]
 
 
+def test_all_examples_and_all_leaning_cues_reach_the_fit(spark, monkeypatch):
+    fit_noisy_or, fitted = toxicity._fit_noisy_or, []
+    monkeypatch.setattr(toxicity, "_fit_noisy_or", lambda *given: fitted.extend(given) or fit_noisy_or(*given))
+    # All texts have a line in common, and each toxic one shares a third with the next. Only the last two are copies.
+    texts = [f"{prose('line', 30)}\n{prose(at, 30)} {prose(at + 1 if at < 100 else at + 0.5, 30)}" for at in range(200)]
+    labels = spark.range(201).select(F.col("id").alias("doc_id"), (F.col("id") < 100).cast("int").alias("toxic"))
+    train_toxicity_model(corpus(spark, [*texts, f"{texts[-1]} again"]), labels)
+
+    bags, cues, _ = fitted
+    assert sorted(bags["share"].to_pylist()) == [0.5] * 2 + [1.0] * 199 and cues > 5000
+
+
+def noisy_or(sentences, leak):
+    """The score of a text whose sentences have cues with these sums of weights."""
+    harmless = [(1 + math.exp(-5)) / (1 + math.exp(evidence - 5)) for evidence in sentences]
+    return 1 - (1 - leak) * math.prod(harmless)
+
+
+def test_the_fit_equals_trying_all_weights_and_leaks():
+    rng, bags = random.Random(1), []
+    for _ in range(150):
+        sentences = [rng.sample(range(2), rng.choice([1, 1, 2])) for _ in range(rng.randrange(3))]
+        is_toxic = rng.random() < noisy_or([6.5 * (0 in cues) for cues in sentences], 0.05)
+        bags.append({"toxic": is_toxic, "stands_for": 1.0, "share": 1.0, "sentences": sentences})
+
+    def cost(weights, leak):
+        scores = [noisy_or([sum(weights[cue] for cue in cues) for cues in bag["sentences"]], leak) for bag in bags]
+        likelihoods = [score if bag["toxic"] else 1 - score for bag, score in zip(bags, scores, strict=True)]
+        return 6.5 * sum(map(bool, weights)) - sum(map(math.log, likelihoods))
+
+    models = product(product(toxicity.WEIGHT_LEVELS, repeat=2), toxicity.LEAK_LEVELS)
+    weights, leak = toxicity._fit_noisy_or(pa.Table.from_pylist(bags), 2, 6.5)
+    assert (tuple(weights), leak) == min(models, key=lambda model: cost(*model))
+
+
+def test_scores_equal_a_plain_noisy_or_over_all_sentences_and_words(spark):
+    # The insults are made up for the test.
+    rng, weights = random.Random(1), {"zonk": 4.0, "zonker$": 3.0, "ox$": 4.9}
+    pieces = ["zonk ", "Zonked ", "zonker ", "ox ", "oxen ", "box ", "fine ", ". ", "!\n", "? "]
+    texts = ["".join(rng.choices(pieces, k=rng.randrange(12))) for _ in range(200)]
+
+    def evidence(word):
+        return sum(weight for cue, weight in weights.items() if f"{word}$".startswith(cue) and word != cue)
+
+    sentences = [[set(sentence.split()) for sentence in re.split("[.!?]", text.lower())] for text in texts]
+    expected = [noisy_or([sum(map(evidence, words)) for words in own], 0.1) for own in sentences]
+    scored = ordered(score_toxicity(corpus(spark, texts), ToxicityModel(weights, 0.1)))
+    assert [score for _, score, _ in scored] == pytest.approx(expected)
+
+
 def test_sentences_combine_by_noisy_or_and_ties_all_offend(spark):
     model = ToxicityModel({"meh$": 4.5}, leak=0.1)
     (_, once, none), (_, twice, both) = ordered(score_toxicity(corpus(spark, ["Meh.", "Meh. Mehr. Meh."]), model))
