@@ -10,8 +10,9 @@ are computed, and which these are follows from the sizes of the sets alone:
 2. Rows that share a key lie in one block. Blocks are cut into tiles of bounded size.
 3. A task multiplies two tiles, accumulates the overlap counts, and discards the pairs below the overlap
    that their sizes call for.
-4. Where only the groups are wanted, a large block starts with one of its tiles. Of the rest of its product,
-   only the rows whose sizes and shared columns leave room for a link between two groups are multiplied.
+4. Where only the groups are wanted, each tile of a large block first meets just one other. If that leaves the
+   block divided, its rows are blocked anew by their rarest columns, as many as their sizes call for. A template
+   or passage that they all share comes last in that order, and so makes no block by itself.
 
 No link is missed: nothing is sampled, estimated or capped. Shingles are compared by 64-bit hashes.
 """
@@ -26,6 +27,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from chalkline.operators.components import connected_components
+from chalkline.operators.lookup import salted_lookup, with_group_figures
 from chalkline.scratch import working_folder
 
 # A tile holds about this many matrix entries, where a row costs its shingles plus a share of the
@@ -33,6 +35,9 @@ from chalkline.scratch import working_folder
 TILE_ENTRIES = 400_000
 ROW_ENTRIES = 1024
 
+# In a large block's first product the tiles form a tree with so many branches, which bounds the copies of a text.
+FAN_OUT = 64
+
 # An odd constant with well-mixed bits: 2^64 divided by the golden ratio.
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -221,17 +226,16 @@ def _find_blocks(
 def _multiply_tiles(
     tiled: DataFrame, texts: DataFrame, shingle_words: int, threshold: Fraction, spanning: bool
 ) -> DataFrame:
-    """Step 3: the links ``a, b`` in the products of each block's first ``leading`` tiles with all its ``tiles``.
+    """Step 3: the links ``a, b`` in the products of the ``tile`` of each ``block, doc_id`` with its ``partners``.
 
-    ``tiled`` has those two numbers and the ``tile`` of each ``block, doc_id``. With ``spanning``, a task
-    gives only as many links as it takes to connect the same documents: fewer than it has rows.
+    Two tiles must name each other. With ``spanning``, a task gives only as many links as it takes to connect
+    the same documents: fewer than it has rows.
     """
     part, whole = threshold.as_integer_ratio()
     tile = F.col("tile")
-    partners = F.when(tile < F.col("leading"), F.col("tiles")).otherwise(F.col("leading"))
     dealt = (
         tiled.join(texts, "doc_id")
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
+        .withColumn("partner", F.explode("partners"))
         .select(
             "block",
             F.least(tile, "partner").alias("left_tile"),
@@ -271,23 +275,27 @@ def _random_tile(tiles: Column) -> Column:
 
 def _cut_into_tiles(members: DataFrame, tile_entries: int) -> DataFrame:
     """``members`` with their ``tile`` and their block's number of ``tiles``; blocks of one row are dropped."""
-    blocks = (
-        members.groupBy("block")
-        .agg(F.count("*").alias("rows"), F.ceil(F.sum("entries") / tile_entries).alias("tiles"))
-        .where(F.col("rows") > 1)
-        .select("block", F.least("rows", "tiles").alias("tiles"))
-    )
-    return members.join(blocks.hint("rebalance"), "block").withColumn("tile", _random_tile(F.col("tiles")))
+    tiles = F.least(F.count("*"), F.ceil(F.sum("entries") / tile_entries))
+    figures = [F.count("*").alias("rows"), tiles.alias("tiles")]
+    sized = with_group_figures(members, "block", ["doc_id"], *figures, having=F.col("rows") > 1)
+    return sized.drop("rows").withColumn("tile", _random_tile(F.col("tiles")))
+
+
+def _neighbours_in_tree(tile: Column, tiles: Column) -> Column:
+    """A tile's parent, which for the first is itself, and its children."""
+    first_child, last_child = tile * FAN_OUT + 1, F.least((tile + 1) * FAN_OUT, tiles - 1)
+    children = F.when(first_child <= last_child, F.sequence(first_child, last_child)).otherwise(F.array())
+    return F.array_prepend(children, F.floor(F.greatest(tile - 1, F.lit(0)) / FAN_OUT))
 
 
-def _largest_partners(rows: DataFrame, texts: DataFrame, shingle_words: int, threshold: Fraction) -> DataFrame:
-    """``doc_id, largest_partner``: the size of the largest set in another component that a stray could link to.
+def _rarest_columns(rows: DataFrame, folder: str, shingle_words: int, threshold: Fraction) -> DataFrame:
+    """For each of ``rows``, the columns that could be the rarest which it shares with a partner in another component.
 
-    ``rows`` has the ``component_id`` of each ``doc_id``, and whether it ``is_stray``. Rows of two components
-    overlap only in columns that several components hold. A stray's number of such columns thus bounds its
-    overlap with all possible partners at once. A stray with too few for any partner is left out.
+    ``rows`` are ``doc_id, text, component_id``, and whether that ``is_main`` in some block. Only the columns that
+    several components hold count. In their order of rarity, those from one column on bound the overlap, and so the
+    size of the ``largest_partner``. Each column picks one component, if possible a main one; any other ``is_stray``.
     """
-    part, whole = threshold.as_integer_ratio()
+    spark, (part, whole) = rows.sparkSession, threshold.as_integer_ratio()
 
     def add_columns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -296,51 +304,71 @@ def _largest_partners(rows: DataFrame, texts: DataFrame, shingle_words: int, thr
                 sets = [shingle_set(text.as_py(), shingle_words).view(np.int64) for text in some["text"]]
                 yield some.drop_columns("text").append_column("columns", pa.array(sets, pa.list_(pa.int64())))
 
+    schema = "doc_id bigint, component_id bigint, is_main boolean, columns array<bigint>"
+    sets = rows.select("doc_id", "component_id", "is_main", "text").mapInArrow(add_columns, schema)
+    sets.write.parquet(f"{folder}/columns")
     incidence = (
-        rows.groupBy("doc_id", "component_id")
-        .agg(F.bool_or("is_stray").alias("is_stray"))
-        .join(texts, "doc_id")
-        .mapInArrow(add_columns, "doc_id bigint, component_id bigint, is_stray boolean, columns array<bigint>")
+        spark.read.schema(schema)
+        .parquet(f"{folder}/columns")
         .withColumn("size", F.size("columns").cast("bigint"))
-        .select("doc_id", "component_id", "is_stray", "size", F.explode("columns").alias("column"))
+        .select("doc_id", "component_id", "is_main", "size", F.explode("columns").alias("column"))
     )
-    shared_columns = (
-        incidence.groupBy("column")
-        .agg((F.min("component_id") != F.max("component_id")).alias("is_shared"))
-        .where(F.col("is_shared"))
+    size, shared = F.col("size"), F.col("shared")
+    held = with_group_figures(
+        incidence,
+        "column",
+        ["doc_id"],
+        F.count("*").alias("holders"),
+        F.min(size).alias("smallest"),
+        F.coalesce(F.min(F.when(F.col("is_main"), F.col("component_id"))), F.min("component_id")).alias("main"),
+        (F.min("component_id") != F.max("component_id")).alias("is_shared"),
+        having=F.col("is_shared"),
     )
-    overlap, size = F.col("overlap"), F.col("size")
+
+    entry = F.struct("holders", "column", "smallest", "main")
+    prefix_length = F.size(shared) - F.ceil(size * part / whole) + 1
     return (
-        incidence.where(F.col("is_stray"))
-        .join(shared_columns.hint("rebalance"), "column", "left_semi")
-        .groupBy("doc_id")
-        .agg(F.count("*").alias("overlap"), F.min(size).alias("size"))
-        .where(overlap * whole >= size * part)
-        .select("doc_id", (F.floor(overlap * (whole + part) / part) - size).alias("largest_partner"))
+        held.groupBy("doc_id", "component_id", size)
+        .agg(F.sort_array(F.collect_list(entry)).alias("shared"))
+        .where(prefix_length > 0)
+        .withColumn("n_shared", F.size(shared).cast("bigint"))
+        .select("doc_id", "component_id", size, "n_shared", F.posexplode(F.slice(shared, 1, prefix_length.cast("int"))))
+        .withColumn("largest_partner", F.floor((F.col("n_shared") - F.col("pos")) * (whole + part) / part) - size)
+        .where(F.col("largest_partner") >= F.col("col.smallest"))
+        .withColumn("is_stray", F.col("component_id") != F.col("col.main"))
+        .select("col.column", "doc_id", size, "largest_partner", "is_stray")
+        .checkpoint()
     )
 
 
-def _open_candidates(rows: DataFrame, largest_partners: DataFrame) -> DataFrame:
-    """Step 4: those of ``rows`` that could be in a link between two components of their block.
+def _open_candidates(prefixes: DataFrame) -> DataFrame:
+    """Step 4: new blocks from ``_rarest_columns``, with the rows that could be in a link between two components.
 
     Such a link has a stray that still ``seeks`` a partner, and a row that is so small that it ``is_sought``.
+    Columns with the same first and last stray mostly have the same rows, and make one block together.
     """
-    size, largest_partner = F.col("size"), F.col("largest_partner")
-    hopeful = (
-        rows.join(largest_partners, "doc_id", "left")
-        .withColumn("largest_partner", F.when(F.col("is_stray"), largest_partner))
-        .where(~F.col("is_stray") | largest_partner.isNotNull())
-        .checkpoint()
+    size, largest_partner, is_stray = F.col("size"), F.col("largest_partner"), F.col("is_stray")
+    stray_id = F.when(is_stray, F.col("doc_id"))
+    limited = with_group_figures(
+        prefixes,
+        "column",
+        ["doc_id"],
+        F.count("*").alias("rows"),
+        F.min(size).alias("smallest"),
+        F.max(F.when(is_stray, largest_partner)).alias("largest"),
+        F.xxhash64(F.min(stray_id), F.max(stray_id)).alias("block"),
+        having=(F.col("rows") > 1) & F.col("largest").isNotNull(),
     )
-    limits = hopeful.groupBy("block").agg(F.min(size).alias("smallest"), F.max(largest_partner).alias("largest"))
-    seeks = F.coalesce(largest_partner >= F.col("smallest"), F.lit(False))
-    is_sought = F.coalesce(size <= F.col("largest"), F.lit(False)) & (seeks | ~F.col("is_stray"))
-
-    # The checkpoint ends the stage with this join, which leaves adaptive execution free to split a hot block.
+    seeks = is_stray & (largest_partner >= F.col("smallest"))
+    is_sought = (size <= F.col("largest")) & (seeks | ~is_stray)
     return (
-        hopeful.join(limits.hint("rebalance"), "block")
-        .where(seeks | is_sought)
-        .select("block", "doc_id", "entries", seeks.alias("seeks"), is_sought.alias("is_sought"))
+        limited.where(seeks | is_sought)
+        .groupBy("block", "doc_id")
+        .agg(
+            (F.max(size) + ROW_ENTRIES).alias("entries"),
+            F.bool_or(seeks).alias("seeks"),
+            F.bool_or(is_sought).alias("is_sought"),
+        )
         .checkpoint()
     )
 
@@ -348,27 +376,28 @@ def _open_candidates(rows: DataFrame, largest_partners: DataFrame) -> DataFrame:
 def _tile_candidates(candidates: DataFrame, tile_entries: int) -> DataFrame:
     """Tiles for ``_multiply_tiles`` in which every row that ``seeks`` meets every row that ``is_sought``.
 
-    The lighter of the two kinds leads, so the work is at most twice the one times the other.
+    The lighter of the two kinds leads, and meets all tiles. So the work is at most twice the one times the other.
+    A block that fits into one tile is left whole.
     """
     seeks, is_sought, entries = F.col("seeks"), F.col("is_sought"), F.col("entries")
     seeking, sought = (F.sum(F.when(kind, entries).otherwise(0)) for kind in (seeks, is_sought))
-    leading, trailing = F.col("leading"), F.col("trailing")
-    blocks = (
-        candidates.groupBy("block")
-        .agg(
-            (seeking <= sought).alias("seekers_lead"),
-            F.ceil(F.least(seeking, sought) / tile_entries).alias("leading"),
-            F.ceil((F.sum(entries) - F.least(seeking, sought)) / tile_entries).alias("trailing"),
-        )
-        .where(leading > 0)
+    leading, trailing, total = F.col("leading"), F.col("trailing"), F.sum(entries)
+    rest = F.when(total > tile_entries, total - F.least(seeking, sought)).otherwise(0)
+    sized = with_group_figures(
+        candidates,
+        "block",
+        ["doc_id"],
+        (seeking <= sought).alias("seekers_lead"),
+        F.ceil(F.least(seeking, sought) / tile_entries).alias("leading"),
+        F.ceil(rest / tile_entries).alias("trailing"),
+        having=leading > 0,
     )
-    leads = F.when(F.col("seekers_lead"), seeks).otherwise(is_sought)
-    return candidates.join(blocks.hint("rebalance"), "block").select(
+    leads = (trailing == 0) | F.when(F.col("seekers_lead"), seeks).otherwise(is_sought)
+    return sized.select(
         "block",
         "doc_id",
         F.when(leads, _random_tile(leading)).otherwise(leading + _random_tile(trailing)).alias("tile"),
-        "leading",
-        (leading + trailing).alias("tiles"),
+        F.sequence(F.lit(0), F.when(leads, leading + trailing).otherwise(leading) - 1).alias("partners"),
     )
 
 
@@ -385,7 +414,7 @@ def jaccard_links(
     exact_threshold = Fraction(threshold).limit_denominator(10_000)
     with working_folder(docs.sparkSession, "jaccard") as folder:
         _, copies, members, texts = _find_blocks(docs, folder, shingle_words, exact_threshold)
-        tiled = _cut_into_tiles(members, tile_entries).withColumn("leading", F.col("tiles"))
+        tiled = _cut_into_tiles(members, tile_entries).withColumn("partners", F.sequence(F.lit(0), F.col("tiles") - 1))
         links = _multiply_tiles(tiled, texts, shingle_words, exact_threshold, spanning=False)
         both = links.withColumn("same_set", F.lit(False)).unionByName(copies.withColumn("same_set", F.lit(True)))
         return both.distinct().checkpoint()
@@ -406,34 +435,35 @@ def jaccard_components(
     with working_folder(docs.sparkSession, "jaccard") as folder:
         sizes, copies, members, texts = _find_blocks(docs, folder, shingle_words, exact_threshold)
 
-        # First, one tile of each block against all of its tiles. That is the whole product of a small
-        # block, and linear work that connects nearly all of a large family of near copies.
-        tiled = _cut_into_tiles(members, tile_entries).withColumn("leading", F.lit(1)).checkpoint()
-        links = _multiply_tiles(tiled, texts, shingle_words, exact_threshold, spanning=True)
+        # First, the tiles of each block meet along a tree. That is the whole product of a small block, and
+        # linear work that connects nearly all of a large family of near copies.
+        tiled = _cut_into_tiles(members, tile_entries).checkpoint()
+        in_tree = tiled.withColumn("partners", _neighbours_in_tree(F.col("tile"), F.col("tiles")))
+        links = _multiply_tiles(in_tree, texts, shingle_words, exact_threshold, spanning=True)
         components = connected_components(links.unionByName(copies)).toDF("doc_id", "component_id")
 
-        # Two rows that are connected by now need no comparing. Every pair that is left of a block's product
-        # has a stray in it: a row outside the block's main component.
+        # Two rows that are connected by now need no comparing, so only blocks of several components are unfinished.
         in_large_blocks = (
             tiled.where(F.col("tiles") > 1)
             .join(components, "doc_id", "left")
-            .select("block", "doc_id", "size", "entries", F.coalesce("component_id", "doc_id").alias("component_id"))
+            .select("block", "doc_id", F.coalesce("component_id", "doc_id").alias("component_id"))
         )
         divided_blocks = (
             in_large_blocks.groupBy("block", "component_id")
-            .agg(F.sum("entries").alias("entries"))
+            .count()
             .groupBy("block")
-            .agg(F.max(F.struct("entries", "component_id")).alias("main"), F.count("*").alias("components"))
+            .agg(F.max(F.struct("count", "component_id")).alias("main"), F.count("*").alias("components"))
             .where(F.col("components") > 1)
         )
         unfinished = (
-            in_large_blocks.join(divided_blocks.hint("rebalance"), "block")
-            .select(*in_large_blocks.columns, (F.col("component_id") != F.col("main.component_id")).alias("is_stray"))
+            salted_lookup(in_large_blocks, divided_blocks, ["block"], ["doc_id"], "inner")
+            .groupBy("doc_id", "component_id")
+            .agg(F.bool_or(F.col("component_id") == F.col("main.component_id")).alias("is_main"))
             .checkpoint()
         )
         if unfinished.count():
-            largest_partners = _largest_partners(unfinished, texts, shingle_words, exact_threshold)
-            candidates = _open_candidates(unfinished, largest_partners)
+            prefixes = _rarest_columns(unfinished.join(texts, "doc_id"), folder, shingle_words, exact_threshold)
+            candidates = _open_candidates(prefixes)
             if candidates.count():
                 retiled = _tile_candidates(candidates, tile_entries)
                 links = _multiply_tiles(retiled, texts, shingle_words, exact_threshold, spanning=True)
@@ -449,11 +479,12 @@ def jaccard_components(
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
     """Of each group of ``jaccard_components``, the row with the smallest id, with all its columns unchanged.
 
-    If that row is repeated, a single copy of it stays. Rows with a null id are in no group and all stay.
+    If that id is repeated, one row stays for each of its different texts. Rows with a null id are in no group and
+    all stay.
     """
     components = jaccard_components(docs, shingle_words, threshold)
     firsts = components.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    kept = docs.join(firsts, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    kept = docs.join(firsts, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
     return docs.where(F.col("doc_id").isNull()).unionByName(kept)
 
 

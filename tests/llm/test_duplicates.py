@@ -54,6 +54,17 @@ def test_longest_then_smallest_id_stays_whatever_the_digest(spark, digest):
     ]
 
 
+def test_random_copies_equal_comparing_every_pair(spark):
+    rng = random.Random(1)
+    texts = ["".join(rng.choices(["a", "b", " ", "\n", "\u00a0", "😀"], k=rng.randrange(5))) for _ in range(300)]
+    expected, contents = [], [b"".join(text.encode().split()) for text in texts]
+    for doc_id, content in enumerate(contents):
+        equal = [at for at, other in enumerate(contents) if other == content]
+        keep_id = max(equal, key=lambda at: len(texts[at]))
+        expected.append((doc_id, keep_id, len(equal), doc_id == keep_id))
+    assert ordered(find_exact_duplicates(corpus(spark, texts), salts=3).drop("digest")) == expected
+
+
 def test_dropping_copies_keeps_one_whole_row_of_each_text(spark):
     docs = corpus(spark, COPIES)
     kept = drop_exact_duplicates(docs)
@@ -158,6 +169,38 @@ def test_near_misses_are_not_multiplied_with_their_whole_family(spark, monkeypat
     assert multiplied == [600]
 
 
+def templated_pages(count, values):
+    """Pages of one 200-word template whose ten slots each take one of so many values."""
+    rng, template = random.Random(count), prose("template", 200).split()
+    return [
+        " ".join(f"{word}{rng.randrange(values)}" if at % 20 == 10 else word for at, word in enumerate(template))
+        for _ in range(count)
+    ]
+
+
+@pytest.mark.parametrize("width, threshold, values", [(3, 0.9, 5), (5, 0.8, 7)])
+def test_templated_pages_lose_no_link(spark, monkeypatch, width, threshold, values):
+    monkeypatch.setattr(jaccard, "FAN_OUT", 3)
+    pages = templated_pages(400, values)
+    links, component = compare_all_pairs([set(map(hash, shingles_of(page, width))) for page in pages], threshold)
+    assert 30 < len(links) < 300
+    found = jaccard.jaccard_components(corpus(spark, pages), width, threshold, tile_entries=30_000)
+    assert ordered(found, "doc_id", "component_id") == list(enumerate(component))
+
+
+def test_a_shared_template_alone_makes_no_block(spark, monkeypatch):
+    multiply_tiles, dealt = jaccard._multiply_tiles, []
+
+    def count_texts(tiled, *arguments, **options):
+        dealt.append(tiled.agg(F.sum(F.size("partners"))).first()[0])
+        return multiply_tiles(tiled, *arguments, **options)
+
+    monkeypatch.setattr(jaccard, "_multiply_tiles", count_texts)
+    jaccard.jaccard_components(corpus(spark, templated_pages(4000, 30)), 3, 0.9)
+    # A page's 20 rarest shingles come from seven of its slots.
+    assert dealt[1] <= 7 * 4000
+
+
 @hypothesis_settings(max_examples=400, deadline=None, database=None, derandomize=True)
 @given(union=st.integers(1, 600), percent=st.integers(10, 100), lopsided=st.floats(0, 1), spread=st.booleans())
 def test_sets_right_at_the_threshold_share_enough_band_keys(union, percent, lopsided, spread):
@@ -187,8 +230,8 @@ def test_odd_rows_and_the_exact_threshold(spark):
 
 def test_dropping_near_copies_keeps_one_whole_row_of_each_family(spark):
     text = prose(1, 100)
-    docs = corpus(spark, [(1, text), (1, text), (2, f"{text} more"), (3, None), (4, None), (None, text)])
+    docs = corpus(spark, [(1, text), (1, text), (2, f"{text} more"), (3, None), (4, None), (4, "other"), (None, text)])
     kept = jaccard.drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes
-    assert ordered(kept, "doc_id", "component_id") == [(doc_id, "extra") for doc_id in (None, 1, 3, 4)]
+    assert ordered(kept, "doc_id", "component_id") == [(doc_id, "extra") for doc_id in (None, 1, 3, 4, 4)]
     assert jaccard.drop_near_duplicates(corpus(spark, [])).collect() == []
