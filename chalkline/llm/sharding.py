@@ -34,7 +34,8 @@ def assign_shards(
     ``size`` is the text's UTF-8 bytes plus 8; a null text counts as empty. Slots run from 0 without gaps
     in each shard, in a shuffled but repeatable order. Repeated rows and rows with a null id each get a
     slot. A shard is empty only if there are fewer distinct texts than shards, and an empty table gives no
-    rows. Columns other than ``doc_id`` and ``text`` are read only by ``carry``.
+    rows. Columns other than ``doc_id`` and ``text`` are read only by ``carry``. A carried column that has the
+    name of one of the four, in any case, comes back as ``carried_<name>``.
 
     The largest shard exceeds the best possible by at most ``tolerance_bytes``. With many thousands of
     shards, a tolerance of a few documents saves passes. ``summary_rows`` sets how finely the work is
@@ -47,8 +48,12 @@ def assign_shards(
 
     # Texts that merely share a hash are kept together too, which does no harm.
     text = F.coalesce("text", F.lit(""))
+    carried = [
+        column.alias(f"carried_{name}" if name.lower() in ("doc_id", "size", "shard", "slot") else name)
+        for column, name in zip(carry, docs.select(*carry).columns, strict=True)
+    ]
     rows = docs.select(
-        F.struct("doc_id", *carry).alias("kept"),
+        F.struct("doc_id", *carried).alias("kept"),
         (F.octet_length(text).cast("bigint") + RECORD_OVERHEAD_BYTES).alias("size"),
         F.shiftrightunsigned(F.xxhash64(text), 2).alias("group"),
     ).checkpoint()

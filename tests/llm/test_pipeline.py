@@ -4,8 +4,16 @@ import numpy as np
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from tests.llm.corpus import BYTE_TOKENIZER, prose
-from tests.tables import write_tables
+from tests.llm.corpus import BYTE_TOKENIZER, corpus, prose
+from tests.tables import ordered, write_tables
+
+
+def unpacked(pieces):
+    """Each document's text, decoded from all its pieces, so that a doubled piece shows."""
+    tokenizer, ids = Tokenizer.from_file(BYTE_TOKENIZER), {}
+    for doc_id, _, piece in ordered(pieces, "doc_id", "start", "ids"):
+        ids.setdefault(doc_id, []).extend(np.frombuffer(piece, "<u4").tolist())
+    return {doc_id: tokenizer.decode(own[:-1]) for doc_id, own in ids.items()}
 
 
 def test_every_stage_takes_effect_and_clean_documents_come_through_whole(spark, tmp_path):
@@ -24,12 +32,28 @@ def test_every_stage_takes_effect_and_clean_documents_come_through_whole(spark,
     marks = [(doc_id, int(doc_id in toxic)) for doc_id in clean | toxic]
     spark.createDataFrame(marks, "doc_id bigint, toxic int").write.parquet(f"{tables}/labels.parquet")
 
-    tokenizer = Tokenizer.from_file(BYTE_TOKENIZER)
-    packed = {
-        piece.doc_id: tokenizer.decode(np.frombuffer(piece.ids, "<u4")[:-1].tolist())
-        for piece in corpus_pipeline.run(spark, tables).collect()
+    assert unpacked(corpus_pipeline.run(spark, tables)) == clean | {203: "Write to <EMAIL> today", 204: ""}
+
+
+def test_each_stage_takes_repeated_rows_a_very_long_text_and_clashing_columns(spark, tmp_path):
+    labelled = [{"doc_id": at, "text": prose(at, 40) + ". You zonker." * (at < 30)} for at in range(100)]
+    tables = write_tables(tmp_path, documents=labelled)
+    spark.range(100).selectExpr("id AS doc_id", "int(id < 30) AS toxic").write.parquet(f"{tables}/labels.parquet")
+    long = prose(1000, 60_000)
+    rows = [(None, None), (1, "twice"), (1, "twice"), (2, f"{long} j@example.org"), (3, f"{long}. Zonker!")]
+    docs = corpus(spark, rows)
+
+    expected = {
+        "toxicity": rows[:4],
+        "exact_dedup": [rows[0], *rows[2:]],
+        "near_dedup": [rows[0], *rows[2:4]],
+        "pii": [*rows[:3], (2, f"{long} <EMAIL>"), rows[4]],
     }
-    assert packed == clean | {203: "Write to <EMAIL> today", 204: ""}
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        result = stage(spark, docs, tables)
+        assert result.dtypes == docs.dtypes and ordered(result, "doc_id", "text") == expected[name]
+    pieces = corpus_pipeline.pack(spark, docs, tables)
+    assert pieces.where("doc_id = 1").count() == 2 and unpacked(pieces.where("doc_id > 1")) == dict(rows[3:])
 
 
 def test_an_empty_corpus_keeps_its_columns_through_the_stages(spark, tmp_path):

@@ -81,3 +81,9 @@ def test_each_shard_is_written_as_one_file_in_slot_order(spark, tmp_path, monkey
     assert len(files) == 4 and all(file["slot"] == list(range(len(file["slot"]))) for file in files)
     written = {doc_id: text for file in files for doc_id, text in zip(file["doc_id"], file["text"], strict=True)}
     assert written == sample_texts(SMALL_SAMPLE)
+
+
+def test_carried_columns_make_way_for_those_of_the_result(spark):
+    placed = assign_shards(corpus(spark, ["abc"]), 1, carry=[F.col(name) for name in ("size", "SLOT", "lane")])
+    assert placed.columns == ["doc_id", "carried_size", "carried_SLOT", "lane", "size", "shard", "slot"]
+    assert ordered(placed, "carried_size", "size") == [("extra", 11)]
