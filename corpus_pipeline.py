@@ -5,6 +5,9 @@
 ``data_dir`` holds ``documents.parquet`` and ``labels.parquet``; the environment variable ``TOKENIZER_DIR``
 names the folder with ``byte_bpe_50k.json``. Each stage takes all that the stage before it kept, and all
 but the last return the columns that they were given. A table without rows passes through every stage.
+
+Every stage reads each text whole, however long it is, and no name of a further column gets in its way. Repeated
+rows are treated one by one, except that the two stages for copies keep one of them.
 """
 
 import os
