@@ -109,7 +109,7 @@ def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_
                 print(name)
                 rows.show(50, truncate=60)
     elif result is not None:
-        print(json.dumps(result))
+        print(json.dumps(result, default=str))
         # Jobs that run several loads report their outcomes instead of raising; a scheduler must still notice.
         if isinstance(result, dict) and "fail" in result.values():
             raise SystemExit(1)

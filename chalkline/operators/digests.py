@@ -10,11 +10,13 @@ it. A season without valid digests is compared by its content, once.
 """
 
 from collections.abc import Collection, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import reduce
 from uuid import uuid4
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -217,7 +219,11 @@ def count_reload_changes(*reloads: Reload) -> None:
 
     Where a delivered key repeats, which no load accepts, one of its rows stands for all in ``updated``.
     """
-    per_key = [reload.changes_by_key().withColumn("reload", F.lit(number)) for number, reload in enumerate(reloads)]
+    # The digests of the tables are written side by side. Each thread needs its own copy of the caller's job group.
+    spark = reloads[0].rows.sparkSession
+    with ThreadPoolExecutor() as pool:
+        compared = [pool.submit(inheritable_thread_target(spark)(reload.changes_by_key)) for reload in reloads]
+    per_key = [changes.result().withColumn("reload", F.lit(number)) for number, changes in enumerate(compared)]
     stacked = reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), per_key)
     totals = [F.sum(name).alias(name) for name in CHANGE_COUNTS if name in stacked.columns]
     for reload in reloads:

@@ -50,7 +50,8 @@ class Layout:
         partitioning = ["season"] if by_season else []
         order = [*partitioning, *(name for name in self.sort_by if name in rows.columns)]
         if self.spread == "range":
-            rows = rows.repartitionByRange(*order)
+            # Rows that tie in the sort order are divided by the task that read them, so no key makes a hot range.
+            rows = rows.withColumn("_task", F.spark_partition_id()).repartitionByRange(*order, "_task").drop("_task")
         elif self.spread == "rebalance":
             rows = rows.hint("rebalance", *partitioning)
         observed = Observation()
@@ -156,18 +157,15 @@ def replace_table(rows: DataFrame, table: str, by_season: bool = False, layout:
             # Without a file, a table that is empty could not be told from one that was never loaded.
             rows.drop("season").limit(0).write.parquet(f"{incoming}/season=0")
 
-        if store.latest_note(f"{table}/_digests")[1] != summary | {"files": _file_names(store, table, by_season)}:
+        below = "/season=*" if by_season else ""
+        if store.latest_note(f"{table}/_digests")[1] != summary | {"files": store.fingerprint(table + below)}:
             store_schema(spark, incoming, schema)
-            store.add_note(f"{incoming}/_digests", 1, summary | {"files": _file_names(store, incoming, by_season)})
+            store.add_note(f"{incoming}/_digests", 1, summary | {"files": store.fingerprint(incoming + below)})
             swap_in(spark, table, {"": incoming})
             renew_entry(spark, table)
     return summary["rows"]
 
 
-def _file_names(store: Store, table: str, by_season: bool) -> str:
-    return store.fingerprint(f"{table}/season=*" if by_season else table)
-
-
 # Parts of tables
 
 

@@ -64,8 +64,8 @@ def backfill_plays(
         parts = {row.season: "" for row in lenient.select(F.col("season").cast("int")).dropna().distinct().collect()}
 
     loaded = (
-        _successful_loads(spark, warehouse)
-        .where((F.col("component") == "backfill_plays") & (F.col("delivery") == delivery))
+        _play_loads(spark, warehouse)
+        .where((F.col("component") == "backfill_plays") & (F.col("delivery") == delivery) & (F.col("outcome") == "ok"))
         .select("season")
     )
     receipts = {}
@@ -149,11 +149,10 @@ def _stack(deliveries: list[DataFrame]) -> DataFrame:
     return reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), deliveries)
 
 
-def _successful_loads(spark: SparkSession, warehouse: str) -> DataFrame:
-    """The runs that published a season of plays, with their ``delivery`` and ``season``."""
-    runs = current_runs(spark, warehouse).where(F.col("component").isin(*PLAY_LOADS) & (F.col("outcome") == "ok"))
-    params = F.from_json("params_json", "delivery string, season int")
-    return runs.withColumn("params", params).select("run_id", "component", "ended_at", "params.*")
+def _play_loads(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The runs that tried to load a season of plays, with their ``delivery`` and ``season``."""
+    runs = current_runs(spark, warehouse).where(F.col("component").isin(*PLAY_LOADS))
+    return runs.withColumn("params", F.from_json("params_json", "delivery string, season int")).select("*", "params.*")
 
 
 def _season_entries(spark: SparkSession, folder: str) -> dict[int, str]:
@@ -173,9 +172,13 @@ def _season_entries(spark: SparkSession, folder: str) -> dict[int, str]:
 
 
 def _unchanged_seasons(spark: SparkSession, warehouse: str, folder: str, parts: Mapping[int, str]) -> set[int]:
-    """The seasons whose files have just the checksums, each as often, that their last successful load logged."""
-    latest = _successful_loads(spark, warehouse).groupBy("season").agg(F.max_by("run_id", "ended_at")).collect()
-    run_ids = {season: run_id for season, run_id in latest if season in parts}
+    """The seasons whose files have just the checksums, each as often, that their last successful load logged.
+
+    A later load that was stopped or broke, rather than being rejected, may have written. Its season is tried again.
+    """
+    may_have_written = _play_loads(spark, warehouse).where(~F.col("error_class").eqNullSafe(LoadRejected.__name__))
+    latest = may_have_written.groupBy("season").agg(F.max_by(F.struct("run_id", "outcome"), "started_at")).collect()
+    run_ids = {season: run.run_id for season, run in latest if season in parts and run.outcome == "ok"}
     if not run_ids:
         return set()
 
@@ -221,6 +224,10 @@ def _load_in_batches(
             for run, raw in zip(runs.values(), logged, strict=True):
                 run.counts |= {f"raw_{name}": value for name, value in raw.items()}
             _try_together_then_alone(runs, load)
+        except Exception as error:
+            for run in runs.values():
+                run.error = error
+            raise
         finally:
             log_finish(spark, warehouse, *runs.values())
     return {season: receipt.run.outcome for season, receipt in receipts.items()}
@@ -230,7 +237,7 @@ def _try_together_then_alone(runs: Mapping[int, Run], load: Callable[[Mapping[in
     try:
         load(runs)
     except Exception as error:
-        logger.warning("The load of the seasons %s failed: %s", list(runs), str(error).splitlines()[0])
+        logger.warning("The load of the seasons %s failed: %s", list(runs), str(error).partition("\n")[0])
         for season, run in runs.items():
             if len(runs) == 1:
                 run.error = error

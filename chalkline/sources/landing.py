@@ -7,12 +7,10 @@ tasks and stream the bytes.
 """
 
 import hashlib
-import os
 import posixpath
 import re
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import ExitStack
-from itertools import islice
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -25,7 +23,7 @@ from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 from chalkline.operators.logs import append_to_log
 from chalkline.operators.publishing import overwrite_table
 from chalkline.scratch import ensure_checkpoint_dir
-from chalkline.sources import records
+from chalkline.sources import listing, records
 
 # What the content index leaves out: tool and build folders, and files that are code, archives, media or
 # tables. A folder with a slash matches paths that have all of its parts.
@@ -111,48 +109,49 @@ def list_files(spark: SparkSession, root: str, recursive: bool = True, missing_o
     """Every file below ``root``: ``local_path, size_bytes, modified_at``. If ``root`` is a file, its path is empty.
 
     The tree is walked one level at a time with the folders of a level spread over the cluster. A folder's
-    entries are passed on in bounded batches. A POSIX folder is also read that way, whereas Arrow can only
-    fetch an object store's folder as a whole.
+    entries are passed on in bounded batches. In a store that can resume a listing, what one task leaves of a large
+    folder is shared out along with the next level; see ``chalkline.sources.listing``.
     """
     file_system, base, _ = arrow_location(root, spark)
     root_type = file_system.get_file_info(base).type.name
     if root_type == "NotFound" and not missing_ok:
         raise FileNotFoundError(root)
+    lister, pages_per_task = listing.page_lister(file_system), listing.PAGES_PER_TASK
+    columns = {"local_path": pa.string(), "kind": pa.string(), "size_bytes": pa.int64()}
+    columns |= {"modified_at": pa.timestamp("us"), "after": pa.string(), "until": pa.string()}
 
-    def pages(folder: str) -> Iterator[list[fs.FileInfo]]:
-        if root_type != "Directory":
-            yield file_system.get_file_info([base])
-        elif isinstance(file_system, fs.LocalFileSystem):
-            with os.scandir(folder) as entries:
-                while page := [entry.path for entry in islice(entries, BATCH_ROWS)]:
-                    yield file_system.get_file_info(page)
-        else:
-            entries = iter(file_system.get_file_info(fs.FileSelector(folder)))
-            while page := list(islice(entries, BATCH_ROWS)):
-                yield page
+    def describe(found: fs.FileInfo | listing.NameRange, folder: str) -> dict:
+        if not isinstance(found, fs.FileInfo):
+            return {"local_path": folder, "kind": "Rest", **found._asdict()}
+        local_path = found.path[len(base) :].lstrip("/")
+        return {"local_path": local_path, "kind": found.type.name, "size_bytes": found.size, "modified_at": found.mtime}
 
     def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for folder in batch["local_path"].to_pylist():
-                for page in pages(posixpath.join(base, folder)):
-                    columns = [
-                        pa.array([entry.path[len(base) :].lstrip("/") for entry in page], pa.string()),
-                        pa.array([entry.size for entry in page], pa.int64()),
-                        pa.array([entry.mtime for entry in page], pa.timestamp("us")),
-                        pa.array([entry.type.name for entry in page], pa.string()),
-                    ]
-                    yield pa.record_batch(columns, ["local_path", "size_bytes", "modified_at", "kind"])
-
-    schema = "local_path string, size_bytes bigint, modified_at timestamp_ntz, kind string"
+        list_page = lister and lister()
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            folder = posixpath.join(base, row["local_path"])
+            if root_type != "Directory":
+                pages = [file_system.get_file_info([base])]
+            elif list_page:
+                names = listing.NameRange(row.get("after") or "", row.get("until"))
+                pages = listing.resumed_pages(list_page, folder, names, BATCH_ROWS, pages_per_task)
+            else:
+                pages = listing.streamed_pages(file_system, folder, BATCH_ROWS)
+            for page in pages:
+                described = [describe(found, row["local_path"]) for found in page]
+                yield pa.RecordBatch.from_pylist(described, pa.schema(columns))
+
+    schema = "local_path string, kind string, size_bytes bigint, modified_at timestamp_ntz, after string, until string"
     entries = spark.range(1, numPartitions=1).select(F.lit("").alias("local_path")).mapInArrow(list_folders, schema)
-    if recursive and root_type == "Directory":
+    if root_type == "Directory" and (recursive or lister):
         ensure_checkpoint_dir(spark)
+        is_pending = F.col("kind").isin(["Rest", "Directory"] if recursive else ["Rest"])
         level = entries = entries.checkpoint()
-        while folder_count := (folders := level.where(F.col("kind") == "Directory")).count():
+        while folder_count := (folders := level.where(is_pending)).count():
             tasks = min(folder_count, spark.sparkContext.defaultParallelism)
-            level = folders.repartition(tasks, "local_path").mapInArrow(list_folders, schema).checkpoint()
+            level = folders.repartition(tasks, "local_path", "after").mapInArrow(list_folders, schema).checkpoint()
             entries = entries.unionByName(level)
-    return entries.where(F.col("kind") == "File").drop("kind")
+    return entries.where(F.col("kind") == "File").select("local_path", "size_bytes", "modified_at")
 
 
 class _TextFiles(NamedTuple):
@@ -166,13 +165,13 @@ class _TextFiles(NamedTuple):
 
 def _find_text_files(spark: SparkSession, folder: str, suffix: str, recursive: bool = False) -> _TextFiles:
     file_system, base, _ = arrow_location(folder, spark)
-    listing = list_files(spark, folder, recursive, missing_ok=True).where(F.col("local_path").endswith(suffix))
-    total_bytes, largest = listing.agg(F.sum("size_bytes"), F.max(F.struct("size_bytes", "local_path"))).first()
+    found = list_files(spark, folder, recursive, missing_ok=True).where(F.col("local_path").endswith(suffix))
+    total_bytes, largest = found.agg(F.sum("size_bytes"), F.max(F.struct("size_bytes", "local_path"))).first()
 
     def open_file(local_path: str) -> pa.NativeFile:
         return file_system.open_input_file(posixpath.join(base, local_path))
 
-    return _TextFiles(listing, total_bytes or 0, largest, open_file)
+    return _TextFiles(found, total_bytes or 0, largest, open_file)
 
 
 def _record_text(record: Column) -> Column:
@@ -201,15 +200,15 @@ def read_documents(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
     return records.contents_of(files.listing, files.total_bytes, files.open).select("local_path", text.alias("text"))
 
 
-def hash_files(listing: DataFrame, root: str, keep_bytes: int = 0, copy_to: str | None = None) -> DataFrame:
+def hash_files(listed: DataFrame, root: str, keep_bytes: int = 0, copy_to: str | None = None) -> DataFrame:
     """Add the ``sha256`` of each ``local_path`` below ``root``, and its first bytes as ``content``.
 
-    Files are read in blocks, so their size does not matter. They are read by the tasks of ``listing``. With
+    Files are read in blocks, so their size does not matter. They are read by the tasks of ``listed``. With
     ``copy_to``, the very bytes that are hashed are also written to the same path below that root. A copy appears
     only when it is whole, so a task can be run again, or twice at once.
     """
-    file_system, base, _ = arrow_location(root, listing.sparkSession)
-    copy_system, copy_base, _ = arrow_location(copy_to or root, listing.sparkSession)
+    file_system, base, _ = arrow_location(root, listed.sparkSession)
+    copy_system, copy_base, _ = arrow_location(copy_to or root, listed.sparkSession)
     files_per_batch = max(1, (32 << 20) // max(1, keep_bytes))
 
     def read_file(local_path: str) -> tuple[str, bytes]:
@@ -239,7 +238,7 @@ def hash_files(listing: DataFrame, root: str, keep_bytes: int = 0, copy_to: str
                 yield files.append_column("content", pa.array(heads, pa.binary()))
 
     added = [StructField("sha256", StringType()), StructField("content", BinaryType())]
-    return listing.mapInArrow(read_files, StructType([*listing.schema, *added]))
+    return listed.mapInArrow(read_files, StructType([*listed.schema, *added]))
 
 
 def file_manifest(spark: SparkSession, landing_dir: str) -> DataFrame:

@@ -33,6 +33,9 @@ class Store:
     def exists(self, path: str) -> bool:
         return self._files.exists(self._path(path))
 
+    def is_folder(self, path: str) -> bool:
+        return self._files.isDirectory(self._path(path))
+
     def size(self, path: str) -> int:
         return self._files.getFileStatus(self._path(path)).getLen()
 

@@ -76,7 +76,7 @@ class Table:
 
 def describe_table(spark: SparkSession, table: str) -> Table:
     store = Store(spark, table)
-    _, note = store.latest_note(f"{table}/_schema")
+    note = store.latest_note(f"{table}/_schema")[1] if store.is_folder(table) else {}
     paths = [table]
     if note.get("is_log"):
         state = log_state(store, table)

@@ -74,6 +74,16 @@ def test_an_unreadable_season_file_is_logged_and_fails_alone(spark, tmp_path, wa
     assert ordered(source_files(spark, warehouse), "dataset") == [("pbp_2011",), ("pbp_2012",)]
 
 
+def test_a_sync_repairs_a_season_that_a_stopped_load_left_half_written(spark, tmp_path, warehouse):
+    write_table(tmp_path / "seasons/2024.parquet", "pbp", [play(1)])
+    sync_plays(spark, warehouse, f"{tmp_path}/seasons", min_rows=1)
+    other = write_table(tmp_path / "other.parquet", "pbp", [play(2)])
+    with pytest.raises(ZeroDivisionError):
+        ingest.ingest_plays(spark, warehouse, other, 2024, min_rows=1, on_published=lambda table: 1 / 0)
+    assert sync_plays(spark, warehouse, f"{tmp_path}/seasons", min_rows=1) == {2024: "ok"}
+    assert listed(read_table(spark, f"{warehouse}/core/pbp"), "play_id") == [(1,)]
+
+
 def test_backfilled_seasons_have_provenance_a_size_gate_and_change_counts(spark, tmp_path, warehouse):
     delivery = write_table(tmp_path / "all.parquet", "pbp", [play(1, 2011), play(2, 2011), play(1, 2012)])
     outcomes = backfill_plays(spark, warehouse, delivery, origin_url="https://feeds.example/all", min_rows=2)
