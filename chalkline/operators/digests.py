@@ -36,6 +36,7 @@ from chalkline.operators.publishing import (
 )
 from chalkline.scratch import working_folder
 from chalkline.sources.store import Store
+from chalkline.sources.tables import one_location
 
 # The number of buckets is the power of two that gives each at most so many keys.
 KEYS_PER_BUCKET = 4_000_000
@@ -53,10 +54,10 @@ def _borrowed_name(spark: SparkSession) -> Iterator[str]:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
-def _read_buckets(spark: SparkSession, pattern: str, schema: StructType, buckets: int) -> DataFrame:
+def _read_buckets(spark: SparkSession, location: str, schema: StructType, buckets: int) -> DataFrame:
     with _borrowed_name(spark) as name:
         layout = f"CLUSTERED BY (key) SORTED BY (key) INTO {buckets:d} BUCKETS"
-        spark.sql(f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet {layout} LOCATION :path", {"path": pattern})
+        spark.sql(f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet {layout} LOCATION :path", {"path": location})
         return spark.table(name)
 
 
@@ -82,7 +83,7 @@ def _publish(
 ) -> list[Season]:
     """Write the seasons whose ``summaries`` tell of other content than is stored, and return them.
 
-    Each season then gets its summary, with whatever its folder below ``digests`` holds.
+    Each season then gets its summary, and the key digests in its folder below ``digests``, if any.
     """
     spark, store = rows.sparkSession, Store(rows.sparkSession, table)
     stored = _stored_summaries(spark, table, None if is_whole else summaries)
@@ -103,8 +104,10 @@ def _publish(
     for season, summary in summaries.items():
         if summary != stored.get(season):
             name = season_folder(season)
-            store.add_note(f"{digests}/{name}", 1, summary | {"files": store.fingerprint(f"{table}/{name}")})
-            renewed[f"{name}/_digests"] = f"{digests}/{name}"
+            incoming = renewed[f"{name}/_digests"] = f"{digests}/summaries/{name}"
+            store.add_note(incoming, 1, summary | {"files": store.fingerprint(f"{table}/{name}")})
+            if store.exists(f"{digests}/{name}"):
+                store.move(f"{digests}/{name}", f"{incoming}/keys")
     swap_in(spark, table, renewed)
     return changed
 
@@ -179,11 +182,11 @@ class Reload:
             by_content = changes_by_key(self.rows, existing, self.key).select("_key.season", *CHANGE_COUNTS)
             return by_content.unionByName(new.select(season, "digest"), allowMissingColumns=True)
 
-        pattern = f"{store.full_name(self.table)}/{{{','.join(map(season_folder, filled))}}}/_digests/*.parquet"
+        location = one_location(store.full_name(self.table), [*map(season_folder, filled)]) + "/_digests/keys"
         if stored_buckets == {self._buckets}:
-            old = _read_buckets(spark, pattern, new.schema, self._buckets)
+            old = _read_buckets(spark, location, new.schema, self._buckets)
         else:
-            old = spark.read.schema(new.schema).parquet(pattern)
+            old = spark.read.schema(new.schema).parquet(location)
         is_stored = F.col("stored_digest").isNotNull()
         return new.join(old.select("key", F.col("digest").alias("stored_digest")), "key", "full").select(
             *delivered,

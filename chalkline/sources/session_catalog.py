@@ -19,7 +19,7 @@ from chalkline.scratch import scratch_folder
 from chalkline.sources.datasets import SCHEMAS, list_tables, table_path
 from chalkline.sources.run_events import runs_from_events_sql
 from chalkline.sources.store import Store
-from chalkline.sources.tables import describe_table, read_table
+from chalkline.sources.tables import describe_table, one_location, read_table
 
 logger = logging.getLogger(__name__)
 
@@ -44,11 +44,9 @@ def _register(spark: SparkSession, warehouse: str, name: str) -> None:
     table, entry = table_path(warehouse, name), STORED_RUNS if name == RUNS_VIEW else name
     described = describe_table(spark, table)
     schema = read_table(spark, table).schema if described.schema is None else described.schema
-    # An entry has a single location, but that may be a pattern.
     parts = [path.removeprefix(f"{table}/") for path in described.paths if path != table]
-    location = f"{table}/{{{','.join(parts)}}}" if parts else table
     _drop(spark, entry)
-    spark.catalog.createTable(entry, location, "parquet", schema, OWN_ENTRY)
+    spark.catalog.createTable(entry, one_location(table, parts), "parquet", schema, OWN_ENTRY)
 
     if entry in (STORED_RUNS, RUN_EVENTS):
         stored = STORED_RUNS if spark.catalog.tableExists(STORED_RUNS) else None

@@ -11,6 +11,7 @@ those files, and the segments only from the mark on.
 """
 
 import re
+from collections.abc import Sequence
 from contextlib import suppress
 from dataclasses import dataclass
 from itertools import count
@@ -85,6 +86,11 @@ def describe_table(spark: SparkSession, table: str) -> Table:
     return Table(StructType.fromJson(note["schema"]) if note else None, paths)
 
 
+def one_location(folder: str, parts: Sequence[str]) -> str:
+    """The ``parts`` of a folder as the single location that a catalog entry has; several make a pattern."""
+    return f"{folder}/{{{','.join(parts)}}}" if len(parts) > 1 else "/".join([folder, *parts])
+
+
 def survey_schema(spark: SparkSession, table: str) -> StructType:
     """The columns of all of a table's files together. This opens every footer, and fails if one is damaged."""
     return spark.read.option("mergeSchema", True).parquet(*describe_table(spark, table).paths).schema
