@@ -2,7 +2,8 @@
 
 Opening a warehouse enters its folders in Spark's session catalog as external tables, with their stored schemas.
 That needs no server, copies nothing, and can be repeated in any later session from the location alone. From then
-on, every job of this library that writes a table renews its entry.
+on, every batch job of this library that writes a table renews its entry. One that a running stream fills needs
+``REFRESH TABLE``, or another call of ``warehouse_sql``.
 
 The schema names are fixed, so an application has one warehouse open at a time. A DataFrame stays bound to the
 files that its query was resolved against.

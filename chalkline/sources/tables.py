@@ -1,6 +1,6 @@
 """Opening Parquet tables and deliveries.
 
-Every job that writes a table notes its columns in the table's hidden folder ``_schema``. Reading takes them from
+A job that publishes a table notes its columns in the table's hidden folder ``_schema``. Reading takes them from
 there and opens no file before the query's filters have chosen some, so the files of one season are neither a
 cost nor a risk to a query for another. Files are matched to the columns by name, and one that lacks a column
 reads it as null.
