@@ -19,13 +19,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from chalkline.operators import changes
-from chalkline.plans import audit, backfill, ingest, injuries, maintenance, quality, rebuild, second_sources
+from chalkline.plans import audit, backfill, ingest, injuries, integrity, maintenance, quality, rebuild, second_sources
 from chalkline.reports import catalog, documents, games, models, operations, pages, players, plays, teams
 from chalkline.sources import landing, session_catalog
 from chalkline.streaming import live
 
 JOB_MODULES = (
-    *(ingest, backfill, injuries, rebuild, maintenance, quality, second_sources, audit),
+    *(ingest, backfill, injuries, rebuild, integrity, maintenance, quality, second_sources, audit),
     *(changes, landing, session_catalog, live),
     *(pages, games, teams, players, plays, operations, catalog, models, documents),
 )

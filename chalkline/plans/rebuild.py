@@ -7,6 +7,7 @@ nor the core tables of the warehouse are read, so this also recovers from their
 """
 
 import posixpath
+from collections.abc import Collection
 from datetime import datetime
 from functools import reduce
 
@@ -22,6 +23,9 @@ from chalkline.sources.tables import LoadRejected, read_delivery, table_exists
 FEED_LOADS = {f"ingest_{feed}": feed for feed in ingest.LEAGUE_FEEDS}
 REPLAYED_LOADS = (*ingest.PLAY_LOADS, *FEED_LOADS, "ingest_schedule", "ingest_player_weeks", "ingest_injuries")
 
+# The loads of the games and players that injury reports are mapped to.
+MAPPED_TO = ("ingest_schedule", "ingest_players")
+
 
 def rebuild_core(spark: SparkSession, warehouse: str, run_id: str, target: str) -> str:
     """Write the core tables as they stood after the run ``run_id`` into ``target``, which must have none yet.
@@ -34,12 +38,11 @@ def rebuild_core(spark: SparkSession, warehouse: str, run_id: str, target: str)
         if table_exists(spark, f"{target}/core"):
             raise LoadRejected("TARGET_NOT_EMPTY", f"{target} has core tables already")
         loads = loads_in_effect(spark, warehouse, run_id)
-        snapshots = _verified_snapshots(spark, warehouse, [load.run_id for load in loads])
+        snapshots = verified_snapshots(spark, warehouse, [load.run_id for load in loads])
 
         run.counts["replayed"] = []
         for load in loads:
-            replay = Run(load.component, load.source, {}, run_id=load.run_id)
-            _replay(spark, warehouse, target, load, snapshots[load.run_id], replay)
+            replay = replay_load(spark, warehouse, target, load, snapshots[load.run_id])
             rows = {stat["table_fqn"]: stat["row_count"] for stat in replay.table_stats}
             run.counts["replayed"].append({"run_id": load.run_id, "season": load.season, "rows": rows})
         run.outcome = "ok"
@@ -73,11 +76,42 @@ def loads_in_effect(spark: SparkSession, warehouse: str, run_id: str) -> list[Ro
 
     loads = last_loads(until[0], F.col("component").isin(*REPLAYED_LOADS))
     for started_at in [load.started_at for load in loads if load.component == "ingest_injuries"]:
-        loads |= last_loads(started_at, F.col("component").isin("ingest_schedule", "ingest_players"))
+        loads |= last_loads(started_at, F.col("component").isin(*MAPPED_TO))
     return sorted(loads, key=lambda load: (load.ended_at, load.run_id))
 
 
-def _verified_snapshots(spark: SparkSession, warehouse: str, run_ids: list[str]) -> dict[str, dict[str, str]]:
+def raw_file_states(logged: DataFrame, warehouse: str, folders: Collection[str]) -> DataFrame:
+    """``raw_path, state`` of each file that is ``logged``, or lies in one of those ``folders`` of the warehouse.
+
+    A file is ``intact``, ``missing``, ``altered`` or ``unlogged``. It is hashed only if it has its logged size, and
+    then once, however many runs logged it.
+    """
+    spark = logged.sparkSession
+    ensure_checkpoint_dir(spark)
+    listings = [
+        list_files(spark, f"{warehouse}/{folder}", missing_ok=True).select(
+            F.concat_ws("/", F.lit(folder), F.nullif("local_path", F.lit(""))).alias("local_path"), "size_bytes"
+        )
+        for folder in folders
+    ]
+    # A copy that a lost task left unfinished is hidden from every reader.
+    found = reduce(DataFrame.union, listings).where(~F.col("local_path").rlike(r"/\.\w+\.tmp\z"))
+    expected = logged.select("raw_path", "size_bytes", "sha256").toDF("local_path", "logged_bytes", "logged_sha256")
+    files = found.join(expected.distinct(), "local_path", "full").checkpoint()
+
+    has_its_size = F.col("size_bytes").eqNullSafe(F.col("logged_bytes"))
+    to_hash = files.where(has_its_size).repartition(spark.sparkContext.defaultParallelism, "local_path")
+    state = (
+        F.when(F.col("size_bytes").isNull(), "missing")
+        .when(F.col("logged_sha256").isNull(), "unlogged")
+        .when(F.col("sha256") == F.col("logged_sha256"), "intact")
+        .otherwise("altered")
+    )
+    checked = hash_files(to_hash, warehouse).unionByName(files.where(~has_its_size), allowMissingColumns=True)
+    return checked.select(F.col("local_path").alias("raw_path"), state.alias("state"))
+
+
+def verified_snapshots(spark: SparkSession, warehouse: str, run_ids: list[str]) -> dict[str, dict[str, str]]:
     """For each run, the path of its snapshot of each dataset. Raises unless all have just their logged files."""
     logged = source_files(spark, warehouse).where(F.col("run_id").isin(run_ids)).dropna(subset=["raw_path"])
     snapshots = {run_id: {} for run_id in run_ids}
@@ -88,31 +122,21 @@ def _verified_snapshots(spark: SparkSession, warehouse: str, run_ids: list[str])
     if not run_ids:
         return {}
 
-    listings = [
-        list_files(spark, f"{warehouse}/{path}", missing_ok=True).select(
-            F.concat_ws("/", F.lit(path), F.nullif("local_path", F.lit(""))).alias("local_path")
-        )
-        for path in {path for paths in snapshots.values() for path in paths.values()}
-    ]
-    # A copy that a lost task left unfinished is hidden from every reader.
-    found = reduce(DataFrame.union, listings).where(~F.col("local_path").rlike(r"/\.\w+\.tmp\z"))
-    found = hash_files(found.repartition(spark.sparkContext.defaultParallelism, "local_path"), warehouse)
-    fault = (
-        found.select(F.col("local_path").alias("raw_path"), F.col("sha256").alias("found"))
-        .join(logged.select("raw_path", "sha256"), "raw_path", "full")
-        .where(~F.col("found").eqNullSafe(F.col("sha256")))
-        .agg(F.min(F.struct("raw_path", "found")))
-        .first()[0]
-    )
-    if fault and fault.found is None:
+    states = raw_file_states(logged, warehouse, {path for paths in snapshots.values() for path in paths.values()})
+    fault = states.where(F.col("state") != "intact").agg(F.min(F.struct("raw_path", "state"))).first()[0]
+    if fault and fault.state == "missing":
         raise LoadRejected("SNAPSHOT_MISSING", f"{fault.raw_path} is missing")
     if fault:
         raise LoadRejected("SNAPSHOT_ALTERED", f"{fault.raw_path} is not a file that was logged with that checksum")
     return {run_id: {name: f"{warehouse}/{path}" for name, path in own.items()} for run_id, own in snapshots.items()}
 
 
-def _replay(spark: SparkSession, warehouse: str, target: str, load: Row, snapshots: dict[str, str], run: Run) -> None:
-    """Publish a load's ``snapshots`` to ``target``. They passed the size gates then, so those are not asked again."""
+def replay_load(spark: SparkSession, warehouse: str, target: str, load: Row, snapshots: dict[str, str]) -> Run:
+    """Publish a load's ``snapshots`` to ``target``, and return what it wrote as a run that is not logged.
+
+    The snapshots passed the size gates then, so those are not asked again.
+    """
+    run = Run(load.component, load.source, {}, run_id=load.run_id)
     if load.component == "ingest_schedule":
         staged = {}
         for dataset, (_, types, _) in ingest.SCHEDULE_FEEDS.items():
@@ -133,3 +157,4 @@ def _replay(spark: SparkSession, warehouse: str, target: str, load: Row, snapsho
             ingest.publish_plays(ingest.with_season(rows, load.season), target, {load.season: run}, rows.count())
     if run.error:
         raise run.error
+    return run
