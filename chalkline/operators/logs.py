@@ -10,7 +10,10 @@ import math
 from collections.abc import Callable
 from uuid import uuid4
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from chalkline.operators.publishing import store_schema, table_schema, widen
 from chalkline.scratch import working_folder
@@ -35,6 +38,20 @@ def append_to_log(rows: DataFrame, log: str) -> None:
     renew_entry(spark, log)
 
 
+def append_records(spark: SparkSession, records: pa.Table, log: str) -> None:
+    """``append_to_log`` for the few records that the driver makes itself, such as the start of a run.
+
+    This starts no job, so a load can record its failure even when it has no executor left.
+    """
+    store, content = Store(spark, log), pa.BufferOutputStream()
+    pq.write_table(records, content)
+    schema = widen(table_schema(spark, log), from_arrow_schema(records.schema, prefer_timestamp_ntz=True))
+    store_schema(spark, log, schema, is_log=True)
+    mark, _ = store.latest_note(f"{log}/_compacted")
+    store.write_bytes(f"{log}/segment={mark}/part-{uuid4()}.parquet", content.getvalue().to_pybytes())
+    renew_entry(spark, log)
+
+
 def compact_log(
     spark: SparkSession,
     log: str,

@@ -23,10 +23,9 @@ from uuid import uuid4
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from chalkline.functions.expressions import NOT_BLANK
-from chalkline.operators.logs import FILE_BYTES, append_to_log, compact_log
+from chalkline.operators.logs import FILE_BYTES, append_records, append_to_log, compact_log
 from chalkline.operators.publishing import overwrite_table, upsert
 from chalkline.scratch import ensure_checkpoint_dir
 from chalkline.sources.datasets import RUNS, TABLE_STATS, conform, find_dataset, table_path
@@ -111,12 +110,6 @@ class Run:
         )
 
 
-def _log_records(spark: SparkSession, records: list[dict], schema: pa.Schema, log: str) -> None:
-    # Left to itself, Spark would take the times for those of the session's zone.
-    rows = spark.createDataFrame(pa.Table.from_pylist(records, schema), from_arrow_schema(schema, True))
-    append_to_log(rows.coalesce(1), log)
-
-
 def log_start(spark: SparkSession, warehouse: str, *runs: Run) -> None:
     """Register runs, with their parameters, as started now."""
     starts = [
@@ -130,7 +123,7 @@ def log_start(spark: SparkSession, warehouse: str, *runs: Run) -> None:
         }
         for run in runs
     ]
-    _log_records(spark, starts, RUN_EVENT_SCHEMA, f"{warehouse}/audit/run_event")
+    append_records(spark, pa.Table.from_pylist(starts, RUN_EVENT_SCHEMA), f"{warehouse}/audit/run_event")
     for run in runs:
         run.is_started = True
 
@@ -152,7 +145,8 @@ def log_finish(spark: SparkSession, warehouse: str, *runs: Run) -> None:
         raise LookupError(f"no run with the id {unknown.pop()} was started")
 
     if table_stats := [statistic for run in runs for statistic in run.table_stats]:
-        _log_records(spark, table_stats, TABLE_STAT_SCHEMA, f"{warehouse}/audit/ingest_table_stat")
+        records = pa.Table.from_pylist(table_stats, TABLE_STAT_SCHEMA)
+        append_records(spark, records, f"{warehouse}/audit/ingest_table_stat")
 
     now = datetime.now(UTC)
     finishes = [
@@ -169,7 +163,7 @@ def log_finish(spark: SparkSession, warehouse: str, *runs: Run) -> None:
         }
         for run in runs
     ]
-    _log_records(spark, finishes, RUN_EVENT_SCHEMA, f"{warehouse}/audit/run_event")
+    append_records(spark, pa.Table.from_pylist(finishes, RUN_EVENT_SCHEMA), f"{warehouse}/audit/run_event")
 
 
 @contextmanager

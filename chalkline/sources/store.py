@@ -74,12 +74,12 @@ class Store:
         finally:
             stream.close()
 
-    def write_json(self, path: str, value: dict) -> None:
-        """Create a file that appears whole or not at all."""
+    def write_bytes(self, path: str, content: bytes) -> None:
+        """Create a small file that appears whole or not at all."""
         unfinished = f"{posixpath.dirname(path)}/.{uuid4().hex}.tmp"
         stream = self._files.create(self._path(unfinished), False)
         try:
-            stream.write(json.dumps(value).encode())
+            stream.write(content)
         finally:
             stream.close()
         self.move(unfinished, path)
@@ -91,4 +91,4 @@ class Store:
 
     def add_note(self, folder: str, number: int, value: dict) -> None:
         """Supersede a folder's notes. None is ever overwritten, so a reader always finds a whole one."""
-        self.write_json(f"{folder}/{number:08d}.json", value)
+        self.write_bytes(f"{folder}/{number:08d}.json", json.dumps(value).encode())

@@ -96,3 +96,19 @@ def test_loads_and_reports_go_on_over_a_compacted_trail(spark, tmp_path, warehou
     ingest.ingest_player_weeks(spark, warehouse, delivery, min_rows=1)
     lineage = operations_page(spark, warehouse)["lineage"]
     assert listed(lineage, "outcome", F.size("files")) == [("ok", 1), ("ok", 1), ("partial", 0)]
+
+
+def test_a_run_is_logged_without_any_job(spark, warehouse):
+    context, run = spark.sparkContext, Run("load", None, {}, error=OSError("no executor is left"))
+    run.wrote("core.game", 3, 5)
+    context.setLocalProperty("spark.jobGroup.id", run.run_id)
+    try:
+        log_start(spark, warehouse, run)
+        log_finish(spark, warehouse, run)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+
+    trail = ordered(audit_trail(spark, warehouse), "kind", "outcome", "row_count", "recorded_at")
+    assert trail[0][:2] == ("run", "fail")
+    assert trail[1:] == [("stat", None, 3, run.table_stats[0]["captured_at"].replace(tzinfo=None))]
+    assert context.statusTracker().getJobIdsForGroup(run.run_id) == []
