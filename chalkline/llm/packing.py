@@ -13,9 +13,9 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import tiktoken
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from chalkline.llm import bpe
 
@@ -27,12 +27,16 @@ ID_BYTES = 4
 BYTE_LEVEL_WORDS = r"'(?:s|t|re|ve|m|ll|d)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s+(?!\S)|\s"
 
 
-def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int = END_OF_DOCUMENT) -> DataFrame:
+def tokenize(
+    docs: DataFrame, tokenizer_file: str, end_id: int = END_OF_DOCUMENT, carry: Sequence[str] = ()
+) -> DataFrame:
     """``doc_id, ids`` for every row: the ids of its whole ``text`` by a byte-level tokenizer, then ``end_id``.
 
     The ids are those of the ``tokenizers`` library, computed several times faster by ``tiktoken`` from the
-    same vocabulary. That takes a file whose ids are in the order of its merges, as is usual.
+    same vocabulary. That takes a file whose ids are in the order of its merges, as is usual. The columns to
+    ``carry`` follow unchanged; ``doc_id``, ``text`` and ``ids`` among them are ignored.
     """
+    carry = [name for name in carry if name not in ("doc_id", "text", "ids")]
     tokenizer = bpe.read_tokenizer(tokenizer_file)
     if not tokenizer["is_plain_byte_level"] or tokenizer["merged_ids"] != sorted(tokenizer["merged_ids"]):
         raise ValueError(f"{tokenizer_file} is not a byte-level tokenizer with its ids in the order of its merges")
@@ -59,9 +63,11 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int = END_OF_DOCUMENT
             for start in range(0, len(batch), bpe.OUTPUT_ROWS):
                 rows = batch.slice(start, bpe.OUTPUT_ROWS)
                 ids = [encode(text.as_py() or "") for text in rows["text"]]
-                yield pa.record_batch({"doc_id": rows["doc_id"], "ids": ids})
+                yield pa.record_batch({"doc_id": rows["doc_id"], "ids": ids} | {name: rows[name] for name in carry})
 
-    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(tokenize_all, "doc_id bigint, ids binary")
+    docs = docs.select(F.col("doc_id").cast("bigint"), "text", *carry)
+    fields = [docs.schema["doc_id"], StructField("ids", BinaryType()), *(docs.schema[name] for name in carry)]
+    return docs.mapInArrow(tokenize_all, StructType(fields).toNullable())
 
 
 def first_fit(lengths: Sequence[int], capacity: int) -> tuple[list[int], list[int]]:
@@ -85,6 +91,28 @@ def first_fit(lengths: Sequence[int], capacity: int) -> tuple[list[int], list[in
     return bins, offsets
 
 
+def _row_bytes() -> Column:
+    # Every row counts for a few bytes, so that empty texts cannot crowd a group.
+    return F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint") + 64
+
+
+def _number_copies(docs: DataFrame, block_bytes: int) -> DataFrame:
+    """``doc_id, text, copy``: the same rows, of which those that are equal are numbered from 0.
+
+    Equal rows are combined before the shuffle. They are made again in blocks of ``block_bytes`` that are dealt
+    over the tasks, so no task gathers or writes out all copies of a row.
+    """
+    last, per_block = F.col("count") - 1, F.greatest(F.floor(block_bytes / _row_bytes()), F.lit(1))
+    return (
+        docs.groupBy("doc_id", "text")
+        .count()
+        .withColumn("first", F.explode(F.sequence(F.lit(0), last, per_block)))
+        .repartition("doc_id", "text", "first")
+        .withColumn("copy", F.explode(F.sequence("first", F.least(F.col("first") + per_block - 1, last))))
+        .select("doc_id", "text", "copy")
+    )
+
+
 def pack_documents(
     docs: DataFrame,
     tokenizer_file: str,
@@ -101,18 +129,21 @@ def pack_documents(
 
     A group holds about ``group_bytes`` of text, and ``seed`` decides which. Pieces of equal length are
     placed by id and start, so the result does not depend on how the input is partitioned. A null or empty
-    text is the end-of-document id alone. Repeated rows and rows with a null id are each packed. Other columns
-    are ignored, and an empty table gives no rows.
+    text is the end-of-document id alone. Repeated rows and rows with a null id are each packed, and the copies
+    of a row are dealt over the groups like any others. Other columns are ignored, and an empty table gives no rows.
     """
-    # Every row counts for a few bytes, so that empty texts cannot crowd a group.
-    total_bytes = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint") + 64)).first()[0]
+    by_id = docs.groupBy("doc_id").agg(F.sum(_row_bytes()).alias("bytes"), F.count("*").alias("rows"))
+    total_bytes, ids_repeat = by_id.agg(F.sum("bytes"), F.max("rows") > 1).first()
     groups = (total_bytes or 0) // group_bytes + 1
+    # Where no id repeats every row is its own first copy, and the texts need no shuffle to find that out.
+    docs = _number_copies(docs, group_bytes) if ids_repeat else docs.select("doc_id", "text", F.lit(0).alias("copy"))
 
+    draw = F.xxhash64(F.lit(seed), "doc_id", "ids", F.nullifzero("copy"))
     start, doc_tokens = F.col("start"), F.col("doc_tokens")
     pieces = (
-        tokenize(docs, tokenizer_file)
+        tokenize(docs, tokenizer_file, carry=["copy"])
         .withColumn("doc_tokens", (F.octet_length("ids") / ID_BYTES).cast("bigint"))
-        .withColumn("group", F.pmod(F.xxhash64(F.lit(seed), "doc_id", "ids"), F.lit(groups)))
+        .withColumn("group", F.pmod(draw, F.lit(groups)))
         .withColumn("start", F.explode(F.sequence(F.lit(0), doc_tokens - 1, F.lit(sequence_tokens))))
         .withColumn("ids", F.substring("ids", (start * ID_BYTES + 1).cast("int"), sequence_tokens * ID_BYTES))
         .select(

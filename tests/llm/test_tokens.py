@@ -4,7 +4,7 @@ import hashlib
 import json
 import random
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 from pathlib import Path
 
 import numpy as np
@@ -132,3 +132,20 @@ def test_groups_depend_on_the_seed_but_not_on_the_partitioning(spark):
     pieces = pack(1, seed=0)
     assert pieces == pack(4, seed=0) != pack(4, seed=1)
     assert len({piece[-2:] for piece in pieces}) == 200
+
+
+def test_the_copies_of_a_hot_row_are_dealt_over_all_groups(spark):
+    rows = [(7, "a b c")] * 2000 + [(None, None)] * 2000 + [(number, "a b c") for number in range(2000)]
+
+    def pack(partitions):
+        docs = corpus(spark, rows, partitions).selectExpr("*", "'extra' AS copy", "'extra' AS count", "1 AS first")
+        pieces = pack_documents(docs, BYTE_TOKENIZER, sequence_tokens=16, group_bytes=20_000)
+        return ordered(pieces, "doc_id", "length", "sequence_id", "offset")
+
+    pieces = pack(1)
+    assert pieces == pack(5) and len({piece[2:] for piece in pieces}) == len(rows)
+    assert Counter(piece[:2] for piece in pieces) == Counter((doc_id, 4 if text else 1) for doc_id, text in rows)
+
+    # The rows weigh 404,000 bytes, which makes 21 groups of about 286 rows. A sequence id tells its group.
+    sizes = Counter(sequence_id % 21 for _, _, sequence_id, _ in pieces)
+    assert len(sizes) == 21 and max(sizes.values()) < 400
