@@ -1,4 +1,4 @@
-"""Previous values, running totals and row numbers within groups of any size.
+"""Previous values, running totals, runs and row numbers within groups of any size.
 
 A window function sends a whole group to one task, and a broken feed can file a large share of all rows under
 one game or team. Here every group is cut into stretches of its order, such as ranges of play ids. Each stretch
@@ -72,6 +72,55 @@ def with_preceding(
     )
 
 
+def run_starts(
+    rows: DataFrame, keys: Sequence[str], position: str, value: str, stretch: Column | None = None
+) -> DataFrame:
+    """The first row of each run of equal ``value`` in a group, with its ``earlier_runs`` and the ``previous_start``.
+
+    ``position`` is unique within a group, and null is a value like any other. Each stretch is thinned to the starts
+    of its own runs. One row per stretch then tells whether the first of them only continues the stretch before.
+    """
+    if stretch is None:
+        stretch = F.floor(F.col(position) / PLAY_IDS_PER_STRETCH)
+    current, place = F.struct(value), F.struct(position)
+    within = Window.partitionBy("_piece").orderBy(position)
+    starts = (
+        rows.withColumn("_piece", F.struct(F.struct(*keys).alias("group"), stretch.alias("stretch")))
+        .withColumn("_before", F.lag(current).over(within))
+        .where(~current.eqNullSafe(F.col("_before")))
+    )
+
+    across = Window.partitionBy("_piece.group").orderBy("_piece.stretch")
+    earlier = across.rowsBetween(Window.unboundedPreceding, -1)
+    new_runs = F.col("runs") - F.col("_continues").cast("int")
+    carries = (
+        starts.groupBy("_piece")
+        .agg(
+            F.count("*").alias("runs"),
+            F.min_by(current, place).alias("first"),
+            F.max_by(current, place).alias("last"),
+            F.max(position).alias("last_start"),
+        )
+        .withColumn("_continues", F.lag("last").over(across).eqNullSafe(F.col("first")))
+        .select(
+            "_piece",
+            "_continues",
+            F.sum(new_runs).over(earlier).alias("_runs"),
+            F.last(F.when(new_runs > 0, F.col("last_start")), ignorenulls=True).over(earlier).alias("_start"),
+        )
+        .dropna(subset=["_runs"])
+    )
+    return (
+        starts.join(carries, "_piece", "left")
+        .where(F.col("_before").isNotNull() | ~F.coalesce("_continues", F.lit(False)))
+        .select(
+            *rows.columns,
+            (F.row_number().over(within) - 1 + F.coalesce("_runs", F.lit(0))).alias("earlier_runs"),
+            F.coalesce(F.lag(position).over(within), "_start").alias("previous_start"),
+        )
+    )
+
+
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], stretch: Column) -> DataFrame:
     """Add ``seq``, each row's place in its group from 1, for rows of which very many may be identical.
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chalkline.functions.expressions import row_digest, scoring_columns
-from chalkline.operators.ordered import with_preceding
+from chalkline.operators.ordered import run_starts, with_preceding
 from chalkline.reports.teams import with_team_name
 from chalkline.sources.datasets import PLAYS, TEAMS, locate, read_dataset
 from chalkline.sources.tables import read_table
@@ -193,22 +193,15 @@ def lead_changes(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(F.col("home_score") != F.col("away_score"))
         .withColumn("leader", F.when(F.col("home_score") > F.col("away_score"), "home").otherwise("away"))
     )
-    led = with_preceding(led, ["game_id"], ["play_id"], last={"leader_before": F.col("leader")})
-    new_leads = with_preceding(
-        led.where(~F.col("leader").eqNullSafe(F.col("leader_before"))),
-        ["game_id"],
-        ["play_id"],
-        last={"previous_lead_play_id": F.col("play_id")},
-        total={"earlier_leads": F.lit(1)},
-    )
-    return new_leads.where(F.col("earlier_leads") > 0).select(
+    new_leads = run_starts(led, ["game_id"], "play_id", "leader")
+    return new_leads.where(F.col("earlier_runs") > 0).select(
         "game_id",
-        F.col("earlier_leads").cast("int").alias("change_no"),
+        F.col("earlier_runs").cast("int").alias("change_no"),
         "play_id",
         "leader",
         "home_score",
         "away_score",
-        "previous_lead_play_id",
+        F.col("previous_start").alias("previous_lead_play_id"),
     )
 
 

@@ -1,6 +1,7 @@
 """Change detection, ordered scans and partial table updates, against brute force."""
 
 from collections import Counter
+from itertools import groupby
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from chalkline.operators.changes import count_changes, list_changes
 from chalkline.operators.components import connected_components
 from chalkline.operators.lookup import salted_lookup, with_group_figures
-from chalkline.operators.ordered import number_rows, with_preceding
+from chalkline.operators.ordered import number_rows, run_starts, with_preceding
 from chalkline.operators.publishing import ColumnTypeChanged, replace_seasons, replace_table, upsert
 from chalkline.scratch import scratch_folder, working_folder
 from tests.tables import ordered
@@ -101,6 +102,34 @@ def test_preceding_summaries_equal_a_loop(spark, stretch_steps):
     assert {(row.key, row.step): row[3:] for row in result.collect()} == expected
 
 
+@pytest.mark.parametrize("stretch_steps", [1000, 25, 1])
+def test_run_starts_equal_a_loop(spark, stretch_steps):
+    # Runs end within a stretch, on its border, and only after several whole ones.
+    values = {
+        "hot": [None if 20 < step < 150 else step * 37 % 23 // 12 for step in range(200)],
+        None: [step // 25 % 2 for step in range(110)],
+        "z": [7] * 60,
+    }
+    expected = set()
+    for key, own in values.items():
+        starts = [next(run)[0] for _, run in groupby(enumerate(own), key=lambda row: row[1])]
+        expected |= {(key, step, own[step], at, [None, *starts][at]) for at, step in enumerate(starts)}
+
+    rows = [(key, step, value) for key, own in values.items() for step, value in enumerate(own)]
+    rows = spark.createDataFrame(rows, "key string, step int, value int")
+    result = run_starts(rows, ["key"], "step", "value", stretch=F.floor(F.col("step") / stretch_steps))
+    assert Counter(map(tuple, result.collect())) == Counter(expected)
+
+
+def test_the_runs_of_a_hot_game_are_found_across_tasks(spark, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    plays = spark.range(800_000).selectExpr("id < 0 AS game_id", "id AS play_id", "id DIV 3 % 2 AS leader")
+    runs = run_starts(plays, ["game_id"], "play_id", "leader")
+    per_task = runs.groupBy(F.spark_partition_id()).agg(F.count_if(3 * F.col("earlier_runs") == F.col("play_id")))
+    right = [rows for _, rows in per_task.collect()]
+    assert sum(right) == runs.count() == 266_667 and max(right) <= 70_000
+
+
 def test_identical_rows_are_numbered_across_tasks(spark):
     copies = spark.range(80_000, numPartitions=16).select((F.col("id") < 0).alias("key"), (F.col("id") < 0).alias("at"))
     numbered = number_rows(copies, ["key"], ["at"], stretch=F.col("at"))
