@@ -2,12 +2,14 @@
 
 Loads trust the stored digests and open no stored row, so they neither notice nor replace a file that has rotted,
 been cut short or been edited. The jobs here read everything and hold it against what was recorded when it was
-written. Run them now and then, between loads. They delete nothing: what a repair replaces moves to ``_versions``.
+written, and the audit trail tells them what ought to be there.
+
+Run them now and then, between loads. They delete nothing: what a repair replaces moves to ``_versions``.
 """
 
 import logging
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 from py4j.protocol import Py4JJavaError
@@ -17,14 +19,22 @@ from pyspark.sql import functions as F
 
 from chalkline.functions.expressions import content_digest, digest_of_all
 from chalkline.operators.lookup import salted_lookup
-from chalkline.operators.publishing import NULL_PARTITION, overwrite_table, swap_in, table_schema
+from chalkline.operators.publishing import (
+    NULL_PARTITION,
+    check_compatible,
+    overwrite_table,
+    season_folder,
+    store_schema,
+    swap_in,
+    table_schema,
+)
 from chalkline.plans.audit import Run, audited, source_files
 from chalkline.plans.rebuild import MAPPED_TO, loads_in_effect, raw_file_states, replay_load, verified_snapshots
 from chalkline.scratch import working_folder
 from chalkline.sources.datasets import TABLE_STATS, conform, find_dataset, table_path
 from chalkline.sources.session_catalog import renew_entry
 from chalkline.sources.store import Store
-from chalkline.sources.tables import LoadRejected
+from chalkline.sources.tables import LoadRejected, read_table
 
 logger = logging.getLogger(__name__)
 
@@ -87,7 +97,7 @@ class Part:
 
     @property
     def is_damaged(self) -> bool:
-        return self.state in ("altered", "unreadable")
+        return self.state in ("altered", "unreadable", "missing")
 
     def path(self, warehouse: str) -> str:
         return f"{table_path(warehouse, self.table_fqn)}/{self.folder}".rstrip("/")
@@ -99,12 +109,35 @@ class Part:
 
 def _core_parts(store: Store, warehouse: str) -> Iterator[Part]:
     for table in store.visible(f"{warehouse}/core"):
-        folders = [path.rpartition("/")[2] for path in store.glob(f"{warehouse}/core/{table}/season=*")]
-        for folder in folders or [""]:
+        root = f"{warehouse}/core/{table}"
+        folders = [path.rpartition("/")[2] for path in store.glob(f"{root}/season=*")]
+        if not folders and (store.visible(root, at_most=1) or store.exists(f"{root}/_digests")):
+            folders = [""]
+        for folder in folders:
             value = folder.removeprefix("season=")
             yield Part(f"core.{table}", folder, None if value in ("", NULL_PARTITION) else int(value))
 
 
+def _logged_writes(spark: SparkSession, warehouse: str) -> dict[Row, dict[str, int]]:
+    """For each load in effect, oldest first, the number of rows that it wrote to each core table."""
+    loads = {load.run_id: load for load in loads_in_effect(spark, warehouse)}
+    writes = {load: {} for load in loads.values()}
+    statistics = conform(find_dataset(spark, warehouse, TABLE_STATS), TABLE_STATS)
+    statistics = statistics.where(F.col("run_id").isin(list(loads)) & F.col("table_fqn").startswith("core."))
+    for run_id, table_fqn, rows in statistics.select("run_id", "table_fqn", "row_count").distinct().collect():
+        writes[loads[run_id]][table_fqn] = rows
+    return writes
+
+
+def _missing_parts(writes: Mapping[Row, Mapping[str, int]], stored: Sequence[Part]) -> Iterator[Part]:
+    """The seasons and whole tables that were written, and of which nothing is ``stored``."""
+    published = {(table, load.season): rows for load, tables in writes.items() for table, rows in tables.items()}
+    for (table_fqn, season), rows in published.items():
+        own = [part for part in stored if part.table_fqn == table_fqn]
+        if not any(season in (None, part.season) or not part.folder for part in own):
+            yield Part(table_fqn, "" if season is None else season_folder(season), season, rows, 0, "missing")
+
+
 def _examine(spark: SparkSession, warehouse: str, part: Part) -> Part:
     """Give ``part`` its state, by one scan of its rows and key digests that shuffles only each task's totals."""
     store, path = Store(spark, warehouse), part.path(warehouse)
@@ -134,8 +167,11 @@ def _examine(spark: SparkSession, warehouse: str, part: Part) -> Part:
     return part
 
 
-def _examine_core(spark: SparkSession, warehouse: str, seasons: Sequence[int] | None) -> list[Part]:
-    parts = _core_parts(Store(spark, warehouse), warehouse)
+def _examine_core(
+    spark: SparkSession, warehouse: str, writes: Mapping[Row, Mapping[str, int]], seasons: Sequence[int] | None
+) -> list[Part]:
+    stored = list(_core_parts(Store(spark, warehouse), warehouse))
+    parts = [*stored, *_missing_parts(writes, stored)]
     return [_examine(spark, warehouse, part) for part in parts if seasons is None or part.season in seasons]
 
 
@@ -152,11 +188,14 @@ def verify_core(spark: SparkSession, warehouse: str, seasons: Sequence[int] | No
     - ``intact``: it has the files, rows and key digests that were published.
     - ``altered``: a file has gone or come, or a value differs.
     - ``unreadable``: a file cannot be read as the table's Parquet.
+    - ``missing``: a load in effect wrote it, but its folder is gone, as after a stop in the middle of a swap.
     - ``unverified``: it was written without a digest, as by a merge or another tool, and is not read.
 
-    Nothing is written. A season whose whole folder is gone has left no digest, and is not listed.
+    Nothing is written to the warehouse. Player weeks are logged as a whole, so the loss of one of their seasons'
+    folders is not seen here; the next load writes it again.
     """
-    return _report(spark, _examine_core(spark, warehouse, seasons)).drop("is_repaired")
+    parts = _examine_core(spark, warehouse, _logged_writes(spark, warehouse), seasons)
+    return _report(spark, parts).drop("is_repaired")
 
 
 def repair_core(spark: SparkSession, warehouse: str, seasons: Sequence[int] | None = None) -> DataFrame:
@@ -165,45 +204,48 @@ def repair_core(spark: SparkSession, warehouse: str, seasons: Sequence[int] | No
     Only the loads behind the damaged parts are replayed, in a working folder. A part is swapped in only if it
     comes out with the very digest that was published, so a repair never takes back a publication that left no
     run, and no other part is touched. A file that another tool added to a part counts as damage and moves out with
-    it. The repair is a run, which ends ``partial`` if damage remains, as where the snapshot is damaged too.
+    it. A missing part has lost its digest, and returns as its last audited load left it, with the rows logged then.
+    The repair is a run, which ends ``partial`` if damage remains, as where the snapshot is damaged too.
     """
-    store = Store(spark, warehouse)
-
-    def content(part: Part, root: str) -> list:
-        summary = part.summary(store, root)
-        return [summary.get("rows"), summary.get("digest")]
-
     with audited(spark, warehouse, Run("repair_core", None, {"seasons": seasons})) as run:
-        parts = _examine_core(spark, warehouse, seasons)
+        writes = _logged_writes(spark, warehouse)
+        parts = _examine_core(spark, warehouse, writes, seasons)
         run.counts |= Counter(part.state for part in parts)
         if damaged := [part for part in parts if part.is_damaged]:
             with working_folder(spark, "_repair", warehouse) as rebuilt:
-                for load in _loads_behind(spark, warehouse, run.run_id, damaged):
+                for load in _loads_behind(writes, damaged):
                     try:
                         snapshots = verified_snapshots(spark, warehouse, [load.run_id])[load.run_id]
                         replay_load(spark, warehouse, rebuilt, load, snapshots)
                     except LoadRejected as error:
                         logger.warning("Cannot replay the run %s: %s", load.run_id, error)
                 for part in damaged:
-                    if content(part, rebuilt) == content(part, warehouse):
-                        table = table_path(warehouse, part.table_fqn)
-                        swap_in(spark, table, {part.folder: part.path(rebuilt)})
-                        renew_entry(spark, table)
-                        part.is_repaired = True
+                    part.is_repaired = _restore(spark, warehouse, rebuilt, part)
         run.counts["repaired"] = sum(part.is_repaired for part in damaged)
         run.outcome = "ok" if run.counts["repaired"] == len(damaged) else "partial"
     return _report(spark, parts)
 
 
-def _loads_behind(spark: SparkSession, warehouse: str, run_id: str, parts: Sequence[Part]) -> list[Row]:
-    """Of the loads in effect at a run, those that wrote any of the ``parts`` and those that they build on."""
-    loads = loads_in_effect(spark, warehouse, run_id)
-    statistics = conform(find_dataset(spark, warehouse, TABLE_STATS), TABLE_STATS).select("run_id", "table_fqn")
-    written = set(statistics.where(F.col("run_id").isin([load.run_id for load in loads])).distinct().collect())
+def _restore(spark: SparkSession, warehouse: str, rebuilt: str, part: Part) -> bool:
+    """Swap a part in from the warehouse ``rebuilt``, if it is there what it was when it was published."""
+    store, table = Store(spark, warehouse), table_path(warehouse, part.table_fqn)
+    replayed, published = part.summary(store, rebuilt), part.summary(store, warehouse)
+    if replayed.get("rows") != part.published_rows or (published and replayed["digest"] != published["digest"]):
+        return False
+    if part.state == "missing" and part.folder:
+        # The stored schema may have gone with the season.
+        store_schema(spark, table, check_compatible(read_table(spark, table_path(rebuilt, part.table_fqn)), table))
+    swap_in(spark, table, {part.folder: part.path(rebuilt)})
+    renew_entry(spark, table)
+    return True
+
+
+def _loads_behind(writes: Mapping[Row, Mapping[str, int]], parts: Sequence[Part]) -> list[Row]:
+    """Of the loads that made the ``writes``, those that wrote any of the ``parts`` and those that they build on."""
     writers = [
         load
-        for load in loads
-        if any((load.run_id, part.table_fqn) in written and load.season in (None, part.season) for part in parts)
+        for load, tables in writes.items()
+        if any(part.table_fqn in tables and load.season in (None, part.season) for part in parts)
     ]
     needs_mapping = any(load.component == "ingest_injuries" for load in writers)
-    return [load for load in loads if load in writers or (needs_mapping and load.component in MAPPED_TO)]
+    return [load for load in writes if load in writers or (needs_mapping and load.component in MAPPED_TO)]

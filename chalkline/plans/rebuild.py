@@ -49,15 +49,16 @@ def rebuild_core(spark: SparkSession, warehouse: str, run_id: str, target: str)
     return run.run_id
 
 
-def loads_in_effect(spark: SparkSession, warehouse: str, run_id: str) -> list[Row]:
-    """The loads that made core what it was after a run, oldest first; at most a few for each table and season.
+def loads_in_effect(spark: SparkSession, warehouse: str, run_id: str | None = None) -> list[Row]:
+    """The loads that made core what it is, or was after a run, oldest first; at most a few for each table and season.
 
     Injury reports were mapped to the players and games of their time, so the loads of those are included too.
     """
     ensure_checkpoint_dir(spark)
     runs = current_runs(spark, warehouse)
     runs = runs.where(F.col("component").isin(*REPLAYED_LOADS) | (F.col("run_id") == run_id)).checkpoint()
-    until = runs.where(F.col("run_id") == run_id).select(F.coalesce("ended_at", "started_at")).first()
+    ended = runs.where(F.col("run_id") == run_id).select(F.coalesce("ended_at", "started_at"))
+    until = [datetime.max] if run_id is None else ended.first()
     if until is None:
         raise LookupError(f"the audit trail has no run {run_id}")
 

@@ -96,6 +96,43 @@ def test_a_repair_restores_rows_and_key_digests_and_spares_the_rest(spark, tmp_p
     assert set(Path(warehouse, "core").rglob("*")) == files
 
 
+def test_vanished_seasons_and_tables_are_found_by_the_audit_trail_and_restored(spark, tmp_path, warehouse):
+    plays = [play(number, season, touchdown=number % 2) for season in (2022, 2023, 2024) for number in (1, 2)]
+    backfill_plays(spark, warehouse, write_table(tmp_path / "plays.parquet", "pbp", plays))
+    later = write_table(tmp_path / "later.parquet", "pbp_reload", [play(7, no_huddle=1)])
+    ingest.ingest_plays(spark, warehouse, later, 2024, min_rows=1)
+    weeks = write_table(tmp_path / "weeks.parquet", "player_stats", [week("a", 1, 2023), week("a", 1)])
+    ingest.ingest_player_weeks(spark, warehouse, weeks, min_rows=1)
+    published, spared = core_tables(spark, warehouse), first_file(warehouse, "core/pbp/season=2022")
+
+    for number, folder in enumerate(["pbp/season=2024", "scoring_event", "player_week_stats"]):
+        Path(warehouse, "core", folder).rename(tmp_path / f"lost-{number}")
+    missing = [
+        ("core.pbp", 2024, 1, 0, "missing"),
+        ("core.player_week_stats", None, 2, 0, "missing"),
+        ("core.scoring_event", 2022, 1, 0, "missing"),
+        ("core.scoring_event", 2023, 1, 0, "missing"),
+        ("core.scoring_event", 2024, 0, 0, "missing"),
+    ]
+    assert ordered(verify_core(spark, warehouse).where("state != 'intact'")) == missing
+    assert ordered(verify_core(spark, warehouse, [2023]), "state") == [("intact",), ("missing",)]
+
+    assert ordered(repair_core(spark, warehouse).where("is_repaired").drop("is_repaired")) == missing
+    assert last_run(spark, warehouse) == ("ok", {"intact": 2, "missing": 5, "repaired": 5})
+    assert core_tables(spark, warehouse) == published and spared.exists()
+    assert set(ordered(verify_core(spark, warehouse), "state")) == {("intact",)}
+
+
+def test_a_table_without_its_only_season_stays_missing_if_the_snapshot_is_damaged(spark, tmp_path, warehouse):
+    ingest.ingest_plays(spark, warehouse, write_table(tmp_path / "plays.parquet", "pbp", [play(1)]), 2024, min_rows=1)
+    Path(warehouse, "core/pbp/season=2024").rename(tmp_path / "lost")
+    damage(warehouse, "raw/pbp*/*/*.parquet")
+
+    report = repair_core(spark, warehouse).where("state != 'intact'")
+    assert ordered(report) == [("core.pbp", 2024, 1, 0, "missing", False)]
+    assert last_run(spark, warehouse)[0] == "partial"
+
+
 def test_a_repair_leaves_what_the_raw_zone_cannot_restore(spark, tmp_path, warehouse):
     def weeks(carries):
         rows = [week("a", 1, 2023), week("a", 1, carries=carries)]
