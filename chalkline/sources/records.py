@@ -3,7 +3,9 @@
 A range owns the records that begin in it. For lines that is plain. A CSV record, though, may hold line breaks
 inside quotes, so a range has to know whether it begins inside a quoted field, which depends on all bytes before
 it. Each range therefore first reports what it does to that state, a window over the file's ranges composes
-those reports, and then every range can be parsed on its own.
+those reports, and then every range can be parsed on its own. The reports also tell where the file's last quote
+is. One that is never closed ends with its own line, so it neither costs the records after it nor draws the rest
+of the file into one task.
 
 Within a range, NumPy finds the records and their defects, and Arrow's CSV parser splits the sound ones.
 """
@@ -68,12 +70,16 @@ def _map_ranges(
 
 
 def _whole_lines(stream: pa.NativeFile, start: int, end: int) -> bytes:
-    """The lines that begin at the offsets from ``start`` up to ``end``, each whole. A byte order mark is dropped."""
+    """The lines that begin at the offsets from ``start`` up to ``end``, each whole. A byte order mark is dropped.
+
+    The stream is left at the end of the last of them.
+    """
     stream.seek(max(start - 1, 0))
     block = stream.read(end - stream.tell())
     parts = [block.partition(b"\n")[2] if start else block]
     while parts[-1] and not parts[-1].endswith(b"\n"):
-        rest, line_end, _ = stream.read(READ_AHEAD).partition(b"\n")
+        rest, line_end, surplus = stream.read(READ_AHEAD).partition(b"\n")
+        stream.seek(stream.tell() - len(surplus))
         parts.append(rest + line_end)
     return b"".join(parts).removeprefix(b"" if start else codecs.BOM_UTF8)
 
@@ -137,19 +143,38 @@ class _Quoting:
         offsets = np.flatnonzero(self.data == byte)
         return offsets[~self.is_quoted[self.marks.searchsorted(offsets)]]
 
+    def close_at_line_end(self) -> np.ndarray:
+        """Let a field that the last mark leaves open end with that mark's line. Returns its offset, or none."""
+        unclosed = self.marks[-1:] if self.ends_quoted else self.marks[:0]
+        if len(unclosed):
+            last_byte = unclosed + np.argmax(self.data[unclosed[0] :] == LF) - 1
+            self.marks, self.is_quoted = np.append(self.marks, last_byte), np.append(self.is_quoted, False)
+            self.ends_quoted = False
+        return unclosed
+
 
-def _whole_records(stream: pa.NativeFile, start: int, end: int, separator: str, starts_quoted: bool) -> bytes:
-    """The records that begin at the offsets from ``start`` up to ``end``, each whole."""
+def _whole_records(
+    stream: pa.NativeFile, start: int, end: int, separator: str, starts_quoted: bool, quotes_end: int
+) -> bytes:
+    """The records that begin at the offsets from ``start`` up to ``end``, each whole.
+
+    ``quotes_end`` is the offset just past the last quote of the file that can open or close a field. Where that
+    is not known, the file's size will do for a range that begins the file.
+    """
     block = _whole_lines(stream, start, end)
     quoting = _Quoting(block, separator, starts_quoted)
+    if end >= quotes_end:
+        if not len(quoting.marks):
+            return block
+        quoting.close_at_line_end()
     if starts_quoted:
         if not len(line_ends := quoting.unquoted(LF)):
             return b""
         block = block[line_ends[0] + 1 :]
 
     parts, is_open = [block], quoting.ends_quoted
-    while is_open and end < stream.size():
-        following = _whole_lines(stream, end, end + READ_AHEAD)
+    while is_open and end < quotes_end:
+        following = _whole_lines(stream, end, min(end + READ_AHEAD, quotes_end))
         line_ends = _Quoting(following, separator, starts_quoted=True).unquoted(LF)
         is_open, end = not len(line_ends), end + READ_AHEAD
         parts.append(following if is_open else following[: line_ends[0] + 1])
@@ -159,8 +184,8 @@ def _whole_records(stream: pa.NativeFile, start: int, end: int, separator: str,
 def _inspect_records(block: bytes, separator: str) -> tuple[pa.Array, np.ndarray, dict[str, np.ndarray]]:
     """The records of a block that are not blank, their numbers of fields, and which of them have each defect."""
     quoting = _Quoting(block, separator)
-    data = quoting.data
-    offsets = np.concatenate(([0], quoting.unquoted(LF) + 1, np.full(int(quoting.ends_quoted), len(data))))
+    data, unclosed = quoting.data, quoting.close_at_line_end()
+    offsets = np.append(0, quoting.unquoted(LF) + 1)
 
     def per_record(found: np.ndarray) -> np.ndarray:
         return np.diff(found.searchsorted(offsets))
@@ -170,7 +195,7 @@ def _inspect_records(block: bytes, separator: str) -> tuple[pa.Array, np.ndarray
     returns = quoting.unquoted(CR)
     defects = {
         "invalid_utf8": per_record(np.flatnonzero(data != _as_array(cleaned))) > 0,
-        "open_quote": (offsets[1:] == len(data)) & quoting.ends_quoted,
+        "open_quote": per_record(unclosed) > 0,
         "stray_return": per_record(returns[~np.isin(data[returns + 1], [CR, LF])]) > 0,
     }
     is_filled = np.diff(offsets) > per_record(returns) + 1
@@ -202,27 +227,37 @@ def _header_of(records: pa.Array, widths: np.ndarray, defects: dict, separator:
 def csv_header(stream: pa.NativeFile, separator: str) -> list[str] | None:
     """The column names in a file's first record: none if it has no record, and ``None`` if that has a defect."""
     for start in range(0, stream.size(), READ_AHEAD):
-        found = _inspect_records(_whole_records(stream, start, start + READ_AHEAD, separator, False), separator)
+        found = _inspect_records(_whole_lines(stream, start, start + READ_AHEAD), separator)
+        if found[2]["open_quote"][:1].any():
+            block = _whole_records(stream, start, start + READ_AHEAD, separator, False, stream.size())
+            found = _inspect_records(block, separator)
         if len(found[0]):
             return _header_of(*found, separator)
     return []
 
 
 def with_quote_states(ranges: DataFrame, total_bytes: int, open_file: Opener, separator: str) -> DataFrame:
-    """Add whether each range ``starts_quoted``, and whether the file's header lies before it (``is_past_header``)."""
+    """Add whether each range ``starts_quoted`` and ``is_past_header``, and where its file's ``quotes_end``."""
 
     def scan(stream: pa.NativeFile, row: dict) -> Iterator[dict]:
-        # No range comes after a file's last one, so a file of one range is not read twice.
-        block = _whole_lines(stream, row["start"], row["end"]) if row["end"] < stream.size() else b""
-        from_outside, from_inside = (_Quoting(block, separator, state).ends_quoted for state in (False, True))
+        # A file of one range has no other to report to, and is not read twice.
+        is_whole = row["end"] - row["start"] >= stream.size()
+        block = b"" if is_whole else _whole_lines(stream, row["start"], row["end"])
+        from_outside, from_inside = (_Quoting(block, separator, state) for state in (False, True))
+        marks_end = from_outside.marks[-1:] + 1 + stream.tell() - len(block)
         yield {name: [row[name]] for name in ("range_no", "start", "end")} | {
-            "toggles": [from_outside],
-            "resets": [from_outside == from_inside],
+            "toggles": [from_outside.ends_quoted],
+            "resets": [from_outside.ends_quoted == from_inside.ends_quoted],
             "has_text": [bool(block.lstrip(b"\r\n"))],
+            "quotes_end": [row["end"] if is_whole else int(marks_end.max(initial=0))],
         }
 
-    columns = "range_no bigint, start bigint, end bigint, toggles boolean, resets boolean, has_text boolean"
-    earlier = Window.partitionBy("local_path").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    columns = """
+        range_no bigint, start bigint, end bigint, toggles boolean, resets boolean, has_text boolean, quotes_end bigint
+    """
+    in_order = Window.partitionBy("local_path").orderBy("start")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    whole_file = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     at_last_reset = F.coalesce(F.max(F.when(F.col("resets"), F.col("earlier_toggles"))).over(earlier), F.lit(0))
     return (
         _map_ranges(ranges, total_bytes, open_file, scan, columns)
@@ -231,6 +266,7 @@ def with_quote_states(ranges: DataFrame, total_bytes: int, open_file: Opener, se
             *ranges.columns,
             ((F.col("earlier_toggles") - at_last_reset) % 2 == 1).alias("starts_quoted"),
             (F.count_if("has_text").over(earlier) > 0).alias("is_past_header"),
+            F.max("quotes_end").over(whole_file).alias("quotes_end"),
         )
     )
 
@@ -241,14 +277,15 @@ def csv_fields_of(
     """``local_path, record, defect, field_0, field_1, ...`` for every record after each file's ``header``.
 
     ``record`` is its bytes. A record with a ``defect`` has no fields; the defect is the first that applies of
-    ``invalid_utf8``, ``open_quote`` (at the end of the file), ``stray_return`` (a carriage return amid a line)
-    and ``field_count``. Ranges that do not begin a file must come from ``with_quote_states``. A file with
-    another header fails the job.
+    ``invalid_utf8``, ``open_quote`` (one that is never closed; the record then ends with that quote's line),
+    ``stray_return`` (a carriage return amid a line) and ``field_count``. Ranges that are not a whole file must come
+    from ``with_quote_states``. A file with another header fails the job.
     """
     names = [f"field_{place}" for place in range(len(header))]
 
     def read(stream: pa.NativeFile, row: dict) -> Iterator[dict]:
-        block = _whole_records(stream, row["start"], row["end"], separator, row.get("starts_quoted", False))
+        starts_quoted, quotes_end = row.get("starts_quoted", False), row.get("quotes_end", row["end"])
+        block = _whole_records(stream, row["start"], row["end"], separator, starts_quoted, quotes_end)
         records, widths, defects = _inspect_records(block, separator)
         is_sound = np.ones(len(records), bool)
         if len(records) and not row.get("is_past_header"):

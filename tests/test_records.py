@@ -4,6 +4,7 @@ import csv
 import io
 import random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given
@@ -20,7 +21,14 @@ TEXT_COLUMNS = {"x": "string", "y": "string"}
 
 
 def plain_records(text):
-    """The fields of each record that is not blank, by a reader that goes through the text from its start."""
+    """The fields of each record that is not blank, by a reader that goes through the text from its start.
+
+    The lines that it would swallow after a quote that is never closed are read on their own.
+    """
+    *_, last_record = csv.reader(io.StringIO(f"{text}\nend", newline="\n"))
+    if (swallowed := last_record[-1].count("\n") - 1) > 0:
+        head, *tail = text.rsplit("\n", swallowed)
+        return plain_records(head) + plain_records("\n".join(tail))
     return [[field or None for field in fields] for fields in csv.reader(io.StringIO(text, newline="\n")) if fields]
 
 
@@ -30,7 +38,7 @@ def test_the_quote_scan_finds_the_records_and_fields_of_a_plain_reader(text):
     found, widths, defects = records._inspect_records(text.encode(), ",")
     expected = plain_records(text)
     assert list(widths) == [len(fields) for fields in expected]
-    for at in range(len(found) - defects["open_quote"].sum()):
+    for at in np.flatnonzero(~defects["open_quote"]):
         columns = records._split_fields(found[at : at + 1], widths[at], ",")
         assert [column[0].as_py() for column in columns] == expected[at]
 
@@ -39,8 +47,9 @@ def test_the_quote_scan_finds_the_records_and_fields_of_a_plain_reader(text):
 @given(text=st.lists(st.sampled_from(PIECES[:-1]), max_size=40).map("".join), size=st.integers(1, 12))
 def test_every_byte_belongs_to_exactly_one_range(text, size):
     stream, is_quoted, blocks = pa.BufferReader(text.encode()), False, []
+    quotes_end = int(records._Quoting(text.encode(), ",").marks.max(initial=-1)) + 1
     for start in range(0, stream.size(), size):
-        blocks.append(records._whole_records(stream, start, start + size, ",", is_quoted).decode())
+        blocks.append(records._whole_records(stream, start, start + size, ",", is_quoted, quotes_end).decode())
         is_quoted = records._Quoting(records._whole_lines(stream, start, start + size), ",", is_quoted).ends_quoted
     assert "".join(blocks) == text
     assert [fields for block in blocks for fields in plain_records(block)] == plain_records(text)
@@ -91,6 +100,43 @@ def test_each_defect_is_named_and_costs_only_its_own_record(spark, tmp_path, war
     ]
 
 
+@pytest.mark.parametrize("range_bytes", [1, 7, 60, records.RANGE_BYTES])
+def test_a_quote_that_is_never_closed_costs_no_later_record(spark, tmp_path, range_bytes):
+    after = "".join(f'{number},""\r\n' for number in range(3, 30))
+    files = {
+        "t/a.csv": f'\ufeffx,y\n1,"two\nlines"\n2,"cut, off\r\n{after}',
+        "t/b.csv": f'x,y\n"closed\nlater","never\n{after}',
+        "t/c.csv": 'x,y\n"\n1,z',
+    }
+    found = landing.read_csv_records(spark, write_files(tmp_path, files), "t", TEXT_COLUMNS, range_bytes=range_bytes)
+    later = [(name, str(number), None, [], None) for name in ("t/a.csv", "t/b.csv") for number in range(3, 30)]
+    expected = [
+        ("t/a.csv", "1", "two\nlines", [], None),
+        ("t/a.csv", None, None, ["open_quote"], '2,"cut, off'),
+        ("t/b.csv", None, None, ["open_quote"], '"closed\nlater","never'),
+        ("t/c.csv", None, None, ["open_quote"], '"'),
+        ("t/c.csv", "1", "z", [], None),
+    ]
+    assert sorted(listed(found), key=repr) == sorted(expected + later, key=repr)
+
+
+def test_a_quote_that_is_never_closed_draws_no_file_into_one_task(spark, tmp_path):
+    text = 'x,y\n0,"cut off\n' + "".join(f"{number},plain\n" for number in range(1, 200_000))
+    stream = pa.BufferReader(text.encode())
+    assert records.csv_header(stream, ",") == ["x", "y"] and stream.tell() < 2 * records.READ_AHEAD
+
+    folder = write_files(tmp_path, {"t/all.csv": text})
+    found = landing.read_csv_records(spark, folder, "t", TEXT_COLUMNS, range_bytes=50_000)
+    tasks = listed(found.groupBy(F.spark_partition_id()).agg(F.count("x"), F.count("record")))
+    assert (sum(task[1] for task in tasks), sum(task[2] for task in tasks)) == (199_999, 1)
+    assert max(task[1] for task in tasks) <= 200_000 / spark.sparkContext.defaultParallelism + 6000
+
+
+def test_a_header_may_be_longer_than_one_read():
+    name = "long\n" * records.READ_AHEAD
+    assert records.csv_header(pa.BufferReader(f'\n\nx,"{name}"\n1,"2\n'.encode()), ",") == ["x", name]
+
+
 @pytest.mark.parametrize("header", [b"x,x\n", b"x,\xff\n", b'x,"y\n'])
 def test_an_unusable_header_is_an_error(spark, tmp_path, header):
     with pytest.raises(ValueError, match="header"):
