@@ -6,7 +6,8 @@ the folder also holds every key with the digest of its row, bucketed by key. A d
 alike, so counting the changes is a join of two narrow tables with no shuffle, and they then become the stored ones.
 
 The digests lie inside their season and name its files, so they go or lapse when anything else replaces or adds to
-it. A season without valid digests is compared by its content, once.
+it. A season without valid digests is compared by its content, once. A table that is published whole also lists its
+seasons in ``_seasons``, so that one whose folder is lost can be told from one that was withdrawn.
 """
 
 from collections.abc import Collection, Iterator, Sequence
@@ -109,9 +110,22 @@ def _publish(
             if store.exists(f"{digests}/{name}"):
                 store.move(f"{digests}/{name}", f"{incoming}/keys")
     swap_in(spark, table, renewed)
+    if is_whole:
+        _list_seasons(store, table, summaries)
     return changed
 
 
+def _list_seasons(store: Store, table: str, summaries: dict[Season, dict]) -> None:
+    """Note the rows and digest of every season of a table, unless they are noted already."""
+    seasons = {
+        season_folder(season): {"rows": summary["rows"], "digest": summary["digest"]}
+        for season, summary in summaries.items()
+    }
+    number, noted = store.latest_note(f"{table}/_seasons")
+    if noted != seasons:
+        store.add_note(f"{table}/_seasons", number + 1, seasons)
+
+
 def replace_changed_seasons(rows: DataFrame, table: str, layout: Layout = Layout()) -> list[Season]:
     """Make ``rows``, which need no key, the whole content of ``table``. Returns the seasons that had to be written."""
     rows = rows.withColumn("season", F.col("season").cast("int"))

@@ -9,7 +9,7 @@ Run them now and then, between loads. They delete nothing: what a repair replace
 
 import logging
 from collections import Counter
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 from py4j.protocol import Py4JJavaError
@@ -93,6 +93,7 @@ class Part:
     published_rows: int | None = None
     found_rows: int | None = None
     state: str = "unverified"
+    published_digest: str | None = None
     is_repaired: bool = False
 
     @property
@@ -107,15 +108,29 @@ class Part:
         return store.latest_note(f"{self.path(warehouse)}/_digests")[1]
 
 
+def _season_of(folder: str) -> int | None:
+    value = folder.removeprefix("season=")
+    return None if value in ("", NULL_PARTITION) else int(value)
+
+
 def _core_parts(store: Store, warehouse: str) -> Iterator[Part]:
     for table in store.visible(f"{warehouse}/core"):
         root = f"{warehouse}/core/{table}"
         folders = [path.rpartition("/")[2] for path in store.glob(f"{root}/season=*")]
-        if not folders and (store.visible(root, at_most=1) or store.exists(f"{root}/_digests")):
+        is_in_seasons = folders or store.exists(f"{root}/_seasons")
+        if not is_in_seasons and (store.visible(root, at_most=1) or store.exists(f"{root}/_digests")):
             folders = [""]
         for folder in folders:
-            value = folder.removeprefix("season=")
-            yield Part(f"core.{table}", folder, None if value in ("", NULL_PARTITION) else int(value))
+            yield Part(f"core.{table}", folder, _season_of(folder))
+
+
+def _lost_seasons(store: Store, warehouse: str, accounted_for: Collection[tuple[str, int | None]]) -> Iterator[Part]:
+    """The seasons that a table listed when it was last published whole, but for those ``accounted_for``."""
+    for table in store.visible(f"{warehouse}/core"):
+        for folder, listed in store.latest_note(f"{warehouse}/core/{table}/_seasons")[1].items():
+            part = Part(f"core.{table}", folder, _season_of(folder), listed["rows"], 0, "missing", listed["digest"])
+            if (part.table_fqn, part.season) not in accounted_for:
+                yield part
 
 
 def _logged_writes(spark: SparkSession, warehouse: str) -> dict[Row, dict[str, int]]:
@@ -143,7 +158,7 @@ def _examine(spark: SparkSession, warehouse: str, part: Part) -> Part:
     store, path = Store(spark, warehouse), part.path(warehouse)
     if not (summary := part.summary(store, warehouse)):
         return part
-    part.published_rows = summary["rows"]
+    part.published_rows, part.published_digest = summary["rows"], summary["digest"]
 
     rows = spark.read.schema(table_schema(spark, table_path(warehouse, part.table_fqn))).parquet(path)
     rows = rows.withColumn("season", F.lit(part.season).cast("int")) if part.folder else rows
@@ -170,8 +185,12 @@ def _examine(spark: SparkSession, warehouse: str, part: Part) -> Part:
 def _examine_core(
     spark: SparkSession, warehouse: str, writes: Mapping[Row, Mapping[str, int]], seasons: Sequence[int] | None
 ) -> list[Part]:
-    stored = list(_core_parts(Store(spark, warehouse), warehouse))
-    parts = [*stored, *_missing_parts(writes, stored)]
+    store = Store(spark, warehouse)
+    parts = list(_core_parts(store, warehouse))
+    # A season that was loaded on its own may have changed since its table's list, so the audit trail speaks for it.
+    loaded = {(table, load.season) for load, tables in writes.items() for table in tables if load.season is not None}
+    parts += _lost_seasons(store, warehouse, loaded | {(part.table_fqn, part.season) for part in parts})
+    parts = [*parts, *_missing_parts(writes, parts)]
     return [_examine(spark, warehouse, part) for part in parts if seasons is None or part.season in seasons]
 
 
@@ -188,11 +207,11 @@ def verify_core(spark: SparkSession, warehouse: str, seasons: Sequence[int] | No
     - ``intact``: it has the files, rows and key digests that were published.
     - ``altered``: a file has gone or come, or a value differs.
     - ``unreadable``: a file cannot be read as the table's Parquet.
-    - ``missing``: a load in effect wrote it, but its folder is gone, as after a stop in the middle of a swap.
+    - ``missing``: a load in effect or its table's last snapshot wrote it, but its folder is gone, as after a stop in
+      the middle of a swap. A season that a later snapshot withdrew is not missing.
     - ``unverified``: it was written without a digest, as by a merge or another tool, and is not read.
 
-    Nothing is written to the warehouse. Player weeks are logged as a whole, so the loss of one of their seasons'
-    folders is not seen here; the next load writes it again.
+    Nothing is written to the warehouse.
     """
     parts = _examine_core(spark, warehouse, _logged_writes(spark, warehouse), seasons)
     return _report(spark, parts).drop("is_repaired")
@@ -204,7 +223,7 @@ def repair_core(spark: SparkSession, warehouse: str, seasons: Sequence[int] | No
     Only the loads behind the damaged parts are replayed, in a working folder. A part is swapped in only if it
     comes out with the very digest that was published, so a repair never takes back a publication that left no
     run, and no other part is touched. A file that another tool added to a part counts as damage and moves out with
-    it. A missing part has lost its digest, and returns as its last audited load left it, with the rows logged then.
+    it. A missing part whose digest went with it returns as its last audited load left it, with the rows logged then.
     The repair is a run, which ends ``partial`` if damage remains, as where the snapshot is damaged too.
     """
     with audited(spark, warehouse, Run("repair_core", None, {"seasons": seasons})) as run:
@@ -229,8 +248,8 @@ def repair_core(spark: SparkSession, warehouse: str, seasons: Sequence[int] | No
 def _restore(spark: SparkSession, warehouse: str, rebuilt: str, part: Part) -> bool:
     """Swap a part in from the warehouse ``rebuilt``, if it is there what it was when it was published."""
     store, table = Store(spark, warehouse), table_path(warehouse, part.table_fqn)
-    replayed, published = part.summary(store, rebuilt), part.summary(store, warehouse)
-    if replayed.get("rows") != part.published_rows or (published and replayed["digest"] != published["digest"]):
+    replayed = part.summary(store, rebuilt)
+    if replayed.get("rows") != part.published_rows or part.published_digest not in (None, replayed["digest"]):
         return False
     if part.state == "missing" and part.folder:
         # The stored schema may have gone with the season.

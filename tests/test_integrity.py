@@ -5,6 +5,7 @@ from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from chalkline.operators.digests import replace_changed_seasons
@@ -123,6 +124,36 @@ def test_vanished_seasons_and_tables_are_found_by_the_audit_trail_and_restored(s
     assert set(ordered(verify_core(spark, warehouse), "state")) == {("intact",)}
 
 
+@pytest.mark.parametrize("lost", [[2023], [2023, 2024]])
+def test_vanished_seasons_of_a_snapshot_are_restored_but_not_withdrawn_ones(spark, tmp_path, warehouse, lost):
+    for seasons in ([2022, 2023, 2024], [2023, 2024]):
+        weeks = write_table(tmp_path / "weeks.parquet", "player_stats", [week("a", 1, season) for season in seasons])
+        ingest.ingest_player_weeks(spark, warehouse, weeks, min_rows=1)
+    published = core_tables(spark, warehouse)
+    for season in lost:
+        Path(warehouse, f"core/player_week_stats/season={season}").rename(tmp_path / f"lost-{season}")
+
+    assert ordered(repair_core(spark, warehouse).where("state != 'intact'")) == [
+        ("core.player_week_stats", season, 1, 0, "missing", True) for season in lost
+    ]
+    assert core_tables(spark, warehouse) == published
+    assert ordered(verify_core(spark, warehouse), "season", "state") == [(2023, "intact"), (2024, "intact")]
+
+
+def test_a_vanished_season_is_not_restored_to_a_state_before_its_correction(spark, tmp_path, warehouse):
+    def weeks(carries):
+        rows = [week("a", 1, 2023), week("a", 1, carries=carries)]
+        return write_table(tmp_path / "weeks.parquet", "player_stats", rows)
+
+    ingest.ingest_player_weeks(spark, warehouse, weeks(carries=1), min_rows=1)
+    maintenance.publish_snapshot(spark, warehouse, weeks(carries=2))
+    Path(warehouse, "core/player_week_stats/season=2024").rename(tmp_path / "lost")
+
+    report = repair_core(spark, warehouse).where("state != 'intact'")
+    assert ordered(report) == [("core.player_week_stats", 2024, 1, 0, "missing", False)]
+    assert last_run(spark, warehouse)[0] == "partial"
+
+
 def test_a_table_without_its_only_season_stays_missing_if_the_snapshot_is_damaged(spark, tmp_path, warehouse):
     ingest.ingest_plays(spark, warehouse, write_table(tmp_path / "plays.parquet", "pbp", [play(1)]), 2024, min_rows=1)
     Path(warehouse, "core/pbp/season=2024").rename(tmp_path / "lost")
