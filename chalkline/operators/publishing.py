@@ -217,7 +217,7 @@ def is_among(column: str, values: Collection) -> Column:
 def upsert(rows: DataFrame, table: str, keys: Sequence[str], partition_column: str) -> None:
     """Let each row replace all stored rows of its key, or add it. All other stored rows stay.
 
-    Null equals null in keys. The key must determine the partition. ``rows`` are read three times, so
+    Null equals null in keys. The key must determine the partition. ``rows`` are read several times, so
     persist or checkpoint them if they are expensive. Streams call this for every batch, so it leaves the
     swap to Spark's dynamic partition overwrite, which keeps no old versions.
     """
@@ -233,7 +233,13 @@ def upsert(rows: DataFrame, table: str, keys: Sequence[str], partition_column: s
         merged = untouched.unionByName(rows, allowMissingColumns=True)
 
     store_schema(spark, table, schema)
-    # Rebalancing gathers small partitions into few files and spreads a large one over many tasks.
-    writer = merged.hint("rebalance", partition_column).write.partitionBy(partition_column)
+    # Either way small partitions are gathered into few files and a large one is spread over many tasks. The batches
+    # of a stateful stream run without adaptive execution. There Spark ignores the hint, and every task would write
+    # a file into every partition.
+    if spark.conf.get("spark.sql.adaptive.enabled").lower() == "true":
+        merged = merged.hint("rebalance", partition_column)
+    else:
+        merged = merged.repartitionByRange(partition_column, *keys)
+    writer = merged.write.partitionBy(partition_column)
     writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(table)
     renew_entry(spark, table)

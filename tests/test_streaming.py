@@ -72,6 +72,16 @@ def test_a_batch_of_this_weeks_games_rewrites_no_earlier_week(spark, tmp_path, w
     assert spark.read.parquet(f"{warehouse}/core/live_scoreboard").count() == 80
 
 
+def test_a_batch_writes_about_one_file_per_week_however_many_tasks_it_has(spark, tmp_path, warehouse):
+    rows = [play(1, 7, game_id=f"2024_{week:02}_T{number}_GUEST") for week in range(1, 11) for number in range(40)]
+    write_table(f"{tmp_path}/arrivals/0.parquet", "pbp", rows)
+    live.stream_scoreboard(spark, f"{tmp_path}/arrivals", warehouse).awaitTermination()
+
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert len(list(Path(warehouse, "core").rglob("*.parquet"))) < 10 + tasks
+    assert spark.read.parquet(f"{warehouse}/core/live_scoreboard").count() == 400
+
+
 def test_run_health_counts_late_runs_in_all_their_windows(spark, tmp_path):
     def run(day, outcome, hour=0):
         return {"component": "load", "started_at": datetime(2024, 3, day, hour), "outcome": outcome, "retry_count": 1}
