@@ -77,7 +77,8 @@ def team_ratings(spark: SparkSession, data_dir: str, tolerance: float = 1e-5) ->
         for iteration in count():
             # The effect of a change in strengths is the matrix times that change.
             corrections = state.select("season", F.col("team_code").alias("opponent"), correction.alias("correction"))
-            pulls = meetings.join(corrections, ["season", "opponent"]).select(
+            # Left to itself, Spark would broadcast them, which takes every team through the driver in each iteration.
+            pulls = meetings.join(corrections.hint("merge"), ["season", "opponent"]).select(
                 *team, (F.col("games") * F.col("correction")).alias("pull")
             )
             state = (

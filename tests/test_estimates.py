@@ -41,6 +41,13 @@ def test_ratings_solve_their_equations(spark, tables):
         assert row.rating == pytest.approx(100 + (sum(margins) + faced) / (len(margins) + 4), abs=1e-5)
 
 
+def test_ratings_broadcast_nothing_through_the_driver(spark, tmp_path, settings):
+    settings({"spark.sql.maxBroadcastTableSize": "1"})
+    game = {"game_id": "g", "season": 2024, "status": "final", "home_team": "OAK", "away_team": "ELM"}
+    ratings = models.team_ratings(spark, write_tables(tmp_path, games=[game | {"home_score": 6, "away_score": 0}]))
+    assert ordered(ratings, "team_code", "rating") == [("ELM", pytest.approx(99)), ("OAK", pytest.approx(101))]
+
+
 def test_percentiles_are_values_of_about_the_right_rank(spark, tables):
     plays = pd.read_parquet(f"{tables}/pbp.parquet")
     plays = plays[plays.play_type.isin(["pass", "run"]) & (plays.posteam.fillna("") != "") & np.isfinite(plays.epa)]
