@@ -39,8 +39,9 @@ from chalkline.scratch import working_folder
 from chalkline.sources.store import Store
 from chalkline.sources.tables import one_location
 
-# The number of buckets is the power of two that gives each at most so many keys.
-KEYS_PER_BUCKET = 4_000_000
+# The number of buckets is the power of two that gives each at most so many keys. One task sorts, writes and compares
+# a bucket, so they are small enough for a single season to keep several cores busy.
+KEYS_PER_BUCKET = 500_000
 
 Season = int | None
 

@@ -129,13 +129,13 @@ def swap_in(spark: SparkSession, table: str, parts: dict[str, str | None]) -> No
             store.move(incoming, live)
 
 
-def overwrite_table(rows: DataFrame, table: str) -> DataFrame:
+def overwrite_table(rows: DataFrame, table: str, partition_column: str | None = None) -> DataFrame:
     """Overwrite a table that can always be made again, such as a staging table, and return it as it reads back.
 
     This is Spark's own overwrite, which keeps no old version and leaves the table absent if the job fails.
     """
     spark = rows.sparkSession
-    rows.write.mode("overwrite").parquet(table)
+    rows.write.option("partitionOverwriteMode", "static").parquet(table, "overwrite", partition_column)
     store_schema(spark, table, rows.schema)
     renew_entry(spark, table)
     return spark.read.schema(rows.schema).parquet(table)

@@ -23,9 +23,10 @@ from pyspark.sql import functions as F
 from chalkline.operators.changes import PLAY_KEY, count_changes
 from chalkline.operators.digests import Reload, count_reload_changes
 from chalkline.operators.logs import append_to_log
-from chalkline.operators.publishing import Layout, check_compatible, overwrite_table, replace_table
+from chalkline.operators.publishing import Layout, check_compatible, replace_table
 from chalkline.plans.audit import Run, audited, log_source_files
 from chalkline.plans.quality import GAMES_GATE, PLAYER_WEEKS_GATE, PLAYS_GATE, TEAMS_GATE, sort_out_rows
+from chalkline.plans.staging import copy_into_staging
 from chalkline.reports.plays import derive_scoring_events
 from chalkline.scratch import working_folder
 from chalkline.sources.datasets import GAMES, PLAYER_WEEKS, PLAYS, conform, find_dataset
@@ -113,9 +114,10 @@ def stage_delivery(
     raw = log_source_files(spark, warehouse, run, logged_as, delivery, origin_url=origin_url)
     run.counts |= {f"raw_{name}": value for name, value in raw.items()}
 
-    delivered, written = read_delivery(spark, f"{warehouse}/{raw['snapshot']}"), Observation()
-    staged = overwrite_table(delivered.observe(written, F.count("*").alias("rows")), f"{warehouse}/stg/{dataset}")
-    rows = run.counts["stg_rows"] = written.get["rows"]
+    snapshot, size = f"{warehouse}/{raw['snapshot']}", F.count("*").alias("rows")
+    delivered = read_delivery(spark, snapshot)
+    staged, figures = copy_into_staging(delivered, f"{warehouse}/stg/{dataset}", size, snapshots={None: snapshot})
+    rows = run.counts["stg_rows"] = figures["rows"]
     run.wrote(f"stg.{dataset}", rows, note=STAGING_NOTE if season is None else f"{STAGING_NOTE} (season={season})")
     return staged, rows
 

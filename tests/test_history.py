@@ -93,6 +93,16 @@ def test_backfilled_seasons_have_provenance_a_size_gate_and_change_counts(spark,
     assert statistics[0] == ("core.pbp", "season=2011; ins=2 upd=0 del=0")
 
 
+def test_a_load_stages_the_delivered_file_as_it_is_in_place_of_the_last(spark, tmp_path, warehouse):
+    for number in (1, 2):
+        delivery = write_table(tmp_path / f"{number}.parquet", "pbp", [play(number), play(9, 2023)])
+        staged, rows = ingest.stage_delivery(spark, warehouse, Run("ingest_plays", None, {}), "pbp", delivery)
+
+    assert Path(warehouse, "stg/pbp/2.parquet").read_bytes() == Path(delivery).read_bytes()
+    assert (rows, ordered(staged, "play_id")) == (2, [(2,), (9,)])
+    assert ordered(read_table(spark, f"{warehouse}/stg/pbp"), "play_id") == [(2,), (9,)]
+
+
 def test_core_is_rebuilt_as_it_stood_without_core_staging_or_the_deliveries(spark, tmp_path, warehouse):
     def deliver(like, rows):
         return write_table(tmp_path / "delivery.parquet", like, rows)
