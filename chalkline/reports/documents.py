@@ -6,7 +6,7 @@ always give the same text, so documents can be rebuilt at any time instead of be
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chalkline.functions.expressions import YARD_METRICS, scoring_columns
@@ -20,6 +20,9 @@ KEY_PLAYS = 3
 # A search term is a run of letters and digits.
 TERM = r"[\p{L}\p{N}]+"
 
+# A task indexes documents with about so many terms in all, which bounds its memory.
+TERMS_PER_TASK = 1_000_000
+
 # The usual BM25 parameters: how fast repeats of a term stop counting, and how much length is held against
 # a document.
 BM25_K1 = 1.2
@@ -149,13 +152,17 @@ def build_search_index(spark: SparkSession, data_dir: str, index_dir: str) -> No
     )
     terms = F.regexp_extract_all(F.lower("document"), F.lit(TERM), 0)
     documents = games.unionByName(player_seasons).withColumn("length", F.size(terms))
-    documents.write.mode("overwrite").parquet(f"{index_dir}/documents")
+    corpus = Observation()
+    documents.observe(corpus, F.sum("length").alias("terms")).write.mode("overwrite").parquet(f"{index_dir}/documents")
 
-    # Hashing on term and document spreads a common term over all files. Sorting each file by term then
-    # lets a search skip the row groups that cannot hold its terms.
+    # Documents compress so well that their bytes say little about their postings, so they are dealt out by their
+    # number of terms. Each is then counted within its task, with no shuffle of postings, and a common term is spread
+    # over all files. Sorting each file by term lets a search skip the row groups that cannot hold its terms.
+    tasks = max(spark.sparkContext.defaultParallelism, (corpus.get["terms"] or 0) // TERMS_PER_TASK + 1)
     postings = (
         spark.read.schema(documents.schema)
         .parquet(f"{index_dir}/documents")
+        .repartition(tasks, "doc_id")
         .select("doc_id", "length", F.explode(terms).alias("term"))
         .groupBy("term", "doc_id", "length")
         .agg(F.count("*").alias("occurrences"))

@@ -171,6 +171,16 @@ def test_search_ranks_like_bm25_computed_document_by_document(spark, index_dir):
     assert ordered(hits, "question_no", "rank", "doc_id", "score") == expected
 
 
+def test_the_terms_that_one_task_indexes_are_bounded(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(documents, "TERMS_PER_TASK", 400, raising=False)
+    weeks = [{"player_id": f"p{number}", "season": 2024, "week": 1} for number in range(400)]
+    documents.build_search_index(spark, write_tables(tmp_path, player_stats=weeks), f"{tmp_path}/index")
+
+    terms = [pd.read_parquet(file).occurrences.sum() for file in (tmp_path / "index/postings").glob("*.parquet")]
+    assert sum(terms) == pd.read_parquet(tmp_path / "index/documents").length.sum()
+    assert max(terms) < 2 * 400
+
+
 def test_questions_about_a_player_s_season_find_that_season(spark, index_dir):
     seasons = documents.player_season_documents(spark, MEDIUM_SAMPLE).orderBy("player_id", "season").collect()[::50]
     questions = [f"How many yards did {season.player_name} gain in {season.season}?" for season in seasons]
