@@ -9,12 +9,12 @@ import logging
 import re
 from collections import defaultdict
 from collections.abc import Callable, Collection, Mapping
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chalkline.operators.publishing import overwrite_table, widen
+from chalkline.operators.publishing import widen
 from chalkline.plans.audit import (
     Receipt,
     Run,
@@ -29,6 +29,7 @@ from chalkline.plans.audit import (
 )
 from chalkline.plans.ingest import FIRST_SEASON, PLAY_LOADS, STAGING_NOTE, publish_plays, with_season
 from chalkline.plans.quality import PLAYS_GATE
+from chalkline.plans.staging import copy_into_staging, rewrite_into_staging
 from chalkline.scratch import ensure_checkpoint_dir
 from chalkline.sources.landing import hash_files
 from chalkline.sources.store import Store
@@ -110,14 +111,18 @@ def sync_plays(
         receipts[season] = Receipt(run, f"pbp_{season}", (origin_urls or {}).get(parts[season]), parts[season])
 
     def load(runs: Mapping[int, Run]) -> None:
-        files = {season: _read_season(spark, warehouse, runs[season].counts["raw_snapshot"], season) for season in runs}
+        snapshots = {season: f"{warehouse}/{run.counts['raw_snapshot']}" for season, run in runs.items()}
+        kept = {season: read_delivery(spark, snapshot) for season, snapshot in snapshots.items()}
+        files = {season: with_season(rows, season) for season, rows in kept.items()}
         delivered = _stack([rows.withColumn("file_season", F.lit(season)) for season, rows in files.items()])
         sizes = [F.count_if(F.col("file_season") == season).alias(str(season)) for season in runs]
-        counted = Observation()
-        staged = overwrite_table(delivered.observe(counted, *sizes), f"{warehouse}/stg/pbp")
+        stage = partial(copy_into_staging, snapshots=snapshots, numbered_by="file_season")
+        if not all("season" in rows.columns for rows in kept.values()):
+            stage = rewrite_into_staging
+        staged, staged_rows = stage(delivered, f"{warehouse}/stg/pbp", *sizes)
 
         # Files with the same columns are published together, so that a rejected file's new column stays out of core.
-        admitted, staged_rows = defaultdict(dict), counted.get
+        admitted = defaultdict(dict)
         for season, run in runs.items():
             rows = run.counts["stg_rows"] = staged_rows[str(season)]
             try:
@@ -129,7 +134,7 @@ def sync_plays(
                 admitted[tuple(files[season].columns)][season] = run
         for columns, alike in admitted.items():
             plays = staged.where(F.col("season") == F.col("file_season")).select(*(f"`{name}`" for name in columns))
-            publish_plays(plays, warehouse, alike, sum(staged_rows.values()))
+            publish_plays(plays, warehouse, alike, sum(staged_rows.values()), is_filed_by_season=True)
 
     outcomes = _load_in_batches(spark, warehouse, folder, receipts, seasons_per_batch, load)
     return {season: outcomes.get(season, "unchanged") for season in parts}

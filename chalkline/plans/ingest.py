@@ -220,11 +220,13 @@ def publish_plays(
     expected_rows: int,
     min_rows: int = 0,
     on_published: Callable[[str], None] | None = None,
+    is_filed_by_season: bool = False,
 ) -> None:
     """Replace the season of each of the ``runs`` in ``core.pbp`` and ``core.scoring_event``, if it has changed.
 
     A season with repeated keys or under ``min_rows`` plays is left as it is, and its run gets that ``error``.
-    The other runs get their statistics and end ``ok``.
+    The other runs get their statistics and end ``ok``. ``is_filed_by_season`` says that no file of ``plays`` gives
+    rows to two seasons, which spares them a shuffle.
     """
     spark = plays.sparkSession
     targets = {"pbp": (plays, PLAY_KEY), "scoring_event": (derive_scoring_events(plays), [*PLAY_KEY, "scoring_type"])}
@@ -247,7 +249,8 @@ def publish_plays(
 
         for table, reload in reloads.items():
             # Without a shuffle, every task might write a file for each season.
-            layout = LAYOUTS[table] if len(clean) == 1 else replace(LAYOUTS[table], spread="rebalance")
+            is_mixed = len(clean) > 1 and not is_filed_by_season
+            layout = replace(LAYOUTS[table], spread="rebalance") if is_mixed else LAYOUTS[table]
             is_first_load = not table_exists(spark, reload.table)
             written = reload.publish(layout, clean)
             for season in clean:

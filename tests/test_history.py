@@ -66,6 +66,20 @@ def test_a_sync_loads_what_is_new_by_checksum_and_goes_on_after_failures(spark,
     ]
 
 
+def test_a_sync_stages_the_season_files_as_they_are(spark, tmp_path, warehouse):
+    delivered = [
+        write_table(tmp_path / "seasons/2023.parquet", "pbp", [play(1, 2023), play(2, 2024)]),
+        write_table(tmp_path / "seasons/2024/part.parquet", "pbp_reload", [play(1, no_huddle=1)]),
+    ]
+    assert sync_plays(spark, warehouse, f"{tmp_path}/seasons", min_rows=1) == {2023: "ok", 2024: "ok"}
+
+    staged = sorted(Path(warehouse, "stg").rglob("*.parquet"))
+    assert [file.read_bytes() for file in staged] == [Path(file).read_bytes() for file in delivered]
+    rows = ordered(read_table(spark, f"{warehouse}/stg/pbp"), "file_season", "play_id", "no_huddle")
+    assert rows == [(2023, 1, None), (2023, 2, None), (2024, 1, 1)]
+    assert ordered(read_table(spark, f"{warehouse}/core/pbp"), "season", "play_id") == [(2023, 1), (2024, 1)]
+
+
 def test_an_unreadable_season_file_is_logged_and_fails_alone(spark, tmp_path, warehouse):
     for season in (2011, 2012):
         write_table(tmp_path / f"seasons/{season}.parquet", "pbp", [play(1, season)])
