@@ -81,9 +81,15 @@ def _stored_summaries(spark: SparkSession, table: str, seasons: Collection[Seaso
 
 
 def _publish(
-    rows: DataFrame, table: str, summaries: dict[Season, dict], is_whole: bool, layout: Layout, digests: str
+    rows: DataFrame,
+    table: str,
+    summaries: dict[Season, dict],
+    is_whole: bool,
+    layout: Layout,
+    digests: str,
+    written: str | None = None,
 ) -> list[Season]:
-    """Write the seasons whose ``summaries`` tell of other content than is stored, and return them.
+    """Replace the seasons whose ``summaries`` tell of other content than is stored, and return them.
 
     Each season then gets its summary, and the key digests in its folder below ``digests``, if any.
     """
@@ -100,7 +106,7 @@ def _publish(
             for season, summary in summaries.items()
             if any(stored.get(season, {}).get(figure) != summary[figure] for figure in ("rows", "digest"))
         ]
-        replace_seasons(rows, table, changed, layout, withdrawn=stored.keys() - summaries.keys())
+        replace_seasons(rows, table, changed, layout, withdrawn=stored.keys() - summaries.keys(), written=written)
 
     renewed = {}
     for season, summary in summaries.items():
@@ -153,6 +159,7 @@ class Reload:
     changes: dict[Season, dict] = field(default_factory=dict, init=False)
     _summaries: dict[Season, dict] = field(default_factory=dict, init=False)
     _buckets: int = field(default=1, init=False)
+    _written: str | None = field(default=None, init=False)
 
     def __post_init__(self) -> None:
         if self.seasons is not None:
@@ -160,10 +167,20 @@ class Reload:
         self.rows = self.rows.withColumn("season", F.col("season").cast("int"))
         self.key = ["season", *(name for name in self.key if name != "season")]
 
+    def write_ahead(self, layout: Layout) -> None:
+        """Write the rows into ``folder`` now, as they are to be stored, so that their source is read only once.
+
+        The digests then come from these files, and ``publish`` swaps them in. The write is in vain for a season that
+        is unchanged or rejected, so it suits rows that are few beside their source, or sure to be published.
+        """
+        self._written = f"{self.folder}/rows"
+        layout.write(self.rows, self._written, by_season=True)
+        self.rows = self.rows.sparkSession.read.schema(self.rows.schema).parquet(self._written)
+
     def _write_digests(self) -> DataFrame:
         """``key, copies, digest`` of the delivered rows. The copies of a key are combined before any shuffle."""
         spark = self.rows.sparkSession
-        folder = Store(spark, self.folder).full_name(self.folder)
+        folder = Store(spark, self.folder).full_name(f"{self.folder}/keys")
         digests = (
             self.rows.select(F.struct(*self.key).alias("key"), content_digest(self.rows).alias("digest"))
             .groupBy("key")
@@ -229,7 +246,7 @@ class Reload:
         }
         if any(self.changes[season]["duplicate_keys"] for season in summaries):
             raise ValueError(f"rows with repeated keys cannot be published to {self.table}")
-        return _publish(self.rows, self.table, summaries, is_whole, layout, self.folder)
+        return _publish(self.rows, self.table, summaries, is_whole, layout, f"{self.folder}/keys", self._written)
 
 
 def count_reload_changes(*reloads: Reload) -> None:

@@ -175,20 +175,23 @@ def replace_seasons(
     seasons: Collection[int | None],
     layout: Layout = Layout(spread="as_read"),
     withdrawn: Collection[int | None] = (),
+    written: str | None = None,
 ) -> None:
     """Make the rows of ``seasons`` the whole content of those seasons, creating the table if need be.
 
     A season for which there are no rows is cleared, and those that are ``withdrawn`` are removed. Other seasons
-    are not rewritten, and read a new column as null.
+    are not rewritten, and read a new column as null. If the job has ``written`` the rows by season into its own
+    working folder already, those files are swapped in.
     """
     spark, store = rows.sparkSession, Store(rows.sparkSession, table)
     rows = rows.where(is_among("season", seasons)).withColumn("season", F.col("season").cast("int"))
     schema = check_compatible(rows, table)
 
     with working_folder(spark, "_incoming", table) as folder:
-        if seasons:
-            layout.write(rows, f"{folder}/rows", by_season=True)
-        parts = {name: f"{folder}/rows/{name}" for name in map(season_folder, seasons)}
+        files = written or f"{folder}/rows"
+        if seasons and not written:
+            layout.write(rows, files, by_season=True)
+        parts = {name: f"{files}/{name}" for name in map(season_folder, seasons)}
         for incoming in parts.values():
             if not store.exists(incoming):
                 rows.drop("season").limit(0).write.parquet(incoming)

@@ -64,7 +64,8 @@ def loads_in_effect(spark: SparkSession, warehouse: str, run_id: str | None = No
 
     def last_loads(moment: datetime, condition: Column) -> set[Row]:
         params = F.from_json("params_json", "season int, season_min int")
-        load = F.struct("ended_at", "run_id", "component", "source", "started_at", "params.*")
+        staged_rows = F.from_json("counts_json", "stg_rows bigint")["stg_rows"].alias("staged_rows")
+        load = F.struct("ended_at", "run_id", "component", "source", "started_at", "params.*", staged_rows)
         replaced = F.when(F.col("component").isin(*ingest.PLAY_LOADS), "plays").otherwise(F.col("component"))
         latest = (
             runs.where(condition & F.col("outcome").isin("ok", "partial"))
@@ -150,12 +151,15 @@ def replay_load(spark: SparkSession, warehouse: str, target: str, load: Row, sna
     else:
         (path,) = snapshots.values()
         rows = read_delivery(spark, path)
+        # A verified snapshot has the rows that its load staged. Backfills stage nothing, and so log no such number.
+        size = rows.count() if load.staged_rows is None else load.staged_rows
         if load.component in FEED_LOADS:
-            ingest.publish_league_feed(rows, target, run, FEED_LOADS[load.component], path, rows.count())
+            ingest.publish_league_feed(rows, target, run, FEED_LOADS[load.component], path, size)
         elif load.component == "ingest_player_weeks":
-            ingest.publish_player_weeks(rows, target, run, load.season_min, rows.count())
+            ingest.publish_player_weeks(rows, target, run, load.season_min, size)
         else:
-            ingest.publish_plays(ingest.with_season(rows, load.season), target, {load.season: run}, rows.count())
+            plays = ingest.with_season(rows, load.season)
+            ingest.publish_plays(plays, target, {load.season: run}, size, is_replay=True)
     if run.error:
         raise run.error
     return run

@@ -144,6 +144,27 @@ def test_core_is_rebuilt_as_it_stood_without_core_staging_or_the_deliveries(spar
     assert (run.outcome, replayed) == ("ok", [2023, None, 2024])
 
 
+def test_a_rebuild_reads_a_snapshot_of_plays_only_to_write_its_season(spark, tmp_path, warehouse, monkeypatch):
+    plays = [play(1, touchdown=1), play(None, safety=1, posteam=None), play(2, game_id=None), play(9, None)]
+    run_id = ingest.ingest_plays(spark, warehouse, write_table(tmp_path / "plays.parquet", "pbp", plays), 2024, 1)
+    frame = type(spark.range(0))
+
+    def count_all_but_snapshots(rows, count=frame.count):
+        assert not any("/raw/" in name for name in rows.inputFiles())
+        return count(rows)
+
+    def compare_without_the_snapshot(*reloads, compare=ingest.count_reload_changes):
+        damage(warehouse, "raw/**/*.parquet")
+        compare(*reloads)
+
+    monkeypatch.setattr(frame, "count", count_all_but_snapshots)
+    monkeypatch.setattr(ingest, "count_reload_changes", compare_without_the_snapshot)
+    rebuild_core(spark, warehouse, run_id, f"{tmp_path}/rebuilt")
+    rebuilt = core_tables(spark, f"{tmp_path}/rebuilt")
+    assert rebuilt == core_tables(spark, warehouse)
+    assert {name: len(rows) for name, (_, rows) in rebuilt.items()} == {"core.pbp": 3, "core.scoring_event": 2}
+
+
 def test_the_schedule_the_feeds_and_the_injuries_are_rebuilt_too(spark, tmp_path, warehouse):
     games = "game_id,season,gameday,home_team,away_team\ng,2024,2024-09-01,OAK,ELM\nbad,x,,,\nold,2001,,,\n"
     landing = write_files(tmp_path / "landing", {"games/_a.csv": games, "teams/a.csv": "team,season\nOAK,2024\n"})

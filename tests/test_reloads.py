@@ -86,6 +86,12 @@ def test_a_reload_of_plays_counts_its_changes_without_opening_a_stored_data_file
     assert set(Path(warehouse, "core").rglob("*")) == files
 
 
+def test_scoring_events_are_published_without_another_pass_over_the_plays(spark, tmp_path, warehouse):
+    delivery = write_table(tmp_path / "plays.parquet", "pbp", [play(1, touchdown=1), play(2), play(3, 2023, safety=1)])
+    ingest.ingest_plays(spark, warehouse, delivery, 2024, 1, on_published=lambda _: damage(f"{warehouse}/stg/pbp"))
+    assert listed(read_table(spark, f"{warehouse}/core/scoring_event"), "play_id", "scoring_type") == [(1, "TD")]
+
+
 def test_digests_lapse_when_the_season_the_key_or_a_type_changes(spark, warehouse):
     rows = spark.range(4).selectExpr("id", "2024 AS season", "int(id * 2) AS v")
     reload(rows, warehouse)
