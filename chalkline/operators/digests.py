@@ -173,9 +173,14 @@ class Reload:
         The digests then come from these files, and ``publish`` swaps them in. The write is in vain for a season that
         is unchanged or rejected, so it suits rows that are few beside their source, or sure to be published.
         """
-        self._written = f"{self.folder}/rows"
-        layout.write(self.rows, self._written, by_season=True)
-        self.rows = self.rows.sparkSession.read.schema(self.rows.schema).parquet(self._written)
+        layout.write(self.rows, f"{self.folder}/rows", by_season=True)
+        self.use_written(f"{self.folder}/rows")
+
+    def use_written(self, written: str) -> None:
+        """Like ``write_ahead``, for rows that the job has ``written`` by season into its working folder already."""
+        rows = self.rows.sparkSession.read.schema(self.rows.schema).parquet(written)
+        self.rows = rows if self.seasons is None else rows.where(is_among("season", self.seasons))
+        self._written = written
 
     def _write_digests(self) -> DataFrame:
         """``key, copies, digest`` of the delivered rows. The copies of a key are combined before any shuffle."""

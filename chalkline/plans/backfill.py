@@ -8,13 +8,15 @@ done already is learned from the audit trail, so after a stop the same call carr
 import logging
 import re
 from collections import defaultdict
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Mapping, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
-from chalkline.operators.publishing import widen
+from chalkline.operators.changes import PLAY_KEY
+from chalkline.operators.publishing import season_folder, widen
 from chalkline.plans.audit import (
     Receipt,
     Run,
@@ -27,13 +29,13 @@ from chalkline.plans.audit import (
     log_start,
     source_files,
 )
-from chalkline.plans.ingest import FIRST_SEASON, PLAY_LOADS, STAGING_NOTE, publish_plays, with_season
+from chalkline.plans.ingest import FIRST_SEASON, LAYOUTS, PLAY_LOADS, STAGING_NOTE, publish_plays, with_season
 from chalkline.plans.quality import PLAYS_GATE
 from chalkline.plans.staging import copy_into_staging, rewrite_into_staging
-from chalkline.scratch import ensure_checkpoint_dir
+from chalkline.scratch import ensure_checkpoint_dir, working_folder
 from chalkline.sources.landing import hash_files
 from chalkline.sources.store import Store
-from chalkline.sources.tables import LoadRejected, read_delivery, reject_hidden_files
+from chalkline.sources.tables import LoadRejected, read_delivery, reject_hidden_files, table_exists
 
 logger = logging.getLogger(__name__)
 
@@ -116,25 +118,31 @@ def sync_plays(
         files = {season: with_season(rows, season) for season, rows in kept.items()}
         delivered = _stack([rows.withColumn("file_season", F.lit(season)) for season, rows in files.items()])
         sizes = [F.count_if(F.col("file_season") == season).alias(str(season)) for season in runs]
-        stage = partial(copy_into_staging, snapshots=snapshots, numbered_by="file_season")
-        if not all("season" in rows.columns for rows in kept.values()):
-            stage = rewrite_into_staging
-        staged, staged_rows = stage(delivered, f"{warehouse}/stg/pbp", *sizes)
-
-        # Files with the same columns are published together, so that a rejected file's new column stays out of core.
-        admitted = defaultdict(dict)
-        for season, run in runs.items():
-            rows = run.counts["stg_rows"] = staged_rows[str(season)]
-            try:
-                PLAYS_GATE.admit(parts[season], files[season].columns, rows, min_rows)
-            except LoadRejected as rejection:
-                run.error = rejection
-            else:
-                run.wrote("stg.pbp", rows, note=f"{STAGING_NOTE} (season={season})")
-                admitted[tuple(files[season].columns)][season] = run
-        for columns, alike in admitted.items():
-            plays = staged.where(F.col("season") == F.col("file_season")).select(*(f"`{name}`" for name in columns))
-            publish_plays(plays, warehouse, alike, sum(staged_rows.values()), is_filed_by_season=True)
+        with working_folder(spark, "_incoming", warehouse) as incoming:
+            written = f"{incoming}/pbp"
+            stage = partial(copy_into_staging, snapshots=snapshots, numbered_by="file_season")
+            if not all("season" in rows.columns for rows in kept.values()):
+                stage = rewrite_into_staging
+            elif _can_write_ahead(files, warehouse):
+                # Staging reads every value, and the same pass can write the seasons. They enter core after the gates.
+                stage = partial(stage, read_by=partial(_write_seasons, files[min(files)].columns, written))
+            staged, staged_rows = stage(delivered, f"{warehouse}/stg/pbp", *sizes)
+            written_to = written if table_exists(spark, written) else None
+
+            # Files with the same columns are published together, so a rejected file's new column stays out of core.
+            admitted = defaultdict(dict)
+            for season, run in runs.items():
+                rows = run.counts["stg_rows"] = staged_rows[str(season)]
+                try:
+                    PLAYS_GATE.admit(parts[season], files[season].columns, rows, min_rows)
+                except LoadRejected as rejection:
+                    run.error = rejection
+                else:
+                    run.wrote("stg.pbp", rows, note=f"{STAGING_NOTE} (season={season})")
+                    admitted[tuple(files[season].columns)][season] = run
+            for columns, alike in admitted.items():
+                plays, expected_rows = _own_plays(staged, columns), sum(staged_rows.values())
+                publish_plays(plays, warehouse, alike, expected_rows, is_filed_by_season=True, written_to=written_to)
 
     outcomes = _load_in_batches(spark, warehouse, folder, receipts, seasons_per_batch, load)
     return {season: outcomes.get(season, "unchanged") for season in parts}
@@ -154,6 +162,28 @@ def _stack(deliveries: list[DataFrame]) -> DataFrame:
     return reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), deliveries)
 
 
+def _own_plays(filed: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Those ``columns`` of the plays that lie in the file of their own season."""
+    return filed.where(F.col("season") == F.col("file_season")).select(*(f"`{name}`" for name in columns))
+
+
+def _can_write_ahead(files: Mapping[int, DataFrame], warehouse: str) -> bool:
+    """Whether the seasons' ``files`` fit one table of plays, and none can turn out to be stored just so already."""
+    first, *others = files.values()
+    stored = Store(first.sparkSession, warehouse).visible(f"{warehouse}/core/pbp")
+    return (
+        set(PLAY_KEY) <= set(first.columns)
+        and isinstance(first.schema["season"].dataType, NumericType)
+        and all(rows.columns == first.columns for rows in others)
+        and not any(season_folder(season) in stored for season in files)
+    )
+
+
+def _write_seasons(columns: Sequence[str], folder: str, filed: DataFrame) -> None:
+    plays = _own_plays(filed, columns).withColumn("season", F.col("season").cast("int"))
+    LAYOUTS["pbp"].write(plays, folder, by_season=True)
+
+
 def _play_loads(spark: SparkSession, warehouse: str) -> DataFrame:
     """The runs that tried to load a season of plays, with their ``delivery`` and ``season``."""
     runs = current_runs(spark, warehouse).where(F.col("component").isin(*PLAY_LOADS))

@@ -5,7 +5,7 @@ the delivered files themselves are copied in, wherever they hold all the table's
 """
 
 import posixpath
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation
@@ -23,14 +23,24 @@ def rewrite_into_staging(rows: DataFrame, table: str, *figures: Column) -> tuple
     return overwrite_table(rows.observe(observed, *figures), table), observed.get
 
 
+def _read_every_value(rows: DataFrame) -> None:
+    rows.write.format("noop").mode("overwrite").save()
+
+
 def copy_into_staging(
-    rows: DataFrame, table: str, *figures: Column, snapshots: Mapping[int | None, str], numbered_by: str | None = None
+    rows: DataFrame,
+    table: str,
+    *figures: Column,
+    snapshots: Mapping[int | None, str],
+    numbered_by: str | None = None,
+    read_by: Callable[[DataFrame], None] = _read_every_value,
 ) -> tuple[DataFrame, dict]:
     """Like ``rewrite_into_staging``, for ``rows`` that are the unchanged content of the ``snapshots``.
 
     Those are files or folders that lie side by side. If there are several, ``rows`` have the key of theirs in the
     added column ``numbered_by``. Every value is still read first, so a damaged file fails here and is never staged.
-    Snapshots with folders inside are rewritten, as the names of those may stand for columns.
+    A caller that has a use for this pass gives its own action over all rows and columns as ``read_by``. Snapshots
+    with folders inside are rewritten without it, as the names of those may stand for columns.
     """
     spark, store = rows.sparkSession, Store(rows.sparkSession, table)
     places = {}
@@ -42,7 +52,7 @@ def copy_into_staging(
         return rewrite_into_staging(rows, table, *figures)
 
     observed, schema = Observation(), stored_form(rows.schema, numbered_by)
-    rows.observe(observed, *figures).write.format("noop").mode("overwrite").save()
+    read_by(rows.observe(observed, *figures))
 
     (root,) = {posixpath.dirname(snapshot) for snapshot in snapshots.values()}
     files = spark.createDataFrame(pa.table({"local_path": list(places)}))

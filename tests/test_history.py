@@ -7,10 +7,11 @@ from contextlib import suppress
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from chalkline.plans import ingest
+from chalkline.plans import backfill, ingest
 from chalkline.plans.audit import Run, compact_audit_trail, current_runs, log_start, source_files
 from chalkline.plans.backfill import backfill_plays, sync_plays
 from chalkline.plans.injuries import ingest_injuries
@@ -80,6 +81,54 @@ def test_a_sync_stages_the_season_files_as_they_are(spark, tmp_path, warehouse):
     assert ordered(read_table(spark, f"{warehouse}/core/pbp"), "season", "play_id") == [(2023, 1), (2024, 1)]
 
 
+def test_a_sync_reads_the_files_of_new_seasons_only_while_staging_them(spark, tmp_path, warehouse, monkeypatch):
+    def stage_and_damage(*arguments, stage=backfill.copy_into_staging, **options):
+        staged = stage(*arguments, **options)
+        for zone in ("raw", "stg"):
+            damage(warehouse, f"{zone}/**/*.parquet")
+        return staged
+
+    for season in (2023, 2024):
+        write_table(tmp_path / f"seasons/{season}.parquet", "pbp", [play(1, season, touchdown=1), play(2, season)])
+    monkeypatch.setattr(backfill, "copy_into_staging", stage_and_damage)
+    assert sync_plays(spark, warehouse, f"{tmp_path}/seasons", min_rows=1) == {2023: "ok", 2024: "ok"}
+    sizes = {name: len(rows) for name, (_, rows) in core_tables(spark, warehouse).items()}
+    assert sizes == {"core.pbp": 4, "core.scoring_event": 2}
+
+
+def test_new_seasons_with_odd_rows_enter_core_only_through_the_gates(spark, tmp_path, warehouse):
+    files = {
+        2011: [play(None, 2011, touchdown=1), play(1, 2011, game_id=None), play(2, None), play(3, 2012)],
+        2012: [play(1, None), play(2, 2011)],
+        2013: [play(None, 2013, safety=1)] * 2,
+        2014: [play(1, 2014, safety=1)],
+        2015: [],
+    }
+    for season, plays in files.items():
+        write_table(tmp_path / f"seasons/{season}.parquet", "pbp", plays)
+    sync_plays(spark, warehouse, f"{tmp_path}/seasons", min_rows=2)
+
+    runs = current_runs(spark, warehouse).orderBy("params_json").collect()
+    assert [run.error_code for run in runs] == [None, None, "DUPLICATE_KEYS", "TOO_FEW_ROWS", "TOO_FEW_ROWS"]
+    assert [json.loads(run.counts_json)["stg_rows"] for run in runs] == [4, 2, 2, 1, 0]
+    assert not any(run.retry_count for run in runs)
+    assert ordered(read_table(spark, f"{warehouse}/core/pbp"), "season", "play_id") == [(2011, None), (2011, 1)]
+    assert ordered(read_table(spark, f"{warehouse}/core/scoring_event"), "season", "play_id") == [(2011, None)]
+
+
+def test_a_season_file_with_one_damaged_column_is_never_staged(spark, tmp_path, warehouse):
+    file = write_table(tmp_path / "seasons/2011.parquet", "pbp", [play(1, 2012, yards_gained=3)])
+    position = pq.read_schema(file).names.index("yards_gained")
+    column = pq.read_metadata(file).row_group(0).column(position)
+    # The damage is made up for the test, and lies in a row that the season does not keep.
+    with open(file, "r+b") as stream:
+        stream.seek(column.data_page_offset)
+        stream.write(b"\xff" * 8)
+
+    assert sync_plays(spark, warehouse, f"{tmp_path}/seasons", min_rows=1) == {2011: "fail"}
+    assert not Path(warehouse, "stg").exists()
+
+
 def test_an_unreadable_season_file_is_logged_and_fails_alone(spark, tmp_path, warehouse):
     for season in (2011, 2012):
         write_table(tmp_path / f"seasons/{season}.parquet", "pbp", [play(1, season)])
