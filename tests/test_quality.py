@@ -171,6 +171,32 @@ def test_weekly_rows_are_tied_to_person_game_and_listed_position(spark, tmp_path
     assert spark.read.parquet(f"{warehouse}/audit/quarantine_player_game").count() == 4
 
 
+def test_weekly_rows_with_null_keys_keep_their_person_and_match_nothing_else(spark, tmp_path, warehouse):
+    whole = week("b", recent_team="OAK", opponent_team="OAK")
+    lacking = ["player_id", "season", "recent_team", "week", "opponent_team", "season_type"]
+    weeks = [whole | {name: None, "fantasy_points_ppr": float(number)} for number, name in enumerate(lacking)]
+    listing = week("b", team="OAK", position="K")
+    tables = write_tables(
+        tmp_path,
+        player_stats=[whole, *weeks] * 2,
+        players=[player("a", "7"), player("b", "7"), player("b", "8"), player("b", "8"), player(None, "8")],
+        games=[game(name, week=1, season_type="REG", away_team=side) for name, side in [("g", "OAK"), ("h", None)]],
+        rosters=[listing, *(listing | {name: None} for name in ("player_id", "season", "team", "week"))],
+    )
+    facts = second_sources.player_game_facts(spark, tables, warehouse).orderBy("fantasy_points_ppr")
+    assert listed(facts, "entity_id", "game_id", "roster_position", "verdict") == [
+        ("a", "g", "K", "mapped"),
+        (None, "g", None, "unknown_player"),
+        *[("a", None, None, "unknown_game")] * 3,
+        *[("a", None, "K", "unknown_game")] * 2,
+    ]
+    stored, quarantined = (
+        listed(spark.read.parquet(f"{warehouse}/{table}"), "source", "source_snapshot", "retrieved_at")
+        for table in ("core/player_game", "audit/quarantine_player_game")
+    )
+    assert quarantined == stored * 6 and all(stored[0])
+
+
 def test_category_tables_are_typed_and_narrow(spark, tmp_path, warehouse):
     tables = write_tables(tmp_path, player_stats=[week("a", carries=3, rushing_tds=0, attempts=0)])
     view = maintenance.player_category_stats(spark, tables, warehouse)

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from chalkline.operators import changes
-from chalkline.plans import maintenance, quality
+from chalkline.plans import maintenance, quality, second_sources
 from chalkline.reports import documents, games, operations, pages, players, plays, teams
 from tests.tables import SMALL_SAMPLE, write_tables
 
@@ -53,6 +53,23 @@ def test_ordered_scans_and_their_carries_share_one_read_of_the_plays(spark, caps
     assert plan_of(job(spark, SMALL_SAMPLE), capsys).count("pbp.parquet") == 1
 
 
+@pytest.mark.parametrize("small, shuffles", [("-1", 4), ("2k", 3)])
+def test_player_game_facts_seldom_shuffle_the_statistics(spark, capsys, monkeypatch, settings, small, shuffles):
+    settings({"spark.sql.autoBroadcastJoinThreshold": small})
+    frame = type(spark.range(0))
+
+    def explained(rows, checkpoint=frame.checkpoint):
+        rows.explain("formatted")
+        return checkpoint(rows)
+
+    monkeypatch.setattr(frame, "checkpoint", explained)
+    second_sources.player_game_facts(spark, SMALL_SAMPLE)
+    plans = capsys.readouterr().out
+    shuffled = re.findall(r"\) Exchange\nInput (.*passing_yards.*)", plans)
+    assert len(shuffled) == shuffles and "fixture" not in "".join(shuffled)
+    assert "source_snapshot" not in plans
+
+
 def test_detail_pages_scan_little_and_filter_every_scan(spark, capsys):
     scans = re.findall("FileScan.*", plan_of(pages.team_detail(spark, SMALL_SAMPLE, "guest"), capsys))
     assert len(scans) == 5 and all(re.search(r"PushedFilters.*EqualTo\(\w*team,GUEST\)", scan) for scan in scans)
