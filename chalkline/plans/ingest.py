@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from chalkline.operators.changes import PLAY_KEY, count_changes
 from chalkline.operators.digests import Reload, count_reload_changes
 from chalkline.operators.logs import append_to_log
-from chalkline.operators.publishing import Layout, check_compatible, replace_table
+from chalkline.operators.publishing import Layout, check_compatible, replace_table, season_folder
 from chalkline.plans.audit import Run, audited, log_source_files
 from chalkline.plans.quality import GAMES_GATE, PLAYER_WEEKS_GATE, PLAYS_GATE, TEAMS_GATE, sort_out_rows
 from chalkline.plans.staging import copy_into_staging
@@ -244,9 +244,10 @@ def publish_plays(
             pbp.use_written(written_to)
         elif is_replay:
             pbp.write_ahead(LAYOUTS["pbp"])
-        # Few plays score, but finding them takes a pass over all.
         events = reload_of("scoring_event", derive_scoring_events(pbp.rows), [*PLAY_KEY, "scoring_type"])
-        events.write_ahead(LAYOUTS["scoring_event"])
+        # Finding the events takes a pass over all plays. Stored seasons may need no write, so they are compared first.
+        if not any(table_exists(spark, f"{events.table}/{season_folder(season)}") for season in runs):
+            events.write_ahead(LAYOUTS["scoring_event"])
         reloads = {"pbp": pbp, "scoring_event": events}
         count_reload_changes(*reloads.values())
 
